@@ -1,7 +1,7 @@
 """The session and the sets of tables that the tests run on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -33,11 +33,14 @@ def spark(pytestconfig) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # The tests are many tiny jobs, which favour quick compilation and small allocations.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone, so the tests use one that is not even a whole hour from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    if pytestconfig.getoption("hot_keys"):
+    if pytestconfig.getoption("hot_keys", False):
         settings[HOT_KEY_ROWS] = "3"
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -59,10 +62,24 @@ def tables(request) -> Tables:
 
 
 @pytest.fixture
-def hot_keys(spark) -> Iterator[None]:
+def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings until the test ends."""
+    originals = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            originals.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def hot_keys(settings) -> None:
     """Makes small groups take the paths meant for huge ones."""
-    before = spark.conf.get(HOT_KEY_ROWS, None)
-    spark.conf.set(HOT_KEY_ROWS, "3")
-    yield
-    if before is None:
-        spark.conf.unset(HOT_KEY_ROWS)
+    settings({HOT_KEY_ROWS: "3"})

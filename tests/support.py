@@ -3,7 +3,6 @@
 import json
 from collections import Counter
 from collections.abc import Iterable
-from datetime import datetime
 from functools import cache
 from pathlib import Path
 

@@ -13,7 +13,7 @@ from tests.odd_tables import START
 from tests.support import Tables, grouped, rows_of
 from tickerloom.jobs.symbols import suggest_symbols
 from tickerloom.plans import retrieval, revisions, symbols
-from tickerloom.sources.store import read_published
+from tickerloom.sources.store import read_output
 
 
 def test_lag_quantiles_are_close_in_rank(spark, tables):
@@ -143,7 +143,7 @@ def test_suggestions_follow_company_names_and_ignore_held_out_labels(spark, tmp_
             rows.append({"seq": n, "id": n, "symbols": [label], "created_at": time, "updated_at": time} | texts)
         news = Tables.write(tmp_path / name, {"news_versions": rows}).path("news_versions")
         suggestions = rows_of(suggest_symbols(spark, news, f"{tmp_path}/{name}/out"))
-        report = rows_of(read_published(spark, f"{tmp_path}/{name}/out/accuracy"))[0]
+        report = rows_of(read_output(spark, f"{tmp_path}/{name}/out/accuracy"))[0]
         return {row["id"]: row["suggested"] for row in suggestions}, report
 
     suggested, report = run("true", lambda company: f"T{company}")

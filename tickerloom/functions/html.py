@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.arrays import let
 
-# Once an opener finds no end, no later one will. The captured alternative then keeps the rest of the text
-# in one step, so the search stays linear.
-_COMMENT = r"(?s)<!--.*?-->|(<!--.*)"
-_TAG = r"(?s)<[A-Za-z/!][^>]*+>|(<[A-Za-z/!].*)"
-
 _PARAGRAPH_END = r"</[pP]>"
 _BLOCK_TAG = r"(?i)</?(?:p|div|br|li|tr|h[1-6])(?=[\s/>])[^>]*+>"
 _TITLE = r"(?is)<title(?=[\s/>])[^>]*+>(.*?)</title\s*>"
@@ -27,12 +22,21 @@ _NAMED_ENTITIES |= {name[:-1]: text for name, text in html5.items() if name.ends
 _WINDOWS_CHARACTERS = "".join(unescape(f"&#{code};") for code in range(128, 160))
 
 
+def _without_spans(html: Column, opener: str, rest: str) -> Column:
+    """Delete every ``<`` that is followed by the opener and the rest, together with them.
+
+    Once an opener finds no end, no later one will. The second alternative then keeps the remaining text in one
+    step, so the search stays linear.
+    """
+    return F.regexp_replace(html, rf"(?s)<(?:{opener}{rest}|(?={opener})(?<=(<))(.*))", "$1$2")
+
+
 def _without_elements(html: Column, names: tuple[str, ...]) -> Column:
     return F.regexp_replace(html, rf"(?is)<({'|'.join(names)})(?=[\s/>])[^>]*+>.*?</\1\s*>", "")
 
 
 def _without_code(html: Column) -> Column:
-    return _without_elements(F.regexp_replace(html, _COMMENT, "$1"), _CODE_ELEMENTS)
+    return _without_elements(_without_spans(html, "!--", ".*?-->"), _CODE_ELEMENTS)
 
 
 def _character(code: Column) -> Column:
@@ -66,8 +70,9 @@ def decode_entities(text: Column) -> Column:
 
 
 def _visible_text(html: Column) -> Column:
-    decoded = decode_entities(F.regexp_replace(html, _TAG, "$1"))
-    return F.trim(F.regexp_replace(decoded, r"(?U)\s{2,}|[^\S ]", " "))
+    decoded = decode_entities(_without_spans(html, "[A-Za-z/!]", "[^>]*+>"))
+    # Matches every run of white space but a single space, which needs no replacing.
+    return F.trim(F.regexp_replace(decoded, r"(?U)\s(?:\s+|(?<! ))", " "))
 
 
 def _passages(html: Column, boundary: str) -> Column:

@@ -84,11 +84,11 @@ def meta_leaves(text: Column) -> Column:
     return F.aggregate(levels, nodes, _descend, _last_per_key)
 
 
-def flat_json(text: Column) -> Column:
-    """A JSON object rewritten with one level, lists turned into JSON text, as a search index stores it."""
+def flat_meta(text: Column) -> Column:
+    """A JSON object as metadata with one level, lists turned into JSON text, as a search index stores it."""
 
     def entry(leaf: Column) -> Column:
         is_list = F.schema_of_variant(leaf["value"]).startswith("ARRAY")
         return F.struct(leaf["key"], F.when(is_list, leaf["text"].cast("variant")).otherwise(leaf["value"]))
 
-    return F.to_json(F.map_from_entries(F.transform(meta_leaves(text), entry)))
+    return F.map_from_entries(F.transform(meta_leaves(text), entry))

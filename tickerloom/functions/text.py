@@ -7,17 +7,18 @@ from tickerloom.functions.arrays import groups_of
 
 PASSAGE_SEPARATOR = "\n\n"
 
-# What each cleaning preset deletes: nothing; page placeholders and dash rules; leftover markup; and all
-# but ASCII letters, digits and white space. No group repeats, so a rule of any length needs no stack.
-_MARKUP = r"<[^>\n]*+>|\t|\n+|&nbsp;"
+# Each cleaning preset: whether it deletes tags, and what else. The others are page placeholders and dash
+# rules; layout characters; and all but ASCII letters, digits and white space. No group repeats, so a dash rule
+# of any length needs no stack.
+_LAYOUT = r"[\t\n]+|&nbsp;"
 CLEANING_PRESETS = {
-    "plain": None,
-    "loading": r"(?i)\bloading\s*\.*\s*|\s*--\s*-\s*",
-    "markup": _MARKUP,
-    "alnum": _MARKUP + r"|[^a-zA-Z0-9\s]",
+    "plain": (False, None),
+    "loading": (False, r"(?i)\bloading\s*\.*\s*|\s*--\s*-\s*"),
+    "markup": (True, _LAYOUT),
+    "alnum": (True, _LAYOUT + r"|[^a-zA-Z0-9\s]"),
 }
-# What does not count as text when deciding whether an element is empty.
-_NOT_TEXT = _MARKUP + r"|[^a-zA-Z0-9\s-]"
+# Besides tags, what does not count as text when deciding whether an element is empty.
+_NOT_TEXT = _LAYOUT + r"|[^a-zA-Z0-9\s-]"
 
 PAGE_BREAK = r"\f|<PAGE>"
 _HEADING_MARK = r"#{1,6} "
@@ -43,10 +44,20 @@ def squeeze(text: Column) -> Column:
     return strip(F.regexp_replace(text, r"(?U)\s{2,}", " "))
 
 
+def _tags_as_tabs(text: Column) -> Column:
+    """Turn each tag into a tab, which the layout pattern then deletes.
+
+    The rest of a line after an unclosed ``<`` is passed in one step, which a single pattern could not do.
+    """
+    return F.regexp_replace(text, r"<[^>\n]*+>|(<[^\n]*)", "$1\t")
+
+
 def apply_preset(squeezed: Column, preset: str) -> Column:
     """Delete a cleaning preset's matches from text that is already squeezed, and trim again."""
-    pattern = CLEANING_PRESETS[preset]
-    return strip(F.regexp_replace(squeezed, f"(?U){pattern}", "")) if pattern else squeezed
+    deletes_tags, pattern = CLEANING_PRESETS[preset]
+    if pattern is None:
+        return squeezed
+    return strip(F.regexp_replace(_tags_as_tabs(squeezed) if deletes_tags else squeezed, f"(?U){pattern}", ""))
 
 
 def clean(text: Column, preset: str) -> Column:
@@ -56,7 +67,7 @@ def clean(text: Column, preset: str) -> Column:
 
 def has_text(text: Column) -> Column:
     """Whether anything but markup and punctuation is there. A dash or a space is enough."""
-    return F.coalesce(F.regexp_replace(text, f"(?U){_NOT_TEXT}", "") != "", F.lit(False))
+    return text.isNotNull() & ~_tags_as_tabs(text).rlike(rf"(?U)\A(?:{_NOT_TEXT})*+\z")
 
 
 def pages(text: Column) -> Column:
@@ -95,6 +106,12 @@ def lower_case(text: Column) -> Column:
     return F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), text)
 
 
+def tokens(text: Column) -> Column:
+    """The lower-cased words. Lower-casing comes last, because it can add marks that would split a word."""
+    joined = F.array_join(words(F.coalesce(text, F.lit(""))), " ")
+    return F.array_remove(F.split(lower_case(joined), " "), "")
+
+
 def stable_id(*parts: Column | str) -> Column:
     """An id that depends only on the given columns, so reruns and replays produce the same one."""
     texts = [(F.col(part) if isinstance(part, str) else part).cast("string") for part in parts]

@@ -12,7 +12,7 @@ from tickerloom.models.generation import REPEATABLE, Generator, Sampling, quote_
 from tickerloom.operators import prompts
 from tickerloom.operators.index import searchable, valid_uploads
 from tickerloom.operators.retrieval import ALERT_SCORE, HITS, answerable, first_matches, nearest, nearest_in_cells
-from tickerloom.operators.similarity import Search, cosine_search
+from tickerloom.operators.similarity import Search, find_hits
 from tickerloom.session import cached
 from tickerloom.sources.store import KeyedTable, publish
 from tickerloom.sources.tables import read_table
@@ -106,7 +106,7 @@ def write_reports(
     store = index_pages_batch(spark, archive, output, web=web, embedder=embedder, line_format=line_format)
     chunks = searchable(store.select("url", "chunk_index", "content", "meta", "vector"))
     asked = answerable(embed_questions(spark, questions, output, embedder=embedder), embedder.dimensions)
-    hits = cosine_search(asked.select("query_id", "vector"), chunks, Search(k, ties=["url", "chunk_index"]))
+    hits = find_hits(asked.select("query_id", "vector"), chunks, Search(k, ties=["url", "chunk_index"]))
     grounded = prompts.gather_hits(asked, hits).where(F.size("hits") > 0)
     return answer_prompts(grounded.withColumn("prompt", prompts.report_prompt()), output, generator=generator)
 

@@ -1,12 +1,12 @@
 """From filings to embedded records of the search index."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.functions.filings import text_address
 from tickerloom.functions.json import as_integer
-from tickerloom.functions.meta import flat_json, merge_meta, meta_of
+from tickerloom.functions.meta import flat_meta, merge_meta, meta_of
 from tickerloom.functions.text import clean, stable_id
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, Embedder, embedding
 from tickerloom.models.parsing import Parser, parse_paragraphs, parsed_elements
@@ -40,28 +40,34 @@ PARSED_DOCUMENTS = (
 )
 
 
-def _page_meta(embedder: Embedder) -> Column:
-    """The event's, the embedder's and the page's metadata as one JSON object."""
-    page = {name: F.col(name) for name in ("source_url", "ticker", "symbol")}
-    page["page_number"] = F.col("element_index") + 1
-    return F.to_json(merge_meta(event_meta(), meta_of({"model": F.lit(embedder.name)}), meta_of(page)))
+def _described(filings: DataFrame, embedder: Embedder) -> DataFrame:
+    """Replace each filing's ``event`` by what all its records share, the flattened metadata included."""
+    added = {"model": F.lit(embedder.name), "ticker": F.col("ticker"), "source_url": text_address(F.col("url"))}
+    shared = {
+        "source_url": added["source_url"],
+        "title": field("title"),
+        "form_type": field("form_type"),
+        "event_symbol": field("symbol"),
+        "meta": F.to_json(merge_meta(event_meta(), meta_of(added))),
+    }
+    return filings.withColumns(shared).withColumn("meta", flat_meta(F.col("meta"))).drop("event")
 
 
 def _page_records(texts: DataFrame, embedder: Embedder) -> DataFrame:
     """The index records of fetched filings. Invalid ones, and the row of a filing without text, have no id."""
-    pages = tagged_pages(texts).withColumns({"content": clean(F.col("text"), "alnum"), "meta": _page_meta(embedder)})
     has_page = F.col("element_index").isNotNull()
+    page_meta = meta_of({"symbol": F.col("symbol"), "page_number": F.col("element_index") + 1})
+    pages = tagged_pages(texts).withColumn("content", clean(F.col("text"), "alnum"))
     records = pages.withColumns(
         {
-            "title": field("title"),
-            "form_type": field("form_type"),
-            "symbol": F.coalesce("symbol", field("symbol")),
-            "id": F.when(has_page, stable_id("url", "element_index")),
-            "meta": flat_json(F.col("meta")),
+            "symbol": F.coalesce("symbol", "event_symbol"),
+            "id": stable_id("url", "element_index"),
+            "meta": F.to_json(merge_meta(F.col("meta"), page_meta)),
             "vector": F.when(has_page, embedding("content", embedder)),
         }
     )
-    checked = records.withColumn("reject_reason", F.when(has_page, upload_fault(embedder.dimensions)).otherwise("no_text"))
+    reason = F.when(has_page, upload_fault(embedder.dimensions)).otherwise("no_text")
+    checked = records.withColumn("reject_reason", reason)
     return checked.withColumn("id", F.when(F.col("reject_reason").isNull(), F.col("id")))
 
 
@@ -82,7 +88,7 @@ def index_filings(
         with cached(also_reject(decode_lines(batch), F.col("url").isNull(), "no_url")) as checked:
             events = accepted(checked).select("url", "event", *renamed).withColumnsRenamed(renamed)
             changed = index.improvements(latest(events, ["url"], ["seq"]), ["seq"], before=batch_id)
-            with cached(changed.withColumn("source_url", text_address(F.col("url")))) as filings:
+            with cached(_described(changed, embedder)) as filings:
                 addresses = filings.select(F.col("source_url").alias("url"))
                 outcomes = fetch_and_store(addresses, web, SINGLE_ATTEMPT, f"{output}/fetched", batch_id)
                 bodies = spread(outcomes.where("fetched").select(F.col("url").alias("source_url"), "body"))

@@ -23,6 +23,11 @@ from tickerloom.streaming.runner import DRAIN, StreamOptions, run_lines, start_s
 ENTRY_ORDER = ["poll_id", "entry_index"]
 REPEAT_MEMORY_SECONDS = 3600
 
+TICKER_OUTCOMES = (
+    "poll_id bigint, entry_index int, id string, title string, link string, cik string, form_type string,"
+    " outcome string, ticker string"
+)
+
 
 def _rejected_entries(entries: DataFrame) -> DataFrame:
     return rejected(entries, "filing_feeds", "payload", *ENTRY_ORDER)
@@ -37,7 +42,7 @@ def _record_outcomes(
         return fetch_and_store(urls, web, SINGLE_ATTEMPT, f"{output}/fetched", batch_id)
 
     outcomes = with_tickers(filings.select(*ENTRY_ORDER, *FILING_FIELDS), directory, fetch, archive_url)
-    return publish(outcomes, f"{output}/outcomes", edition=batch_id)
+    return BatchTable(filings.sparkSession, f"{output}/outcomes", TICKER_OUTCOMES).write(outcomes, batch_id)
 
 
 def parse_snapshots(spark: SparkSession, polls: str, output: str) -> DataFrame:
@@ -79,7 +84,9 @@ def start_filing_stream(
     # A reject is remembered by its place and not by an id, so it passes without claiming one.
     place = F.concat_ws("-", F.lit(""), *ENTRY_ORDER)
     identity = F.when(F.col("reject_reason").isNull(), F.col("id")).otherwise(place)
-    entries = feed_entries(stream_table(spark, polls, schemas.POLLS, options)).withColumn("identity", identity)
+    # A batch is often one file, and parsing its snapshots costs far more than dealing them out.
+    snapshots = stream_table(spark, polls, schemas.POLLS, options).repartition("poll_id")
+    entries = feed_entries(snapshots).withColumn("identity", identity)
     return start_stream(first_seen(entries, ["identity"], ENTRY_ORDER), handle, output, options, "update")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom import schemas
 from tickerloom.operators.news import ALL_SYMBOLS, deliveries, frame_articles, mentions_any
 from tickerloom.operators.revisions import checked_versions, latest_articles
-from tickerloom.session import cached
+from tickerloom.session import cached, spread
 from tickerloom.sources.quarantine import accepted, quarantine, rejected
 from tickerloom.sources.store import BatchTable, KeyedTable
 from tickerloom.sources.tables import read_table
@@ -45,7 +45,7 @@ def start_article_stream(
     """Start handing ``deliver`` the articles in each batch of socket frames that mention one of the tickers."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(frame_articles(batch)) as items:
+        with cached(frame_articles(spread(batch))) as items:
             deliver(accepted(items).where(mentions_any(tickers)), batch_id)
             quarantine(output, batch_id, rejected(items, "news_frames", "line", "frame_id", "item_index"))
 

@@ -100,6 +100,10 @@ def index_pages_batch(
     return store.read()
 
 
+def _file_store(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/store", FILE_CHUNKS, ["file_path"], live_column="chunk_index")
+
+
 def index_files(
     files: DataFrame, output: str, *, pattern: str = "*.md", embedder: Embedder = OFFLINE_EMBEDDER
 ) -> DataFrame:
@@ -107,7 +111,7 @@ def index_files(
 
     A file replaces all chunks that an earlier run stored for its path.
     """
-    store = KeyedTable(files.sparkSession, f"{output}/store", FILE_CHUNKS, ["file_path"], live_column="chunk_index")
+    store = _file_store(files.sparkSession, output)
     pieces = F.posexplode_outer(note_chunks(F.col("body"))).alias("chunk_index", "content")
     chunks = spread(named_like(files, pattern)).select("file_path", pieces)
     vector = F.when(F.col("content").isNotNull(), embedding("content", embedder))
@@ -118,5 +122,11 @@ def index_files(
 def index_folder(
     spark: SparkSession, folder: str, output: str, *, pattern: str = "*.md", embedder: Embedder = OFFLINE_EMBEDDER
 ) -> DataFrame:
-    """``index_files`` for a real folder, searched at any depth."""
-    return index_files(scan_folder(spark, folder, pattern), output, pattern="*", embedder=embedder)
+    """Put the embedded word chunks of a folder's matching files, at any depth, in ``<output>/store``.
+
+    Matching files that were emptied or removed since an earlier run lose their chunks.
+    """
+    files = scan_folder(spark, folder, pattern)
+    known = named_like(_file_store(spark, output).read(), pattern).select("file_path").distinct()
+    vanished = known.join(files, "file_path", "left_anti")
+    return index_files(files.unionByName(vanished, allowMissingColumns=True), output, pattern="*", embedder=embedder)

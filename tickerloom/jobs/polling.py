@@ -86,10 +86,17 @@ def poll_feeds(
 
     def land(ticks: DataFrame, batch_id: int) -> None:
         ongoing = outages.read_last(before=batch_id).where(F.col("poll_id").isNull())
-        with cached(fetcher.polls(ticks, batch_id, output)) as polls:
-            missed = outages.write(missed_polls(polls, ongoing).where(F.col("n_missed") > 0), batch_id)
-            landed = polls.where(poll_succeeded()).join(missed, ["poll_id", "feed_url"], "left")
-            snapshots.write(landed.fillna({"n_missed": 0}), batch_id)
+        polls = fetcher.polls(ticks, batch_id, output)
+        with cached(polls.select("feed_url", "poll_id", poll_succeeded().alias("succeeded"))) as results:
+            missed = outages.write(missed_polls(results, ongoing).where(F.col("n_missed") > 0), batch_id)
+        landed = polls.where(poll_succeeded()).join(missed, ["poll_id", "feed_url"], "left")
+        snapshots.write(landed.fillna({"n_missed": 0}), batch_id)
 
     run_stream(fetcher.ticks(spark), land, output, StreamOptions(interval))
     return snapshots.read()
+
+
+def poll_live_feeds(spark: SparkSession, feeds: str, output: str, *, web: Web, interval: str = POLL_INTERVAL) -> None:
+    """Poll the feeds listed in a text file, one URL per line, into ``<output>/snapshots`` until stopped."""
+    listed = spark.read.text(feeds).select(F.trim("value").alias("feed_url")).where(F.col("feed_url") != "")
+    poll_feeds(spark, LiveFeeds(listed, web), output, interval=interval)

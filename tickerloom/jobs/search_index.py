@@ -20,7 +20,7 @@ from tickerloom.operators.rows import earliest
 from tickerloom.schemas import DIMENSIONS
 from tickerloom.session import cached
 from tickerloom.sources.quarantine import accepted, quarantine, rejected
-from tickerloom.sources.search_service import Transport, dry_run, upload_statuses
+from tickerloom.sources.search_service import RECORDS_PER_REQUEST, Transport, dry_run, upload_statuses
 from tickerloom.sources.store import KeyedTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming.runner import DRAIN, StreamOptions, run_stream, stream_table
@@ -93,10 +93,17 @@ def validate_uploads(spark: SparkSession, uploads: str, output: str, *, dimensio
     return valid.unionByName(refused, allowMissingColumns=True).select("seq", "id", "n_dims", "reject_reason")
 
 
-def upload_index(spark: SparkSession, index: str, output: str, *, transport: Transport = dry_run) -> DataFrame:
+def upload_index(
+    spark: SparkSession,
+    index: str,
+    output: str,
+    *,
+    transport: Transport = dry_run,
+    records_per_request: int = RECORDS_PER_REQUEST,
+) -> DataFrame:
     """Send every record of an index to a search service, keeping each answer in ``<output>/statuses``."""
     records = read_index(spark, index, ["content", "meta", "vector"])
-    return publish(upload_statuses(records, transport), f"{output}/statuses")
+    return publish(upload_statuses(records, transport, records_per_request), f"{output}/statuses")
 
 
 def _rewrite_without(marked: DataFrame, mark: str, output: str) -> tuple[DataFrame, DataFrame]:

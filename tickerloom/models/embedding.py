@@ -15,6 +15,8 @@ from tickerloom.schemas import DIMENSIONS
 
 BATCH_SIZE = 24
 
+_CALLS_PER_PORTION = 8
+
 
 class Embedder(Protocol):
     """A model that is sent to every task. It should open any connection on first use."""
@@ -45,20 +47,27 @@ class HashingEmbedder:
 OFFLINE_EMBEDDER = HashingEmbedder()
 
 
+def _vectors(texts: pa.Array, embedder: Embedder, batch_size: int) -> pa.Array:
+    # Equal texts are sent to the model once.
+    encoded = texts.fill_null("").dictionary_encode()
+    distinct = encoded.dictionary.to_pylist()
+    worded = [row for row, text in enumerate(distinct) if any(map(str.isalnum, text))]
+    vectors = np.zeros((len(distinct), embedder.dimensions), np.float32)
+    for start in range(0, len(worded), batch_size):
+        rows = worded[start : start + batch_size]
+        vectors[rows] = embedder([distinct[row] for row in rows])
+    offsets = np.arange(len(texts) + 1, dtype=np.int32) * embedder.dimensions
+    return pa.ListArray.from_arrays(offsets, vectors[encoded.indices.to_numpy()].ravel())
+
+
 def embedding(text: Column | str, embedder: Embedder = OFFLINE_EMBEDDER, batch_size: int = BATCH_SIZE) -> Column:
     """The vector of each text. Null text and text without a letter or digit get zeros and cost no call."""
 
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            # Equal texts are sent to the model once.
-            encoded = batch.fill_null("").dictionary_encode()
-            texts = encoded.dictionary.to_pylist()
-            worded = [row for row, one in enumerate(texts) if any(map(str.isalnum, one))]
-            vectors = np.zeros((len(texts), embedder.dimensions), np.float32)
-            for start in range(0, len(worded), batch_size):
-                rows = worded[start : start + batch_size]
-                vectors[rows] = embedder([texts[row] for row in rows])
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * embedder.dimensions
-            yield pa.ListArray.from_arrays(offsets, vectors[encoded.indices.to_numpy()].ravel())
+        # Vectors are far larger than their texts, so they go back to Spark in smaller portions.
+        portion = _CALLS_PER_PORTION * batch_size
+        for texts in batches:
+            for start in range(0, len(texts), portion):
+                yield _vectors(texts[start : start + portion], embedder, batch_size)
 
     return F.arrow_udf(embed, "array<float>")(text)

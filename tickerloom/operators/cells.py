@@ -6,7 +6,7 @@ records that would rather be in another cell.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -175,6 +175,32 @@ def centre_rows(spark: SparkSession, cells: Cells) -> DataFrame:
     return spark.createDataFrame(table, CENTRES)
 
 
+def nearest_cells(centres: DataFrame, count: Callable[[int], int], source: Column | None = None) -> Column:
+    """The cells whose centres are nearest to each row's ``vector``, best first and ties to the lower cell.
+
+    ``count`` says how many, given the number of cells. A row with a ``source`` number skips the cells whose
+    ``only_source`` is that number.
+    """
+    table = centres.toArrow().sort_by("cell")
+    shared, wanted = centres.sparkSession.sparkContext.broadcast(table), count(table.num_rows)
+
+    def choose(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        means, numbers = as_matrix(shared.value["vector"]), shared.value["cell"].to_numpy()
+        for vectors, sources in batches:
+            for start, directions in zip(range(0, len(vectors), _ROWS_PER_PRODUCT), _direction_blocks(vectors)):
+                distances = -_cosines(directions, means)
+                if skips:
+                    own = sources[start : start + _ROWS_PER_PRODUCT].to_numpy()
+                    distances[own[:, None] == shared.value["only_source"].to_numpy()] = np.inf
+                best = numbers[np.argsort(distances, axis=1, kind="stable")[:, :wanted]]
+                yield pa.ListArray.from_arrays(np.arange(len(best) + 1, dtype=np.int32) * best.shape[1], best.ravel())
+
+    skips = source is not None
+    if not table.num_rows:
+        return F.array().cast("array<int>")
+    return F.arrow_udf(choose, "array<int>")("vector", source if skips else F.lit(0))
+
+
 def themes(records: DataFrame, cells: Cells) -> DataFrame:
     """Each record with its ``theme``, that theme's size, and whether it is the theme's most typical record."""
     members = checkpointed(assign_cells(records, cells).select("id", "seq", F.col("cell").alias("theme"), "score"))

@@ -110,12 +110,12 @@ def poll_succeeded() -> Column:
 
 
 def missed_polls(polls: DataFrame, carried: DataFrame) -> DataFrame:
-    """Each feed's runs of failed polls as ``n_missed``, under the ``poll_id`` of the success that ended them.
+    """Each feed's runs of failed polls as ``n_missed``, under the next ``poll_id`` that ``succeeded``.
 
     The run that is still open has a null ``poll_id``. ``carried`` holds the open runs of earlier batches.
     """
     feeds = polls.select("feed_url").union(carried.select("feed_url")).distinct()
-    ticks = polls.select("feed_url", "poll_id", F.lit(False).alias("is_end"), poll_succeeded().alias("ends_run"))
+    ticks = polls.withColumnRenamed("succeeded", "ends_run").withColumn("is_end", F.lit(False))
     ends = feeds.withColumns({"is_end": F.lit(True), "ends_run": F.lit(True)})
     keys, order = ["feed_url"], ["is_end", "poll_id"]
     history = ticks.unionByName(ends, allowMissingColumns=True)

@@ -1,42 +1,71 @@
 """Keyword retrieval by BM25, and its fusion with vector retrieval."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import lower_case, words
+from tickerloom.functions.text import tokens
 from tickerloom.operators.retrieval import HITS
 from tickerloom.operators.rows import top
-from tickerloom.operators.similarity import best_first
+from tickerloom.operators.similarity import Search, best_first, find_hits
 from tickerloom.operators.skew import narrowed_to, salted_join
+from tickerloom.session import checkpointed
 
 # BM25's saturation of repeated words and its weight of length (Robertson and Zaragoza, 2009).
 K1, B = 1.2, 0.75
 # How deep each ranking goes into the fusion, and the constant added to a place (Cormack et al., 2009).
 FUSION_DEPTH, FUSION_OFFSET = 50, 60
 
+_TERMS_PER_PRODUCT = 1024
+
+
+def _terms(text: str) -> Column:
+    """A text's tokens as 64-bit hashes, so that every term has the same small size."""
+    return F.transform(tokens(F.col(text)), lambda token: F.xxhash64(token))
+
 
-def _tokens(texts: DataFrame) -> DataFrame:
-    """A row per item of ``words``. Words are found first, because lower-casing can add marks that split one."""
-    rows = texts.withColumn("token", F.explode("words")).drop("words")
-    return rows.withColumn("token", lower_case(F.col("token")))
+def _term_matrix(lists: pa.ChunkedArray, terms: pa.ChunkedArray, amounts: np.ndarray, columns: pa.Array) -> np.ndarray:
+    """For each list, its total amount of each term in ``columns``."""
+    column = pc.index_in(terms, columns).fill_null(-1).to_numpy()
+    cell = pc.list_parent_indices(lists).to_numpy() * len(columns) + column
+    return np.bincount(cell[column >= 0], amounts[column >= 0], len(lists) * len(columns)).reshape(len(lists), -1)
+
+
+def _bm25(questions: pa.ChunkedArray, records: pa.ChunkedArray, mean_length: float) -> np.ndarray:
+    (asked, rarities), held = pc.list_flatten(questions).flatten(), pc.list_flatten(records)
+    shared = pc.unique(held.filter(pc.is_in(held, asked)))
+    damping = K1 * (1 - B + B * pc.list_value_length(records).to_numpy()[:, None] / mean_length)
+    scores = np.zeros((len(questions), len(records)))
+    for start in range(0, len(shared), _TERMS_PER_PRODUCT):
+        columns = shared[start : start + _TERMS_PER_PRODUCT]
+        counts = _term_matrix(records, held, np.ones(len(held)), columns)
+        saturated = (K1 + 1) * counts / (counts + damping)
+        scores += _term_matrix(questions, asked, rarities.to_numpy(), columns) @ saturated.T
+    return np.where(scores > 0, scores, np.nan)
 
 
 def keyword_hits(questions: DataFrame, records: DataFrame, k: int = HITS) -> DataFrame:
-    """The ``k`` records whose ``content`` scores highest for the words of each ``question``."""
-    asked = _tokens(questions.select("query_id", words(F.col("question")).alias("words"))).distinct()
-    texts = records.select("id", words(F.col("content")).alias("words")).withColumn("length", F.size("words"))
-    length = F.when(F.col("length") > 0, F.col("length"))
-    n_texts, mean_length = texts.agg(F.count(length), F.avg(length)).first()
+    """The ``k`` records whose ``content`` scores highest for the words of each ``question``.
 
-    postings = narrowed_to(_tokens(texts), asked, ["token"]).groupBy("id", "length", "token").count()
-    n_holders = F.count("*")
-    rarities = postings.groupBy("token").agg(F.log1p((n_texts - n_holders + 0.5) / (n_holders + 0.5)).alias("rarity"))
+    Spark counts how rare the asked words are, and the scoring is a block search. A join on words would make a
+    row for nearly every pair of question and record, because nearly all of them share a common word.
+    """
+    texts = checkpointed(records.select("id", _terms("content").alias("terms"))).where(F.size("terms") > 0)
+    n_texts, mean_length = texts.agg(F.count("*"), F.avg(F.size("terms"))).first()
 
-    frequency = F.col("count")
-    saturated = (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * F.col("length") / F.lit(mean_length)))
-    matches = salted_join(postings, salted_join(asked, rarities, ["token"]), ["token"])
-    scores = matches.groupBy("query_id", "id").agg(F.round(F.sum(F.col("rarity") * saturated), 6).alias("score"))
-    return top(scores, ["query_id"], best_first(), k, "hit_rank")
+    asked = questions.select("query_id", _terms("question").alias("terms"))
+    each_term = F.explode(F.array_distinct("terms")).alias("term")
+    asked, held = asked.select("query_id", each_term), texts.select(each_term)
+    n_holders = F.count("*")
+    rarity = F.log1p((n_texts - n_holders + 0.5) / (n_holders + 0.5)).alias("rarity")
+    rarities = narrowed_to(held, asked, ["term"]).groupBy("term").agg(rarity)
+    weights = F.sort_array(F.collect_list(F.struct("term", "rarity"))).alias("terms")
+    weighted = checkpointed(salted_join(asked, rarities, ["term"]).groupBy("query_id").agg(weights))
+    return find_hits(weighted, texts, Search(k, on="terms", score=partial(_bm25, mean_length=mean_length)))
 
 
 def fuse_rankings(by_vector: DataFrame, by_keyword: DataFrame, k: int = HITS) -> DataFrame:

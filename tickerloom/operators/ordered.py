@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.operators.skew import hot_key_test
-from tickerloom.session import checkpointed, shuffle_partitions
+from tickerloom.session import cached, checkpointed, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ def count_before(condition: Column | None = None) -> Running:
     return _before(counted, F.sum, lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried))
 
 
-def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **columns: Running) -> DataFrame:
     """Add the given running columns, computed per key in rising order of the ``order`` columns."""
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
@@ -90,9 +90,10 @@ def _along_whole_keys(
 def _along_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    # Range boundaries come from a sample. Saving the blocks makes both readers below see the same ones.
-    blocks = checkpointed(ranged.withColumns({"_key": F.struct(*keys), "_block": F.spark_partition_id()}))
+    # Spark samples the rows for range boundaries. Saving the blocks makes both readers below see the same ones.
+    with cached(rows):
+        ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        blocks = checkpointed(ranged.withColumns({"_key": F.struct(*keys), "_block": F.spark_partition_id()}))
 
     carried = {name: f"_carried_{name}" for name in columns}
     summaries = blocks.groupBy("_key", "_block").agg(

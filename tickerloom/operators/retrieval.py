@@ -1,23 +1,26 @@
 """Vector retrieval for tables of questions. ``records`` are always searchable records of an index."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.arrays import let
 from tickerloom.functions.json import member, parse_json
 from tickerloom.functions.times import MICROS_PER_HOUR
 from tickerloom.functions.vectors import is_usable
+from tickerloom.operators.cells import nearest_cells
 from tickerloom.operators.index import meta_member, searchable
 from tickerloom.operators.ordered import along, min_before
 from tickerloom.operators.rows import compute_once, earliest, top
-from tickerloom.operators.similarity import Search, cosine_search
+from tickerloom.operators.similarity import Search, find_hits
+from tickerloom.operators.skew import salted_join
 from tickerloom.schemas import DIMENSIONS
-from tickerloom.session import checkpointed
+from tickerloom.session import saved
 
 HITS = 3
 ALERT_SCORE = 0.6
@@ -31,25 +34,25 @@ def answerable(questions: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
 
 def nearest(questions: DataFrame, records: DataFrame, k: int = HITS) -> DataFrame:
     """Each question's ``k`` nearest records, by exhaustive search."""
-    return cosine_search(questions.select("query_id", "vector"), records, Search(k))
+    return find_hits(questions.select("query_id", "vector"), records, Search(k))
 
 
 def nearest_by_symbol(questions: DataFrame, records: DataFrame, k: int = HITS) -> DataFrame:
     """Each question's nearest records among those whose ``meta`` names its ``symbol``."""
 
-    def symbols(meta):
+    def symbols(meta: Column) -> Column:
         lists = [member(meta, "symbols", "array<string>"), F.split(member(meta, "symbol"), ",")]
         return F.array_union(*[F.coalesce(names, F.array()) for names in lists])
 
     asking = questions.dropna(subset="symbol").select("query_id", "vector", F.array("symbol").alias("groups"))
     tagged = records.select("id", "vector", F.explode(let(parse_json(F.col("meta")), symbols)).alias("group"))
-    return cosine_search(asking, tagged, Search(k, grouped=True))
+    return find_hits(asking, tagged, Search(k, grouped=True))
 
 
 def nearest_sources(questions: DataFrame, records: DataFrame, k: int = HITS) -> DataFrame:
     """Each question's ``k`` nearest sources, a ``url`` being as near as its nearest record."""
     sourced = compute_once(records, "url", meta_member("url")).dropna(subset="url").select("id", "url", "vector")
-    return cosine_search(questions.select("query_id", "vector"), sourced, Search(k, one_per="url"))
+    return find_hits(questions.select("query_id", "vector"), sourced, Search(k, one_per="url"))
 
 
 def _in_force(questions: pa.Table, records: pa.Table) -> np.ndarray:
@@ -76,14 +79,14 @@ def nearest_when_asked(questions: DataFrame, valid_uploads: DataFrame, k: int =
     periods = along(newest_first, ["id"], ["age"], replaced=min_before(F.col("since")))
     until = F.least("replaced", F.col("since") + hours * MICROS_PER_HOUR + 1)
     records = searchable(periods).select(*uploads.columns, until.alias("until"))
-    hits = cosine_search(_timed(questions), records, Search(k, allowed=_in_force))
+    hits = find_hits(_timed(questions), records, Search(k, allowed=_in_force))
     return hits.drop("asked", "since", "until")
 
 
 def first_matches(questions: DataFrame, valid_uploads: DataFrame, min_score: float = ALERT_SCORE) -> DataFrame:
     """For each question and id, the first upload that came after the question and matches it closely."""
     uploads = searchable(valid_uploads).select("id", "seq", F.unix_micros("uploaded_at").alias("since"), "vector")
-    matches = cosine_search(_timed(questions), uploads, Search(None, min_score, allowed=_uploaded_later))
+    matches = find_hits(_timed(questions), uploads, Search(None, min_score, allowed=_uploaded_later))
     dated = matches.select("query_id", "id", "seq", F.timestamp_micros("since").alias("uploaded_at"), "score")
     return earliest(dated, ["query_id", "id"], ["seq"])
 
@@ -93,69 +96,59 @@ def probe_count(n_cells: int, k: int = HITS) -> int:
     return max(k, math.ceil(2 * math.sqrt(n_cells)))
 
 
-def ranked_cells(questions: DataFrame, centres: DataFrame, n_probes: int) -> DataFrame:
-    """Each question's ``n_probes`` nearest cells, with the other columns of ``centres``."""
-    return cosine_search(questions.select("query_id", "vector"), centres, Search(n_probes, ties=["cell"]))
-
-
-def _with_groups(questions: DataFrame, probes: DataFrame, key: str) -> DataFrame:
-    return questions.join(probes.groupBy(key).agg(F.collect_list("cell").alias("groups")), key)
-
-
 def nearest_in_cells(
     questions: DataFrame, records: DataFrame, centres: DataFrame, k: int = HITS, n_probes: int | None = None
 ) -> DataFrame:
     """About each question's ``k`` nearest records, reading only the ``cell`` values nearest to it."""
-    probes = ranked_cells(questions, centres.select("cell", "vector"), n_probes or probe_count(centres.count(), k))
-    asking = checkpointed(_with_groups(questions.select("query_id", "vector"), probes, "query_id"))
-    return cosine_search(asking, records.withColumnRenamed("cell", "group"), Search(k, grouped=True))
+    probes = nearest_cells(centres, lambda n_cells: n_probes or probe_count(n_cells, k))
+    asking = questions.select("query_id", "vector", probes.alias("groups"))
+    return find_hits(asking, records.withColumnRenamed("cell", "group"), Search(k, grouped=True))
 
 
 def _other_source(questions: pa.Table, records: pa.Table) -> np.ndarray:
-    sources = pc.unique(questions["own_source"])
-    own, theirs = (pc.index_in(names, sources).fill_null(-1) for names in (questions["own_source"], records["source"]))
-    return own.to_numpy()[:, None] != theirs.to_numpy()
+    return questions["own_source"].to_numpy()[:, None] != records["source"].to_numpy()
 
 
-def _without_surplus_copies(records: DataFrame, k: int) -> DataFrame:
-    """Drop the copies of a vector that can be nobody's hit, so that a mass of copies costs no more than a few.
+def _surplus_copies(records: DataFrame, k: int) -> DataFrame:
+    """The ids of the copies of a vector that can be nobody's hit, so that a mass of copies costs no more than a few.
 
     Equal vectors tie, and ties go to the lower id. A search excludes one source, so its hits among the copies
     are within the ``k`` lowest ids of each source, and within the ``2 * k`` lowest of those.
     """
-    copies = records.withColumn("print", F.struct(F.xxhash64("vector"), F.hash("vector")))
-    per_source = top(copies.select("print", "source", "id"), ["print", "source"], ["id"], k, "place")
-    return records.join(top(per_source, ["print"], ["id"], 2 * k, "place"), "id", "left_semi")
+    per_source = top(records.select("print", "source", "id"), ["print", "source"], ["id"], k, "place")
+    return records.select("id").join(top(per_source, ["print"], ["id"], 2 * k, "place"), "id", "left_anti")
 
 
 def related_records(records: DataFrame, centres: DataFrame, k: int = HITS, n_probes: int = RELATED_PROBES) -> DataFrame:
     """About the ``k`` nearest records from other sources, for every record of an index that has cells."""
-    source = F.coalesce(F.concat(F.lit("url "), meta_member("url")), F.concat(F.lit("id "), "id"))
-    sourced = records.select("id", source.alias("source"), F.col("cell").alias("group"), "vector")
-    asking = sourced.select(F.col("id").alias("own_id"), F.col("source").alias("own_source"), "vector")
+    # A record without a url is a source of its own.
+    source = let(meta_member("url"), lambda url: F.xxhash64(url.isNull(), F.coalesce(url, "id")))
+    sourced = records.select("id", source.alias("source"), "cell", "vector", F.xxhash64("vector").alias("print"))
 
     # A record skips the cells that hold nothing but its own source, so each cell that it reads has a candidate.
-    only_source = F.when(F.min("source") == F.max("source"), F.min("source")).alias("source")
-    cells = centres.select("cell", "vector").join(sourced.groupBy(F.col("group").alias("cell")).agg(only_source), "cell")
-    choose = Search(max(n_probes, k), ties=["cell"], allowed=_other_source)
-    probes = checkpointed(cosine_search(asking, cells, choose, key="own_id", always_tile=True).select("own_id", "cell"))
-
-    search = Search(k, grouped=True, allowed=_other_source)
-    asking, candidates = _with_groups(asking, probes, "own_id"), _without_surplus_copies(sourced, k)
-    hits = cosine_search(asking, candidates, search, key="own_id", always_tile=True)
+    only_source = F.when(F.min("source") == F.max("source"), F.min("source")).otherwise(0).alias("only_source")
+    cells = centres.join(sourced.groupBy("cell").agg(only_source), "cell")
+    probes = nearest_cells(cells, lambda _: max(n_probes, k), F.col("source"))
+    probed = saved(sourced.withColumn("groups", probes))
+
+    asking = probed.select(F.col("id").alias("own_id"), F.col("source").alias("own_source"), "groups", "vector")
+    candidates = probed.join(saved(_surplus_copies(probed, k)), "id", "left_anti")
+    candidates = candidates.select("id", "source", F.col("cell").alias("group"), "vector")
+    hits = find_hits(asking, candidates, Search(k, grouped=True, allowed=_other_source), key="own_id", always_tile=True)
     return hits.select(F.col("own_id").alias("id"), "hit_rank", F.col("id").alias("related_id"), "score")
 
 
 def recall_by_probes(
-    questions: DataFrame, records: DataFrame, centres: DataFrame, efforts: tuple[int, ...] = (1, 2, 4, 8, 16)
+    questions: DataFrame, records: DataFrame, centres: DataFrame, efforts: Sequence[int] = (1, 2, 4, 8, 16)
 ) -> DataFrame:
     """For each number of cells read, the share of true hits that is found and of records that is scanned."""
-    n_questions, n_records = questions.count(), records.count()
+    n_questions, n_records = questions.count(), centres.select(F.zeroifnull(F.sum("size"))).first()[0]
     true_hits = nearest(questions, records.select("id", "cell", "vector")).groupBy("query_id", "cell").count()
-    probes = ranked_cells(questions, centres, max(efforts)).join(true_hits, ["query_id", "cell"], "left")
+    in_order = F.posexplode(nearest_cells(centres, lambda _: max(efforts))).alias("place", "cell")
+    probes = salted_join(questions.select("query_id", in_order), centres.select("cell", "size"), ["cell"])
 
-    def share(column: str, effort: int, total: int):
-        return F.try_divide(F.zeroifnull(F.sum(F.when(F.col("hit_rank") <= effort, F.col(column)))), F.lit(total))
+    def share(column: str, effort: int, total: int) -> Column:
+        return F.try_divide(F.zeroifnull(F.sum(F.when(F.col("place") < effort, F.col(column)))), F.lit(total))
 
     rows = [
         F.struct(
@@ -166,4 +159,5 @@ def recall_by_probes(
         )
         for effort in efforts
     ]
-    return probes.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    found = probes.join(true_hits, ["query_id", "cell"], "left")
+    return found.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -1,8 +1,8 @@
-"""Cosine search between two tables of vectors, as blocks of matrix products.
+"""Search between a table of questions and a table of records, as blocks of matrix products.
 
-Pairs of rows never exist as Spark rows. Each task multiplies a block of questions with a block of records and
-emits only the winners, which Spark then merges. A few questions are broadcast, so the records are read once
-and never shuffled. Beyond that, both sides are cut into tiles of bounded size.
+Pairs never exist as Spark rows. Each task scores a block of questions against a block of records and emits
+only the winners, which Spark then merges. A few questions are broadcast, so the records are read once and never
+shuffled. Beyond that, both sides are cut into tiles of bounded size.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,33 +11,59 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from tickerloom.operators.rows import top
-from tickerloom.operators.skew import salted_join
+from tickerloom.operators.skew import join_numbers
+from tickerloom.session import checkpointed
 
-# With 1,536 dimensions, either bound is 25 MB of vectors.
-MOST_BROADCAST_QUESTIONS = 4096
+MOST_BROADCAST_BYTES = 32 << 20
+# With 1,536 dimensions, each side of a tile is about 25 MB.
 TILE_ROWS = 4096
 
-_QUESTIONS_PER_PRODUCT = 512
+_TILE = ["group", "question_band", "record_band"]
+_QUESTIONS_PER_PRODUCT = 1024
+_RECORDS_PER_PRODUCT = 2048
 # Scores are compared after rounding to six decimals.
 _SCORE_UNITS = 1e6
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long vectors, as the rows of a double-precision matrix."""
+    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+
+
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1. Zero rows stay zero."""
+    lengths = _lengths(matrix)
+    return matrix / np.where(lengths > 0, lengths, 1.0)[:, None]
+
+
+def cosines(questions: pa.ChunkedArray, records: pa.ChunkedArray) -> np.ndarray:
+    """The cosine of each question's vector with each record's."""
+    left, right = as_matrix(questions), as_matrix(records)
+    return left @ right.T / np.outer(_lengths(left), _lengths(right))
+
+
 @dataclass(frozen=True)
 class Search:
     """What each question is looking for among the records.
 
     k: how many hits to keep, or None for all that reach ``min_score``.
-    min_score: the lowest cosine that counts as a hit.
+    min_score: the lowest score that counts as a hit.
     ties: the columns that identify a record. Of two with equal scores, the lower one wins.
     one_per: a record column; records that share its value count as one hit, the best of them.
     grouped: a question only meets the records whose ``group`` is in its array ``groups``.
     allowed: given a block of questions and one of records, the matrix of pairs that may match.
+    on: the array column, on both sides, that is compared.
+    score: given that column of two blocks, the matrix of scores, with NaN for pairs that do not match.
     """
 
     k: int | None = 3
@@ -46,17 +72,8 @@ class Search:
     one_per: str | None = None
     grouped: bool = False
     allowed: Callable[[pa.Table, pa.Table], np.ndarray] | None = None
-
-
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long vectors, as the rows of a double-precision matrix."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
-
-
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1. Zero rows stay zero."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return matrix / np.where(lengths > 0, lengths, 1.0)[:, None]
+    on: str = "vector"
+    score: Callable[[pa.ChunkedArray, pa.ChunkedArray], np.ndarray] = cosines
 
 
 def _best_per_value(merit: np.ndarray, values: pa.ChunkedArray) -> np.ndarray:
@@ -66,37 +83,36 @@ def _best_per_value(merit: np.ndarray, values: pa.ChunkedArray) -> np.ndarray:
     return np.maximum.reduceat(merit[:, by_code], starts, axis=1)
 
 
-def _block_hits(search: Search, questions: pa.Table, records: pa.Table) -> Iterator[list]:
+def _block_hits(search: Search, questions: pa.Table, records: pa.Table) -> list:
     """The columns of the best pairs of two blocks."""
-    count = records.num_rows
-    directions = unit_rows(as_matrix(records["vector"]))
+    units = np.rint(search.score(questions[search.on], records[search.on]) * _SCORE_UNITS)
+    is_hit = units / _SCORE_UNITS >= search.min_score
+    if search.allowed:
+        is_hit &= search.allowed(questions, records)
+    # One whole number holds both the score and the record, so choosing the highest also breaks ties.
     worst_first = np.asarray(pc.sort_indices(records, [(name, "descending") for name in search.ties]))
-    preference = np.argsort(worst_first)
-    for start in range(0, questions.num_rows, _QUESTIONS_PER_PRODUCT):
-        asking = questions.slice(start, _QUESTIONS_PER_PRODUCT)
-        units = np.rint(unit_rows(as_matrix(asking["vector"])) @ directions.T * _SCORE_UNITS)
-        is_hit = units / _SCORE_UNITS >= search.min_score
-        if search.allowed:
-            is_hit &= search.allowed(asking, records)
-        # One whole number holds both the score and the record, so choosing the highest also breaks ties.
-        merit = np.where(is_hit, units * count + preference, -np.inf)
-        if search.one_per:
-            merit = _best_per_value(merit, records[search.one_per])
-        if search.k and search.k < merit.shape[1]:
-            merit = np.partition(merit, -search.k, axis=1)[:, -search.k :]
-        rows, places = np.nonzero(merit > -np.inf)
-        scores, preferred = np.divmod(merit[rows, places].astype(np.int64), count)
-        yield [
-            *asking.drop_columns("vector").take(rows).columns,
-            *records.drop_columns("vector").take(worst_first[preferred]).columns,
-            scores / _SCORE_UNITS,
-        ]
-
-
-def _hits(search: Search, questions: pa.Table, records: pa.Table, schema: pa.Schema) -> pa.Table:
-    if not (questions.num_rows and records.num_rows):
-        return schema.empty_table()
-    return pa.concat_tables(pa.table(columns, schema=schema) for columns in _block_hits(search, questions, records))
+    merit = np.where(is_hit, units * records.num_rows + np.argsort(worst_first), -np.inf)
+    if search.one_per:
+        merit = _best_per_value(merit, records[search.one_per])
+    if search.k and search.k < merit.shape[1]:
+        merit = np.partition(merit, -search.k, axis=1)[:, -search.k :]
+    rows, places = np.nonzero(merit > -np.inf)
+    scores, preference = np.divmod(merit[rows, places].astype(np.int64), records.num_rows)
+    return [
+        *questions.drop_columns(search.on).take(rows).columns,
+        *records.drop_columns(search.on).take(worst_first[preference]).columns,
+        scores / _SCORE_UNITS,
+    ]
+
+
+def _slices(table: pa.Table, size: int) -> list[pa.Table]:
+    return [table.slice(start, size) for start in range(0, table.num_rows, size)]
+
+
+def _hits(search: Search, questions: pa.Table, records: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for block in _slices(records, _RECORDS_PER_PRODUCT):
+        for asking in _slices(questions, _QUESTIONS_PER_PRODUCT):
+            yield from pa.table(_block_hits(search, asking, block), schema=schema).to_batches()
 
 
 def _rows_by_group(groups: pa.ChunkedArray, rows: Sequence[int]) -> dict:
@@ -112,7 +128,7 @@ def _broadcast_hits(questions: DataFrame, records: DataFrame, search: Search, sc
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _hits(search, shared.value, pa.table(batch), arrow_schema).to_batches()
+            yield from _hits(search, shared.value, pa.table(batch), arrow_schema)
 
     def search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, asking = shared.value["groups"], shared.value.drop_columns("groups")
@@ -121,8 +137,7 @@ def _broadcast_hits(questions: DataFrame, records: DataFrame, search: Search, sc
             block = pa.table(batch).drop_columns("group")
             for group, rows in _rows_by_group(batch["group"], range(batch.num_rows)).items():
                 if group in askers:
-                    hits = _hits(search, asking.take(askers[group]), block.take(rows), arrow_schema)
-                    yield from hits.to_batches()
+                    yield from _hits(search, asking.take(askers[group]), block.take(rows), arrow_schema)
 
     if not search.grouped:
         return records.mapInArrow(search_all, schema)
@@ -131,30 +146,45 @@ def _broadcast_hits(questions: DataFrame, records: DataFrame, search: Search, sc
     return records.where(F.col("group").isin(asked)).mapInArrow(search_groups, schema)
 
 
+def _grids(questions: DataFrame, records: DataFrame) -> DataFrame:
+    """For the hash of each group that both sides have, how many bands each side needs."""
+    sides = questions.select("group", F.lit(1).alias("question_band")).unionByName(
+        records.select("group", F.lit(1).alias("record_band")), allowMissingColumns=True
+    )
+    bands = [F.ceil(F.sum(name) / TILE_ROWS).cast("int").alias(name) for name in ("question_band", "record_band")]
+    return sides.groupBy(F.xxhash64("group").alias("grid")).agg(*bands).dropna()
+
+
+def _by_tile(rows: DataFrame, grids: DataFrame, identity: Sequence[str], own: str, other: str) -> GroupedData:
+    """Put each row in one band of its own side, and repeat it for every band of the other side."""
+    sized = join_numbers(rows.withColumn("grid", F.xxhash64("group")), grids, ["grid"]).drop("grid")
+    placed = sized.withColumn(own, F.pmod(F.xxhash64(*identity), F.col(own)).cast("int"))
+    repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    # Naming the columns anew tells the two sides apart when they come from one table.
+    return repeated.toDF(*repeated.columns).groupBy(*_TILE)
+
+
 def _tiled_hits(questions: DataFrame, records: DataFrame, search: Search, schema: StructType) -> DataFrame:
     if search.grouped:
         questions = questions.withColumn("group", F.explode("groups")).drop("groups")
     else:
         questions, records = questions.withColumn("group", F.lit(0)), records.withColumn("group", F.lit(0))
+    arrow_schema = to_arrow_schema(schema)
 
-    def bands(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("group").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias(name))
-
-    # Each group gets a grid that fits its size. A row lies in one band of its side and meets all of the other.
-    grids = bands(questions, "question_band").join(bands(records, "record_band"), "group")
+    def search_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
+        hits = _hits(search, asking.drop_columns(_TILE), block.drop_columns(_TILE), arrow_schema)
+        return pa.Table.from_batches(hits, arrow_schema)
 
-    def tiles(rows: DataFrame, own: str, other: str):
-        identity = [name for name in rows.columns if name != "vector"]
-        placed = salted_join(rows, grids, ["group"]).withColumn(own, F.pmod(F.hash(*identity), F.col(own)))
-        placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return placed.toDF(*placed.columns).groupBy(*tile)
+    grids = checkpointed(_grids(questions, records))
+    left = _by_tile(questions, grids, questions.drop(search.on).columns, "question_band", "record_band")
+    right = _by_tile(records, grids, records.drop(search.on).columns, "record_band", "question_band")
+    return left.cogroup(right).applyInArrow(search_tile, schema)
 
-    def search_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
-        return _hits(search, asking.drop_columns(tile), block.drop_columns(tile), arrow_schema)
 
-    tile, arrow_schema = ["group", "question_band", "record_band"], to_arrow_schema(schema)
-    both = tiles(questions, "question_band", "record_band").cogroup(tiles(records, "record_band", "question_band"))
-    return both.applyInArrow(search_tile, schema)
+def _fit_a_broadcast(questions: DataFrame, on: str) -> bool:
+    """Whether the questions are small enough. Their size is that of the compared arrays of numbers."""
+    item_bytes = 4 if questions.schema[on].dataType.elementType == FloatType() else 16
+    return item_bytes * (questions.select(F.sum(F.size(on))).first()[0] or 0) <= MOST_BROADCAST_BYTES
 
 
 def best_first(ties: Sequence[str] = ("id",)) -> list[Column | str]:
@@ -162,19 +192,17 @@ def best_first(ties: Sequence[str] = ("id",)) -> list[Column | str]:
     return [F.desc("score"), *ties]
 
 
-def cosine_search(
+def find_hits(
     questions: DataFrame, records: DataFrame, search: Search, *, key: str = "query_id", always_tile: bool = False
 ) -> DataFrame:
     """The hits of each question, with both sides' other columns, the ``score`` and, given a k, ``hit_rank``.
 
-    Both sides need a usable ``vector`` and may share no other column name. ``key`` identifies a question.
+    The sides may share no column name but the compared one. ``key`` identifies a question.
     """
-    fields = [*questions.drop("vector", "groups").schema, *records.drop("vector", "group").schema]
+    fields = [*questions.drop(search.on, "groups").schema, *records.drop(search.on, "group").schema]
     schema = StructType([*fields, StructField("score", DoubleType())]).toNullable()
-    if always_tile or questions.count() > MOST_BROADCAST_QUESTIONS:
-        hits = _tiled_hits(questions, records, search, schema)
-    else:
-        hits = _broadcast_hits(questions, records, search, schema)
+    by_broadcast = not always_tile and _fit_a_broadcast(questions, search.on)
+    hits = (_broadcast_hits if by_broadcast else _tiled_hits)(questions, records, search, schema)
     if search.one_per:
         hits = top(hits, [key, search.one_per], best_first(search.ties), 1, "hit_rank").drop("hit_rank")
     return top(hits, [key], best_first(search.ties), search.k, "hit_rank") if search.k else hits

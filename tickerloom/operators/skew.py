@@ -13,7 +13,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 _SAMPLES_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 2_000
-_MOST_BROADCAST_HASHES = 1_000_000
+_MOST_BROADCAST_ROWS = 1_000_000
 
 
 def _hot_key_parts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -51,12 +51,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_numbers(rows: DataFrame, numbers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join to a saved table of a few numeric columns, which is broadcast if its count is small."""
+    if numbers.count() > _MOST_BROADCAST_ROWS:
+        return salted_join(rows, numbers, keys)
+    return rows.join(F.broadcast(numbers), list(keys))
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ahead of an exact join, drop rows whose key is not wanted, without shuffling them.
 
     This applies when the wanted keys are few enough to broadcast as 8-byte hashes. Otherwise all rows stay.
     """
-    if wanted.count() > _MOST_BROADCAST_HASHES:
+    if wanted.count() > _MOST_BROADCAST_ROWS:
         return rows
     hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

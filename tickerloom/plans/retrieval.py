@@ -11,7 +11,7 @@ from tickerloom.models.reranking import RERANK_DEPTH, rerank
 from tickerloom.operators import cells, keywords, prompts, retrieval
 from tickerloom.operators.index import searchable, valid_uploads
 from tickerloom.plans.feeds import recorded_web
-from tickerloom.session import cached, checkpointed, work_folder
+from tickerloom.session import cached, work_folder
 from tickerloom.sources.tables import load, locations
 
 THEMES = 10
@@ -99,8 +99,7 @@ def corpus_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyword_hits(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    # Saved because the texts are read several times, and finding the current ones means checking all vectors.
-    return keywords.keyword_hits(_questions(spark, data_dir), checkpointed(_index(spark, data_dir, "content")), k)
+    return keywords.keyword_hits(_questions(spark, data_dir), _index(spark, data_dir, "content"), k)
 
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:

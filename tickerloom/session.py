@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column doubles the time it takes to build a batch's plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise every stream starts Python workers of its own and compiles its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a member name keeps the last value instead of counting as invalid.
@@ -18,6 +22,9 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # Feeds compress a hundredfold, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Remembered ids outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,6 +66,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed`` but as Parquet, so that Spark knows the size and readers can skip wide columns."""
+    location = work_folder(rows.sparkSession, "saved")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the length of a block that reads them more than once."""
@@ -70,9 +84,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores. A large scan is not shuffled."""
+    """Deal out a scan whose splits would leave most cores idle. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tickerloom.functions.json import is_json, is_object, member, members, parse_json
 from tickerloom.functions.text import decode_utf8, is_blank
 from tickerloom.operators.rows import compute_once
-
-_MOST_BROADCAST_SPLITS = 1_000_000
+from tickerloom.operators.skew import join_numbers
+from tickerloom.session import checkpointed
 
 
 def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files at any depth whose name matches a glob, with paths relative to the folder."""
+    """The files at any depth whose name matches a glob, with paths relative to the folder.
+
+    As everywhere in Spark, files and folders whose name begins with a dot or an underscore count as hidden.
+    """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=pattern)
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString()
@@ -61,11 +64,9 @@ def numbered(lines: DataFrame, restart_for: Sequence[str] = ()) -> DataFrame:
     splits = rows.groupBy(*order, "_split").agg(F.min("_row").alias("first"), F.count("*").alias("lines"))
     earlier = Window.partitionBy(*restart_for).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     shift = F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first")
-    shifts = splits.select("_task", "_split", shift.alias("_shift"))
-    if splits.count() <= _MOST_BROADCAST_SPLITS:
-        shifts = F.broadcast(shifts)
+    shifts = checkpointed(splits.select("_task", "_split", shift.alias("_shift")))
     position = (F.col("_row") + F.col("_shift")).alias("position")
-    return rows.join(shifts, ["_task", "_split"]).select(*lines.columns, position).drop("split_start")
+    return join_numbers(rows, shifts, ["_task", "_split"]).select(*lines.columns, position).drop("split_start")
 
 
 def _checked_lines(lines: DataFrame) -> DataFrame:

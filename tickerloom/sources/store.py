@@ -29,9 +29,9 @@ class _Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(self._root, name))
 
-    def batches(self) -> list[int]:
-        found = self._files.globStatus(self._path(self._root, "batch=*")) or []
-        return sorted(int(status.getPath().getName().removeprefix("batch=")) for status in found)
+    def numbered(self, label: str) -> list[int]:
+        found = self._files.globStatus(self._path(self._root, f"{label}=*")) or []
+        return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
 
     def rename(self, old: str, new: str) -> None:
         if self.has(new) or not self._files.rename(self._path(self._root, old), self._path(self._root, new)):
@@ -61,6 +61,8 @@ def _staging_name() -> str:
 class BatchTable:
     """A table that only grows, one numbered batch at a time. Any Parquet or text reader can read it."""
 
+    _LABEL = "batch"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -79,33 +81,35 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The committed batches. A stream passes its batch number, so that a replay sees the same past."""
-        return [batch for batch in self._folder.batches() if before is None or batch < before]
+        return [batch for batch in self._folder.numbered(self._LABEL) if before is None or batch < before]
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Commit the rows as the given or the next batch, unless it exists, and return that batch as stored."""
         if batch_id is None:
             batch_id = max(self.batches(), default=-1) + 1
-        if not self._folder.has(f"batch={batch_id}"):
+        if not self._folder.has(f"{self._LABEL}={batch_id}"):
             staged = _staging_name()
-            writer = rows.select(*self.schema.names).to(self.schema).write.format(self._file_format)
+            writer = rows.to(self.schema).write.format(self._file_format)
             writer.save(f"{self.path}/{staged}", partitionBy=self._partition_by or None)
-            self._folder.rename(staged, f"batch={batch_id}")
-        return self._scan([batch_id]).drop("batch")
+            self._folder.rename(staged, f"{self._LABEL}={batch_id}")
+        return self._scan([batch_id])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows."""
-        return self._scan(self.batches(before)).drop("batch")
+        return self._scan(self.batches(before))
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch only, for tables where each batch replaces the one before."""
-        return self._scan(self.batches(before)[-1:]).drop("batch")
+        return self._scan(self.batches(before)[-1:])
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch", LongType())])
-        if not batches:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self._file_format).schema(schema).option("basePath", self.path)
-        return reader.load([f"{self.path}/batch={batch}" for batch in batches]).select(*schema.names)
+    def _scan(self, batches: Sequence[int], with_batch: bool = False) -> DataFrame:
+        schema = StructType([*self.schema, StructField(self._LABEL, LongType())])
+        reader = self.spark.read.format(self._file_format).schema(schema)
+        if batches:
+            rows = reader.load([f"{self.path}/{self._LABEL}={batch}" for batch in batches], basePath=self.path)
+        else:
+            rows = reader.load([]).limit(0)
+        return rows if with_batch else rows.drop(self._LABEL)
 
 
 class KeyedTable(BatchTable):
@@ -154,7 +158,7 @@ class KeyedTable(BatchTable):
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows, hidden ones included, of the keys that occur in ``wanted``."""
         if not self.batches(before):
-            return self._scan([]).drop("batch")
+            return self._scan([])
         keys = wanted.select(*self.key)
         layers = [narrowed_to(layer, keys, self.key) for layer in self._layers(before)]
         return salted_join(self._current(*layers), keys.distinct(), self.key)
@@ -180,29 +184,33 @@ class KeyedTable(BatchTable):
         batches, compacted = self.batches(before), self._compacted.batches(before)[-1:]
         base = self._compacted._scan(compacted) if compacted else self._scan(batches[:1])
         changes = [batch for batch in batches if batch > (compacted or batches)[0]]
-        return [base, self._scan(changes)] if changes else [base]
+        return [base, self._scan(changes, with_batch=True)] if changes else [base]
 
     def _current(self, base: DataFrame, changes: DataFrame | None = None) -> DataFrame:
         if changes is None:
-            return base.drop("batch")
+            return base
         rewritten = changes.groupBy(*self.key).agg(F.max("batch").alias("_newest"))
-        rows = salted_join(base.unionByName(changes), rewritten, self.key, "left")
-        return rows.where(F.col("batch") == F.coalesce("_newest", "batch")).select(*self.schema.names)
+        rows = salted_join(base.unionByName(changes, allowMissingColumns=True), rewritten, self.key, "left")
+        return rows.where(F.col("batch").eqNullSafe(F.col("_newest"))).select(self.schema.names)
+
+
+class _Editions(BatchTable):
+    _LABEL = "edition"
 
 
-def editions(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of the editions that have been published at the path, oldest first."""
-    return _Folder(spark, path).batches()
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a table as a whole, by writing the folder ``edition=N`` beside the older ones. Returns it as stored."""
+    return _Editions(rows.sparkSession, path, rows.schema.toNullable()).write(rows)
 
 
-def publish(rows: DataFrame, path: str, *, edition: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write an edition, by default the next, of a table that is replaced as a whole. Returns it as stored."""
-    table = BatchTable(rows.sparkSession, path, rows.schema.toNullable(), partition_by=partition_by)
-    return table.write(rows, edition)
+def newest_edition(spark: SparkSession, path: str) -> str:
+    """The newest edition's folder if the path is a published table, else the path itself."""
+    editions = _Folder(spark, path).numbered("edition")
+    return f"{path}/edition={editions[-1]}" if editions else path
 
 
-def read_published(spark: SparkSession, path: str, edition: int | None = None) -> DataFrame:
-    """An edition of a published table, by default the newest."""
-    if edition is None:
-        edition = max(editions(spark, path), default=0)
-    return spark.read.parquet(f"{path}/batch={edition}")
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any Parquet table that a job has written."""
+    if KeyedTable.exists(spark, path):
+        return KeyedTable.open(spark, path).read()
+    return spark.read.parquet(newest_edition(spark, path)).drop("batch")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schemas
+from tickerloom.sources.store import newest_edition
 
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """A Parquet table with a declared schema."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(location)
+    """A Parquet table with a declared schema. Of a table that a job published, only the newest edition."""
+    return spark.read.schema(schema).parquet(newest_edition(spark, location), recursiveFileLookup=True)
 
 
 def locations(folder: str, *names: str) -> list[str]:
