@@ -133,9 +133,10 @@ class Web:
         self.attempts = grouped(tables.rows("web_responses"), "url")
 
     def with_retries(self, url: str) -> dict | None:
-        tries = self.attempts.get(url, [])[:3]
-        good = (one for one in tries if one["status"] == 200 and one["body"] is not None and one["elapsed_ms"] <= 10_000)
-        return next(good, None)
+        for attempt in self.attempts.get(url, [])[:3]:
+            if attempt["status"] == 200 and attempt["body"] is not None and attempt["elapsed_ms"] <= 10_000:
+                return attempt
+        return None
 
     def text(self, url: str) -> str | None:
         first = self.attempts.get(url, [{"status": None}])[0]
@@ -183,7 +184,8 @@ def feed_entries(tables: Tables) -> Iterator[dict]:
 
 def filing_outcomes(tables: Tables) -> list[dict]:
     web = Web(tables)
-    listed = {row["cik_str"]: row["ticker"] for row in tables.rows("company_tickers")[::-1] if row["ticker"] is not None}
+    last_first = reversed(tables.rows("company_tickers"))
+    listed = {row["cik_str"]: row["ticker"] for row in last_first if row["ticker"] is not None}
 
     def outcome(filing: dict) -> tuple[str, str | None]:
         if not filing["cik"].isdigit():
@@ -217,7 +219,8 @@ def frame_articles(tables: Tables) -> Iterator[dict]:
 
 
 def distinct_elements(tables: Tables) -> list[dict]:
-    return [copies[0] for _, copies in sorted(grouped(tables.rows("filing_elements"), "source_url", "element_index").items())]
+    copies = grouped(tables.rows("filing_elements"), "source_url", "element_index")
+    return [copies[key][0] for key in sorted(copies)]
 
 
 def kept_elements(tables: Tables) -> Iterator[dict]:

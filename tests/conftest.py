@@ -34,7 +34,9 @@ def spark(pytestconfig) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         # The tests are many tiny jobs, which favour quick compilation and small allocations.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+        ),
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone, so the tests use one that is not even a whole hour from UTC.

@@ -30,7 +30,16 @@ BODIES = [
     None,
 ]
 HEADLINES = ["Acme &amp; Co <b>up</b>", "ACME UP", "Bolt's \"deal\"\n", "", None]
-SYMBOLS = [["ACME"], ["ACME", "BOLT", "ACME"], ["BOLT"], [None, "ACME"], ["", "acme", " ACME"], ["*", 'Q"\\é\n'], [], None]
+SYMBOLS = [
+    ["ACME"],
+    ["ACME", "BOLT", "ACME"],
+    ["BOLT"],
+    [None, "ACME"],
+    ["", "acme", " ACME"],
+    ["*", 'Q"\\é\n'],
+    [],
+    None,
+]
 ODD_TIMES = [
     "2024-5-29T1:0:7Z",
     "2024-05-29 01:00:19",
@@ -143,14 +152,16 @@ def _filing_link(number: int) -> str:
 
 def _filing_lines(rng: random.Random) -> list[dict]:
     def line(ticker: str | None, number: int, **changes) -> str:
-        filing = {"id": f"00{number}", "title": f"T{rng.random()}", "link": _filing_link(number), "cik": f"0{number % 3}"}
-        return json.dumps([ticker, filing | {"form_type": "N-CSR"} | changes])
+        filing = {"id": f"00{number}", "title": f"T{rng.random()}", "link": _filing_link(number)}
+        return json.dumps([ticker, filing | {"cik": f"0{number % 3}", "form_type": "N-CSR"} | changes])
 
     changes = [{}] * 5 + [{"symbol": "EVT"}, {"symbol": None}, {"link": None}, {"id": None}, {"cik": None}]
     tickers = ["ACME", "BOLT", "no_ticker", "no_ticker", "", None]
     texts = [(0, text) for text in ODD_LINES]
-    texts += [(5 * n, line(rng.choice(tickers), rng.choice([1] * 5 + [*range(13)]), **rng.choice(changes))) for n in range(70)]
-    texts += [(400, line("ACME", 1, link=_filing_link(1) + "l")), (400, json.dumps({"id": "1", "url": _filing_link(2)}))]
+    numbers = [1] * 5 + [*range(13)]
+    texts += [(5 * n, line(rng.choice(tickers), rng.choice(numbers), **rng.choice(changes))) for n in range(70)]
+    texts += [(400, line("ACME", 1, link=_filing_link(1) + "l"))]
+    texts += [(400, json.dumps({"id": "1", "url": _filing_link(2)}))]
     # Repeats after exactly an hour, and after a microsecond more.
     texts += [(second, line("ACME", 20)) for second in (3600, 7200, 10800.000001)] + [(10801, line("ACME", 21))]
     return _lines(texts)
@@ -168,7 +179,8 @@ def _entry(number: int, cik: str, form_type: str, link: str | None = None) -> st
 def _filing_polls(rng: random.Random) -> list[dict]:
     entries = [_entry(number, f"00{50 + number}", rng.choice("345")) for number in range(9)]
     entries += [_entry(20, "0001", "4"), _entry(21, "3000000000", "8-K", _filing_link(1)), _entry(22, "02", "4/A")]
-    entries += [_entry(23, "x", "4"), _entry(24, "77", "4", "https://filings.example/view/24"), _entry(25, "9" * 25, "8-K")]
+    entries += [_entry(23, "x", "4"), _entry(24, "77", "4", "https://filings.example/view/24")]
+    entries += [_entry(25, "9" * 25, "8-K")]
     entries += ["<entry><title>No id</title></entry>", _entry(26, "1", ""), _entry(26, "1", "8-K"), "<entry/>"]
     # Filings that link filers into a long chain, and many filers around one.
     entries += [_entry(100 + n, str(200 + 7 * (n + side) % 23), "8-K") for n in range(20) for side in (0, 1)]
@@ -206,7 +218,8 @@ def _web_responses() -> list[dict]:
         return f"<issuerTradingSymbol>{symbol}</issuerTradingSymbol>".encode()
 
     ok, slow, down = (200, 5), (200, 10_001), (None, 0, None)
-    fund = f"One $1<PAGE>{SHARE_CLASS}BBB<PAGE>\f<x>\f{SHARE_CLASS}AAA {SHARE_CLASS}BBB<page>".encode() + b" \xff\xe2\x82"
+    fund = f"One $1<PAGE>{SHARE_CLASS}BBB<PAGE>\f<x>\f{SHARE_CLASS}AAA {SHARE_CLASS}BBB<page>".encode()
+    fund += b" \xff\xe2\x82"
     pages = [
         [(*ok, page("".join(f"<p>Acme item {n}" for n in range(401))))],
         [down, (429, 1, b"no"), (200, 10_000, page(BODIES[3])), (*ok, b"changed")],
@@ -237,7 +250,8 @@ def _web_responses() -> list[dict]:
 def _vectors(seed: int, count: int) -> list[list[float]]:
     """Vectors of any length around a few topics."""
     topics, rng = np.random.default_rng(0).normal(size=(5, DIMENSIONS)), np.random.default_rng(seed)
-    noisy = topics[rng.integers(5, size=count)] + rng.uniform(0.5, 1.1, (count, 1)) * rng.normal(size=(count, DIMENSIONS))
+    centres = topics[rng.integers(5, size=count)]
+    noisy = centres + rng.uniform(0.5, 1.1, (count, 1)) * rng.normal(size=(count, DIMENSIONS))
     return (np.round(noisy * 4) * rng.choice([0.25, 1, 64], (count, 1))).tolist()
 
 
@@ -280,14 +294,15 @@ def _questions(rng: random.Random) -> list[dict]:
 def _corpus_files() -> list[dict]:
     listing = {"10": {"cik_str": 1, "ticker": "B"}, "9": {"cik_str": 1, "ticker": "A", "title": "Acme"}}
     listing |= {"8": {"cik_str": 1, "ticker": None}, "7": {"ticker": "N"}, "x": {}, "1.5": {}, "6": [], "5": None}
+    export = '{"a": "x\u2028y"}\r\n\n \u00a0\n{cut\n1\n1 2\nNaN\n{"a": 1, "a": 2}\n[1,]\nnull\r\r\n"last"'
     bodies = {
-        "a/old.md/note one.md": b"Intro\n# One \r\nAcme  <b>rose</b> by 2% in May &amp; June\n#no\n####### no\n###### \n",
+        "a/old.md/a b.md": b"Intro\n# One \r\nAcme  <b>rose</b> by 2% in May &amp; June\n#no\n####### no\n###### \n",
         "a/copy.md": "## Only\u2028# same line\x0c\n - - - - - - - - - -".encode() + b"\xff",
         "a/empty.md": b"",
         "a/tags.md": b"<!-- x -->",
         "a/UPPER.MD": b"# No",
         "a/old.md/x.md.bak": b"# No",
-        "b/news.jsonl": '{"a": "x\u2028y"}\r\n\n \u00a0\n{cut\n1\n1 2\nNaN\n{"a": 1, "a": 2}\n[1,]\nnull\r\r\n"last"'.encode(),
+        "b/news.jsonl": export.encode(),
         "b/empty.jsonl": b"",
         "b/no.JSONL": b"{}",
         "c/tickers.json": json.dumps(listing, indent=1).encode(),
@@ -300,7 +315,7 @@ def _corpus_files() -> list[dict]:
 def build() -> dict[str, list[dict]]:
     """The rows of every input table, in no particular order."""
     rng = random.Random(7)
-    directory = [(5, 1, "LATER"), (2, 1, None), (3, 1, "ACME"), (4, 3_000_000_000, "BOLT"), (6, None, "X"), (7, 2, None)]
+    directory = [(5, 1, "LATER"), (2, 1, None), (3, 1, "ACME"), (4, 3 * 10**9, "BOLT"), (6, None, "X"), (7, 2, None)]
     watchlists = [(1, "ACME"), (1, "ACME"), (1, "BOLT"), (2, "*"), (2, "BOLT"), (3, None), (4, "acme"), (5, "NONE")]
     texts = ["a b c d e", "a b c d e ", "a b c d e f", " a  b\tc\u00a0d \U0001f4c8 e\nf " * 9, "x" * 50, " ", "", None]
     tables = {

@@ -37,8 +37,9 @@ def write_rows(path: Path, table: str, rows: Iterable[dict]) -> str:
 
 def _plain_rows(table: pa.Table) -> list[dict]:
     """The rows as dicts, with times in UTC and without zone."""
-    naive = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
-    return table.cast(pa.schema(naive)).to_pylist()
+    naive = pa.timestamp("us")
+    fields = [field.with_type(naive) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    return table.cast(pa.schema(fields)).to_pylist()
 
 
 class Tables:

@@ -69,7 +69,8 @@ def test_revisions_list_the_chunks_they_touch(spark, tables):
             for index, (old, new) in enumerate(zip_longest(before, now)):
                 if old != new:
                     change = {"change_type": "changed" if old and new else "added" if new else "removed"}
-                    expected.append(pick(version, "seq", "id") | change | (new or {"chunk_index": index, "content": None}))
+                    chunk = new or {"chunk_index": index, "content": None}
+                    expected.append(pick(version, "seq", "id") | change | chunk)
             before = now
     assert_same_rows(rows_of(revisions.changed_chunks(spark, tables.folder)), expected)
 

@@ -50,7 +50,8 @@ def _checked_centres(tables, rows: list[dict], group: str) -> np.ndarray:
     directions, index = brute_force.record_directions(tables), brute_force.index(tables)
     assert sorted((row["id"], row["seq"]) for row in rows) == sorted((key, index[key]["seq"]) for key in directions)
     members = grouped(rows, group)
-    centres = np.array([brute_force.direction(sum(directions[row["id"]] for row in members[n])) for n in range(len(members))])
+    sums = [sum(directions[row["id"]] for row in members[number]) for number in range(len(members))]
+    centres = np.array([brute_force.direction(total) for total in sums])
     n_settled = 0
     for row in rows:
         cosines = centres @ directions[row["id"]]
@@ -82,7 +83,8 @@ def test_each_of_ten_themes_has_one_typical_record(spark, tables):
     assert len(_checked_centres(tables, rows, "theme")) == 10
     for members in grouped(rows, "theme").values():
         assert {row["theme_size"] for row in members} == {len(members)}
-        assert [row for row in members if row["is_typical"]] == [min(members, key=lambda row: (-row["score"], row["id"]))]
+        best = min(members, key=lambda row: (-row["score"], row["id"]))
+        assert [row for row in members if row["is_typical"]] == [best]
 
 
 def _good_hits(hits: list[dict], hit_column: str, true_scores: dict[str, float]) -> list[bool]:
@@ -110,7 +112,8 @@ def test_related_records_come_from_other_sources(spark, tables):
     assert hits.keys() == records.keys()
     good = []
     for key, scores in brute_force.rankings(records, records):
-        others = {other: scores[other] for other in scores if other != key and (urls[key] is None or urls[other] != urls[key])}
+        same_source = {key} if urls[key] is None else {other for other in scores if urls[other] == urls[key]}
+        others = {other: score for other, score in scores.items() if other not in same_source}
         good += _good_hits(hits[key], "related_id", others)
     assert np.mean(good) >= 0.8
 

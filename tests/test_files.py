@@ -27,7 +27,8 @@ def _put(path: Path, lines: list[str], modified: int = 1) -> None:
 
 
 def _archived(folder: Path) -> list:
-    return [json.loads(line) for path in folder.glob("archive/batch=*/part-*") for line in path.read_bytes().splitlines()]
+    paths = folder.glob("archive/batch=*/part-*")
+    return [json.loads(line) for path in paths for line in path.read_bytes().splitlines()]
 
 
 def test_paths_and_blobs_give_the_same_lines_even_from_a_split_file(spark, settings, tmp_path):
@@ -58,9 +59,11 @@ def test_archives_are_plain_json_lines(spark, handmade, tmp_path):
     assert_same_rows(written, [row["line"] for row in rows_of(articles, ["line"])])
     assert all("BOLT" in article["symbols"] for article in written)
 
-    inputs, web = [handmade.path("filing_polls"), handmade.path("company_tickers")], recorded_web(spark, handmade.folder)
+    inputs = [handmade.path("filing_polls"), handmade.path("company_tickers")]
+    web = recorded_web(spark, handmade.folder)
     filings = ingest_filings(spark, *inputs, f"{tmp_path}/filings", web=web, archive_url=ARCHIVE)
-    assert_same_rows([filing | {"ticker": ticker} for ticker, filing in _archived(tmp_path / "filings")], rows_of(filings))
+    written = [filing | {"ticker": ticker} for ticker, filing in _archived(tmp_path / "filings")]
+    assert_same_rows(written, rows_of(filings))
 
     def values(table: str, column: str) -> set:
         return {row[column] for row in spark.read.parquet(f"{tmp_path}/{table}").collect()}
@@ -86,16 +89,20 @@ def test_a_shortened_or_emptied_article_loses_its_chunks(spark, tmp_path):
 
 
 def test_window_length_and_alignment_decide_which_pairs_are_revisions(spark, tmp_path):
-    pairs = {1: ("13:56:06", "13:56:32"), 2: ("14:44:22", "14:44:35"), 3: ("15:18:50", "15:19:06"), 4: ("12:09:22",) * 2}
+    pairs = {1: ("13:56:06", "13:56:32"), 2: ("14:44:22", "14:44:35"), 3: ("15:18:50", "15:19:06")}
+    pairs[4] = ("12:09:22", "12:09:22")
     stamps = [(key, f"2024-05-29T{time}Z") for key, times in pairs.items() for time in times]
-    _put(tmp_path / "news", [json.dumps({"id": key, "url": "u", "created_at": at, "updated_at": at}) for key, at in stamps])
+    events = [{"id": key, "url": "u", "created_at": at, "updated_at": at} for key, at in stamps]
+    _put(tmp_path / "news", [json.dumps(event) for event in events])
 
     def window_starts(windows: Windows) -> dict[str, str]:
-        revised = find_revisions(spark, f"{tmp_path}/news", f"{tmp_path}/{windows.seconds}", windows=windows, options=TEXT)
+        output = f"{tmp_path}/{windows.seconds}"
+        revised = find_revisions(spark, f"{tmp_path}/news", output, windows=windows, options=TEXT)
         return {row["id"]: f"{row['window_start']:%H:%M:%S}" for row in rows_of(revised)}
 
     assert window_starts(REVISION_WINDOWS) == {"2": "14:44:17", "3": "15:18:48", "4": "12:09:07"}
-    assert window_starts(Windows(60, 60, REVISION_WINDOWS.align_to)) == {"1": "13:56:00", "2": "14:44:00", "4": "12:09:00"}
+    minutes = Windows(60, 60, REVISION_WINDOWS.align_to)
+    assert window_starts(minutes) == {"1": "13:56:00", "2": "14:44:00", "4": "12:09:00"}
 
 
 def test_indexing_a_folder_again_overwrites_changed_files(spark, tmp_path):

@@ -79,7 +79,8 @@ def test_texts_are_cut_at_page_markers(spark, tables):
 def test_parsed_paragraphs_cover_their_pages_and_know_their_lines(spark, tables):
     files = {url: [page["text"] for page in pages] for url, pages in grouped(_pages(tables), "source_url").items()}
     parsed = grouped(rows_of(filings.partition_binary_files(spark, tables.folder), ["meta"]), "source_url")
-    assert parsed.keys() == {url for url, pages in files.items() if "".join(pages).strip() and "\ufffd" not in str(pages)}
+    texts = {url: "".join(pages) for url, pages in files.items()}
+    assert parsed.keys() == {url for url, text in texts.items() if text.strip() and "\ufffd" not in text}
     for url, elements in parsed.items():
         elements.sort(key=lambda element: element["element_index"])
         assert " ".join(element["text"] for element in elements).split() == " ".join(files[url]).split()
@@ -90,11 +91,12 @@ def test_parsed_paragraphs_cover_their_pages_and_know_their_lines(spark, tables)
 
 def test_funds_get_the_share_classes_their_filings_name(spark, tables):
     texts = grouped(_pages(tables) + tables.rows("filing_elements"), "source_url")
+    classes = {url: brute_force.share_classes([one["text"] for one in own]) for url, own in texts.items()}
     named = [
         pick(row["event"], "id", "cik") | {"symbol": symbol, "at": row["written_at"]}
         for row in brute_force.events(tables, "filing_lines")
         if row["envelope_key"] == "no_ticker" and None not in pick(row["event"], "id", "cik", "url").values()
-        for symbol in brute_force.share_classes([one["text"] for one in texts.get(brute_force.text_address(row["url"]), [])])
+        for symbol in classes.get(brute_force.text_address(row["url"]), [])
     ]
     expected = [
         {"cik": cik, "symbol": symbol, "n_filings": len(grouped(rows, "id"))}
@@ -160,7 +162,9 @@ def test_later_metadata_layers_win(spark, tables):
 
 def test_cheap_index_embeds_the_first_element_with_text(spark, tables):
     firsts = [source[0] for source in grouped(brute_force.kept_elements(tables), "source_url").values()]
-    expected = [pick(one, *ELEMENT_KEY, "symbol") | {"content": brute_force.clean(one["text"], "alnum")} for one in firsts]
+    expected = [
+        pick(first, *ELEMENT_KEY, "symbol") | {"content": brute_force.clean(first["text"], "alnum")} for first in firsts
+    ]
     rows = rows_of(filings.first_chunk(spark, tables.folder))
     assert_same_rows(rows, expected, ignore=["vector"])
     assert_embedded(rows)

@@ -33,7 +33,8 @@ def _soup(pieces: list[str], count: int = 1500) -> list[str]:
     "function, cases",
     [
         (html.plain_text, {"<p>a</p><p>b</p>": "ab", "&amp;lt;": "&lt;", "a&nbsp; b < c": "a b < c", None: None}),
-        (html.plain_text, {"<!-- open > x": "x", "<style>a": "a", "a <b": "a <b", "&#xFEFF;&#1114112;": "﻿�"}),
+        (html.plain_text, {"<!-- open > x": "x", "<style>a": "a", "a <b": "a <b"}),
+        (html.decode_entities, {"&#xFEFF;&#1114112;": "\ufeff\ufffd"}),
         (lambda value: text.clean(value, "alnum"), {"$1.25": "125", "café": "caf", "a ! b": "a  b", "!": ""}),
         (text.has_text, {"<x>!": False, "-": True, " ": True, "": False, None: False}),
         (filings.accession_id, {"urn:a=b=0001-24-07": "00012407", "1-2": "12"}),
@@ -57,14 +58,14 @@ def test_all_named_entities_are_decoded(apply):
 
 
 def test_plain_text_of_random_markup(apply):
-    pieces = "<p> </P> < > <a <! <!-- --> <script> </SCRIPT> & ; amp # x41 65 &lt; &#x85; é".split() + [" ", "\n", " "]
-    fragments = _soup(pieces)
+    pieces = "<p> </P> < > <a <! <!-- --> <script> </SCRIPT> & ; amp # x41 65 &lt; &#x85; é".split()
+    fragments = _soup([*pieces, " ", "\n", "\u2003"])
     assert apply(html.plain_text, fragments) == list(map(brute_force.plain_text, fragments))
 
 
 @pytest.mark.parametrize("preset", text.CLEANING_PRESETS)
 def test_cleaning_of_random_text(apply, preset):
-    texts = _soup(["Loading", "é", ".", "-", "--", " ", " ", "\n", "\r", "\t", "<", ">", "&nbsp;", "a"])
+    texts = _soup(["Loading", "é", ".", "-", "--", " ", "\u00a0", "\n", "\r", "\t", "<", ">", "&nbsp;", "a"])
     assert apply(lambda value: text.clean(value, preset), texts) == [brute_force.clean(one, preset) for one in texts]
 
 
@@ -91,4 +92,5 @@ def test_very_long_and_unclosed_text_is_processed_whole(apply):
 def test_groups_and_running_totals(apply):
     lists = [list(range(size)) for size in (1, 2, 3, 4, 5, 37)]
     assert apply(running_totals, lists, "array<int>") == [list(accumulate(one)) for one in lists]
-    assert apply(lambda value: groups_of(value, 2), [[], [1, 2], [1, 2, 3]], "array<int>") == [None, [[1, 2]], [[1, 2], [3]]]
+    pairs = apply(lambda value: groups_of(value, 2), [[], [1, 2], [1, 2, 3]], "array<int>")
+    assert pairs == [None, [[1, 2]], [[1, 2], [3]]]

@@ -47,7 +47,8 @@ def test_running_values_cross_block_boundaries(spark, hot_keys, skewed):
 def test_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark, hot_keys, settings, skewed, how):
     settings({"spark.sql.adaptive.enabled": "false"})
     rows = spark.createDataFrame(skewed, "key string, place int, value int")
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("alone", 3), (None, 4)], "key string, found int").hint("merge")
+    partners = [("hot", 1), ("hot", 2), ("alone", 3), (None, 4)]
+    lookup = spark.createDataFrame(partners, "key string, found int").hint("merge")
     joined = rows_of(skew.salted_join(rows, lookup, ["key"], how).withColumn("task", F.spark_partition_id()))
     assert_same_rows(joined, rows_of(rows.join(lookup, "key", how)), ignore=["task"])
     assert len({row["task"] for row in joined if row["key"] == "hot"}) > 2

@@ -89,7 +89,8 @@ def test_all_prompt_forms_hold_the_hits_and_the_question(spark, tables):
     rows = rows_of(retrieval.build_prompts(spark, tables.folder), ["messages"])
     assert sorted(row["query_id"] for row in rows) == sorted(questions)
     for row in rows:
-        question, contents = questions[row["query_id"]], [records[key]["content"] for key in hits.get(row["query_id"], [])]
+        question = questions[row["query_id"]]
+        contents = [records[key]["content"] for key in hits.get(row["query_id"], [])]
         _assert_in_order(row["report_prompt"], ["report", *contents, question])
         _assert_in_order(row["summary_prompt"], ["summary", *contents, question])
         _assert_in_order(row["messages"][1]["content"], [question, *contents])
@@ -98,13 +99,15 @@ def test_all_prompt_forms_hold_the_hits_and_the_question(spark, tables):
 def test_each_prompt_gets_one_reply_taken_from_it(spark, tables):
     hits = brute_force.true_hits(tables)
     rows = rows_of(retrieval.generate_answers(spark, tables.folder))
-    expected = [{"query_id": key, "question": text, "hit_ids": hits.get(key, [])} for key, text in _worded(tables).items()]
+    asked = _worded(tables).items()
+    expected = [{"query_id": key, "question": text, "hit_ids": hits.get(key, [])} for key, text in asked]
     assert_same_rows(rows, expected, ignore=["prompt", "answer"])
     assert all(row["answer"] == NO_ANSWER or set(row["answer"].split()) <= set(row["prompt"].split()) for row in rows)
 
 
 def test_reports_use_the_nearest_chunks_of_the_page_store(spark, tables):
-    store = {(row["url"], row["chunk_index"]): row for row in rows_of(documents.indexed_page_batch(spark, tables.folder))}
+    stored = rows_of(documents.indexed_page_batch(spark, tables.folder))
+    store = {(row["url"], row["chunk_index"]): row for row in stored}
     asked = {row["query_id"]: row for row in rows_of(retrieval.embed_queries(spark, tables.folder))}
     questions, chunks = (
         {key: brute_force.direction(row["vector"]) for key, row in rows.items() if any(row["vector"])}
@@ -132,7 +135,7 @@ def test_reranking_keeps_the_most_relevant_of_the_nearest_fifty(spark, tables):
     for key, nearest in candidates.items():
         texts = [_shown(records[hit], "headline", "title") for hit in nearest]
         question = questions[key][0]["question"] or ""
-        triples = [(question, (title if headline is None else headline) or "", text or "") for text, headline, title in texts]
+        triples = [(question, headline or title or "", text or "") for text, headline, title in texts]
         relevance = np.array(phrase_overlap(triples))
         best = np.argsort(-relevance, kind="stable")[:3]
         assert [(hit["id"], hit["vector_rank"]) for hit in reranked[key]] == [(nearest[at], at + 1) for at in best]

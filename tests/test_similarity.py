@@ -13,7 +13,7 @@ from tickerloom.session import cached
 
 def _records(spark, vectors, urls=()):
     metas = [f'{{"url": "{url}"}}' for url in urls] or [None] * len(vectors)
-    rows = [(f"r{n:04}", meta, [float(value) for value in vector]) for n, (meta, vector) in enumerate(zip(metas, vectors))]
+    rows = [(f"r{n:04}", metas[n], [float(value) for value in vector]) for n, vector in enumerate(vectors)]
     return spark.createDataFrame(rows, "id string, meta string, vector array<float>")
 
 
@@ -35,7 +35,7 @@ def _with_cells(records, n_cells=None):
     ids=["exact", "by symbol", "by source", "by threshold", "by keyword"],
 )
 def test_tiles_give_the_same_hits(spark, handmade, monkeypatch, query, sql):
-    monkeypatch.setattr(similarity, "MOST_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(similarity, "MOST_BROADCAST_ITEMS", 0)
     monkeypatch.setattr(similarity, "TILE_ROWS", 4)
     assert_same_rows(rows_of(query(spark, handmade.folder)), handmade.sql(sql))
 
@@ -73,7 +73,8 @@ def test_scaled_copies_leave_no_cell_empty(spark, n_directions, n_expected):
 def test_a_large_input_warms_up_on_a_sample_but_averages_all_records(spark):
     vectors = np.random.default_rng(2).normal(size=(21_000, 2)) + np.tile([[6, 0], [0, 6]], (10_500, 1))
     _, centres = _with_cells(_records(spark, vectors), 2)
-    means = sorted(brute_force.direction(similarity.unit_rows(vectors[side::2]).sum(axis=0)).tolist() for side in (0, 1))
+    sums = [similarity.unit_rows(vectors[side::2]).sum(axis=0) for side in (0, 1)]
+    means = sorted(brute_force.direction(total).tolist() for total in sums)
     assert np.allclose(sorted(row["vector"] for row in rows_of(centres)), means, atol=1e-4)
 
 

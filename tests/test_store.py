@@ -63,6 +63,7 @@ def _cluster_session(settings: dict[str, str]):
 
 
 def test_a_cluster_works_in_its_shared_folder_or_not_at_all():
-    assert work_folder(_cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
+    configured = _cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert work_folder(configured, "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(_cluster_session({}))

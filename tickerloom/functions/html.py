@@ -45,7 +45,7 @@ def _character(code: Column) -> Column:
     return (
         F.when(code.between(128, 159), F.substring(F.lit(_WINDOWS_CHARACTERS), code - 127, 1))
         .when(is_scalar_value, F.decode(utf32, "UTF-32"))
-        .otherwise("�")
+        .otherwise("\ufffd")
     )
 
 

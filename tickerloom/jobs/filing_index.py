@@ -19,12 +19,13 @@ from tickerloom.operators.elements import (
     propagate_symbols,
     tagged_pages,
 )
-from tickerloom.operators.events import also_reject, decode_lines, field
+from tickerloom.operators.events import decode_lines, field
 from tickerloom.operators.index import upload_fault
+from tickerloom.operators.rejects import accepted, also_reject, failed_fetches, rejected, rejected_lines
 from tickerloom.operators.rows import latest
 from tickerloom.operators.skew import salted_join
 from tickerloom.session import cached, checkpointed, spread
-from tickerloom.sources.quarantine import accepted, failed_fetches, quarantine, rejected, rejected_lines
+from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import KeyedTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.sources.web import SINGLE_ATTEMPT, Web, fetch_and_store

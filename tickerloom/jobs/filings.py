@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom import schemas
-from tickerloom.operators.events import accepted_events, also_reject, decode_lines, field
+from tickerloom.operators.events import accepted_events, decode_lines, field
 from tickerloom.operators.feeds import FILING_FIELDS, feed_entries
+from tickerloom.operators.rejects import accepted, also_reject, rejected, rejected_lines
 from tickerloom.operators.rows import earliest
 from tickerloom.operators.tickers import archive_line, fund_tickers, with_tickers
 from tickerloom.session import cached, spread
 from tickerloom.sources.files import listing_rows, named_like, parse_listings
-from tickerloom.sources.quarantine import accepted, quarantine, rejected, rejected_lines
+from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import BatchTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.sources.web import SINGLE_ATTEMPT, Web, fetch_and_store

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from tickerloom import schemas
 from tickerloom.functions.filings import text_address
 from tickerloom.operators.events import accepted_events, decode_in_every_mode, decode_lines, field, merge_feeds
+from tickerloom.operators.rejects import accepted, rejected_lines
 from tickerloom.session import cached, spread
 from tickerloom.sources.files import numbered, text_lines
-from tickerloom.sources.quarantine import accepted, quarantine, rejected_lines
+from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import BatchTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.sources.web import WITH_RETRIES, FetchPolicy, Web, fetch_and_store
-from tickerloom.streaming.runner import BOUNDED, DRAIN, StreamOptions, run_lines, run_stream, stream_lines, with_line_ids
+from tickerloom.streaming.runner import (
+    BOUNDED,
+    DRAIN,
+    StreamOptions,
+    run_lines,
+    run_stream,
+    stream_lines,
+    with_line_ids,
+)
 
 MERGED_EVENTS = (
     "feed string, line_id bigint, written_at timestamp, envelope_key string, id string, url string,"

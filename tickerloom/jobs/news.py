@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom import schemas
 from tickerloom.operators.news import ALL_SYMBOLS, deliveries, frame_articles, mentions_any
+from tickerloom.operators.rejects import accepted, rejected
 from tickerloom.operators.revisions import checked_versions, latest_articles
 from tickerloom.session import cached, spread
-from tickerloom.sources.quarantine import accepted, quarantine, rejected
+from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import BatchTable, KeyedTable
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming.dedupe import first_seen

@@ -9,12 +9,13 @@ from tickerloom.functions.text import stable_id
 from tickerloom.jobs.revisions import version_rejects
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, Embedder, embedding
 from tickerloom.operators.documents import article_chunks, plain_meta
-from tickerloom.operators.events import also_reject, decode_lines, field, normalized_event
+from tickerloom.operators.events import decode_lines, field, normalized_event
+from tickerloom.operators.rejects import accepted, also_reject, rejected_lines
 from tickerloom.operators.revisions import checked_version_lines
 from tickerloom.operators.rows import latest
 from tickerloom.operators.windows import BURST_WINDOWS, Windows, one_per_window
 from tickerloom.session import cached
-from tickerloom.sources.quarantine import accepted, quarantine, rejected_lines
+from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import KeyedTable
 from tickerloom.streaming.clocks import WAIT_SECONDS, ArticleClocks
 from tickerloom.streaming.runner import BOUNDED, DRAIN, StreamOptions, run_lines

@@ -11,12 +11,13 @@ from tickerloom.functions.text import stable_id
 from tickerloom.jobs.lines import read_lines
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, Embedder, embedding
 from tickerloom.operators.documents import note_chunks, page_chunks
-from tickerloom.operators.events import also_reject, decode_lines, field
+from tickerloom.operators.events import decode_lines, field
+from tickerloom.operators.rejects import accepted, also_reject, failed_fetches, rejected_lines
 from tickerloom.operators.rows import latest
 from tickerloom.operators.skew import salted_join
 from tickerloom.session import cached, spread
 from tickerloom.sources.files import named_like, scan_folder
-from tickerloom.sources.quarantine import accepted, failed_fetches, quarantine, rejected_lines
+from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import BatchTable, KeyedTable
 from tickerloom.sources.web import WITH_RETRIES, Web, fetch_and_store
 from tickerloom.streaming.runner import BOUNDED, StreamOptions, run_lines

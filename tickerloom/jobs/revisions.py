@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickerloom import schemas
 from tickerloom.functions.times import seconds_between
 from tickerloom.jobs.news import stream_news
+from tickerloom.operators.rejects import accepted, rejected, rejected_lines
 from tickerloom.operators.revisions import checked_version_lines, readable_versions, revision_history
 from tickerloom.operators.windows import (
     BURST_WINDOWS,
@@ -21,7 +22,7 @@ from tickerloom.operators.windows import (
     summarize_windows,
 )
 from tickerloom.session import cached
-from tickerloom.sources.quarantine import accepted, quarantine, rejected, rejected_lines
+from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import BatchTable, KeyedTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming.clocks import WAIT_SECONDS, ArticleClocks

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom import schemas
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, Embedder, embedding
@@ -16,10 +17,11 @@ from tickerloom.operators.index import (
     mark_outdated,
     valid_uploads,
 )
+from tickerloom.operators.rejects import accepted, rejected
 from tickerloom.operators.rows import earliest
 from tickerloom.schemas import DIMENSIONS
 from tickerloom.session import cached
-from tickerloom.sources.quarantine import accepted, quarantine, rejected
+from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.search_service import RECORDS_PER_REQUEST, Transport, dry_run, upload_statuses
 from tickerloom.sources.store import KeyedTable, publish
 from tickerloom.sources.tables import read_table
@@ -37,7 +39,8 @@ def read_index(
 ) -> DataFrame:
     """The ``id`` and the given fields of every record of a stored index, or of the one a log of uploads adds up to."""
     if KeyedTable.exists(spark, location):
-        return KeyedTable.open(spark, location).read().select("id", *fields)
+        # Any chunk store can serve as an index. The fields that it lacks are null.
+        return KeyedTable.open(spark, location).read().to(StructType.fromDDL(schemas.UPLOADS)).select("id", *fields)
     uploads = valid_uploads(read_table(spark, location, schemas.UPLOADS), dimensions)
     return current_records(uploads.select(*dict.fromkeys(["id", "seq", *fields]))).select("id", *fields)
 
@@ -130,5 +133,6 @@ def expire_index(spark: SparkSession, index: str, output: str, *, hours: int = R
 def embed_anew(spark: SparkSession, uploads: str, output: str, *, embedder: Embedder = OFFLINE_EMBEDDER) -> DataFrame:
     """Write each id's last upload to ``<output>/index`` with a vector from the given model, whatever it had."""
     keyed = read_table(spark, uploads, schemas.UPLOADS).drop("vector").where(F.col("id") != "")
-    model = {"model": F.lit(embedder.name), "n_dims": F.lit(embedder.dimensions), "vector": embedding("content", embedder)}
-    return publish(current_records(keyed).withColumns(model), f"{output}/index")
+    embedded = current_records(keyed).withColumn("vector", embedding("content", embedder))
+    model = {"model": F.lit(embedder.name), "n_dims": F.lit(embedder.dimensions)}
+    return publish(embedded.withColumns(model), f"{output}/index")

@@ -57,7 +57,8 @@ def track_symbol_activity(
     def update(changes: DataFrame, batch_id: int) -> None:
         amounts = [F.when(F.col("measure") == name, F.col("amount")).otherwise(0).alias(name) for name in combine]
         known = changes.select(*activity.key, *amounts).unionByName(activity.lookup(changes, before=batch_id))
-        activity.write(known.groupBy(activity.key).agg(*[how(name).alias(name) for name, how in combine.items()]), batch_id)
+        totals = [aggregate(name).alias(name) for name, aggregate in combine.items()]
+        activity.write(known.groupBy(activity.key).agg(*totals), batch_id)
 
     versions = stream_news(spark, news, options, "id", "received_at", "symbols")
     run_stream(_activity_changes(versions, stream_lines(spark, filings, options)), update, output, options, "update")

@@ -9,9 +9,9 @@ from tickerloom.jobs.filings import ENTRY_ORDER, start_filing_stream
 from tickerloom.jobs.news import start_article_stream
 from tickerloom.operators.events import field
 from tickerloom.operators.news import ALL_SYMBOLS
+from tickerloom.operators.rejects import accepted
 from tickerloom.operators.tickers import filing_json
 from tickerloom.session import cached
-from tickerloom.sources.quarantine import accepted
 from tickerloom.sources.store import BatchTable
 from tickerloom.sources.topics import Broker, decode_messages, encode_messages
 from tickerloom.sources.web import Web

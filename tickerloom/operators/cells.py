@@ -87,8 +87,8 @@ def _added_up(parts: Iterable[tuple[int, int, int, np.ndarray]]) -> Iterator[pa.
 
 
 def _merge_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    return _added_up((row["cell"], row["size"], row["unsettled"], np.frombuffer(row["total"], np.int64)) for row in rows)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    return _added_up((cell, size, unsettled, np.frombuffer(total, np.int64)) for cell, size, unsettled, total in rows)
 
 
 def _reassign(records: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None) -> tuple[Cells, int]:

@@ -10,8 +10,8 @@ from tickerloom.functions.arrays import let
 from tickerloom.functions.json import as_string, is_object, item, member, members, parse_json
 from tickerloom.functions.meta import meta_of, without
 from tickerloom.functions.text import is_blank
+from tickerloom.operators.rejects import accepted
 from tickerloom.operators.rows import compute_once
-from tickerloom.sources.quarantine import accepted
 
 
 @dataclass(frozen=True)
@@ -104,11 +104,6 @@ def normalized_event() -> Column:
     return F.map_concat(without(members(event), "link", "url"), meta_of({"url": _url_value(event)}))
 
 
-def also_reject(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
-    """Give a reason to the rows that have none yet and meet the condition."""
-    return rows.withColumn("reject_reason", F.coalesce("reject_reason", F.when(condition, reason)))
-
-
 def merge_feeds(**feeds: DataFrame) -> DataFrame:
     """All rows of the named tables or streams, each with its name in ``feed``."""
     tagged = [rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items()]

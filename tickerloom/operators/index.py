@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.arrays import let
 from tickerloom.functions.json import as_integer, member, parse_json
 from tickerloom.functions.times import event_time, seconds_between
 from tickerloom.functions.vectors import has_direction, vector_fault
@@ -61,11 +60,9 @@ def duplicate_ids(documents: DataFrame) -> DataFrame:
 
 def mark_outdated(records: DataFrame) -> DataFrame:
     """Add ``url``, ``version_at`` and whether a record of a later version of that url makes it ``outdated``."""
-    origin = let(
-        parse_json(F.col("meta")),
-        lambda meta: F.struct(member(meta, "url").alias("url"), event_time(member(meta, "updated_at")).alias("version_at")),
-    )
-    dated = compute_once(records, "origin", origin).select(*records.columns, "origin.*")
+    meta = F.col("parsed")
+    origin = {"url": member(meta, "url"), "version_at": event_time(member(meta, "updated_at"))}
+    dated = compute_once(records, "parsed", parse_json(F.col("meta"))).withColumns(origin).drop("parsed")
     newest = dated.groupBy("url").agg(F.max("version_at").alias("newest_at"))
     outdated = (F.col("version_at") < F.col("newest_at")).eqNullSafe(True)
     return salted_join(dated, newest, ["url"], "left").withColumn("outdated", outdated).drop("newest_at")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.times import event_time
 from tickerloom.operators.documents import article_chunks
-from tickerloom.operators.events import also_reject, decode_lines, field
+from tickerloom.operators.events import decode_lines, field
 from tickerloom.operators.ordered import along, count_before, following, previous
+from tickerloom.operators.rejects import accepted, also_reject
 from tickerloom.operators.rows import compute_once, latest
 from tickerloom.session import checkpointed
-from tickerloom.sources.quarantine import accepted
 
 VERSION_ORDER = ["updated_at", "seq"]
 

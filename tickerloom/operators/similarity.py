@@ -14,13 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickerloom.operators.rows import top
 from tickerloom.operators.skew import join_numbers
 from tickerloom.session import checkpointed
 
-MOST_BROADCAST_BYTES = 32 << 20
+# The most array items, each a number or two, that are broadcast: about 10,000 questions, or 64 MB of vectors.
+MOST_BROADCAST_ITEMS = 16_000_000
 # With 1,536 dimensions, each side of a tile is about 25 MB.
 TILE_ROWS = 4096
 
@@ -182,9 +183,7 @@ def _tiled_hits(questions: DataFrame, records: DataFrame, search: Search, schema
 
 
 def _fit_a_broadcast(questions: DataFrame, on: str) -> bool:
-    """Whether the questions are small enough. Their size is that of the compared arrays of numbers."""
-    item_bytes = 4 if questions.schema[on].dataType.elementType == FloatType() else 16
-    return item_bytes * (questions.select(F.sum(F.size(on))).first()[0] or 0) <= MOST_BROADCAST_BYTES
+    return questions.select(F.zeroifnull(F.sum(F.size(on)))).first()[0] <= MOST_BROADCAST_ITEMS
 
 
 def best_first(ties: Sequence[str] = ("id",)) -> list[Column | str]:

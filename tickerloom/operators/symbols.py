@@ -1,6 +1,6 @@
 """News and filings seen per ticker."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import MICROS_PER_HOUR, utc_date
@@ -64,7 +64,7 @@ def filing_coverage(filings: DataFrame, mentions: DataFrame) -> DataFrame:
         next=min_before(F.when(is_mention, F.struct("at", "seq", "headline"))),
     )
 
-    def at_mark(side: int, value):
+    def at_mark(side: int, value: Column) -> Column:
         return F.max(F.when(F.col("side") == side, value))
 
     n_later = F.col("n_later")

@@ -135,10 +135,10 @@ def window_sweep(
     )
     # Only the last version of one window and the first of the next can be a split pair. So each group reports
     # to the boundaries on both of its sides, and no article's versions have to be sorted.
-    sides = F.array(
-        F.struct(F.col("window_no").alias("boundary"), size, "first", F.lit(None).alias("last")),
-        F.struct((F.col("window_no") + 1).alias("boundary"), F.lit(0).alias("size"), F.lit(None).alias("first"), "last"),
-    )
+    own_start = F.struct(F.col("window_no"), size, F.col("first"), F.lit(None))
+    next_start = F.struct(F.col("window_no") + 1, F.lit(0), F.lit(None), F.col("last"))
+    report = "struct<boundary:bigint,size:bigint,first:bigint,last:bigint>"
+    sides = F.array(own_start.cast(report), next_start.cast(report))
     boundaries = (
         groups.select("window_seconds", "id", F.inline(sides))
         .groupBy("window_seconds", "id", "boundary")

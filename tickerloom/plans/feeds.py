@@ -11,9 +11,9 @@ from tickerloom.jobs.page_index import PAGE_META_FIELDS
 from tickerloom.operators import monitoring
 from tickerloom.operators.events import accepted_events, decode_lines, normalized_event
 from tickerloom.operators.news import frame_articles
+from tickerloom.operators.rejects import accepted
 from tickerloom.session import work_folder
 from tickerloom.sources.files import jsonl_from_blobs, named_like
-from tickerloom.sources.quarantine import accepted
 from tickerloom.sources.tables import load, locations
 from tickerloom.sources.topics import FolderBroker
 from tickerloom.sources.web import RecordedWeb

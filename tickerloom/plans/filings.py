@@ -10,9 +10,9 @@ from tickerloom.jobs import filing_index, filings
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, embedding
 from tickerloom.operators import components, elements, feeds
 from tickerloom.operators.events import accepted_events
+from tickerloom.operators.rejects import accepted
 from tickerloom.plans.feeds import ARCHIVE_URL, recorded_web
 from tickerloom.session import spread, work_folder
-from tickerloom.sources.quarantine import accepted
 from tickerloom.sources.tables import load, locations
 from tickerloom.sources.web import SINGLE_ATTEMPT
 from tickerloom.streaming.runner import BOUNDED

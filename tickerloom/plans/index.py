@@ -15,7 +15,8 @@ def _uploads_and_output(spark: SparkSession, data_dir: str) -> list[str]:
 
 def loaded_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index in which each id's last valid upload wins."""
-    return search_index.load_index(spark, *_uploads_and_output(spark, data_dir)).select("id", *search_index.RECORD_FIELDS)
+    index = search_index.load_index(spark, *_uploads_and_output(spark, data_dir))
+    return index.select("id", *search_index.RECORD_FIELDS)
 
 
 def write_documents_skip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,8 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Commit the rows as the given or the next batch, unless it exists, and return that batch as stored."""
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"The rows for {self.path} lack the columns {sorted(missing)}.")
         if batch_id is None:
             batch_id = max(self.batches(), default=-1) + 1
         if not self._folder.has(f"{self._LABEL}={batch_id}"):
