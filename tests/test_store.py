@@ -23,6 +23,8 @@ def test_a_replayed_batch_is_written_once(spark, tmp_path):
     table.write(spark.range(5, 6))
     assert _contents(table.read()) == [(0,), (1,), (5,)]
     assert _contents(table.read(before=1)) == [(0,), (1,)]
+    with pytest.raises(ValueError, match="past batch 0"):
+        table.write(spark.range(9), 0)
 
 
 def test_a_failed_write_leaves_the_old_edition_readable(spark, tmp_path):

@@ -11,7 +11,7 @@ from tickerloom.operators.events import accepted_events, decode_lines, field
 from tickerloom.operators.feeds import FILING_FIELDS, feed_entries
 from tickerloom.operators.rejects import accepted, also_reject, rejected, rejected_lines
 from tickerloom.operators.rows import earliest
-from tickerloom.operators.tickers import archive_line, fund_tickers, with_tickers
+from tickerloom.operators.tickers import archive_line, fund_tickers, look_up_tickers, read_issuer_tickers
 from tickerloom.session import cached, spread
 from tickerloom.sources.files import listing_rows, named_like, parse_listings
 from tickerloom.sources.quarantine import quarantine
@@ -37,13 +37,11 @@ def _rejected_entries(entries: DataFrame) -> DataFrame:
 def _record_outcomes(
     filings: DataFrame, directory: DataFrame, web: Web, archive_url: str, output: str, batch_id: int | None
 ) -> DataFrame:
-    """Look up the tickers of cached filings and save every outcome, misses included."""
-
-    def fetch(urls: DataFrame) -> DataFrame:
-        return fetch_and_store(urls, web, SINGLE_ATTEMPT, f"{output}/fetched", batch_id)
-
-    outcomes = with_tickers(filings.select(*ENTRY_ORDER, *FILING_FIELDS), directory, fetch, archive_url)
-    return BatchTable(filings.sparkSession, f"{output}/outcomes", TICKER_OUTCOMES).write(outcomes, batch_id)
+    """Find the tickers of cached filings and save every outcome, misses included."""
+    outcomes = BatchTable(filings.sparkSession, f"{output}/outcomes", TICKER_OUTCOMES)
+    with cached(look_up_tickers(filings.select(*ENTRY_ORDER, *FILING_FIELDS), directory, archive_url)) as looked_up:
+        fetched = fetch_and_store(looked_up, web, SINGLE_ATTEMPT, f"{output}/fetched", batch_id)
+        return outcomes.write(read_issuer_tickers(looked_up, fetched), batch_id)
 
 
 def parse_snapshots(spark: SparkSession, polls: str, output: str) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickerloom import schemas
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, Embedder, embedding
@@ -37,12 +36,14 @@ def _index_table(spark: SparkSession, output: str) -> KeyedTable:
 def read_index(
     spark: SparkSession, location: str, fields: Sequence[str] = RECORD_FIELDS, dimensions: int = DIMENSIONS
 ) -> DataFrame:
-    """The ``id`` and the given fields of every record of a stored index, or of the one a log of uploads adds up to."""
-    if KeyedTable.exists(spark, location):
-        # Any chunk store can serve as an index. The fields that it lacks are null.
-        return KeyedTable.open(spark, location).read().to(StructType.fromDDL(schemas.UPLOADS)).select("id", *fields)
-    uploads = valid_uploads(read_table(spark, location, schemas.UPLOADS), dimensions)
-    return current_records(uploads.select(*dict.fromkeys(["id", "seq", *fields]))).select("id", *fields)
+    """The ``id`` and the given fields of each record of an index.
+
+    The location is a log of uploads, or any job's keyed store of chunks, in which the fields it lacks are null.
+    """
+    rows = read_table(spark, location, schemas.UPLOADS)
+    if not KeyedTable.exists(spark, location):
+        rows = current_records(valid_uploads(rows, dimensions).select(*dict.fromkeys(["id", "seq", *fields])))
+    return rows.select("id", *fields)
 
 
 def load_index(

@@ -13,8 +13,8 @@ from tickerloom.operators import tagging
 from tickerloom.operators.events import accepted_events, field, merge_feeds
 from tickerloom.operators.news import by_symbol
 from tickerloom.operators.revisions import latest_articles, readable_versions
-from tickerloom.operators.rows import earliest
-from tickerloom.operators.symbols import filing_coverage, near_in_time, ticker_mentions
+from tickerloom.operators.rows import earliest, time_span
+from tickerloom.operators.symbols import COVERAGE_MICROS, filing_coverage, ticker_mentions
 from tickerloom.session import cached
 from tickerloom.sources.store import BatchTable, KeyedTable, publish
 from tickerloom.sources.tables import read_table
@@ -89,9 +89,11 @@ def track_filing_coverage(
         with cached(first_sightings(batch, batch_id)) as new:
             due, nearby = new.where(has_ticker), arrived
             if coverage.batches(before=batch_id):
-                touched = near_in_time(coverage.read(before=batch_id), "filed_at", arrived, "received_at")
-                due = due.union(touched.join(new, "id", "left_anti").select(due.columns))
-                nearby = near_in_time(mentions.read(before=batch_id + 1), "received_at", due, "filed_at")
+                is_touched = F.col("filed_at").between(*time_span(arrived, "received_at", COVERAGE_MICROS))
+                touched = coverage.read(before=batch_id).where(is_touched).join(new, "id", "left_anti")
+                due = due.union(touched.select(due.columns))
+                is_nearby = F.col("received_at").between(*time_span(due, "filed_at", COVERAGE_MICROS))
+                nearby = mentions.read(before=batch_id + 1).where(is_nearby)
             covered = filing_coverage(due, nearby).unionByName(new.where(~has_ticker), allowMissingColumns=True)
             coverage.write(covered, batch_id)
 

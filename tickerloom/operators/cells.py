@@ -6,8 +6,9 @@ records that would rather be in another cell.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,9 @@ from tickerloom.session import cached, checkpointed
 # Bounds the centres that are collected and broadcast: 400 MB with 1,536 dimensions.
 MOST_CELLS = 65_536
 
+# Learning stops once at most this share of the records has another centre nearer by more than this cosine.
+_TOLERATED_SHARE, _TOLERATED_GAIN = 0.08, 0.001
 _MOST_PASSES = 60
-_TOLERATED_GAIN = 0.001
-_TOLERATED_SHARE = 0.08
 _SAME_DIRECTION = 1 - 1e-6
 _WARM_UP_RECORDS_PER_CELL = 1_000
 _ROWS_PER_PRODUCT = 512
@@ -32,6 +33,9 @@ _SUM_UNITS = 2.0**26
 _TOTALS = "cell int, size bigint, unsettled bigint, total binary"
 CENTRES = "cell int, size bigint, vector array<float>"
 
+_CellTotal = tuple[int, int, int, np.ndarray]
+_Rows = TypeVar("_Rows", pa.Array, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -47,18 +51,17 @@ def cell_count(n_records: int) -> int:
     return min(math.ceil(math.sqrt(n_records)), MOST_CELLS)
 
 
-def _direction_blocks(vectors: pa.Array) -> Iterator[np.ndarray]:
-    for start in range(0, len(vectors), _ROWS_PER_PRODUCT):
-        yield unit_rows(as_matrix(vectors[start : start + _ROWS_PER_PRODUCT]))
+def _pieces(rows: _Rows) -> list[_Rows]:
+    return [rows[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(rows), _ROWS_PER_PRODUCT)]
 
 
-def _cosines(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    # Rounding hides the last bits, which vary with the shape of the block.
-    return np.round(directions @ centres.T, 9)
+def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return unit_rows(as_matrix(vectors))
 
 
-def _nearest(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _cosines(directions, centres).argmax(axis=1)
+def _cosines(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    # Rounding hides the last bits, which vary with the shape of the block.
+    return np.round(np.hstack([directions @ piece.astype(np.float64).T for piece in _pieces(centres)]), 9)
 
 
 def _placement(spark: SparkSession, anchors: np.ndarray, centres: np.ndarray) -> Column:
@@ -66,17 +69,17 @@ def _placement(spark: SparkSession, anchors: np.ndarray, centres: np.ndarray) ->
     shared = spark.sparkContext.broadcast((anchors, centres))
 
     def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        near, means = (matrix.astype(np.float64) for matrix in shared.value)
+        near, means = shared.value
         for vectors in batches:
-            for directions in _direction_blocks(vectors):
-                cell = _nearest(directions, near)
+            for directions in map(_directions, _pieces(vectors)):
+                cell = _cosines(directions, near).argmax(axis=1)
                 score = np.round(np.einsum("ij,ij->i", directions, means[cell]), 6)
                 yield pa.StructArray.from_arrays([cell.astype(np.int32), score], ["cell", "score"])
 
     return F.arrow_udf(place, "cell int, score double")("vector")
 
 
-def _added_up(parts: Iterable[tuple[int, int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _added_up(parts: Iterable[_CellTotal]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for cell, *amounts in parts:
         totals[cell] = [old + new for old, new in zip(totals.get(cell, (0, 0, 0)), amounts)]
@@ -91,27 +94,29 @@ def _merge_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return _added_up((cell, size, unsettled, np.frombuffer(total, np.int64)) for cell, size, unsettled, total in rows)
 
 
+def _cell_totals(directions: np.ndarray, anchors: np.ndarray, earlier: np.ndarray | None) -> Iterator[_CellTotal]:
+    cosines = _cosines(directions, anchors)
+    chosen = cosines.argmax(axis=1)
+    former = chosen if earlier is None else _cosines(directions, earlier).argmax(axis=1)
+    is_unsettled = cosines.max(axis=1) - cosines[np.arange(len(former)), former] > _TOLERATED_GAIN
+    units = np.rint(directions * _SUM_UNITS).astype(np.int64)
+    for cell in np.unique(chosen).tolist():
+        inside = chosen == cell
+        yield cell, inside.sum(), is_unsettled[inside].sum(), units[inside].sum(axis=0)
+
+
 def _reassign(records: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None) -> tuple[Cells, int]:
     """One pass: the non-empty cells around the anchors, and how many records gained by leaving ``earlier``."""
     context = records.sparkSession.sparkContext
     shared = context.broadcast((anchors, earlier))
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        now, before = (None if matrix is None else matrix.astype(np.float64) for matrix in shared.value)
-        for batch in batches:
-            for directions in _direction_blocks(batch["vector"]):
-                cosines = _cosines(directions, now)
-                chosen = cosines.argmax(axis=1)
-                left = chosen if before is None else _nearest(directions, before)
-                gained = cosines.max(axis=1) - cosines[np.arange(len(left)), left] > _TOLERATED_GAIN
-                units = np.rint(directions * _SUM_UNITS).astype(np.int64)
-                for cell in np.unique(chosen).tolist():
-                    inside = chosen == cell
-                    yield cell, inside.sum(), gained[inside].sum(), units[inside].sum(axis=0)
+    def total_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in _pieces(batch["vector"]))
+        return _added_up(total for piece in pieces for total in _cell_totals(_directions(piece), *shared.value))
 
     # Few, long tasks, because each of them emits a total for every cell.
     vectors = records.select("vector").coalesce(4 * context.defaultParallelism)
-    partial = vectors.mapInArrow(lambda batches: _added_up(parts(batches)), _TOTALS)
+    partial = vectors.mapInArrow(total_up, _TOTALS)
     totals = partial.repartition("cell").mapInArrow(_merge_totals, _TOTALS).toArrow().sort_by("cell")
     shared.unpersist()
     sums = np.array([np.frombuffer(total, np.int64) for total in totals["total"].to_pylist()], np.float64)
@@ -121,12 +126,12 @@ def _reassign(records: DataFrame, anchors: np.ndarray, earlier: np.ndarray | Non
 
 def _pick(records: DataFrame, priority: Column, count: int) -> list[np.ndarray]:
     """The directions of the ``count`` distinct vectors with the lowest priority. Null priorities are skipped."""
-    rows = records.withColumn("print", F.xxhash64("vector"))
-    ranked = rows.select("print", priority.alias("priority")).groupBy("print").agg(F.min("priority").alias("priority"))
-    chosen = ranked.dropna().orderBy("priority", "print").limit(count)
-    picked = rows.join(F.broadcast(chosen), "print").select("print", "priority", "vector")
-    table = picked.dropDuplicates(["print"]).toArrow().sort_by([("priority", "ascending"), ("print", "ascending")])
-    return list(unit_rows(as_matrix(table["vector"])).astype(np.float32)) if table.num_rows else []
+    rows = records.withColumn("digest", F.xxhash64("vector"))
+    ranked = rows.withColumn("rank", priority).groupBy("digest").agg(F.min("rank").alias("rank"))
+    chosen = ranked.dropna().orderBy("rank", "digest").limit(count)
+    picked = rows.join(F.broadcast(chosen), "digest").select("digest", "rank", "vector")
+    table = picked.dropDuplicates(["digest"]).toArrow().sort_by([("rank", "ascending"), ("digest", "ascending")])
+    return list(_directions(table["vector"]).astype(np.float32)) if table.num_rows else []
 
 
 def _refine(records: DataFrame, anchors: np.ndarray, n_cells: int) -> Cells:
@@ -175,30 +180,28 @@ def centre_rows(spark: SparkSession, cells: Cells) -> DataFrame:
     return spark.createDataFrame(table, CENTRES)
 
 
-def nearest_cells(centres: DataFrame, count: Callable[[int], int], source: Column | None = None) -> Column:
-    """The cells whose centres are nearest to each row's ``vector``, best first and ties to the lower cell.
+def nearest_cells(centres: DataFrame, count: int, source: Column | None = None) -> Column:
+    """The ``count`` cells whose centres are nearest to each row's ``vector``, best first, ties to the lower cell.
 
-    ``count`` says how many, given the number of cells. A row with a ``source`` number skips the cells whose
-    ``only_source`` is that number.
+    Given a ``source`` number, a row puts last the cells whose ``only_source`` in ``centres`` is that number.
     """
     table = centres.toArrow().sort_by("cell")
-    shared, wanted = centres.sparkSession.sparkContext.broadcast(table), count(table.num_rows)
-
-    def choose(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        means, numbers = as_matrix(shared.value["vector"]), shared.value["cell"].to_numpy()
-        for vectors, sources in batches:
-            for start, directions in zip(range(0, len(vectors), _ROWS_PER_PRODUCT), _direction_blocks(vectors)):
-                distances = -_cosines(directions, means)
-                if skips:
-                    own = sources[start : start + _ROWS_PER_PRODUCT].to_numpy()
-                    distances[own[:, None] == shared.value["only_source"].to_numpy()] = np.inf
-                best = numbers[np.argsort(distances, axis=1, kind="stable")[:, :wanted]]
-                yield pa.ListArray.from_arrays(np.arange(len(best) + 1, dtype=np.int32) * best.shape[1], best.ravel())
-
-    skips = source is not None
     if not table.num_rows:
         return F.array().cast("array<int>")
-    return F.arrow_udf(choose, "array<int>")("vector", source if skips else F.lit(0))
+    means, numbers = as_matrix(table["vector"]).astype(np.float32), table["cell"].to_numpy()
+    owners = None if source is None else table["only_source"].to_numpy()
+    shared = centres.sparkSession.sparkContext.broadcast(means)
+
+    def choose(vectors: pa.Array, sources: pa.Array) -> pa.Array:
+        chosen = []
+        for piece, own in zip(_pieces(vectors), _pieces(sources)):
+            distances = -_cosines(_directions(piece), shared.value)
+            if owners is not None:
+                distances[own.to_numpy()[:, None] == owners] = np.inf
+            chosen.extend(numbers[np.argsort(distances, axis=1, kind="stable")[:, :count]])
+        return pa.array(chosen, pa.list_(pa.int32()))
+
+    return F.arrow_udf(choose, "array<int>")("vector", F.lit(source).cast("bigint"))
 
 
 def themes(records: DataFrame, cells: Cells) -> DataFrame:

@@ -99,7 +99,7 @@ def nearest_in_cells(
     questions: DataFrame, records: DataFrame, centres: DataFrame, k: int = HITS, n_probes: int | None = None
 ) -> DataFrame:
     """About each question's ``k`` nearest records, reading only the ``cell`` values nearest to it."""
-    probes = nearest_cells(centres, lambda n_cells: n_probes or probe_count(n_cells, k))
+    probes = nearest_cells(centres, n_probes or probe_count(centres.count(), k))
     asking = questions.select("query_id", "vector", probes.alias("groups"))
     return find_hits(asking, records.withColumnRenamed("cell", "group"), Search(k, grouped=True))
 
@@ -114,20 +114,20 @@ def _surplus_copies(records: DataFrame, k: int) -> DataFrame:
     Equal vectors tie, and ties go to the lower id. A search excludes one source, so its hits among the copies
     are within the ``k`` lowest ids of each source, and within the ``2 * k`` lowest of those.
     """
-    per_source = top(records.select("print", "source", "id"), ["print", "source"], ["id"], k, "place")
-    return records.select("id").join(top(per_source, ["print"], ["id"], 2 * k, "place"), "id", "left_anti")
+    per_source = top(records.select("digest", "source", "id"), ["digest", "source"], ["id"], k, "place")
+    return records.select("id").join(top(per_source, ["digest"], ["id"], 2 * k, "place"), "id", "left_anti")
 
 
 def related_records(records: DataFrame, centres: DataFrame, k: int = HITS, n_probes: int = RELATED_PROBES) -> DataFrame:
     """About the ``k`` nearest records from other sources, for every record of an index that has cells."""
     # A record without a url is a source of its own.
     source = let(meta_member("url"), lambda url: F.xxhash64(url.isNull(), F.coalesce(url, "id")))
-    sourced = records.select("id", source.alias("source"), "cell", "vector", F.xxhash64("vector").alias("print"))
+    sourced = records.select("id", source.alias("source"), "cell", "vector", F.xxhash64("vector").alias("digest"))
 
     # A record skips the cells that hold nothing but its own source, so each cell that it reads has a candidate.
     only_source = F.when(F.min("source") == F.max("source"), F.min("source")).otherwise(0).alias("only_source")
     cells = centres.join(sourced.groupBy("cell").agg(only_source), "cell")
-    probes = nearest_cells(cells, lambda _: max(n_probes, k), F.col("source"))
+    probes = nearest_cells(cells, max(n_probes, k), F.col("source"))
     probed = saved(sourced.withColumn("groups", probes))
 
     asking = probed.select(F.col("id").alias("own_id"), F.col("source").alias("own_source"), "groups", "vector")
@@ -143,7 +143,7 @@ def recall_by_probes(
     """For each number of cells read, the share of true hits that is found and of records that is scanned."""
     n_questions, n_records = questions.count(), centres.select(F.zeroifnull(F.sum("size"))).first()[0]
     true_hits = nearest(questions, records.select("id", "cell", "vector")).groupBy("query_id", "cell").count()
-    in_order = F.posexplode(nearest_cells(centres, lambda _: max(efforts))).alias("place", "cell")
+    in_order = F.posexplode(nearest_cells(centres, max(efforts))).alias("place", "cell")
     probes = salted_join(questions.select("query_id", in_order), centres.select("cell", "size"), ["cell"])
 
     def share(column: str, effort: int, total: int) -> Column:

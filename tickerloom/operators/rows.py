@@ -38,3 +38,9 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k:
     """Each key's first ``k`` rows, numbered from 1 in the column ``rank``."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
+
+
+def time_span(rows: DataFrame, time: str, margin_micros: int = 0) -> list[Column]:
+    """The first and last time of the rows, widened by a margin, as literals by which a Parquet scan can skip."""
+    bounds = rows.select(F.unix_micros(F.min(time)) - margin_micros, F.unix_micros(F.max(time)) + margin_micros)
+    return [F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds.first()]

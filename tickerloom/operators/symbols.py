@@ -35,15 +35,6 @@ def ticker_mentions(news: DataFrame) -> DataFrame:
     return by_symbol(news).select(F.col("symbol").alias("ticker"), "received_at", "seq", "headline")
 
 
-def near_in_time(rows: DataFrame, time: str, others: DataFrame, other_time: str) -> DataFrame:
-    """The rows within an hour of the period that the others span. The bounds are literals, so the scan skips."""
-    first, last = others.select(F.unix_micros(F.min(other_time)), F.unix_micros(F.max(other_time))).first()
-    if first is None:
-        return rows.limit(0)
-    bounds = [F.timestamp_micros(F.lit(bound)) for bound in (first - COVERAGE_MICROS, last + COVERAGE_MICROS)]
-    return rows.where(F.col(time).between(*bounds))
-
-
 def filing_coverage(filings: DataFrame, mentions: DataFrame) -> DataFrame:
     """Count the mentions of each filing's ``ticker`` in the hour before and after ``filed_at``, and name the next.
 

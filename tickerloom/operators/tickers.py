@@ -1,7 +1,5 @@
 """Finding the ticker of a filing: in the directory, in an ownership form or in a fund's share classes."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +27,10 @@ def first_tickers(directory: DataFrame) -> DataFrame:
     return listed.groupBy("cik_str").agg(F.min_by("ticker", "row_no").alias("ticker"))
 
 
-def with_tickers(
-    filings: DataFrame, directory: DataFrame, fetch: Callable[[DataFrame], DataFrame], archive_url: str
-) -> DataFrame:
+def look_up_tickers(filings: DataFrame, directory: DataFrame, archive_url: str) -> DataFrame:
     """Add each filing's ``ticker`` and the ``outcome`` that says where it came from, or why there is none.
 
-    ``fetch`` turns a table of ``url`` into fetch outcomes. It is only asked for the ownership forms whose
-    filer the directory lacks.
+    An ownership form whose filer the directory lacks gets no outcome yet, but the ``url`` of its text.
     """
     numbered = filings.withColumn("cik_str", F.col("cik").try_cast("bigint"))
     listed = salted_join(numbered, first_tickers(directory), ["cik_str"], "left")
@@ -44,20 +39,26 @@ def with_tickers(
         .when(F.col("ticker").isNotNull(), "directory")
         .when(~F.col("form_type").isin(*INSIDER_FORMS), NO_TICKER)
     )
-    ticker = F.when(outcome == NO_TICKER, NO_TICKER).otherwise(F.col("ticker"))
-    settled = listed.where(outcome.isNotNull()).withColumns({"outcome": outcome, "ticker": ticker})
+    return listed.select(
+        *filings.columns,
+        outcome.alias("outcome"),
+        F.when(outcome == NO_TICKER, NO_TICKER).otherwise(F.col("ticker")).alias("ticker"),
+        F.when(outcome.isNull(), archive_address(F.col("link"), archive_url)).alias("url"),
+    )
 
-    insiders = listed.where(outcome.isNull()).withColumn("url", archive_address(F.col("link"), archive_url))
-    answers = fetch(insiders).select("url", "last_status", issuer_symbol(decode_utf8(F.col("body"))).alias("named"))
+
+def read_issuer_tickers(looked_up: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Settle the filings that ``look_up_tickers`` left open, from the outcomes of fetching their texts."""
+    answers = fetched.select("url", "last_status", issuer_symbol(decode_utf8(F.col("body"))).alias("named"))
     outcome = (
         F.when(~F.col("last_status").eqNullSafe(200), "fetch_failed")
         .when(F.col("named").isNull(), "no_symbol")
         .otherwise("document")
     )
-    read = salted_join(insiders, answers, ["url"], "left").withColumns({"outcome": outcome, "ticker": F.col("named")})
-
-    columns = [*filings.columns, "outcome", "ticker"]
-    return settled.select(columns).union(read.select(columns))
+    is_open = F.col("outcome").isNull()
+    answered = salted_join(looked_up.where(is_open), answers, ["url"], "left")
+    settled = answered.withColumns({"outcome": outcome, "ticker": F.col("named")}).select(looked_up.columns)
+    return looked_up.where(~is_open).union(settled).drop("url")
 
 
 def filing_json() -> Column:

@@ -25,6 +25,10 @@ SETTINGS = {
     # Feeds compress a hundredfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A small cached result should not keep one partition, and write one file, per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # An endless stream would otherwise pile up the checkpoints of finished batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Remembered ids outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

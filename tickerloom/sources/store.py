@@ -6,6 +6,7 @@ checkpoints, this needs a file system that renames atomically.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tickerloom.operators.rows import time_span
 from tickerloom.operators.skew import narrowed_to, salted_join
 
 _DEFINITION = "_table.json"
@@ -22,7 +24,8 @@ class _Folder:
     """The few file operations that tables need, on whichever file system the path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path
         self._root = self._path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,8 +33,11 @@ class _Folder:
         return self._files.exists(self._path(self._root, name))
 
     def numbered(self, label: str) -> list[int]:
-        found = self._files.globStatus(self._path(self._root, f"{label}=*")) or []
-        return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
+        found = self._files.globStatus(self._path(self._root, f"{label}=*"))
+        # Fetched as one string, because a call per folder would take seconds once a stream has run for a day.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(int(number) for number in re.findall(rf"/{label}=(\d+)[,}}]", listing))
 
     def rename(self, old: str, new: str) -> None:
         if self.has(new) or not self._files.rename(self._path(self._root, old), self._path(self._root, new)):
@@ -89,6 +95,8 @@ class BatchTable:
             raise ValueError(f"The rows for {self.path} lack the columns {sorted(missing)}.")
         if batch_id is None:
             batch_id = max(self.batches(), default=-1) + 1
+        elif self._folder.has(f"{self._LABEL}={batch_id + 1}"):
+            raise ValueError(f"{self.path} is past batch {batch_id}. Was the stream's checkpoint removed?")
         if not self._folder.has(f"{self._LABEL}={batch_id}"):
             staged = _staging_name()
             writer = rows.to(self.schema).write.format(self._file_format)
@@ -161,9 +169,13 @@ class KeyedTable(BatchTable):
         """The current rows, hidden ones included, of the keys that occur in ``wanted``."""
         if not self.batches(before):
             return self._scan([])
-        keys = wanted.select(*self.key)
-        layers = [narrowed_to(layer, keys, self.key) for layer in self._layers(before)]
-        return salted_join(self._current(*layers), keys.distinct(), self.key)
+        keys, layers = wanted.select(self.key), self._layers(before)
+        # Batches follow time, so a time in the key rules out most files unread.
+        for time in [name for name, kind in keys.dtypes if kind == "timestamp"]:
+            in_span = F.col(time).between(*time_span(keys, time))
+            layers = [layer.where(in_span) for layer in layers]
+        candidates = self._current(*[narrowed_to(layer, keys, self.key) for layer in layers])
+        return salted_join(candidates, keys.distinct(), self.key)
 
     def improvements(
         self, rows: DataFrame, order: Sequence[str], before: int | None = None, *, lowest_wins: bool = False

@@ -1,13 +1,16 @@
 """Parquet input tables. A location is one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickerloom import schemas
-from tickerloom.sources.store import newest_edition
+from tickerloom.sources.store import KeyedTable, newest_edition
 
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """A Parquet table with a declared schema. Of a table that a job published, only the newest edition."""
+    """A Parquet table with a declared schema. Of a table that a job wrote, only the current rows."""
+    if KeyedTable.exists(spark, location):
+        return KeyedTable.open(spark, location).read().to(StructType.fromDDL(schema))
     return spark.read.schema(schema).parquet(newest_edition(spark, location), recursiveFileLookup=True)
 
 

@@ -16,6 +16,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 # Arrival numbers that a job hands out itself hold the batch number above this many bits of position.
 POSITION_BITS = 40
 
+# A small batch should not write one file for every partition of the state.
+_CHANGES_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -77,14 +80,14 @@ def _after_state_update(handle: BatchHandler) -> BatchHandler:
 
     def handle_computed(batch: DataFrame, batch_id: int) -> None:
         settings = batch.sparkSession.conf
-        adaptive = settings.get("spark.sql.adaptive.enabled")
+        adaptive, n_partitions = settings.get("spark.sql.adaptive.enabled"), batch.rdd.getNumPartitions()
         # Coalescing changes no partition, but drops a stale sort order on which caching the batch would fail.
-        with cached(batch.coalesce(batch.rdd.getNumPartitions())) as rows:
-            rows.count()
+        with cached(batch.coalesce(n_partitions)) as rows:
+            n_tasks = 1 + rows.count() // _CHANGES_PER_TASK
             # Spark turns this off for the stateful step. What the handler runs are ordinary queries.
             settings.set("spark.sql.adaptive.enabled", "true")
             try:
-                handle(rows, batch_id)
+                handle(rows.coalesce(min(n_tasks, n_partitions)), batch_id)
             finally:
                 settings.set("spark.sql.adaptive.enabled", adaptive)
 
