@@ -2,8 +2,12 @@
 
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pytest
+
 from tests.odd_tables import ARCHIVE
 from tests.support import assert_same_rows, rows_of
 from tickerloom.jobs.filings import ingest_filings
@@ -117,3 +121,27 @@ def test_indexing_a_folder_again_overwrites_changed_files(spark, tmp_path):
     _put(tmp_path / "notes" / nested, ["short"])
     _put(tmp_path / "notes" / "w.md", [])
     assert index() == [(nested, "short"), ("y.md", "kept")]
+
+
+def test_a_mistyped_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no-such-folder"):
+        land_lines(spark, f"{tmp_path}/no-such-folder", f"{tmp_path}/out")
+
+
+def test_with_an_interval_a_job_keeps_taking_new_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    options = StreamOptions(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(land_lines, spark, f"{tmp_path}/in", f"{tmp_path}/out", options=options)
+        try:
+            for batch in range(2):
+                _put(tmp_path / "next", [f"line {batch}"])
+                (tmp_path / "next").rename(tmp_path / "in" / f"file-{batch}")
+                deadline = time.monotonic() + 120
+                while not (tmp_path / f"out/checkpoint/commits/{batch}").exists():
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [row.raw_line for row in running.result().orderBy("line_id").collect()] == ["line 0", "line 1"]

@@ -7,10 +7,10 @@ from tickerloom.functions.arrays import groups_of
 
 PASSAGE_SEPARATOR = "\n\n"
 
-# Each cleaning preset: whether it deletes tags, and what else. The others are page placeholders and dash
-# rules; layout characters; and all but ASCII letters, digits and white space. No group repeats, so a dash rule
-# of any length needs no stack.
-_LAYOUT = r"[\t\n]+|&nbsp;"
+# Each cleaning preset: whether it deletes tags, <.*?>, and the pattern of what else it deletes: page placeholders
+# and dash rules; layout characters; or also all but ASCII letters, digits and white space. A dash rule is matched
+# piece by piece, because a repeated group would overflow the JVM's stack on a long one.
+_LAYOUT = r"\t|\n+|&nbsp;"
 CLEANING_PRESETS = {
     "plain": (False, None),
     "loading": (False, r"(?i)\bloading\s*\.*\s*|\s*--\s*-\s*"),

@@ -63,10 +63,14 @@ def min_before(value: Column) -> Running:
     return _before(value, F.min, F.least)
 
 
+def sum_before(value: Column) -> Running:
+    """The sum of the values in all earlier rows, 0 without any."""
+    return _before(value, F.sum, lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried))
+
+
 def count_before(condition: Column | None = None) -> Running:
     """How many earlier rows there are, or how many of them meet the condition."""
-    counted = F.lit(1) if condition is None else condition.cast("int")
-    return _before(counted, F.sum, lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried))
+    return sum_before(F.lit(1) if condition is None else condition.cast("int"))
 
 
 def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **columns: Running) -> DataFrame:

@@ -1,15 +1,15 @@
 """Folder trees, JSON Lines files and ticker listings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.json import is_json, is_object, member, members, parse_json
 from tickerloom.functions.text import decode_utf8, is_blank
+from tickerloom.operators.ordered import along, sum_before
 from tickerloom.operators.rows import compute_once
 from tickerloom.operators.skew import join_numbers
 from tickerloom.session import checkpointed
+from tickerloom.sources.folders import Folder
 
 
 def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -18,8 +18,7 @@ def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     As everywhere in Spark, files and folders whose name begins with a dot or an underscore count as hidden.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=pattern)
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    prefix = Folder(spark, folder).full_path()
     return reader.load(folder).select(
         F.substr("path", F.lit(len(prefix) + 2)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
@@ -50,23 +49,21 @@ def text_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def numbered(lines: DataFrame, restart_for: Sequence[str] = ()) -> DataFrame:
+def numbered(lines: DataFrame, *, per_file: bool = False) -> DataFrame:
     """Give ``text_lines`` a ``position`` from 0, by file time, file name and place in the file.
 
     Lines are counted per file split and only those counts are put in order, so a large file is still read
-    by many tasks and its lines are never sorted.
+    by many tasks and its lines are never shuffled.
     """
-    split = F.xxhash64("file_name", "split_start")
-    rows = lines.withColumns(
-        {"_task": F.spark_partition_id(), "_split": split, "_row": F.monotonically_increasing_id()}
-    )
-    order = ["written_at", "file_name", "split_start", "_task"]
-    splits = rows.groupBy(*order, "_split").agg(F.min("_row").alias("first"), F.count("*").alias("lines"))
-    earlier = Window.partitionBy(*restart_for).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first")
-    shifts = checkpointed(splits.select("_task", "_split", shift.alias("_shift")))
+    split = F.xxhash64(F.spark_partition_id(), "file_name", "split_start")
+    rows = lines.withColumns({"_split": split, "_row": F.monotonically_increasing_id()})
+    order = ["written_at", "file_name", "split_start", "_split"]
+    splits = rows.groupBy(order).agg(F.min("_row").alias("first"), F.count("*").alias("lines"))
+    scoped = checkpointed(splits.withColumn("scope", F.col("file_name") if per_file else F.lit("")))
+    placed = along(scoped, ["scope"], order, earlier=sum_before(F.col("lines")))
+    shifts = placed.select("_split", (F.col("earlier") - F.col("first")).alias("_shift"))
     position = (F.col("_row") + F.col("_shift")).alias("position")
-    return join_numbers(rows, shifts, ["_task", "_split"]).select(*lines.columns, position).drop("split_start")
+    return join_numbers(rows, shifts, ["_split"]).select(*lines.columns, position).drop("split_start")
 
 
 def _checked_lines(lines: DataFrame) -> DataFrame:
@@ -77,7 +74,7 @@ def _checked_lines(lines: DataFrame) -> DataFrame:
 
 def jsonl_from_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The non-blank lines of JSON Lines files of any size, numbered from 1 and marked as valid JSON or not."""
-    lines = numbered(text_lines(spark.read.text(paths, lineSep="\n")), restart_for=["file_name"])
+    lines = numbered(text_lines(spark.read.text(paths, lineSep="\n")), per_file=True)
     return _checked_lines(lines.withColumnsRenamed({"file_name": "file_path", "raw_line": "line"}))
 
 

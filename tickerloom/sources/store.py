@@ -5,9 +5,6 @@ and a replayed batch finds its folder and writes nothing. No file is ever change
 checkpoints, this needs a file system that renames atomically.
 """
 
-import json
-import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,54 +13,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerloom.operators.rows import time_span
 from tickerloom.operators.skew import narrowed_to, salted_join
+from tickerloom.sources.folders import Folder, staging_name
 
 _DEFINITION = "_table.json"
 
 
-class _Folder:
-    """The few file operations that tables need, on whichever file system the path names."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._apache = spark._jvm.org.apache
-        self._path = self._apache.hadoop.fs.Path
-        self._root = self._path(path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def has(self, name: str) -> bool:
-        return self._files.exists(self._path(self._root, name))
-
-    def numbered(self, label: str) -> list[int]:
-        found = self._files.globStatus(self._path(self._root, f"{label}=*"))
-        # Fetched as one string, because a call per folder would take seconds once a stream has run for a day.
-        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(found)
-        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
-        return sorted(int(number) for number in re.findall(rf"/{label}=(\d+)[,}}]", listing))
-
-    def rename(self, old: str, new: str) -> None:
-        if self.has(new) or not self._files.rename(self._path(self._root, old), self._path(self._root, new)):
-            raise OSError(f"Could not commit {new} in {self._root.toString()}. Is another job writing there?")
-
-    def read_json(self, name: str) -> dict:
-        stream = self._files.open(self._path(self._root, name))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def write_json(self, name: str, value: dict) -> None:
-        staged = _staging_name()
-        stream = self._files.create(self._path(self._root, staged), False)
-        try:
-            stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
-        self.rename(staged, name)
-
-
-def _staging_name() -> str:
-    return f"_staged-{uuid.uuid4().hex}"
-
-
 class BatchTable:
     """A table that only grows, one numbered batch at a time. Any Parquet or text reader can read it."""
 
@@ -83,7 +37,7 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._file_format = file_format
         self._partition_by = list(partition_by)
-        self._folder = _Folder(spark, path)
+        self._folder = Folder(spark, path)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The committed batches. A stream passes its batch number, so that a replay sees the same past."""
@@ -98,7 +52,7 @@ class BatchTable:
         elif self._folder.has(f"{self._LABEL}={batch_id + 1}"):
             raise ValueError(f"{self.path} is past batch {batch_id}. Was the stream's checkpoint removed?")
         if not self._folder.has(f"{self._LABEL}={batch_id}"):
-            staged = _staging_name()
+            staged = staging_name()
             writer = rows.to(self.schema).write.format(self._file_format)
             writer.save(f"{self.path}/{staged}", partitionBy=self._partition_by or None)
             self._folder.rename(staged, f"{self._LABEL}={batch_id}")
@@ -151,12 +105,12 @@ class KeyedTable(BatchTable):
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether a keyed table was created at the path."""
-        return _Folder(spark, path).has(_DEFINITION)
+        return Folder(spark, path).has(_DEFINITION)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """The table that some job created at the path."""
-        saved = _Folder(spark, path).read_json(_DEFINITION)
+        saved = Folder(spark, path).read_json(_DEFINITION)
         schema = StructType.fromJson(saved["schema"])
         return cls(spark, path, schema, saved["key"], live_column=saved["live_column"])
 
@@ -219,7 +173,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def newest_edition(spark: SparkSession, path: str) -> str:
     """The newest edition's folder if the path is a published table, else the path itself."""
-    editions = _Folder(spark, path).numbered("edition")
+    editions = Folder(spark, path).numbered("edition")
     return f"{path}/edition={editions[-1]}" if editions else path
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tickerloom import schemas
 from tickerloom.session import cached, spread
 from tickerloom.sources.files import numbered, text_lines
+from tickerloom.sources.folders import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -49,22 +50,24 @@ def _reader(spark: SparkSession, options: StreamOptions) -> DataStreamReader:
     return reader.option("maxFilesPerTrigger", options.max_files) if options.max_files else reader
 
 
-def _as_glob(location: str) -> str:
+def _as_glob(spark: SparkSession, location: str) -> str:
     """A file stream insists on a folder unless its path is a glob, so name the location by one."""
+    if not Folder(spark, location).exists():
+        raise FileNotFoundError(f"There is no input at {location}.")
     parent, slash, name = location.rstrip("/").rpartition("/")
     return f"{parent}{slash}{{{name}}}"
 
 
 def stream_table(spark: SparkSession, location: str, schema: str, options: StreamOptions = DRAIN) -> DataFrame:
     """A Parquet file, or a growing folder of them, as a stream."""
-    return _reader(spark, options).schema(schema).parquet(_as_glob(location))
+    return _reader(spark, options).schema(schema).parquet(_as_glob(spark, location))
 
 
 def stream_lines(spark: SparkSession, location: str, options: StreamOptions = DRAIN) -> DataFrame:
     """A feed of lines as a stream. Pass each of its batches through ``with_line_ids``."""
     if options.line_format == "parquet":
         return stream_table(spark, location, schemas.LINES, options)
-    return text_lines(_reader(spark, options).text(_as_glob(location), lineSep="\n"))
+    return text_lines(_reader(spark, options).text(_as_glob(spark, location), lineSep="\n"))
 
 
 def with_line_ids(lines: DataFrame, batch_id: int) -> DataFrame:
