@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, grouped, rows_of
 from tickerloom.operators import ordered, skew
 from tickerloom.operators.components import component_roots
 from tickerloom.plans import documents, feeds, filings, retrieval, revisions, symbols
+from tickerloom.session import spread
 
 
 @pytest.fixture
@@ -86,3 +87,12 @@ def test_splitting_changes_no_query(spark, handmade, request, query):
     whole = rows_of(query(spark, handmade.folder))
     request.getfixturevalue("hot_keys")
     assert_same_rows(rows_of(query(spark, handmade.folder)), whole)
+
+
+def test_only_a_scan_that_would_leave_cores_idle_is_dealt_out(spark, settings, tmp_path):
+    settings({"spark.sql.files.openCostInBytes": "1k"})
+    for n_files in (1, 4):
+        spark.range(50_000, numPartitions=n_files).write.parquet(f"{tmp_path}/{n_files}")
+    one_row_group, four_files = (spark.read.parquet(f"{tmp_path}/{n_files}") for n_files in (1, 4))
+    assert spread(one_row_group).select(F.spark_partition_id()).distinct().count() == 4
+    assert spread(four_files) is four_files

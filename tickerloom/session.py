@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -89,8 +90,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan whose splits would leave most cores idle. A large scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if cores < 2 * splits <= 4 * cores:
+        # A file with few Parquet row groups leaves most of its splits empty.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if 2 * splits <= cores else scan
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
