@@ -43,14 +43,14 @@ def test_paths_and_blobs_give_the_same_lines_even_from_a_split_file(spark, setti
     assert {row["file_path"].rpartition("/")[2] for row in from_paths} == {"a b+c.jsonl"}
 
 
-def test_a_growing_folder_lands_once_and_in_order(spark, tmp_path):
+def test_a_growing_folder_lands_once_and_in_order_however_old_a_new_file_is(spark, tmp_path):
     def land(run_no: int) -> list[tuple]:
         options = StreamOptions(max_files=2)
         landed = land_lines(spark, f"{tmp_path}/in", f"{tmp_path}/out", run_no=run_no, options=options)
         return [(row.raw_line, row.run_no) for row in landed.orderBy("line_id").collect()]
 
     for modified, (name, lines) in enumerate({"z": ["1", "", "1"], "day/y": ["{2"], "x": ["3"]}.items(), 1):
-        _put(tmp_path / "in" / name, lines, modified)
+        _put(tmp_path / "in" / name, lines, 10**9 + modified)
     first = [(line, 1) for line in ("1", "", "1", "{2", "3")]
     assert land(1) == first
     _put(tmp_path / "in" / "a", ["4"], 9)

@@ -19,7 +19,7 @@ from tickerloom.session import checkpointed
 _EDGES = "node bigint, lower bigint"
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point every node at the lowest one that its own batch of edges connects it to, which saves passes."""
     for batch in batches:
         nodes, ends = np.unique([batch["node"].to_numpy(), batch["lower"].to_numpy()], return_inverse=True)
@@ -59,10 +59,10 @@ def _is_settled(edges: DataFrame) -> bool:
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For each ``node`` that is not the lowest of its component, that lowest one as ``lower``."""
-    edges = checkpointed(edges.mapInArrow(_contract, _EDGES))
+    edges = checkpointed(edges.mapInArrow(_shortcut, _EDGES))
     while not _is_settled(edges):
         edges = checkpointed(_large_star(edges))
-        edges = checkpointed(_small_star(edges).mapInArrow(_contract, _EDGES))
+        edges = checkpointed(_small_star(edges).mapInArrow(_shortcut, _EDGES))
     return edges.distinct()
 
 

@@ -15,7 +15,7 @@ from tickerloom.functions.vectors import is_usable
 from tickerloom.operators.cells import nearest_cells
 from tickerloom.operators.index import meta_member, searchable
 from tickerloom.operators.ordered import along, min_before
-from tickerloom.operators.rows import compute_once, earliest, top
+from tickerloom.operators.rows import compute_once, earliest, time_span, top
 from tickerloom.operators.similarity import Search, find_hits
 from tickerloom.operators.skew import salted_join
 from tickerloom.schemas import DIMENSIONS
@@ -73,7 +73,12 @@ def nearest_when_asked(questions: DataFrame, valid_uploads: DataFrame, k: int =
     An upload is in force until the first moment at which one with a higher ``seq`` had been made. So one
     search over these periods answers all questions, whenever they were asked.
     """
-    uploads = valid_uploads.select("id", "seq", F.unix_micros("uploaded_at").alias("since"), "vector")
+    first, last = time_span(questions, "asked_at", hours * MICROS_PER_HOUR)
+    uploaded_at = F.col("uploaded_at")
+    # An upload that is too old for every question may still replace another, but needs no vector for that.
+    vector = F.when(uploaded_at >= first, F.col("vector")).alias("vector")
+    since = F.unix_micros(uploaded_at).alias("since")
+    uploads = valid_uploads.where(uploaded_at <= last).select("id", "seq", since, vector)
     newest_first = uploads.withColumn("age", F.bitwise_not("seq"))
     periods = along(newest_first, ["id"], ["age"], replaced=min_before(F.col("since")))
     until = F.least("replaced", F.col("since") + hours * MICROS_PER_HOUR + 1)

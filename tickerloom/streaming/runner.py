@@ -46,7 +46,8 @@ BOUNDED = StreamOptions(max_files=1000)
 
 
 def _reader(spark: SparkSession, options: StreamOptions) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    # By default Spark would silently ignore a file that is moved in with a time more than a week old.
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", options.max_files) if options.max_files else reader
 
 
