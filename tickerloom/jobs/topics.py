@@ -49,10 +49,12 @@ def publish_topics(
         broker.send(filings_topic, messages, batch_id)
 
     settings = {"web": web, "archive_url": archive_url, "options": options}
-    wait_for(
-        start_filing_stream(spark, polls, directory, f"{output}/filings", send_filings, **settings),
-        start_article_stream(spark, frames, f"{output}/news", send_news, tickers=tickers, options=options),
-    )
+    filing_stream = start_filing_stream(spark, polls, directory, f"{output}/filings", send_filings, **settings)
+    try:
+        news_stream = start_article_stream(spark, frames, f"{output}/news", send_news, tickers=tickers, options=options)
+        wait_for(filing_stream, news_stream)
+    finally:
+        filing_stream.stop()
 
 
 def consume_topics(

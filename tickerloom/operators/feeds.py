@@ -114,13 +114,15 @@ def missed_polls(polls: DataFrame, carried: DataFrame) -> DataFrame:
 
     The run that is still open has a null ``poll_id``. ``carried`` holds the open runs of earlier batches.
     """
-    feeds = polls.select("feed_url").union(carried.select("feed_url")).distinct()
-    ticks = polls.withColumnRenamed("succeeded", "ends_run").withColumn("is_end", F.lit(False))
-    ends = feeds.withColumns({"is_end": F.lit(True), "ends_run": F.lit(True)})
-    keys, order = ["feed_url"], ["is_end", "poll_id"]
-    history = ticks.unionByName(ends, allowMissingColumns=True)
+    keys, order = ["feed_url"], ["is_batch_end", "poll_id"]
+    # A success ends a run of failures, and so does the end of the batch.
+    ticks = polls.withColumnRenamed("succeeded", "ends_run").withColumn("is_batch_end", F.lit(False))
+    feeds = polls.select(keys).union(carried.select(keys)).distinct()
+    batch_ends = feeds.withColumns({"is_batch_end": F.lit(True), "ends_run": F.lit(True)})
+    history = ticks.unionByName(batch_ends, allowMissingColumns=True)
     run_ends = along(history, keys, order, failures=count_before(~F.col("ends_run"))).where("ends_run")
-    # A carried run is a start that lies that many failures before this batch.
+
+    # A run's length is the rise of that count since the run before. A carried run makes the count start below 0.
     starts = carried.select("feed_url", (-F.col("n_missed")).alias("failures"))
     marks = run_ends.unionByName(starts, allowMissingColumns=True)
     runs = along(marks, keys, order, earlier=previous(F.col("failures"))).where("ends_run")

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Otherwise every stream starts Python workers of its own and compiles its generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One batch of a job needs more than the default 100 generated classes, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a member name keeps the last value instead of counting as invalid.
