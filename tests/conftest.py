@@ -1,13 +1,12 @@
 """The session and the sets of tables that the tests run on."""
 
-import os
 from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from tests.support import Tables
+from tests.support import Tables, generated
 from tickerloom.operators.skew import HOT_KEY_ROWS
 from tickerloom.session import build_session
 
@@ -60,7 +59,7 @@ def tables(request) -> Tables:
     """The handmade tables, or a folder of generated ones."""
     if request.param == HANDMADE:
         return request.getfixturevalue(HANDMADE)
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return generated(request.param)
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Reading and writing test tables, and comparing results."""
 
 import json
+import os
 from collections import Counter
 from collections.abc import Iterable
 from functools import cache
@@ -10,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tickerloom import schemas
@@ -65,12 +67,19 @@ class Tables:
 
     def sql(self, query: str) -> list[dict]:
         with duckdb.connect() as database:
-            for table in schemas.BY_TABLE:
-                database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{self.path(table)}'")
+            for path in Path(self.folder).glob("*.parquet"):
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
             result = database.sql(query)
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def generated(name: str) -> Tables:
+    """The named folder of generated tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], name))
+
+
 def rows_of(result: DataFrame, json_columns: Iterable[str] = ()) -> list[dict]:
     """A result's rows, with the given columns parsed so that JSON layout does not matter."""
     rows = _plain_rows(result.toArrow())

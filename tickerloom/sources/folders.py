@@ -51,10 +51,14 @@ class Folder:
 
     def write_json(self, name: str, value: dict) -> None:
         """Create a small JSON file, which appears whole or not at all."""
+        self.write_bytes(name, json.dumps(value).encode())
+
+    def write_bytes(self, name: str, contents: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
         staged = staging_name()
         stream = self._files.create(self._path(self._root, staged), False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(contents)
         finally:
             stream.close()
         self.rename(staged, name)
