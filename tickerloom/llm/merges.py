@@ -54,6 +54,8 @@ def _class_of(char: str) -> int:
     category, old = unicodedata.category(char), unicodedata.ucd_3_2_0.category(char)
     if category == "Cn" or category[0] != old[0] and category != "So":
         return _UNSETTLED
+    if char.lower() != char and _class_of(char.lower()[0]) == _UNSETTLED:
+        return _UNSETTLED
     if char.isspace() and char not in "\x1c\x1d\x1e\x1f":
         return _SPACE
     return {"L": _LETTER, "N": _NUMBER}.get(category[0], _OTHER)
