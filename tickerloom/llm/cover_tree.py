@@ -24,11 +24,11 @@ def lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
-def highest_score(centre: np.ndarray, radius: float, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """No vector of the first ball has a higher inner product with one of each other ball."""
-    length, others = np.sqrt(centre @ centre), lengths(centres)
-    slack = _SLACK * (length + radius) * (others + radii)
-    return centres @ centre + radius * others + radii * length + radius * radii + slack
+def highest_scores(centres: np.ndarray, radii: np.ndarray, others: np.ndarray, other_radii: np.ndarray) -> np.ndarray:
+    """For each ball and each other ball, an inner product that no two of their vectors exceed."""
+    near, other_near = lengths(centres), lengths(others)
+    farthest = np.outer(near + radii, other_near + other_radii)
+    return centres @ others.T + (1 + _SLACK) * farthest - np.outer(near, other_near)
 
 
 def _cover(points: np.ndarray, radius: float) -> list[np.ndarray]:
@@ -88,7 +88,7 @@ class CoverTree(NamedTuple):
         np.savez(packed := io.BytesIO(), **self._replace(points=narrow)._asdict())
         return packed.getvalue()
 
-    def centres(self, nodes: np.ndarray | int) -> np.ndarray:
+    def centres(self, nodes: np.ndarray | list[int] | int) -> np.ndarray:
         """The first point of each node."""
         return self.points[self.firsts[nodes]].astype(float)
 
@@ -116,42 +116,41 @@ class Search:
         pending = [(0, np.zeros(1, np.int64))]
         while pending:
             node, rivals = pending.pop()
-            rivals, bounds = self._descend(node, rivals)
+            rivals = self._descend(node, rivals)
             first, count = self._queries.first_children[node], self._queries.n_children[node]
             if not count:
-                self._score_leaves(self._queries.rows(node), rivals, bounds)
+                self._score_leaves(self._queries.rows(node), rivals)
             elif len(rivals):
                 pending += [(child, rivals) for child in range(first, first + count)]
         return np.hstack(self._hits)
 
-    def _descend(self, node: int, rivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _descend(self, node: int, rivals: np.ndarray) -> np.ndarray:
         """Open data nodes down to the query node's scale, dropping those that cannot beat its worst floor."""
         queries, data = self._queries, self._data
+        ball, worst = (queries.centres([node]), queries.radii[[node]]), self._floors[queries.rows(node)].min()
         scale = queries.radii[node] if queries.n_children[node] else 0
-        worst = self._floors[queries.rows(node)].min()
         while True:
-            bounds = highest_score(queries.centres(node), queries.radii[node], data.centres(rivals), data.radii[rivals])
-            rivals, bounds = rivals[bounds >= worst], bounds[bounds >= worst]
+            rivals = rivals[highest_scores(*ball, data.centres(rivals), data.radii[rivals])[0] >= worst]
             opens = (data.n_children[rivals] > 0) & (data.radii[rivals] >= scale)
             if not opens.any():
-                return rivals, bounds
+                return rivals
             children = ranges(data.first_children[rivals[opens]], data.n_children[rivals[opens]])
             rivals = np.append(rivals[~opens], children)
 
-    def _score_leaves(self, rows: slice, leaves: np.ndarray, bounds: np.ndarray) -> None:
+    def _score_leaves(self, rows: slice, leaves: np.ndarray) -> None:
         """Score a query leaf against ever more data leaves, the most promising first, pruning as floors rise."""
-        ids, points, floors = self._queries.ids[rows], self._queries.points[rows].astype(self._kind), self._floors[rows]
-        order = np.argsort(-bounds)
-        leaves, bounds, best, count = leaves[order], bounds[order], np.empty((3, 0), np.int64), 2
-        while len(leaves):
-            places = ranges(self._data.firsts[leaves[:count]], self._data.sizes[leaves[:count]])
-            scores = (points @ self._data.points[places].astype(self._kind).T).astype(np.int64)
-            query, place = np.nonzero((scores >= floors[:, None]) & (ids[:, None] != self._data.ids[places]))
-            best = np.hstack([best, [query, self._data.ids[places[place]], scores[query, place]]])
+        data, ids, points, floors = self._data, self._queries.ids[rows], self._queries.points[rows], self._floors[rows]
+        bounds = highest_scores(points.astype(float), np.zeros(len(ids)), data.centres(leaves), data.radii[leaves])
+        waiting, best, count = np.argsort(-bounds.max(axis=0)), np.empty((3, 0), np.int64), 2
+        while len(waiting):
+            places = ranges(data.firsts[leaves[waiting[:count]]], data.sizes[leaves[waiting[:count]]])
+            scores = (points.astype(self._kind) @ data.points[places].astype(self._kind).T).astype(np.int64)
+            query, place = np.nonzero((scores >= floors[:, None]) & (ids[:, None] != data.ids[places]))
+            best = np.hstack([best, [query, data.ids[places[place]], scores[query, place]]])
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
             floors[best[0, ranks == self._k]] = best[2, ranks == self._k]
+            waiting, best, count = waiting[count:], best[:, ranks <= self._k], 3 * count
+            waiting = waiting[(bounds[:, waiting] >= floors[:, None]).any(axis=0)]
             self.scored_pairs += scores.size
-            alive = count + np.flatnonzero(bounds[count:] >= floors.min())
-            leaves, bounds, best, count = leaves[alive], bounds[alive], best[:, ranks <= self._k], 2 * count
         self._hits.append(np.array([ids[best[0]], best[1], best[2]]))

@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.cover_tree import NO_FLOOR, CoverTree, Search, highest_score, lengths
+from tickerloom.llm.cover_tree import NO_FLOOR, CoverTree, Search, highest_scores, lengths
 from tickerloom.llm.steps import stored
 from tickerloom.operators.rows import top
+from tickerloom.operators.similarity import as_matrix
 from tickerloom.session import checkpointed
 
 # A block holds about this many components, and so do the centres of all cells together.
 BLOCK_VALUES = 1 << 21
 _MOST_BLOCK_ROWS = 4096
+_MOST_GROUP_BLOCKS = 1024
 _MEETING = ["query_block", "data_block"]
 
 
@@ -98,13 +100,11 @@ def _promising_meetings(query_trees: DataFrame, data_trees: DataFrame, group_row
     """The pairs of blocks whose covering balls could beat the query block's ``worst`` floor, tested group by group."""
 
     def promising(asking: pa.Table, asked: pa.Table) -> pa.Table:
-        pairs = [np.empty((2, 0), np.int64)]
-        if len(asked):
-            centres, blocks = np.array(asked["centre"].to_pylist()), asked["block"].to_numpy()
-            for ball in asking.to_pylist():
-                bounds = highest_score(np.array(ball["centre"]), ball["radius"], centres, asked["radius"].to_numpy())
-                pairs.append(np.array(np.broadcast_arrays(ball["block"], blocks[bounds >= ball["worst"]])))
-        return pa.table(list(np.hstack(pairs)), _MEETING)
+        rows = columns = np.empty(0, np.int64)
+        if len(asking) and len(asked):
+            own, others = ((as_matrix(side["centre"]), side["radius"].to_numpy()) for side in (asking, asked))
+            rows, columns = np.nonzero(highest_scores(*own, *others) >= asking["worst"].to_numpy()[:, None])
+        return pa.table([asking["block"].take(rows), asked["block"].take(columns)], _MEETING)
 
     groups = {"row": query_trees.count() // group_rows + 1, "column": data_trees.count() // group_rows + 1}
 
@@ -142,6 +142,7 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_values
     floors = kth.agg(F.map_from_entries(F.collect_list(F.struct("query_id", "score"))).alias("floors"))
     worst = F.when(F.size("floors") == F.col("size"), F.array_min(F.map_values("floors"))).otherwise(NO_FLOOR)
     query_trees = checkpointed(query_trees.join(floors, "block", "left").withColumn("worst", worst))
-    meetings = stored(_promising_meetings(query_trees, data_trees, block_rows).join(first_meetings, _MEETING, "anti"))
+    promising = _promising_meetings(query_trees, data_trees, min(block_rows, _MOST_GROUP_BLOCKS))
+    meetings = stored(promising.join(first_meetings, _MEETING, "left_anti"))
     hits = first_hits.union(_hits(meetings, query_trees, data_trees, k))
     return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")
