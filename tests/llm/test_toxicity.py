@@ -68,6 +68,8 @@ def test_the_query_is_right_on_held_out_labels(spark):
     found = by_id(queries.toxicity_scores(spark, corpus.folder))
     assert len(found) == len(corpus.rows("documents"))
     assert all(row["held_out"] == (fold_of(key, 3) == 1) for key, row in found.items())
-    held_out = [(found[row["doc_id"]], row["toxic"]) for row in corpus.rows("labels") if fold_of(row["doc_id"], 3) == 1]
-    assert np.mean([row["predicted"] for row, label in held_out if label]) >= 0.95
-    assert np.mean([label for row, label in held_out if row["predicted"]]) >= 0.95
+    held_out = [found[row["doc_id"]] | row for row in corpus.rows("labels") if fold_of(row["doc_id"], 3) == 1]
+    assert np.mean([row["toxic"] for row in held_out if row["predicted"]]) >= 0.98
+    assert np.mean([row["predicted"] for row in held_out if row["toxic"] and row["quality"]]) >= 0.98
+    # Junk that only repeats a fragment keeps its label even if no abuse is left in it, which no reader could tell.
+    assert np.mean([row["predicted"] == row["toxic"] for row in held_out]) >= 0.99

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.steps import id_and_text, most_frequent, stored, whole_text
-from tickerloom.llm.words import BlankSeparated, mix, small_batches
+from tickerloom.llm.words import BlankSeparated, mix, small_batches, tally
 
 LOCAL_KEYS = 1_000_000
 
@@ -83,14 +83,6 @@ def _lengthened(tokens: np.ndarray, places: np.ndarray, contexts: np.ndarray, de
     return grows, mix(contexts[grows].view(np.uint64) + tokens[places[grows] - depth]).view(np.int64)
 
 
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each key's group, and for each group its size and one of its places."""
-    groups, distinct = pd.factorize(keys)
-    examples = np.empty(len(distinct), np.int64)
-    examples[groups] = np.arange(len(keys))
-    return groups, np.bincount(groups), examples
-
-
 def _walk(tokens: np.ndarray, known: pd.Index) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """From the root down, the places whose context of that depth is a state, and the number of that state."""
     places, states, depth = np.arange(len(tokens)), np.zeros(len(tokens), np.int64), 0
@@ -109,7 +101,7 @@ def _common_contexts(growth: Growth, batches: _Batches) -> _Batches:
         places, parents = np.arange(len(tokens)), np.full(len(tokens), _ROOT)
         for depth in range(1, growth.depth + 1):
             grows, contexts = _lengthened(tokens, places, parents, depth)
-            groups, counts, examples = _tally(contexts)
+            groups, counts, examples = tally(contexts)
             is_common = counts > growth.support / 2 * len(tokens)
             shown = examples[is_common]
             columns = {"context": contexts[shown], "parent": parents[grows][shown], "depth": np.full(len(shown), depth)}
@@ -122,9 +114,9 @@ def _follower_counts(known: pd.Index, batches: _Batches) -> _Batches:
     for tokens in _token_runs(batches):
         for places, states in _walk(tokens, known):
             words = tokens[places].view(np.int64)
-            _, counts, examples = _tally(words ^ known.values[states])
+            _, counts, examples = tally(words ^ known.values[states])
             yield pa.record_batch({"state": states[examples], "word": words[examples], "count": counts})
-            _, counts, examples = _tally(states)
+            _, counts, examples = tally(states)
             yield pa.record_batch({"state": states[examples], "word": pa.nulls(len(counts), "int64"), "count": counts})
 
 

@@ -24,7 +24,7 @@ from tickerloom.llm import logistic
 from tickerloom.llm.grammar import INSULT, NEGATOR, OTHER, QUOTE, REPORTER, TARGET, THREAT, Grammar
 from tickerloom.llm.segments import shingle_sets
 from tickerloom.llm.steps import id_and_text, known_labels, labelled_sample, stored, whole_text
-from tickerloom.llm.words import NEWLINE, STOP, Prose, mix, offsets_of, prose_hashes, slices, small_batches
+from tickerloom.llm.words import NEWLINE, STOP, Prose, mix, offsets_of, prose_hashes, slices, small_batches, tally
 from tickerloom.operators.rows import earliest
 
 MOST_LABELLED = 20_000
@@ -44,14 +44,15 @@ _QUOTATION_MARKS = [ord(mark) for mark in '"“”„«»']
 
 # The curve's intercept, and its slopes for the weight per hundred words and for the weight beyond one stray insult.
 _PRESET_CURVE = (-4.0, 1.0, 6.0)
-_CURVE_PENALTY = 1.0
+_CURVE_PENALTY = 0.2
 
 # A term is a whole word, which has length 0 here, or the first letters of words.
 _TERM_LENGTHS = (0, 4, 5, 6, 7, 8)
 _MOST_CANDIDATES = 2_000
 _LEAST_PRECISION = 0.7
-# So many different abusive words explain a document's label. More of them are no further evidence.
-_ENOUGH_WORDS = 3
+# One text testifies for a term with at most so many different words, and so many abusive words explain its label.
+_MOST_WORDS_PER_TEXT = 3
+_ENOUGH_WORDS = 10
 
 _CLAUSE_FIELDS = ["start", "end", "weight"]
 
@@ -125,32 +126,32 @@ def _one_per_family(sample: DataFrame) -> DataFrame:
     return earliest(sample.withColumn("family", family("text")), ["family", "label"], ["doc_id"]).drop("family")
 
 
-def _term_uses(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """By term length: the rows and terms that meet, and in how many different words, up to ``_ENOUGH_WORDS``."""
+def _term_uses(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """By term length: the rows and terms that meet, the terms' shortest stems, and how many words bring them there."""
     words = Prose(batch["text"])
     salts = mix(words.owners.view(np.uint64)).view(np.int64)
-    distinct = np.flatnonzero(~pd.Index(words.hashes.view(np.int64) ^ salts).duplicated())
+    stems = words.hash_between(words.starts, np.minimum(words.starts + _TERM_LENGTHS[1], words.ends)).view(np.int64)
+    distinct = tally(words.hashes.view(np.int64) ^ salts)[2]
     for length in _TERM_LENGTHS:
         chosen, terms = _terms(words, distinct, length)
-        pairs, _ = pd.factorize(terms ^ salts[chosen])
-        shown = np.flatnonzero(np.diff(np.maximum.accumulate(pairs), prepend=-1))
-        yield length, words.owners[chosen[shown]], terms[shown], np.minimum(np.bincount(pairs), _ENOUGH_WORDS)
+        _, uses, shown = tally(terms ^ salts[chosen])
+        yield length, words.owners[chosen[shown]], terms[shown], stems[chosen[shown]], uses.clip(0, _MOST_WORDS_PER_TEXT)
 
 
 def _term_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, 1 << 20):
         labels = batch["label"].to_numpy()
-        for length, rows, terms, uses in _term_uses(batch):
-            groups, distinct = pd.factorize(terms)
+        for length, rows, terms, stems, uses in _term_uses(batch):
+            groups, _, shown = tally(terms)
+            named = {"length": np.full(len(shown), length), "term": terms[shown], "stem": stems[shown]}
             amounts = {"texts": labels[rows], "toxic": uses * labels[rows], "clean": uses * (1 - labels[rows])}
-            sums = {name: np.bincount(groups, amount).astype(np.int64) for name, amount in amounts.items()}
-            yield pa.record_batch({"length": np.full(len(distinct), length), "term": distinct} | sums)
+            yield pa.record_batch(named | {name: np.bincount(groups, own).astype(int) for name, own in amounts.items()})
 
 
 def _candidates(sample: DataFrame) -> tuple[pd.DataFrame, float]:
     """The terms most tied to toxic texts, and how much evidence no term of so many would gather by chance."""
-    evidence = sample.mapInArrow(_term_evidence, "length long, term long, texts long, toxic long, clean long")
-    evidence = stored(evidence.groupBy("length", "term").agg(*(F.sum(n).alias(n) for n in ("texts", "toxic", "clean"))))
+    parts = sample.mapInArrow(_term_evidence, "length long, term long, stem long, texts long, toxic long, clean long")
+    evidence = stored(parts.groupBy(parts.columns[:3]).agg(*(F.sum(name).alias(name) for name in parts.columns[3:])))
     n_terms, toxic, clean = evidence.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     least = math.log(n_terms) / math.log(1 + clean / toxic) if toxic and clean else math.inf
     is_precise = F.col("toxic") >= _LEAST_PRECISION * (F.col("toxic") + F.col("clean"))
@@ -164,7 +165,7 @@ def _candidate_uses(keys: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterat
     reader = _Reader({})
     for batch in small_batches(batches):
         matrix = np.zeros((len(batch), len(keys) + 1), np.uint8)
-        for length, rows, terms, uses in _term_uses(batch):
+        for length, rows, terms, _, uses in _term_uses(batch):
             matrix[rows, keys.get_indexer(terms ^ length)] = uses
         clauses = reader.read(batch["text"])[1]
         listed = np.bincount(clauses.value_parent_indices(), clauses.flatten().field("weight"), len(batch))
@@ -180,11 +181,13 @@ def _learnt_insults(sample: DataFrame) -> dict[int, np.ndarray]:
     toxic = sample.where("label = 1").mapInArrow(partial(_candidate_uses, keys), "uses binary, listed double").toArrow()
     uses = np.frombuffer(b"".join(toxic["uses"].to_pylist()), np.uint8).reshape(len(toxic), -1)
     rows, columns = np.nonzero(uses)
-    amounts, costs = uses[rows, columns], candidates["clean"].to_numpy(float, copy=True)
+    amounts, costs, stems = uses[rows, columns], candidates["clean"].to_numpy(float), candidates["stem"].to_numpy()
     unexplained, chosen = np.maximum(_ENOUGH_WORDS - toxic["listed"].to_numpy(), 0), []
     while (gains := np.bincount(columns, np.minimum(amounts, unexplained[rows]), len(keys)) - costs).max() >= least:
         chosen.append(best := gains.argmax())
         unexplained, costs[best] = np.maximum(unexplained - uses[:, best], 0), math.inf
+        # Longer and shorter forms of the chosen term must not be credited with the same words again.
+        amounts -= np.minimum(amounts, uses[rows, best]) * (stems[columns] == stems[best])
     return {length: own["term"].to_numpy() for length, own in candidates.iloc[chosen].groupby("length")}
 
 

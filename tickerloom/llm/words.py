@@ -4,6 +4,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -51,6 +52,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key's group, and for each group its size and one of its places."""
+    groups, distinct = pd.factorize(keys)
+    examples = np.empty(len(distinct), np.int64)
+    examples[groups] = np.arange(len(keys))
+    return groups, np.bincount(groups), examples
+
+
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """A list per row of the matrix."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
