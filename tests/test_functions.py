@@ -1,6 +1,8 @@
 """Column expressions on chosen and on random input. The corrupted text is made up for the tests."""
 
+import json
 import random
+import time
 from datetime import datetime
 from html.entities import html5
 from itertools import accumulate
@@ -13,6 +15,8 @@ from tests.support import rows_of
 from tickerloom.functions import filings, html, meta, text, times
 from tickerloom.functions.arrays import groups_of, running_totals
 from tickerloom.functions.json import is_json, parse_json, quoted
+from tickerloom.operators.events import decode_lines, event_json
+from tickerloom.operators.news import frame_articles
 
 
 @pytest.fixture
@@ -89,6 +93,51 @@ def test_very_long_and_unclosed_text_is_processed_whole(apply):
     assert apply(lambda value: text.clean(value, "alnum"), ["<a" * n]) == ["a" * n]
 
 
+@pytest.mark.parametrize("tag", ["<script>", "<script ", "<nav>", "<title>", "<p ", "<issuerTradingSymbol>"])
+def test_unclosed_elements_take_linear_time(apply, tag):
+    # A search that starts anew at each tag would take ten minutes.
+    page, began = "<style>a</style>b" + (tag + "x") * 120_000, time.monotonic()
+    visible = "b" + ("x" if tag.endswith(">") else tag + "x") * 120_000
+    parts = [html.page_passages, html.page_title, filings.issuer_symbol]
+    (found,) = apply(lambda value: F.struct(*(part(value) for part in parts)), [page])
+    assert list(found.values()) == [[visible], None, None] and time.monotonic() - began < 30
+
+
+def test_long_pages_are_stripped_like_short_ones(apply):
+    pieces = "<script> <SCRIPT </script> <style> </style <nav> </nav> <p> > a b <script\0 <!-- -->".split()
+    pages = [" " * 5000 + soup for soup in _soup([*pieces, " ", "\0"], 800)]
+    assert apply(html.page_passages, pages) == apply(html.page_passages, [page[5000:] for page in pages])
+
+
+def test_flattening_keeps_repeated_names_and_the_spelling_of_lists(apply):
+    cases = {
+        '{"a":1,"b":"x","a":2}': [("b", "string", "x"), ("a", "number", "2")],
+        '{"a":"s","a":{"c":1},"k":"true"}': [("a", "string", "s"), ("a_c", "number", "1"), ("k", "string", "true")],
+        ' {"l": [12345678.5, 0.0001, "n 1\\"", {"s": -1E2}]}': [("l", "list", '[12345678.5,0.0001,"n 1\\"",{"s":-1E2}]')],
+        '{"d":' * 300 + "false" + "}" * 300: [("_".join("d" * 300), "boolean", "false")],
+    }
+    assert [[tuple(leaf.values()) for leaf in leaves] for leaves in apply(meta.meta_leaves, cases)] == [*cases.values()]
+
+
+def test_many_sibling_objects_are_flattened_in_near_linear_time(apply):
+    began = time.monotonic()
+    (leaves,) = apply(meta.meta_leaves, [json.dumps({f"k{n}": {"v": n} for n in range(20_000)})])
+    assert [leaf["key"] for leaf in leaves] == [f"k{n}_v" for n in range(20_000)] and time.monotonic() - began < 30
+
+
+def test_rare_json_values_are_written_unchanged_in_any_session(spark, settings):
+    article = r'{"id": 1, "link": "u", "cut": "a \ud83d \\ud83d 😀", "big": [1e400, 0.10000000000000000001]}'
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    frames = spark.createDataFrame([(1, f'[{article}, {{"T": "n", "T": "m"}}]')], "frame_id long, raw_frame string")
+    written, notice = frame_articles(frames).collect()
+    expected = json.loads(article, parse_float=str)
+    assert (json.loads(written.line, parse_float=str), written.id, notice.reject_reason) == (expected, 1, "no_article")
+
+    lines = spark.createDataFrame([(article,), (f'["K", {article}]',)], "raw_line string")
+    expected["url"] = expected.pop("link")
+    assert [json.loads(row[0], parse_float=str) for row in decode_lines(lines).select(event_json()).collect()] == [expected] * 2
+
+
 def test_groups_and_running_totals(apply):
     lists = [list(range(size)) for size in (1, 2, 3, 4, 5, 37)]
     assert apply(running_totals, lists, "array<int>") == [list(accumulate(one)) for one in lists]

@@ -12,8 +12,10 @@ from tickerloom.plans import documents, feeds, filings, retrieval, revisions, sy
 from tickerloom.session import spread
 
 
-@pytest.fixture
-def skewed() -> list[dict]:
+@pytest.fixture(params=["hot keys in the plan", "hot keys in a table"])
+def skewed(request, monkeypatch) -> list[dict]:
+    if "table" in request.param:
+        monkeypatch.setattr(skew, "_MOST_LISTED_KEYS", 1)
     rng = random.Random(5)
     keys = ["hot"] * 5 + [None] * 3 + ["a", "b"]
     rows = [{"key": rng.choice(keys), "place": n, "value": rng.choice([None, *range(50)])} for n in range(200)]
@@ -62,6 +64,14 @@ def test_many_wanted_keys_are_not_broadcast(spark, monkeypatch):
     assert skew.narrowed_to(rows, wanted, ["id"]) is rows
 
 
+def test_a_listing_is_broadcast_only_while_it_is_small(spark, hot_keys, settings, monkeypatch, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for limit, is_broadcast in (100, True), (10, False):
+        monkeypatch.setattr(skew, "_MOST_BROADCAST_BYTES", limit)
+        skew.join_listing(spark.range(100), spark.range(3), ["id"]).explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
 def test_components_span_batches_and_hubs(spark, hot_keys, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
     chain = random.Random(1).sample(range(60), 60)

@@ -9,7 +9,7 @@ NO_TICKER = "no_ticker"
 
 # Where a feed title names its filer, an ownership form its issuer and a fund form its share classes.
 _CIK = r"\(([0-9]+)\)"
-_ISSUER_SYMBOL = r"(?s)<issuerTradingSymbol>(.*?)</issuerTradingSymbol>"
+_ISSUER_SYMBOL = r"(?s)\A(?>.*?<issuerTradingSymbol>)(.*?)</issuerTradingSymbol>"
 _SHARE_CLASS_SYMBOL = r"(?U)<CLASS-CONTRACT-TICKER-SYMBOL>(\S+)"
 
 

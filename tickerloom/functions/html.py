@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tickerloom.functions.arrays import let
 
 _PARAGRAPH_END = r"</[pP]>"
-_BLOCK_TAG = r"(?i)</?(?:p|div|br|li|tr|h[1-6])(?=[\s/>])[^>]*+>"
-_TITLE = r"(?is)<title(?=[\s/>])[^>]*+>(.*?)</title\s*>"
+_BLOCK_OPENER = r"(?i:/?(?:p|div|br|li|tr|h[1-6])(?=[\s/>]))"
+# If the first title has no end, no later one has, so only the first is tried.
+_TITLE = r"(?is)\A(?>.*?<title(?=[\s/>]))[^>]*+>(.*?)</title\s*>"
+# In a text this short, searching for the end of every unclosed element costs less than avoiding it.
+_SHORT_BYTES = 4096
 _CODE_ELEMENTS = ("script", "style")
 _FURNITURE_ELEMENTS = ("head", "nav", "footer")
 
@@ -22,17 +25,44 @@ _NAMED_ENTITIES |= {name[:-1]: text for name, text in html5.items() if name.ends
 _WINDOWS_CHARACTERS = "".join(unescape(f"&#{code};") for code in range(128, 160))
 
 
-def _without_spans(html: Column, opener: str, rest: str) -> Column:
-    """Delete every ``<`` that is followed by the opener and the rest, together with them.
+def _without_spans(html: Column, opener: str, rest: str, instead: str = "") -> Column:
+    """Replace every ``<`` that is followed by the opener and the rest, together with them.
 
     Once an opener finds no end, no later one will. The second alternative then keeps the remaining text in one
     step, so the search stays linear.
     """
-    return F.regexp_replace(html, rf"(?s)<(?:{opener}{rest}|(?={opener})(?<=(<))(.*))", "$1$2")
+    return F.regexp_replace(html, rf"(?s)<(?:{opener}{rest}|(?={opener})(?<=(<))(.*))", f"$1$2{instead}")
+
+
+def _unclosed_disarmed(html: Column, name: Column) -> Column:
+    """Put a NUL after the name in each opening tag that no closing tag follows, and double those already there."""
+
+    def pattern(template: str) -> Column:
+        return F.replace(F.lit(template), F.lit("NAME"), name)
+
+    def marked(head: Column) -> Column:
+        tail = F.substr(html, F.length(head) + 1)
+        return F.concat(
+            F.regexp_replace(head, pattern(r"(?i)<NAME(?=\x00)"), F.lit("$0\0")),
+            F.regexp_replace(tail, pattern(r"(?i)<NAME(?=[\s/>\x00])"), F.lit("$0\0")),
+        )
+
+    return let(F.coalesce(F.regexp_substr(html, pattern(r"(?is)\A.*>(?=[^>]*</NAME\s*>)")), F.lit("")), marked)
 
 
 def _without_elements(html: Column, names: tuple[str, ...]) -> Column:
-    return F.regexp_replace(html, rf"(?is)<({'|'.join(names)})(?=[\s/>])[^>]*+>.*?</\1\s*>", "")
+    """Delete the named elements with their contents. Unclosed ones stay, and cannot make the search quadratic."""
+    any_name = "|".join(names)
+
+    def deleted(text: Column) -> Column:
+        return F.regexp_replace(text, rf"(?is)<({any_name})(?=[\s/>])[^>]*+>.*?</\1\s*>", "")
+
+    def by_length(text: Column) -> Column:
+        disarmed = F.aggregate(F.lit(list(names)), text, _unclosed_disarmed)
+        restored = F.regexp_replace(deleted(disarmed), rf"(?i)(<(?:{any_name}))\x00", "$1")
+        return F.when(F.octet_length(text) <= _SHORT_BYTES, deleted(text)).otherwise(restored)
+
+    return let(html, by_length)
 
 
 def _without_code(html: Column) -> Column:
@@ -75,8 +105,8 @@ def _visible_text(html: Column) -> Column:
     return F.trim(F.regexp_replace(decoded, r"(?U)\s(?:\s+|(?<! ))", " "))
 
 
-def _passages(html: Column, boundary: str) -> Column:
-    return F.array_remove(F.transform(F.split(html, boundary), _visible_text), "")
+def _passages(html: Column) -> Column:
+    return F.array_remove(F.transform(F.split(html, _PARAGRAPH_END), _visible_text), "")
 
 
 def plain_text(html: Column) -> Column:
@@ -86,12 +116,13 @@ def plain_text(html: Column) -> Column:
 
 def article_passages(html: Column) -> Column:
     """The plain text of each non-empty paragraph of an article body."""
-    return _passages(_without_code(html), _PARAGRAPH_END)
+    return _passages(_without_code(html))
 
 
 def page_passages(html: Column) -> Column:
     """The plain text of each non-empty block of a web page, without its head, menus and footers."""
-    return _passages(_without_elements(_without_code(html), _FURNITURE_ELEMENTS), _BLOCK_TAG)
+    body = _without_elements(_without_code(html), _FURNITURE_ELEMENTS)
+    return _passages(_without_spans(body, _BLOCK_OPENER, "[^>]*+>", instead="</p>"))
 
 
 def page_title(html: Column) -> Column:

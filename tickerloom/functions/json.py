@@ -1,12 +1,20 @@
 """Strict JSON parsing into variants, and typed access to their members."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.arrays import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# What Spark would alter when it writes a value again: half a surrogate pair, and numbers beyond a double.
+_FRAGILE = r"\\u[dD][89a-fA-F]|[0-9](?:[eE][-+0-9]|[0-9]{17})"
+# Unicode reserves this code point for a program's own use.
+_VERBATIM = "\ufdd0verbatim"
+
 
 def _with_end_mark(text: Column) -> tuple[Column, Column]:
     """The text as the first item of a JSON list, and the mark that follows it there.
@@ -19,7 +27,11 @@ def _with_end_mark(text: Column) -> tuple[Column, Column]:
 
 
 def parse_json(text: Column) -> Column:
-    """The text as a variant, or null unless all of it is one valid JSON value."""
+    """The text as a variant, or null unless all of it is one valid JSON value.
+
+    Of a repeated member name the last value counts. Spark offers that only as a session setting, so this turns it on.
+    """
+    SparkSession.active().conf.set(_REPEATED_NAMES, "true")
     wrapped, mark = _with_end_mark(text)
     return let(F.try_parse_json(wrapped), lambda pair: F.when(item(pair, 1, "string") == mark, item(pair, 0)))
 
@@ -68,3 +80,36 @@ def as_integer(value: Column) -> Column:
 def quoted(text: Column) -> Column:
     """The text as a JSON string, quotes included. Null stays null."""
     return F.to_json(text.cast("variant"))
+
+
+def _numbers_as_strings(text: Column, prefix: str) -> Column:
+    return F.regexp_replace(text, rf'\G((?:"{_STRING_BODY}"|[^"0-9-]++)*+)([-+.0-9eE]++)', f'$1"{prefix}$2"')
+
+
+def tagged(text: Column) -> Column:
+    """Valid JSON with an ``s`` put before every string and name, and every number as a string after an ``n``.
+
+    Read as text, each part then shows its type in its first letter, and numbers keep their spelling.
+    """
+    return _numbers_as_strings(F.regexp_replace(text, f'"({_STRING_BODY}")', '"s$1'), "n")
+
+
+def untagged(text: Column) -> Column:
+    """The inverse of ``tagged``."""
+    return F.regexp_replace(text, f'"(?:n([^"]*+)"|s({_STRING_BODY})("))', "$1$3$2$3")
+
+
+def is_fragile(text: Column) -> Column:
+    """Whether the JSON may hold a value that needs ``shielded`` to be parsed and written again unchanged."""
+    return text.rlike(_FRAGILE)
+
+
+def shielded(text: Column) -> Column:
+    """Valid JSON with its numbers and surrogate escapes disguised as ordinary text."""
+    escapes = F.regexp_replace(text, r"\G((?:[^\\]++|\\(?!u[dD][89a-fA-F]).)*+)\\u", f"$1{_VERBATIM}u")
+    return _numbers_as_strings(escapes, f"{_VERBATIM}n")
+
+
+def unshielded(text: Column) -> Column:
+    """The inverse of ``shielded``."""
+    return F.replace(F.regexp_replace(text, f'"{_VERBATIM}n([^"]*+)"', "$1"), F.lit(f"{_VERBATIM}u"), F.lit(r"\u"))

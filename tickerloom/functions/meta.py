@@ -6,7 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickerloom.functions.arrays import let
-from tickerloom.functions.json import is_object, member, members, parse_json
+from tickerloom.functions.json import is_object, member, members, parse_json, tagged, untagged
+
+# Levels are opened in runs of these lengths, until no object is left. Spark parses no JSON deeper than their sum.
+_LEVEL_RUNS = [1, 3, 12, 48, 192, 768]
+_KIND_BY_FIRST_LETTER = {"s": "string", "n": "number", "t": "boolean", "f": "boolean", "[": "list"}
 
 
 def parse_meta(text: Column) -> Column:
@@ -39,56 +43,62 @@ def merge_meta(*layers: Column) -> Column:
     return let(F.array(*layers), lambda maps: F.aggregate(F.slice(maps, 2, len(layers)), maps[0], overlay))
 
 
-def _node(key: Column, text: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), text.alias("text"), value.alias("value"))
+def _node(key: Column, text: Column) -> Column:
+    return F.struct(key.alias("key"), text.alias("text"))
+
+
+def _is_object(node: Column) -> Column:
+    return node["text"].startswith("{")
 
 
 def _children(node: Column) -> Column:
-    # A variant knows the types of its members but not their order; the text knows the order.
+    # Unlike a variant, this keeps the members in order and with their repeats.
     in_order = F.map_entries(F.from_json(node["text"], "map<string,string>"))
-    return let(
-        members(node["value"]),
-        lambda typed: F.transform(
-            in_order,
-            lambda own: _node(F.concat_ws("_", node["key"], own["key"]), own["value"], typed[own["key"]]),
-        ),
+    return F.transform(
+        in_order, lambda own: _node(F.concat_ws("_", node["key"], F.substr(own["key"], F.lit(2))), own["value"])
     )
 
 
-def _descend(nodes: Column, _: Column) -> Column:
-    return F.flatten(
-        F.transform(nodes, lambda one: F.when(is_object(one["value"]), _children(one)).otherwise(F.array(one)))
-    )
+def _descend(nodes: Column, levels: Column) -> Column:
+    def one_level(above: Column, _: Column) -> Column:
+        return F.flatten(F.transform(above, lambda one: F.when(_is_object(one), _children(one)).otherwise(F.array(one))))
 
+    opened = F.aggregate(F.array_repeat(F.lit(0), levels), nodes, one_level)
+    return F.when(F.exists(nodes, _is_object), opened).otherwise(nodes)
 
-def _last_per_key(leaves: Column) -> Column:
-    return let(
-        F.reverse(leaves["key"]),
-        lambda keys: F.filter(leaves, lambda leaf, at: F.array_position(keys, leaf["key"]) == F.size(keys) - at),
-    )
+
+def _leaf(node: Column) -> Column:
+    text, first = node["text"], F.left(node["text"], F.lit(1))
+    kinds = F.map_from_arrays(F.lit(list(_KIND_BY_FIRST_LETTER)), F.lit(list(_KIND_BY_FIRST_LETTER.values())))
+    plain = F.when(first == "[", untagged(text)).when(first.isin("s", "n"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.struct(node["key"].alias("key"), F.coalesce(kinds[first], F.lit("null")).alias("kind"), plain.alias("text"))
+
+
+def _last_per_key(nodes: Column) -> Column:
+    def ends_of_runs(places: Column) -> Column:
+        return F.filter(places, lambda own, at: ~own["key"].eqNullSafe(F.get(places, at + 1)["key"]))
+
+    by_key = F.sort_array(F.transform(nodes, lambda node, at: F.struct(node["key"].alias("key"), at.alias("at"))))
+    return F.transform(F.sort_array(let(by_key, ends_of_runs)["at"]), lambda at: let(F.get(nodes, at), _leaf))
 
 
 def meta_leaves(text: Column) -> Column:
-    """The leaves of a JSON object at any depth, as structs of ``key``, ``text`` and ``value``.
+    """The leaves of a JSON object at any depth, as structs of ``key``, ``kind`` and ``text``.
 
     A key is the leaf's path joined by underscores, and of two leaves with one key the later in the text wins.
     Lists are leaves, and their ``text`` is compact JSON. Anything but a valid object gives null.
     """
-    root = let(
-        parse_json(text),
-        lambda value: F.when(is_object(value), F.array(_node(F.lit(None).cast("string"), text, value))),
-    )
-    # Each step opens one level, and there cannot be more levels than objects that are a member's value.
-    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r":\s*\{")))
-    nodes = root.cast("array<struct<key:string,text:string,value:variant>>")
-    return F.aggregate(levels, nodes, _descend, _last_per_key)
+    whole = _node(F.lit(None).cast("string"), F.btrim(tagged(text), F.lit(" \t\r\n")))
+    root = F.when(is_object(parse_json(text)), F.array(whole))
+    runs = F.slice(F.lit(_LEVEL_RUNS), 1, 1 + F.regexp_count(text, F.lit(r":\s*\{")))
+    return F.aggregate(runs, root.cast("array<struct<key:string,text:string>>"), _descend, _last_per_key)
 
 
 def flat_meta(text: Column) -> Column:
     """A JSON object as metadata with one level, lists turned into JSON text, as a search index stores it."""
 
     def entry(leaf: Column) -> Column:
-        is_list = F.schema_of_variant(leaf["value"]).startswith("ARRAY")
-        return F.struct(leaf["key"], F.when(is_list, leaf["text"].cast("variant")).otherwise(leaf["value"]))
+        as_text = F.when(leaf["kind"].isin("string", "list"), leaf["text"].cast("variant"))
+        return F.struct(leaf["key"], as_text.otherwise(F.parse_json(F.coalesce(leaf["text"], F.lit("null")))))
 
     return F.map_from_entries(F.transform(meta_leaves(text), entry))

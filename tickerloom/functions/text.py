@@ -101,15 +101,10 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
-def lower_case(text: Column) -> Column:
-    """Non-null text in lower case. The first use of ``lower`` in an executor spends many seconds on ICU tables."""
-    return F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), text)
-
-
 def tokens(text: Column) -> Column:
     """The lower-cased words. Lower-casing comes last, because it can add marks that would split a word."""
     joined = F.array_join(words(F.coalesce(text, F.lit(""))), " ")
-    return F.array_remove(F.split(lower_case(joined), " "), "")
+    return F.array_remove(F.split(F.lower(joined), " "), "")
 
 
 def stable_id(*parts: Column | str) -> Column:

@@ -1,8 +1,11 @@
 """The elements of a filing: pages or parsed pieces, with their symbols and metadata."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.arrays import groups_of
 from tickerloom.functions.filings import share_class_symbols, symbol_list
 from tickerloom.functions.json import as_string
 from tickerloom.functions.meta import merge_meta, meta_leaves, meta_of, parse_meta, without
@@ -36,7 +39,7 @@ def page_elements(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(has_body()).select(F.col("url").alias("source_url"), elements)
 
 
-def tagged_pages(texts: DataFrame) -> DataFrame:
+def tagged_pages(texts: DataFrame, pages_per_element: int = 1) -> DataFrame:
     """The pages with text of each ``body``, stamped with its ``symbol`` list. Without any, one row of nulls.
 
     This equals ``propagate_symbols`` of ``page_elements``, but needs no shuffle as the pages start in one row.
@@ -44,7 +47,8 @@ def tagged_pages(texts: DataFrame) -> DataFrame:
     kept = texts.drop("body").columns
     numbered = F.transform("pages", lambda text, index: F.struct(index.alias("element_index"), text.alias("text")))
     symbol = symbol_list(F.flatten(F.transform("pages", share_class_symbols)))
-    paged = texts.withColumn("pages", _body_pages()).withColumn("symbol", symbol)
+    grouped = F.transform(groups_of(_body_pages(), pages_per_element), lambda group: F.array_join(group, "\f"))
+    paged = texts.withColumn("pages", grouped).withColumn("symbol", symbol)
     return paged.select(*kept, "symbol", F.inline_outer(F.filter(numbered, lambda page: has_text(page["text"]))))
 
 
@@ -76,27 +80,19 @@ def element_meta() -> Column:
     return merge_meta(own, meta_of({"source_url": F.col("source_url")}))
 
 
-def event_meta() -> Column:
-    """Those of ``EVENT_META_FIELDS`` that a decoded event has."""
-    return F.map_filter(normalized_event(), lambda name, _: name.isin(*EVENT_META_FIELDS))
+def event_meta(fields: Sequence[str] = EVENT_META_FIELDS) -> Column:
+    """Those of the fields that a decoded event has."""
+    return F.map_filter(normalized_event(), lambda name, _: name.isin(*fields))
 
 
 def flat_meta_rows(elements: DataFrame) -> DataFrame:
     """One row per leaf of each element's ``meta``, with its flat key and its value by type."""
     leaves = distinct_elements(elements).select(*ELEMENT_KEY, F.inline(meta_leaves(F.col("meta"))))
-    kind = F.schema_of_variant("value")
-    value_type = (
-        F.when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.startswith("ARRAY"), "list")
-        .otherwise("number")
-    )
-    is_number = F.col("value_type") == "number"
-    return leaves.withColumn("value_type", value_type).select(
+    is_number = F.col("kind") == "number"
+    return leaves.select(
         *ELEMENT_KEY,
         F.col("key").alias("flat_key"),
-        "value_type",
+        F.col("kind").alias("value_type"),
         F.when(~is_number, F.col("text")).alias("text_value"),
         F.when(is_number, F.col("text").try_cast("double")).alias("number_value"),
     )

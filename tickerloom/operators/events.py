@@ -7,7 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.arrays import let
-from tickerloom.functions.json import as_string, is_object, item, member, members, parse_json
+from tickerloom.functions.json import (
+    as_string,
+    is_fragile,
+    is_object,
+    item,
+    member,
+    members,
+    parse_json,
+    shielded,
+    unshielded,
+)
 from tickerloom.functions.meta import meta_of, without
 from tickerloom.functions.text import is_blank
 from tickerloom.operators.rejects import accepted
@@ -98,10 +108,21 @@ def field(name: str, as_type: str = "string") -> Column:
     return member(F.col("event"), name, as_type).alias(name)
 
 
+def _with_link_as_url(event: Column) -> Column:
+    return F.map_concat(without(members(event), "link", "url"), meta_of({"url": _url_value(event)}))
+
+
 def normalized_event() -> Column:
     """The members of the ``event`` column, with ``link`` renamed to ``url``."""
-    event = F.col("event")
-    return F.map_concat(without(members(event), "link", "url"), meta_of({"url": _url_value(event)}))
+    return _with_link_as_url(F.col("event"))
+
+
+def event_json() -> Column:
+    """``normalized_event`` as JSON text in which every value equals that in the ``raw_line``."""
+    line = F.col("raw_line")
+    exact = let(parse_json(shielded(line)), lambda value: _with_link_as_url(F.coalesce(item(value, 1), value)))
+    needs_care = F.col("event").isNotNull() & is_fragile(line)
+    return F.when(needs_care, unshielded(F.to_json(exact))).otherwise(F.to_json(normalized_event()))
 
 
 def merge_feeds(**feeds: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json import as_integer, items, member, parse_json
+from tickerloom.functions.json import as_integer, is_fragile, items, member, parse_json, shielded, unshielded
 from tickerloom.operators.rows import compute_once
-from tickerloom.operators.skew import salted_join
+from tickerloom.operators.skew import join_listing
 
 ALL_SYMBOLS = "*"
 
@@ -19,11 +19,15 @@ def frame_articles(frames: DataFrame) -> DataFrame:
     """
     parsed = compute_once(frames, "_items", items(parse_json(F.col("raw_frame"))))
     is_broken = F.col("_items").isNull()
+    frame = F.col("raw_frame")
+    exact = F.transform(items(parse_json(shielded(frame))), lambda item: unshielded(F.to_json(item)))
+    exact = F.coalesce(F.when(is_fragile(frame), exact), F.array())
+    pairs = F.arrays_zip("_items", exact).cast("array<struct<_item:variant,_exact:string>>")
     rows = parsed.where(is_broken | (F.size("_items") > 0)).select(
-        "frame_id", F.when(is_broken, F.col("raw_frame")).alias("_broken"), "_items"
+        "frame_id", F.when(is_broken, frame).alias("_broken"), pairs.alias("_pairs")
     )
-    rows = rows.select("frame_id", "_broken", F.posexplode_outer("_items").alias("item_index", "_item"))
-    article = F.col("_item")
+    rows = rows.select("frame_id", "_broken", F.posexplode_outer("_pairs").alias("item_index", "_pair"))
+    article = F.col("_pair._item")
     article_id, symbols = as_integer(member(article, "id", "variant")), member(article, "symbols", "array<string>")
     return rows.select(
         "frame_id",
@@ -32,7 +36,7 @@ def frame_articles(frames: DataFrame) -> DataFrame:
         article_id.alias("id"),
         *[member(article, name).alias(name) for name in ("headline", "url", "updated_at")],
         symbols.alias("symbols"),
-        F.coalesce(F.to_json(article), "_broken").alias("line"),
+        F.coalesce("_pair._exact", F.to_json(article), "_broken").alias("line"),
         F.when(article.isNull(), "bad_frame").when(article_id.isNull(), "no_article").alias("reject_reason"),
     )
 
@@ -54,6 +58,6 @@ def deliveries(news: DataFrame, watchlists: DataFrame) -> DataFrame:
     """One row per watchlist and news row that it subscribes to, with how many of its tickers matched."""
     tickers = F.array_union(F.coalesce("symbols", F.array()), F.array(F.lit(ALL_SYMBOLS)))
     offers = news.select("seq", "id", "headline", F.explode(tickers).alias("ticker"))
-    matches = salted_join(offers, watchlists.select("list_id", "ticker").distinct(), ["ticker"])
+    matches = join_listing(offers, watchlists.select("list_id", "ticker").distinct(), ["ticker"])
     n_matched = F.count_if(F.col("ticker") != ALL_SYMBOLS).cast("int")
     return matches.groupBy("list_id", "seq", "id", "headline").agg(n_matched.alias("n_matched"))

@@ -78,7 +78,8 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **colum
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return _along_whole_keys(rows, keys, order, columns)
-    ordinary = _along_whole_keys(rows.where(~is_hot), keys, order, columns)
+    # Negated directly, a test against a table of hot keys would become a null-aware anti join.
+    ordinary = _along_whole_keys(rows.where(is_hot.cast("int") + 1 == 1), keys, order, columns)
     return ordinary.unionByName(_along_blocks(rows.where(is_hot), keys, order, columns))
 
 

@@ -5,33 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.session import shuffle_partitions
+from tickerloom.session import input_bytes, saved, shuffle_partitions
 
 # A key with more rows than this session setting is split over several tasks.
 HOT_KEY_ROWS = "spark.tickerloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 _SAMPLES_PER_HOT_KEY = 50
-_MOST_HOT_KEYS = 2_000
+# An input of fewer bytes than this for each row of a hot key is light enough for one task, and is not sampled.
+_BYTES_PER_HOT_ROW = 100
+# More hot keys than this are kept as a table instead of being written into the plan.
+_MOST_LISTED_KEYS = 2_000
 _MOST_BROADCAST_ROWS = 1_000_000
+_MOST_BROADCAST_BYTES = 32_000_000
 
 
-def _hot_key_parts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the hottest keys and the tasks that each would fill, from a sample of the key columns.
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _is_light(rows: DataFrame) -> bool:
+    return input_bytes(rows) < _BYTES_PER_HOT_ROW * _hot_key_rows(rows)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
+    """A condition for the rows of hot keys, and the tasks that the hottest would fill, from a sample of the keys.
 
     The answer only steers how work is divided. Results are the same whichever keys are found.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    if _is_light(rows):
+        return None, 1
+    limit, key = _hot_key_rows(rows), F.xxhash64(*keys)
     samples = min(_SAMPLES_PER_HOT_KEY, limit)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(samples / limit, seed=1)
-    hottest = sample.groupBy("key").count().where(F.col("count") > samples).orderBy(F.desc("count"))
-    return {key: -(-count // samples) for key, count in hottest.take(_MOST_HOT_KEYS)}
+    sample = rows.select(key.alias("key")).sample(samples / limit, seed=1)
+    hot = sample.groupBy("key").count().where(F.col("count") > samples)
+    counts = dict(hot.orderBy(F.desc("count")).take(_MOST_LISTED_KEYS + 1))
+    if not counts:
+        return None, 1
+    listed = list(counts) if len(counts) <= _MOST_LISTED_KEYS else saved(hot.select("key"))
+    return key.isin(listed), -(-max(counts.values()) // samples)
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot."""
-    hot = _hot_key_parts(rows, keys)
-    return F.xxhash64(*keys).isin(list(hot)) if hot else None
+    return _hot_keys(rows, keys)[0]
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,18 +56,26 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Only the lookup rows of hot keys are repeated. The key columns must have the same types on both sides.
     """
-    hot = _hot_key_parts(rows, keys)
-    if not hot:
+    is_hot, n_tasks = _hot_keys(rows, keys)
+    if is_hot is None:
         return rows.join(lookup, list(keys), how)
-    n_salts = min(max(hot.values()), 4 * shuffle_partitions(rows.sparkSession))
-    salts = F.when(F.xxhash64(*keys).isin(list(hot)), n_salts).otherwise(1)
+    salts = F.when(is_hot, min(n_tasks, 4 * shuffle_partitions(rows.sparkSession))).otherwise(1)
     # Any salt finds the same partners, but a retried task must choose the same one again.
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = lookup.withColumn("_salt", F.sequence(F.lit(0), salts - 1)).withColumn("_salt", F.explode("_salt"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_listing(rows: DataFrame, listing: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a directory or watchlist, which is broadcast if its measured size is small."""
+    if not _is_light(rows):
+        n_bytes = listing.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        if n_bytes <= _MOST_BROADCAST_BYTES:
+            return rows.join(F.broadcast(listing), list(keys), how)
+    return salted_join(rows, listing, keys, how)
+
+
 def join_numbers(rows: DataFrame, numbers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join to a saved table of a few numeric columns, which is broadcast if its count is small."""
     if numbers.count() > _MOST_BROADCAST_ROWS:

@@ -15,7 +15,7 @@ from tickerloom.functions.json import quoted
 from tickerloom.functions.text import decode_utf8
 from tickerloom.operators.events import field
 from tickerloom.operators.feeds import FILING_FIELDS
-from tickerloom.operators.skew import salted_join
+from tickerloom.operators.skew import join_listing, salted_join
 
 # Ownership forms, whose text names the issuer's ticker.
 INSIDER_FORMS = ("3", "4", "5")
@@ -33,7 +33,7 @@ def look_up_tickers(filings: DataFrame, directory: DataFrame, archive_url: str)
     An ownership form whose filer the directory lacks gets no outcome yet, but the ``url`` of its text.
     """
     numbered = filings.withColumn("cik_str", F.col("cik").try_cast("bigint"))
-    listed = salted_join(numbered, first_tickers(directory), ["cik_str"], "left")
+    listed = join_listing(numbered, first_tickers(directory), ["cik_str"], "left")
     outcome = (
         F.when(F.col("cik") == NO_CIK, "no_cik")
         .when(F.col("ticker").isNotNull(), "directory")

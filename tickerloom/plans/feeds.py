@@ -9,7 +9,7 @@ from tickerloom.functions.meta import select_meta
 from tickerloom.jobs import lines, news, polling, topics
 from tickerloom.jobs.page_index import PAGE_META_FIELDS
 from tickerloom.operators import monitoring
-from tickerloom.operators.events import accepted_events, decode_lines, normalized_event
+from tickerloom.operators.events import accepted_events, decode_lines, event_json
 from tickerloom.operators.news import frame_articles
 from tickerloom.operators.rejects import accepted
 from tickerloom.session import work_folder
@@ -33,7 +33,7 @@ def _both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of both feeds as an event with one URL member, or with the reason why it is none."""
-    decoded = decode_lines(_both_feeds(spark, data_dir)).withColumn("event", F.to_json(normalized_event()))
+    decoded = decode_lines(_both_feeds(spark, data_dir)).withColumn("event", event_json())
     return decoded.select("feed", "line_id", "envelope_key", "url", "reject_reason", "event")
 
 

@@ -19,8 +19,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON object that repeats a member name keeps the last value instead of counting as invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # With ICU, an executor's first use of lower() spends many seconds on building tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Rows carry whole pages and 6 KB vectors, so fewer of them make a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
@@ -99,6 +99,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * splits <= cores else scan
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of all that the rows are computed from, without running a job. Huge if it is unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle of this session feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
