@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerloom.session import shared_folder, work_folder
+from tickerloom.sources import store
 from tickerloom.sources.store import BatchTable, KeyedTable, publish, read_output
 
 CHUNKS = "article string, chunk int"
@@ -53,6 +54,19 @@ def test_writing_a_key_replaces_all_its_rows_also_across_compaction(spark, tmp_p
     assert _contents(reopened.lookup(wanted)) == [("b", None)]
 
 
+def test_a_lookup_reads_few_files_after_many_batches_and_pushes_its_keys_down(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(store, "_MERGE_FAN_IN", 3)
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value int", ["key"])
+    for batch in range(13):
+        table.write(spark.range(batch, batch + 2, numPartitions=1).selectExpr("id AS key", f"{batch} AS value"), batch)
+    assert _contents(table.read()) == [(key, min(key, 12)) for key in range(14)]
+    assert _contents(table.read(before=8)) == [(key, min(key, 7)) for key in range(9)]
+    found = table.lookup(spark.range(8, 10).toDF("key"), before=13)
+    assert _contents(found) == [(8, 8), (9, 9)] and len(found.inputFiles()) == 3
+    found.explain("formatted")
+    assert "In(key, [8,9])" in capsys.readouterr().out
+
+
 def test_a_table_is_not_reused_with_another_definition(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), CHUNKS, ["article"])
     with pytest.raises(ValueError, match="another schema or key"):

@@ -15,10 +15,10 @@ from tickerloom.operators.tickers import archive_line, fund_tickers, look_up_tic
 from tickerloom.session import cached, spread
 from tickerloom.sources.files import listing_rows, named_like, parse_listings
 from tickerloom.sources.quarantine import quarantine
-from tickerloom.sources.store import BatchTable, publish
+from tickerloom.sources.store import BatchTable, KeyedTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.sources.web import SINGLE_ATTEMPT, Web, fetch_and_store
-from tickerloom.streaming.dedupe import after_quiet_period, first_seen, unexpired
+from tickerloom.streaming.dedupe import after_quiet_period, unexpired
 from tickerloom.streaming.runner import DRAIN, StreamOptions, run_lines, start_stream, stream_table, wait_for
 
 ENTRY_ORDER = ["poll_id", "entry_index"]
@@ -74,19 +74,18 @@ def start_filing_stream(
 ) -> StreamingQuery:
     """Start handing ``deliver`` each batch's filings that were never seen before and got a ticker."""
     listed = read_table(spark, directory, schemas.DIRECTORY)
-
-    def handle(entries: DataFrame, batch_id: int) -> None:
-        quarantine(output, batch_id, _rejected_entries(entries))
-        outcomes = _record_outcomes(accepted(entries), listed, web, archive_url, output, batch_id)
+    seen = KeyedTable(spark, f"{output}/seen", "id string", ["id"])
+
+    def handle(snapshots: DataFrame, batch_id: int) -> None:
+        with cached(feed_entries(spread(snapshots))) as entries:
+            quarantine(output, batch_id, _rejected_entries(entries))
+            firsts = earliest(accepted(entries).drop("payload"), ["id"], ENTRY_ORDER)
+            with cached(firsts.join(seen.lookup(accepted(entries), before=batch_id), "id", "left_anti")) as new:
+                outcomes = _record_outcomes(new, listed, web, archive_url, output, batch_id)
+        seen.write(outcomes, batch_id)
         deliver(outcomes.dropna(subset="ticker"), batch_id)
 
-    # A reject is remembered by its place and not by an id, so it passes without claiming one.
-    place = F.concat_ws("-", F.lit(""), *ENTRY_ORDER)
-    identity = F.when(F.col("reject_reason").isNull(), F.col("id")).otherwise(place)
-    # A batch is often one file, and parsing its snapshots costs far more than dealing them out.
-    snapshots = stream_table(spark, polls, schemas.POLLS, options).repartition("poll_id")
-    entries = feed_entries(snapshots).withColumn("identity", identity)
-    return start_stream(first_seen(entries, ["identity"], ENTRY_ORDER), handle, output, options, "update")
+    return start_stream(stream_table(spark, polls, schemas.POLLS, options), handle, output, options)
 
 
 def _archive(spark: SparkSession, output: str) -> BatchTable:

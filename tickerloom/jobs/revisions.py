@@ -11,6 +11,7 @@ from tickerloom.functions.times import seconds_between
 from tickerloom.jobs.news import stream_news
 from tickerloom.operators.rejects import accepted, rejected, rejected_lines
 from tickerloom.operators.revisions import checked_version_lines, readable_versions, revision_history
+from tickerloom.operators.rows import time_span
 from tickerloom.operators.windows import (
     BURST_WINDOWS,
     REVISION_WINDOWS,
@@ -176,12 +177,18 @@ def track_sessions(
     options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Keep each article's editing sessions in ``<output>/sessions``. A late version can join two of them."""
-    sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS, ["id"])
+    sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS, ["id", "first_at"], live_column="n_versions")
 
     def merge(versions: DataFrame, batch_id: int) -> None:
         with cached(versions):
-            parts = session_parts(versions, gap_seconds).unionByName(sessions.lookup(versions, before=batch_id))
-            sessions.write(merge_sessions(parts, gap_seconds), batch_id)
+            start, end = time_span(versions, "updated_at", gap_seconds * 1_000_000)
+            in_reach = (F.col("last_at") >= start) & (F.col("first_at") <= end)
+            with cached(sessions.lookup(versions, batch_id, within=in_reach).dropna(subset="n_versions")) as near:
+                merged = merge_sessions(session_parts(versions, gap_seconds).unionByName(near), gap_seconds)
+                # An absorbed session is hidden by a row that keeps its times, so that it is in reach whenever it is.
+                absorbed = near.join(merged, sessions.key, "left_anti").select(*sessions.key, "last_at")
+                changed = merged.join(near, [*sessions.key, "n_versions"], "left_anti")
+                sessions.write(changed.unionByName(absorbed, allowMissingColumns=True), batch_id)
 
     run_stream(_stream_versions(spark, news, options, "headline"), merge, output, options)
     return sessions.read()

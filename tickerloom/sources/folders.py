@@ -1,7 +1,6 @@
 """The few file operations that Spark's readers and writers lack, done through the session's Hadoop file system."""
 
 import json
-import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,13 +27,18 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._path(self._root, name))
 
+    def matching(self, glob: str) -> list[str]:
+        """The full paths of the entries that match a glob relative to the folder, hidden ones included."""
+        found = self._files.globStatus(self._path(self._root, glob))
+        # Fetched as one string, because a call per entry would take seconds once a stream has run for a day.
+        listing = self._apache.commons.lang3.ArrayUtils.toString(self._apache.hadoop.fs.FileUtil.stat2Paths(found))
+        scheme = f"{self._files.getUri().getScheme()}:/"
+        return [scheme + path for path in f",{listing[1:-1]}".split(f",{scheme}")[1:]]
+
     def numbered(self, label: str) -> list[int]:
         """The numbers of the entries named ``label=N``, in rising order."""
-        found = self._files.globStatus(self._path(self._root, f"{label}=*"))
-        # Fetched as one string, because a call per folder would take seconds once a stream has run for a day.
-        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(found)
-        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
-        return sorted(int(number) for number in re.findall(rf"/{label}=(\d+)[,}}]", listing))
+        numbers = [path.rpartition("=")[2] for path in self.matching(f"{label}=*")]
+        return sorted(int(number) for number in numbers if number.isdigit())
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not taken yet."""

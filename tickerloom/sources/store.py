@@ -5,9 +5,11 @@ and a replayed batch finds its folder and writes nothing. No file is ever change
 checkpoints, this needs a file system that renames atomically.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -16,6 +18,11 @@ from tickerloom.operators.skew import narrowed_to, salted_join
 from tickerloom.sources.folders import Folder, staging_name
 
 _DEFINITION = "_table.json"
+# Every so many batches of a keyed table are merged into a run, every so many runs into a longer one, and so on.
+_MERGE_FAN_IN = 8
+# Up to so many wanted keys are written into a scan's filter, in lists short enough for Parquet to test one by one.
+_MOST_PUSHED_KEYS = 1_000
+_KEYS_PER_LIST = 10
 
 
 class BatchTable:
@@ -43,15 +50,23 @@ class BatchTable:
         """The committed batches. A stream passes its batch number, so that a replay sees the same past."""
         return [batch for batch in self._folder.numbered(self._LABEL) if before is None or batch < before]
 
+    def has(self, batch_id: int) -> bool:
+        """Whether that batch is committed."""
+        return self._folder.has(f"{self._LABEL}={batch_id}")
+
+    def next_batch(self) -> int:
+        """The number after the last committed batch."""
+        return max(self.batches(), default=-1) + 1
+
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Commit the rows as the given or the next batch, unless it exists, and return that batch as stored."""
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"The rows for {self.path} lack the columns {sorted(missing)}.")
         if batch_id is None:
-            batch_id = max(self.batches(), default=-1) + 1
-        elif self._folder.has(f"{self._LABEL}={batch_id + 1}"):
+            batch_id = self.next_batch()
+        elif self.has(batch_id + 1):
             raise ValueError(f"{self.path} is past batch {batch_id}. Was the stream's checkpoint removed?")
-        if not self._folder.has(f"{self._LABEL}={batch_id}"):
+        if not self.has(batch_id):
             staged = staging_name()
             writer = rows.to(self.schema).write.format(self._file_format)
             writer.save(f"{self.path}/{staged}", partitionBy=self._partition_by or None)
@@ -76,11 +91,31 @@ class BatchTable:
         return rows if with_batch else rows.drop(self._LABEL)
 
 
+def _run_length(batch_id: int) -> int:
+    """How many batches the run that ends with this one covers."""
+    length = 1
+    while (batch_id + 1) % (length * _MERGE_FAN_IN) == 0:
+        length *= _MERGE_FAN_IN
+    return length
+
+
+def _among(wanted: DataFrame, name: str) -> Column | None:
+    """A filter for the wanted values of a column by which Parquet skips row groups and pages, if they are few."""
+    values = [value for (value,) in wanted.select(name).dropna().distinct().take(_MOST_PUSHED_KEYS + 1)]
+    if len(values) > _MOST_PUSHED_KEYS:
+        return None
+    lists = [F.col(name).isin(values[at : at + _KEYS_PER_LIST]) for at in range(0, len(values), _KEYS_PER_LIST)]
+    return reduce(operator.or_, lists, F.lit(False))
+
+
 class KeyedTable(BatchTable):
     """A table where writing a key replaces all rows that earlier batches hold under that key.
 
     A key may own several rows, such as the chunks of an article. A row whose ``live_column`` is null records
     that the key now has none: it hides the older rows and is itself hidden from ``read``.
+
+    Batches are merged into runs sorted by key as they are written, so that a reader opens only logarithmically many
+    folders, at most 42 after a month of ten-second batches, and a lookup skips most of each.
     """
 
     def __init__(
@@ -96,6 +131,7 @@ class KeyedTable(BatchTable):
         self.key = list(key)
         self._live_column = live_column
         self._compacted = BatchTable(spark, f"{path}/_compacted", self.schema)
+        self._runs = BatchTable(spark, f"{path}/_runs", self.schema)
         definition = {"schema": self.schema.jsonValue(), "key": self.key, "live_column": live_column}
         if not self._folder.has(_DEFINITION):
             self._folder.write_json(_DEFINITION, definition)
@@ -114,28 +150,39 @@ class KeyedTable(BatchTable):
         schema = StructType.fromJson(saved["schema"])
         return cls(spark, path, schema, saved["key"], live_column=saved["live_column"])
 
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Commit the rows as the given or the next batch, and merge the run that it completes."""
+        batch_id = self.next_batch() if batch_id is None else batch_id
+        written, length = super().write(rows, batch_id), _run_length(batch_id)
+        if length > 1 and not self._runs.has(batch_id):
+            self._runs.write(self._merged(self._pieces(batch_id - length, batch_id + 1)), batch_id)
+        return written
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows of every key."""
-        rows = self._current(*self._layers(before))
+        rows = self._current(*self._layers(self._history(before)))
         return rows.where(F.col(self._live_column).isNotNull()) if self._live_column else rows
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows, hidden ones included, of the keys that occur in ``wanted``."""
-        if not self.batches(before):
+    def lookup(self, wanted: DataFrame, before: int | None = None, *, within: Column | None = None) -> DataFrame:
+        """The current rows, hidden ones included, whose key columns match those that ``wanted`` has.
+
+        ``within`` narrows the scan further. If a row meets it, so must every later row of its key.
+        """
+        if not (pieces := self._history(before)):
             return self._scan([])
-        keys, layers = wanted.select(self.key), self._layers(before)
+        keys, layers = wanted.select([name for name in self.key if name in wanted.columns]), self._layers(pieces)
         # Batches follow time, so a time in the key rules out most files unread.
-        for time in [name for name, kind in keys.dtypes if kind == "timestamp"]:
-            in_span = F.col(time).between(*time_span(keys, time))
-            layers = [layer.where(in_span) for layer in layers]
-        candidates = self._current(*[narrowed_to(layer, keys, self.key) for layer in layers])
-        return salted_join(candidates, keys.distinct(), self.key)
+        tests = [F.col(name).between(*time_span(keys, name)) for name, kind in keys.dtypes if kind == "timestamp"]
+        if (listed := _among(keys, self.key[0])) is None:
+            layers = [narrowed_to(layer, keys, keys.columns) for layer in layers]
+        test = reduce(operator.and_, [one for one in (*tests, listed, within) if one is not None], F.lit(True))
+        return salted_join(self._current(*[layer.where(test) for layer in layers]), keys.distinct(), keys.columns)
 
     def improvements(
         self, rows: DataFrame, order: Sequence[str], before: int | None = None, *, lowest_wins: bool = False
     ) -> DataFrame:
         """Of one row per key, those whose key is new or whose ``order`` columns beat the stored ones."""
-        if not self.batches(before):
+        if not self._history(before):
             return rows
         offered, held = F.struct(*order), F.col("_held")
         stored = self.lookup(rows, before).select(*self.key, offered.alias("_held")).distinct()
@@ -145,14 +192,39 @@ class KeyedTable(BatchTable):
     def compact(self) -> None:
         """Save the current rows, so that readers skip all batches so far. Safe while a stream is writing."""
         for newest in self.batches()[-1:]:
-            self._compacted.write(self._current(*self._layers(newest + 1)), newest)
-
-    def _layers(self, before: int | None) -> list[DataFrame]:
-        """The last compacted state or else the first batch, followed by the changes since, if any."""
-        batches, compacted = self.batches(before), self._compacted.batches(before)[-1:]
-        base = self._compacted._scan(compacted) if compacted else self._scan(batches[:1])
-        changes = [batch for batch in batches if batch > (compacted or batches)[0]]
-        return [base, self._scan(changes, with_batch=True)] if changes else [base]
+            self._compacted.write(self._merged(self._history(newest + 1)), newest)
+
+    def in_key_order(self, rows: DataFrame) -> DataFrame:
+        """The rows laid out so that each file and page holds a narrow range of keys."""
+        return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+
+    def _merged(self, pieces: list[tuple[BatchTable, int]]) -> DataFrame:
+        return self.in_key_order(self._current(*self._layers(pieces)))
+
+    def _pieces(self, after: int, before: int) -> list[tuple[BatchTable, int]]:
+        """The fewest runs and batches that cover the batches between two numbers, oldest first."""
+        pieces, batch_id = [], before - 1
+        while batch_id > after:
+            is_run = batch_id - _run_length(batch_id) >= after and self._runs.has(batch_id)
+            if is_run or self.has(batch_id):
+                pieces.append((self._runs if is_run else self, batch_id))
+            batch_id -= _run_length(batch_id) if is_run else 1
+        return pieces[::-1]
+
+    def _history(self, before: int | None) -> list[tuple[BatchTable, int]]:
+        before = self.next_batch() if before is None else before
+        compacted = self._compacted.batches(before)[-1:]
+        return [(self._compacted, last) for last in compacted] + self._pieces(max(compacted, default=-1), before)
+
+    def _layers(self, pieces: list[tuple[BatchTable, int]]) -> list[DataFrame]:
+        """The oldest piece, followed by the changes since, if any."""
+        if not pieces:
+            return [self._scan([])]
+        (oldest, first), later = pieces[0], {}
+        for table, batch_id in pieces[1:]:
+            later.setdefault(table, []).append(batch_id)
+        changes = [table._scan(batches, with_batch=True) for table, batches in later.items()]
+        return [oldest._scan([first]), reduce(DataFrame.union, changes)] if changes else [oldest._scan([first])]
 
     def _current(self, base: DataFrame, changes: DataFrame | None = None) -> DataFrame:
         if changes is None:
