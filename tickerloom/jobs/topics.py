@@ -13,7 +13,7 @@ from tickerloom.operators.rejects import accepted
 from tickerloom.operators.tickers import filing_json
 from tickerloom.session import cached
 from tickerloom.sources.store import BatchTable
-from tickerloom.sources.topics import Broker, decode_messages, encode_messages
+from tickerloom.sources.topics import PARTITIONS, Broker, decode_messages, encode_messages
 from tickerloom.sources.web import Web
 from tickerloom.streaming.runner import DRAIN, StreamOptions, run_stream, wait_for
 
@@ -32,20 +32,23 @@ def publish_topics(
     archive_url: str,
     news_topic: str = "news",
     filings_topic: str = "filings",
+    partitions: int = PARTITIONS,
     tickers: Sequence[str] = (ALL_SYMBOLS,),
     options: StreamOptions = DRAIN,
 ) -> None:
     """Publish articles keyed by their first symbol and unique filings keyed by their ticker.
 
     The two streams run side by side, each with its position and rejects in its own folder under ``output``.
+    ``partitions`` is how many each topic has, and so how many tasks can write to Kafka at once.
     """
 
     def send_news(articles: DataFrame, batch_id: int) -> None:
-        messages = encode_messages(articles, news_topic, ["frame_id", "item_index"], F.col("route_key"), F.col("line"))
+        origin = ["frame_id", "item_index"]
+        messages = encode_messages(articles, news_topic, origin, F.col("route_key"), F.col("line"), partitions)
         broker.send(news_topic, messages, batch_id)
 
     def send_filings(filings: DataFrame, batch_id: int) -> None:
-        messages = encode_messages(filings, filings_topic, ENTRY_ORDER, F.col("ticker"), filing_json())
+        messages = encode_messages(filings, filings_topic, ENTRY_ORDER, F.col("ticker"), filing_json(), partitions)
         broker.send(filings_topic, messages, batch_id)
 
     settings = {"web": web, "archive_url": archive_url, "options": options}

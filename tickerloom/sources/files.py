@@ -1,5 +1,11 @@
 """Folder trees, JSON Lines files and ticker listings."""
 
+from collections.abc import Iterator
+from itertools import count, takewhile
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,22 +14,42 @@ from tickerloom.functions.text import decode_utf8, is_blank
 from tickerloom.operators.ordered import along, sum_before
 from tickerloom.operators.rows import compute_once
 from tickerloom.operators.skew import join_numbers
-from tickerloom.session import checkpointed
+from tickerloom.session import checkpointed, saved
 from tickerloom.sources.folders import Folder
 
 
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        scheme, _, rest = path.partition(":")
+        files, name = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+        if (found := files.get_file_info(name)).is_file:
+            with files.open_input_file(name) as file:
+                yield pa.record_batch({"path": [path], "modificationTime": [found.mtime], "content": [file.read()]})
+
+
+def _hidden_paths(folder: Folder, pattern: str) -> list[str]:
+    levels = takewhile(lambda above: folder.matching(f"{above}*"), ("*/" * depth for depth in count()))
+    start, paths = len(folder.full_path()), (path for above in levels for path in folder.matching(above + pattern))
+    return [path for path in paths if any(map(_is_hidden, path[start:].split("/")))]
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.startswith("_")
+
+
 def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files at any depth whose name matches a glob, with paths relative to the folder.
 
-    As everywhere in Spark, files and folders whose name begins with a dot or an underscore count as hidden.
+    Spark's reader refuses names that begin with a dot or an underscore. Tasks read those through Arrow instead.
     """
+    root = Folder(spark, folder)
+    relative = F.substr("path", F.lit(len(root.full_path()) + 2))
     reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=pattern)
-    prefix = Folder(spark, folder).full_path()
-    return reader.load(folder).select(
-        F.substr("path", F.lit(len(prefix) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("body"),
-    )
+    files = reader.load(folder).drop("length").where(~relative.rlike(r"(?:\A|/)[._]"))
+    if hidden := _hidden_paths(root, pattern):
+        paths = spark.createDataFrame(pa.table({"path": hidden})).repartition(spark.sparkContext.defaultParallelism)
+        files = files.union(paths.mapInArrow(_read_files, "path string, modificationTime timestamp, content binary"))
+    return files.withColumn("path", relative).toDF("file_path", "modified_at", "body")
 
 
 def named_like(files: DataFrame, pattern: str) -> DataFrame:
@@ -49,39 +75,41 @@ def text_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def numbered(lines: DataFrame, *, per_file: bool = False) -> DataFrame:
-    """Give ``text_lines`` a ``position`` from 0, by file time, file name and place in the file.
+def numbered(lines: DataFrame) -> DataFrame:
+    """Give ``text_lines`` a ``line_no`` from 1 in their file, and a ``position`` from 0 by file time, name and that.
 
-    Lines are counted per file split and only those counts are put in order, so a large file is still read
-    by many tasks and its lines are never shuffled.
+    Lines are counted per file split and only those counts are put in order, so a large file is still read by many
+    tasks and its lines are never shuffled. The lines are saved first, because a second scan may split files otherwise.
     """
     split = F.xxhash64(F.spark_partition_id(), "file_name", "split_start")
-    rows = lines.withColumns({"_split": split, "_row": F.monotonically_increasing_id()})
-    order = ["written_at", "file_name", "split_start", "_split"]
+    rows = saved(lines.withColumns({"_split": split, "_row": F.monotonically_increasing_id()}))
+    order, earlier = ["written_at", "file_name", "split_start", "_split"], sum_before(F.col("lines"))
     splits = rows.groupBy(order).agg(F.min("_row").alias("first"), F.count("*").alias("lines"))
-    scoped = checkpointed(splits.withColumn("scope", F.col("file_name") if per_file else F.lit("")))
-    placed = along(scoped, ["scope"], order, earlier=sum_before(F.col("lines")))
-    shifts = placed.select("_split", (F.col("earlier") - F.col("first")).alias("_shift"))
-    position = (F.col("_row") + F.col("_shift")).alias("position")
-    return join_numbers(rows, shifts, ["_split"]).select(*lines.columns, position).drop("split_start")
+    in_file = Window.partitionBy("file_name").orderBy(order)
+    splits = checkpointed(splits.withColumns({"everything": F.lit(0), "through": F.sum("lines").over(in_file)}))
+    shifts = along(splits, ["everything"], order, earlier=earlier).selectExpr(
+        "_split", "through - lines + 1 - first AS _to_line_no", "earlier - first AS _to_position"
+    )
+    placed = join_numbers(rows, shifts, ["_split"])
+    numbers = [F.expr(f"_row + _to_{name} AS {name}") for name in ("line_no", "position")]
+    return placed.select(*lines.columns, *numbers).drop("split_start")
 
 
 def _checked_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
-    line_no = (F.col("position") + 1).alias("line_no")
-    return lines.where(~is_blank(line)).select("file_path", line_no, line, is_json(line).alias("is_json"))
+    return lines.where(~is_blank(line)).select("file_path", "line_no", line, is_json(line).alias("is_json"))
 
 
 def jsonl_from_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The non-blank lines of JSON Lines files of any size, numbered from 1 and marked as valid JSON or not."""
-    lines = numbered(text_lines(spark.read.text(paths, lineSep="\n")), per_file=True)
+    lines = numbered(text_lines(spark.read.text(paths, lineSep="\n")))
     return _checked_lines(lines.withColumnsRenamed({"file_name": "file_path", "raw_line": "line"}))
 
 
 def jsonl_from_blobs(files: DataFrame) -> DataFrame:
     """The same as ``jsonl_from_paths`` for files held as rows of ``file_path`` and ``body``."""
     pieces = F.posexplode(F.split(decode_utf8(F.col("body")), "\n")).alias("position", "line")
-    lines = files.select("file_path", pieces)
+    lines = files.select("file_path", pieces).withColumn("line_no", F.col("position") + 1)
     return _checked_lines(lines.withColumn("line", _without_carriage_return(F.col("line"))))
 
 

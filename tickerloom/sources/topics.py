@@ -23,7 +23,9 @@ _TRACED_MESSAGES = f"{MESSAGES}, origin_id bigint, origin_index int"
 _ORIGIN = ["origin_id", "origin_index"]
 
 
-def encode_messages(records: DataFrame, topic: str, origin: Sequence[str], key: Column, value: Column) -> DataFrame:
+def encode_messages(
+    records: DataFrame, topic: str, origin: Sequence[str], key: Column, value: Column, partitions: int = PARTITIONS
+) -> DataFrame:
     """Records as messages: the key as a JSON string, the JSON value, and a partition chosen by the key.
 
     ``origin`` names the arrival number and the place within it. Messages without a key are dealt out by those.
@@ -31,7 +33,7 @@ def encode_messages(records: DataFrame, topic: str, origin: Sequence[str], key:
     lot = F.when(key.isNull(), F.xxhash64(*origin)).otherwise(F.xxhash64(key))
     return records.select(
         F.lit(topic).alias("topic"),
-        F.pmod(lot, F.lit(PARTITIONS)).cast("int").alias("partition"),
+        F.pmod(lot, F.lit(partitions)).cast("int").alias("partition"),
         quoted(key).cast("binary").alias("key"),
         value.cast("binary").alias("value"),
         *[F.col(column).alias(name) for column, name in zip(origin, _ORIGIN)],

@@ -28,10 +28,14 @@ OUTCOMES = (
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How often a URL is tried, and how slow an answer may be and still count."""
+    """How often a URL is tried, and how slow an answer may be and still count.
+
+    Without ``timeout_ms`` any answer counts, but a live request is still given up after ``longest_wait_ms``.
+    """
 
     attempts: int
     timeout_ms: int | None
+    longest_wait_ms: int = 300_000
 
     def succeeded(self) -> Column:
         """Whether a recorded response is a success under this policy."""
@@ -107,7 +111,6 @@ class LiveWeb:
     tasks: int | None = None
     threads: int = 8
     pause_seconds: float = 1.0
-    longest_wait_ms: int = 300_000
     get: Callable[[str, str, float], tuple[int, str | None, bytes | None]] = http_get
 
     def fetch(self, urls: DataFrame, policy: FetchPolicy) -> DataFrame:
@@ -128,7 +131,7 @@ class LiveWeb:
         return urls.select("url").repartition(tasks, "url").mapInArrow(fetch_batches, schema)
 
     def _fetch_one(self, url: str, policy: FetchPolicy) -> dict:
-        timeout_seconds = (policy.timeout_ms or self.longest_wait_ms) / 1000
+        timeout_seconds = (policy.timeout_ms or policy.longest_wait_ms) / 1000
         outcome = {"url": url, "fetched": False}
         for attempt in range(policy.attempts):
             time.sleep(attempt * self.pause_seconds)
