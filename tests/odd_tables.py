@@ -6,6 +6,7 @@ Everything here is made up for the tests, including the deliberately corrupted t
 import json
 import math
 import random
+import struct
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
@@ -247,6 +248,29 @@ def _web_responses() -> list[dict]:
     return [{"response_id": n, "requested_at": _at(4000 * n)} | dict(zip(names, row)) for n, row in enumerate(rows)]
 
 
+def _file_responses() -> list[dict]:
+    def chunk(kind: bytes, data: bytes) -> bytes:
+        return struct.pack(">I", len(data)) + kind + data + b"\xaeB`\x82"
+
+    pages = [b"/MediaBox [0 0 612 792]", rb"BT 72 700 Td (Caf" + b"\xe9" + rb" \(A\\B\)) Tj ET", b"BT 72 680 Td ( ) Tj ET"]
+    pages += [b"/MediaBox [0 0 9 9]", b"/MediaBox [0 0 595 842]", b"BT 1 2 Td (Third) Tj ET"]
+    pdf = b"\n".join([b"%PDF-1.4", *pages, b"%%EOF\n"])
+    chunks = [(b"IHDR", struct.pack(">II", 264, 96)), (b"IDAT", b"\xff"), (b"tEXt", b"Comment\0Signed"), (b"IEND", b"")]
+    png = b"\x89PNG\r\n\x1a\n" + b"".join(chunk(*one) for one in chunks)
+    rows = [
+        ("f/report", None, 503, b"busy"),
+        ("f/report", "text/plain", 200, pdf),
+        ("f/sheet.pdf", "application/pdf", 200, png),
+        ("f/cut.pdf", "application/pdf", 200, pdf[:60]),
+        ("f/photo.JPG", None, 200, b"\xff\xd8\xff"),
+        ("f/blank.pdf", "application/pdf", 200, b"%PDF-1.4\n%%EOF"),
+        ("f/login.pdf", "text/html", 200, b"<html>"),
+        ("f/gone.png", "image/png", 404, png),
+    ]
+    names = ("url", "content_type", "status", "body")
+    return [{"response_id": n, "requested_at": START, "elapsed_ms": 1} | dict(zip(names, row)) for n, row in enumerate(rows)]
+
+
 def _vectors(seed: int, count: int) -> list[list[float]]:
     """Vectors of any length around a few topics."""
     topics, rng = np.random.default_rng(0).normal(size=(5, DIMENSIONS)), np.random.default_rng(seed)
@@ -333,6 +357,9 @@ def build() -> dict[str, list[dict]]:
         "watchlists": [dict(zip(("list_id", "ticker"), row)) for row in watchlists],
         "documents": [{"doc_id": n, "text": text} for n, text in enumerate(texts + texts[:1])],
     }
+    logged = tables["questions"] + tables["questions"][:2] * 5
+    tables["question_log"] = [row | {"query_id": n, "asked_at": _at(n)} for n, row in enumerate(logged)]
+    tables["file_responses"] = _file_responses()
     for rows in tables.values():
         rng.shuffle(rows)
     return tables

@@ -14,7 +14,7 @@ from tickerloom.jobs.filings import ingest_filings
 from tickerloom.jobs.lines import land_lines
 from tickerloom.jobs.news import ingest_news
 from tickerloom.jobs.news_index import index_news
-from tickerloom.jobs.page_index import index_folder
+from tickerloom.jobs.page_index import index_folder, index_pages_stream
 from tickerloom.jobs.revisions import find_revisions
 from tickerloom.operators.windows import REVISION_WINDOWS, Windows
 from tickerloom.plans.feeds import recorded_web
@@ -43,6 +43,29 @@ def test_paths_and_blobs_give_the_same_lines_even_from_a_split_file(spark, setti
     assert {row["file_path"].rpartition("/")[2] for row in from_paths} == {"a b+c.jsonl"}
 
 
+def test_no_line_is_lost_when_the_number_of_cores_changes(spark, settings, tmp_path):
+    for name in range(16):
+        _put(tmp_path / f"{name}.jsonl", [f"[{name}, {n}]" for n in range(1, 501)])
+    settings({"spark.sql.leafNodeDefaultParallelism": "4"})
+    lines = jsonl_from_paths(spark, str(tmp_path))
+    settings({"spark.sql.leafNodeDefaultParallelism": "8"})
+    found = sorted((*json.loads(row.line), row.line_no) for row in lines.collect())
+    assert found == [(name, n, n) for name in range(16) for n in range(1, 501)]
+
+
+def test_chunk_ids_of_text_input_do_not_depend_on_batch_sizes(spark, handmade, tmp_path):
+    for name in "ab":
+        _put(tmp_path / "in" / name, [json.dumps({"url": "https://Wire.example/2", "author": name})] * 2, ord(name))
+    chosen = {"web": recorded_web(spark, handmade.folder), "meta_fields": ["author"], "chunk_size": 2}
+    together, apart = (
+        index_pages_stream(spark, f"{tmp_path}/in", f"{tmp_path}/{n}", options=StreamOptions(None, n, "text"), **chosen)
+        for n in (2, 1)
+    )
+    assert_same_rows(chunks := rows_of(together, ["meta"]), rows_of(apart, ["meta"]), ignore=["line_id"])
+    assert len({chunk["id"] for chunk in chunks}) == len(chunks) == 8
+    assert {tuple(chunk["meta"].values()) for chunk in chunks} == {("a", "offline"), ("b", "offline")}
+
+
 def test_a_growing_folder_lands_once_and_in_order_however_old_a_new_file_is(spark, tmp_path):
     def land(run_no: int) -> list[tuple]:
         options = StreamOptions(max_files=2)
@@ -114,13 +137,13 @@ def test_indexing_a_folder_again_overwrites_changed_files(spark, tmp_path):
         store = index_folder(spark, f"{tmp_path}/notes", f"{tmp_path}/out")
         return sorted((row.file_path, row.content) for row in store.select("file_path", "content").collect())
 
-    nested = "a b/old.md/x.md"
-    for name, body in {nested: "1 2 3 4 5 6", "w.md": "also", "y.md": "kept", "z.MD": "no", "_hidden.md": "no"}.items():
+    nested, kept = "a b/old.md/x.md", [(name, "kept") for name in (".b.md", "_drafts/c %.md", "_index.md", "_x=1.md")]
+    for name, body in [(nested, "1 2 3 4 5 6"), ("w.md", "also"), ("z.MD", "no"), ("_old.md/no", "no"), *kept]:
         _put(tmp_path / "notes" / name, [body])
-    assert index() == [(nested, "1 2 3 4 5 "), (nested, "6"), ("w.md", "also"), ("y.md", "kept")]
+    assert index() == [*kept, (nested, "1 2 3 4 5 "), (nested, "6"), ("w.md", "also")]
     _put(tmp_path / "notes" / nested, ["short"])
     _put(tmp_path / "notes" / "w.md", [])
-    assert index() == [(nested, "short"), ("y.md", "kept")]
+    assert index() == [*kept, (nested, "short")]
 
 
 def test_a_mistyped_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):

@@ -80,7 +80,9 @@ def test_parsed_paragraphs_cover_their_pages_and_know_their_lines(spark, tables)
     files = {url: [page["text"] for page in pages] for url, pages in grouped(_pages(tables), "source_url").items()}
     parsed = grouped(rows_of(filings.partition_binary_files(spark, tables.folder), ["meta"]), "source_url")
     texts = {url: "".join(pages) for url, pages in files.items()}
-    assert parsed.keys() == {url for url, text in texts.items() if text.strip() and "\ufffd" not in text}
+    binary = {row["url"] for row in tables.rows("file_responses")}
+    assert {row["meta"]["filetype"] for url in binary for row in parsed.pop(url, [])} == {"application/pdf", "image/png"}
+    assert parsed.keys() == {url for url, text in texts.items() if text.strip()}
     for url, elements in parsed.items():
         elements.sort(key=lambda element: element["element_index"])
         assert " ".join(element["text"] for element in elements).split() == " ".join(files[url]).split()
@@ -89,6 +91,24 @@ def test_parsed_paragraphs_cover_their_pages_and_know_their_lines(spark, tables)
             assert "\n".join(page.split("\n")[span["first"] - 1 : span["last"]]) == element["text"]
 
 
+def test_pdfs_and_images_are_known_by_their_bytes_and_failures_are_quarantined(spark, handmade, tmp_path, monkeypatch):
+    monkeypatch.setattr(filings, "work_folder", lambda *_: str(tmp_path))
+    elements = rows_of(filings.partition_binary_files(spark, handmade.folder).where("source_url LIKE 'f/%'"), ["meta"])
+    assert sorted((row["source_url"], row["element_index"], row["text"], *row["meta"].values()) for row in elements) == [
+        ("f/report", 0, "Café (A\\B)", "application/pdf", 1, [612, 792], [72, 700]),
+        ("f/report", 1, "Third", "application/pdf", 3, [595, 842], [1, 2]),
+        ("f/sheet.pdf", 0, "Signed", "image/png", 1, [264, 96]),
+    ]
+    rejects = spark.read.parquet(f"{tmp_path}/rejects").where("payload LIKE 'f/%'")
+    assert {row.payload: row.reject_reason for row in rejects.collect()} == {
+        "f/cut.pdf": "parse_failed: the file is cut off",
+        "f/photo.JPG": "parse_failed: image/jpeg needs a parser that recognises characters",
+        "f/blank.pdf": "no_text",
+        "f/login.pdf": "unknown_type",
+        "f/gone.png": "no_body",
+    }
+
+
 def test_funds_get_the_share_classes_their_filings_name(spark, tables):
     texts = grouped(_pages(tables) + tables.rows("filing_elements"), "source_url")
     classes = {url: brute_force.share_classes([one["text"] for one in own]) for url, own in texts.items()}
@@ -156,8 +176,8 @@ def test_later_metadata_layers_win(spark, tables):
         for name, (layer, value) in winners.items():
             shown = {"text_value": value if isinstance(value, str) else None, "value_json": value}
             expected.append(pick(element, *ELEMENT_KEY) | {"meta_key": name, "layer": layer} | shown)
-    merged = filings.merge_meta(spark, tables.folder).where("value_json IS NOT NULL")
-    assert_same_rows(rows_of(merged, ["value_json"]), expected)
+    merged = rows_of(filings.merge_meta(spark, tables.folder))
+    assert_same_rows([row | {"value_json": json.loads(row["value_json"])} for row in merged], expected)
 
 
 def test_cheap_index_embeds_the_first_element_with_text(spark, tables):

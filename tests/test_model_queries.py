@@ -83,6 +83,13 @@ def test_answers_list_the_sources_of_their_hits(spark, tables):
         _assert_in_order(row["prompt"], [*parts, row["question"]])
         assert row["answer"]
 
+    rankings, good_enough = dict(brute_force.rankings(answerable, brute_force.record_directions(tables))), []
+    for row in rows:
+        scores = [rankings[row["query_id"]][key] for key in row["hit_ids"]]
+        assert scores == sorted(scores, reverse=True)
+        good_enough += [score >= list(rankings[row["query_id"]].values())[2] for score in scores]
+    assert np.mean(good_enough) >= 0.9
+
 
 def test_all_prompt_forms_hold_the_hits_and_the_question(spark, tables):
     records, hits, questions = brute_force.index(tables), brute_force.true_hits(tables), _worded(tables)

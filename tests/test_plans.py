@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tickerloom.jobs import answers
+from tickerloom.operators.retrieval import answerable
 from tickerloom.plans import documents, feeds, retrieval, revisions
+from tickerloom.sources.tables import load, locations
 
 
 @pytest.fixture
@@ -40,3 +43,13 @@ def test_approximate_search_prunes_cells_and_joins_nothing(plan_of):
     assert re.search(r"PartitionFilters: \[[^]]*cell", plan)
     assert "WindowGroupLimit" in plan
     assert not re.search("Join|Cartesian", plan)
+
+
+def test_exact_search_scores_without_the_texts(plan_of, monkeypatch):
+    def scoring(spark, folder):
+        asking = answerable(load(spark, folder, "questions"))
+        return answers.nearest_with_texts(spark, *locations(folder, "index_records"), asking)
+
+    monkeypatch.setattr(answers, "with_texts", lambda hits, _: hits)
+    plan = plan_of(scoring)
+    assert "MapInArrow" in plan and not re.search("content|meta", plan)

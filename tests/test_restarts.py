@@ -12,6 +12,8 @@ from tests.odd_tables import ARCHIVE
 from tests.support import Tables, assert_same_rows, rows_of, write_rows
 from tickerloom.jobs import (
     answers,
+    cell_index,
+    feed_index,
     filing_index,
     filings,
     lines,
@@ -84,7 +86,16 @@ def _messages(site: Site) -> DataFrame:
     return topics.consume_topics(site.spark, f"{site.folder}/consumer", broker=broker).drop("topic_offset")
 
 
+def _grown_cells(site: Site) -> DataFrame:
+    start, options = "2024-05-30T00:00:00Z", StreamOptions(max_files=site.max_files)
+    if not cell_index.open_cell_index(site.spark, site.output):
+        cell_index.build_cell_index(site.spark, site.tables.path("index_records"), site.output, before=start)
+    uploads = site.location("index_records")
+    return cell_index.grow_cell_index(site.spark, uploads, site.output, since=start, options=options).records
+
+
 NEED_ARRIVAL_ORDER = {
+    "service": lambda site: site.run(search_index.sync_search_service, "index_records").drop("request_id"),
     "polls": _polls,
     "revisions": _revisions_and_counts,
     "topics": _messages,
@@ -99,6 +110,8 @@ NEED_ARRIVAL_ORDER = {
     "alerts": lambda site: site.run(answers.alert_standing_questions, "index_records", "questions"),
 }
 TAKE_ANY_ORDER = {
+    "grown cells": _grown_cells,
+    "both feeds": lambda site: site.run(feed_index.index_all_feeds, "news_lines", "filing_lines", web=site.web),
     "merged sources": lambda site: site.run(lines.merge_sources, "news_lines", "filing_lines"),
     "news archive": lambda site: site.run(news.ingest_news, "news_frames"),
     "deliveries": lambda site: site.run(news.deliver_subscriptions, "news_versions", "watchlists"),
@@ -141,3 +154,18 @@ def test_batches_stops_and_crashes_change_nothing(spark, handmade, tmp_path, mon
         job(in_parts)
 
     assert_same_rows(rows_of(job(in_parts)), rows_of(job(at_once)))
+
+
+def test_the_watermark_emits_each_window_once_and_drops_stragglers_across_a_crash(spark, tmp_path, monkeypatch):
+    def send(*versions: tuple[int, str]) -> list[tuple]:
+        times = [(seq, f"2024-05-29T01:{time}Z") for seq, time in versions]
+        rows = [{"seq": seq, "id": 1, "created_at": at, "updated_at": at} for seq, at in times]
+        write_rows(tmp_path / "news" / f"{versions[0][0]}.parquet", "news_versions", rows)
+        closed = rows_of(revisions.close_windows(spark, f"{tmp_path}/news", f"{tmp_path}/out"))
+        return sorted((f"{row['window_start']:%M:%S}", row["n_versions"], row["last_seq"]) for row in closed)
+
+    assert send((1, "00:01"), (2, "00:05"), (3, "00:25")) == [("00:00", 2, 2)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        _crash_after_first_commit(patch)
+        send((4, "00:10"), (5, "00:30"))
+    assert send((6, "05:00")) == [("00:00", 2, 2), ("00:19", 2, 5)]

@@ -2,8 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests import brute_force
 from tests.support import Tables, assert_same_rows, grouped, rows_of
 from tickerloom.operators import cells, similarity
 from tickerloom.operators.retrieval import nearest, nearest_in_cells, related_records
@@ -70,12 +70,31 @@ def test_scaled_copies_leave_no_cell_empty(spark, n_directions, n_expected):
     assert sizes == {row["cell"]: row["size"] for row in rows_of(centres)}
 
 
-def test_a_large_input_warms_up_on_a_sample_but_averages_all_records(spark):
-    vectors = np.random.default_rng(2).normal(size=(21_000, 2)) + np.tile([[6, 0], [0, 6]], (10_500, 1))
-    _, centres = _with_cells(_records(spark, vectors), 2)
-    sums = [similarity.unit_rows(vectors[side::2]).sum(axis=0) for side in (0, 1)]
-    means = sorted(brute_force.direction(total).tolist() for total in sums)
-    assert np.allclose(sorted(row["vector"] for row in rows_of(centres)), means, atol=1e-4)
+def test_many_copies_of_each_record_give_the_same_centres_as_one(spark):
+    few = _records(spark, np.random.default_rng(2).normal(size=(100, 3)))
+    many = few.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(400)))).drop("copy")
+    centres = [rows_of(_with_cells(records, 3)[1]) for records in (few, many)]
+    assert_same_rows(centres[1], [row | {"size": 400 * row["size"]} for row in centres[0]])
+
+
+def test_limits_of_learning_are_errors(spark, monkeypatch):
+    records = _records(spark, np.random.default_rng(2).normal(size=(30, 4)))
+    monkeypatch.setattr(cells, "MOST_CENTRE_BYTES", 4 * 4 * 5)
+    with pytest.raises(ValueError, match="fewer cells"):
+        cells.learn_cells(records, 6)
+    monkeypatch.setattr(cells, "_MOST_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        cells.learn_cells(records, 5)
+
+
+def test_a_task_emits_at_most_k_hits_per_question(spark, settings, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(60, 8))
+    questions = spark.createDataFrame(enumerate(vectors[:9].tolist()), "query_id bigint, vector array<float>")
+    expected = rows_of(nearest(questions, _records(spark, vectors)))
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    monkeypatch.setattr(similarity, "_HITS_BETWEEN_MERGES", 10)
+    monkeypatch.setattr(similarity, "top", lambda hits, *_: hits)
+    assert_same_rows(rows_of(nearest(questions, _records(spark, vectors).coalesce(1))), expected, ignore=["hit_rank"])
 
 
 def test_records_of_a_dominant_source_still_find_three_others(spark):

@@ -13,6 +13,7 @@ from tickerloom import schemas
 from tickerloom.jobs import (
     answers,
     cell_index,
+    feed_index,
     filing_index,
     filings,
     lines,
@@ -76,17 +77,21 @@ COMMANDS = (
     page_index.index_folder,
     filing_index.index_filings,
     filing_index.index_parsed_filings,
+    feed_index.index_all_feeds,
     search_index.validate_uploads,
     search_index.load_index,
     search_index.load_index_strictly,
     search_index.upload_index,
+    search_index.sync_search_service,
     search_index.compact_index,
     search_index.expire_index,
     search_index.embed_anew,
     cell_index.build_cell_index,
+    cell_index.grow_cell_index,
     answers.embed_questions,
     answers.answer_chat,
     answers.answer_with_sources,
+    answers.switch_model,
     answers.write_reports,
     answers.alert_standing_questions,
     symbols.track_symbol_activity,

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from tickerloom import schemas
 from tickerloom.jobs.cell_index import build_cell_index, open_cell_index
 from tickerloom.jobs.page_index import index_pages_batch
-from tickerloom.jobs.search_index import read_index
+from tickerloom.jobs.search_index import embed_anew, read_index, with_texts
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, Embedder, embedding
 from tickerloom.models.generation import REPEATABLE, Generator, Sampling, quote_sources, with_answers
 from tickerloom.operators import prompts
 from tickerloom.operators.index import searchable, valid_uploads
 from tickerloom.operators.retrieval import ALERT_SCORE, HITS, answerable, first_matches, nearest, nearest_in_cells
 from tickerloom.operators.similarity import Search, find_hits
-from tickerloom.session import cached
+from tickerloom.session import cached, saved
+from tickerloom.sources.model_tags import ModelTag, model_of, require_same_model, tag_model
 from tickerloom.sources.store import KeyedTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.sources.web import Web
@@ -26,10 +27,35 @@ def embed_questions(
     spark: SparkSession, questions: str, output: str, *, embedder: Embedder = OFFLINE_EMBEDDER
 ) -> DataFrame:
     """Write the questions to ``<output>/questions`` with the vectors that the given model makes of their text."""
+    tag_model(spark, f"{output}/questions", embedder)
     asked = read_table(spark, questions, schemas.QUESTIONS)
     return publish(asked.withColumn("vector", embedding("question", embedder)), f"{output}/questions")
 
 
+def questions_for(
+    spark: SparkSession, index: str, questions: str, embedder: Embedder | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """All questions, and those whose vector can search the index. An ``embedder`` makes vectors of their text.
+
+    It is an error if the questions' model or vector size is not that of the index.
+    """
+    asked, held = read_table(spark, questions, schemas.QUESTIONS), model_of(spark, index)
+    model = embedder or model_of(spark, questions)
+    if model:
+        require_same_model(held or ModelTag(), model, index)
+    elif held and not asked.isEmpty() and asked.where(F.size("vector") == held.dimensions).isEmpty():
+        raise ValueError(f"No question has a vector of {held.dimensions} values, as {index} does. Pass its embedder.")
+    if embedder:
+        asked = saved(asked.withColumn("vector", embedding("question", embedder)))
+    return asked, answerable(asked, (held or ModelTag()).dimensions)
+
+
+def nearest_with_texts(spark: SparkSession, index: str, asking: DataFrame, k: int = HITS) -> DataFrame:
+    """Each question's ``k`` nearest records of a stored index, by exhaustive search, with ``content`` and ``meta``."""
+    hits = nearest(asking, searchable(read_index(spark, index, ["seq", "vector"])), k)
+    return with_texts(hits, read_table(spark, index, schemas.UPLOADS))
+
+
 def answer_prompts(
     prompted: DataFrame, output: str, *, generator: Generator = quote_sources, sampling: Sampling = REPEATABLE
 ) -> DataFrame:
@@ -45,22 +71,45 @@ def answer_chat(
     output: str,
     *,
     k: int = HITS,
+    embedder: Embedder | None = None,
     generator: Generator = quote_sources,
     sampling: Sampling = REPEATABLE,
 ) -> DataFrame:
-    """Have a chat model answer each question from its ``k`` nearest records, into ``<output>/answers``."""
-    asked = prompts.with_wording(read_table(spark, questions, schemas.QUESTIONS))
-    records = searchable(read_index(spark, index, ["content", "meta", "vector"]))
-    chats = prompts.gather_hits(asked, nearest(answerable(asked), records, k)).select(
+    """Have a chat model answer each question from its ``k`` nearest records, into ``<output>/answers``.
+
+    With the index's ``embedder``, the questions need only their text.
+    """
+    asked, asking = map(prompts.with_wording, questions_for(spark, index, questions, embedder))
+    chats = prompts.gather_hits(asked, nearest_with_texts(spark, index, asking, k)).select(
         "query_id",
         "question",
         F.col("hits.id").alias("hit_ids"),
+        F.col("hits.score").alias("scores"),
         prompts.plain_context().alias("context"),
         prompts.chat_messages().alias("messages"),
     )
     return publish(with_answers(chats, F.col("messages"), generator, sampling), f"{output}/answers")
 
 
+def switch_model(
+    spark: SparkSession,
+    index: str,
+    questions: str,
+    output: str,
+    *,
+    embedder: Embedder,
+    k: int = HITS,
+    generator: Generator = quote_sources,
+) -> DataFrame:
+    """Embed an index with another model into ``<output>/index``, and answer questions from that by their text alone.
+
+    The old index stays as it is, so it can serve until the new answers in ``<output>/answers`` have been judged.
+    """
+    embed_anew(spark, index, output, embedder=embedder)
+    chats = answer_chat(spark, f"{output}/index", questions, output, k=k, embedder=embedder, generator=generator)
+    return chats.withColumn("n_dims", F.lit(model_of(spark, f"{output}/index").dimensions))
+
+
 def answer_with_sources(
     spark: SparkSession,
     index: str,
@@ -68,6 +117,7 @@ def answer_with_sources(
     output: str,
     *,
     k: int = HITS,
+    embedder: Embedder | None = None,
     generator: Generator = quote_sources,
     sampling: Sampling = REPEATABLE,
 ) -> DataFrame:
@@ -75,9 +125,10 @@ def answer_with_sources(
 
     ``index`` is best the output of ``build_cell_index``. For any other index, one is built in ``<output>/cells``.
     """
+    asked, asking = map(prompts.with_wording, questions_for(spark, index, questions, embedder))
     cells = open_cell_index(spark, index) or build_cell_index(spark, index, f"{output}/cells")
-    asked = prompts.with_wording(read_table(spark, questions, schemas.QUESTIONS))
-    hits = nearest_in_cells(answerable(asked), cells.records.drop("seq", "score"), cells.centres, k)
+    vectors = cells.records.select("id", "seq", "cell", "vector")
+    hits = with_texts(nearest_in_cells(asking, vectors, cells.centres, k), cells.records)
     prompted = prompts.gather_hits(asked, hits).select(
         "query_id",
         "question",
@@ -104,9 +155,11 @@ def write_reports(
 ) -> DataFrame:
     """Index the pages that a news archive links to, then write a report per question to ``<output>/answers``."""
     store = index_pages_batch(spark, archive, output, web=web, embedder=embedder, line_format=line_format)
-    chunks = searchable(store.select("url", "chunk_index", "content", "meta", "vector"))
+    chunks = store.withColumnRenamed("line_id", "seq")
     asked = answerable(embed_questions(spark, questions, output, embedder=embedder), embedder.dimensions)
-    hits = find_hits(asked.select("query_id", "vector"), chunks, Search(k, ties=["url", "chunk_index"]))
+    vectors = searchable(chunks.select("id", "seq", "url", "chunk_index", "vector"))
+    hits = find_hits(asked.select("query_id", "vector"), vectors, Search(k, ties=["url", "chunk_index"]))
+    hits = with_texts(hits, chunks)
     grounded = prompts.gather_hits(asked, hits).where(F.size("hits") > 0)
     return answer_prompts(grounded.withColumn("prompt", prompts.report_prompt()), output, generator=generator)
 
@@ -118,14 +171,16 @@ def alert_standing_questions(
     output: str,
     *,
     min_score: float = ALERT_SCORE,
+    embedder: Embedder | None = None,
     options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Append to ``<output>/alerts`` when an upload matches an earlier question, once per question and id."""
-    alerts = KeyedTable(spark, f"{output}/alerts", ALERTS, ["query_id", "id"])
+    alerts = KeyedTable(spark, f"{output}/alerts", ALERTS, ["id", "query_id"])
+    dimensions = (model_of(spark, uploads) or ModelTag()).dimensions
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        standing = answerable(read_table(spark, questions, schemas.QUESTIONS))
-        with cached(first_matches(standing, valid_uploads(batch), min_score)) as matches:
+        _, standing = questions_for(spark, uploads, questions, embedder)
+        with cached(first_matches(standing, valid_uploads(batch, dimensions), min_score)) as matches:
             alerts.write(matches.join(alerts.lookup(matches, before=batch_id), alerts.key, "left_anti"), batch_id)
 
     run_stream(stream_table(spark, uploads, schemas.UPLOADS, options).drop("content", "meta"), alert, output, options)

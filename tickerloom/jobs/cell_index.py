@@ -1,17 +1,31 @@
-"""The index laid out by cells of similar vectors, for approximate search."""
+"""The index laid out by cells of similar vectors, for approximate search.
+
+A build writes the centres and the records by cell. Later uploads go to a keyed table of changes that belongs to that
+build. Building again, which is worthwhile once the changes are many, starts without any.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerloom import schemas
+from tickerloom.functions.vectors import has_direction
 from tickerloom.jobs.search_index import read_index
-from tickerloom.operators.cells import CENTRES, assign_cells, centre_rows, learn_cells
-from tickerloom.operators.index import searchable
+from tickerloom.operators.cells import CENTRES, Cells, assign_cells, centre_rows, fixed_cells, learn_cells
+from tickerloom.operators.index import checked_uploads, current_records, searchable, valid_uploads
+from tickerloom.operators.rejects import accepted, rejected
 from tickerloom.session import cached
-from tickerloom.sources.store import BatchTable
+from tickerloom.sources.model_tags import ModelTag, model_of, tag_model
+from tickerloom.sources.quarantine import quarantine
+from tickerloom.sources.store import BatchTable, KeyedTable
+from tickerloom.sources.tables import read_table
+from tickerloom.streaming.runner import DRAIN, StreamOptions, run_stream, stream_table
 
 CELL_RECORDS = "id string, seq bigint, content string, meta string, vector array<float>, score double, cell int"
 
+_FIELDS = ["seq", "content", "meta", "vector"]
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -26,18 +40,74 @@ def _tables(spark: SparkSession, location: str) -> tuple[BatchTable, BatchTable]
     return records, BatchTable(spark, f"{location}/centres", CENTRES)
 
 
+def _growth(location: str, build: int) -> str:
+    return f"{location}/growth/build={build}"
+
+
+def _placed(records: DataFrame, cells: Cells) -> DataFrame:
+    """The records in their cells. One with a zero vector has none, but is kept because it outranks older uploads."""
+    unsearchable = records.where(~has_direction(F.col("vector"))).select("id", "seq")
+    return assign_cells(searchable(records), cells).unionByName(unsearchable, allowMissingColumns=True)
+
+
 def open_cell_index(spark: SparkSession, location: str) -> CellIndex | None:
-    """The newest complete cell index that was built at the location, if any."""
+    """The newest complete cell index that was built at the location, if any, with all that it has grown by."""
     records, centres = _tables(spark, location)
-    built = centres.batches()
-    return CellIndex(*[table.read_last(before=built[-1] + 1) for table in (records, centres)]) if built else None
+    if (build := centres.next_batch() - 1) < 0:
+        return None
+    current = records.read_last(before=build + 1)
+    if KeyedTable.exists(spark, changes := f"{_growth(location, build)}/changes"):
+        changed = KeyedTable.open(spark, changes).read()
+        current = current.join(changed, "id", "left_anti").unionByName(changed)
+    return CellIndex(current.dropna(subset="cell"), centres.read_last(before=build + 1))
 
 
-def build_cell_index(spark: SparkSession, index: str, output: str, *, n_cells: int | None = None) -> CellIndex:
-    """Learn the cells of an index, and write ``<output>/records`` by cell and ``<output>/centres``."""
+def build_cell_index(
+    spark: SparkSession, index: str, output: str, *, n_cells: int | None = None, before: str | None = None
+) -> CellIndex:
+    """Learn the cells of an index, and write ``<output>/records`` by cell and ``<output>/centres``.
+
+    Given ``before``, a time such as ``2024-05-29T00:00:00Z``, only the earlier uploads of a log count.
+    """
+    tag_model(spark, output, model := model_of(spark, index))
+    if before is None:
+        held = read_index(spark, index, _FIELDS)
+    else:
+        early = read_table(spark, index, schemas.UPLOADS).where(F.col("uploaded_at") < F.to_timestamp(F.lit(before)))
+        held = current_records(valid_uploads(early, (model or ModelTag()).dimensions).select("id", *_FIELDS))
     records, centres = _tables(spark, output)
-    with cached(searchable(read_index(spark, index, ["seq", "content", "meta", "vector"]))) as found:
-        cells = learn_cells(found, n_cells)
-        stored = records.write(assign_cells(found, cells).hint("rebalance", "cell"))
+    with cached(held):
+        cells = learn_cells(searchable(held), n_cells)
+        stored = records.write(_placed(held, cells).hint("rebalance", "cell"))
     # The centres come last and under the same number, so a build that stops midway is never opened.
-    return CellIndex(stored, centres.write(centre_rows(spark, cells), records.batches()[-1]))
+    return CellIndex(stored.dropna(subset="cell"), centres.write(centre_rows(spark, cells), records.next_batch() - 1))
+
+
+def grow_cell_index(
+    spark: SparkSession, uploads: str, index: str, *, since: str | None = None, options: StreamOptions = DRAIN
+) -> CellIndex:
+    """Add, move and remove the records of a cell index as uploads arrive, without moving its centres.
+
+    Given ``since``, earlier uploads are taken to be in the index already. Search sees each batch once it is committed.
+    """
+    records, centres = _tables(spark, index)
+    if (build := centres.next_batch() - 1) < 0:
+        raise FileNotFoundError(f"No cell index was built at {index}.")
+    output, dimensions = _growth(index, build), (model_of(spark, index) or ModelTag()).dimensions
+    cells = fixed_cells(centres.read_last(before=build + 1))
+    changes = KeyedTable(spark, f"{output}/changes", CELL_RECORDS, ["id"])
+    # The built records lie by cell, so their versions are copied once into a table that can be searched by id.
+    built = KeyedTable(spark, f"{output}/built", "id string, seq bigint", ["id"])
+    built.write(built.in_key_order(records.read_last(before=build + 1).select("id", "seq")), 0)
+
+    def grow(batch: DataFrame, batch_id: int) -> None:
+        with cached(checked_uploads(batch, dimensions)) as checked:
+            quarantine(output, batch_id, rejected(checked, "uploads", "id", "seq"))
+            offered = current_records(accepted(checked).select("id", *_FIELDS))
+            with cached(changes.improvements(built.improvements(offered, ["seq"]), ["seq"], batch_id)) as newer:
+                changes.write(_placed(newer, cells).sortWithinPartitions("cell"), batch_id)
+
+    stream = stream_table(spark, uploads, schemas.UPLOADS, options)
+    is_new = F.lit(True) if since is None else F.col("uploaded_at") >= F.to_timestamp(F.lit(since))
+    run_stream(stream.where(is_new), grow, output, options)
+    return open_cell_index(spark, index)

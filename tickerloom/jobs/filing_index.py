@@ -1,5 +1,7 @@
 """From filings to embedded records of the search index."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tickerloom.functions.json import as_integer
 from tickerloom.functions.meta import flat_meta, merge_meta, meta_of
 from tickerloom.functions.text import clean, stable_id
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, Embedder, embedding
-from tickerloom.models.parsing import Parser, parse_paragraphs, parsed_elements
+from tickerloom.models.parsing import Parser, embedded_text, parsed_elements
 from tickerloom.operators.elements import (
     ELEMENT_KEY,
+    EVENT_META_FIELDS,
     element_meta,
     event_meta,
     has_body,
@@ -24,7 +27,8 @@ from tickerloom.operators.index import upload_fault
 from tickerloom.operators.rejects import accepted, also_reject, failed_fetches, rejected, rejected_lines
 from tickerloom.operators.rows import latest
 from tickerloom.operators.skew import salted_join
-from tickerloom.session import cached, checkpointed, spread
+from tickerloom.session import cached, checkpointed
+from tickerloom.sources.model_tags import tag_model
 from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import KeyedTable, publish
 from tickerloom.sources.tables import read_table
@@ -41,7 +45,7 @@ PARSED_DOCUMENTS = (
 )
 
 
-def _described(filings: DataFrame, embedder: Embedder) -> DataFrame:
+def described_filings(filings: DataFrame, embedder: Embedder, meta_fields: Sequence[str]) -> DataFrame:
     """Replace each filing's ``event`` by what all its records share, the flattened metadata included."""
     added = {"model": F.lit(embedder.name), "ticker": F.col("ticker"), "source_url": text_address(F.col("url"))}
     shared = {
@@ -49,24 +53,37 @@ def _described(filings: DataFrame, embedder: Embedder) -> DataFrame:
         "title": field("title"),
         "form_type": field("form_type"),
         "event_symbol": field("symbol"),
-        "meta": F.to_json(merge_meta(event_meta(), meta_of(added))),
+        "meta": F.to_json(merge_meta(event_meta(meta_fields), meta_of(added))),
     }
     return filings.withColumns(shared).withColumn("meta", flat_meta(F.col("meta"))).drop("event")
 
 
-def _page_records(texts: DataFrame, embedder: Embedder) -> DataFrame:
-    """The index records of fetched filings. Invalid ones, and the row of a filing without text, have no id."""
-    has_page = F.col("element_index").isNotNull()
-    page_meta = meta_of({"symbol": F.col("symbol"), "page_number": F.col("element_index") + 1})
-    pages = tagged_pages(texts).withColumn("content", clean(F.col("text"), "alnum"))
-    records = pages.withColumns(
+def fetch_texts(filings: DataFrame, web: Web, output: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The described filings whose ``body`` could be fetched, and the outcomes of all fetches."""
+    addresses = filings.select(F.col("source_url").alias("url"))
+    outcomes = fetch_and_store(addresses, web, SINGLE_ATTEMPT, f"{output}/fetched", batch_id)
+    bodies = outcomes.where("fetched").select(F.col("url").alias("source_url"), "body")
+    # Bodies compress so well that their size on disk would invite a broadcast.
+    return bodies.hint("merge").join(filings, "source_url"), outcomes
+
+
+def cleaned_pages(texts: DataFrame, chunk_size: int, cleaning: str) -> DataFrame:
+    """The ``content``, ``symbol`` and flat ``meta`` of every ``chunk_size`` pages, or one row without content."""
+    page_meta = meta_of({"symbol": F.col("symbol"), "page_number": F.col("element_index") * chunk_size + 1})
+    return tagged_pages(texts, chunk_size).withColumns(
         {
+            "content": clean(F.col("text"), cleaning),
             "symbol": F.coalesce("symbol", "event_symbol"),
-            "id": stable_id("url", "element_index"),
             "meta": F.to_json(merge_meta(F.col("meta"), page_meta)),
-            "vector": F.when(has_page, embedding("content", embedder)),
         }
     )
+
+
+def _page_records(pages: DataFrame, embedder: Embedder) -> DataFrame:
+    """The index records of cleaned pages. Invalid ones, and the row of a filing without text, have no id."""
+    has_page = F.col("element_index").isNotNull()
+    vector = F.when(has_page, embedding("content", embedder))
+    records = pages.withColumns({"id": stable_id("url", "element_index"), "vector": vector})
     reason = F.when(has_page, upload_fault(embedder.dimensions)).otherwise("no_text")
     checked = records.withColumn("reject_reason", reason)
     return checked.withColumn("id", F.when(F.col("reject_reason").isNull(), F.col("id")))
@@ -78,10 +95,17 @@ def index_filings(
     output: str,
     *,
     web: Web,
+    chunk_size: int = 1,
+    cleaning: str = "alnum",
+    meta_fields: Sequence[str] = EVENT_META_FIELDS,
     embedder: Embedder = OFFLINE_EMBEDDER,
     options: StreamOptions = BOUNDED,
 ) -> DataFrame:
-    """Keep one record per page of each arriving filing's text in ``<output>/index``."""
+    """Keep one record per ``chunk_size`` pages of each arriving filing's text in ``<output>/index``.
+
+    The default ``cleaning`` keeps only letters and digits; ``"markup"`` keeps amounts such as $1.25.
+    """
+    tag_model(spark, f"{output}/index", embedder)
     index = KeyedTable(spark, f"{output}/index", f"{FILING_RECORDS}, reject_reason string", ["url"], live_column="id")
     renamed = {"line_id": "seq", "written_at": "uploaded_at", "envelope_key": "ticker"}
 
@@ -89,11 +113,9 @@ def index_filings(
         with cached(also_reject(decode_lines(batch), F.col("url").isNull(), "no_url")) as checked:
             events = accepted(checked).select("url", "event", *renamed).withColumnsRenamed(renamed)
             changed = index.improvements(latest(events, ["url"], ["seq"]), ["seq"], before=batch_id)
-            with cached(_described(changed, embedder)) as filings:
-                addresses = filings.select(F.col("source_url").alias("url"))
-                outcomes = fetch_and_store(addresses, web, SINGLE_ATTEMPT, f"{output}/fetched", batch_id)
-                bodies = spread(outcomes.where("fetched").select(F.col("url").alias("source_url"), "body"))
-                written = index.write(_page_records(bodies.join(filings, "source_url"), embedder), batch_id)
+            with cached(described_filings(changed, embedder, meta_fields)) as filings:
+                texts, outcomes = fetch_texts(filings, web, output, batch_id)
+                written = index.write(_page_records(cleaned_pages(texts, chunk_size, cleaning), embedder), batch_id)
             unindexed = rejected(written, "index", "url", "seq", "element_index")
             quarantine(output, batch_id, rejected_lines(checked, "filings"), failed_fetches(outcomes), unindexed)
 
@@ -111,13 +133,14 @@ def reconcile(archive: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def index_parsed_filings(
-    spark: SparkSession, elements: str, output: str, *, embedder: Embedder = OFFLINE_EMBEDDER
+    spark: SparkSession, elements: str, output: str, *, cleaning: str = "markup", embedder: Embedder = OFFLINE_EMBEDDER
 ) -> DataFrame:
     """Put the elements that a parsing service returned, cleaned and embedded, in ``<output>/documents``."""
+    tag_model(spark, f"{output}/documents", embedder)
     documents = KeyedTable(spark, f"{output}/documents", PARSED_DOCUMENTS, ["id"])
     tagged = propagate_symbols(read_table(spark, elements, schemas.ELEMENTS))
     members = merge_meta(element_meta(), meta_of({"symbol": F.col("symbol")}))
-    cleaned = tagged.withColumns({"content": clean(F.col("text"), "markup"), "members": members})
+    cleaned = tagged.withColumns({"content": clean(F.col("text"), cleaning), "members": members})
     columns = {
         "page_number": as_integer(F.col("members")["page_number"]).try_cast("int"),
         "id": stable_id(*ELEMENT_KEY),
@@ -135,7 +158,7 @@ def split_pages(outcomes: DataFrame, output: str) -> DataFrame:
         return publish(page_elements(outcomes), f"{output}/elements")
 
 
-def parse_files(outcomes: DataFrame, output: str, *, parser: Parser = parse_paragraphs) -> DataFrame:
+def parse_files(outcomes: DataFrame, output: str, *, parser: Parser = embedded_text) -> DataFrame:
     """Parse fetched files into ``<output>/elements``, the input of ``index_parsed_filings``, skipping failures."""
     # The parser may be a paid service, so its answers are saved before they are read twice.
     parsed = checkpointed(parsed_elements(outcomes, parser))

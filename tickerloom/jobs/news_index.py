@@ -8,13 +8,14 @@ from tickerloom.functions.meta import without
 from tickerloom.functions.text import stable_id
 from tickerloom.jobs.revisions import version_rejects
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, Embedder, embedding
-from tickerloom.operators.documents import article_chunks, plain_meta
+from tickerloom.operators.documents import PASSAGES_PER_ARTICLE_CHUNK, article_chunks, plain_meta
 from tickerloom.operators.events import decode_lines, field, normalized_event
 from tickerloom.operators.rejects import accepted, also_reject, rejected_lines
 from tickerloom.operators.revisions import checked_version_lines
 from tickerloom.operators.rows import latest
 from tickerloom.operators.windows import BURST_WINDOWS, Windows, one_per_window
 from tickerloom.session import cached
+from tickerloom.sources.model_tags import tag_model
 from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import KeyedTable
 from tickerloom.streaming.clocks import WAIT_SECONDS, ArticleClocks
@@ -30,7 +31,7 @@ WINDOW_CHUNKS = (
 )
 
 
-def _embedded_chunks(articles: DataFrame, embedder: Embedder) -> DataFrame:
+def _embedded_chunks(articles: DataFrame, embedder: Embedder, chunk_size: int, cleaning: str) -> DataFrame:
     cleaned = F.col("cleaned")
     described = articles.withColumn("cleaned", plain_meta(without(normalized_event(), "content"))).select(
         "article_id",
@@ -41,7 +42,8 @@ def _embedded_chunks(articles: DataFrame, embedder: Embedder) -> DataFrame:
         F.to_json(cleaned).alias("meta"),
         field("content").alias("body"),
     )
-    chunks = described.select("*", F.posexplode_outer(article_chunks(F.col("body"))).alias("chunk_index", "content"))
+    pieces = F.posexplode_outer(article_chunks(F.col("body"), chunk_size, cleaning))
+    chunks = described.select("*", pieces.alias("chunk_index", "content"))
     vector = F.when(F.col("content").isNotNull(), embedding("content", embedder))
     return chunks.withColumns({"id": stable_id("article_id", "chunk_index"), "vector": vector})
 
@@ -51,10 +53,16 @@ def index_news(
     lines: str,
     output: str,
     *,
+    chunk_size: int = PASSAGES_PER_ARTICLE_CHUNK,
+    cleaning: str = "plain",
     embedder: Embedder = OFFLINE_EMBEDDER,
     options: StreamOptions = BOUNDED,
 ) -> DataFrame:
-    """Keep the embedded chunks of each article's last event in ``<output>/store``, and none of its older ones."""
+    """Keep the embedded chunks of each article's last event in ``<output>/store``, and none of its older ones.
+
+    A chunk has ``chunk_size`` passages, each cleaned by the preset that ``cleaning`` names.
+    """
+    tag_model(spark, f"{output}/store", embedder)
     store = KeyedTable(spark, f"{output}/store", ARTICLE_CHUNKS, ["article_id"], live_column="chunk_index")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +71,7 @@ def index_news(
             quarantine(output, batch_id, rejected_lines(checked, "news"))
             events = accepted(checked).select("article_id", "line_id", "url", "event")
             changed = store.improvements(latest(events, store.key, ["line_id"]), ["line_id"], before=batch_id)
-            store.write(_embedded_chunks(changed, embedder), batch_id)
+            store.write(_embedded_chunks(changed, embedder, chunk_size, cleaning), batch_id)
 
     run_lines(spark, lines, handle, output, options)
     return store.read()
@@ -76,6 +84,8 @@ def index_windowed(
     *,
     windows: Windows = BURST_WINDOWS,
     keep: str = "first",
+    chunk_size: int = PASSAGES_PER_ARTICLE_CHUNK,
+    cleaning: str = "plain",
     wait_seconds: int = WAIT_SECONDS,
     options: StreamOptions = DRAIN,
 ) -> DataFrame:
@@ -85,7 +95,7 @@ def index_windowed(
     """
     clocks = ArticleClocks(spark, f"{output}/clocks", "string", wait_seconds)
     chunks = KeyedTable(spark, f"{output}/chunks", WINDOW_CHUNKS, ["id", "window_start"], live_column="chunk_index")
-    pieces = F.posexplode_outer(article_chunks(F.col("body"))).alias("chunk_index", "content")
+    pieces = F.posexplode_outer(article_chunks(F.col("body"), chunk_size, cleaning)).alias("chunk_index", "content")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = checked_version_lines(batch)

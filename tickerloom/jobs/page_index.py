@@ -2,21 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.filings import text_address
-from tickerloom.functions.meta import select_meta
+from tickerloom.functions.meta import merge_meta, meta_of, select_meta
 from tickerloom.functions.text import stable_id
 from tickerloom.jobs.lines import read_lines
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, Embedder, embedding
-from tickerloom.operators.documents import note_chunks, page_chunks
+from tickerloom.operators.documents import PASSAGES_PER_PAGE_CHUNK, WORDS_PER_CHUNK, note_chunks, page_chunks
+from tickerloom.operators.elements import event_meta
 from tickerloom.operators.events import decode_lines, field
 from tickerloom.operators.rejects import accepted, also_reject, failed_fetches, rejected_lines
 from tickerloom.operators.rows import latest
 from tickerloom.operators.skew import salted_join
 from tickerloom.session import cached, spread
 from tickerloom.sources.files import named_like, scan_folder
+from tickerloom.sources.model_tags import tag_model
 from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import BatchTable, KeyedTable
 from tickerloom.sources.web import WITH_RETRIES, Web, fetch_and_store
@@ -27,7 +29,7 @@ PAGE_META_FIELDS = ("cik", "form_type", "link", "url", "headline", "symbols")
 
 EVENT_CHUNKS = (
     "line_id bigint, chunk_index int, url string, headline string, symbols array<string>, content string,"
-    " id string, vector array<float>"
+    " id string, vector array<float>, meta string"
 )
 PAGE_CHUNKS = (
     "url string, chunk_index int, line_id bigint, content string, meta_keys string, meta string,"
@@ -36,24 +38,22 @@ PAGE_CHUNKS = (
 FILE_CHUNKS = "file_path string, chunk_index int, content string, id string, vector array<float>"
 
 
-def _with_page_chunks(
-    checked: DataFrame, events: DataFrame, web: Web, embedder: Embedder, output: str, batch_id: int | None
+def _linked_chunks(
+    checked: DataFrame, events: DataFrame, web: Web, chunks: Column, output: str, batch_id: int | None
 ) -> DataFrame:
-    """Each event with every embedded chunk of its page, or with one null chunk if the page has no text.
+    """The ``chunks`` of the page at each event's ``address``, or one null chunk if the page has no text.
 
-    A page is fetched, cleaned and embedded once, however many events link to it. Bad lines and failed fetches
-    are quarantined.
+    A page is fetched and cleaned once, however many events link to it. Bad lines and failed fetches are quarantined.
     """
-    linked = events.withColumn("address", text_address(F.col("url")))
-    addresses = linked.select(F.col("address").alias("url"))
+    addresses = events.select(F.col("address").alias("url"))
     outcomes = fetch_and_store(addresses, web, WITH_RETRIES, f"{output}/fetched", batch_id)
     quarantine(output, batch_id, rejected_lines(checked, "news"), failed_fetches(outcomes))
+    pieces = F.posexplode_outer(chunks).alias("chunk_index", "content")
+    return spread(outcomes.where("fetched")).select(F.col("url").alias("address"), pieces)
+
 
-    pieces = F.posexplode_outer(page_chunks(F.col("body"))).alias("chunk_index", "content")
-    chunks = spread(outcomes.where("fetched")).select(F.col("url").alias("address"), pieces)
-    embedded = chunks.withColumn("vector", F.when(F.col("content").isNotNull(), embedding("content", embedder)))
-    # Spark sizes this side by the pages on disk, but with vectors it is far too large to broadcast.
-    return salted_join(linked, embedded.hint("merge"), ["address"])
+def _embedded(chunks: DataFrame, embedder: Embedder) -> DataFrame:
+    return chunks.withColumn("vector", F.when(F.col("content").isNotNull(), embedding("content", embedder)))
 
 
 def index_pages_stream(
@@ -62,17 +62,35 @@ def index_pages_stream(
     output: str,
     *,
     web: Web,
+    chunk_size: int = PASSAGES_PER_PAGE_CHUNK,
+    cleaning: str = "loading",
+    meta_fields: Sequence[str] = PAGE_META_FIELDS,
     embedder: Embedder = OFFLINE_EMBEDDER,
     options: StreamOptions = BOUNDED,
 ) -> DataFrame:
-    """For each arriving event, append the embedded chunks of the page it links to, to ``<output>/documents``."""
+    """For each arriving event, append the embedded chunks of the page it links to, to ``<output>/documents``.
+
+    A chunk has ``chunk_size`` passages. Its ``meta`` holds the event's ``meta_fields`` and the model's name.
+    """
+    tag_model(spark, f"{output}/documents", embedder)
     documents = BatchTable(spark, f"{output}/documents", EVENT_CHUNKS)
+    # The arrival number of a line of text depends on how files fall into batches, and its place in its file does not.
+    origin = ["file_name", "line_no"] if options.line_format == "text" else ["line_id"]
+    described = {
+        "address": text_address(F.col("url")),
+        "headline": field("headline"),
+        "symbols": field("symbols", "array<string>"),
+        "meta": F.to_json(merge_meta(event_meta(meta_fields), meta_of({"model": F.lit(embedder.name)}))),
+    }
+    pieces = page_chunks(F.col("body"), chunk_size, cleaning)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(also_reject(decode_lines(batch), F.col("url").isNull(), "no_url")) as checked:
-            events = accepted(checked).select("line_id", "url", field("headline"), field("symbols", "array<string>"))
-            chunks = _with_page_chunks(checked, events, web, embedder, output, batch_id).dropna(subset="chunk_index")
-            documents.write(chunks.withColumn("id", stable_id("line_id", "chunk_index")), batch_id)
+            events = accepted(checked).withColumns(described).select(*{*origin, "line_id"}, "url", *described)
+            # Events repeat pages, so those are embedded first. With vectors they are far too large to broadcast.
+            chunks = _embedded(_linked_chunks(checked, events, web, pieces, output, batch_id), embedder)
+            chunks = salted_join(events, chunks.hint("merge"), ["address"]).dropna(subset="chunk_index")
+            documents.write(chunks.withColumn("id", stable_id(*origin, "chunk_index")), batch_id)
 
     run_lines(spark, lines, handle, output, options)
     return documents.read()
@@ -85,19 +103,25 @@ def index_pages_batch(
     *,
     web: Web,
     url_member: str = "url",
+    chunk_size: int = PASSAGES_PER_PAGE_CHUNK,
+    cleaning: str = "loading",
     meta_fields: Sequence[str] = PAGE_META_FIELDS,
     embedder: Embedder = OFFLINE_EMBEDDER,
     line_format: str = "parquet",
 ) -> DataFrame:
     """Put the embedded chunks of every page that an archive links to in ``<output>/store``, replacing older ones."""
+    tag_model(spark, f"{output}/store", embedder)
     store = KeyedTable(spark, f"{output}/store", PAGE_CHUNKS, ["url"], live_column="chunk_index")
     decoded = decode_lines(read_lines(spark, archive, line_format), "pair").withColumn("url", field(url_member))
     meta = select_meta(F.col("event"), meta_fields)
     described = [F.array_join(F.map_keys(meta), ",").alias("meta_keys"), F.to_json(meta).alias("meta")]
     with cached(also_reject(decoded, F.col("url").isNull(), "no_url")) as checked:
         records = latest(accepted(checked).select("url", "line_id", *described), ["url"], ["line_id"])
-        chunks = _with_page_chunks(checked, records, web, embedder, output, None)
-        store.write(chunks.withColumn("id", stable_id("url", "chunk_index")))
+        records = records.withColumn("address", text_address(F.col("url")))
+        chunks = _linked_chunks(checked, records, web, page_chunks(F.col("body"), chunk_size, cleaning), output, None)
+        # An address has at most three records. Pages compress so well that their size would invite a broadcast.
+        chunks = records.join(chunks.hint("merge"), "address")
+        store.write(_embedded(chunks.withColumn("id", stable_id("url", "chunk_index")), embedder))
     return store.read()
 
 
@@ -106,22 +130,35 @@ def _file_store(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def index_files(
-    files: DataFrame, output: str, *, pattern: str = "*.md", embedder: Embedder = OFFLINE_EMBEDDER
+    files: DataFrame,
+    output: str,
+    *,
+    pattern: str = "*.md",
+    chunk_size: int = WORDS_PER_CHUNK,
+    cleaning: str = "plain",
+    embedder: Embedder = OFFLINE_EMBEDDER,
 ) -> DataFrame:
-    """Put the embedded word chunks of the matching rows of a file table in ``<output>/store``.
+    """Put the embedded chunks, of ``chunk_size`` words, of the matching rows of a file table in ``<output>/store``.
 
     A file replaces all chunks that an earlier run stored for its path.
     """
+    tag_model(files.sparkSession, f"{output}/store", embedder)
     store = _file_store(files.sparkSession, output)
-    pieces = F.posexplode_outer(note_chunks(F.col("body"))).alias("chunk_index", "content")
+    pieces = F.posexplode_outer(note_chunks(F.col("body"), chunk_size, cleaning)).alias("chunk_index", "content")
     chunks = spread(named_like(files, pattern)).select("file_path", pieces)
-    vector = F.when(F.col("content").isNotNull(), embedding("content", embedder))
-    store.write(chunks.withColumns({"id": stable_id("file_path", "chunk_index"), "vector": vector}))
+    store.write(_embedded(chunks.withColumn("id", stable_id("file_path", "chunk_index")), embedder))
     return store.read()
 
 
 def index_folder(
-    spark: SparkSession, folder: str, output: str, *, pattern: str = "*.md", embedder: Embedder = OFFLINE_EMBEDDER
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    *,
+    pattern: str = "*.md",
+    chunk_size: int = WORDS_PER_CHUNK,
+    cleaning: str = "plain",
+    embedder: Embedder = OFFLINE_EMBEDDER,
 ) -> DataFrame:
     """Put the embedded word chunks of a folder's matching files, at any depth, in ``<output>/store``.
 
@@ -129,5 +166,5 @@ def index_folder(
     """
     files = scan_folder(spark, folder, pattern)
     known = named_like(_file_store(spark, output).read(), pattern).select("file_path").distinct()
-    vanished = known.join(files, "file_path", "left_anti")
-    return index_files(files.unionByName(vanished, allowMissingColumns=True), output, pattern="*", embedder=embedder)
+    files = files.unionByName(known.join(files, "file_path", "left_anti"), allowMissingColumns=True)
+    return index_files(files, output, pattern="*", chunk_size=chunk_size, cleaning=cleaning, embedder=embedder)

@@ -18,34 +18,53 @@ from tickerloom.operators.index import (
 )
 from tickerloom.operators.rejects import accepted, rejected
 from tickerloom.operators.rows import earliest
+from tickerloom.operators.skew import narrowed_to, salted_join
 from tickerloom.schemas import DIMENSIONS
-from tickerloom.session import cached
+from tickerloom.session import cached, saved
+from tickerloom.sources.model_tags import ModelTag, model_of, tag_model
 from tickerloom.sources.quarantine import quarantine
-from tickerloom.sources.search_service import RECORDS_PER_REQUEST, Transport, dry_run, upload_statuses
-from tickerloom.sources.store import KeyedTable, publish
+from tickerloom.sources.search_service import (
+    RECORDS_PER_REQUEST,
+    SYNC_STATUSES,
+    Transport,
+    dry_run,
+    sync_statuses,
+    upload_statuses,
+)
+from tickerloom.sources.store import BatchTable, KeyedTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming.runner import DRAIN, StreamOptions, run_stream, stream_table
 
 RECORD_FIELDS = ("seq", "uploaded_at", "content", "meta", "vector")
 
 
-def _index_table(spark: SparkSession, output: str) -> KeyedTable:
+def _index_table(spark: SparkSession, output: str, dimensions: int) -> KeyedTable:
+    tag_model(spark, f"{output}/index", ModelTag(None, dimensions))
     return KeyedTable(spark, f"{output}/index", schemas.UPLOADS, ["id"])
 
 
-def read_index(
-    spark: SparkSession, location: str, fields: Sequence[str] = RECORD_FIELDS, dimensions: int = DIMENSIONS
-) -> DataFrame:
+def read_index(spark: SparkSession, location: str, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """The ``id`` and the given fields of each record of an index.
 
     The location is a log of uploads, or any job's keyed store of chunks, in which the fields it lacks are null.
     """
     rows = read_table(spark, location, schemas.UPLOADS)
     if not KeyedTable.exists(spark, location):
-        rows = current_records(valid_uploads(rows, dimensions).select(*dict.fromkeys(["id", "seq", *fields])))
+        valid = valid_uploads(rows, (model_of(spark, location) or ModelTag()).dimensions)
+        rows = current_records(valid.select(*dict.fromkeys(["id", "seq", *fields])))
     return rows.select("id", *fields)
 
 
+def with_texts(hits: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``content`` and ``meta`` to hits that have an ``id`` and ``seq``, from the rows that an index stores.
+
+    Searching without texts and fetching only the winners' keeps them out of every shuffle and Python worker.
+    """
+    version = {"seq": F.zeroifnull("seq")}
+    winners, texts = saved(hits.withColumns(version)), stored.withColumns(version).select("id", "seq", "content", "meta")
+    return salted_join(winners, narrowed_to(texts, winners, ["id", "seq"]).hint("merge"), ["id", "seq"]).drop("seq")
+
+
 def load_index(
     spark: SparkSession,
     uploads: str,
@@ -61,7 +80,7 @@ def load_index(
     """
     if on_duplicate not in ("overwrite", "skip"):
         raise ValueError(f"Unknown policy {on_duplicate!r}; use 'overwrite' or 'skip'.")
-    index = _index_table(spark, output)
+    index = _index_table(spark, output, dimensions)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(checked_uploads(batch, dimensions)) as checked:
@@ -79,7 +98,7 @@ def load_index(
 
 def load_index_strictly(spark: SparkSession, uploads: str, output: str, *, dimensions: int = DIMENSIONS) -> DataFrame:
     """Add all valid uploads to ``<output>/index``, or none if any id would be there twice. Returns the conflicts."""
-    index = _index_table(spark, output)
+    index = _index_table(spark, output, dimensions)
     offered = valid_uploads(read_table(spark, uploads, schemas.UPLOADS), dimensions)
     with cached(offered.unionByName(index.read()).select("id", "seq", "content")) as claims:
         conflicts = publish(duplicate_ids(claims), f"{output}/conflicts")
@@ -110,6 +129,33 @@ def upload_index(
     return publish(upload_statuses(records, transport, records_per_request), f"{output}/statuses")
 
 
+def sync_search_service(
+    spark: SparkSession,
+    uploads: str,
+    output: str,
+    *,
+    transport: Transport = dry_run,
+    records_per_request: int = RECORDS_PER_REQUEST,
+    dimensions: int = DIMENSIONS,
+    options: StreamOptions = DRAIN,
+) -> DataFrame:
+    """Keep a search service current from a stream of uploads, sending only what differs from the record it holds.
+
+    ``<output>/statuses`` says what became of each upload, and ``<output>/held`` has a digest of each accepted record.
+    """
+    statuses = BatchTable(spark, f"{output}/statuses", SYNC_STATUSES)
+    held = KeyedTable(spark, f"{output}/held", "id string, held_seq bigint, held_digest binary", ["id"])
+
+    def sync(batch: DataFrame, batch_id: int) -> None:
+        offered = salted_join(checked_uploads(batch, dimensions), held.lookup(batch, batch_id), ["id"], "left")
+        answers = statuses.write(sync_statuses(offered, transport, records_per_request), batch_id)
+        accepted_now = answers.where(F.col("status") == "success").select("id", "seq", "digest")
+        held.write(current_records(accepted_now).toDF(*held.schema.names), batch_id)
+
+    run_stream(stream_table(spark, uploads, schemas.UPLOADS, options), sync, output, options)
+    return statuses.read().drop("digest")
+
+
 def _rewrite_without(marked: DataFrame, mark: str, output: str) -> tuple[DataFrame, DataFrame]:
     """Publish the marked records' ids, then the other records. The index that was read is left as it is."""
     removed = publish(marked.where(mark).drop("content", "meta", "vector"), f"{output}/removed")
@@ -118,6 +164,7 @@ def _rewrite_without(marked: DataFrame, mark: str, output: str) -> tuple[DataFra
 
 def compact_index(spark: SparkSession, index: str, output: str) -> DataFrame:
     """Rewrite an index to ``<output>/index`` without replaced uploads and the chunks of older article versions."""
+    tag_model(spark, f"{output}/index", model_of(spark, index))
     with cached(read_index(spark, index)) as records:
         kept, _ = _rewrite_without(mark_outdated(records), "outdated", output)
     return kept
@@ -125,6 +172,7 @@ def compact_index(spark: SparkSession, index: str, output: str) -> DataFrame:
 
 def expire_index(spark: SparkSession, index: str, output: str, *, hours: int = RETENTION_HOURS) -> DataFrame:
     """Rewrite an index to ``<output>/index`` without its stale records, and return the verdict on each record."""
+    tag_model(spark, f"{output}/index", model_of(spark, index))
     with cached(read_index(spark, index)) as records:
         kept, removed = _rewrite_without(mark_expired(records, hours), "expired", output)
     return kept.select(removed.columns).union(removed).select("id", "dated_at", "expired")
@@ -132,6 +180,7 @@ def expire_index(spark: SparkSession, index: str, output: str, *, hours: int = R
 
 def embed_anew(spark: SparkSession, uploads: str, output: str, *, embedder: Embedder = OFFLINE_EMBEDDER) -> DataFrame:
     """Write each id's last upload to ``<output>/index`` with a vector from the given model, whatever it had."""
+    tag_model(spark, f"{output}/index", embedder)
     keyed = read_table(spark, uploads, schemas.UPLOADS).drop("vector").where(F.col("id") != "")
     embedded = current_records(keyed).withColumn("vector", embedding("content", embedder))
     model = {"model": F.lit(embedder.name), "n_dims": F.lit(embedder.dimensions)}

@@ -47,6 +47,25 @@ class HashingEmbedder:
 OFFLINE_EMBEDDER = HashingEmbedder()
 
 
+@dataclass(frozen=True)
+class FoldedEmbedder:
+    """A model of half the size: the two halves of another model's vectors, added."""
+
+    base: Embedder = OFFLINE_EMBEDDER
+
+    @property
+    def name(self) -> str:
+        return f"{self.base.name}-folded"
+
+    @property
+    def dimensions(self) -> int:
+        return self.base.dimensions // 2
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        """One vector per text."""
+        return np.asarray(self.base(texts), np.float32).reshape(len(texts), 2, self.dimensions).sum(axis=1)
+
+
 def _vectors(texts: pa.Array, embedder: Embedder, batch_size: int) -> pa.Array:
     # Equal texts are sent to the model once.
     encoded = texts.fill_null("").dictionary_encode()

@@ -1,72 +1,95 @@
-"""Splitting files of any format into text elements with a replaceable parser."""
+"""Splitting files into text elements: plain text in the JVM, and binary formats with a replaceable parser."""
 
-import io
 import json
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import PAGE_BREAK
+from tickerloom.functions.arrays import running_totals
+from tickerloom.functions.text import decode_utf8, pages
 
+PDF, PNG, PLAIN_TEXT = "application/pdf", "image/png", "text/plain"
 # The first bytes of the binary formats in which filings arrive.
-SIGNATURES = {
-    "application/pdf": b"%PDF-",
-    "image/png": b"\x89PNG",
-    "image/jpeg": b"\xff\xd8\xff",
-    "image/gif": b"GIF8",
-    "image/tiff": b"II*\x00",
-}
+SIGNATURES = {PDF: b"%PDF-", PNG: b"\x89PNG", "image/jpeg": b"\xff\xd8\xff", "image/gif": b"GIF8", "image/tiff": b"II*\x00"}
 
 # Takes a file's bytes and media type and gives the text and layout metadata of each element. It may raise.
 Parser = Callable[[bytes, str], Iterable[tuple[str, dict]]]
 
 _PARSED = "elements array<struct<text:string,meta:string>>, reject_reason string"
-_PARAGRAPH = re.compile(r"^.*\S.*(?:\n.*\S.*)*", re.MULTILINE)
-
-
-def _page_texts(body: bytes, filetype: str) -> list[str]:
-    if filetype == "text/plain":
-        return re.split(PAGE_BREAK, body.decode())
-    if filetype == "application/pdf":
-        from pypdf import PdfReader
-
-        return [page.extract_text() for page in PdfReader(io.BytesIO(body)).pages]
-    raise ValueError(f"{filetype} needs a parser that recognises characters")
-
-
-def parse_paragraphs(body: bytes, filetype: str) -> Iterator[tuple[str, dict]]:
-    """Offline default: the paragraphs of UTF-8 text, or of a PDF's text layer if ``pypdf`` is installed."""
-    for page_number, page in enumerate(_page_texts(body, filetype), 1):
-        line, counted = 1, 0
-        for paragraph in _PARAGRAPH.finditer(page):
-            line, counted = line + page.count("\n", counted, paragraph.start()), paragraph.start()
-            lines = {"first": line, "last": line + paragraph[0].count("\n")}
-            yield paragraph[0], {"page_number": page_number, "lines": lines}
-
-
-def _parse_file(body: bytes | None, parser: Parser) -> dict:
-    if not body:
-        return {"reject_reason": "no_body"}
-    filetype = next((name for name, start in SIGNATURES.items() if body.startswith(start)), "text/plain")
+# The blank lines before a paragraph, and the paragraph.
+_PARAGRAPH = r"(?U)\G((?:[\s&&[^\n]]*+\n)*+)([\s&&[^\n]]*+\S[^\n]*+(?:\n[\s&&[^\n]]*+\S[^\n]*+)*+)"
+_PDF_PAGE_OR_TEXT = re.compile(rb"(?m)^/MediaBox \[0 0 (\S+) (\S+)\]|^BT (\S+) (\S+) Td \((.*)\) Tj ET$")
+
+
+def embedded_text(body: bytes, filetype: str) -> Iterator[tuple[str, dict]]:
+    """Offline stand-in for a parsing service: it only finds the text that a PDF or PNG spells out uncompressed."""
+    if filetype not in (PDF, PNG):
+        raise ValueError(f"{filetype} needs a parser that recognises characters")
+    if not body.rstrip().endswith(b"%%EOF" if filetype == PDF else b"IEND\xaeB`\x82"):
+        raise ValueError("the file is cut off")
+    if filetype == PNG:
+        page = {"page_number": 1, "page_size": struct.unpack(">II", body[16:24])}
+        for chunk in re.finditer(rb"(?s)(.{4})tEXt", body):
+            yield body[chunk.end() :][: int.from_bytes(chunk[1])].partition(b"\0")[2].decode("latin-1"), page
+        return
+    page = {"page_number": 0}
+    for width, height, x, y, text in _PDF_PAGE_OR_TEXT.findall(body):
+        if width:
+            page = {"page_number": page["page_number"] + 1, "page_size": [float(width), float(height)]}
+        else:
+            yield re.sub(rb"\\(.)", rb"\1", text).decode("latin-1"), page | {"coordinates": [float(x), float(y)]}
+
+
+def file_type() -> Column:
+    """The type that the ``body`` begins like, else plain text if the ``content_type`` says so, else null."""
+    signed = [F.when(F.substring("body", 1, len(start)) == F.lit(start), name) for name, start in SIGNATURES.items()]
+    return F.coalesce(*signed, F.when(F.col("content_type").startswith(PLAIN_TEXT), PLAIN_TEXT))
+
+
+def _page_paragraphs(page: Column, index: Column) -> Column:
+    def breaks(text: Column) -> Column:
+        return F.regexp_count(text, F.lit("\n"))
+
+    def element(text: Column, breaks_so_far: Column) -> Column:
+        lines = F.struct((breaks_so_far + 1 - breaks(text)).alias("first"), (breaks_so_far + 1).alias("last"))
+        meta = F.struct(F.lit(PLAIN_TEXT).alias("filetype"), (index + 1).alias("page_number"), lines.alias("lines"))
+        return F.struct(text.alias("text"), F.to_json(meta).alias("meta"))
+
+    stretches, texts = (F.regexp_extract_all(page, F.lit(_PARAGRAPH), group) for group in (0, 2))
+    return F.zip_with(texts, running_totals(F.transform(stretches, breaks)), element)
+
+
+def _parse_file(body: bytes | None, filetype: str | None, parser: Parser) -> dict:
+    if body is None:
+        return {}
     try:
-        parsed = [(text, json.dumps({"filetype": filetype, **meta})) for text, meta in parser(body, filetype)]
+        found = [(text, json.dumps({"filetype": filetype, **meta})) for text, meta in parser(body, filetype)]
     except Exception as error:
         return {"reject_reason": f"parse_failed: {error}"}
-    return {"elements": parsed} if parsed else {"reject_reason": "no_text"}
+    return {"elements": [(text, meta) for text, meta in found if text.strip()]}
 
 
-def parsed_elements(files: DataFrame, parser: Parser = parse_paragraphs) -> DataFrame:
-    """The elements of each ``url`` and ``body``. A file that fails gives one row with a ``reject_reason``."""
+def parsed_elements(files: DataFrame, parser: Parser = embedded_text) -> DataFrame:
+    """The elements of each ``url``, ``content_type`` and ``body``. A failure is one row with a ``reject_reason``."""
 
-    def parse(bodies: pa.Array) -> pa.Array:
+    def parse(bodies: pa.Array, filetypes: pa.Array) -> pa.Array:
         elements = pa.list_(pa.struct({"text": pa.string(), "meta": pa.string()}))
         parsed = pa.struct({"elements": elements, "reject_reason": pa.string()})
-        return pa.array([_parse_file(body.as_py(), parser) for body in bodies], parsed)
-
-    results = files.select(F.col("url").alias("source_url"), F.arrow_udf(parse, _PARSED)("body").alias("parsed"))
-    elements = F.posexplode_outer("elements").alias("element_index", "element")
-    rows = results.select("source_url", "parsed.*").select("source_url", "reject_reason", elements)
-    return rows.select("source_url", "element_index", "element.*", "reject_reason")
+        return pa.array([_parse_file(body.as_py(), kind.as_py(), parser) for body, kind in zip(bodies, filetypes)], parsed)
+
+    body, filetype = F.col("body"), F.col("filetype")
+    parsed = F.arrow_udf(parse, _PARSED)(F.when(filetype != PLAIN_TEXT, body), filetype)
+    paragraphs = F.flatten(F.transform(pages(decode_utf8(body)), _page_paragraphs))
+    unusable = F.when(F.zeroifnull(F.octet_length(body)) == 0, "no_body").when(filetype.isNull(), "unknown_type")
+    found = files.withColumn("filetype", file_type()).select(
+        F.col("url").alias("source_url"),
+        F.coalesce(unusable, parsed.reject_reason).alias("reject_reason"),
+        F.when(filetype == PLAIN_TEXT, paragraphs).otherwise(parsed.elements).alias("elements"),
+    )
+    rows = found.select("source_url", "reject_reason", F.posexplode_outer("elements").alias("element_index", "element"))
+    reason = F.coalesce("reject_reason", F.when(F.col("element").isNull(), "no_text")).alias("reject_reason")
+    return rows.select("source_url", "element_index", "element.*", reason)

@@ -14,27 +14,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.operators.similarity import as_matrix, unit_rows
-from tickerloom.session import cached, checkpointed
+from tickerloom.operators.skew import join_numbers
+from tickerloom.session import checkpointed
 
-# Bounds the centres that are collected and broadcast: 400 MB with 1,536 dimensions.
-MOST_CELLS = 65_536
+# The centres travel to the driver and to every task. This allows 87,000 cells of 1,536 dimensions; more is an error.
+MOST_CENTRE_BYTES = 512 << 20
 
 # Learning stops once at most this share of the records has another centre nearer by more than this cosine.
 _TOLERATED_SHARE, _TOLERATED_GAIN = 0.08, 0.001
-_MOST_PASSES = 60
+# Each unsettled pass raises the mean cosine, so learning ends by itself. Should it not, that is an error.
+_MOST_PASSES = 1_000
 _SAME_DIRECTION = 1 - 1e-6
-_WARM_UP_RECORDS_PER_CELL = 1_000
 _ROWS_PER_PRODUCT = 512
 # Directions are added up as whole numbers of this unit, so that the order of addition does not matter.
 _SUM_UNITS = 2.0**26
 
-_TOTALS = "cell int, size bigint, unsettled bigint, total binary"
+# A pass emits each vector with its cell, and then each task's totals per cell.
+_PASS = pa.schema(
+    {"cell": pa.int32(), "vector": pa.list_(pa.float32()), "size": "int64", "unsettled": "int64", "total": "binary"}
+)
 CENTRES = "cell int, size bigint, vector array<float>"
 
 _CellTotal = tuple[int, int, int, np.ndarray]
-_Rows = TypeVar("_Rows", pa.Array, np.ndarray)
+_Rows = TypeVar("_Rows", pa.Array, pa.RecordBatch, np.ndarray)
 
 
 @dataclass(frozen=True)
@@ -46,9 +51,17 @@ class Cells:
     sizes: np.ndarray
 
 
+NO_CELLS = Cells(np.empty((0, 0), np.float32), np.empty((0, 0), np.float32), np.empty(0, np.int64))
+
+
 def cell_count(n_records: int) -> int:
     """The number of cells that balances choosing cells against reading them."""
-    return min(math.ceil(math.sqrt(n_records)), MOST_CELLS)
+    return math.ceil(math.sqrt(n_records))
+
+
+def _check_size(n_values: int) -> None:
+    if 4 * n_values > MOST_CENTRE_BYTES:
+        raise ValueError(f"The centres would take {4 * n_values:,} bytes, over {MOST_CENTRE_BYTES:,}. Use fewer cells.")
 
 
 def _pieces(rows: _Rows) -> list[_Rows]:
@@ -79,49 +92,58 @@ def _placement(spark: SparkSession, anchors: np.ndarray, centres: np.ndarray) ->
     return F.arrow_udf(place, "cell int, score double")("vector")
 
 
-def _added_up(parts: Iterable[_CellTotal]) -> Iterator[pa.RecordBatch]:
-    totals = {}
+def _add_up(totals: dict[int, list], parts: Iterable[_CellTotal]) -> None:
     for cell, *amounts in parts:
         totals[cell] = [old + new for old, new in zip(totals.get(cell, (0, 0, 0)), amounts)]
-    if totals:
-        sizes, unsettled, sums = zip(*totals.values())
-        columns = [pa.array(totals.keys(), pa.int32()), sizes, unsettled, [total.tobytes() for total in sums]]
-        yield pa.record_batch(columns, names=["cell", "size", "unsettled", "total"])
 
 
-def _merge_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    return _added_up((cell, size, unsettled, np.frombuffer(total, np.int64)) for cell, size, unsettled, total in rows)
+def _pass_rows(**columns) -> pa.RecordBatch:
+    nothing = [None] * len(columns["cell"])
+    return pa.RecordBatch.from_pydict({name: columns.get(name, nothing) for name in _PASS.names}, _PASS)
 
 
-def _cell_totals(directions: np.ndarray, anchors: np.ndarray, earlier: np.ndarray | None) -> Iterator[_CellTotal]:
-    cosines = _cosines(directions, anchors)
-    chosen = cosines.argmax(axis=1)
-    former = chosen if earlier is None else _cosines(directions, earlier).argmax(axis=1)
-    is_unsettled = cosines.max(axis=1) - cosines[np.arange(len(former)), former] > _TOLERATED_GAIN
-    units = np.rint(directions * _SUM_UNITS).astype(np.int64)
-    for cell in np.unique(chosen).tolist():
-        inside = chosen == cell
-        yield cell, inside.sum(), is_unsettled[inside].sum(), units[inside].sum(axis=0)
+def _placed_and_totalled(anchors: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for piece in (piece for batch in batches for piece in _pieces(batch)):
+        directions = _directions(piece["vector"])
+        cosines = _cosines(directions, anchors)
+        chosen, former = cosines.argmax(axis=1), piece["cell"].to_numpy()
+        is_unsettled = cosines.max(axis=1) - cosines[np.arange(len(former)), former] > _TOLERATED_GAIN
+        units = np.rint(directions * _SUM_UNITS).astype(np.int64)
+        members = ((cell, chosen == cell) for cell in np.unique(chosen).tolist())
+        _add_up(totals, ((cell, own.sum(), is_unsettled[own].sum(), units[own].sum(axis=0)) for cell, own in members))
+        yield _pass_rows(cell=chosen, vector=piece["vector"])
+    if totals:
+        sizes, unsettled, sums = zip(*totals.values())
+        yield _pass_rows(cell=list(totals), size=sizes, unsettled=unsettled, total=[own.tobytes() for own in sums])
 
 
-def _reassign(records: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None) -> tuple[Cells, int]:
-    """One pass: the non-empty cells around the anchors, and how many records gained by leaving ``earlier``."""
-    context = records.sparkSession.sparkContext
-    shared = context.broadcast((anchors, earlier))
+def _centres_of_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals, rows = {}, (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    _add_up(totals, ((*counts, np.frombuffer(total, np.int64)) for *counts, total in rows))
+    if totals:
+        sizes, unsettled, sums = zip(*totals.values())
+        centres = list(unit_rows(np.array(sums, np.float64)).astype(np.float32))
+        yield pa.record_batch([np.int32(list(totals)), sizes, centres, unsettled], ["cell", "size", "vector", "unsettled"])
 
-    def total_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in _pieces(batch["vector"]))
-        return _added_up(total for piece in pieces for total in _cell_totals(_directions(piece), *shared.value))
 
+def _reassign(placed: DataFrame, anchors: np.ndarray) -> tuple[DataFrame, Cells, int]:
+    """One pass: each ``vector`` with its new ``cell``, the non-empty cells, and how many gained by leaving the old."""
+    context = placed.sparkSession.sparkContext
+    shared = context.broadcast(anchors)
     # Few, long tasks, because each of them emits a total for every cell.
-    vectors = records.select("vector").coalesce(4 * context.defaultParallelism)
-    partial = vectors.mapInArrow(total_up, _TOTALS)
-    totals = partial.repartition("cell").mapInArrow(_merge_totals, _TOTALS).toArrow().sort_by("cell")
+    vectors = placed.coalesce(4 * context.defaultParallelism)
+    rows = vectors.mapInArrow(lambda batches: _placed_and_totalled(shared.value, batches), from_arrow_schema(_PASS))
+    rows, is_total = checkpointed(rows), F.col("total").isNotNull()
     shared.unpersist()
-    sums = np.array([np.frombuffer(total, np.int64) for total in totals["total"].to_pylist()], np.float64)
-    cells = Cells(anchors[totals["cell"].to_numpy()], unit_rows(sums).astype(np.float32), totals["size"].to_numpy())
-    return cells, int(totals["unsettled"].to_numpy().sum())
+    partial = rows.where(is_total).drop("vector").repartition("cell")
+    found = partial.mapInArrow(_centres_of_totals, f"{CENTRES}, unsettled bigint").toArrow().sort_by("cell")
+    cells = Cells(anchors[found["cell"].to_numpy()], _single_precision(found["vector"]), found["size"].to_numpy())
+    return rows.where(~is_total).select("vector", "cell"), cells, int(found["unsettled"].to_numpy().sum())
+
+
+def _single_precision(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def _pick(records: DataFrame, priority: Column, count: int) -> list[np.ndarray]:
@@ -136,39 +158,50 @@ def _pick(records: DataFrame, priority: Column, count: int) -> list[np.ndarray]:
 
 def _refine(records: DataFrame, anchors: np.ndarray, n_cells: int) -> Cells:
     """Move the anchors to their cells' means until few records would still change cell."""
-    candidate = None
+    unplaced = records.select("vector", F.lit(0).alias("cell"))
+    placed, candidate = unplaced, None
     for _ in range(_MOST_PASSES):
-        cells, unsettled = _reassign(records, anchors, candidate.anchors if candidate else None)
+        placed, cells, unsettled = _reassign(placed if candidate else unplaced, anchors)
         if candidate and unsettled <= _TOLERATED_SHARE * cells.sizes.sum():
             return candidate
-        candidate, anchors = cells, cells.centres
+        # If a cell ran empty, the others are numbered anew and the records' numbers no longer tell who has moved.
+        candidate, anchors = cells if len(cells.sizes) == len(anchors) else None, cells.centres
         if len(anchors) < n_cells:
             # The records that fit worst start the missing cells, if any points where no centre does.
             fit = _placement(records.sparkSession, anchors, anchors)["score"]
             misfits = _pick(records, F.when(fit < _SAME_DIRECTION, fit), n_cells - len(anchors))
             if misfits:
                 candidate, anchors = None, np.array([*anchors, *misfits])
-    return cells
+    raise RuntimeError(f"The cells have not settled after {_MOST_PASSES} passes.")
 
 
 def learn_cells(records: DataFrame, n_cells: int | None = None) -> Cells:
     """Divide cached records with an ``id`` and a usable ``vector`` into cells, by default ``cell_count`` many."""
-    n_records = records.count()
+    n_records, dimensions = records.agg(F.count("*"), F.max(F.size("vector"))).first()
     if n_records == 0:
-        return Cells(np.empty((0, 0), np.float32), np.empty((0, 0), np.float32), np.empty(0, np.int64))
-    n_cells = min(n_cells or cell_count(n_records), MOST_CELLS)
-    lot = F.xxhash64("id")
-    anchors = np.array(_pick(records, lot, n_cells))
-    warm_up_share = _WARM_UP_RECORDS_PER_CELL * n_cells / n_records
-    if warm_up_share < 0.1:
-        # The many early passes need only a sample. The passes that decide the cells read every record.
-        with cached(records.where(lot <= int((2 * warm_up_share - 1) * 2**63))) as sample:
-            anchors = _refine(sample, anchors, n_cells).centres
-    return _refine(records, anchors, n_cells)
+        return NO_CELLS
+    n_cells = n_cells or cell_count(n_records)
+    _check_size(min(n_cells, n_records) * dimensions)
+    return _refine(records, np.array(_pick(records, F.xxhash64("id"), n_cells)), n_cells)
+
+
+def _collected(centres: DataFrame) -> pa.Table:
+    _check_size(centres.select(F.zeroifnull(F.sum(F.size("vector")))).first()[0])
+    return centres.toArrow().sort_by("cell")
+
+
+def fixed_cells(centres: DataFrame) -> Cells:
+    """A table of ``CENTRES`` as cells to which new records can be assigned."""
+    table = _collected(centres)
+    if not table.num_rows:
+        return NO_CELLS
+    return Cells(means := _single_precision(table["vector"]), means, table["size"].to_numpy())
 
 
 def assign_cells(records: DataFrame, cells: Cells) -> DataFrame:
-    """Add each record's ``cell``, and as ``score`` its cosine with that cell's centre."""
+    """Add each record's ``cell``, and as ``score`` its cosine with that cell's centre. Without cells, 0 and null."""
+    if not len(cells.sizes):
+        return records.withColumns({"cell": F.lit(0), "score": F.lit(None).cast("double")})
     placement = _placement(records.sparkSession, cells.anchors, cells.centres)
     return records.withColumn("_placement", placement).select(*records.columns, "_placement.*")
 
@@ -185,10 +218,10 @@ def nearest_cells(centres: DataFrame, count: int, source: Column | None = None)
 
     Given a ``source`` number, a row puts last the cells whose ``only_source`` in ``centres`` is that number.
     """
-    table = centres.toArrow().sort_by("cell")
+    table = _collected(centres)
     if not table.num_rows:
-        return F.array().cast("array<int>")
-    means, numbers = as_matrix(table["vector"]).astype(np.float32), table["cell"].to_numpy()
+        return F.array(F.lit(0))
+    means, numbers = _single_precision(table["vector"]), table["cell"].to_numpy()
     owners = None if source is None else table["only_source"].to_numpy()
     shared = centres.sparkSession.sparkContext.broadcast(means)
 
@@ -211,5 +244,4 @@ def themes(records: DataFrame, cells: Cells) -> DataFrame:
         F.count("*").alias("theme_size"), F.min_by("seq", F.struct(-F.col("score"), "id")).alias("typical_seq")
     )
     is_typical = (F.col("seq") == F.col("typical_seq")).alias("is_typical")
-    # At most MOST_CELLS rows of three numbers are broadcast.
-    return members.join(F.broadcast(summaries), "theme").select("id", "seq", "theme", "theme_size", "score", is_typical)
+    return join_numbers(members, summaries, ["theme"]).select("id", "seq", "theme", "theme_size", "score", is_typical)

@@ -29,20 +29,26 @@ def plain_meta(meta: Column) -> Column:
     return F.transform_values(meta, lambda _, value: F.coalesce(plain_text(as_string(value)).cast("variant"), value))
 
 
-def article_chunks(html: Column, size: int = PASSAGES_PER_ARTICLE_CHUNK) -> Column:
-    """The chunks of an article body, null if it has no text."""
-    return text.passage_chunks(article_passages(html), size)
+def _cleaned(passages: Column, cleaning: str) -> Column:
+    # Plain text has its white space squeezed already.
+    if cleaning == "plain":
+        return passages
+    return F.array_remove(F.transform(passages, lambda passage: text.clean(passage, cleaning)), "")
 
 
-def page_chunks(body: Column, size: int = PASSAGES_PER_PAGE_CHUNK) -> Column:
-    """The chunks of a fetched page, without loading placeholders and dash rules."""
-    passages = F.transform(page_passages(text.decode_utf8(body)), lambda passage: text.clean(passage, "loading"))
-    return text.passage_chunks(F.array_remove(passages, ""), size)
+def article_chunks(html: Column, size: int = PASSAGES_PER_ARTICLE_CHUNK, cleaning: str = "plain") -> Column:
+    """The chunks of an article body, with passages cleaned by a preset. Null if it has no text."""
+    return text.passage_chunks(_cleaned(article_passages(html), cleaning), size)
 
 
-def note_chunks(body: Column, size: int = WORDS_PER_CHUNK) -> Column:
+def page_chunks(body: Column, size: int = PASSAGES_PER_PAGE_CHUNK, cleaning: str = "loading") -> Column:
+    """The chunks of a fetched page, by default without loading placeholders and dash rules."""
+    return text.passage_chunks(_cleaned(page_passages(text.decode_utf8(body)), cleaning), size)
+
+
+def note_chunks(body: Column, size: int = WORDS_PER_CHUNK, cleaning: str = "plain") -> Column:
     """The word chunks of a text file's plain text."""
-    return text.word_chunks(plain_text(text.decode_utf8(body)), size)
+    return text.word_chunks(text.apply_preset(plain_text(text.decode_utf8(body)), cleaning), size)
 
 
 def split_passages(news: DataFrame, size: int = PASSAGES_PER_ARTICLE_CHUNK) -> DataFrame:

@@ -36,6 +36,25 @@ def nearest(questions: DataFrame, records: DataFrame, k: int = HITS) -> DataFram
     return find_hits(questions.select("query_id", "vector"), records, Search(k))
 
 
+def record_demand(questions: DataFrame, records: DataFrame, k: int = HITS) -> DataFrame:
+    """For each record that is ever a hit: for how many questions, for how many the best one, and when last.
+
+    A vector that users send again and again is searched with once.
+    """
+    distinct = questions.groupBy("vector").agg(
+        F.min("query_id").alias("query_id"), F.count("*").alias("times"), F.max(F.unix_micros("asked_at")).alias("last")
+    )
+    return (
+        find_hits(saved(distinct), records, Search(k))
+        .groupBy("id")
+        .agg(
+            F.sum("times").alias("n_questions"),
+            F.sum(F.when(F.col("hit_rank") == 1, F.col("times")).otherwise(0)).alias("n_first"),
+            F.timestamp_micros(F.max("last")).alias("last_asked_at"),
+        )
+    )
+
+
 def nearest_by_symbol(questions: DataFrame, records: DataFrame, k: int = HITS) -> DataFrame:
     """Each question's nearest records among those whose ``meta`` names its ``symbol``."""
 
@@ -138,7 +157,7 @@ def related_records(records: DataFrame, centres: DataFrame, k: int = HITS, n_pro
     asking = probed.select(F.col("id").alias("own_id"), F.col("source").alias("own_source"), "groups", "vector")
     candidates = probed.join(saved(_surplus_copies(probed, k)), "id", "left_anti")
     candidates = candidates.select("id", "source", F.col("cell").alias("group"), "vector")
-    hits = find_hits(asking, candidates, Search(k, grouped=True, allowed=_other_source), key="own_id", always_tile=True)
+    hits = find_hits(asking, candidates, Search(k, key="own_id", grouped=True, allowed=_other_source), always_tile=True)
     return hits.select(F.col("own_id").alias("id"), "hit_rank", F.col("id").alias("related_id"), "score")
 
 

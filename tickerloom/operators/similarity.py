@@ -5,7 +5,7 @@ only the winners, which Spark then merges. A few questions are broadcast, so the
 shuffled. Beyond that, both sides are cut into tiles of bounded size.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,7 @@ TILE_ROWS = 4096
 _TILE = ["group", "question_band", "record_band"]
 _QUESTIONS_PER_PRODUCT = 1024
 _RECORDS_PER_PRODUCT = 2048
+_HITS_BETWEEN_MERGES = 100_000
 # Scores are compared after rounding to six decimals.
 _SCORE_UNITS = 1e6
 
@@ -59,6 +60,7 @@ class Search:
 
     k: how many hits to keep, or None for all that reach ``min_score``.
     min_score: the lowest score that counts as a hit.
+    key: the column that identifies a question.
     ties: the columns that identify a record. Of two with equal scores, the lower one wins.
     one_per: a record column; records that share its value count as one hit, the best of them.
     grouped: a question only meets the records whose ``group`` is in its array ``groups``.
@@ -69,6 +71,7 @@ class Search:
 
     k: int | None = 3
     min_score: float = -1.0
+    key: str = "query_id"
     ties: Sequence[str] = ("id",)
     one_per: str | None = None
     grouped: bool = False
@@ -116,6 +119,33 @@ def _hits(search: Search, questions: pa.Table, records: pa.Table, schema: pa.Sch
             yield from pa.table(_block_hits(search, asking, block), schema=schema).to_batches()
 
 
+def _best(search: Search, hits: pa.Table) -> pa.Table:
+    """Each question's ``k`` best of the hits that several blocks gave."""
+    hits = hits.sort_by([(search.key, "ascending"), ("score", "descending"), *((tie, "ascending") for tie in search.ties)])
+    askers = pc.rank(hits[search.key], tiebreaker="dense").to_numpy()
+    if search.one_per:
+        sources = pc.rank(hits[search.one_per], tiebreaker="dense").to_numpy()
+        firsts = np.sort(np.unique(askers * (len(hits) + 1) + sources, return_index=True)[1])
+        hits, askers = hits.take(firsts), askers[firsts]
+    return hits.filter(np.arange(len(askers)) - np.searchsorted(askers, askers) < search.k)
+
+
+def _running_best(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold a task's hits back, so that it emits at most ``k`` per question however many records it reads."""
+    if not search.k:
+        yield from batches
+        return
+    held, n_kept, n_new = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        n_new += batch.num_rows
+        if n_new > n_kept + _HITS_BETWEEN_MERGES:
+            kept = _best(search, pa.Table.from_batches(held))
+            held, n_kept, n_new = kept.to_batches(), kept.num_rows, 0
+    if held:
+        yield from _best(search, pa.Table.from_batches(held)).to_batches()
+
+
 def _rows_by_group(groups: pa.ChunkedArray, rows: Sequence[int]) -> dict:
     found = {}
     for group, row in zip(groups.to_pylist(), rows):
@@ -141,10 +171,11 @@ def _broadcast_hits(questions: DataFrame, records: DataFrame, search: Search, sc
                     yield from _hits(search, asking.take(askers[group]), block.take(rows), arrow_schema)
 
     if not search.grouped:
-        return records.mapInArrow(search_all, schema)
+        return records.mapInArrow(lambda batches: _running_best(search, search_all(batches)), schema)
     # As a plain filter, the groups that are asked for prune the partitions of a stored index.
     asked = pc.unique(pc.list_flatten(shared.value["groups"])).to_pylist()
-    return records.where(F.col("group").isin(asked)).mapInArrow(search_groups, schema)
+    wanted = records.where(F.col("group").isin(asked))
+    return wanted.mapInArrow(lambda batches: _running_best(search, search_groups(batches)), schema)
 
 
 def _grids(questions: DataFrame, records: DataFrame) -> DataFrame:
@@ -174,7 +205,7 @@ def _tiled_hits(questions: DataFrame, records: DataFrame, search: Search, schema
 
     def search_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
         hits = _hits(search, asking.drop_columns(_TILE), block.drop_columns(_TILE), arrow_schema)
-        return pa.Table.from_batches(hits, arrow_schema)
+        return pa.Table.from_batches(_running_best(search, hits), arrow_schema)
 
     grids = checkpointed(_grids(questions, records))
     left = _by_tile(questions, grids, questions.drop(search.on).columns, "question_band", "record_band")
@@ -191,17 +222,15 @@ def best_first(ties: Sequence[str] = ("id",)) -> list[Column | str]:
     return [F.desc("score"), *ties]
 
 
-def find_hits(
-    questions: DataFrame, records: DataFrame, search: Search, *, key: str = "query_id", always_tile: bool = False
-) -> DataFrame:
+def find_hits(questions: DataFrame, records: DataFrame, search: Search, *, always_tile: bool = False) -> DataFrame:
     """The hits of each question, with both sides' other columns, the ``score`` and, given a k, ``hit_rank``.
 
-    The sides may share no column name but the compared one. ``key`` identifies a question.
+    The sides may share no column name but the compared one. Leave out long texts, and join them to the hits.
     """
     fields = [*questions.drop(search.on, "groups").schema, *records.drop(search.on, "group").schema]
     schema = StructType([*fields, StructField("score", DoubleType())]).toNullable()
     by_broadcast = not always_tile and _fit_a_broadcast(questions, search.on)
     hits = (_broadcast_hits if by_broadcast else _tiled_hits)(questions, records, search, schema)
     if search.one_per:
-        hits = top(hits, [key, search.one_per], best_first(search.ties), 1, "hit_rank").drop("hit_rank")
-    return top(hits, [key], best_first(search.ties), search.k, "hit_rank") if search.k else hits
+        hits = top(hits, [search.key, search.one_per], best_first(search.ties), 1, "hit_rank").drop("hit_rank")
+    return top(hits, [search.key], best_first(search.ties), search.k, "hit_rank") if search.k else hits

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.jobs import news_index, page_index
+from tickerloom.jobs import feed_index, news_index, page_index
 from tickerloom.operators import documents
 from tickerloom.plans.feeds import recorded_web
 from tickerloom.session import spread, work_folder
@@ -63,7 +63,7 @@ def indexed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def indexed_page_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of the linked page for each news event."""
     lines, web = locations(data_dir, "news_lines"), recorded_web(spark, data_dir)
-    return page_index.index_pages_stream(spark, *lines, work_folder(spark, "pages"), web=web)
+    return page_index.index_pages_stream(spark, *lines, work_folder(spark, "pages"), web=web).drop("meta")
 
 
 def indexed_page_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,9 @@ def indexed_page_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def indexed_local_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of five-word chunks of the notes."""
     return page_index.index_files(load(spark, data_dir, "corpus_files"), work_folder(spark, "notes"))
+
+
+def indexed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one index that the streams of news and filing lines lead to together."""
+    lines, web = locations(data_dir, "news_lines", "filing_lines"), recorded_web(spark, data_dir)
+    return feed_index.index_all_feeds(spark, *lines, work_folder(spark, "feeds"), web=web)

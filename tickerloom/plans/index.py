@@ -61,3 +61,8 @@ def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored chunk with a new vector."""
     embedded = search_index.embed_anew(spark, *_uploads_and_output(spark, data_dir))
     return embedded.select("id", "seq", "content", "n_dims", "vector")
+
+
+def synced_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each upload in a dry run of keeping a search service current."""
+    return search_index.sync_search_service(spark, *_uploads_and_output(spark, data_dir))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.jobs import answers
-from tickerloom.jobs.cell_index import CellIndex, build_cell_index
+from tickerloom.jobs.cell_index import CellIndex, build_cell_index, grow_cell_index
 from tickerloom.jobs.search_index import read_index
-from tickerloom.models.embedding import embedding
+from tickerloom.models.embedding import FoldedEmbedder, embedding
 from tickerloom.models.reranking import RERANK_DEPTH, rerank
 from tickerloom.operators import cells, keywords, prompts, retrieval
 from tickerloom.operators.index import searchable, valid_uploads
@@ -15,6 +15,7 @@ from tickerloom.session import cached, work_folder
 from tickerloom.sources.tables import load, locations
 
 THEMES = 10
+GROWTH_START = "2024-05-29T00:00:00Z"
 
 _HIT = ["query_id", "hit_rank", "id", "score"]
 
@@ -47,7 +48,7 @@ def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's three nearest records."""
-    hits = retrieval.nearest(_answerable(spark, data_dir), _searchable(spark, data_dir, "content", "meta"))
+    hits = answers.nearest_with_texts(spark, *locations(data_dir, "index_records"), _answerable(spark, data_dir))
     return hits.select(*_HIT, "content", "meta")
 
 
@@ -80,6 +81,21 @@ def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.nearest_in_cells(_answerable(spark, data_dir), records, index.centres).select(_HIT)
 
 
+def grown_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's upload and cell when the cells were learnt, and after all later uploads have streamed in."""
+    uploads, location = *locations(data_dir, "index_records"), work_folder(spark, "cells")
+    start = build_cell_index(spark, uploads, location, before=GROWTH_START).records
+    end = grow_cell_index(spark, uploads, location, since=GROWTH_START).records
+    started = start.select("id", F.col("seq").alias("start_seq"), F.col("cell").alias("start_cell"))
+    return started.join(end.select("id", "seq", "cell", "score"), "id", "full")
+
+
+def record_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each record is among the hits of all questions that users have sent."""
+    asked = retrieval.answerable(load(spark, data_dir, "question_log"))
+    return retrieval.record_demand(asked, _searchable(spark, data_dir))
+
+
 def knn_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and effort of approximate search by the number of cells read."""
     index = _cell_index(spark, data_dir)
@@ -117,7 +133,7 @@ def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def semantic_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of each question's fifty nearest records, the three that a model reading their text prefers."""
     questions = _answerable(spark, data_dir)
-    hits = retrieval.nearest(questions, _searchable(spark, data_dir, "content", "meta"), RERANK_DEPTH)
+    hits = answers.nearest_with_texts(spark, *locations(data_dir, "index_records"), questions, RERANK_DEPTH)
     best = rerank(hits.join(questions.select("query_id", "question"), "query_id"), retrieval.HITS)
     return best.select(*_HIT, "vector_rank", "relevance", "title")
 
@@ -152,7 +168,18 @@ def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chat model's answer to each question, from exhaustive search."""
-    return answers.answer_chat(spark, *locations(data_dir, "index_records", "questions"), work_folder(spark, "answers"))
+    inputs = locations(data_dir, "index_records", "questions")
+    return answers.answer_chat(spark, *inputs, work_folder(spark, "answers")).drop("scores")
+
+
+def answers_after_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's hits and answer under a model of half the size, beside its hits in the old index."""
+    inputs = locations(data_dir, "index_records", "questions")
+    answered = answers.switch_model(spark, *inputs, work_folder(spark, "switch"), embedder=FoldedEmbedder())
+    old_hits = retrieval.nearest(_answerable(spark, data_dir), _searchable(spark, data_dir)).groupBy("query_id")
+    listed = old_hits.agg(F.sort_array(F.collect_list(F.struct("hit_rank", "id")))["id"].alias("old_hit_ids"))
+    compared = answered.join(listed, "query_id", "left").withColumn("old_hit_ids", F.coalesce("old_hit_ids", F.array()))
+    return compared.select("query_id", "question", "n_dims", "hit_ids", "scores", "old_hit_ids", "answer")
 
 
 def sourced_answers(spark: SparkSession, data_dir: str) -> DataFrame:

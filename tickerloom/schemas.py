@@ -29,9 +29,11 @@ BY_TABLE = {
     "filing_lines": LINES,
     "filing_elements": ELEMENTS,
     "web_responses": RESPONSES,
+    "file_responses": RESPONSES,
     "index_records": UPLOADS,
     "corpus_files": FILES,
     "questions": QUESTIONS,
+    "question_log": QUESTIONS,
     "company_tickers": DIRECTORY,
     "watchlists": WATCHLISTS,
     "documents": TEXTS,

@@ -3,14 +3,16 @@
 import hashlib
 import json
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 STATUSES = "id string, status string, n_chars int, n_dims int, request_id string"
+SYNC_STATUSES = "seq bigint, id string, status string, held_seq bigint, request_id string, digest binary"
 RECORDS_PER_REQUEST = 100
 BYTES_PER_REQUEST = 15_000_000
 
@@ -43,8 +45,13 @@ def _requests(actions: Iterable[tuple[str, bytes]], most_records: int) -> Iterat
         yield request
 
 
-def _send(request: dict[str, bytes], transport: Transport) -> Iterator[dict]:
-    request_id = hashlib.sha256(json.dumps(list(request)).encode()).hexdigest()[:32]
+def _action() -> Column:
+    action = F.struct(F.lit("upload").alias("@search.action"), "id", "content", "meta", "vector")
+    return F.to_json(action, {"ignoreNullFields": "false"}).cast("binary")
+
+
+def _send(request: dict[str, bytes], transport: Transport, versions: Iterable[int] = ()) -> Iterator[dict]:
+    request_id = hashlib.sha256(json.dumps([*request, *versions]).encode()).hexdigest()[:32]
     try:
         answers = {answer["id"]: answer for answer in transport(b'{"value":[%b]}' % b",".join(request.values()))}
     except OSError as error:
@@ -70,6 +77,70 @@ def upload_statuses(
         for request in _requests(actions, records_per_request):
             yield pa.RecordBatch.from_pylist(list(_send(request, transport)), arrow_schema)
 
-    action = F.struct(F.lit("upload").alias("@search.action"), "id", "content", "meta", "vector")
-    encoded = F.to_json(action, {"ignoreNullFields": "false"}).cast("binary")
-    return records.select("id", encoded.alias("action")).mapInArrow(upload, schema)
+    return records.select("id", _action().alias("action")).mapInArrow(upload, schema)
+
+
+def _with_digests(batch: pa.RecordBatch) -> Iterator[dict]:
+    for upload, vector in zip(batch.drop_columns("vector").to_pylist(), batch["vector"]):
+        # Adding zero turns -0.0 into the 0.0 that it equals.
+        numbers = b"" if upload["status"] else (vector.values.to_numpy() + 0).tobytes()
+        yield upload | {"digest": hashlib.sha256(upload["texts"].encode() + numbers).digest()}
+
+
+def _synced(uploads: Iterable[dict], transport: Transport, most_records: int) -> Iterator[dict]:
+    """Send the uploads that differ from what is held. An id's next upload waits for the answer to its last."""
+    held, request, size = {}, {}, 0
+
+    def answered() -> Iterator[dict]:
+        actions = {key: upload["action"] for key, upload in request.items()}
+        for answer in _send(actions, transport, [upload["seq"] for upload in request.values()]):
+            upload = request.pop(answer["id"])
+            if answer["status"] == "success":
+                upload |= {"held_seq": upload["seq"], "held_digest": upload["digest"]}
+                if upload["has_next"]:
+                    held[upload["id"]] = {name: upload[name] for name in ("held_seq", "held_digest")}
+            yield upload | {name: answer[name] for name in ("status", "request_id")}
+
+    for upload in uploads:
+        length = len(upload["action"] or b"")
+        if request and (upload["id"] in request or len(request) == most_records or size + length > BYTES_PER_REQUEST):
+            yield from answered()
+            size = 0
+        upload |= held.get(upload["id"], {})
+        if upload["status"] or upload["digest"] == upload["held_digest"]:
+            yield upload | {"status": upload["status"] or "unchanged"}
+        else:
+            request[upload["id"]] = upload
+            size += length
+    if request:
+        yield from answered()
+
+
+def sync_statuses(
+    uploads: DataFrame, transport: Transport = dry_run, records_per_request: int = RECORDS_PER_REQUEST
+) -> DataFrame:
+    """Send what has changed from the executors, giving one row of ``SYNC_STATUSES`` each. Write the result once.
+
+    The uploads carry their ``reject_reason`` and the ``held_seq`` and ``held_digest`` of their id. Whether an upload
+    is sent depends on the answer to the one before, so one task streams through an id's uploads. It takes all ids'
+    first uploads, then their second ones, and so on, which keeps requests full.
+    """
+    schema = StructType.fromDDL(SYNC_STATUSES)
+    arrow_schema = to_arrow_schema(schema)
+
+    def sync(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        statuses = _synced((row for batch in batches for row in _with_digests(batch)), transport, records_per_request)
+        while some := list(islice(statuses, records_per_request)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    # Uploads without an id have nothing to do with each other, so they are not brought together.
+    in_order = Window.partitionBy("id", F.when(F.zeroifnull(F.octet_length("id")) == 0, F.col("seq"))).orderBy("seq")
+    turns = {"turn": F.row_number().over(in_order), "has_next": F.lead("seq").over(in_order).isNotNull()}
+    described = {
+        "status": F.col("reject_reason"),
+        "texts": F.sha2(F.to_json(F.array("content", "meta")), 256),
+        "action": F.when(F.col("reject_reason").isNull(), _action()),
+    }
+    ordered = uploads.withColumns(turns).sortWithinPartitions("turn", "seq").withColumns(described)
+    needed = ["seq", "id", "vector", "held_seq", "held_digest", "has_next", *described]
+    return ordered.select(needed).mapInArrow(sync, schema)
