@@ -62,7 +62,7 @@ def test_chunk_ids_of_text_input_do_not_depend_on_batch_sizes(spark, handmade, t
         for n in (2, 1)
     )
     assert_same_rows(chunks := rows_of(together, ["meta"]), rows_of(apart, ["meta"]), ignore=["line_id"])
-    assert len({chunk["id"] for chunk in chunks}) == len(chunks) == 8
+    assert len({chunk["id"] for chunk in chunks}) == len(chunks) == 4 * 3
     assert {tuple(chunk["meta"].values()) for chunk in chunks} == {("a", "offline"), ("b", "offline")}
 
 
