@@ -252,7 +252,7 @@ def _file_responses() -> list[dict]:
     def chunk(kind: bytes, data: bytes) -> bytes:
         return struct.pack(">I", len(data)) + kind + data + b"\xaeB`\x82"
 
-    pages = [b"/MediaBox [0 0 612 792]", rb"BT 72 700 Td (Caf" + b"\xe9" + rb" \(A\\B\)) Tj ET", b"BT 72 680 Td ( ) Tj ET"]
+    pages = [b"/MediaBox [0 0 612 792]", b"BT 72 700 Td (Caf\xe9 \\(A\\\\B\\)) Tj ET", b"BT 72 680 Td ( ) Tj ET"]
     pages += [b"/MediaBox [0 0 9 9]", b"/MediaBox [0 0 595 842]", b"BT 1 2 Td (Third) Tj ET"]
     pdf = b"\n".join([b"%PDF-1.4", *pages, b"%%EOF\n"])
     chunks = [(b"IHDR", struct.pack(">II", 264, 96)), (b"IDAT", b"\xff"), (b"tEXt", b"Comment\0Signed"), (b"IEND", b"")]
@@ -268,7 +268,7 @@ def _file_responses() -> list[dict]:
         ("f/gone.png", "image/png", 404, png),
     ]
     names = ("url", "content_type", "status", "body")
-    return [{"response_id": n, "requested_at": START, "elapsed_ms": 1} | dict(zip(names, row)) for n, row in enumerate(rows)]
+    return [dict(zip(names, row), response_id=n, requested_at=START, elapsed_ms=1) for n, row in enumerate(rows)]
 
 
 def _vectors(seed: int, count: int) -> list[list[float]]:

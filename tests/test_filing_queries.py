@@ -80,8 +80,8 @@ def test_parsed_paragraphs_cover_their_pages_and_know_their_lines(spark, tables)
     files = {url: [page["text"] for page in pages] for url, pages in grouped(_pages(tables), "source_url").items()}
     parsed = grouped(rows_of(filings.partition_binary_files(spark, tables.folder), ["meta"]), "source_url")
     texts = {url: "".join(pages) for url, pages in files.items()}
-    binary = {row["url"] for row in tables.rows("file_responses")}
-    assert {row["meta"]["filetype"] for url in binary for row in parsed.pop(url, [])} == {"application/pdf", "image/png"}
+    binary = [row for file in tables.rows("file_responses") for row in parsed.pop(file["url"], [])]
+    assert {row["meta"]["filetype"] for row in binary} == {"application/pdf", "image/png"}
     assert parsed.keys() == {url for url, text in texts.items() if text.strip()}
     for url, elements in parsed.items():
         elements.sort(key=lambda element: element["element_index"])
@@ -94,7 +94,8 @@ def test_parsed_paragraphs_cover_their_pages_and_know_their_lines(spark, tables)
 def test_pdfs_and_images_are_known_by_their_bytes_and_failures_are_quarantined(spark, handmade, tmp_path, monkeypatch):
     monkeypatch.setattr(filings, "work_folder", lambda *_: str(tmp_path))
     elements = rows_of(filings.partition_binary_files(spark, handmade.folder).where("source_url LIKE 'f/%'"), ["meta"])
-    assert sorted((row["source_url"], row["element_index"], row["text"], *row["meta"].values()) for row in elements) == [
+    found = [(row["source_url"], row["element_index"], row["text"], *row["meta"].values()) for row in elements]
+    assert sorted(found) == [
         ("f/report", 0, "Café (A\\B)", "application/pdf", 1, [612, 792], [72, 700]),
         ("f/report", 1, "Third", "application/pdf", 3, [595, 842], [1, 2]),
         ("f/sheet.pdf", 0, "Signed", "image/png", 1, [264, 96]),

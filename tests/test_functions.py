@@ -113,7 +113,9 @@ def test_flattening_keeps_repeated_names_and_the_spelling_of_lists(apply):
     cases = {
         '{"a":1,"b":"x","a":2}': [("b", "string", "x"), ("a", "number", "2")],
         '{"a":"s","a":{"c":1},"k":"true"}': [("a", "string", "s"), ("a_c", "number", "1"), ("k", "string", "true")],
-        ' {"l": [12345678.5, 0.0001, "n 1\\"", {"s": -1E2}]}': [("l", "list", '[12345678.5,0.0001,"n 1\\"",{"s":-1E2}]')],
+        ' {"l": [12345678.5, 0.0001, "n 1\\"", {"s": -1E2}]}': [
+            ("l", "list", '[12345678.5,0.0001,"n 1\\"",{"s":-1E2}]')
+        ],
         '{"d":' * 300 + "false" + "}" * 300: [("_".join("d" * 300), "boolean", "false")],
     }
     assert [[tuple(leaf.values()) for leaf in leaves] for leaves in apply(meta.meta_leaves, cases)] == [*cases.values()]
@@ -135,7 +137,8 @@ def test_rare_json_values_are_written_unchanged_in_any_session(spark, settings):
 
     lines = spark.createDataFrame([(article,), (f'["K", {article}]',)], "raw_line string")
     expected["url"] = expected.pop("link")
-    assert [json.loads(row[0], parse_float=str) for row in decode_lines(lines).select(event_json()).collect()] == [expected] * 2
+    events = decode_lines(lines).select(event_json()).collect()
+    assert [json.loads(event, parse_float=str) for (event,) in events] == [expected] * 2
 
 
 def test_groups_and_running_totals(apply):

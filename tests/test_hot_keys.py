@@ -57,8 +57,8 @@ def test_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark, hot_keys, s
     assert len({row["task"] for row in joined if row["key"] == "hot"}) > 2
 
 
-def test_many_wanted_keys_are_not_broadcast(spark, monkeypatch):
-    rows, wanted = spark.range(10), spark.range(3)
+def test_many_wanted_keys_are_not_broadcast(spark, hot_keys, monkeypatch):
+    rows, wanted = spark.range(100), spark.range(3)
     assert skew.narrowed_to(rows, wanted, ["id"]).count() == 3
     monkeypatch.setattr(skew, "_MOST_BROADCAST_ROWS", 2)
     assert skew.narrowed_to(rows, wanted, ["id"]) is rows
@@ -87,6 +87,7 @@ def test_components_span_batches_and_hubs(spark, hot_keys, settings):
         documents.indexed_page_stream,
         feeds.landed_snapshots,
         filings.merge_meta,
+        retrieval.knn_exact,
         retrieval.knn_fresh,
         revisions.changed_chunks,
         revisions.news_revisions,

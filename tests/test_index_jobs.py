@@ -100,7 +100,8 @@ def test_one_index_holds_the_chunks_of_both_feeds(spark, tables):
 def test_each_feed_has_its_own_settings_and_rejects(spark, handmade, tmp_path):
     news, filings = feed_index.FeedSettings(2, "alnum", ["url", "id"]), feed_index.FeedSettings(3, "plain", ["cik"])
     lines, web = map(handmade.path, ["news_lines", "filing_lines"]), recorded_web(spark, handmade.folder)
-    rows = feed_index.index_all_feeds(spark, *lines, str(tmp_path), web=web, news_settings=news, filing_settings=filings)
+    chosen = {"news_settings": news, "filing_settings": filings}
+    rows = feed_index.index_all_feeds(spark, *lines, str(tmp_path), web=web, **chosen)
     assert_store(rows_of(rows, ["meta"]), _feed_chunks(handmade, news, filings))
     rejects = {(row.source, row.reject_reason) for row in spark.read.parquet(f"{tmp_path}/rejects").collect()}
     assert rejects >= {("news", "bad_json"), ("news", "no_id"), ("filings", "no_url"), ("filings", "fetch_failed")}
@@ -153,7 +154,8 @@ def test_the_service_is_sent_only_what_differs_from_what_it_holds(spark, tables)
         answer = "content missing" if upload["content"] is None else "success"
         if (status := reasons[upload["seq"]] or ("unchanged" if is_same else answer)) == "success":
             held[upload["id"]] = upload
-        expected.append(pick(upload, "seq", "id") | {"status": status, "held_seq": held.get(upload["id"], {}).get("seq")})
+        held_seq = held.get(upload["id"], {}).get("seq")
+        expected.append(pick(upload, "seq", "id") | {"status": status, "held_seq": held_seq})
     rows = rows_of(index.synced_service(spark, tables.folder))
     assert_same_rows(rows, expected, ignore=["request_id"])
     assert all((row["request_id"] is not None) == (row["status"] in ("success", "content missing")) for row in rows)

@@ -60,10 +60,10 @@ def _children(node: Column) -> Column:
 
 
 def _descend(nodes: Column, levels: Column) -> Column:
-    def one_level(above: Column, _: Column) -> Column:
-        return F.flatten(F.transform(above, lambda one: F.when(_is_object(one), _children(one)).otherwise(F.array(one))))
+    def below(node: Column) -> Column:
+        return F.when(_is_object(node), _children(node)).otherwise(F.array(node))
 
-    opened = F.aggregate(F.array_repeat(F.lit(0), levels), nodes, one_level)
+    opened = F.aggregate(F.array_repeat(F.lit(0), levels), nodes, lambda above, _: F.flatten(F.transform(above, below)))
     return F.when(F.exists(nodes, _is_object), opened).otherwise(nodes)
 
 
@@ -71,7 +71,8 @@ def _leaf(node: Column) -> Column:
     text, first = node["text"], F.left(node["text"], F.lit(1))
     kinds = F.map_from_arrays(F.lit(list(_KIND_BY_FIRST_LETTER)), F.lit(list(_KIND_BY_FIRST_LETTER.values())))
     plain = F.when(first == "[", untagged(text)).when(first.isin("s", "n"), F.substr(text, F.lit(2))).otherwise(text)
-    return F.struct(node["key"].alias("key"), F.coalesce(kinds[first], F.lit("null")).alias("kind"), plain.alias("text"))
+    kind = F.coalesce(kinds[first], F.lit("null"))
+    return F.struct(node["key"].alias("key"), kind.alias("kind"), plain.alias("text"))
 
 
 def _last_per_key(nodes: Column) -> Column:

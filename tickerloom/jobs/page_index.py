@@ -77,6 +77,7 @@ def index_pages_stream(
     # The arrival number of a line of text depends on how files fall into batches, and its place in its file does not.
     origin = ["file_name", "line_no"] if options.line_format == "text" else ["line_id"]
     described = {
+        "url": F.col("url"),
         "address": text_address(F.col("url")),
         "headline": field("headline"),
         "symbols": field("symbols", "array<string>"),
@@ -86,7 +87,7 @@ def index_pages_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(also_reject(decode_lines(batch), F.col("url").isNull(), "no_url")) as checked:
-            events = accepted(checked).withColumns(described).select(*{*origin, "line_id"}, "url", *described)
+            events = accepted(checked).withColumns(described).select(*dict.fromkeys(["line_id", *origin]), *described)
             # Events repeat pages, so those are embedded first. With vectors they are far too large to broadcast.
             chunks = _embedded(_linked_chunks(checked, events, web, pieces, output, batch_id), embedder)
             chunks = salted_join(events, chunks.hint("merge"), ["address"]).dropna(subset="chunk_index")

@@ -18,7 +18,7 @@ from tickerloom.operators.index import (
 )
 from tickerloom.operators.rejects import accepted, rejected
 from tickerloom.operators.rows import earliest
-from tickerloom.operators.skew import narrowed_to, salted_join
+from tickerloom.operators.skew import is_light, narrowed_to, salted_join
 from tickerloom.schemas import DIMENSIONS
 from tickerloom.session import cached, saved
 from tickerloom.sources.model_tags import ModelTag, model_of, tag_model
@@ -61,7 +61,8 @@ def with_texts(hits: DataFrame, stored: DataFrame) -> DataFrame:
     Searching without texts and fetching only the winners' keeps them out of every shuffle and Python worker.
     """
     version = {"seq": F.zeroifnull("seq")}
-    winners, texts = saved(hits.withColumns(version)), stored.withColumns(version).select("id", "seq", "content", "meta")
+    winners = (hits if is_light(hits) and is_light(stored) else saved(hits)).withColumns(version)
+    texts = stored.withColumns(version).select("id", "seq", "content", "meta")
     return salted_join(winners, narrowed_to(texts, winners, ["id", "seq"]).hint("merge"), ["id", "seq"]).drop("seq")
 
 

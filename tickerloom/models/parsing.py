@@ -14,7 +14,13 @@ from tickerloom.functions.text import decode_utf8, pages
 
 PDF, PNG, PLAIN_TEXT = "application/pdf", "image/png", "text/plain"
 # The first bytes of the binary formats in which filings arrive.
-SIGNATURES = {PDF: b"%PDF-", PNG: b"\x89PNG", "image/jpeg": b"\xff\xd8\xff", "image/gif": b"GIF8", "image/tiff": b"II*\x00"}
+SIGNATURES = {
+    PDF: b"%PDF-",
+    PNG: b"\x89PNG",
+    "image/jpeg": b"\xff\xd8\xff",
+    "image/gif": b"GIF8",
+    "image/tiff": b"II*\x00",
+}
 
 # Takes a file's bytes and media type and gives the text and layout metadata of each element. It may raise.
 Parser = Callable[[bytes, str], Iterable[tuple[str, dict]]]
@@ -79,7 +85,8 @@ def parsed_elements(files: DataFrame, parser: Parser = embedded_text) -> DataFra
     def parse(bodies: pa.Array, filetypes: pa.Array) -> pa.Array:
         elements = pa.list_(pa.struct({"text": pa.string(), "meta": pa.string()}))
         parsed = pa.struct({"elements": elements, "reject_reason": pa.string()})
-        return pa.array([_parse_file(body.as_py(), kind.as_py(), parser) for body, kind in zip(bodies, filetypes)], parsed)
+        results = [_parse_file(body.as_py(), kind.as_py(), parser) for body, kind in zip(bodies, filetypes)]
+        return pa.array(results, parsed)
 
     body, filetype = F.col("body"), F.col("filetype")
     parsed = F.arrow_udf(parse, _PARSED)(F.when(filetype != PLAIN_TEXT, body), filetype)

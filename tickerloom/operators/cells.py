@@ -6,7 +6,7 @@ records that would rather be in another cell.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.operators.similarity import as_matrix, unit_rows
 from tickerloom.operators.skew import join_numbers
-from tickerloom.session import checkpointed
+from tickerloom.session import checkpointed, input_bytes
 
 # The centres travel to the driver and to every task. This allows 87,000 cells of 1,536 dimensions; more is an error.
 MOST_CENTRE_BYTES = 512 << 20
@@ -124,7 +124,7 @@ def _centres_of_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     if totals:
         sizes, unsettled, sums = zip(*totals.values())
         centres = list(unit_rows(np.array(sums, np.float64)).astype(np.float32))
-        yield pa.record_batch([np.int32(list(totals)), sizes, centres, unsettled], ["cell", "size", "vector", "unsettled"])
+        yield pa.record_batch(dict(cell=np.int32(list(totals)), size=sizes, vector=centres, unsettled=unsettled))
 
 
 def _reassign(placed: DataFrame, anchors: np.ndarray) -> tuple[DataFrame, Cells, int]:
@@ -186,7 +186,9 @@ def learn_cells(records: DataFrame, n_cells: int | None = None) -> Cells:
 
 
 def _collected(centres: DataFrame) -> pa.Table:
-    _check_size(centres.select(F.zeroifnull(F.sum(F.size("vector")))).first()[0])
+    # Means hardly compress, so small files need no counting.
+    if 100 * input_bytes(centres) > MOST_CENTRE_BYTES:
+        _check_size(centres.select(F.zeroifnull(F.sum(F.size("vector")))).first()[0])
     return centres.toArrow().sort_by("cell")
 
 
@@ -213,15 +215,17 @@ def centre_rows(spark: SparkSession, cells: Cells) -> DataFrame:
     return spark.createDataFrame(table, CENTRES)
 
 
-def nearest_cells(centres: DataFrame, count: int, source: Column | None = None) -> Column:
+def nearest_cells(centres: DataFrame, count: int | Callable[[int], int], source: Column | None = None) -> Column:
     """The ``count`` cells whose centres are nearest to each row's ``vector``, best first, ties to the lower cell.
 
+    ``count`` may be a function of the number of cells.
     Given a ``source`` number, a row puts last the cells whose ``only_source`` in ``centres`` is that number.
     """
     table = _collected(centres)
     if not table.num_rows:
         return F.array(F.lit(0))
     means, numbers = _single_precision(table["vector"]), table["cell"].to_numpy()
+    count = count(table.num_rows) if callable(count) else count
     owners = None if source is None else table["only_source"].to_numpy()
     shared = centres.sparkSession.sparkContext.broadcast(means)
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +124,7 @@ def nearest_in_cells(
     questions: DataFrame, records: DataFrame, centres: DataFrame, k: int = HITS, n_probes: int | None = None
 ) -> DataFrame:
     """About each question's ``k`` nearest records, reading only the ``cell`` values nearest to it."""
-    probes = nearest_cells(centres, n_probes or probe_count(centres.count(), k))
+    probes = nearest_cells(centres, n_probes or partial(probe_count, k=k))
     asking = questions.select("query_id", "vector", probes.alias("groups"))
     return find_hits(asking, records.withColumnRenamed("cell", "group"), Search(k, grouped=True))
 

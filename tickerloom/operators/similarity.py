@@ -121,7 +121,8 @@ def _hits(search: Search, questions: pa.Table, records: pa.Table, schema: pa.Sch
 
 def _best(search: Search, hits: pa.Table) -> pa.Table:
     """Each question's ``k`` best of the hits that several blocks gave."""
-    hits = hits.sort_by([(search.key, "ascending"), ("score", "descending"), *((tie, "ascending") for tie in search.ties)])
+    ties = [(name, "ascending") for name in search.ties]
+    hits = hits.sort_by([(search.key, "ascending"), ("score", "descending"), *ties])
     askers = pc.rank(hits[search.key], tiebreaker="dense").to_numpy()
     if search.one_per:
         sources = pc.rank(hits[search.one_per], tiebreaker="dense").to_numpy()

@@ -24,7 +24,8 @@ def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _is_light(rows: DataFrame) -> bool:
+def is_light(rows: DataFrame) -> bool:
+    """Whether the rows come from so little input that a job spent on choosing their plan would not pay."""
     return input_bytes(rows) < _BYTES_PER_HOT_ROW * _hot_key_rows(rows)
 
 
@@ -33,7 +34,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]
 
     The answer only steers how work is divided. Results are the same whichever keys are found.
     """
-    if _is_light(rows):
+    if is_light(rows):
         return None, 1
     limit, key = _hot_key_rows(rows), F.xxhash64(*keys)
     samples = min(_SAMPLES_PER_HOT_KEY, limit)
@@ -69,7 +70,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def join_listing(rows: DataFrame, listing: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join to a directory or watchlist, which is broadcast if its measured size is small."""
-    if not _is_light(rows):
+    if not is_light(rows):
         n_bytes = listing.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         if n_bytes <= _MOST_BROADCAST_BYTES:
             return rows.join(F.broadcast(listing), list(keys), how)
@@ -86,9 +87,9 @@ def join_numbers(rows: DataFrame, numbers: DataFrame, keys: Sequence[str]) -> Da
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ahead of an exact join, drop rows whose key is not wanted, without shuffling them.
 
-    This applies when the wanted keys are few enough to broadcast as 8-byte hashes. Otherwise all rows stay.
+    This applies when the rows are many and the wanted keys few enough to broadcast as hashes. Otherwise all rows stay.
     """
-    if wanted.count() > _MOST_BROADCAST_ROWS:
+    if is_light(rows) or wanted.count() > _MOST_BROADCAST_ROWS:
         return rows
     hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

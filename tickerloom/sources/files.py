@@ -1,5 +1,6 @@
 """Folder trees, JSON Lines files and ticker listings."""
 
+import re
 from collections.abc import Iterator
 from itertools import count, takewhile
 from urllib.parse import quote
@@ -17,6 +18,8 @@ from tickerloom.operators.skew import join_numbers
 from tickerloom.session import checkpointed, saved
 from tickerloom.sources.folders import Folder
 
+_HIDDEN = r"(?:\A|/)[._]"
+
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
@@ -30,11 +33,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _hidden_paths(folder: Folder, pattern: str) -> list[str]:
     levels = takewhile(lambda above: folder.matching(f"{above}*"), ("*/" * depth for depth in count()))
     start, paths = len(folder.full_path()), (path for above in levels for path in folder.matching(above + pattern))
-    return [path for path in paths if any(map(_is_hidden, path[start:].split("/")))]
-
-
-def _is_hidden(name: str) -> bool:
-    return name.startswith(".") or name.startswith("_")
+    return [path for path in paths if re.search(_HIDDEN, path[start:])]
 
 
 def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -45,7 +44,7 @@ def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     root = Folder(spark, folder)
     relative = F.substr("path", F.lit(len(root.full_path()) + 2))
     reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=pattern)
-    files = reader.load(folder).drop("length").where(~relative.rlike(r"(?:\A|/)[._]"))
+    files = reader.load(folder).drop("length").where(~relative.rlike(_HIDDEN))
     if hidden := _hidden_paths(root, pattern):
         paths = spark.createDataFrame(pa.table({"path": hidden})).repartition(spark.sparkContext.defaultParallelism)
         files = files.union(paths.mapInArrow(_read_files, "path string, modificationTime timestamp, content binary"))
