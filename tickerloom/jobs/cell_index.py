@@ -98,7 +98,8 @@ def grow_cell_index(
     changes = KeyedTable(spark, f"{output}/changes", CELL_RECORDS, ["id"])
     # The built records lie by cell, so their versions are copied once into a table that can be searched by id.
     built = KeyedTable(spark, f"{output}/built", "id string, seq bigint", ["id"])
-    built.write(built.in_key_order(records.read_last(before=build + 1).select("id", "seq")), 0)
+    if not built.has(0):
+        built.write(built.in_key_order(records.read_last(before=build + 1).select("id", "seq")), 0)
 
     def grow(batch: DataFrame, batch_id: int) -> None:
         with cached(checked_uploads(batch, dimensions)) as checked:
