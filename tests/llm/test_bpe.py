@@ -57,7 +57,8 @@ def test_empty_tables_an_empty_lexicon_and_unknown_ids(spark):
     path, nothing = queries.tokenizer_file(), documents(spark, [])
     lexicon = bpe.build_lexicon(nothing, path)
     assert bpe.encode(nothing, path, lexicon).isEmpty()
-    assert [row.ids for row in bpe.encode(documents(spark, [(1, "The"), (2, None)]), path, lexicon).collect()] == [[518], []]
+    encoded = bpe.encode(documents(spark, [(1, "The"), (2, None)]), path, lexicon)
+    assert [row.ids for row in encoded.collect()] == [[518], []]
     odd = spark.createDataFrame([(None,), ([518, None, -1, 10**6, 518],)], "ids array<int>")
     assert [row.decoded for row in bpe.decode(odd, path).collect()] == ["", "the</w> the</w>"]
 

@@ -12,7 +12,8 @@ TEMPLATE = (
 )
 QUESTION = TEMPLATE.format(a="Tom", b="Anna", c="Tom", d="Tom", n=12, m=5, k=2, h=3, unit="kg")
 OTHER_VALUES = {"n": "1,250.5", "m": "twenty-one", "k": 7, "h": 9, "unit": "pounds"}
-ITEMS = [(1, QUESTION), (2, prose(2, 200)), (3, "who painted the old harbour wall"), (4, "yes or no"), (5, None), (6, "")]
+ITEMS = [(1, QUESTION), (2, prose(2, 200)), (3, "who painted the old harbour wall")]
+ITEMS += [(4, "yes or no"), (5, None), (6, "")]
 
 
 def benchmark(spark, items=ITEMS):

@@ -12,7 +12,8 @@ LABELS = "doc_id bigint, quality int"
 
 def test_the_query_is_accurate_and_calibrated_on_held_out_labels(spark, corpus):
     found = by_id(queries.quality_scores(spark, corpus.folder))
-    held_out = [(found[row["doc_id"]], row["quality"]) for row in corpus.rows("labels") if not fold_of(row["doc_id"], 5)]
+    unseen = [row for row in corpus.rows("labels") if fold_of(row["doc_id"], 5) == 0]
+    held_out = [(found[row["doc_id"]], row["quality"]) for row in unseen]
     assert len(found) == len(corpus.rows("documents")) and all(row["held_out"] for row, _ in held_out)
     assert np.mean([row["keep"] for row, label in held_out if label]) >= 0.98
     assert np.mean([row["keep"] for row, label in held_out if not label]) <= 0.1

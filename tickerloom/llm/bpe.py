@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.lexicon import Lexicon, compile_lexicon
 from tickerloom.llm.merges import Merger, Splitter, read_settings, spellings
 from tickerloom.llm.steps import most_frequent, stored, whole_text
-from tickerloom.llm.words import offsets_of, ranges, slices, small_batches
+from tickerloom.llm.words import offsets_of, ranges, runs_of, slices, small_batches
 from tickerloom.session import work_folder
 from tickerloom.sources.folders import Folder
 
@@ -29,6 +29,7 @@ LEXICON_WORDS = 1 << 16
 
 _LONGEST_LISTED_WORD = 64
 _SLICE_BYTES = 1 << 21
+_SLICE_TOKENS = 1 << 18
 
 
 def _bytes_and_offsets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,23 +99,28 @@ def encode(docs: DataFrame, tokenizer_file: str, lexicon: str | None = None) ->
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         mapped = Lexicon(SparkFiles.get(lexicon.rpartition("/")[2]))
         for texts in batches:
-            parts = slices(texts, _SLICE_BYTES)
-            yield pa.concat_arrays([_encoded(texts[part], splitter, mapped, merger) for part in parts])
+            for part in slices(texts, _SLICE_BYTES):
+                yield _encoded(texts[part], splitter, mapped, merger)
 
     return docs.withColumn("ids", token_ids(whole_text()))
 
 
+def _decoded(lists: pa.Array, table: pa.Array, between: bytes) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
+    bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    bounds -= np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy().view(np.int64), bounds)
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.drop_null()), pa.scalar(between, table.type))
+    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     """The rows with the text ``decoded`` from their ``ids``. Special tokens stay; null and unknown ids are skipped."""
     table, between = spellings(read_settings(tokenizer_file))
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
-        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        bounds -= np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy().view(np.int64), bounds)
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.drop_null()), pa.scalar(between, table.type))
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+        parts = runs_of(lists.value_lengths().fill_null(0).to_numpy(), _SLICE_TOKENS)
+        return pa.concat_arrays([_decoded(lists[part], table, between) for part in parts])
 
     return rows.withColumn("decoded", decoded("ids"))

@@ -21,10 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.steps import id_and_text, stored, whole_text
-from tickerloom.llm.words import DIGIT, LOWER, UPPER, Prose, matrix_rows, mix, prose_hashes, small_batches, window_hashes
+from tickerloom.llm.words import (
+    DIGIT,
+    LOWER,
+    UPPER,
+    Prose,
+    matrix_rows,
+    mix,
+    prose_hashes,
+    small_batches,
+    window_hashes,
+)
 
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
-_SLOT_TYPE_BITS = 3
+_SLOT_TYPE_MASK = 0b11
 
 # Numbers in words, units of measure, and words that are capitalised only because they open a sentence.
 _LISTED = {
@@ -150,7 +160,7 @@ def _union(arrays: Column) -> Column:
 
 
 def _is_consistent(bindings: Column) -> Column:
-    names = F.filter(bindings, lambda binding: binding.item_slots.bitwiseAND(_SLOT_TYPE_BITS) == _NAME)
+    names = F.filter(bindings, lambda binding: binding.item_slots.bitwiseAND(_SLOT_TYPE_MASK) == _NAME)
     one_value_each = F.size(F.array_distinct(bindings.item_slots)) == F.size(bindings)
     return one_value_each & (F.size(F.array_distinct(names.slots)) == F.size(names))
 

@@ -11,7 +11,7 @@ like a result column is replaced.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import logistic
-from tickerloom.llm.steps import known_labels, labelled_sample, stored, whole_text
+from tickerloom.llm.steps import known_labels, labelled_sample, one_per_id, stored, whole_text
 from tickerloom.llm.words import KINDS, NEWLINE, SPACE, STOP, Prose, matrix_rows, slices, window_hashes
-from tickerloom.operators.rows import top
 
 THRESHOLD = 0.5
 
@@ -132,7 +131,7 @@ def _features(docs: DataFrame) -> Column:
 def _confident(
     classifiers: dict[str, Classifier], quotas: list[int], confidence: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each classifier's surest documents of either label in every batch, with the other classifier's features."""
+    """Each classifier's surest documents of either label in every batch, as offers to the other classifier."""
     for batch in filter(len, batches):
         for teacher, pupil in _VIEWS, _VIEWS[::-1]:
             logits = classifiers[teacher].logits(_matrix(batch[teacher]))
@@ -140,19 +139,19 @@ def _confident(
                 best = np.lexsort((batch["doc_id"].to_numpy(), -margins))[: quotas[label]]
                 best = best[logistic.sigmoid(margins[best]) >= confidence]
                 verdicts = {"pupil": pa.repeat(pupil, len(best)), "label": np.full(len(best), label)}
-                shown = {"doc_id": batch["doc_id"].take(best), "features": batch[pupil].take(best)}
-                yield pa.record_batch(verdicts | {"margin": margins[best]} | shown)
+                yield pa.record_batch(verdicts | {"margin": margins[best], "doc_id": batch["doc_id"].take(best)})
 
 
 def _exchange(unlabelled: DataFrame, classifiers: dict[str, Classifier], quotas: list[int], confidence: float):
-    """The pseudo-labels of one round, at most the two quotas for each pupil."""
-    offers = unlabelled.mapInArrow(
-        partial(_confident, classifiers, quotas, confidence),
-        "pupil string, label long, margin double, doc_id long, features array<float>",
-    )
-    ranked = top(offers, ["pupil", "label"], [F.desc("margin"), "doc_id"], max(quotas), "rank")
-    chosen = ranked.where(F.col("rank") <= F.lit(quotas)[F.col("label").cast("int")])
-    return chosen.toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
+    """The pseudo-labelled documents of one round, at most the two quotas for each pupil."""
+    offering = partial(_confident, classifiers, quotas, confidence)
+    offers = stored(unlabelled.mapInArrow(offering, "pupil string, label long, margin double, doc_id long"))
+    surest = [
+        offers.where(f"pupil = '{pupil}' AND label = {label}").orderBy(F.desc("margin"), "doc_id").limit(quota)
+        for pupil in _VIEWS
+        for label, quota in enumerate(quotas)
+    ]
+    return unlabelled.join(F.broadcast(reduce(DataFrame.union, surest)), "doc_id").toArrow().sort_by("doc_id")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> QualityModel:
@@ -173,12 +172,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTra
 
     # Pseudo-labels must not drown the true ones, so a round adds at most as many.
     quotas = [round(min(training.exchanged, len(truth)) * np.mean(truth == label)) for label in (0, 1)]
-    unlabelled = stored(described.join(labels, "doc_id", "left_anti").distinct())
+    unlabelled = stored(one_per_id(described.join(labels, "doc_id", "left_anti")))
     for _ in range(training.rounds):
         given = _exchange(unlabelled, taught(), quotas, training.confidence)
         for view in _VIEWS:
             if len(own := given.filter(np.array(given["pupil"]) == view)):
-                lessons[view].append((_matrix(own["features"].combine_chunks()), own["label"].to_numpy()))
+                lessons[view].append((_matrix(own[view].combine_chunks()), own["label"].to_numpy()))
         used = docs.sparkSession.createDataFrame(given.select(["doc_id"]))
         unlabelled = unlabelled.join(F.broadcast(used), "doc_id", "left_anti")
 

@@ -56,9 +56,13 @@ def known_labels(labels: DataFrame, name: str) -> DataFrame:
     return votes.where(F.col("label") == F.col("highest")).drop("highest")
 
 
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """The greatest row of each ``doc_id``, so that the choice is the same in every run."""
+    return rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """One row, with its ``label``, for each of at most ``limit`` labelled ids, chosen by a hash of the id."""
     present = labels.join(rows.select("doc_id").distinct(), "doc_id")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    matched = rows.join(F.broadcast(chosen), "doc_id")
-    return matched.groupBy("doc_id").agg(F.max(F.struct(*matched.columns)).alias("row")).select("row.*")
+    return one_per_id(rows.join(F.broadcast(chosen), "doc_id"))

@@ -166,7 +166,8 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Learn from the ``text`` of every row. A model of no rows gives every text the probability 1."""
     texts = docs.select(whole_text().alias("text"))
     states, n_tokens = _candidates(texts, growth)
-    counts = texts.mapInArrow(partial(_follower_counts, pd.Index(states["context"])), "state long, word long, count long")
+    known = pd.Index(states["context"])
+    counts = texts.mapInArrow(partial(_follower_counts, known), "state long, word long, count long")
     counts = counts.groupBy("state", "word").agg(F.sum("count").alias("count"))
     # The discount leaves nothing of a follower that was seen once.
     counts = stored(counts.where((F.col("state") == _ROOT) | (F.col("count") > 1)))

@@ -25,7 +25,8 @@ from tickerloom.session import checkpointed
 # A block holds about this many components, and so do the centres of all cells together.
 BLOCK_VALUES = 1 << 21
 _MOST_BLOCK_ROWS = 4096
-_MOST_GROUP_BLOCKS = 1024
+# So many vectors, or balls of blocks, are compared with others in one matrix product.
+_ROWS_AT_ONCE = 1024
 _MEETING = ["query_block", "data_block"]
 
 
@@ -53,7 +54,9 @@ def _trees(rows: DataFrame, centres: np.ndarray, block_rows: int) -> DataFrame:
 
     @F.arrow_udf("long")
     def nearest(vectors: pa.Array) -> pa.Array:
-        return pa.array((np.square(lengths(centres)) - 2 * _padded(vectors, width) @ centres.T).argmin(axis=1))
+        pieces = (_padded(vectors[at : at + _ROWS_AT_ONCE], width) for at in range(0, len(vectors), _ROWS_AT_ONCE))
+        squares = np.square(lengths(centres))
+        return pa.array(np.concatenate([(squares - 2 * points @ centres.T).argmin(axis=1) for points in pieces]))
 
     def build(block: pa.Table) -> pa.Table:
         tree = CoverTree.build(block["vec_id"].to_numpy(), _padded(block["vector"].combine_chunks(), width))
@@ -80,7 +83,8 @@ def _hits(meetings: DataFrame, query_trees: DataFrame, data_trees: DataFrame, k:
         return pa.table({"block": blocks, "query_id": query_ids, "vec_id": vec_ids, "score": scores})
 
     def sent(trees: DataFrame, role: str):
-        pairs = meetings.select(*(F.col(name).alias(name) for name in _MEETING))
+        # Naming the columns anew tells the two sides apart, which both come from this table.
+        pairs = meetings.toDF(*meetings.columns)
         return pairs.join(trees.withColumnRenamed("block", role), role).groupBy(*_MEETING)
 
     together = sent(query_trees, "query_block").cogroup(sent(data_trees, "data_block"))
@@ -142,7 +146,7 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_values
     floors = kth.agg(F.map_from_entries(F.collect_list(F.struct("query_id", "score"))).alias("floors"))
     worst = F.when(F.size("floors") == F.col("size"), F.array_min(F.map_values("floors"))).otherwise(NO_FLOOR)
     query_trees = checkpointed(query_trees.join(floors, "block", "left").withColumn("worst", worst))
-    promising = _promising_meetings(query_trees, data_trees, min(block_rows, _MOST_GROUP_BLOCKS))
+    promising = _promising_meetings(query_trees, data_trees, min(block_rows, _ROWS_AT_ONCE))
     meetings = stored(promising.join(first_meetings, _MEETING, "left_anti"))
     hits = first_hits.union(_hits(meetings, query_trees, data_trees, k))
     return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")

@@ -135,7 +135,8 @@ def _term_uses(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndar
     for length in _TERM_LENGTHS:
         chosen, terms = _terms(words, distinct, length)
         _, uses, shown = tally(terms ^ salts[chosen])
-        yield length, words.owners[chosen[shown]], terms[shown], stems[chosen[shown]], uses.clip(0, _MOST_WORDS_PER_TEXT)
+        examples = chosen[shown]
+        yield length, words.owners[examples], terms[shown], stems[examples], np.minimum(uses, _MOST_WORDS_PER_TEXT)
 
 
 def _term_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

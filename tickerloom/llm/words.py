@@ -75,13 +75,17 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(rolled)
 
 
-def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``size`` bytes, which keep working arrays small whatever the Arrow batch size."""
-    part = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64) // size
-    cuts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(texts)]
+def runs_of(sizes: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of whole rows of about that total size, which keep working arrays small whatever the Arrow batch size."""
+    cuts = [*np.flatnonzero(np.diff(np.cumsum(sizes + 1, dtype=np.int64) // size, prepend=-1)).tolist(), len(sizes)]
     return map(slice, cuts, cuts[1:])
 
 
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts of about ``size`` bytes."""
+    return runs_of(pc.binary_length(texts).to_numpy(), size)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, cut by the size of their ``text``."""
     return (batch[part] for batch in batches for part in slices(batch["text"], size))
