@@ -68,20 +68,25 @@ def _encoded(texts: pa.Array, splitter: Splitter, lexicon: Lexicon, merger: Merg
     return pa.ListArray.from_arrays(firsts[offsets_of(n_stretches)], ids)
 
 
+def _compiled(merger: Merger, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words in (words for batch in batches for words in batch["words"].to_pylist()):
+        data, offsets = _bytes_and_offsets(pa.array(words, pa.binary()))
+        ids, firsts = _grouped(len(words), merger.encode(data, offsets[:-1], np.diff(offsets)))
+        outputs = map(tuple, pa.ListArray.from_arrays(firsts, ids).to_pylist())
+        yield pa.record_batch({"contents": [compile_lexicon(dict(zip(words, outputs)))]})
+
+
 def build_lexicon(docs: DataFrame, tokenizer_file: str, words: int = LEXICON_WORDS) -> str:
     """Count the words of every ``text``, compile at most ``words`` of them, and return the file's shared location."""
     settings = read_settings(tokenizer_file)
     texts = docs.select(whole_text().alias("text"))
     counts = texts.mapInArrow(partial(_word_counts, Splitter(settings)), "word binary, count long")
     counts = counts.where(F.length("word") <= _LONGEST_LISTED_WORD).groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = most_frequent(stored(counts.where("count > 1")), words)["word"].to_pylist()
-
-    data, offsets = _bytes_and_offsets(pa.array(frequent, pa.binary()))
-    ids, firsts = _grouped(len(frequent), Merger(settings).encode(data, offsets[:-1], np.diff(offsets)))
-    outputs = map(tuple, pa.ListArray.from_arrays(firsts, ids).to_pylist())
+    frequent = most_frequent(stored(counts.where("count > 1")), words).agg(F.collect_list("word").alias("words"))
+    ((contents,),) = frequent.mapInArrow(partial(_compiled, Merger(settings)), "contents binary").collect()
     # Spark hands files to the executors by name alone, so the name must be unique.
     folder, name = work_folder(docs.sparkSession, "lexicon"), f"{uuid.uuid4().hex}.fst"
-    Folder(docs.sparkSession, folder).write_bytes(name, compile_lexicon(dict(zip(frequent, outputs))))
+    Folder(docs.sparkSession, folder).write_bytes(name, bytes(contents))
     return f"{folder}/{name}"
 
 

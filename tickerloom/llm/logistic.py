@@ -1,8 +1,12 @@
 """Logistic regression for the bounded samples that the classifiers learn from."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _SMALLEST_GAIN = 1e-6
+# Rows are widened to double precision a block at a time, so that fitting needs no second copy of the sample.
+_BLOCK_ROWS = 1024
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -17,18 +21,24 @@ def logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 def fit(features: np.ndarray, labels: np.ndarray, penalty: float, prior: np.ndarray | None = None) -> np.ndarray:
     """The weights by Newton's method, drawn towards ``prior`` (default: zero). Without rows they are the prior."""
-    design = np.column_stack([np.ones(len(features)), features])
-    prior = np.zeros(design.shape[1]) if prior is None else np.asarray(prior, float)
+    prior = np.zeros(features.shape[1] + 1) if prior is None else np.asarray(prior, float)
+
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for at in range(0, len(labels), _BLOCK_ROWS):
+            truth = labels[at : at + _BLOCK_ROWS]
+            yield np.column_stack([np.ones(len(truth)), features[at : at + _BLOCK_ROWS]]), truth
 
     def loss(weights: np.ndarray) -> float:
-        margins = (design @ weights) * (2 * labels - 1)
-        return np.logaddexp(0, -margins).sum() + penalty / 2 * np.square(weights - prior).sum()
+        misfit = sum(np.logaddexp(0, (design @ weights) * (1 - 2 * truth)).sum() for design, truth in blocks())
+        return misfit + penalty / 2 * np.square(weights - prior).sum()
 
     weights = prior
     while True:
-        chances = sigmoid(design @ weights)
-        slope = design.T @ (chances - labels) + penalty * (weights - prior)
-        curvature = (design.T * (chances * (1 - chances))) @ design + penalty * np.eye(len(weights))
+        slope, curvature = penalty * (weights - prior), penalty * np.eye(len(weights))
+        for design, truth in blocks():
+            chances = sigmoid(design @ weights)
+            slope += design.T @ (chances - truth)
+            curvature += (design.T * (chances * (1 - chances))) @ design
         step, current = np.linalg.solve(curvature, slope), loss(weights)
         while loss(weights - step) > current:
             step /= 2

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import logistic
 from tickerloom.llm.steps import known_labels, labelled_sample, one_per_id, stored, whole_text
-from tickerloom.llm.words import KINDS, NEWLINE, SPACE, STOP, Prose, matrix_rows, slices, window_hashes
+from tickerloom.llm.words import KINDS, NEWLINE, SPACE, STOP, Prose, matrix_rows, mix, slices, window_hashes
 
 THRESHOLD = 0.5
 
@@ -33,8 +33,8 @@ _FIELD_BUCKETS = 32
 _WORD_LENGTHS = 12
 _PENALTY = 3.0
 _CALIBRATION_PENALTY = 1.0
-# One in so many labelled documents is kept back for calibration.
-_CALIBRATION_STRIDE = 4
+# This share of the labelled documents is kept back for calibration.
+_CALIBRATION_SHARE = 0.25
 
 
 class CoTraining(NamedTuple):
@@ -56,10 +56,12 @@ class Classifier(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray) -> "Classifier":
-        """The floor under the scale keeps a feature that hardly varies from deciding on its own."""
-        centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
-        return cls(centre, scale, logistic.fit((features - centre) / scale, labels, _PENALTY))
+    def fit(cls, lessons: list[tuple[np.ndarray, np.ndarray]]) -> "Classifier":
+        """From sets of features and labels. A floor under the scale keeps a nearly constant feature from deciding."""
+        features, labels = map(np.concatenate, zip(*lessons))
+        features -= (centre := features.mean(axis=0))
+        features /= (scale := np.maximum(np.sqrt(np.einsum("ij,ij->j", features, features) / len(labels)), 0.1))
+        return cls(centre, scale, logistic.fit(features, labels, _PENALTY))
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         """The log odds of good quality."""
@@ -151,7 +153,17 @@ def _exchange(unlabelled: DataFrame, classifiers: dict[str, Classifier], quotas:
         for pupil in _VIEWS
         for label, quota in enumerate(quotas)
     ]
-    return unlabelled.join(F.broadcast(reduce(DataFrame.union, surest)), "doc_id").toArrow().sort_by("doc_id")
+    return unlabelled.join(F.broadcast(reduce(DataFrame.union, surest)), "doc_id")
+
+
+def _collected(rows: DataFrame) -> dict[str, np.ndarray]:
+    """The columns of a bounded table, in an order that is arbitrary but the same in every run. Empty without rows."""
+    batches = [batch for batch in rows.toArrow().to_batches() if len(batch)]
+    if not batches:
+        return {}
+    order = np.argsort(mix(np.concatenate([batch["doc_id"] for batch in batches]).view(np.uint64)), kind="stable")
+    as_array = {name: _matrix if name in _VIEWS else np.array for name in rows.columns}
+    return {name: np.concatenate([read(batch[name]) for batch in batches])[order] for name, read in as_array.items()}
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> QualityModel:
@@ -159,32 +171,29 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTra
     labels = known_labels(labels, "quality")
     described = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _features(docs).alias("views"))
     described = stored(described.select("doc_id", "views.*").where(F.col("doc_id").isNotNull()))
-    sample = labelled_sample(described, labels, training.most_labelled).toArrow().sort_by("doc_id")
-    if not len(sample):
+    if not (sample := _collected(labelled_sample(described, labels, training.most_labelled))):
         return QualityModel({}, np.zeros(1), {})
 
-    truth, views = sample["label"].to_numpy(), {view: _matrix(sample[view].combine_chunks()) for view in _VIEWS}
-    kept_back = np.arange(len(truth)) % _CALIBRATION_STRIDE == _CALIBRATION_STRIDE - 1
-    lessons = {view: [(views[view][~kept_back], truth[~kept_back])] for view in _VIEWS}
+    truth, n_held = sample["label"], int(_CALIBRATION_SHARE * len(sample["label"]))
+    lessons = {view: [(sample[view][n_held:], truth[n_held:])] for view in _VIEWS}
 
     def taught() -> dict[str, Classifier]:
-        return {view: Classifier.fit(*map(np.concatenate, zip(*own))) for view, own in lessons.items()}
+        return {view: Classifier.fit(own) for view, own in lessons.items()}
 
     # Pseudo-labels must not drown the true ones, so a round adds at most as many.
     quotas = [round(min(training.exchanged, len(truth)) * np.mean(truth == label)) for label in (0, 1)]
     unlabelled = stored(one_per_id(described.join(labels, "doc_id", "left_anti")))
     for _ in range(training.rounds):
-        given = _exchange(unlabelled, taught(), quotas, training.confidence)
+        if not (given := _collected(_exchange(unlabelled, taught(), quotas, training.confidence))):
+            break
         for view in _VIEWS:
-            if len(own := given.filter(np.array(given["pupil"]) == view)):
-                lessons[view].append((_matrix(own[view].combine_chunks()), own["label"].to_numpy()))
-        used = docs.sparkSession.createDataFrame(given.select(["doc_id"]))
+            lessons[view].append((given[view][given["pupil"] == view], given["label"][given["pupil"] == view]))
+        used = docs.sparkSession.createDataFrame(pa.table({"doc_id": given["doc_id"]}))
         unlabelled = unlabelled.join(F.broadcast(used), "doc_id", "left_anti")
 
-    held = {view: features[kept_back] for view, features in views.items()}
-    classifiers = {view: own.calibrated(held[view], truth[kept_back]) for view, own in taught().items()}
-    opinions = np.column_stack([own.logits(held[view]) for view, own in classifiers.items()])
-    weights = logistic.fit(opinions, truth[kept_back], _CALIBRATION_PENALTY, [0, 0.5, 0.5])
+    classifiers = {view: own.calibrated(sample[view][:n_held], truth[:n_held]) for view, own in taught().items()}
+    opinions = np.column_stack([own.logits(sample[view][:n_held]) for view, own in classifiers.items()])
+    weights = logistic.fit(opinions, truth[:n_held], _CALIBRATION_PENALTY, [0, 0.5, 0.5])
     return QualityModel(classifiers, weights, {view: sum(len(y) for _, y in own[1:]) for view, own in lessons.items()})
 
 

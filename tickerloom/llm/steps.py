@@ -1,6 +1,5 @@
 """DataFrame steps that several corpus operators share."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
-def most_frequent(counted: DataFrame, limit: int) -> pa.Table:
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows of a stored table, those of highest ``count``, without that column.
 
     The cut is read off a histogram of a few hundred bins, so nothing is sorted and equal counts stay together.
@@ -45,7 +44,7 @@ def most_frequent(counted: DataFrame, limit: int) -> pa.Table:
         if rows > room:
             break
         room, lowest = room - rows, value
-    return counted.where(level >= lowest).drop("count").toArrow()
+    return counted.where(level >= lowest).drop("count")
 
 
 def known_labels(labels: DataFrame, name: str) -> DataFrame:

@@ -221,7 +221,7 @@ def score_texts(docs: DataFrame, model: SuffixTree, local_keys: int = LOCAL_KEYS
     ``base_score`` is by the root alone and ``score`` by the whole tree. Rows that share an id, null included, add
     up as parts of one document. ``local_keys`` bounds what is sent to every task and changes no result.
     """
-    common = most_frequent(model.weights.drop("is_word"), local_keys)
+    common = most_frequent(model.weights.drop("is_word"), local_keys).toArrow()
     parts = id_and_text(docs).mapInArrow(
         partial(_score_parts, model.states, {name: common[name].to_numpy() for name in common.column_names}),
         "doc_id long, key long, local struct<n long, known long, base double, score double>",

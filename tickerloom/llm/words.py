@@ -29,9 +29,9 @@ def _kind(char: str) -> int:
 
 
 # The tables end with the first ideograph of plane 2, which stands for all later code points.
-_TABLED = [chr(code) for code in range(0x20001)]
-_KIND_OF = np.array([_kind(char) for char in _TABLED], np.uint8)
-_STEP_TO_LOWER = np.array([ord(char.lower()[0]) - ord(char) for char in _TABLED], np.int32)
+_TABLED = range(0x20001)
+_KIND_OF = np.fromiter((_kind(chr(code)) for code in _TABLED), np.uint8)
+_STEP_TO_LOWER = np.fromiter((ord(chr(code).lower()[0]) - code for code in _TABLED), np.int32)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
