@@ -169,3 +169,14 @@ def test_the_watermark_emits_each_window_once_and_drops_stragglers_across_a_cras
         _crash_after_first_commit(patch)
         send((4, "00:10"), (5, "00:30"))
     assert send((6, "05:00")) == [("00:00", 2, 2), ("00:19", 2, 5)]
+
+
+def test_a_batch_rewrites_only_the_sessions_that_it_changes(spark, tmp_path):
+    for batch, minutes in enumerate([(0, 10, 12, 30, 40), (11, 50)]):
+        times = {minute: f"2024-05-29T01:{minute:02}:00Z" for minute in minutes}
+        rows = [{"seq": seq, "id": 1, "created_at": at, "updated_at": at} for seq, at in times.items()]
+        write_rows(tmp_path / "news" / f"{batch}.parquet", "news_versions", rows)
+        sessions = rows_of(revisions.track_sessions(spark, f"{tmp_path}/news", f"{tmp_path}/out"))
+    assert {row["first_at"].minute: row["n_versions"] for row in sessions} == {0: 1, 10: 3, 30: 1, 40: 1, 50: 1}
+    written = rows_of(spark.read.parquet(f"{tmp_path}/out/sessions/batch=1"))
+    assert {row["first_at"].minute: row["n_versions"] for row in written} == {10: 3, 12: None, 50: 1}

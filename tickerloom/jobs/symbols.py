@@ -16,7 +16,7 @@ from tickerloom.operators.revisions import latest_articles, readable_versions
 from tickerloom.operators.rows import earliest, time_span
 from tickerloom.operators.symbols import COVERAGE_MICROS, filing_coverage, ticker_mentions
 from tickerloom.session import cached
-from tickerloom.sources.store import BatchTable, KeyedTable, publish
+from tickerloom.sources.store import KeyedTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming.dedupe import is_new_key, with_batch_time
 from tickerloom.streaming.runner import DRAIN, StreamOptions, run_stream, stream_lines, with_line_ids
@@ -72,7 +72,7 @@ def track_filing_coverage(
 
     A filing is written at once and again whenever news near its time arrives, so none waits for its hour to end.
     """
-    mentions = BatchTable(spark, f"{output}/mentions", MENTIONS)
+    mentions = KeyedTable(spark, f"{output}/mentions", MENTIONS, ["seq", "received_at"])
     # A filing without a ticker is stored without counts, so that a repeat of it is not taken for the first.
     coverage = KeyedTable(spark, f"{output}/coverage", COVERAGE, ["id"], live_column="n_before")
     has_ticker = (F.col("ticker") != NO_TICKER).eqNullSafe(True)
@@ -88,12 +88,12 @@ def track_filing_coverage(
         arrived = mentions.write(ticker_mentions(batch), batch_id)
         with cached(first_sightings(batch, batch_id)) as new:
             due, nearby = new.where(has_ticker), arrived
-            if coverage.batches(before=batch_id):
+            if batch_id > 0:
                 is_touched = F.col("filed_at").between(*time_span(arrived, "received_at", COVERAGE_MICROS))
-                touched = coverage.read(before=batch_id).where(is_touched).join(new, "id", "left_anti")
+                touched = coverage.read_where(is_touched, before=batch_id).join(new, "id", "left_anti")
                 due = due.union(touched.select(due.columns))
                 is_nearby = F.col("received_at").between(*time_span(due, "filed_at", COVERAGE_MICROS))
-                nearby = mentions.read(before=batch_id + 1).where(is_nearby)
+                nearby = mentions.read_where(is_nearby, before=batch_id + 1)
             covered = filing_coverage(due, nearby).unionByName(new.where(~has_ticker), allowMissingColumns=True)
             coverage.write(covered, batch_id)
 

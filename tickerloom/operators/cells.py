@@ -20,7 +20,7 @@ from tickerloom.operators.similarity import as_matrix, unit_rows
 from tickerloom.operators.skew import join_numbers
 from tickerloom.session import checkpointed, input_bytes
 
-# The centres travel to the driver and to every task. This allows 87,000 cells of 1,536 dimensions; more is an error.
+# The centres are collected and sent to every task. This allows 87,000 cells of 1,536 dimensions; more is an error.
 MOST_CENTRE_BYTES = 512 << 20
 
 # Learning stops once at most this share of the records has another centre nearer by more than this cosine.

@@ -65,7 +65,7 @@ def elements_with_text(elements: DataFrame) -> DataFrame:
 
 def propagate_symbols(elements: DataFrame) -> DataFrame:
     """The elements with text, each stamped with the symbols named anywhere in its source."""
-    return salted_join(elements_with_text(elements), source_symbols(elements), ["source_url"], "left")
+    return salted_join(elements_with_text(elements), source_symbols(elements), ["source_url"], "left", elements)
 
 
 def first_elements(elements: DataFrame) -> DataFrame:

@@ -73,9 +73,14 @@ def count_before(condition: Column | None = None) -> Running:
     return sum_before(F.lit(1) if condition is None else condition.cast("int"))
 
 
-def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **columns: Running) -> DataFrame:
-    """Add the given running columns, computed per key in rising order of the ``order`` columns."""
-    is_hot = hot_key_test(rows, keys)
+def along(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], raw: DataFrame | None = None, /, **columns: Running
+) -> DataFrame:
+    """Add the given running columns, computed per key in rising order of the ``order`` columns.
+
+    If the rows are costly to compute, pass the ``raw`` ones that they come from, whose keys are sampled instead.
+    """
+    is_hot = hot_key_test(raw or rows, keys)
     if is_hot is None:
         return _along_whole_keys(rows, keys, order, columns)
     # Negated directly, a test against a table of hot keys would become a null-aware anti join.

@@ -14,7 +14,7 @@ from tickerloom.functions.json import member, parse_json
 from tickerloom.functions.times import MICROS_PER_HOUR
 from tickerloom.functions.vectors import is_usable
 from tickerloom.operators.cells import nearest_cells
-from tickerloom.operators.index import meta_member, searchable
+from tickerloom.operators.index import meta_member, searchable, valid_uploads
 from tickerloom.operators.ordered import along, min_before
 from tickerloom.operators.rows import compute_once, earliest, time_span, top
 from tickerloom.operators.similarity import Search, find_hits
@@ -87,7 +87,7 @@ def _timed(questions: DataFrame) -> DataFrame:
     return questions.select("query_id", F.unix_micros("asked_at").alias("asked"), "vector")
 
 
-def nearest_when_asked(questions: DataFrame, valid_uploads: DataFrame, k: int = HITS, hours: int = 24) -> DataFrame:
+def nearest_when_asked(questions: DataFrame, log: DataFrame, k: int = HITS, hours: int = 24) -> DataFrame:
     """Each question's nearest records in the index as it stood at ``asked_at``, uploaded in the hours before.
 
     An upload is in force until the first moment at which one with a higher ``seq`` had been made. So one
@@ -98,18 +98,18 @@ def nearest_when_asked(questions: DataFrame, valid_uploads: DataFrame, k: int =
     # An upload that is too old for every question may still replace another, but needs no vector for that.
     vector = F.when(uploaded_at >= first, F.col("vector")).alias("vector")
     since = F.unix_micros(uploaded_at).alias("since")
-    uploads = valid_uploads.where(uploaded_at <= last).select("id", "seq", since, vector)
+    uploads = valid_uploads(log).where(uploaded_at <= last).select("id", "seq", since, vector)
     newest_first = uploads.withColumn("age", F.bitwise_not("seq"))
-    periods = along(newest_first, ["id"], ["age"], replaced=min_before(F.col("since")))
+    periods = along(newest_first, ["id"], ["age"], log, replaced=min_before(F.col("since")))
     until = F.least("replaced", F.col("since") + hours * MICROS_PER_HOUR + 1)
     records = searchable(periods).select(*uploads.columns, until.alias("until"))
     hits = find_hits(_timed(questions), records, Search(k, allowed=_in_force))
     return hits.drop("asked", "since", "until")
 
 
-def first_matches(questions: DataFrame, valid_uploads: DataFrame, min_score: float = ALERT_SCORE) -> DataFrame:
+def first_matches(questions: DataFrame, valid: DataFrame, min_score: float = ALERT_SCORE) -> DataFrame:
     """For each question and id, the first upload that came after the question and matches it closely."""
-    uploads = searchable(valid_uploads).select("id", "seq", F.unix_micros("uploaded_at").alias("since"), "vector")
+    uploads = searchable(valid).select("id", "seq", F.unix_micros("uploaded_at").alias("since"), "vector")
     matches = find_hits(_timed(questions), uploads, Search(None, min_score, allowed=_uploaded_later))
     dated = matches.select("query_id", "id", "seq", F.timestamp_micros("since").alias("uploaded_at"), "score")
     return earliest(dated, ["query_id", "id"], ["seq"])

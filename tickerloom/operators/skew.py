@@ -52,12 +52,15 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return _hot_keys(rows, keys)[0]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", raw: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join to a side that has few rows per key, with hot keys spread over many tasks.
 
     Only the lookup rows of hot keys are repeated. The key columns must have the same types on both sides.
+    If the rows are costly to compute, pass the ``raw`` ones that they come from, whose keys are sampled instead.
     """
-    is_hot, n_tasks = _hot_keys(rows, keys)
+    is_hot, n_tasks = _hot_keys(raw or rows, keys)
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
     salts = F.when(is_hot, min(n_tasks, 4 * shuffle_partitions(rows.sparkSession))).otherwise(1)

@@ -90,7 +90,8 @@ def revised_versions(windowed: DataFrame, arrival: str) -> DataFrame:
     """The versions that share their article and ``window_start`` with another, numbered and counted."""
     keys = ["id", "window_start"]
     sizes = windowed.groupBy(*keys).agg(F.count("*").alias("n_versions")).where(F.col("n_versions") > 1)
-    numbered = along(salted_join(windowed, sizes, keys), keys, ["updated_at", arrival], version_no=count_before())
+    shared = salted_join(windowed, sizes, keys)
+    numbered = along(shared, keys, ["updated_at", arrival], windowed, version_no=count_before())
     return numbered.withColumn("version_no", (F.col("version_no") + 1).cast("int"))
 
 

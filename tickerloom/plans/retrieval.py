@@ -9,7 +9,7 @@ from tickerloom.jobs.search_index import read_index
 from tickerloom.models.embedding import FoldedEmbedder, embedding
 from tickerloom.models.reranking import RERANK_DEPTH, rerank
 from tickerloom.operators import cells, keywords, prompts, retrieval
-from tickerloom.operators.index import searchable, valid_uploads
+from tickerloom.operators.index import searchable
 from tickerloom.plans.feeds import recorded_web
 from tickerloom.session import cached, work_folder
 from tickerloom.sources.tables import load, locations
@@ -65,7 +65,7 @@ def knn_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's three nearest records of the day before it was asked."""
-    uploads = valid_uploads(load(spark, data_dir, "index_records"))
+    uploads = load(spark, data_dir, "index_records")
     return retrieval.nearest_when_asked(_answerable(spark, data_dir), uploads).select(*_HIT, "seq")
 
 

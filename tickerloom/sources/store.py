@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerloom.operators.rows import time_span
 from tickerloom.operators.skew import narrowed_to, salted_join
+from tickerloom.session import saved
 from tickerloom.sources.folders import Folder, staging_name
 
 _DEFINITION = "_table.json"
@@ -160,7 +161,14 @@ class KeyedTable(BatchTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows of every key."""
-        rows = self._current(*self._layers(self._history(before)))
+        return self._live(self._current(*self._layers(self._history(before))))
+
+    def read_where(self, condition: Column, before: int | None = None) -> DataFrame:
+        """The current rows that meet a condition, found by scans that the condition narrows."""
+        ever_met = reduce(DataFrame.union, [layer.drop("batch") for layer in self._layers(self._history(before))])
+        return self._live(self.lookup(saved(ever_met.where(condition).select(self.key)), before)).where(condition)
+
+    def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(self._live_column).isNotNull()) if self._live_column else rows
 
     def lookup(self, wanted: DataFrame, before: int | None = None, *, within: Column | None = None) -> DataFrame:
