@@ -59,6 +59,8 @@ def test_empty_tables_an_empty_lexicon_and_unknown_ids(spark):
     assert bpe.encode(nothing, path, lexicon).isEmpty()
     encoded = bpe.encode(documents(spark, [(1, "The"), (2, None)]), path, lexicon)
     assert [row.ids for row in encoded.collect()] == [[518], []]
+    both = bpe.round_trip(documents(spark, [(1, "The"), (2, None)], ["decoded"]), path, lexicon).collect()
+    assert [(row.packed_ids, row.decoded) for row in both] == [(struct.pack("<I", 518), "the</w>"), (b"", "")]
     odd = spark.createDataFrame([(None,), ([518, None, -1, 10**6, 518],)], "ids array<int>")
     assert [row.decoded for row in bpe.decode(odd, path).collect()] == ["", "the</w> the</w>"]
 

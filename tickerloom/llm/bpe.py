@@ -8,7 +8,7 @@ text has no tokens, and null ids decode to the empty text. An input column named
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -31,6 +31,8 @@ _LONGEST_LISTED_WORD = 64
 _SLICE_BYTES = 1 << 21
 _SLICE_TOKENS = 1 << 18
 
+_Arrays = Iterator[pa.Array]
+
 
 def _bytes_and_offsets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The contents of a newly made binary array."""
@@ -90,24 +92,28 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, words: int = LEXICON_WOR
     return f"{folder}/{name}"
 
 
-def encode(docs: DataFrame, tokenizer_file: str, lexicon: str | None = None) -> DataFrame:
-    """The rows with the token ``ids`` of their ``text``.
-
-    ``lexicon`` is a location that ``build_lexicon`` gave for the same tokenizer. By default it is built from the rows.
-    """
-    settings = read_settings(tokenizer_file)
-    splitter, merger = Splitter(settings), Merger(settings)
+def _encoder(docs: DataFrame, tokenizer_file: str, lexicon: str | None) -> Callable[[_Arrays], _Arrays]:
+    """A function for tasks that turns texts into lists of ids, a slice at a time."""
     lexicon = lexicon or build_lexicon(docs, tokenizer_file)
     docs.sparkSession.sparkContext.addFile(lexicon)
+    settings = read_settings(tokenizer_file)
+    splitter, merger = Splitter(settings), Merger(settings)
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def token_ids(batches: _Arrays) -> _Arrays:
         mapped = Lexicon(SparkFiles.get(lexicon.rpartition("/")[2]))
         for texts in batches:
             for part in slices(texts, _SLICE_BYTES):
                 yield _encoded(texts[part], splitter, mapped, merger)
 
-    return docs.withColumn("ids", token_ids(whole_text()))
+    return token_ids
+
+
+def encode(docs: DataFrame, tokenizer_file: str, lexicon: str | None = None) -> DataFrame:
+    """The rows with the token ``ids`` of their ``text``.
+
+    ``lexicon`` is a location that ``build_lexicon`` gave for the same tokenizer. By default it is built from the rows.
+    """
+    return docs.withColumn("ids", F.arrow_udf(_encoder(docs, tokenizer_file, lexicon), "array<int>")(whole_text()))
 
 
 def _decoded(lists: pa.Array, table: pa.Array, between: bytes) -> pa.Array:
@@ -124,8 +130,26 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     table, between = spellings(read_settings(tokenizer_file))
 
     @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        parts = runs_of(lists.value_lengths().fill_null(0).to_numpy(), _SLICE_TOKENS)
-        return pa.concat_arrays([_decoded(lists[part], table, between) for part in parts])
+    def decoded(batches: _Arrays) -> _Arrays:
+        for lists in batches:
+            for part in runs_of(lists.value_lengths().fill_null(0).to_numpy(), _SLICE_TOKENS):
+                yield _decoded(lists[part], table, between)
 
     return rows.withColumn("decoded", decoded("ids"))
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str, lexicon: str | None = None) -> DataFrame:
+    """The rows with their ``packed_ids``, as little-endian 32-bit numbers, and the text ``decoded`` from them.
+
+    This is ``decode`` of ``encode`` in one Python worker instead of two, which halves the memory that a task needs.
+    """
+    token_ids, (table, between) = _encoder(docs, tokenizer_file, lexicon), spellings(read_settings(tokenizer_file))
+
+    @F.arrow_udf("struct<packed_ids binary, decoded string>")
+    def there_and_back(batches: _Arrays) -> _Arrays:
+        for lists in token_ids(batches):
+            packed = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+            yield pa.StructArray.from_arrays([packed, _decoded(lists, table, between)], ["packed_ids", "decoded"])
+
+    both = there_and_back(whole_text())
+    return docs.withColumns({"packed_ids": both.packed_ids, "decoded": both.decoded})

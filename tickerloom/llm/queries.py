@@ -1,9 +1,7 @@
 """Each corpus operator applied to a whole table of a folder, with the settings used in production."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,15 +91,12 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give the number of its tokens and digests of both forms."""
-
-    @F.arrow_udf("struct<n_tokens long, ids_sha256 string>")
-    def summary(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([{"n_tokens": len(ids), "ids_sha256": hashlib.sha256(ids).hexdigest()} for ids in packed])
-
-    rows = bpe.decode(bpe.encode(_documents(spark, sf_dir), tokenizer_file()), tokenizer_file())
-    digests = rows.select("doc_id", summary("ids").alias("ids"), F.sha2("decoded", 256).alias("decoded_sha256"))
-    return digests.select("doc_id", "ids.*", "decoded_sha256")
+    return bpe.round_trip(_documents(spark, sf_dir), tokenizer_file()).selectExpr(
+        "doc_id",
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
