@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import ARCHIVE
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_rows
 from tickerloom.jobs.filings import ingest_filings
 from tickerloom.jobs.lines import land_lines
 from tickerloom.jobs.news import ingest_news
@@ -103,6 +103,13 @@ def test_archives_are_plain_json_lines(spark, handmade, tmp_path):
     assert values("filings/fetched", "url") == {f"{ARCHIVE}{n}/{n}/{n}.txt" for n in range(9)}
 
 
+def test_a_repeated_name_costs_no_article_in_a_new_session(spark, tmp_path):
+    frame = {"frame_id": 1, "raw_frame": '[{"id":1,"headline":"ok"},{"T":"n","T":"m"}]'}
+    frames, plain = write_rows(tmp_path / "frames", "news_frames", [frame]), spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert [row.headline for row in ingest_news(plain, frames, f"{tmp_path}/out").collect()] == ["ok"]
+
+
 def test_a_shortened_or_emptied_article_loses_its_chunks(spark, tmp_path):
     def send(name: str, bodies: dict[int, str]) -> list[tuple]:
         events = [{"id": key, "url": "u", "author": "A &amp; B", "content": body} for key, body in bodies.items()]

@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from tickerloom.functions.arrays import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
-
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 # What Spark would alter when it writes a value again: half a surrogate pair, and numbers beyond a double.
 _FRAGILE = r"\\u[dD][89a-fA-F]|[0-9](?:[eE][-+0-9]|[0-9]{17})"
@@ -26,12 +23,14 @@ def _with_end_mark(text: Column) -> tuple[Column, Column]:
     return F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), mark
 
 
-def parse_json(text: Column) -> Column:
-    """The text as a variant, or null unless all of it is one valid JSON value.
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last value of a repeated member name count. Spark offers that only as a setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    Of a repeated member name the last value counts. Spark offers that only as a session setting, so this turns it on.
-    """
-    SparkSession.active().conf.set(_REPEATED_NAMES, "true")
+
+def parse_json(text: Column) -> Column:
+    """The text as a variant, or null unless all of it is one valid JSON value."""
+    allow_repeated_names(SparkSession.active())
     wrapped, mark = _with_end_mark(text)
     return let(F.try_parse_json(wrapped), lambda pair: F.when(item(pair, 1, "string") == mark, item(pair, 0)))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tickerloom import schemas
+from tickerloom.functions.json import allow_repeated_names
 from tickerloom.session import cached, spread
 from tickerloom.sources.files import numbered, text_lines
 from tickerloom.sources.folders import Folder
@@ -105,6 +106,8 @@ def start_stream(
 
     A stream that ends in a stateful operator names that operator's output mode in ``state_mode``.
     """
+    # The batches run in a copy of the session, which later changes of settings do not reach.
+    allow_repeated_names(stream.sparkSession)
     writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
     if state_mode:
         writer, handle = writer.outputMode(state_mode), _after_state_update(handle)
