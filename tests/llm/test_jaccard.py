@@ -1,6 +1,7 @@
 """The Jaccard join finds exactly the links that comparing all pairs finds."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -72,6 +73,16 @@ def test_the_join_loses_no_link_between_different_sets(spark, width, threshold):
     assert found == {key: representatives[shingles(text, width) or key] for key, text in texts.items()}
 
 
+def test_link_counts_include_the_copies_on_both_sides(spark):
+    chain = [" ".join(words(1, 60)[shift : shift + 40]) for shift in (0, 0, 0, 3, 3, 6, 20)]
+    texts = dict(enumerate([*chain, prose(2, 9), prose(2, 9), None, None, ""]))
+    links = all_links({key: shingles(text, 5) for key, text in texts.items()}, "0.8")
+    expected = Counter(key for pair in links for key in pair)
+    assert [expected[key] for key in (0, 3, 5, 6, 7, 9)] == [4, 5, 2, 0, 1, 0]
+    found = by_id(jaccard_join(documents(spark, [*texts.items(), (0, texts[0])])).link_counts())
+    assert {key: row["n_links"] for key, row in found.items()} == {key: expected[key] for key in texts}
+
+
 @pytest.mark.parametrize("threshold", ["0.3", "0.8", "0.9", "1"])
 def test_any_two_sizes_that_could_link_share_a_band_with_enough_segments(threshold):
     similarity, least, sizes = Similarity(3, float(threshold)), Fraction(threshold), np.arange(400)

@@ -47,6 +47,16 @@ class JaccardJoin(NamedTuple):
     links: DataFrame
     """``left_id`` < ``right_id``, both representatives, and their ``similarity``."""
 
+    def link_counts(self) -> DataFrame:
+        """The members with ``n_links``: how many other documents each links with, copies included."""
+        sizes = stored(self.members.groupBy("representative").agg(F.count("*").alias("n_copies")))
+        ends = F.array(F.array("left_id", "right_id"), F.array("right_id", "left_id"))
+        both_ways = self.links.select(F.explode(ends).alias("ends"))
+        partners = both_ways.selectExpr("ends[0] AS own", "ends[1] AS representative").join(sizes, "representative")
+        amounts = sizes.withColumn("n_copies", F.col("n_copies") - 1).union(partners.select("own", "n_copies"))
+        totals = stored(amounts.groupBy("representative").agg(F.sum("n_copies").alias("n_links")))
+        return self.members.join(totals, "representative").select(*self.members.columns, "n_links")
+
 
 def _describe(similarity: Similarity, batches: _Batches) -> _Batches:
     for batch in small_batches(batches):
