@@ -1,13 +1,17 @@
 """Site rules and the weighted vocabulary. The addresses are made up for the test."""
 
+import random
 import re
+from itertools import product
 
 import pytest
 
 from tests.llm.support import by_id
+from tests.support import assert_same_rows, rows_of
 from tickerloom.llm import queries
 from tickerloom.llm.url_filter import SiteRule, Vocabulary, judge_urls
 
+RULES = "verdict string, host string, path string"
 CASES = [
     ("https://WWW.Example.ORG/es/A?x#y", "www.example.org", "/es/A", "example.org/es/", "block"),
     ("https://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
@@ -38,6 +42,33 @@ def test_rules_decide_first_and_terms_otherwise(spark):
         judge_urls(pages, [SiteRule("deny", "org")])
 
 
+def test_a_table_of_rules_decides_as_a_list_does(spark):
+    chance = random.Random(1)
+    hosts = [".".join(labels) for count in (1, 2, 3) for labels in product(["a", "Ba", "É"], repeat=count)]
+    paths = ["", "/", "/x", "/x/", "/x/y", "/😀", "/😀/y"]
+    rules = [SiteRule(*map(chance.choice, (["allow", "block"], hosts[:20], paths))) for _ in range(40)]
+    rules += [SiteRule("allow", "a.a", "/x"), SiteRule("block", "A.a", "/x"), SiteRule("allow", "a", "/x/y")]
+    rules += rules[:3]
+    urls = [f"http://{host}{path}" for host, path in product(hosts, paths)] + [case[0] for case in CASES]
+    pages = spark.createDataFrame([(url, 1, 2, 3) for url in urls], "url string, rule int, row int, domain int")
+    table = spark.createDataFrame([rule._replace(path=rule.path or None) for rule in rules], RULES)
+
+    joined, listed = judge_urls(pages, table), judge_urls(pages, rules)
+    assert joined.columns == listed.columns
+    assert_same_rows(found := rows_of(joined), rows_of(listed))
+    decisions = {row["url"]: (row["rule"], row["verdict"]) for row in found}
+    assert decisions["http://a.a/x"] == ("a.a/x", "block") and len(set(decisions.values())) > 20
+
+
+def test_a_table_of_rules_may_be_empty_but_not_wrong(spark):
+    pages = spark.createDataFrame([("http://a.example/",)], "url string")
+    assert [(row.rule, row.verdict) for row in judge_urls(pages, spark.createDataFrame([], RULES)).collect()] == [
+        (None, "allow")
+    ]
+    with pytest.raises(ValueError, match="3 lack"):
+        judge_urls(pages, spark.createDataFrame([("deny", "a", ""), (None, "a", ""), ("block", None, "")], RULES))
+
+
 def test_only_terms_that_fill_a_run_of_letters_count():
     vocabulary = Vocabulary([], dict.fromkeys(["ab", "abc", "cd", "d", "bc"], 1.0))
     assert vocabulary.terms("abcd") == {"ab", "cd", "abc", "d"}

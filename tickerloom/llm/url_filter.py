@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.steps import whole_text
+from tickerloom.llm.steps import stored, whole_text
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_ADDRESS = ["host", "path"]
+_VERDICTS = ("allow", "block")
 
 # Terms that mark adult, gambling, pharmacy-spam or piracy sites on their own.
 STRICT_TERMS = "camgirl casino casinos cialis hentai keygen milf porn porno viagra warez xxx".split()
@@ -82,25 +84,63 @@ class Vocabulary:
         return sorted(terms & self._strict), soft, sum(self._soft[term] for term in soft)
 
 
-def _longest_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:
-    """The longest rule that fits, or null. Among equally long ones the longer host wins, and then a block."""
-    if any(rule.verdict not in ("allow", "block") for rule in rules):
+def _lower(host: Column) -> Column:
+    return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
+
+
+def _with_listed_rule(pages: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
+    """Add the longest ``rule`` that fits, or null, from a list that is written into the plan."""
+    if any(rule.verdict not in _VERDICTS for rule in rules):
         raise ValueError("A rule's verdict must be allow or block.")
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
-    listed = F.array(*(F.struct(F.lit(rule.verdict), F.lit(rule.host.lower()), F.lit(rule.path)) for rule in ranked))
+    listed = F.array(*(F.struct(F.lit(rule.verdict), _lower(F.lit(rule.host)), F.lit(rule.path)) for rule in ranked))
+    host, path = map(F.col, _ADDRESS)
 
     def fits(rule: Column) -> Column:
         on_host = (host == rule.host) | host.endswith(F.concat(F.lit("."), rule.host))
         return on_host & path.startswith(rule.path)
 
-    return F.get(F.filter(listed.cast("array<struct<verdict string, host string, path string>>"), fits), 0)
+    fitting = F.filter(listed.cast("array<struct<verdict string, host string, path string>>"), fits)
+    return pages.withColumn("rule", F.get(fitting, 0))
+
 
+def _with_joined_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the longest ``rule`` that fits, or null, from a table of any size.
 
-def judge_urls(pages: DataFrame, rules: Sequence[SiteRule] = (), vocabulary: Vocabulary | None = None) -> DataFrame:
+    An address is cut to each path length that the rules of its domains have, and the pieces are joined on equality.
+    So a site with many pages and many rules never pairs them all.
+    """
+    rules = rules.select("verdict", _lower(F.col("host")).alias("domain"), whole_text("path").alias("prefix"))
+    is_valid = F.col("verdict").isin(*_VERDICTS).eqNullSafe(True) & F.col("domain").isNotNull()
+    n_invalid, most_labels = rules.agg(F.count_if(~is_valid), F.max(F.size(F.split("domain", r"\.")))).first()
+    if n_invalid:
+        raise ValueError(f"A rule needs a host and the verdict allow or block, which {n_invalid:,} lack.")
+    rules = stored(rules.groupBy("domain", "prefix").agg(F.max("verdict").alias("verdict")))
+    lengths = stored(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+
+    domains = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, (most_labels or 1) + 1)))
+    prefixes = F.transform("lengths", lambda length: F.left("path", length))
+    addresses = pages.select(_ADDRESS).distinct().withColumn("domain", F.explode(F.array_distinct(domains)))
+    pieces = addresses.join(lengths, "domain").withColumn("prefix", F.explode(F.array_distinct(prefixes)))
+    rule = F.struct("verdict", F.col("domain").alias("host"), F.col("prefix").alias("path"))
+    longest = F.max_by(rule, F.struct(F.length("domain") + F.length("prefix"), F.length("domain")))
+    decided = pieces.join(rules, ["domain", "prefix"]).groupBy(_ADDRESS).agg(longest.alias("rule"))
+
+    rows = pages.select(*_ADDRESS, F.struct("*").alias("row")).join(stored(decided), _ADDRESS, "left")
+    return rows.select(F.col("row").withField("rule", F.col("rule")).alias("row")).select("row.*")
+
+
+def judge_urls(
+    pages: DataFrame, rules: Sequence[SiteRule] | DataFrame = (), vocabulary: Vocabulary | None = None
+) -> DataFrame:
     """The rows with ``host``, ``path``, ``rule``, ``verdict``, ``strict_terms``, ``soft_terms`` and ``soft_weight``.
 
     The host follows the first ``://`` of ``url`` and ends at ``/``, ``?`` or ``#``. Without that mark, host and path
-    are empty. ``rule`` is the host and path of the rule that decided, or null if the vocabulary did.
+    are empty. ``rule`` is the host and path of the rule that decided, or null if the vocabulary did. The longest rule
+    decides; among equally long ones the longer host, and then a block.
+
+    A short list of rules needs no shuffle. Give a long blocklist as a table of ``verdict``, ``host`` and ``path``,
+    where a null path is empty. A rule without a host or with another verdict is an error.
     """
     vocabulary = vocabulary or Vocabulary()
     shape = pa.struct([("strict", pa.list_(pa.string())), ("soft", pa.list_(pa.string())), ("weight", pa.float64())])
@@ -110,13 +150,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[SiteRule] = (), vocabulary: Voc
         return pa.array([vocabulary.evidence(url) for url in urls.to_pylist()], shape)
 
     url = whole_text("url")
-    host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), _UPPER_CASE, _UPPER_CASE.lower())
-    parts = pages.withColumns({"host": host, "path": F.regexp_extract(url, _HOST_AND_PATH, 2)})
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    with_rule = _with_joined_rule if isinstance(rules, DataFrame) else _with_listed_rule
+    ruled = with_rule(pages.withColumns({"host": _lower(host), "path": path}), rules)
 
-    rule, found = _longest_rule(F.col("host"), F.col("path"), rules), evidence(url)
+    rule, found = F.col("rule"), evidence(url)
     is_suspect = (F.size(found.soft) >= vocabulary.least_soft_terms) & (found.weight >= vocabulary.least_soft_weight)
     by_terms = F.when((F.size(found.strict) > 0) | is_suspect, "block").otherwise("allow")
-    return parts.withColumns(
+    return ruled.withColumns(
         {
             "rule": F.concat(rule.host, rule.path),
             "verdict": F.coalesce(rule.verdict, by_terms),
