@@ -67,6 +67,17 @@ def test_a_lookup_reads_few_files_after_many_batches_and_pushes_its_keys_down(sp
     assert "In(key, [8,9])" in capsys.readouterr().out
 
 
+def test_a_lookup_of_many_keys_pushes_their_range_down(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(store, "_MOST_PUSHED_KEYS", 2)
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value int", ["key"])
+    for batch in range(2):
+        table.write(spark.range(10 * batch, 20).selectExpr("id AS key", f"{batch} AS value"), batch)
+    found = table.lookup(spark.createDataFrame([(8,), (11,), (None,), (15,)], "key bigint"))
+    assert _contents(found) == [(8, 0), (11, 1), (15, 1)]
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(key,8), LessThanOrEqual(key,15)" in capsys.readouterr().out
+
+
 def test_a_table_is_not_reused_with_another_definition(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), CHUNKS, ["article"])
     with pytest.raises(ValueError, match="another schema or key"):

@@ -182,6 +182,8 @@ class KeyedTable(BatchTable):
         # Batches follow time, so a time in the key rules out most files unread.
         tests = [F.col(name).between(*time_span(keys, name)) for name, kind in keys.dtypes if kind == "timestamp"]
         if (listed := _among(keys, self.key[0])) is None:
+            # Article numbers rise with time, so the range of a large batch still rules out the older files.
+            listed = F.col(self.key[0]).between(*keys.agg(F.min(self.key[0]), F.max(self.key[0])).first())
             layers = [narrowed_to(layer, keys, keys.columns) for layer in layers]
         test = reduce(operator.and_, [one for one in (*tests, listed, within) if one is not None], F.lit(True))
         return salted_join(self._current(*[layer.where(test) for layer in layers]), keys.distinct(), keys.columns)
