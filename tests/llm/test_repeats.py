@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, prose, words
@@ -46,12 +47,35 @@ def test_a_passage_is_found_wherever_it_is_pasted(spark):
         texts[key] = " ".join(words(key + 1000, key) + passage + words(key + 2000, 9))
         texts[key + 1] = prose(key + 3000, 7) + " " + "\n".join(passage).upper() + " " + prose(key + 4000, 30)
     texts[999] = "la " * 100_000
+    texts[1000] = f"{prose(5000, 20)} {prose(0, 49)} {prose(5001, 20)}"
     found = by_id(remove_repeats(documents(spark, texts.items())))
     for key in range(0, 200, 2):
-        assert found[key]["text"] == texts[key] and len(found[key + 1]["text"].split()) <= 37 + 12
-        assert found[key + 1]["text"].startswith(prose(key + 3000, 7))
-        assert found[key + 1]["text"].endswith(prose(key + 4000, 30))
-    assert 38 <= len(found[999]["text"].split()) <= 50
+        assert found[key]["text"] == texts[key]
+        assert found[key + 1]["text"] == prose(key + 3000, 7) + "  " + prose(key + 4000, 30)
+    assert len(found[999]["text"].split()) == 50 and found[1000]["text"] == texts[1000]
+
+
+@pytest.mark.parametrize("width", [9, 50])
+def test_passages_are_cut_as_comparing_every_window_cuts_them(spark, width):
+    chance, source = random.Random(width), words(1, 40 * width)
+
+    def piece() -> list[str]:
+        at, length = chance.randrange(len(source)), chance.randint(1, 3 * width)
+        return source[at : at + length] * chance.choice([1, 1, 3]) + words(chance.random(), chance.randint(0, 3))
+
+    gaps = [" ", " 😀 ", ",\n"]
+    texts = [chance.choice(gaps).join(word for _ in range(key % 5) for word in piece()) for key in range(60)]
+    texts[30] = prose(2, 60_000) + " " + " ".join(source[:width])
+    units = Units(least_words=1 << 30, passage_words=width)
+    found, earliest = by_id(remove_repeats(documents(spark, enumerate(texts)).coalesce(1), units)), {}
+    for key, text in enumerate(texts):
+        places, spans = [word.span() for word in re.finditer(r"[^\W_]+", text)], []
+        for at, window in enumerate(runs(text, width)):
+            if (key, at - width) >= earliest.setdefault(window, (key, at)):
+                start = spans.pop()["start"] if spans and spans[-1]["end"] >= places[at][0] else places[at][0]
+                spans.append({"start": start, "end": places[at + width - 1][1]})
+        assert found[key]["removed"] == spans
+    assert sum(bool(row["removed"]) for row in found.values()) > 20
 
 
 def test_paragraphs_and_rank(spark):

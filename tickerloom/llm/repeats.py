@@ -3,9 +3,11 @@
 A unit is normalised to its lower-cased words, without punctuation and spacing, and hashed to 128 bits. Digests are
 grouped over the whole corpus, and every occurrence but the earliest by rank, id and offset is cut out.
 
-A passage pasted into the middle of a line, or spread over short lines, shares no whole line with its source. So
-texts also yield overlapping units at places that their words alone decide (winnowing; Schleimer, Wilkerson and Aiken,
-2003). Every repeated run of ``passage_words`` words holds such a unit, and loses all but a few words at either end.
+A passage pasted into the middle of a line, or spread over short lines, shares no whole line with its source. So every
+window of ``passage_words`` words is a unit too, and is cut unless it is or overlaps its own earliest occurrence. A row
+for each window would outweigh the corpus several times. Neighbouring windows therefore travel as one run if they share
+their anchor, the part of lowest hash (winnowing; Schleimer, Wilkerson and Aiken, 2003). Equal runs are settled whole.
+Only unequal runs with one anchor, which lie at the ends of a passage, are opened and compared window by window.
 
 A null text stays null. Rows without ``doc_id`` pass unchanged. Equal rows are one document and get equal results.
 An input column named like a result column is replaced.
@@ -23,9 +25,14 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.steps import stored, whole_text
 from tickerloom.llm.words import NEWLINE, Prose, offsets_of, small_batches, window_hashes
+from tickerloom.operators.skew import narrowed_to
 
-_DIGEST = ["digest_high", "digest_low"]
+# The two halves of a digest. Units can have words to cut in common only if they agree in the first.
+_DIGEST = ["anchor", "digest"]
 _DOCUMENT = ["doc_id", "version"]
+_OCCURRENCES = "rank double, doc_id long, version int, start long, end long, anchor long, digest long"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 class Units(NamedTuple):
@@ -36,7 +43,7 @@ class Units(NamedTuple):
     least_words: int = 20
     """Shorter lines or paragraphs repeat by chance and stay. Lower it to strip menus and footers too."""
     passage_words: int | None = 50
-    """The length from which a passage is sure to be found wherever it stands. None: whole units only."""
+    """The length from which a repeated passage is cut, whole, wherever it stands. None: whole units only."""
 
 
 def _whole_units(words: Prose, units: Units) -> tuple[np.ndarray, ...]:
@@ -51,52 +58,99 @@ def _whole_units(words: Prose, units: Units) -> tuple[np.ndarray, ...]:
     return firsts[is_long], stops[is_long], starts[is_long], ends[is_long]
 
 
-def _winnowed_units(words: Prose, passage_words: int) -> tuple[np.ndarray, ...]:
-    """Of the windows within every run of ``passage_words`` words, the one of lowest hash."""
-    width = -(-3 * passage_words // 4)
-    choices, hashes = passage_words - width + 1, window_hashes(words.hashes, width)
-    firsts = np.flatnonzero(words.owners[: max(len(hashes) - choices + 1, 0)] == words.owners[passage_words - 1 :])
+def _window_firsts(words: Prose, width: int) -> np.ndarray:
+    """The first word of every window that lies within one text."""
+    last_owners = words.owners[width - 1 :]
+    return np.flatnonzero(words.owners[: len(last_owners)] == last_owners)
+
+
+def _between(words: Prose, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    return firsts, stops, words.starts[firsts], words.ends[stops - 1]
+
+
+def _winnowed_runs(words: Prose, passage_words: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The anchors and the extents of the longest runs of windows that have one anchor."""
+    anchor_words = -(-3 * passage_words // 4)
+    hashes = window_hashes(words.hashes, anchor_words)
+    firsts = lowest = _window_firsts(words, passage_words)
     if len(firsts):
-        lowest = firsts + np.lib.stride_tricks.sliding_window_view(hashes, choices).argmin(axis=1)[firsts]
-        firsts = lowest[np.diff(lowest, prepend=-1) > 0]
-    return firsts, firsts + width, words.starts[firsts], words.ends[firsts + width - 1]
+        choices = np.lib.stride_tricks.sliding_window_view(hashes, passage_words - anchor_words + 1)
+        lowest = firsts + choices.argmin(axis=1)[firsts]
+    opens = np.diff(lowest, prepend=-1) > 0
+    extents = _between(words, firsts[opens], firsts[np.roll(opens, -1)] + passage_words)
+    return hashes[lowest[opens]].view(np.int64), extents
+
 
+def _digested(batch: pa.RecordBatch, words: Prose, extents: tuple[np.ndarray, ...]) -> dict:
+    """The columns of the occurrences with the given extents. Each text begins at ``offset`` in its document."""
+    firsts, stops, starts, ends = extents
+    normal, owners = memoryview(words.hashes), words.owners[firsts]
+    digests = [xxhash.xxh3_128_digest(normal[first:stop]) for first, stop in zip(firsts.tolist(), stops.tolist())]
+    shifts, closing = batch["offset"].to_numpy()[owners] - words.origins[owners], words.origins[owners + 1] - 1
+    columns = {name: batch[name].take(owners) for name in ("rank", *_DOCUMENT)}
+    columns |= {"start": starts + shifts, "end": np.minimum(ends, closing) + shifts}
+    return columns | dict(zip(_DIGEST, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T))
 
-def _occurrences(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _unit_occurrences(units: Units, batches: _Batches) -> _Batches:
     for batch in small_batches(batches):
         words = Prose(batch["text"])
-        kinds = [_whole_units(words, units)]
+        yield pa.record_batch(_digested(batch, words, _whole_units(words, units)))
         if units.passage_words:
-            kinds.append(_winnowed_units(words, units.passage_words))
-        normal = memoryview(words.hashes)
-        for seed, (firsts, stops, starts, ends) in enumerate(kinds):
-            spans, owners = zip(firsts.tolist(), stops.tolist()), words.owners[firsts]
-            digests = b"".join([xxhash.xxh3_128_digest(normal[first:stop], seed) for first, stop in spans])
-            high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-            origins, closing = words.origins[owners], words.origins[owners + 1] - 1
-            columns = {name: batch[name].take(owners) for name in ("rank", *_DOCUMENT)}
-            columns |= {"start": starts - origins, "end": np.minimum(ends, closing) - origins}
-            yield pa.record_batch(columns | dict(zip(_DIGEST, (high, low))))
+            anchors, extents = _winnowed_runs(words, units.passage_words)
+            yield pa.record_batch(_digested(batch, words, extents) | {"anchor": anchors})
+
+
+def _excerpts(batches: _Batches) -> _Batches:
+    for batch in small_batches(batches):
+        spans, owners, texts = batch["spans"].flatten(), batch["spans"].value_parent_indices(), batch["text"].tolist()
+        places = zip(owners.tolist(), spans.field("start").tolist(), spans.field("end").tolist())
+        excerpts = pa.array([texts[owner][start:end] for owner, start, end in places], pa.large_string())
+        documents = batch.select(["rank", *_DOCUMENT]).take(owners)
+        yield documents.append_column("offset", spans.field("start")).append_column("text", excerpts)
+
+
+def _window_occurrences(width: int, batches: _Batches) -> _Batches:
+    for batch in small_batches(_excerpts(batches)):
+        words = Prose(batch["text"])
+        firsts = _window_firsts(words, width)
+        yield pa.record_batch(_digested(batch, words, _between(words, firsts, firsts + width)))
 
 
 def _keyed(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash(whole_text()).alias("version"), *columns)
 
 
+def _sharing_an_anchor(found: DataFrame) -> DataFrame:
+    """Few units repeat. Counting finds them with the narrowest rows, so that only they need to be ranked."""
+    return found.join(stored(found.groupBy("anchor").count().where("count > 1").drop("count")), "anchor", "left_semi")
+
+
+def _compared(found: DataFrame) -> DataFrame:
+    """The occurrences that share an anchor, and whether each ``is_repeat`` of an earliest one, clear of it."""
+    found = stored(_sharing_an_anchor(found))
+    earliest = found.groupBy(_DIGEST).agg(F.min(F.struct("rank", *_DOCUMENT, "start", "end")).alias("kept"))
+    is_repeat = F.expr("doc_id != kept.doc_id OR version != kept.version OR start >= kept.end").alias("is_repeat")
+    return found.join(stored(earliest), _DIGEST).select(*_DOCUMENT, "start", "end", "anchor", is_repeat)
+
+
+def _repeats(texts: DataFrame, units: Units) -> DataFrame:
+    """Every occurrence to cut: first the equal units and runs, then the equal windows of unequal runs."""
+    found = texts.withColumn("offset", F.lit(0)).mapInArrow(partial(_unit_occurrences, units), _OCCURRENCES)
+    if not units.passage_words:
+        return _compared(found).where("is_repeat")
+    compared = stored(_compared(found))
+    unsettled = _sharing_an_anchor(compared.where("NOT is_repeat").distinct()).groupBy(_DOCUMENT)
+    unsettled = stored(unsettled.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    opened = narrowed_to(texts, unsettled, ["doc_id"]).join(unsettled, _DOCUMENT)
+    windows = opened.mapInArrow(partial(_window_occurrences, units.passage_words), _OCCURRENCES)
+    return compared.union(_compared(stored(windows))).where("is_repeat")
+
+
 def _spans_to_remove(docs: DataFrame, units: Units, rank: Column) -> DataFrame:
     """For each document with repeats, their ordered and merged ``spans``."""
     texts = _keyed(docs, rank.alias("rank"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
-    found = texts.mapInArrow(
-        partial(_occurrences, units),
-        "rank double, doc_id long, version int, start long, end long, digest_high long, digest_low long",
-    )
-    # Few units repeat. Counting finds them with the narrowest rows, and only they are then ranked.
-    repeated = stored(found.groupBy(_DIGEST[0]).count().where("count > 1").drop("count"))
-    found = stored(found.join(repeated, _DIGEST[0], "left_semi"))
-    earliest = found.groupBy(_DIGEST).agg(F.min(F.struct("rank", *_DOCUMENT, "start", "end")).alias("kept"))
-    overlaps_kept = F.expr("doc_id = kept.doc_id AND version = kept.version AND start < kept.end")
-    later = found.join(stored(earliest), _DIGEST).where(~overlaps_kept)
-
+    later = _repeats(texts, units)
     in_order = Window.partitionBy(_DOCUMENT).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = later.withColumn("run", F.count_if(F.col("start") > reached).over(in_order)).groupBy(*_DOCUMENT, "run")
