@@ -19,6 +19,17 @@ VERDICTS = {
     "That is not so. You idiot": True,
     'He said "hello" and you are an idiot': True,
     prose(1, 100_000) + " you pathetic moron": True,
+    "I will not, you idiot": True,
+    "You are not just an idiot": True,
+    "She said hello but you are an idiot": True,
+    "I said you are an idiot": True,
+    "He's a complete moron": True,
+    "We are going to kill them": True,
+    "The storm could kill them": False,
+    "She takes out the trash": False,
+    "They aren’t stupid": False,
+    "I won't hurt you": False,
+    "Shoot, you were right": False,
     "You are not an idiot.": False,
     "I would never hurt you": False,
     "Kill the process; you can restart it": False,

@@ -10,12 +10,17 @@ from functools import reduce
 from typing import NamedTuple
 
 # The symbols of the input, and then those that only the target transducer writes.
-OTHER, INSULT, THREAT, TARGET, NEGATOR, REPORTER, QUOTE, AIMED_INSULT, VICTIM = SYMBOLS = range(9)
+SYMBOLS = range(15)
+OTHER, INSULT, THREAT, TARGET, THIRD_PARTY, SPEAKER, COPULA = SYMBOLS[:7]
+NEGATOR, LIMITER, REPORTER, QUOTE, PAUSE, CONTRAST = SYMBOLS[7:13]
+AIMED_INSULT, VICTIM = SYMBOLS[13:]
 
 # How many words a cue reaches, and what it does to the weight of abuse within that reach.
 _NEGATION_REACH, _NEGATED = 3, 0.1
 _TARGET_REACH, _AIMED = 4, 2.5
 _THREAT_REACH, _THREATENED = 2, 3.0
+_PREDICATE_REACH = 3
+_INTENT_REACH = 4
 _REPORTED = 0.2
 
 
@@ -27,32 +32,56 @@ class Transducer(NamedTuple):
 
 
 def _negation(reach: int, symbol: int) -> tuple[int, int, float]:
-    """A negator damps the next few words. A negated verb of harm threatens nobody."""
+    """A negator damps the next few words, up to a pause or a contrast. A negated verb of harm threatens nobody.
+
+    With a limiter right after it, as in "not only", it denies nothing.
+    """
     if symbol == NEGATOR:
-        return _NEGATION_REACH, OTHER, 1.0
+        return _NEGATION_REACH, symbol, 1.0
+    if symbol in (PAUSE, CONTRAST) or (symbol == LIMITER and reach == _NEGATION_REACH):
+        return 0, symbol, 1.0
     return max(reach - 1, 0), OTHER if reach and symbol == THREAT else symbol, _NEGATED if reach else 1.0
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> tuple[tuple[bool, bool], int, float]:
-    """Words in quotation marks, or after a verb of saying, are someone else's. A closing mark ends the report."""
-    is_quoted, is_told = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> tuple[tuple[bool, bool, bool], int, float]:
+    """Words in quotation marks, or after a verb of saying, are someone else's, unless the speaker did the saying.
+
+    A closing mark or a contrast ends the report.
+    """
+    is_quoted, is_told, follows_speaker = state
     if symbol == QUOTE:
-        return (not is_quoted, False), OTHER, 1.0
-    return (is_quoted, is_told or symbol == REPORTER), symbol, _REPORTED if is_quoted or is_told else 1.0
+        return (not is_quoted, False, False), OTHER, 1.0
+    goes_on = (is_told and symbol != CONTRAST) or (symbol == REPORTER and not follows_speaker)
+    return (is_quoted, goes_on, symbol == SPEAKER), symbol, _REPORTED if is_quoted or is_told else 1.0
 
 
-def _target(reach: int, symbol: int) -> tuple[int, int, float]:
-    """A person who is addressed may be the victim of a verb before, and is the aim of an insult soon after."""
+def _target(state: tuple[int, bool], symbol: int) -> tuple[tuple[int, bool], int, float]:
+    """A person who is addressed may be the victim of a verb before, and is the aim of an insult soon after.
+
+    Other people are the aim of an insult only if they are said to be it.
+    """
+    reach, follows_third_party = state
     if symbol == TARGET:
-        return _TARGET_REACH, VICTIM, 1.0
-    return max(reach - 1, 0), AIMED_INSULT if reach and symbol == INSULT else symbol, 1.0
+        return (_TARGET_REACH, False), VICTIM, 1.0
+    if symbol == COPULA and follows_third_party:
+        return (_PREDICATE_REACH, False), symbol, 1.0
+    left = reach if symbol in (PAUSE, NEGATOR, LIMITER) else max(reach - 1, 0)
+    return (left, symbol == THIRD_PARTY), AIMED_INSULT if reach and symbol == INSULT else symbol, 1.0
+
 
+def _threat(state: tuple[int, int, bool], symbol: int) -> tuple[tuple[int, int, bool], int, float]:
+    """A verb of harm is a threat only once its victim follows without a pause, so killing a process is none.
 
-def _threat(reach: int, symbol: int) -> tuple[int, int, float]:
-    """A verb of harm is a threat only once its victim follows, so killing a process is none."""
-    if symbol == VICTIM and reach:
-        return 0, THREAT, _THREATENED
-    return (_THREAT_REACH, OTHER, 1.0) if symbol == THREAT else (max(reach - 1, 0), symbol, 1.0)
+    Harm to other people is a threat only if the speaker is the one to do it.
+    """
+    intent, reach, is_intended = state
+    if reach and (symbol == VICTIM or (symbol == THIRD_PARTY and is_intended)):
+        return (0, 0, False), THREAT, _THREATENED
+    if symbol == THREAT:
+        return (0, _THREAT_REACH, intent > 0), OTHER, 1.0
+    if symbol in (SPEAKER, PAUSE, CONTRAST):
+        return (_INTENT_REACH if symbol == SPEAKER else 0, 0, False), symbol, 1.0
+    return (max(intent - 1, 0), max(reach - 1, 0), is_intended and reach > 1), symbol, 1.0
 
 
 def _insult(state: None, symbol: int) -> tuple[None, int, float]:
@@ -61,10 +90,10 @@ def _insult(state: None, symbol: int) -> tuple[None, int, float]:
 
 
 ABUSE = (
-    Transducer((False, False), _reported_speech),
+    Transducer((False, False, False), _reported_speech),
     Transducer(0, _negation),
-    Transducer(0, _target),
-    Transducer(0, _threat),
+    Transducer((0, False), _target),
+    Transducer((0, 0, False), _threat),
     Transducer(None, _insult),
 )
 

@@ -21,7 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import logistic
-from tickerloom.llm.grammar import INSULT, NEGATOR, OTHER, QUOTE, REPORTER, TARGET, THREAT, Grammar
+from tickerloom.llm.grammar import (
+    CONTRAST,
+    COPULA,
+    INSULT,
+    LIMITER,
+    NEGATOR,
+    OTHER,
+    PAUSE,
+    QUOTE,
+    REPORTER,
+    SPEAKER,
+    TARGET,
+    THIRD_PARTY,
+    THREAT,
+    Grammar,
+)
 from tickerloom.llm.segments import shingle_sets
 from tickerloom.llm.steps import id_and_text, known_labels, labelled_sample, stored, whole_text
 from tickerloom.llm.words import NEWLINE, STOP, Prose, mix, offsets_of, prose_hashes, slices, small_batches, tally
@@ -30,17 +45,23 @@ from tickerloom.operators.rows import earliest
 MOST_LABELLED = 20_000
 THRESHOLD = 0.7
 
-# English words by their part in an abusive clause.
+# English words by their part in an abusive clause. An apostrophe ends a word, which leaves "t", "s" and "re".
 _WORDS = {
     INSULT: """asshole assholes bastard bastards bitch clown clowns cretin dimwit disgusting dumb dumbass idiot idiotic
         idiots imbecile jerk loser losers lowlife moron moronic morons pathetic scum scumbag stupid trash vermin
         worthless""",
     THREAT: "destroy hurt kill murder punch shoot slap stab strangle torture",
     TARGET: "you your yours yourself yourselves",
-    NEGATOR: "not never nobody neither nor aren isn wasn weren don doesn didn wouldn cannot",
+    THIRD_PARTY: "he him she her they them everyone people men women foreigners immigrants refugees",
+    SPEAKER: "i we",
+    COPULA: "is are was were s re",
+    NEGATOR: "not never nobody neither nor cannot t",
+    LIMITER: "only just merely",
+    CONTRAST: "but however although",
     REPORTER: "accused alleged called claimed claims quoted reported said says shouted told tweeted wrote yelled",
 }
 _QUOTATION_MARKS = [ord(mark) for mark in '"“”„«»']
+_PAUSE_MARKS = [ord(mark) for mark in ",:–—"]
 
 # The curve's intercept, and its slopes for the weight per hundred words and for the weight beyond one stray insult.
 _PRESET_CURVE = (-4.0, 1.0, 6.0)
@@ -85,15 +106,15 @@ class _Reader:
         self._symbols = np.append(np.repeat(list(_WORDS), [len(words.split()) for words in _WORDS.values()]), OTHER)
 
     def _tokens(self, words: Prose) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol and the position of every word and quotation mark."""
+        """The symbol and the position of every word, quotation mark and pause."""
         symbols = self._symbols[self._listed.get_indexer(words.hashes)]
         unlisted = np.flatnonzero(symbols == OTHER)
         for length, known in self._insults.items():
             chosen, terms = _terms(words, unlisted, length)
             symbols[chosen[known.get_indexer(terms) >= 0]] = INSULT
-        marks = np.flatnonzero(np.isin(words.letters, _QUOTATION_MARKS, kind="sort"))
-        at = np.searchsorted(words.starts, marks)
-        return np.insert(symbols, at, QUOTE), np.insert(words.starts, at, marks)
+        marks = np.flatnonzero(np.isin(words.letters, _QUOTATION_MARKS + _PAUSE_MARKS, kind="sort"))
+        at, is_pause = np.searchsorted(words.starts, marks), np.isin(words.letters[marks], _PAUSE_MARKS)
+        return np.insert(symbols, at, np.where(is_pause, PAUSE, QUOTE)), np.insert(words.starts, at, marks)
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """For each text the inputs of the curve, and its matched clauses."""
