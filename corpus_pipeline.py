@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 the last return the columns they were given, extra ones included. An empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from tickerloom.llm.jaccard import drop_near_duplicates
 from tickerloom.llm.quality import drop_low_quality, fit_quality
 from tickerloom.llm.queries import table, tokenizer_file
 from tickerloom.llm.secret_scan import mask_secrets
-from tickerloom.llm.steps import stored
-from tickerloom.session import spread
+from tickerloom.session import build_session, spread, work_folder
+from tickerloom.sources.folders import Folder, staging_name
+
+_ORIGIN = "_origin.json"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +60,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet to ``<output>/<stage>`` and read again.
+
+    A stage's folder appears whole or not at all, and a run that was stopped continues after the last finished stage.
+    So the input must not change in between. An output that was begun for other tables or stages is refused.
+    """
+    docs, folder = table(spark, sf_dir, "documents"), Folder(spark, output)
+    origin = {"tables": Folder(spark, sf_dir).full_path(), "stages": [name for name, _ in STAGES]}
+    if not folder.has(_ORIGIN):
+        folder.write_json(_ORIGIN, origin)
+    elif folder.read_json(_ORIGIN) != origin:
+        raise ValueError(f"{output} holds a run over other tables or stages.")
+    for name, stage in STAGES:
+        if not folder.has(name):
+            staged = staging_name()
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{staged}")
+            folder.rename(staged, name)
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tokens of the cleaned corpus, with the stages' results kept at a new place in the shared folder."""
+    return run_into(spark, sf_dir, work_folder(spark, "corpus"))
+
+
+def main() -> None:
+    """Run or continue the pipeline from the command line, and print how many rows each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for each stage's result")
+    arguments = parser.parse_args()
+    spark = build_session()
+    run_into(spark, arguments.tables, arguments.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{arguments.output}/{name}").count(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
