@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -54,3 +55,26 @@ def test_null_and_empty_texts_pass_all_stages_when_no_label_speaks_against_them(
 
 def test_empty_tables_give_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    conditions, called = {"first": "doc_id > 1", "second": "isnull(assert_true(doc_id < 4, 'made-up failure'))"}, []
+
+    def keeping(name: str):
+        def stage(spark, docs, folder):
+            called.append(name)
+            return docs.where(conditions[name])
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keeping(name)) for name in conditions])
+    folder, output = write_tables(tmp_path, documents=[(key, "word") for key in range(5)]), f"{tmp_path}/out"
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.run_into(spark, folder, output)
+    conditions["second"] = "doc_id < 4"
+    assert sorted(by_id(corpus_pipeline.run_into(spark, folder, output))) == [2, 3]
+    assert called == ["first", "second", "second"]
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="other tables"):
+        corpus_pipeline.run_into(spark, write_tables(tmp_path / "other"), output)
