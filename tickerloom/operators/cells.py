@@ -32,10 +32,9 @@ _ROWS_PER_PRODUCT = 512
 # Directions are added up as whole numbers of this unit, so that the order of addition does not matter.
 _SUM_UNITS = 2.0**26
 
-# A pass emits each vector with its cell, and then each task's totals per cell.
-_PASS = pa.schema(
-    {"cell": pa.int32(), "vector": pa.list_(pa.float32()), "size": "int64", "unsettled": "int64", "total": "binary"}
-)
+# A pass emits each vector with its cell, and then each task's totals per cell. Both are packed as bytes, which Spark
+# copies whole, whereas it converts an array value by value.
+_PASS = pa.schema({"cell": "int32", "vector": "binary", "size": "int64", "unsettled": "int64", "total": "binary"})
 CENTRES = "cell int, size bigint, vector array<float>"
 
 _CellTotal = tuple[int, int, int, np.ndarray]
@@ -102,17 +101,25 @@ def _pass_rows(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: columns.get(name, nothing) for name in _PASS.names}, _PASS)
 
 
+def _unpacked(vectors: pa.Array) -> np.ndarray:
+    """The rows of a matrix, from the arrays that a first pass reads or the bytes that a later one does."""
+    if vectors.type.num_fields:
+        return as_matrix(vectors).astype(np.float32)
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.float32).reshape(len(vectors), -1)
+
+
 def _placed_and_totalled(anchors: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for piece in (piece for batch in batches for piece in _pieces(batch)):
-        directions = _directions(piece["vector"])
+        vectors = _unpacked(piece["vector"])
+        directions = unit_rows(vectors.astype(np.float64))
         cosines = _cosines(directions, anchors)
         chosen, former = cosines.argmax(axis=1), piece["cell"].to_numpy()
         is_unsettled = cosines.max(axis=1) - cosines[np.arange(len(former)), former] > _TOLERATED_GAIN
         units = np.rint(directions * _SUM_UNITS).astype(np.int64)
         members = ((cell, chosen == cell) for cell in np.unique(chosen).tolist())
         _add_up(totals, ((cell, own.sum(), is_unsettled[own].sum(), units[own].sum(axis=0)) for cell, own in members))
-        yield _pass_rows(cell=chosen, vector=piece["vector"])
+        yield _pass_rows(cell=chosen, vector=[vector.tobytes() for vector in vectors])
     if totals:
         sizes, unsettled, sums = zip(*totals.values())
         yield _pass_rows(cell=list(totals), size=sizes, unsettled=unsettled, total=[own.tobytes() for own in sums])
