@@ -103,10 +103,11 @@ def test_unclosed_elements_take_linear_time(apply, tag):
     assert list(found.values()) == [[visible], None, None] and time.monotonic() - began < 30
 
 
-def test_long_pages_are_stripped_like_short_ones(apply):
+@pytest.mark.parametrize("filler", [" " * 5000, "<style></style><nav></nav>" * 100], ids=["blanks", "elements"])
+def test_long_pages_are_stripped_like_short_ones(apply, filler):
     pieces = "<script> <SCRIPT </script> <style> </style <nav> </nav> <p> > a b <script\0 <!-- -->".split()
-    pages = [" " * 5000 + soup for soup in _soup([*pieces, " ", "\0"], 800)]
-    assert apply(html.page_passages, pages) == apply(html.page_passages, [page[5000:] for page in pages])
+    pages = list(_soup([*pieces, " ", "\0"], 800))
+    assert apply(html.page_passages, [filler + page for page in pages]) == apply(html.page_passages, pages)
 
 
 def test_flattening_keeps_repeated_names_and_the_spelling_of_lists(apply):

@@ -13,8 +13,8 @@ _PARAGRAPH_END = r"</[pP]>"
 _BLOCK_OPENER = r"(?i:/?(?:p|div|br|li|tr|h[1-6])(?=[\s/>]))"
 # If the first title has no end, no later one has, so only the first is tried.
 _TITLE = r"(?is)\A(?>.*?<title(?=[\s/>]))[^>]*+>(.*?)</title\s*>"
-# In a text this short, searching for the end of every unclosed element costs less than avoiding it.
-_SHORT_BYTES = 4096
+# With so few opening tags, searching for the end of every unclosed one costs less than avoiding it.
+_FEW_OPENERS = 32
 _CODE_ELEMENTS = ("script", "style")
 _FURNITURE_ELEMENTS = ("head", "nav", "footer")
 
@@ -53,16 +53,17 @@ def _unclosed_disarmed(html: Column, name: Column) -> Column:
 def _without_elements(html: Column, names: tuple[str, ...]) -> Column:
     """Delete the named elements with their contents. Unclosed ones stay, and cannot make the search quadratic."""
     any_name = "|".join(names)
+    opener = rf"(?is)<({any_name})(?=[\s/>])"
 
     def deleted(text: Column) -> Column:
-        return F.regexp_replace(text, rf"(?is)<({any_name})(?=[\s/>])[^>]*+>.*?</\1\s*>", "")
+        return F.regexp_replace(text, rf"{opener}[^>]*+>.*?</\1\s*>", "")
 
-    def by_length(text: Column) -> Column:
+    def by_count(text: Column) -> Column:
         disarmed = F.aggregate(F.lit(list(names)), text, _unclosed_disarmed)
         restored = F.regexp_replace(deleted(disarmed), rf"(?i)(<(?:{any_name}))\x00", "$1")
-        return F.when(F.octet_length(text) <= _SHORT_BYTES, deleted(text)).otherwise(restored)
+        return F.when(F.regexp_count(text, F.lit(opener)) <= _FEW_OPENERS, deleted(text)).otherwise(restored)
 
-    return let(html, by_length)
+    return let(html, by_count)
 
 
 def _without_code(html: Column) -> Column:
