@@ -26,8 +26,7 @@ class PlainTree:
                 for cut in range(len(context) + 1):
                     self.counts[context[cut:]][word] += 1
         self.totals = {context: own.total() for context, own in self.counts.items()}
-        least = max(growth.support * self.totals[()], growth.least_count)
-        self.frequent = {context for context, total in self.totals.items() if context and total >= least}
+        self.frequent = {context for context, total in self.totals.items() if context and total >= growth.least_count}
         diverging = [context for context in self.frequent if self._diverges(context, growth)]
         self.retained = {context[cut:] for context in [(), *diverging] for cut in range(len(context) + 1)}
 
@@ -61,9 +60,9 @@ class PlainTree:
 def test_scores_equal_the_plain_model_however_many_keys_are_local(spark):
     chance, phrases = random.Random(1), ["a", "b", "C", "d", "É", "é", "new york city", "old york town", "x\u00a0y"]
     texts = [" ".join(chance.choices(phrases, k=chance.randint(0, 60))) for _ in range(400)] + [None, "", "once"]
-    growth = Growth(depth=3, support=0.002, least_count=5)
+    growth = Growth(depth=3, least_count=5)
     plain, model = PlainTree(texts, growth), fit_suffix_tree(documents(spark, enumerate(texts), ["count"]), growth)
-    assert (b"new", b"york") in plain.retained and len(model.states) == len(plain.retained) < len(plain.frequent)
+    assert (b"new", b"york") in plain.retained and model.states.count() == len(plain.retained) < len(plain.frequent)
 
     asked = dict(enumerate([*texts, "unseen words in new york", "a b " * 100_000])) | {None: "old york town"}
     for local_keys in 0, 30, 1_000_000:
@@ -74,6 +73,18 @@ def test_scores_equal_the_plain_model_however_many_keys_are_local(spark):
     assert score_texts(documents(spark, []), model).isEmpty()
 
 
+def test_a_context_is_retained_however_small_its_share_of_the_corpus(spark):
+    filler = " ".join(random.Random(1).choices("abcd", k=500_000))
+    texts = ["north old harbour wall", "south old harbour gate"] * 20 + [filler]
+    plain, model = PlainTree(texts, Growth()), fit_suffix_tree(documents(spark, enumerate(texts)))
+    asked = {1: "north old harbour wall", 2: "north old harbour gate"}
+    for local_keys in 0, 1_000_000:
+        found = by_id(score_texts(documents(spark, asked.items()), model, local_keys))
+        assert found[1]["score"] > found[2]["score"] + 1
+        for key, text in asked.items():
+            assert found[key] == pytest.approx({"doc_id": key} | plain.scores(text))
+
+
 def test_a_model_of_nothing(spark):
     scored = score_texts(documents(spark, [(1, "two words")]), fit_suffix_tree(documents(spark, [])))
     assert tuple(scored.first()) == (1, 3, 0, 0.0, 0.0)

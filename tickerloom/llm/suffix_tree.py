@@ -5,10 +5,10 @@ predicts by add-one word counts. Every other state takes one off each follower's
 its parent's distribution. A frequent context is retained if its distribution diverges from its parent's, or if a
 longer context that ends in it does. A token is scored by the longest retained context before it.
 
-The states are few, at most 2 / ``support`` per depth, and travel with the tasks. Their followers and the vocabulary
-grow with the corpus and stay in tables. Because a log probability is a sum over the state and its ancestors, scoring
-is one join of a text's (state, word) keys with those tables. The commonest keys are looked up within the task, which
-keeps hot words out of the shuffle.
+States, followers and vocabulary all grow with the corpus and stay in tables, which are built depth by depth. A context
+and its follower form a phrase, and the frequent phrases of one depth are the contexts of the next. Because a log
+probability is a sum over the state and its ancestors, scoring is one join of a text's phrases with a table of weights.
+The commonest phrases are looked up within the task, which keeps hot words out of the shuffle.
 
 Tokens are runs of anything but ASCII white space, with A to Z lower-cased and compared by 64-bit hash, and one end
 token per text. A null text is empty. Repeated rows count again in training. Other columns take no part.
@@ -25,14 +25,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.bloom import bloom_filter, passing
+from tickerloom.llm.buckets import PACKED, gathered, packed, unpacked
 from tickerloom.llm.steps import id_and_text, most_frequent, stored, whole_text
 from tickerloom.llm.words import BlankSeparated, mix, small_batches, tally
+from tickerloom.session import shuffle_partitions
 
 LOCAL_KEYS = 1_000_000
 
-_END = np.uint64(1)
+_END = 1
 _ROOT = 0
-_COUNTED_AT_ONCE = 1 << 20
+_TOKENS_PER_BUCKET = 1 << 20
+_KEYS_PER_BUCKET = 1 << 18
+_FILTER_BITS_PER_KEY = 8
+_SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -41,9 +47,8 @@ class Growth(NamedTuple):
     """Which contexts the tree retains."""
 
     depth: int = 3
-    support: float = 5e-5
-    """A context must precede this share of all tokens, and ``least_count`` of them."""
     least_count: int = 20
+    """A context must precede this many tokens, however large the corpus is."""
     least_divergence: float = 0.02
     """Its Kullback-Leibler divergence from its parent must reach this, and in total one nat per listed follower."""
 
@@ -51,168 +56,202 @@ class Growth(NamedTuple):
 class SuffixTree(NamedTuple):
     """A fitted model."""
 
-    states: pd.DataFrame
-    """Indexed by context hash, root first: ``parent``, ``depth`` and ``backoff``, the share left to the parent."""
+    states: DataFrame
+    """For each ``context`` hash, the root's too: ``parent``, ``depth`` and ``backoff``, the parent's share."""
     weights: DataFrame
-    """For each ``key`` of state and word: ``count``, ``is_word`` at the root, and the log10 ``weight`` it adds."""
+    """For each phrase's ``key``: ``count``, the log10 ``weight`` it adds, and for a word the root's part, ``base``."""
+    depth: int
     n_tokens: int
     n_words: int
 
 
+class _Level(NamedTuple):
+    """The frequent contexts of one depth, and their listed followers."""
+
+    states: DataFrame
+    phrases: DataFrame
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = BlankSeparated(texts)
-    return np.insert(words.hashes, words.bounds[1:], _END), words.counts + 1
+    return np.insert(words.hashes.view(np.int64), words.bounds[1:], _END), words.counts + 1
 
 
 def _token_runs(batches: _Batches) -> Iterator[np.ndarray]:
     """The tokens of whole texts, in runs long enough for counting to shrink them."""
-    held, count = [], 0
-    for batch in small_batches(batches):
-        held.append(_tokens(batch["text"])[0])
-        count += len(held[-1])
-        if count >= _COUNTED_AT_ONCE:
-            yield np.concatenate(held)
-            held, count = [], 0
-    if held:
-        yield np.concatenate(held)
-
-
-def _lengthened(tokens: np.ndarray, places: np.ndarray, contexts: np.ndarray, depth: int):
-    """Which contexts can take one older token, and their new hashes. An end token stands for a text's start too."""
-    grows = tokens[places - depth + 1] != _END if depth > 1 else np.ones(len(places), bool)
-    return grows, mix(contexts[grows].view(np.uint64) + tokens[places[grows] - depth]).view(np.int64)
-
-
-def _walk(tokens: np.ndarray, known: pd.Index) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From the root down, the places whose context of that depth is a state, and the number of that state."""
-    places, states, depth = np.arange(len(tokens)), np.zeros(len(tokens), np.int64), 0
-    while len(places):
-        yield places, states
-        depth += 1
-        grows, contexts = _lengthened(tokens, places, known.values[states], depth)
-        states = known.get_indexer(contexts)
-        places, states = places[grows][states >= 0], states[states >= 0]
-
-
-def _common_contexts(growth: Growth, batches: _Batches) -> _Batches:
-    """The contexts that have half the support within a run. What a context loses so is at most the other half."""
+    return gathered(_tokens(batch["text"])[0] for batch in small_batches(batches))
+
+
+def _phrase_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of phrases, from those that they have without their newest and without their oldest token."""
+    return mix(mix(contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)
+
+
+def _walk(tokens: np.ndarray, deepest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From the root down, the key of the phrase that ends at each place, and whether it can take an older token.
+
+    An end token stands for a text's start too.
+    """
+    keys, grows = tokens, np.ones(len(tokens), bool)
+    yield keys, grows
+    for depth in range(1, deepest + 1):
+        keys, grows = _phrase_keys(np.roll(keys, 1), keys), grows & np.roll(tokens != _END, depth)
+        yield keys, grows
+
+
+def _word_counts(batches: _Batches) -> _Batches:
     for tokens in _token_runs(batches):
-        yield pa.record_batch({"context": [_ROOT], "parent": [_ROOT], "depth": [0], "count": [len(tokens)]})
-        places, parents = np.arange(len(tokens)), np.full(len(tokens), _ROOT)
-        for depth in range(1, growth.depth + 1):
-            grows, contexts = _lengthened(tokens, places, parents, depth)
-            groups, counts, examples = tally(contexts)
-            is_common = counts > growth.support / 2 * len(tokens)
-            shown = examples[is_common]
-            columns = {"context": contexts[shown], "parent": parents[grows][shown], "depth": np.full(len(shown), depth)}
-            yield pa.record_batch(columns | {"count": counts[is_common]})
-            places, parents = places[grows][is_common[groups]], contexts[is_common[groups]]
-
-
-def _follower_counts(known: pd.Index, batches: _Batches) -> _Batches:
-    """How often each word follows each state. A null word carries the state's total."""
+        _, counts, examples = tally(tokens)
+        yield pa.record_batch({"key": tokens[examples], "count": counts})
+
+
+def _follower_counts(depth: int, frequent: np.ndarray, repeated: np.ndarray, n_buckets: int, batches: _Batches) -> _Batches:
+    """How often each phrase occurs, unless the filters show that its context is rare or its suffix unique."""
     for tokens in _token_runs(batches):
-        for places, states in _walk(tokens, known):
-            words = tokens[places].view(np.int64)
-            _, counts, examples = tally(words ^ known.values[states])
-            yield pa.record_batch({"state": states[examples], "word": words[examples], "count": counts})
-            _, counts, examples = tally(states)
-            yield pa.record_batch({"state": states[examples], "word": pa.nulls(len(counts), "int64"), "count": counts})
-
-
-def _candidates(texts: DataFrame, growth: Growth) -> tuple[pd.DataFrame, int]:
-    """The root and every context that may be frequent, and the number of all tokens."""
-    common = texts.mapInArrow(partial(_common_contexts, growth), "context long, parent long, depth long, count long")
-    common = stored(common.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count")))
-    n_tokens = common.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    unseen = growth.support / 2 * n_tokens
-    likely = common.where((F.col("depth") > 0) & (F.col("count") + unseen >= max(2 * unseen, growth.least_count)))
-    root = pd.DataFrame({"context": [_ROOT], "parent": [_ROOT], "depth": [0]})
-    states = pd.concat([root, likely.drop("count").toArrow().to_pandas()])
-    return states.sort_values(["depth", "context"], ignore_index=True), n_tokens
-
-
-def _by_state(rows: DataFrame, states: pd.DataFrame, **totals) -> pd.DataFrame:
-    """The states with aggregates over their rows, 0 where they have none."""
-    summed = rows.groupBy("state").agg(*(total.alias(name) for name, total in totals.items()))
-    return states.join(summed.toArrow().to_pandas().set_index("state")).fillna(0)
-
-
-def _smoothed(followers: DataFrame, root: DataFrame, states: pd.DataFrame) -> Iterator[DataFrame]:
-    """Depth by depth, each listed follower's ``chance``, and the ``parent_chance`` of the same word."""
-    level, numbers = root, pd.Series(states.index, states["context"])
-    for _, own in states[states["depth"] > 0].groupby("depth"):
-        own = own.assign(state=own.index, parent=numbers[own["parent"]].to_numpy())
-        own = followers.sparkSession.createDataFrame(pa.Table.from_pandas(own, preserve_index=False))
-        parents = level.select(F.col("state").alias("parent"), "word", F.col("chance").alias("parent_chance"))
-        joined = followers.join(F.broadcast(own), "state").join(parents, ["parent", "word"])
-        chance = ((F.col("count") - 1) / F.col("total") + F.col("backoff") * F.col("parent_chance")).alias("chance")
-        level = stored(joined.select("state", "context", "backoff", "word", "count", chance, "parent_chance"))
-        yield level
-
-
-def _retained(chances: DataFrame, states: pd.DataFrame, growth: Growth) -> pd.DataFrame:
-    """The root, the states that pass the divergence test, and their ancestors."""
-    gain = F.col("chance") * F.log(F.col("chance") / F.col("parent_chance"))
-    tests = _by_state(chances, states, gain=F.sum(gain), listed=F.sum("parent_chance"), n_listed=F.count("*"))
-    divergence = tests["gain"] + tests["backoff"] * (1 - tests["listed"]) * np.log(tests["backoff"])
-    keep = (divergence >= growth.least_divergence) & (divergence * tests["total"] >= tests["n_listed"])
-    for _ in range(growth.depth):
-        keep |= states["context"].isin(states["parent"][keep])
-    return states[keep | (states["depth"] == 0)]
+        keys, grows = list(_walk(tokens, depth - 1))[-1]
+        places = np.flatnonzero(grows)
+        places = places[passing(frequent, keys[places - 1])]
+        places = places[passing(repeated, keys[places])]
+        contexts, suffixes = keys[places - 1], keys[places]
+        keys = _phrase_keys(contexts, suffixes)
+        _, counts, examples = tally(keys)
+        yield packed(np.stack([contexts[examples], suffixes[examples], counts]), keys[examples] % n_buckets)
+
+
+def _repeated_phrases(bucket: pa.Table) -> pa.Table:
+    """The summed counts of a bucket's phrases. The discount leaves nothing of a follower that was seen once."""
+    contexts, suffixes, counts = np.hstack(list(unpacked(bucket["packed"], 3)))
+    groups, _, examples = tally(_phrase_keys(contexts, suffixes))
+    counts = np.bincount(groups, counts).astype(np.int64)
+    listed = examples[counts > 1]
+    return pa.table({"context": contexts[listed], "suffix": suffixes[listed], "count": counts[counts > 1]})
+
+
+def _deeper(texts: DataFrame, n_buckets: int, shorter: DataFrame, depth: int, growth: Growth) -> _Level:
+    """The level below the given phrases, with each follower's ``chance`` and the same word's ``parent_chance``."""
+
+    @F.arrow_udf("long")
+    def key_of(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+        return pa.array(_phrase_keys(contexts.to_numpy(), suffixes.to_numpy()))
+
+    repeated = shorter.where("count > 1")
+    frequent = repeated.where(F.col("count") >= growth.least_count)
+    filters = [bloom_filter(phrases.select("key"), _FILTER_BITS_PER_KEY) for phrases in (frequent, repeated)]
+    dealt = texts.mapInArrow(partial(_follower_counts, depth, *filters, n_buckets), PACKED)
+    counts = stored(dealt.groupBy("bucket").applyInArrow(_repeated_phrases, "context long, suffix long, count long"))
+
+    kept = counts.groupBy("context").agg(F.sum(F.col("count") - 1).alias("kept"))
+    states = frequent.selectExpr("key AS context", "suffix AS parent", "count AS total").join(kept, "context")
+    states = stored(states.selectExpr("context", "parent", f"{depth} AS depth", "1 - kept / total AS backoff", "total"))
+
+    parents = repeated.selectExpr("key AS suffix", "chance AS parent_chance")
+    joined = counts.join(parents, "suffix").join(states, "context").withColumn("key", key_of("context", "suffix"))
+    chance = ((F.col("count") - 1) / F.col("total") + F.col("backoff") * F.col("parent_chance")).alias("chance")
+    # Only a phrase that becomes a context is asked for its suffix again.
+    suffix = F.when(F.col("count") >= growth.least_count, F.col("suffix")).alias("suffix")
+    return _Level(states, stored(joined.select("key", "context", suffix, "count", chance, "parent_chance")))
+
+
+def _retained(level: _Level, children: DataFrame, growth: Growth) -> DataFrame:
+    """The states of a level that pass the divergence test or have one of the given children."""
+    sums = level.phrases.groupBy("context").agg(
+        F.sum(F.col("chance") * F.log(F.col("chance") / F.col("parent_chance"))).alias("gain"),
+        F.sum("parent_chance").alias("listed"),
+        F.count("*").alias("n_listed"),
+    )
+    parents = children.selectExpr("parent AS context", "true AS has_child").distinct()
+    divergence = F.col("gain") + F.col("backoff") * (1 - F.col("listed")) * F.log("backoff")
+    diverges = (divergence >= growth.least_divergence) & (divergence * F.col("total") >= F.col("n_listed"))
+    tested = level.states.join(sums, "context").join(parents, "context", "left")
+    return stored(tested.where(diverges | F.col("has_child")).select(children.columns))
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Learn from the ``text`` of every row. A model of no rows gives every text the probability 1."""
     texts = docs.select(whole_text().alias("text"))
-    states, n_tokens = _candidates(texts, growth)
-    known = pd.Index(states["context"])
-    counts = texts.mapInArrow(partial(_follower_counts, known), "state long, word long, count long")
-    counts = counts.groupBy("state", "word").agg(F.sum("count").alias("count"))
-    # The discount leaves nothing of a follower that was seen once.
-    counts = stored(counts.where((F.col("state") == _ROOT) | (F.col("count") > 1)))
-
-    is_total = F.col("word").isNull()
-    total, kept = F.sum(F.when(is_total, F.col("count"))), F.sum(F.when(~is_total, F.col("count") - 1))
-    states = _by_state(counts, states, total=total, kept=kept, n_words=F.count("word"))
-    states["backoff"] = (1 - states["kept"] / states["total"]).where(states["depth"] > 0, 1.0)
-    states = states[(states["total"] >= max(growth.support * n_tokens, growth.least_count, 1)) | (states["depth"] == 0)]
-    n_words = int(states.at[_ROOT, "n_words"])
-
-    followers = counts.where(~is_total)
-    words = followers.where(F.col("state") == _ROOT)
-    root = words.withColumn("chance", (F.col("count") + 1) / (n_tokens + n_words + 1))
-    weights = words.selectExpr("word AS key", "count", "true AS is_word", "log10(count + 1) AS weight")
-    if len(states) > 1:
-        chances = reduce(DataFrame.union, _smoothed(followers, root, states))
-        states = _retained(chances, states, growth)
-        retained = docs.sparkSession.createDataFrame(pa.table({"state": states.index.to_numpy()}))
-        lift = "log10(chance / (backoff * parent_chance))"
-        weights = weights.union(
-            chances.join(F.broadcast(retained), "state").selectExpr("word ^ context", "count", "false", lift)
-        )
-    return SuffixTree(states.set_index("context")[["parent", "depth", "backoff"]], weights, n_tokens, n_words)
-
-
-def _score_parts(states: pd.DataFrame, common: dict[str, np.ndarray], batches: _Batches) -> _Batches:
-    """Per text one row of what the task can sum itself, and a row for each key that only the tables know."""
-    keys, weights = pd.Index(common["key"]), np.append(common["weight"], 0.0)
-    backoffs = np.log10(states["backoff"].to_numpy())
-    for batch in small_batches(batches):
-        tokens, lengths = _tokens(batch["text"])
-        owners, scores, hits, rare = np.repeat(np.arange(len(lengths)), lengths), [], [], []
-        for places, numbers in _walk(tokens, states.index):
-            own = tokens[places].view(np.int64) ^ states.index.values[numbers]
-            rows = keys.get_indexer(own)
-            scores.append(np.bincount(owners[places], weights[rows] + backoffs[numbers], len(lengths)))
-            hits.append(np.bincount(owners[places[rows >= 0]], minlength=len(lengths)))
-            rare.append((owners[places[rows < 0]], own[rows < 0]))
-        local = pa.StructArray.from_arrays([lengths, hits[0], scores[0], sum(scores)], ["n", "known", "base", "score"])
-        # These rows need no partner in the join, so their key only has to spread them.
-        yield pa.record_batch({"doc_id": batch["doc_id"], "key": batch["doc_id"], "local": local})
-        holders, rare_keys = map(np.concatenate, zip(*rare))
-        unknown = pa.nulls(len(holders), local.type)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(holders), "key": rare_keys, "local": unknown})
+    words = texts.mapInArrow(_word_counts, "key long, count long")
+    words = stored(words.groupBy("key").agg(F.sum("count").alias("count")))
+    n_tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+
+    levels, n_buckets = [], max(shuffle_partitions(docs.sparkSession), n_tokens // _TOKENS_PER_BUCKET)
+    phrases = words.withColumns({"suffix": F.lit(_ROOT), "chance": (F.col("count") + 1) / (n_tokens + n_words + 1)})
+    for depth in range(1, growth.depth + 1):
+        levels.append(_deeper(texts, n_buckets, phrases, depth, growth))
+        phrases = levels[-1].phrases
+
+    root = docs.sparkSession.sql(f"SELECT {_ROOT}L AS context, {_ROOT}L AS parent, 0 AS depth, 1D AS backoff")
+    states, retained = root, root.limit(0)
+    terms = [words.selectExpr("key", "count", "log10(count + 1) AS weight", "log10(count + 1) AS base")]
+    for level in reversed(levels):
+        retained = _retained(level, retained, growth)
+        states, followers = states.union(retained), level.phrases.join(retained, "context")
+        terms.append(followers.selectExpr("key", "count", "log10(chance / (backoff * parent_chance))", "null"))
+        # A context precedes a token wherever it stands, so its backoff can be charged to its own phrase.
+        contexts = level.states.join(retained, "context", "left_semi")
+        terms.append(contexts.selectExpr("context", "total", "log10(backoff)", "null"))
+    totals = F.max("count").alias("count"), F.sum("weight").alias("weight"), F.max("base").alias("base")
+    weights = stored(reduce(DataFrame.union, terms).groupBy("key").agg(*totals))
+    return SuffixTree(states, weights, growth.depth, n_tokens, n_words)
+
+
+def _weight_entries(weights: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Each row's key, and the bits of its base, which is 0 unless it is a word, and of its weight."""
+    return np.stack([np.asarray(weights[name].fill_null(0)).view(np.int64) for name in ("key", "base", "weight")])
+
+
+def _dealt_weights(n_buckets: int, batches: _Batches) -> _Batches:
+    return (packed(entries, entries[0] % n_buckets) for entries in gathered(map(_weight_entries, batches)))
+
+
+def _sums(ids: pa.Array, lengths: np.ndarray, owners: np.ndarray, terms: np.ndarray) -> pa.RecordBatch:
+    """For each id, the sums of the bases and weights that it owns."""
+    bases, weights = terms.view(np.float64)
+    known = np.bincount(owners[bases > 0], minlength=len(ids))
+    scores = [np.bincount(owners, values, len(ids)).astype(float) for values in (bases, weights)]
+    return pa.record_batch([ids, lengths, known, *scores], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+
+def _score_parts(depth: int, common: np.ndarray, listed: np.ndarray, n_buckets: int, batches: _Batches) -> _Batches:
+    """Per text one row of what the task can sum itself, and packed by bucket the keys that only the table may know."""
+    local_keys, sums = pd.Index(common[0]), []
+
+    def rare_keys(batch: pa.RecordBatch) -> np.ndarray:
+        ids, (tokens, lengths) = batch["doc_id"], _tokens(batch["text"])
+        keys, grows = map(np.concatenate, zip(*_walk(tokens, depth)))
+        places = passing(listed, keys)
+        places = places[np.append(np.ones(len(tokens), bool), grows)[places]]
+        keys, owners = keys[places], np.tile(np.repeat(np.arange(len(ids)), lengths), depth + 1)[places]
+        rows = local_keys.get_indexer(keys)
+        local, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+        sums.append(_sums(ids, lengths, owners[local], common[1:].take(rows[local], axis=1)).to_struct_array())
+        holders = np.stack([ids.fill_null(0), ids.is_null()])
+        return np.vstack([keys[rare], holders.take(owners[rare], axis=1)])
+
+    for entries in gathered(map(rare_keys, small_batches(batches))):
+        asked, local = packed(entries, entries[0] % n_buckets), pa.concat_arrays(sums)
+        sums.clear()
+        yield asked.append_column("local", pa.nulls(len(asked), local.type))
+        # These rows need no partner, so their bucket only has to spread them.
+        buckets = np.arange(len(local), dtype=np.int32) % n_buckets
+        yield pa.record_batch({"bucket": buckets, "packed": pa.nulls(len(local), pa.binary()), "local": local})
+
+
+def _looked_up(batches: _Batches) -> _Batches:
+    """What one bucket adds to each document. Its weights come first, so the keys of any number of texts stream by."""
+    pieces, keys = [np.empty((3, 0), np.int64)], None
+    for batch in batches:
+        pieces += unpacked(batch["packed"][: batch["is_asked"].false_count], 3)
+        asked = batch[batch["is_asked"].false_count :]
+        if keys is None and len(asked):
+            weights = np.hstack(pieces)
+            keys = pd.Index(weights[0])
+        yield pa.RecordBatch.from_struct_array(asked["local"].drop_null())
+        for entries in gathered(unpacked(asked["packed"].drop_null(), 3)):
+            rows = keys.get_indexer(entries[0])
+            holders, terms = entries[1:].compress(rows >= 0, axis=1), weights[1:].take(rows[rows >= 0], axis=1)
+            opens = np.diff(holders, prepend=-1).any(axis=0)
+            ids, is_null = holders.compress(opens, axis=1)
+            yield _sums(pa.array(ids, mask=is_null > 0), np.zeros_like(ids), opens.cumsum() - 1, terms)
 
 
 def score_texts(docs: DataFrame, model: SuffixTree, local_keys: int = LOCAL_KEYS) -> DataFrame:
@@ -221,17 +260,17 @@ def score_texts(docs: DataFrame, model: SuffixTree, local_keys: int = LOCAL_KEYS
     ``base_score`` is by the root alone and ``score`` by the whole tree. Rows that share an id, null included, add
     up as parts of one document. ``local_keys`` bounds what is sent to every task and changes no result.
     """
-    common = most_frequent(model.weights.drop("is_word"), local_keys).toArrow()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(2 * cores, model.weights.count() // _KEYS_PER_BUCKET)
+    common = _weight_entries(most_frequent(model.weights, local_keys).toArrow())
+    listed = bloom_filter(model.weights.select("key"), _FILTER_BITS_PER_KEY)
     parts = id_and_text(docs).mapInArrow(
-        partial(_score_parts, model.states, {name: common[name].to_numpy() for name in common.column_names}),
-        "doc_id long, key long, local struct<n long, known long, base double, score double>",
-    )
-    joined = parts.join(model.weights.drop("count"), "key", "left")
-    sums = joined.groupBy("doc_id").agg(
-        F.sum("local.n").alias("n_tokens"),
-        F.sum(F.coalesce("local.known", F.col("is_word").cast("long"))).alias("n_known"),
-        F.sum(F.coalesce("local.base", F.when(F.col("is_word"), F.col("weight")))).alias("base_score"),
-        F.sum(F.coalesce("local.score", "weight")).alias("score"),
+        partial(_score_parts, model.depth, common, listed, n_buckets), f"{PACKED}, local struct<{_SUMS}>"
     )
+    weights = model.weights.mapInArrow(partial(_dealt_weights, n_buckets), PACKED)
+    met = parts.selectExpr("*", "true AS is_asked").union(weights.selectExpr("*", "null", "false"))
+    found = met.repartitionById(n_buckets, "bucket").sortWithinPartitions("is_asked").mapInArrow(_looked_up, _SUMS)
+    # A task that takes several buckets adds up a document's parts before they are shuffled again.
+    sums = found.coalesce(2 * cores).groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in found.columns[1:]))
     divisor = F.col("n_tokens") * math.log10(model.n_tokens + model.n_words + 1)
     return sums.withColumns({name: F.col(name) - divisor for name in ("base_score", "score")})
