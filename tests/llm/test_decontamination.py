@@ -46,6 +46,22 @@ def test_items_are_found_in_all_their_guises(spark):
     assert (found[4]["matched_words"], found[4]["item_words"]) == (20, 200)
 
 
+def test_a_question_full_of_slots_is_found_but_slots_alone_match_nothing(spark):
+    items = [
+        (1, "Tom runs 5 miles in 40 minutes. Anna runs 3 miles in 30 minutes. Who is faster?"),
+        (2, "Tom: 5 miles, 40 minutes. Anna: 3 miles, 30 minutes. Kim: 2 miles, 10 minutes. Who is fastest?"),
+    ]
+    texts = {
+        1: around("Lee runs 8 km in 2 hours. Mary Jane runs 12 km in 3 hours. Who is faster?"),
+        2: around("Lee runs 8 km in 2 hours. Lee runs 12 km in 3 hours. Who is faster?"),
+        3: around("Flour: 7 kg, 9 euros. Sugar: 4 kg, 6 euros. Salt: 1 kg, 2 euros."),
+    }
+    docs = documents(spark, texts.items())
+    found = benchmark_matches(docs, benchmark(spark, items)).collect()
+    assert [(row.doc_id, row.item_id, row.matched_words, row.reparameterised) for row in found] == [(1, 1, 17, True)]
+    assert set(by_id(drop_contaminated(docs, benchmark(spark, items)))) == {2, 3}
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (None, QUESTION), (4, "clean"), (4, "clean")]
     docs = documents(spark, rows, ["item_id", "contaminated", "window"])

@@ -3,7 +3,8 @@
 Texts are read in two views: as lower-cased words, and as a template in which numbers, names and units are typed
 slots. Windows of both views are hashed and joined with the benchmark's. The windows that meet an item at one shift
 form an alignment, which counts only if its slots are consistent: a value that the item repeats is replaced by one
-value throughout, and different names stay different. Punctuation and spacing never matter.
+value throughout, and different names stay different. Slots alone would fit any table of figures, so an alignment as a
+whole must also hold half a window of literal words. Punctuation and spacing never matter.
 
 Null and empty texts match nothing, nor do items of fewer than ``shortest_item`` words, which any text may hold by
 chance. Rows that share a ``doc_id``, null included, are judged together, as are items that share an ``item_id``.
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.bloom import bloom_filter, passing
 from tickerloom.llm.steps import id_and_text, stored, whole_text
 from tickerloom.llm.words import (
     DIGIT,
@@ -53,7 +55,6 @@ _LISTED_HASHES = np.concatenate([prose_hashes(words) for words in _LISTED.values
 _LISTED_TYPES = np.repeat(list(_LISTED), [len(words.split()) for words in _LISTED.values()])
 
 _FILTER_BITS_PER_WINDOW = 1024
-_MOST_FILTER_BITS = 1 << 28
 _WINDOWS = "window long, place long, first_word long, last_word long, start long, end long, slots array<long>"
 
 
@@ -101,7 +102,7 @@ def _template_view(words: Prose) -> _View:
 
 
 def _window_rows(ids: pa.Array, words: Prose, view: _View, at: np.ndarray, hashes: np.ndarray, width: int):
-    """The windows from the given tokens on that lie within one text and are at least half literal."""
+    """The windows from the given tokens on that lie within one text."""
     slots = view.values[at[:, None] + np.arange(width)]
     firsts, lasts = view.firsts[at], view.lasts[at + width - 1]
     owners = words.owners[firsts]
@@ -115,7 +116,7 @@ def _window_rows(ids: pa.Array, words: Prose, view: _View, at: np.ndarray, hashe
         "end": words.ends[lasts] - words.origins[owners],
         "slots": matrix_rows(slots.view(np.int64)),
     }
-    return pa.record_batch(rows).filter((owners == words.owners[lasts]) & (2 * (slots != 0).sum(axis=1) <= width))
+    return pa.record_batch(rows).filter(owners == words.owners[lasts])
 
 
 def _item_windows(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,22 +140,10 @@ def _document_windows(
         for view in _literal_view(words), _template_view(words):
             for width in widths:
                 hashes = window_hashes(view.tokens, width)
-                cells = marked[(hashes >> 12).view(np.int64) & len(marked) - 1]
-                at = np.flatnonzero(cells >> (hashes & 63) & cells >> (hashes >> 6 & 63) & 1)
+                at = passing(marked, hashes)
                 yield _window_rows(batch["doc_id"], words, view, at, hashes[at], width)
 
 
-def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
-    """Two bits for each benchmark window, in at most 32 MB. A fuller filter only sends more windows to the join."""
-    n_cells = min(1 << (count * _FILTER_BITS_PER_WINDOW // 64).bit_length(), _MOST_FILTER_BITS // 64)
-    bits = F.expr("shiftleft(1L, int(window & 63)) | shiftleft(1L, int(shiftright(window, 6) & 63))")
-    cell = F.shiftrightunsigned("window", 12) % n_cells
-    filled = windows.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")).toArrow()
-    marked = np.zeros(n_cells, np.int64)
-    marked[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return marked.view(np.uint64)
-
-
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
@@ -173,22 +162,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text")).distinct()
     known = stored(items.mapInArrow(partial(_item_windows, matching), f"id long, {_WINDOWS}, is_template boolean"))
-    count, widths = known.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
-    seen = id_and_text(docs).mapInArrow(
-        partial(_document_windows, widths, _bloom_filter(known, count)), f"id long, {_WINDOWS}"
-    )
+    widths = known.agg(F.collect_set(F.size("slots"))).first()[0]
+    marked = bloom_filter(known.select("window"), _FILTER_BITS_PER_WINDOW)
+    seen = id_and_text(docs).mapInArrow(partial(_document_windows, widths, marked), f"id long, {_WINDOWS}")
 
     of_items = known.withColumnsRenamed({"id": "item_id", "place": "item_place", "slots": "item_slots"})
     met = seen.drop("first_word", "last_word").join(of_items.drop("start", "end"), "window")
     bindings = F.filter(F.arrays_zip("item_slots", "slots"), lambda binding: binding.item_slots != 0)
+    literals = F.array_compact(F.transform("item_slots", lambda slot, at: F.when(slot == 0, F.col("item_place") + at)))
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     alignments = met.groupBy(F.col("id").alias("doc_id"), "item_id", "is_template", shift).agg(
         _union(bindings).alias("bindings"),
         _union(F.sequence("first_word", "last_word")).alias("words"),
+        (2 * F.size(_union(literals)) >= F.max(F.size("slots"))).alias("is_worded"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
     )
-    consistent = alignments.where(_is_consistent(F.col("bindings")))
+    consistent = alignments.where(F.col("is_worded") & _is_consistent(F.col("bindings")))
     found = consistent.groupBy("doc_id", "item_id").agg(
         F.size(_union(F.col("words"))).alias("matched_words"),
         F.min("start").alias("start"),
