@@ -105,3 +105,23 @@ def test_the_query_cuts_every_document_that_repeats_a_passage_and_no_fresh_one(s
         assert seen.isdisjoint(long) or row["removed"]
         assert not row["removed"] or len(set(short) - seen) < len(short)
         seen.update(long, short)
+
+
+def test_short_repeats_are_listed_and_stay(spark):
+    line = prose(1, 20)
+    texts = {1: f"Read more\n{line}\nOk.", 2: f"READ MORE!\n{line}\nown\nok", 3: "ok", 4: None}
+    found = by_id(remove_repeats(documents(spark, texts.items(), ["short"]), Units(report_short=True)))
+    assert [found[key]["text"] for key in texts] == [texts[1], "READ MORE!\nown\nok", "ok", None]
+    listed = [[texts[key][span["start"] : span["end"]] for span in found[key]["short_repeats"]] for key in texts]
+    assert listed == [[], ["READ MORE!\n", "ok"], ["ok"], []]
+
+
+def test_the_query_lists_every_later_occurrence_of_a_short_line(spark, corpus):
+    found, seen = by_id(queries.deduplicated_texts(spark, corpus.folder)), set()
+    for doc in sorted(corpus.rows("documents"), key=lambda doc: doc["doc_id"]):
+        others = []
+        for line in re.findall(r"[^\n]*\n?", doc["text"]):
+            others += [line] * (not 0 < len(normal(line)) < 20 or normal(line) not in seen)
+            seen.add(normal(line))
+        assert without(doc["text"], found[doc["doc_id"]]["short_repeats"]) == "".join(others)
+    assert any(row["short_repeats"] for row in found.values())

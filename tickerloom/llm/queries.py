@@ -9,7 +9,7 @@ from tickerloom.llm import bpe
 from tickerloom.llm.decontamination import contamination
 from tickerloom.llm.jaccard import jaccard_components
 from tickerloom.llm.quality import fit_quality, score_quality
-from tickerloom.llm.repeats import remove_repeats
+from tickerloom.llm.repeats import Units, remove_repeats
 from tickerloom.llm.secret_scan import BASE_RULES, find_secrets
 from tickerloom.llm.suffix_tree import fit_suffix_tree, score_texts
 from tickerloom.llm.top_k import quantised, top_inner_products
@@ -107,10 +107,13 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the long lines and passages that came earlier in the corpus, and where they stood."""
+    """Every document without the long lines and passages that came earlier in the corpus, and where they stood.
+
+    Short lines also repeat by chance, so their repeats are listed in ``short_repeats`` instead of being cut.
+    """
     removed_chars = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
-    cleaned = remove_repeats(_documents(spark, sf_dir))
-    return cleaned.select("doc_id", removed_chars.alias("removed_chars"), "removed", "text")
+    cleaned = remove_repeats(_documents(spark, sf_dir), Units(report_short=True))
+    return cleaned.select("doc_id", removed_chars.alias("removed_chars"), "removed", "text", "short_repeats")
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tickerloom.operators.skew import narrowed_to
 # The two halves of a digest. Units can have words to cut in common only if they agree in the first.
 _DIGEST = ["anchor", "digest"]
 _DOCUMENT = ["doc_id", "version"]
-_OCCURRENCES = "rank double, doc_id long, version int, start long, end long, anchor long, digest long"
+_OCCURRENCES = "rank double, doc_id long, version int, start long, end long, anchor long, digest long, is_short boolean"
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -44,18 +44,20 @@ class Units(NamedTuple):
     """Shorter lines or paragraphs repeat by chance and stay. Lower it to strip menus and footers too."""
     passage_words: int | None = 50
     """The length from which a repeated passage is cut, whole, wherever it stands. None: whole units only."""
+    report_short: bool = False
+    """Whether the shorter units are compared too, so that their repeats are listed although they are not cut."""
 
 
 def _whole_units(words: Prose, units: Units) -> tuple[np.ndarray, ...]:
-    """The first word, the word after the last, and the start and end, with its line break, of each long unit."""
+    """The first word, the word after the last, and the start and end, with its line break, of each unit to compare."""
     ends = np.flatnonzero(words.letters == ord("\n")) + 1
     if units.paragraphs:
         is_blank = np.diff(offsets_of(words.kinds > NEWLINE)[ends], prepend=0) == 0
         ends = np.union1d(ends[is_blank], words.origins[1:])
     starts = np.append(0, ends[:-1])
     firsts, stops = np.searchsorted(words.starts, starts), np.searchsorted(words.starts, ends)
-    is_long = stops - firsts >= max(units.least_words, 1)
-    return firsts[is_long], stops[is_long], starts[is_long], ends[is_long]
+    takes_part = stops - firsts >= (1 if units.report_short else max(units.least_words, 1))
+    return firsts[takes_part], stops[takes_part], starts[takes_part], ends[takes_part]
 
 
 def _window_firsts(words: Prose, width: int) -> np.ndarray:
@@ -81,7 +83,7 @@ def _winnowed_runs(words: Prose, passage_words: int) -> tuple[np.ndarray, tuple[
     return hashes[lowest[opens]].view(np.int64), extents
 
 
-def _digested(batch: pa.RecordBatch, words: Prose, extents: tuple[np.ndarray, ...]) -> dict:
+def _digested(batch: pa.RecordBatch, words: Prose, extents: tuple[np.ndarray, ...], least_words: int = 0) -> dict:
     """The columns of the occurrences with the given extents. Each text begins at ``offset`` in its document."""
     firsts, stops, starts, ends = extents
     normal, owners = memoryview(words.hashes), words.owners[firsts]
@@ -89,13 +91,14 @@ def _digested(batch: pa.RecordBatch, words: Prose, extents: tuple[np.ndarray, ..
     shifts, closing = batch["offset"].to_numpy()[owners] - words.origins[owners], words.origins[owners + 1] - 1
     columns = {name: batch[name].take(owners) for name in ("rank", *_DOCUMENT)}
     columns |= {"start": starts + shifts, "end": np.minimum(ends, closing) + shifts}
-    return columns | dict(zip(_DIGEST, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T))
+    columns |= dict(zip(_DIGEST, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T))
+    return columns | {"is_short": stops - firsts < least_words}
 
 
 def _unit_occurrences(units: Units, batches: _Batches) -> _Batches:
     for batch in small_batches(batches):
         words = Prose(batch["text"])
-        yield pa.record_batch(_digested(batch, words, _whole_units(words, units)))
+        yield pa.record_batch(_digested(batch, words, _whole_units(words, units), units.least_words))
         if units.passage_words:
             anchors, extents = _winnowed_runs(words, units.passage_words)
             yield pa.record_batch(_digested(batch, words, extents) | {"anchor": anchors})
@@ -131,11 +134,11 @@ def _compared(found: DataFrame) -> DataFrame:
     found = stored(_sharing_an_anchor(found))
     earliest = found.groupBy(_DIGEST).agg(F.min(F.struct("rank", *_DOCUMENT, "start", "end")).alias("kept"))
     is_repeat = F.expr("doc_id != kept.doc_id OR version != kept.version OR start >= kept.end").alias("is_repeat")
-    return found.join(stored(earliest), _DIGEST).select(*_DOCUMENT, "start", "end", "anchor", is_repeat)
+    return found.join(stored(earliest), _DIGEST).select(*_DOCUMENT, "start", "end", "anchor", "is_short", is_repeat)
 
 
 def _repeats(texts: DataFrame, units: Units) -> DataFrame:
-    """Every occurrence to cut: first the equal units and runs, then the equal windows of unequal runs."""
+    """Every later occurrence: first the equal units and runs, then the equal windows of unequal runs."""
     found = texts.withColumn("offset", F.lit(0)).mapInArrow(partial(_unit_occurrences, units), _OCCURRENCES)
     if not units.passage_words:
         return _compared(found).where("is_repeat")
@@ -148,20 +151,26 @@ def _repeats(texts: DataFrame, units: Units) -> DataFrame:
 
 
 def _spans_to_remove(docs: DataFrame, units: Units, rank: Column) -> DataFrame:
-    """For each document with repeats, their ordered and merged ``spans``."""
+    """For each document with repeats, their ordered and merged ``spans``, and apart from them the ``short`` ones."""
     texts = _keyed(docs, rank.alias("rank"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
     later = _repeats(texts, units)
-    in_order = Window.partitionBy(_DOCUMENT).orderBy("start", "end")
+    in_order = Window.partitionBy(*_DOCUMENT, "is_short").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = later.withColumn("run", F.count_if(F.col("start") > reached).over(in_order)).groupBy(*_DOCUMENT, "run")
-    spans = runs.agg(F.struct(F.min("start"), F.max("end")).cast("struct<start int, end int>").alias("span"))
-    return spans.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    runs = later.withColumn("run", F.count_if(F.col("start") > reached).over(in_order))
+    span = F.struct(F.min("start"), F.max("end")).cast("struct<start int, end int>")
+    spans = runs.groupBy(*_DOCUMENT, "is_short", "run").agg(span.alias("span"))
+    return spans.groupBy(_DOCUMENT).agg(
+        F.sort_array(F.collect_list(F.when(~F.col("is_short"), F.col("span")))).alias("spans"),
+        F.sort_array(F.collect_list(F.when(F.col("is_short"), F.col("span")))).alias("short"),
+    )
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
     """The rows with repeats cut from ``text``, and the ``removed`` spans of the original, in code points.
 
     ``rank`` is a number or time; the lowest keeps a unit and null comes last. Ties go to the lowest ``doc_id``.
+    With ``report_short``, ``short_repeats`` has the spans of the original where units under ``least_words`` repeat.
+    Those stay in ``text``, except where they are part of a removed passage.
     """
 
     @F.arrow_udf("string")
@@ -176,6 +185,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     spans = stored(_spans_to_remove(docs, units, rank))
     rows = _keyed(docs, F.struct("*").alias("row")).join(spans, _DOCUMENT, "left")
-    shortened = without(F.when(F.col("spans").isNotNull(), whole_text("row.text")), "spans")
+    shortened = without(F.when(F.size("spans") > 0, whole_text("row.text")), "spans")
     row = F.col("row").withField("text", F.coalesce(shortened, "row.text"))
-    return rows.select(row.withField("removed", F.coalesce("spans", F.array())).alias("row")).select("row.*")
+    row = row.withField("removed", F.coalesce("spans", F.array()))
+    if units.report_short:
+        row = row.withField("short_repeats", F.coalesce("short", F.array()))
+    return rows.select(row.alias("row")).select("row.*")
