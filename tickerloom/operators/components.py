@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.skew import salted_join
-from tickerloom.session import checkpointed
+from tickerloom.session import checkpointed, shuffle_partitions
 
 # An edge always points from a node to a lower one.
 _EDGES = "node bigint, lower bigint"
@@ -38,9 +38,14 @@ def _with_lowest(pairs: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge from its lower end on to that end's lowest neighbour."""
+    """Move each edge from its lower end on to that end's lowest neighbour.
+
+    Stars are the goal, so hubs are the rule here. A hub is looked up once per salt, and its edges stay spread out.
+    """
     lowest = edges.groupBy("node").agg(F.min("lower").alias("lowest")).withColumnRenamed("node", "lower")
-    moved = salted_join(edges, lowest, ["lower"], "left")
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("node"), shuffle_partitions(edges.sparkSession)))
+    moves = salted.select("lower", "salt").distinct().join(lowest, "lower")
+    moved = salted.join(moves, ["lower", "salt"], "left")
     return moved.select("node", F.coalesce("lowest", "lower").alias("lower")).distinct()
 
 
