@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Every job also runs in a session built elsewhere."""
@@ -73,9 +76,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def saved(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[str]:
+    """A new folder for the tables that a block has ``saved``. It is removed at the end, so commit results first."""
+    folder = work_folder(spark, "scratch")
+    outer = _scratch_folder.set(folder)
+    try:
+        yield folder
+    finally:
+        _scratch_folder.reset(outer)
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def lasting_folder(spark: SparkSession) -> str:
+    """Where ``saved`` writes now. Pass it on for the results that must outlive an inner ``scratch`` block."""
+    return _scratch_folder.get() or shared_folder(spark).rstrip("/")
+
+
+def saved(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``checkpointed`` but as Parquet, so that Spark knows the size and readers can skip wide columns."""
-    location = work_folder(rows.sparkSession, "saved")
+    location = f"{folder or lasting_folder(rows.sparkSession)}/saved-{uuid.uuid4().hex}"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
