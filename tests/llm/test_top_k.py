@@ -50,16 +50,28 @@ def test_many_blocks_ties_and_a_vector_that_a_third_of_the_rows_share(spark, blo
 
 def test_odd_vectors(spark):
     usable = {1: [2**31 + 1, 1], 2: [2**31 + 1, 2], 3: [2**31 + 1, 3], 4: [-5], 5: []}
-    odd = [(6, None), (7, [1, None]), (None, [1, 1]), (8, [2**40, 0]), (4, [-5]), (4, [-6])]
+    odd = [(6, None), (7, [1, None]), (None, [1, 1]), (4, [-5]), (4, [-6])]
     table = spark.createDataFrame([*usable.items(), *odd], VECTORS).withColumn("score", F.lit("extra"))
     assert sorted(map(tuple, top_inner_products(table, table, 5).collect())) == brute_force(usable, usable, 5)
     assert top_inner_products(table, table.limit(0), 5).isEmpty()
     assert top_inner_products(table.limit(0), table, 5).isEmpty()
 
 
+def test_large_vectors_take_part_and_only_a_winning_score_beyond_a_long_is_an_error(spark):
+    asked = {0: [256, 0], 9: [2**40, 2**40]}
+    data = {1: [256 * 20_000_000, -256 * 20_000_000], 2: [3, 0], 3: [2**50, 1 - 2**50], 4: [-(2**63), 0], 5: [1, 1]}
+    tables = [spark.createDataFrame(rows.items(), VECTORS) for rows in (asked, data)]
+    assert sorted(map(tuple, top_inner_products(*tables, 4).collect())) == brute_force(asked, data, 4)
+    with pytest.raises(Exception, match="score of 4 for . does not fit a long"):
+        top_inner_products(*tables, 5).collect()
+
+
 def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
-    table = spark.createDataFrame([([0.5, -0.001, float("nan"), float("-inf"), None],)], "x array<float>")
-    assert table.select(quantised(F.col("x"), 256)).first()[0] == [128, -1, None, None, None]
+    rows = [([0.5, -0.001, 2e7],), *(([1e30, x],) for x in (float("nan"), float("-inf"), None))]
+    table = spark.createDataFrame(rows, "x array<float>")
+    assert [row[0] for row in table.select(quantised(F.col("x"), 256)).collect()] == [[128, -1, 512e7], *[None] * 3]
+    with pytest.raises(Exception, match="does not fit a long"):
+        table.select(quantised(F.slice("x", 1, 1), 256)).collect()
 
 
 def test_the_query_equals_its_sql(spark, corpus):

@@ -12,6 +12,8 @@ import numpy as np
 from tickerloom.llm.words import ranges
 
 NO_FLOOR = np.iinfo(np.int64).min
+# The scores that stand for all lower and all higher ones.
+BEYOND_A_LONG = (NO_FLOOR, np.iinfo(np.int64).max)
 
 _LEAF_POINTS = 64
 _SHRINK = 1.3
@@ -84,7 +86,7 @@ class CoverTree(NamedTuple):
 
     def to_bytes(self) -> bytes:
         """The arrays in one value, with the points in the narrowest type that holds them."""
-        narrow = self.points.astype(np.min_scalar_type(-1 - np.abs(self.points).max(initial=0)))
+        narrow = self.points.astype(np.min_scalar_type(np.minimum(self.points, ~self.points).min(initial=-1)))
         np.savez(packed := io.BytesIO(), **self._replace(points=narrow)._asdict())
         return packed.getvalue()
 
@@ -107,7 +109,8 @@ class Search:
         self._queries, self._data, self._k, self._floors = queries, data, k, floors.copy()
         longest = [lengths(tree.points.astype(float)).max() for tree in (queries, data)]
         # Floating point is much faster, and exact while every partial sum stays below 2^53.
-        self._kind = np.float64 if longest[0] * longest[1] < 2**52 else np.int64
+        highest = longest[0] * longest[1]
+        self._kind = np.float64 if highest < 2**52 else np.int64 if highest < 2**62 else object
         self._hits = [np.empty((3, 0), np.int64)]
         self.scored_pairs = 0
 
@@ -144,10 +147,11 @@ class Search:
         waiting, best, count = np.argsort(-bounds.max(axis=0)), np.empty((3, 0), np.int64), 2
         while len(waiting):
             places = ranges(data.firsts[leaves[waiting[:count]]], data.sizes[leaves[waiting[:count]]])
-            scores = (points.astype(self._kind) @ data.points[places].astype(self._kind).T).astype(np.int64)
+            scores = points.astype(self._kind) @ data.points[places].astype(self._kind).T
+            scores = (scores.clip(*BEYOND_A_LONG) if self._kind is object else scores).astype(np.int64)
             query, place = np.nonzero((scores >= floors[:, None]) & (ids[:, None] != data.ids[places]))
             best = np.hstack([best, [query, data.ids[places[place]], scores[query, place]]])
-            best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+            best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
             ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
             floors[best[0, ranks == self._k]] = best[2, ranks == self._k]
             waiting, best, count = waiting[count:], best[:, ranks <= self._k], 3 * count

@@ -6,9 +6,9 @@ It then meets only those other blocks whose covering ball could beat its worst f
 are descended together under the same rule, and at most k rows per query come out. Evenly spread vectors of many
 dimensions leave little to prune, and then cost what blocked matrix products cost.
 
-A row takes no part if its id or vector is null, a component is null, or the squared length does not fit a long.
-Shorter vectors are padded with zeros. Rows that share an id count once, with the greatest vector. Other columns take
-no part.
+A row takes no part if its id or vector is null, or a component is null. Scores are exact however large the components
+are, and a winning score that does not fit a long is an error. Shorter vectors are padded with zeros. Rows that share
+an id count once, with the greatest vector. An empty table on either side gives no rows. Other columns take no part.
 """
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.cover_tree import NO_FLOOR, CoverTree, Search, highest_scores, lengths
+from tickerloom.llm.cover_tree import BEYOND_A_LONG, NO_FLOOR, CoverTree, Search, highest_scores, lengths
 from tickerloom.llm.steps import stored
 from tickerloom.operators.rows import top
 from tickerloom.operators.similarity import as_matrix
@@ -31,15 +31,20 @@ _MEETING = ["query_block", "data_block"]
 
 
 def quantised(vector: Column, scale: int) -> Column:
-    """Each component times ``scale``, rounded down. One that is not finite becomes null."""
-    return F.transform(vector, lambda x: F.when(F.abs(x) < float("inf"), F.floor(scale * x.cast("double"))))
+    """Each component times ``scale``, rounded down, or null unless all are finite. One beyond a long is an error."""
+
+    def step(x: Column) -> Column:
+        scaled = scale * x.cast("double")
+        too_large = F.raise_error(F.format_string(f"The component %s times {scale} does not fit a long.", x))
+        return F.when((scaled >= -(2.0**63)) & (scaled < 2.0**63), F.floor(scaled)).otherwise(too_large)
+
+    return F.when(F.forall(vector, lambda x: F.abs(x) < float("inf")), F.transform(vector, step))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    fitting = rows.where(F.col("vec_id").isNotNull() & (square < 9.2e18))
-    return stored(fitting.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+    complete = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    return stored(complete.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 
 def _padded(vectors: pa.Array, width: int) -> np.ndarray:
@@ -149,4 +154,6 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_values
     promising = _promising_meetings(query_trees, data_trees, min(block_rows, _ROWS_AT_ONCE))
     meetings = stored(promising.join(first_meetings, _MEETING, "left_anti"))
     hits = first_hits.union(_hits(meetings, query_trees, data_trees, k))
-    return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")
+    too_large = F.raise_error(F.format_string("The score of %s for %s does not fit a long.", "vec_id", "query_id"))
+    score = F.when(F.col("score").isin(*BEYOND_A_LONG), too_large).otherwise(F.col("score")).alias("score")
+    return _ranked(hits, k).select("query_id", "rank", "vec_id", score)
