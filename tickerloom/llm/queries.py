@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm import bpe
+from tickerloom.llm.clustering import cluster_vectors
 from tickerloom.llm.decontamination import contamination
+from tickerloom.llm.filter_audit import audit_text_filters
 from tickerloom.llm.jaccard import jaccard_components
 from tickerloom.llm.quality import fit_quality, score_quality
 from tickerloom.llm.repeats import Units, remove_repeats
 from tickerloom.llm.secret_scan import BASE_RULES, find_secrets
+from tickerloom.llm.simhash import simhash_components
 from tickerloom.llm.suffix_tree import fit_suffix_tree, score_texts
 from tickerloom.llm.top_k import quantised, top_inner_products
 from tickerloom.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
@@ -128,3 +131,21 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = score_toxicity(docs, fit_toxicity(docs, table(spark, sf_dir, "labels").where(~held_out)))
     predicted = (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per source, what each of five text filters removes at each step of each of their 120 orders."""
+    return audit_text_filters(_documents(spark, sf_dir), table(spark, sf_dir, "labels"))
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that are linked by fingerprints of three-word shingles at most two bits apart."""
+    grouped = simhash_components(_documents(spark, sf_dir), words=3, radius=2)
+    return grouped.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Divide the embeddings of 64 components, in steps of 1/1024, into eight clusters by ten passes of k-means."""
+    embeddings = table(spark, sf_dir, "embeddings").where(F.size("embedding") == 64)
+    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 1024).alias("vector"))
+    return cluster_vectors(vectors, k=8, dimensions=64, passes=10, seed=3)

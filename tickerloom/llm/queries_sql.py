@@ -36,3 +36,40 @@ WITH vectors AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 5
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality = 1 AS good, toxic = 1 AS is_toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * list_unique(words) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 2 * length(whole), 'C', ''),
+        if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')
+    ) AS fails
+    FROM worded LEFT JOIN labels USING (doc_id)
+), kinds AS (
+    SELECT part, good, is_toxic, fails, count(*) AS n FROM judged GROUP BY ALL
+), orders(filter_order) AS (
+    SELECT ''
+    UNION ALL SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), applied AS (
+    SELECT *, contains(fails, filter_order[step]) AS fails_here,
+        translate(fails, filter_order[:step - 1], '') <> fails AS is_gone
+    FROM kinds, orders, range(1, 6) steps(step) WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step::INT AS step,
+        sum(if(NOT is_gone AND NOT fails_here, n, 0))::BIGINT AS kept,
+        sum(if(NOT is_gone AND fails_here, n, 0))::BIGINT AS removed,
+        sum(if(is_gone AND fails_here, n, 0))::BIGINT AS redundant,
+        sum(if(fails = filter_order[step], n, 0))::BIGINT AS unique_fails,
+        sum(if(NOT is_gone AND fails_here AND good, n, 0))::BIGINT AS good_lost,
+        sum(if(NOT is_gone AND fails_here AND is_toxic, n, 0))::BIGINT AS toxic_lost
+    FROM applied GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counted
+"""

@@ -18,7 +18,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """The rows as a table in the shared folder. The shuffle files that led to it are freed at once.
 
     A join to a stored table starts with a shuffle of its own, which lets Spark split the partitions of hot keys.
@@ -28,7 +28,7 @@ def stored(rows: DataFrame) -> DataFrame:
     before = settings.get(_FREE_SHUFFLES, "false")
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return saved(rows)
+        return saved(rows, folder)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 
