@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,18 +27,34 @@ def without(text: str, spans: list[dict]) -> str:
     return text
 
 
+def judged_lines(texts: list[str], units: Units) -> list[list[tuple[str, str]]]:
+    """Each text's lines, each "new", "cut" or a repeat by "chance", as one pass in order finds them."""
+    lines, seen, judged = [re.findall(r"[^\n]*\n?", text) for text in texts], set(), []
+    holders = Counter(unit for own in lines for unit in set(map(normal, own)))
+    for own in lines:
+        worded, repeats = [(at, normal(line)) for at, line in enumerate(own) if normal(line)], {}
+        for number, (at, unit) in enumerate(worded):
+            repeats |= {number: (at, unit)} if unit in seen else {}
+            seen.add(unit)
+        verdicts = ["new"] * len(own)
+        for number, (at, unit) in repeats.items():
+            is_telling = len(unit) >= units.least_words or holders[unit] >= units.many_documents or len(worded) == 1
+            verdicts[at] = "cut" if is_telling or {number - 1, number + 1} & repeats.keys() else "chance"
+        judged.append(list(zip(own, verdicts)))
+    return judged
+
+
 def test_lines_are_removed_as_one_pass_in_id_order_removes_them(spark):
     chance = random.Random(1)
-    lines = ["", "Ok.", *(prose(seed, 4) for seed in range(150))]
+    lines = [*["", "Ok."] * 9, *(prose(seed, 2 + seed % 3) for seed in range(250))]
     styles = [str, str.upper, lambda line: f"😀 {line}!\r", lambda line: line.replace(" ", ",  ")]
-    texts = ["\n".join(chance.choice(styles)(line) for line in chance.choices(lines, k=6)) for _ in range(80)]
-    found, seen = by_id(remove_repeats(documents(spark, enumerate(texts)), Units(least_words=2))), set()
+    texts = ["\n".join(chance.choice(styles)(one) for one in chance.choices(lines, k=key % 9)) for key in range(99)]
+    units = Units(least_words=4)
+    found, judged = by_id(remove_repeats(documents(spark, enumerate(texts)), units)), judged_lines(texts, units)
     for key, text in enumerate(texts):
-        kept = []
-        for line in re.findall(r"[^\n]*\n?", text):
-            kept += [line] * (len(normal(line)) < 2 or normal(line) not in seen)
-            seen.add(normal(line))
-        assert found[key]["text"] == "".join(kept) == without(text, found[key]["removed"])
+        kept = "".join(line for line, verdict in judged[key] if verdict != "cut")
+        assert found[key]["text"] == kept == without(text, found[key]["removed"])
+    assert {verdict for own in judged for _, verdict in own} == {"new", "cut", "chance"}
 
 
 def test_a_passage_is_found_wherever_it_is_pasted(spark):
@@ -96,32 +113,26 @@ def test_odd_rows_have_defined_results(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
 
-def test_the_query_cuts_every_document_that_repeats_a_passage_and_no_fresh_one(spark, corpus):
-    found, seen = by_id(queries.deduplicated_texts(spark, corpus.folder)), set()
-    for doc in corpus.rows("documents"):
-        row, long, short = found[doc["doc_id"]], runs(doc["text"], 50), runs(doc["text"], 20)
+def test_the_query_cuts_every_repeated_passage_and_line_and_no_fresh_document(spark, corpus):
+    found, seen, docs = by_id(queries.deduplicated_texts(spark, corpus.folder)), set(), corpus.rows("documents")
+    for doc, lines in zip(docs, judged_lines([doc["text"] for doc in docs], Units())):
+        row, passages, end = found[doc["doc_id"]], runs(doc["text"], 50), 0
         assert row["text"] == without(doc["text"], row["removed"])
         assert row["removed_chars"] == len(doc["text"]) - len(row["text"])
-        assert seen.isdisjoint(long) or row["removed"]
-        assert not row["removed"] or len(set(short) - seen) < len(short)
-        seen.update(long, short)
+        assert seen.isdisjoint(passages) or row["removed"]
+        is_fresh = len(set(passages) - seen) == len(passages) and all(verdict != "cut" for _, verdict in lines)
+        assert not (is_fresh and row["removed"])
+        assert without(doc["text"], row["short_repeats"]) == "".join(line for line, one in lines if one != "chance")
+        for line, verdict in lines:
+            start, end = end, end + len(line)
+            assert verdict != "cut" or any(span["start"] <= start and end <= span["end"] for span in row["removed"])
+        seen.update(passages)
 
 
-def test_short_repeats_are_listed_and_stay(spark):
+def test_a_short_line_goes_on_evidence_and_is_listed_without(spark):
     line = prose(1, 20)
-    texts = {1: f"Read more\n{line}\nOk.", 2: f"READ MORE!\n{line}\nown\nok", 3: "ok", 4: None}
+    texts = {1: f"Read more\n{line}\nOk.", 2: f"READ MORE!\n{line}\nown\nok", 3: "ok", 4: None, 5: "Ok\n\nRead more"}
     found = by_id(remove_repeats(documents(spark, texts.items(), ["short"]), Units(report_short=True)))
-    assert [found[key]["text"] for key in texts] == [texts[1], "READ MORE!\nown\nok", "ok", None]
+    assert [found[key]["text"] for key in texts] == [texts[1], "own\nok", "", None, "\n"]
     listed = [[texts[key][span["start"] : span["end"]] for span in found[key]["short_repeats"]] for key in texts]
-    assert listed == [[], ["READ MORE!\n", "ok"], ["ok"], []]
-
-
-def test_the_query_lists_every_later_occurrence_of_a_short_line(spark, corpus):
-    found, seen = by_id(queries.deduplicated_texts(spark, corpus.folder)), set()
-    for doc in sorted(corpus.rows("documents"), key=lambda doc: doc["doc_id"]):
-        others = []
-        for line in re.findall(r"[^\n]*\n?", doc["text"]):
-            others += [line] * (not 0 < len(normal(line)) < 20 or normal(line) not in seen)
-            seen.add(normal(line))
-        assert without(doc["text"], found[doc["doc_id"]]["short_repeats"]) == "".join(others)
-    assert any(row["short_repeats"] for row in found.values())
+    assert listed == [[], ["ok"], [], [], []]

@@ -110,9 +110,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the long lines and passages that came earlier in the corpus, and where they stood.
+    """Every document without the lines and passages that came earlier in the corpus, and where they stood.
 
-    Short lines also repeat by chance, so their repeats are listed in ``short_repeats`` instead of being cut.
+    A lone short line that few documents share may repeat by chance. It stays, and is listed in ``short_repeats``.
     """
     removed_chars = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
     cleaned = remove_repeats(_documents(spark, sf_dir), Units(report_short=True))

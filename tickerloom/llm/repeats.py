@@ -1,7 +1,9 @@
 """Removing repeated lines, paragraphs and pasted passages, keeping the earliest occurrence of each.
 
 A unit is normalised to its lower-cased words, without punctuation and spacing, and hashed to 128 bits. Digests are
-grouped over the whole corpus, and every occurrence but the earliest by rank, id and offset is cut out.
+grouped over the whole corpus, and every occurrence but the earliest by rank, id and offset is cut out. A short unit
+such as "Thank you" also repeats by chance, so it goes only on further evidence: many documents hold it, the unit before
+or after it is a repeat too, or it is its document's whole text.
 
 A passage pasted into the middle of a line, or spread over short lines, shares no whole line with its source. So every
 window of ``passage_words`` words is a unit too, and is cut unless it is or overlaps its own earliest occurrence. A row
@@ -9,8 +11,8 @@ for each window would outweigh the corpus several times. Neighbouring windows th
 their anchor, the part of lowest hash (winnowing; Schleimer, Wilkerson and Aiken, 2003). Equal runs are settled whole.
 Only unequal runs with one anchor, which lie at the ends of a passage, are opened and compared window by window.
 
-A null text stays null. Rows without ``doc_id`` pass unchanged. Equal rows are one document and get equal results.
-An input column named like a result column is replaced.
+A null text stays null, and a text of any length is read whole. Rows without ``doc_id`` pass unchanged. Equal rows are
+one document and get equal results. An empty table stays empty. An input column named like a result column is replaced.
 """
 
 from collections.abc import Iterator
@@ -30,7 +32,9 @@ from tickerloom.operators.skew import narrowed_to
 # The two halves of a digest. Units can have words to cut in common only if they agree in the first.
 _DIGEST = ["anchor", "digest"]
 _DOCUMENT = ["doc_id", "version"]
-_OCCURRENCES = "rank double, doc_id long, version int, start long, end long, anchor long, digest long, is_short boolean"
+_OCCURRENCES = (
+    "rank double, doc_id long, version int, start long, end long, anchor long, digest long, is_short boolean, unit int"
+)
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -41,22 +45,24 @@ class Units(NamedTuple):
     paragraphs: bool = False
     """Whether a unit ends only at a blank line, instead of at every line break."""
     least_words: int = 20
-    """Shorter lines or paragraphs repeat by chance and stay. Lower it to strip menus and footers too."""
+    """A line or paragraph of this length does not repeat by chance."""
     passage_words: int | None = 50
     """The length from which a repeated passage is cut, whole, wherever it stands. None: whole units only."""
+    many_documents: int = 10
+    """A shorter unit that so many documents hold is boilerplate, such as a menu or a footer."""
     report_short: bool = False
-    """Whether the shorter units are compared too, so that their repeats are listed although they are not cut."""
+    """Whether to list the repeats of short units that stay for want of evidence."""
 
 
 def _whole_units(words: Prose, units: Units) -> tuple[np.ndarray, ...]:
-    """The first word, the word after the last, and the start and end, with its line break, of each unit to compare."""
+    """The first word, the word after the last, and the start and end, with its line break, of each worded unit."""
     ends = np.flatnonzero(words.letters == ord("\n")) + 1
     if units.paragraphs:
         is_blank = np.diff(offsets_of(words.kinds > NEWLINE)[ends], prepend=0) == 0
         ends = np.union1d(ends[is_blank], words.origins[1:])
     starts = np.append(0, ends[:-1])
     firsts, stops = np.searchsorted(words.starts, starts), np.searchsorted(words.starts, ends)
-    takes_part = stops - firsts >= (1 if units.report_short else max(units.least_words, 1))
+    takes_part = stops > firsts
     return firsts[takes_part], stops[takes_part], starts[takes_part], ends[takes_part]
 
 
@@ -83,7 +89,7 @@ def _winnowed_runs(words: Prose, passage_words: int) -> tuple[np.ndarray, tuple[
     return hashes[lowest[opens]].view(np.int64), extents
 
 
-def _digested(batch: pa.RecordBatch, words: Prose, extents: tuple[np.ndarray, ...], least_words: int = 0) -> dict:
+def _digested(batch: pa.RecordBatch, words: Prose, extents: tuple[np.ndarray, ...]) -> dict:
     """The columns of the occurrences with the given extents. Each text begins at ``offset`` in its document."""
     firsts, stops, starts, ends = extents
     normal, owners = memoryview(words.hashes), words.owners[firsts]
@@ -92,13 +98,21 @@ def _digested(batch: pa.RecordBatch, words: Prose, extents: tuple[np.ndarray, ..
     columns = {name: batch[name].take(owners) for name in ("rank", *_DOCUMENT)}
     columns |= {"start": starts + shifts, "end": np.minimum(ends, closing) + shifts}
     columns |= dict(zip(_DIGEST, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T))
-    return columns | {"is_short": stops - firsts < least_words}
+    return columns | {"is_short": np.zeros(len(firsts), bool), "unit": pa.nulls(len(firsts), pa.int32())}
+
+
+def _placed(words: Prose, firsts: np.ndarray, stops: np.ndarray, least_words: int) -> dict:
+    """Each ``unit``'s number in its text, and whether it ``is_short`` without being the whole of that."""
+    owners = words.owners[firsts]
+    numbers = (np.arange(len(owners)) - np.searchsorted(owners, owners)).astype(np.int32)
+    return {"is_short": stops - firsts < np.minimum(words.counts[owners], least_words), "unit": numbers}
 
 
 def _unit_occurrences(units: Units, batches: _Batches) -> _Batches:
     for batch in small_batches(batches):
         words = Prose(batch["text"])
-        yield pa.record_batch(_digested(batch, words, _whole_units(words, units), units.least_words))
+        extents = _whole_units(words, units)
+        yield pa.record_batch(_digested(batch, words, extents) | _placed(words, *extents[:2], units.least_words))
         if units.passage_words:
             anchors, extents = _winnowed_runs(words, units.passage_words)
             yield pa.record_batch(_digested(batch, words, extents) | {"anchor": anchors})
@@ -129,31 +143,40 @@ def _sharing_an_anchor(found: DataFrame) -> DataFrame:
     return found.join(stored(found.groupBy("anchor").count().where("count > 1").drop("count")), "anchor", "left_semi")
 
 
-def _compared(found: DataFrame) -> DataFrame:
-    """The occurrences that share an anchor, and whether each ``is_repeat`` of an earliest one, clear of it."""
+def _compared(found: DataFrame, units: Units) -> DataFrame:
+    """The occurrences that share an anchor, and whether each ``is_repeat`` of an earliest one, clear of it.
+
+    A unit that many documents hold no longer counts as short.
+    """
     found = stored(_sharing_an_anchor(found))
     earliest = found.groupBy(_DIGEST).agg(F.min(F.struct("rank", *_DOCUMENT, "start", "end")).alias("kept"))
+    holders = found.where("is_short").groupBy(_DIGEST).agg(F.count_distinct("doc_id").alias("n_holders"))
     is_repeat = F.expr("doc_id != kept.doc_id OR version != kept.version OR start >= kept.end").alias("is_repeat")
-    return found.join(stored(earliest), _DIGEST).select(*_DOCUMENT, "start", "end", "anchor", "is_short", is_repeat)
+    is_short = (F.col("is_short") & (F.col("n_holders") < units.many_documents)).alias("is_short")
+    met = found.join(stored(earliest.join(holders, _DIGEST, "left")), _DIGEST)
+    return met.select(*_DOCUMENT, "start", "end", "anchor", "unit", is_short, is_repeat)
 
 
 def _repeats(texts: DataFrame, units: Units) -> DataFrame:
     """Every later occurrence: first the equal units and runs, then the equal windows of unequal runs."""
     found = texts.withColumn("offset", F.lit(0)).mapInArrow(partial(_unit_occurrences, units), _OCCURRENCES)
     if not units.passage_words:
-        return _compared(found).where("is_repeat")
-    compared = stored(_compared(found))
+        return _compared(found, units).where("is_repeat")
+    compared = stored(_compared(found, units))
     unsettled = _sharing_an_anchor(compared.where("NOT is_repeat").distinct()).groupBy(_DOCUMENT)
     unsettled = stored(unsettled.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     opened = narrowed_to(texts, unsettled, ["doc_id"]).join(unsettled, _DOCUMENT)
     windows = opened.mapInArrow(partial(_window_occurrences, units.passage_words), _OCCURRENCES)
-    return compared.union(_compared(stored(windows))).where("is_repeat")
+    return compared.union(_compared(stored(windows), units)).where("is_repeat")
 
 
 def _spans_to_remove(docs: DataFrame, units: Units, rank: Column) -> DataFrame:
     """For each document with repeats, their ordered and merged ``spans``, and apart from them the ``short`` ones."""
     texts = _keyed(docs, rank.alias("rank"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
-    later = _repeats(texts, units)
+    by_unit, unit = Window.partitionBy(_DOCUMENT).orderBy("unit"), F.col("unit")
+    adjoins = (F.lag(unit).over(by_unit) == unit - 1) | (F.lead(unit).over(by_unit) == unit + 1)
+    later = _repeats(texts, units).drop("anchor", "is_repeat").repartition(*_DOCUMENT).distinct()
+    later = later.withColumn("is_short", F.col("is_short") & ~adjoins.eqNullSafe(True))
     in_order = Window.partitionBy(*_DOCUMENT, "is_short").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = later.withColumn("run", F.count_if(F.col("start") > reached).over(in_order))
@@ -169,7 +192,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     """The rows with repeats cut from ``text``, and the ``removed`` spans of the original, in code points.
 
     ``rank`` is a number or time; the lowest keeps a unit and null comes last. Ties go to the lowest ``doc_id``.
-    With ``report_short``, ``short_repeats`` has the spans of the original where units under ``least_words`` repeat.
+    With ``report_short``, ``short_repeats`` has the spans of the original where short units may repeat by chance.
     Those stay in ``text``, except where they are part of a removed passage.
     """
 
