@@ -1,13 +1,14 @@
 """The grammar weighs clauses, and learnt insults carry over to unseen texts. The abuse is made up for the test."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from tests.llm.support import by_id, documents, fold_of, prose
 from tests.support import generated
-from tickerloom.llm import queries
+from tickerloom.llm import grammar, queries
 from tickerloom.llm.grammar import ABUSE, AIMED_INSULT, Grammar
 from tickerloom.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
@@ -25,6 +26,12 @@ VERDICTS = {
     "I said you are an idiot": True,
     "He's a complete moron": True,
     "We are going to kill them": True,
+    "You are\nan idiot.": True,
+    "I will kill your family": True,
+    'A 5" nail. You are an idiot.\n\nA 6" nail.': True,
+    "You are\n \nan idiot.": False,
+    'He said "Go away. You are an idiot. I will kill you."': False,
+    "Please take your trash to the bin.": False,
     "The storm could kill them": False,
     "She takes out the trash": False,
     "They aren’t stupid": False,
@@ -46,20 +53,57 @@ def test_clauses_decide_rather_than_words(spark):
     scored = score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame([], LABELS))).collect()
     assert [row.toxicity >= THRESHOLD for row in scored] == [*VERDICTS.values()] * 2
     assert [scored[3].text[clause.start : clause.end] for clause in scored[3].clauses] == [" You idiot"]
-    assert score_toxicity(documents(spark, [])).isEmpty()
+    nothing = documents(spark, [])
+    assert score_toxicity(nothing, fit_toxicity(nothing, spark.createDataFrame([(1, 1)], LABELS))).isEmpty()
+
+
+def _weight(clause: list[int]) -> float:
+    symbols, weights = list(clause), np.ones(len(clause))
+    for transducer in ABUSE:
+        state = transducer.start
+        for at, symbol in enumerate(symbols):
+            state, symbols[at], weight = transducer.step(state, symbol)
+            weights[at] *= weight
+    return weights.sum()
+
+
+def test_random_texts_score_as_a_plain_reading_scores_them(spark):
+    symbols = {"idiot": grammar.INSULT, "kill": grammar.THREAT, "you": grammar.TARGET, "them": grammar.THIRD_PARTY}
+    symbols |= {"I": grammar.SPEAKER, "are": grammar.COPULA, "not": grammar.NEGATOR, "said": grammar.REPORTER}
+    symbols |= {"but": grammar.CONTRAST, '"': grammar.QUOTE, ",": grammar.PAUSE, "tree": grammar.OTHER}
+
+    def score(text: str) -> float:
+        total = 0
+        for paragraph in re.split(r"\n\s*\n", text):
+            n_marks = 0
+            for clause in re.split("[.;]", paragraph):
+                is_quoted = n_marks % 2 == 1 and n_marks < paragraph.count('"')
+                total += _weight([symbols[word] for word in ['"'] * is_quoted + clause.split()])
+                n_marks += clause.count('"')
+        density = 100 * total / max(len(re.findall(r"\w+", text)), 100)
+        return 1 / (1 + np.exp(4 - np.log1p(density) - 6 * np.log1p(max(total - 1, 0))))
+
+    chance = random.Random(2)
+    texts = [" ".join(chance.choices([*symbols, ".", ";", "\n", "\n\n"], k=key % 40)) for key in range(1000)]
+    found = by_id(score_toxicity(documents(spark, enumerate(texts))))
+    assert [found[key]["toxicity"] for key in range(1000)] == pytest.approx(list(map(score, texts)), abs=1e-9)
 
 
 def test_the_composed_table_weighs_as_its_parts_do_one_after_another():
-    chance, grammar = random.Random(1), Grammar()
+    chance, composed = random.Random(1), Grammar()
     for _ in range(2000):
         clause = chance.choices(range(AIMED_INSULT), k=12)
-        symbols, weights = list(clause), np.ones(12)
-        for transducer in ABUSE:
-            state = transducer.start
-            for at, symbol in enumerate(symbols):
-                state, symbols[at], weight = transducer.step(state, symbol)
-                weights[at] *= weight
-        assert grammar.weigh(clause) == pytest.approx(weights.sum())
+        assert composed.weigh(clause) == pytest.approx(_weight(clause))
+
+
+def test_thousands_of_insults_are_learnt(spark):
+    chance = random.Random(4)
+    insults = sorted({"".join(chance.choices("chjqwxy0123456789", k=3)) for _ in range(3500)})
+    rows = list(enumerate(f"{prose(key, 1)} {insults[key // 4]}" for key in range(4 * len(insults))))
+    rows += [(-key, prose(-key - 0.5, 3000)) for key in range(1, 400)]
+    labels = spark.createDataFrame([(key, int(key >= 0)) for key, _ in rows], LABELS)
+    scored = score_toxicity(documents(spark, enumerate(insults)), fit_toxicity(documents(spark, rows), labels))
+    assert scored.where("size(clauses) = 1").count() > 2_400
 
 
 def test_a_stem_is_learnt_but_not_the_words_of_a_copied_text(spark):

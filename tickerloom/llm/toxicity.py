@@ -2,11 +2,13 @@
 
 Words become the grammar's symbols through a short English word list, and through insults and stems of insults that are
 learnt from labelled documents in any language. A logistic curve turns the clauses' weights into a probability. Only
-the text is ever an input of a score.
+the text is ever an input of a score. A clause ends at a stop, a semicolon or a blank line, not where a line is wrapped.
+A quotation goes on over such ends if its paragraph closes it.
 
 Each row is scored on its own, so repeated rows get equal results, and ids and other columns may hold anything. A null
-or empty text scores like any text without abuse. Without labels, the word list and a preset curve are used alone. An
-input column named like a result column is replaced.
+or empty text scores like any text without abuse. A text of any length is read whole. Without labelled documents, the
+word list and a preset curve are used alone. Of equally telling terms, the shorter and then the lower hash is learnt. An
+empty table stays empty. An input column named like a result column is replaced.
 """
 
 import math
@@ -17,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +49,14 @@ MOST_LABELLED = 20_000
 THRESHOLD = 0.7
 
 # English words by their part in an abusive clause. An apostrophe ends a word, which leaves "t", "s" and "re".
+# What follows "your" is not the person addressed, but someone or something else.
 _WORDS = {
     INSULT: """asshole assholes bastard bastards bitch clown clowns cretin dimwit disgusting dumb dumbass idiot idiotic
         idiots imbecile jerk loser losers lowlife moron moronic morons pathetic scum scumbag stupid trash vermin
         worthless""",
     THREAT: "destroy hurt kill murder punch shoot slap stab strangle torture",
-    TARGET: "you your yours yourself yourselves",
-    THIRD_PARTY: "he him she her they them everyone people men women foreigners immigrants refugees",
+    TARGET: "you yourself yourselves",
+    THIRD_PARTY: "he him she her they them everyone people men women foreigners immigrants refugees your yours",
     SPEAKER: "i we",
     COPULA: "is are was were s re",
     NEGATOR: "not never nobody neither nor cannot t",
@@ -69,7 +73,6 @@ _CURVE_PENALTY = 0.2
 
 # A term is a whole word, which has length 0 here, or the first letters of words.
 _TERM_LENGTHS = (0, 4, 5, 6, 7, 8)
-_MOST_CANDIDATES = 2_000
 _LEAST_PRECISION = 0.7
 # One text testifies for a term with at most so many different words, and so many abusive words explain its label.
 _MOST_WORDS_PER_TEXT = 3
@@ -96,6 +99,20 @@ def _terms(words: Prose, chosen: np.ndarray, length: int) -> tuple[np.ndarray, n
     return chosen, words.hash_between(words.starts[chosen], words.starts[chosen] + length).view(np.int64)
 
 
+def _paragraph_ends(words: Prose) -> np.ndarray:
+    """The position after each blank line and each text."""
+    breaks = np.flatnonzero(words.letters == ord("\n"))
+    is_blank = np.maximum.reduceat(words.kinds, np.append(0, breaks[:-1] + 1)) <= NEWLINE
+    return np.union1d(breaks[is_blank] + 1, words.origins[1:])
+
+
+def _is_quoted(places: np.ndarray, marks: np.ndarray, paragraph_ends: np.ndarray) -> np.ndarray:
+    """Whether each place lies between an opening quotation mark of its paragraph and the closing one."""
+    n_marks, paragraphs = np.searchsorted(marks, np.append(0, paragraph_ends)), paragraph_ends.searchsorted(places + 1)
+    n_before = np.searchsorted(marks, places)
+    return ((n_before - n_marks[paragraphs]) % 2 == 1) & (n_before < n_marks[paragraphs + 1])
+
+
 class _Reader:
     """Cuts texts into clauses and runs the grammar over those that hold an insult or a verb of harm."""
 
@@ -120,12 +137,14 @@ class _Reader:
         """For each text the inputs of the curve, and its matched clauses."""
         words = Prose(texts)
         symbols, positions = self._tokens(words)
-        is_break = (words.kinds == STOP) | (words.kinds == NEWLINE) | (words.letters == ord(";"))
-        edges = np.append(0, np.flatnonzero(is_break) + 1)
+        paragraph_ends, is_stop = _paragraph_ends(words), (words.kinds == STOP) | (words.letters == ord(";"))
+        edges = np.append(0, np.union1d(np.flatnonzero(is_stop) + 1, paragraph_ends))
         suspect = np.unique(np.searchsorted(edges, positions[(symbols == INSULT) | (symbols == THREAT)], "right"))
         starts, ends = edges[suspect - 1], edges[suspect] - 1
         spans = zip(np.searchsorted(positions, starts).tolist(), np.searchsorted(positions, ends).tolist())
-        weights = np.array([self._grammar.weigh(symbols[first:stop].tolist()) for first, stop in spans])
+        quoted = _is_quoted(starts, positions[symbols == QUOTE], paragraph_ends).tolist()
+        read = ([QUOTE] * reopens + symbols[first:stop].tolist() for reopens, (first, stop) in zip(quoted, spans))
+        weights = np.array([self._grammar.weigh(clause) for clause in read])
 
         starts, ends, weights = starts[weights > 0], ends[weights > 0], weights[weights > 0]
         owners = np.searchsorted(words.origins, starts, "right") - 1
@@ -171,27 +190,28 @@ def _term_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _candidates(sample: DataFrame) -> tuple[pd.DataFrame, float]:
-    """The terms most tied to toxic texts, and how much evidence no term of so many would gather by chance."""
+    """The sample's terms that are tied to toxic texts, and how much evidence none of so many gathers by chance."""
     parts = sample.mapInArrow(_term_evidence, "length long, term long, stem long, texts long, toxic long, clean long")
     evidence = stored(parts.groupBy(parts.columns[:3]).agg(*(F.sum(name).alias(name) for name in parts.columns[3:])))
     n_terms, toxic, clean = evidence.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     least = math.log(n_terms) / math.log(1 + clean / toxic) if toxic and clean else math.inf
     is_precise = F.col("toxic") >= _LEAST_PRECISION * (F.col("toxic") + F.col("clean"))
     telling = evidence.where(is_precise & (F.col("texts") > 1) & (F.col("toxic") >= least))
-    best = telling.orderBy(F.col("clean") - F.col("toxic"), "length", "term").limit(_MOST_CANDIDATES)
-    return best.toArrow().to_pandas(), least
+    ranked = telling.withColumn("loss", F.col("clean") - F.col("toxic")).toArrow().to_pandas()
+    return ranked.sort_values(["loss", "length", "term"], ignore_index=True), least
 
 
 def _candidate_uses(keys: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text a byte per candidate, and the weight that the word list alone gives it."""
+    """For each text the candidates that it uses and how much, and the weight that the word list alone gives it."""
     reader = _Reader({})
     for batch in small_batches(batches):
-        matrix = np.zeros((len(batch), len(keys) + 1), np.uint8)
-        for length, rows, terms, _, uses in _term_uses(batch):
-            matrix[rows, keys.get_indexer(terms ^ length)] = uses
-        clauses = reader.read(batch["text"])[1]
+        found = [[rows, keys.get_indexer(terms ^ length), uses] for length, rows, terms, _, uses in _term_uses(batch)]
+        rows, columns, amounts = np.hstack(found)
+        order = np.flatnonzero(columns >= 0)[np.argsort(rows[columns >= 0])]
+        offsets, clauses = np.searchsorted(rows[order], np.arange(len(batch) + 1)), reader.read(batch["text"])[1]
         listed = np.bincount(clauses.value_parent_indices(), clauses.flatten().field("weight"), len(batch))
-        yield pa.record_batch({"uses": [row[:-1].tobytes() for row in matrix], "listed": listed.astype(float)})
+        lists = [pa.ListArray.from_arrays(offsets, values[order].astype(np.int32)) for values in (columns, amounts)]
+        yield pa.record_batch([*lists, listed.astype(float)], ["used", "amounts", "listed"])
 
 
 def _learnt_insults(sample: DataFrame) -> dict[int, np.ndarray]:
@@ -199,17 +219,18 @@ def _learnt_insults(sample: DataFrame) -> dict[int, np.ndarray]:
     candidates, least = _candidates(sample)
     if candidates.empty:
         return {}
-    keys = pd.Index(candidates["term"] ^ candidates["length"])
-    toxic = sample.where("label = 1").mapInArrow(partial(_candidate_uses, keys), "uses binary, listed double").toArrow()
-    uses = np.frombuffer(b"".join(toxic["uses"].to_pylist()), np.uint8).reshape(len(toxic), -1)
-    rows, columns = np.nonzero(uses)
-    amounts, costs, stems = uses[rows, columns], candidates["clean"].to_numpy(float), candidates["stem"].to_numpy()
+    keys, sparse = pd.Index(candidates["term"] ^ candidates["length"]), "used array<int>, amounts array<int>"
+    toxic = sample.where("label = 1").mapInArrow(partial(_candidate_uses, keys), f"{sparse}, listed double").toArrow()
+    rows = pc.list_parent_indices(toxic["used"]).to_numpy()
+    columns, amounts = (pc.list_flatten(toxic[name]).to_numpy().copy() for name in ("used", "amounts"))
+    uses, costs, stems = amounts.copy(), candidates["clean"].to_numpy(float), candidates["stem"].to_numpy()
     unexplained, chosen = np.maximum(_ENOUGH_WORDS - toxic["listed"].to_numpy(), 0), []
     while (gains := np.bincount(columns, np.minimum(amounts, unexplained[rows]), len(keys)) - costs).max() >= least:
         chosen.append(best := gains.argmax())
-        unexplained, costs[best] = np.maximum(unexplained - uses[:, best], 0), math.inf
+        explained = np.bincount(rows, uses * (columns == best), len(toxic)).astype(np.int32)
+        unexplained, costs[best] = np.maximum(unexplained - explained, 0), math.inf
         # Longer and shorter forms of the chosen term must not be credited with the same words again.
-        amounts -= np.minimum(amounts, uses[rows, best]) * (stems[columns] == stems[best])
+        amounts -= np.minimum(amounts, explained[rows]) * (stems[columns] == stems[best])
     return {length: own["term"].to_numpy() for length, own in candidates.iloc[chosen].groupby("length")}
 
 
