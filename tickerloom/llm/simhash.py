@@ -56,7 +56,6 @@ def fingerprint(text: Column, words: int = 5) -> Column:
     return fingerprints(text)
 
 
-@cache
 def covering_masks(radius: int, fixed: int = 0) -> tuple[int, ...]:
     """Signed 64-bit masks that add bits to ``fixed``, one of which adds none of any ``radius`` given bits.
 
@@ -72,9 +71,10 @@ def covering_masks(radius: int, fixed: int = 0) -> tuple[int, ...]:
 
 def _bucketed(radius: int, batches: _Batches) -> _Batches:
     """Each fingerprint once under every mask that covers the bits which its present ``mask`` leaves free."""
+    covering = cache(partial(covering_masks, radius))
     for batch in filter(len, batches):
         present, rows = np.unique(batch["mask"].to_numpy(), return_inverse=True)
-        masks = np.array([covering_masks(radius, mask) for mask in present.tolist()])[rows]
+        masks = np.array([covering(mask) for mask in present.tolist()])[rows]
         prints = np.repeat(batch["fingerprint"].to_numpy(), masks.shape[1])
         yield pa.record_batch({"fingerprint": prints, "mask": masks.ravel(), "key": prints & masks.ravel()})
 
