@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.steps import stored
@@ -41,12 +41,17 @@ def _pieces(batches: _Batches) -> _Batches:
     return (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
 
 
+def _shared_tree(spark: SparkSession, centroids: np.ndarray) -> Broadcast:
+    """The tree as plain arrays, which an executor can unpickle without this library."""
+    return spark.sparkContext.broadcast(tuple(VantageTree.build(centroids)))
+
+
 def _cluster_totals(tree: Broadcast, batches: _Batches) -> _Batches:
     """A task's sum of each component per cluster, and at the place after the last its number of vectors."""
     totals = {}
     for piece in _pieces(batches):
         (points,) = exact(_matrix(piece["vector"]))
-        chosen = tree.value.search(points)[0]
+        chosen = VantageTree(*tree.value).search(points)[0]
         order = np.argsort(chosen)
         clusters, starts, sizes = np.unique(chosen[order], return_index=True, return_counts=True)
         sums = np.column_stack([np.add.reduceat(points[order], starts), sizes]).astype(object)
@@ -58,7 +63,7 @@ def _cluster_totals(tree: Broadcast, batches: _Batches) -> _Batches:
 
 def _moved(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """Each centroid at the mean of its vectors, rounded down. One without vectors stays."""
-    tree = vectors.sparkSession.sparkContext.broadcast(VantageTree.build(centroids))
+    tree = _shared_tree(vectors.sparkSession, centroids)
     parts = vectors.select("vector").mapInArrow(partial(_cluster_totals, tree), _TOTALS)
     found = parts.groupBy("cluster", "place").agg(F.sum("total").alias("total")).toArrow()
     tree.destroy()
@@ -92,7 +97,7 @@ def fit_centroids(vectors: DataFrame, k: int, passes: int = 10, seed: int = 0) -
 
 def _members(tree: Broadcast, batches: _Batches) -> _Batches:
     for piece in _pieces(batches):
-        chosen, distances, _ = tree.value.search(_matrix(piece["vector"]))
+        chosen, distances, _ = VantageTree(*tree.value).search(_matrix(piece["vector"]))
         found = {"cluster": chosen.astype(np.int32), "distance": distances.astype(np.int64)}
         yield pa.record_batch({"vec_id": piece["vec_id"]} | found)
 
@@ -106,8 +111,7 @@ def assign_clusters(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     spark, summary = vectors.sparkSession, "cluster_inertia long, inertia long, centroid_sha256 string"
     if not len(centroids):
         return spark.createDataFrame([], f"{_MEMBERS}, {summary}")
-    tree = spark.sparkContext.broadcast(VantageTree.build(centroids))
-    members = stored(vectors.mapInArrow(partial(_members, tree), _MEMBERS))
+    members = stored(vectors.mapInArrow(partial(_members, _shared_tree(spark, centroids)), _MEMBERS))
     sums = dict(members.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38, 0)"))).collect())
     inertias = [int(sums.get(cluster, 0)) for cluster in range(len(centroids))]
     columns = {
