@@ -95,17 +95,17 @@ def fingerprint_links(distinct: DataFrame, radius: int = 2, bucket_rows: int = B
 
     ``bucket_rows`` bounds the fingerprints that are compared with each other, and changes no result.
     """
-    bucket, is_crowded, links = ["mask", "key"], F.col("count") > max(bucket_rows, 1 << radius), []
+    bucket, is_crowded, settled = ["mask", "key"], F.col("count") > max(bucket_rows, 1 << radius), []
     pending = distinct.selectExpr("fingerprint", "0L AS mask")
-    while True:
+    while pending is not None:
         entries = pending.mapInArrow(partial(_bucketed, radius), "fingerprint long, mask long, key long")
         sizes = stored(entries.groupBy(bucket).count().where("count > 1"))
         members = stored(salted_join(entries, sizes, bucket))
-        lists = members.where(~is_crowded).groupBy(bucket).agg(F.sort_array(F.collect_list("fingerprint")))
-        links.append(lists.toDF(*bucket, "members").mapInArrow(partial(_close_pairs, radius), "node long, lower long"))
-        if sizes.where(is_crowded).isEmpty():
-            return reduce(DataFrame.union, links).distinct()
-        pending = members.where(is_crowded).select("fingerprint", "mask")
+        settled.append(members.where(~is_crowded))
+        pending = members.where(is_crowded).select("fingerprint", "mask") if sizes.where(is_crowded).count() else None
+    buckets = reduce(DataFrame.union, settled).groupBy(bucket)
+    lists = buckets.agg(F.sort_array(F.collect_set("fingerprint")).alias("members")).select("members")
+    return lists.mapInArrow(partial(_close_pairs, radius), "node long, lower long").distinct()
 
 
 def simhash_components(docs: DataFrame, words: int = 5, radius: int = 2, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
