@@ -106,3 +106,7 @@ def test_one_row_of_each_group_stays(spark):
 def test_the_query_equals_its_sql(spark, corpus):
     found = rows_of(queries.near_duplicate_groups(spark, corpus.folder))
     assert_same_rows(found, corpus.sql(queries_sql.NEAR_DUPLICATE_GROUPS))
+
+
+def test_an_empty_table_has_no_components(spark):
+    assert jaccard_components(documents(spark, [])).isEmpty()

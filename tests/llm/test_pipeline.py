@@ -48,9 +48,15 @@ def test_each_stage_removes_or_changes_only_its_own_cases(spark, tmp_path):
     assert tokens == {key: library.encode(row["text"], add_special_tokens=False).ids for key, row in kept.items()}
 
 
-def test_null_and_empty_texts_pass_all_stages_when_no_label_speaks_against_them(spark, tmp_path):
-    found = by_id(corpus_pipeline.run(spark, write_tables(tmp_path, documents=[(1, None), (2, ""), (3, "word")])))
-    assert {key: row["n_tokens"] for key, row in found.items()} == {1: 0, 2: 0, 3: 1}
+def test_null_empty_and_very_long_texts_pass_all_stages_when_no_label_speaks_against_them(spark, tmp_path):
+    # The credential is made up for the test.
+    long, item = prose(1, 150_000), prose(2, 30)
+    texts = [None, "", "word", f"{long} token=abcdefgh", long, f"{prose(3, 150_000)} {item}"]
+    folder = write_tables(tmp_path, documents=list(enumerate(texts, 1)), benchmark=[(1, item)])
+    masked = Tokenizer.from_file(tokenizer_file()).encode(f"{long} token=[SECRET]", add_special_tokens=False).ids
+    found = by_id(corpus_pipeline.run(spark, folder))
+    assert {key: row["n_tokens"] for key, row in found.items()} == {1: 0, 2: 0, 3: 1, 4: len(masked)}
+    assert found[4]["ids"] == masked
 
 
 def test_empty_tables_give_an_empty_table(spark, tmp_path):

@@ -4,8 +4,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, fold_of, prose
-from tickerloom.llm import logistic, queries
+from tickerloom.llm import logistic, quality, queries
 from tickerloom.llm.quality import CoTraining, drop_low_quality, fit_quality, score_quality
+from tickerloom.llm.words import mix
 
 LABELS = "doc_id bigint, quality int"
 
@@ -28,6 +29,55 @@ def test_few_labels_are_made_up_for_by_exchanged_ones(spark, corpus):
     assert judged.agg(F.avg((F.col("keep").cast("int") == F.col("quality")).cast("int"))).first()[0] >= 0.95
 
 
+def _plain_co_training(views: list[np.ndarray], labels: dict[int, int], training: CoTraining) -> np.ndarray:
+    """Every document's score, with all features in memory. Row ``n`` of a view is document ``n``."""
+    labelled = sorted(labels, key=lambda key: mix(np.array([key], np.uint64))[0])
+    held, truth = labelled[: len(labelled) // 4], np.array([labels[key] for key in labelled])
+    taught = [{key: labels[key] for key in labelled[len(held) :]} for _ in views]
+    unlabelled = set(range(len(views[0]))) - labels.keys()
+
+    def log_odds(view: np.ndarray, lessons: dict[int, int]) -> np.ndarray:
+        known = view[list(lessons)]
+        scaled = (view - known.mean(axis=0)) / np.maximum(known.std(axis=0), 0.1)
+        return logistic.logits(logistic.fit(scaled[list(lessons)], np.array(list(lessons.values())), 3.0), scaled)
+
+    for _ in range(training.rounds):
+        for odds, pupil in zip(list(map(log_odds, views, taught)), taught[::-1]):
+            for label, margins in enumerate([-odds, odds]):
+                surest = sorted(unlabelled, key=lambda key: (-margins[key], key))[: (truth == label).sum()]
+                pupil |= {key: label for key in surest if logistic.sigmoid(margins[key]) >= training.confidence}
+        unlabelled -= taught[0].keys() | taught[1].keys()
+
+    def refitted(opinions: np.ndarray, prior: list[float]) -> np.ndarray:
+        return logistic.logits(logistic.fit(opinions[held], truth[: len(held)], 1.0, prior), opinions)
+
+    calibrated = [refitted(odds[:, None], [0, 1]) for odds in map(log_odds, views, taught)]
+    return logistic.sigmoid(refitted(np.column_stack(calibrated), [0, 0.5, 0.5]))
+
+
+def test_one_view_teaches_the_other_junk_that_no_label_shows_as_a_plain_version_does(spark):
+    # The junk is made up for the test. Only shouting is labelled, but its site also holds pages of figures.
+    def page(key: int, kind: str) -> str:
+        figures = " ".join(str(key * 7919 * n % 99_991) for n in range(1, 94))
+        return {"good": prose(key, 80), "shouting": prose(key, 80).upper(), "figures": figures}[kind]
+
+    kinds = [("good", "wire"), ("shouting", "farm")] * 20 + [("good", "wire"), ("figures", "farm")] * 50
+    rows = [(key, page(min(key, 100 + key % 2), kind), source) for key, (kind, source) in enumerate(kinds)]
+    given = {key: int(kind == "good") for key, (kind, _) in enumerate(kinds[:40])}
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string, source string"), [*given.items()]
+    trainings = CoTraining(rounds=0), CoTraining(confidence=0.7)
+    alone, together = (fit_quality(docs, spark.createDataFrame(labels, LABELS), own) for own in trainings)
+
+    def features(table) -> list[np.ndarray]:
+        return list(map(np.array, zip(*(views for (views,) in table.select(quality._features(table)).collect()))))
+
+    unseen = features(spark.createDataFrame([(key, page(key, "figures"), "wire") for key in range(1, 30)], docs.schema))
+    before, after = (logistic.sigmoid(own.classifiers["content"].logits(unseen[0])).mean() for own in (alone, together))
+    assert after < 0.1 and after < before / 3
+    scores = [row.quality_score for row in score_quality(docs, together).collect()]
+    assert np.allclose(scores, _plain_co_training(features(docs), given, trainings[1]), atol=1e-4)
+
+
 def test_odd_rows_get_scores(spark):
     # The shouting is made up for the test.
     rows = [(key, prose(key, 80) if key % 3 else prose(key, 80).upper().replace(" ", "!!! ")) for key in range(60)]
@@ -48,6 +98,7 @@ def test_without_labels_everything_is_kept(spark):
     model = fit_quality(docs, spark.createDataFrame([], LABELS))
     assert [(row.quality_score, row.keep) for row in score_quality(docs, model).collect()] == [(0.5, True)] * 2
     assert drop_low_quality(docs, fit_quality(docs, spark.createDataFrame([(1, 1)], LABELS))).count() == 2
+    assert score_quality(docs.limit(0), fit_quality(docs.limit(0), spark.createDataFrame([(1, 1)], LABELS))).isEmpty()
 
 
 def test_logistic_regression_recovers_known_weights():

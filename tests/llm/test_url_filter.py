@@ -85,3 +85,24 @@ def test_the_query_applies_the_longest_rule(spark, corpus):
         if fitting or "-" not in host:
             assert row["verdict"] == fitting.get(row["rule"], "allow")
     assert any(row["verdict"] == "block" and not row["rule"] for row in found.values())
+
+
+def test_random_addresses_are_judged_as_trying_every_way_to_split_their_words_judges_them(spark):
+    strict, soft = ["abba"], {"a": 0.5, "ab": 1.0, "bab": 1.0, "cc": 0.5}
+
+    def splits(word: str) -> list[list[str]]:
+        heads = [term for term in [*strict, *soft] if word.startswith(term)]
+        return [[head, *rest] for head in heads for rest in splits(word[len(head) :])] if word else [[]]
+
+    def judged(url: str) -> dict:
+        runs = re.findall("[a-zé]+", url.replace("%62", "b").lower())
+        terms = {term for run in runs for split in splits(run) for term in split}
+        hard, mild = sorted(terms & {*strict}), sorted(terms - {*strict})
+        is_blocked = hard or len(mild) >= 2 and sum(map(soft.get, mild)) >= 1.5
+        return {"url": url, "strict_terms": hard, "soft_terms": mild, "verdict": "block" if is_blocked else "allow"}
+
+    chance = random.Random(2)
+    urls = ["".join(chance.choices([*"aaabbBcé/.-1", "%62"], k=size % 25)) for size in range(3000)] + ["cc-" * 50_000]
+    found = judge_urls(spark.createDataFrame(zip(urls), "url string"), vocabulary=Vocabulary(strict, soft))
+    assert_same_rows(rows_of(found.select(*judged(""))), map(judged, urls))
+    assert 100 < found.where("verdict = 'block'").count() < 2000

@@ -4,7 +4,8 @@ The corpus's most frequent words are merged once and compiled into a transducer
 Words that it does not list are merged exactly, so the lexicon changes the speed and never the result.
 
 Each row is handled on its own, so repeated rows get equal results, and ids and other columns may hold anything. A null
-text has no tokens, and null ids decode to the empty text. An input column named like a result column is replaced.
+text has no tokens, and null ids decode to the empty text. A text of any length is encoded whole. An empty table stays
+empty. An input column named like a result column is replaced.
 """
 
 import uuid

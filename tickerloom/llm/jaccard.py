@@ -12,6 +12,7 @@ The method is that of Deng, Li, Wen and Feng, "An Efficient Partition Based Meth
 Words are runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle has
 one shingle. A null or blank text has none and links with nothing. Rows that share a ``doc_id`` are one document; if
 their texts differ, the one with the highest hash counts. Rows without ``doc_id`` take no part, nor do other columns.
+A text of any length is read whole, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator

@@ -6,8 +6,9 @@ unlabelled documents, and each hands its most confident verdicts to the other as
 labelled documents that neither has seen, and the two log odds are weighed on those same documents.
 
 Null texts are empty, and a null or absent source or language is a value like any other. Repeated rows get equal
-scores and are learnt from once. A model without labels gives every row 0.5 and so accepts it. An input column named
-like a result column is replaced.
+scores and are learnt from once. Of equally confident verdicts, that of the lower ``doc_id`` is handed over. A text of
+any length is read whole. A model without labelled documents gives every row 0.5 and so accepts it. An empty table
+stays empty. An input column named like a result column is replaced.
 """
 
 from collections.abc import Iterator

@@ -5,7 +5,8 @@ of any rule begins. Only the few matched bytes are read again, to find where eac
 cost no more time per byte.
 
 Each row is scanned on its own, so repeated rows get equal results, and ids and other columns may hold anything.
-A null or empty text has no secrets. An input column named like a result column is replaced.
+A null or empty text has no secrets, and a text of any length is read whole. An empty table stays empty. An input column
+named like a result column is replaced.
 """
 
 from collections.abc import Iterator, Sequence

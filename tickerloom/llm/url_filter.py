@@ -4,7 +4,8 @@ One Aho-Corasick pass finds all terms in the percent-decoded, lower-cased addres
 boundaries, so "essex" holds no "sex". A run of letters that consists of terms alone, like "freebets", counts as those.
 
 Each row is judged on its own, so repeated rows get equal results, and ids and other columns may hold anything. A null
-address is allowed. An input column named like a result column is replaced.
+address is allowed, and one of any length is read whole. An empty table stays empty. An input column named like a result
+column is replaced.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
