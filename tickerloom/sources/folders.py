@@ -19,6 +19,10 @@ class Folder:
         """Whether anything is at the location, which may be a glob."""
         return bool(self._files.globStatus(self._root))
 
+    def create(self) -> None:
+        """Make the folder unless it is there."""
+        self._files.mkdirs(self._root)
+
     def full_path(self) -> str:
         """The location with scheme and from the root, as Spark names the files in it."""
         return self._files.makeQualified(self._root).toString()
@@ -47,9 +51,13 @@ class Folder:
 
     def read_json(self, name: str) -> dict:
         """The contents of a small JSON file."""
+        return json.loads(self.read_bytes(name))
+
+    def read_bytes(self, name: str) -> bytes:
+        """The contents of a small file."""
         stream = self._files.open(self._path(self._root, name))
         try:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes()
         finally:
             stream.close()
 
