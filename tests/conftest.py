@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 from tests.support import Tables, generated
+from tickerloom.functions.json import allow_repeated_names
 from tickerloom.operators.skew import HOT_KEY_ROWS
 from tickerloom.session import build_session
 
@@ -28,9 +29,10 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(pytestconfig) -> SparkSession:
+def spark(pytestconfig, tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         # The tests are many tiny jobs, which favour quick compilation and small allocations.
         "spark.driver.extraJavaOptions": (
@@ -45,6 +47,7 @@ def spark(pytestconfig) -> SparkSession:
         settings[HOT_KEY_ROWS] = "3"
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
+    allow_repeated_names(session)
     return session
 
 

@@ -1,10 +1,12 @@
 """Result tables commit each batch once, resolve keys and never touch what is there."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tickerloom.jobs.maintenance import compact_output
 from tickerloom.session import shared_folder, work_folder
 from tickerloom.sources import store
 from tickerloom.sources.store import BatchTable, KeyedTable, publish, read_output
@@ -54,28 +56,57 @@ def test_writing_a_key_replaces_all_its_rows_also_across_compaction(spark, tmp_p
     assert _contents(reopened.lookup(wanted)) == [("b", None)]
 
 
-def test_a_lookup_reads_few_files_after_many_batches_and_pushes_its_keys_down(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(store, "_MERGE_FAN_IN", 3)
-    table = KeyedTable(spark, str(tmp_path), "key bigint, value int", ["key"])
-    for batch in range(13):
-        table.write(spark.range(batch, batch + 2, numPartitions=1).selectExpr("id AS key", f"{batch} AS value"), batch)
-    assert _contents(table.read()) == [(key, min(key, 12)) for key in range(14)]
-    assert _contents(table.read(before=8)) == [(key, min(key, 7)) for key in range(9)]
-    found = table.lookup(spark.range(8, 10).toDF("key"), before=13)
-    assert _contents(found) == [(8, 8), (9, 9)] and len(found.inputFiles()) == 3
-    found.explain("formatted")
-    assert "In(key, [8,9])" in capsys.readouterr().out
-
-
-def test_a_lookup_of_many_keys_pushes_their_range_down(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(store, "_MOST_PUSHED_KEYS", 2)
-    table = KeyedTable(spark, str(tmp_path), "key bigint, value int", ["key"])
-    for batch in range(2):
-        table.write(spark.range(10 * batch, 20).selectExpr("id AS key", f"{batch} AS value"), batch)
-    found = table.lookup(spark.createDataFrame([(8,), (11,), (None,), (15,)], "key bigint"))
-    assert _contents(found) == [(8, 0), (11, 1), (15, 1)]
-    found.explain("formatted")
-    assert "GreaterThanOrEqual(key,8), LessThanOrEqual(key,15)" in capsys.readouterr().out
+def _hashed(spark, start: int, stop: int, value: int):
+    return spark.range(start, stop).selectExpr("md5(string(id)) AS key", f"id + {value}L AS value")
+
+
+def _stored_side(rows, capsys) -> list[str]:
+    """The steps of a lookup's plan from its top down to the scan of the stored rows."""
+    rows.explain()
+    steps = capsys.readouterr().out.splitlines()
+    return steps[: 1 + next(at for at, step in enumerate(steps) if "FileScan" in step)]
+
+
+def test_a_lookup_never_shuffles_stored_rows_and_a_small_one_reads_only_its_buckets(spark, settings, tmp_path, capsys):
+    settings({store.BUCKETS: "16", "spark.sql.maxMetadataStringLength": "1000"})
+    table = KeyedTable(spark, f"{tmp_path}/it's 100% odd", "key string, value bigint", ["key"])
+    table.write(_hashed(spark, 0, 100_000, 0))
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    table.write(_hashed(spark, 95_000, 105_000, 1))
+    assert written.items() <= {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}.items()
+
+    many = table.lookup(_hashed(spark, 90_000, 100_000, 0))
+    assert _contents(many) == _contents(_hashed(spark, 90_000, 95_000, 0).union(_hashed(spark, 95_000, 100_000, 1)))
+    for rows in many, table.read():
+        *above, scan = _stored_side(rows, capsys)
+        assert "Bucketed: true" in scan and not any("Exchange" in step for step in above)
+    few = table.lookup(_hashed(spark, 7, 9, 0).unionByName(spark.sql("SELECT null AS key"), True))
+    assert _contents(few) == _contents(_hashed(spark, 7, 9, 0))
+    assert re.search("SelectedBucketsCount: [12] out of 16", _stored_side(few, capsys)[-1])
+
+
+def test_rows_in_order_are_compared_only_with_stored_ones_that_could_beat_them(spark, settings, tmp_path, capsys):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    table = KeyedTable(spark, str(tmp_path), "key string, value bigint", ["key"])
+    table.write(_hashed(spark, 0, 3000, 0))
+    offered = _hashed(spark, 2000, 2500, 0).union(_hashed(spark, 2500, 4000, 1))
+    better = table.improvements(offered, ["value"])
+    better.explain()
+    assert "GreaterThanOrEqual(value,2000)" in capsys.readouterr().out
+    assert _contents(better) == _contents(_hashed(spark, 2500, 4000, 1))
+    assert table.improvements(offered.limit(0), ["value"]).isEmpty()
+
+
+def test_a_periodic_job_compacts_the_tables_that_have_grown(spark, tmp_path):
+    busy, quiet = (KeyedTable(spark, f"{tmp_path}/{name}", "key bigint, value int", ["key"]) for name in "ab")
+    for batch in range(4):
+        busy.write(spark.range(batch, batch + 2).selectExpr("int(id) AS key", f"{batch} AS value"), batch)
+    quiet.write(busy.read())
+    assert [path[-2:] for path in compact_output(spark, str(tmp_path), least_pieces=3)] == ["/a"]
+    assert busy.n_pieces() == 1 and _contents(busy.read()) == _contents(quiet.read())
+    busy.write(spark.createDataFrame([(2, 9)], busy.schema))
+    assert _contents(busy.lookup(spark.range(1, 3).toDF("key"))) == [(1, 1), (2, 9)]
+    assert _contents(busy.lookup(spark.range(1, 3).toDF("key"), before=2)) == [(1, 1), (2, 1)]
 
 
 def test_a_table_is_not_reused_with_another_definition(spark, tmp_path):

@@ -99,14 +99,14 @@ def grow_cell_index(
     # The built records lie by cell, so their versions are copied once into a table that can be searched by id.
     built = KeyedTable(spark, f"{output}/built", "id string, seq bigint", ["id"])
     if not built.has(0):
-        built.write(built.in_key_order(records.read_last(before=build + 1).select("id", "seq")), 0)
+        built.write(records.read_last(before=build + 1).select("id", "seq"), 0)
 
     def grow(batch: DataFrame, batch_id: int) -> None:
         with cached(checked_uploads(batch, dimensions)) as checked:
             quarantine(output, batch_id, rejected(checked, "uploads", "id", "seq"))
             offered = current_records(accepted(checked).select("id", *_FIELDS))
             with cached(changes.improvements(built.improvements(offered, ["seq"]), ["seq"], batch_id)) as newer:
-                changes.write(_placed(newer, cells).sortWithinPartitions("cell"), batch_id)
+                changes.write(_placed(newer, cells), batch_id)
 
     stream = stream_table(spark, uploads, schemas.UPLOADS, options)
     is_new = F.lit(True) if since is None else F.col("uploaded_at") >= F.to_timestamp(F.lit(since))

@@ -115,7 +115,8 @@ def index_filings(
             changed = index.improvements(latest(events, ["url"], ["seq"]), ["seq"], before=batch_id)
             with cached(described_filings(changed, embedder, meta_fields)) as filings:
                 texts, outcomes = fetch_texts(filings, web, output, batch_id)
-                written = index.write(_page_records(cleaned_pages(texts, chunk_size, cleaning), embedder), batch_id)
+                pages = index.by_bucket(cleaned_pages(texts, chunk_size, cleaning))
+                written = index.write(_page_records(pages, embedder), batch_id)
             unindexed = rejected(written, "index", "url", "seq", "element_index")
             quarantine(output, batch_id, rejected_lines(checked, "filings"), failed_fetches(outcomes), unindexed)
 
@@ -145,9 +146,9 @@ def index_parsed_filings(
         "page_number": as_integer(F.col("members")["page_number"]).try_cast("int"),
         "id": stable_id(*ELEMENT_KEY),
         "meta": F.to_json("members"),
-        "vector": embedding("content", embedder),
     }
-    documents.write(cleaned.withColumns(columns))
+    placed = documents.by_bucket(cleaned.withColumns(columns))
+    documents.write(placed.withColumn("vector", embedding("content", embedder)))
     return documents.read()
 
 

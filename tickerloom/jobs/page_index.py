@@ -20,7 +20,7 @@ from tickerloom.session import cached, spread
 from tickerloom.sources.files import named_like, scan_folder
 from tickerloom.sources.model_tags import tag_model
 from tickerloom.sources.quarantine import quarantine
-from tickerloom.sources.store import BatchTable, KeyedTable
+from tickerloom.sources.store import KEY_HASH, BatchTable, KeyedTable
 from tickerloom.sources.web import WITH_RETRIES, Web, fetch_and_store
 from tickerloom.streaming.runner import BOUNDED, StreamOptions, run_lines
 
@@ -122,7 +122,7 @@ def index_pages_batch(
         chunks = _linked_chunks(checked, records, web, page_chunks(F.col("body"), chunk_size, cleaning), output, None)
         # An address has at most three records. Pages compress so well that their size would invite a broadcast.
         chunks = records.join(chunks.hint("merge"), "address")
-        store.write(_embedded(chunks.withColumn("id", stable_id("url", "chunk_index")), embedder))
+        store.write(_embedded(store.by_bucket(chunks).withColumn("id", stable_id("url", "chunk_index")), embedder))
     return store.read()
 
 
@@ -146,7 +146,7 @@ def index_files(
     tag_model(files.sparkSession, f"{output}/store", embedder)
     store = _file_store(files.sparkSession, output)
     pieces = F.posexplode_outer(note_chunks(F.col("body"), chunk_size, cleaning)).alias("chunk_index", "content")
-    chunks = spread(named_like(files, pattern)).select("file_path", pieces)
+    chunks = store.by_bucket(named_like(files, pattern)).select(KEY_HASH, "file_path", pieces)
     store.write(_embedded(chunks.withColumn("id", stable_id("file_path", "chunk_index")), embedder))
     return store.read()
 

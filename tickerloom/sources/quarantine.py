@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickerloom.operators.rejects import REJECTS
 from tickerloom.sources.store import BatchTable
@@ -11,4 +11,9 @@ from tickerloom.sources.store import BatchTable
 def quarantine(output: str, batch_id: int | None, *rejects: DataFrame) -> None:
     """Write one batch's rejects to ``<output>/rejects``."""
     rows = reduce(DataFrame.unionByName, rejects)
-    BatchTable(rows.sparkSession, f"{output}/rejects", REJECTS).write(rows, batch_id)
+    rejects_table(rows.sparkSession, output).write(rows, batch_id)
+
+
+def rejects_table(spark: SparkSession, output: str, **metrics: Column) -> BatchTable:
+    """The table behind ``quarantine``."""
+    return BatchTable(spark, f"{output}/rejects", REJECTS, metrics=metrics)

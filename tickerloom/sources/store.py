@@ -5,29 +5,33 @@ and a replayed batch finds its folder and writes nothing. No file is ever change
 checkpoints, this needs a file system that renames atomically.
 """
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+import hashlib
+import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerloom.operators.rows import time_span
-from tickerloom.operators.skew import narrowed_to, salted_join
-from tickerloom.session import saved
 from tickerloom.sources.folders import Folder, staging_name
+from tickerloom.streaming.inspection import inspected_write
+
+# How many buckets a new keyed table gets, by default one per core. Aim at a few gigabytes each when it is full.
+BUCKETS = "spark.tickerloom.buckets"
+KEY_HASH = "key_hash"
 
 _DEFINITION = "_table.json"
-# Every so many batches of a keyed table are merged into a run, every so many runs into a longer one, and so on.
-_MERGE_FAN_IN = 8
-# Up to so many wanted keys are written into a scan's filter, in lists short enough for Parquet to test one by one.
-_MOST_PUSHED_KEYS = 1_000
-_KEYS_PER_LIST = 10
+_METRICS = "_metrics.json"
+# Up to so many wanted keys become a filter, by which Spark skips the other buckets.
+_MOST_LISTED_KEYS = 1_000
 
 
 class BatchTable:
-    """A table that only grows, one numbered batch at a time. Any Parquet or text reader can read it."""
+    """A table that only grows, one numbered batch at a time. Any Parquet or text reader can read it.
+
+    ``metrics`` are named aggregates that are observed while a batch is written, and committed with it.
+    """
 
     _LABEL = "batch"
 
@@ -39,12 +43,14 @@ class BatchTable:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        metrics: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._file_format = file_format
         self._partition_by = list(partition_by)
+        self._metrics = [metric.alias(name) for name, metric in (metrics or {}).items()]
         self._folder = Folder(spark, path)
 
     def batches(self, before: int | None = None) -> list[int]:
@@ -68,12 +74,24 @@ class BatchTable:
         elif self.has(batch_id + 1):
             raise ValueError(f"{self.path} is past batch {batch_id}. Was the stream's checkpoint removed?")
         if not self.has(batch_id):
-            staged = staging_name()
-            writer = rows.to(self.schema).write.format(self._file_format)
-            writer.save(f"{self.path}/{staged}", partitionBy=self._partition_by or None)
+            staged, observed = staging_name(), Observation()
+            with inspected_write(rows, self.path.rpartition("/")[2]) as rows:
+                self._save(rows.observe(observed, *self._metrics) if self._metrics else rows, staged)
+            if self._metrics:
+                Folder(self.spark, f"{self.path}/{staged}").write_json(_METRICS, observed.get)
             self._folder.rename(staged, f"{self._LABEL}={batch_id}")
         return self._scan([batch_id])
 
+    def metrics(self, batch_id: int) -> dict:
+        """The values that the metrics had for a committed batch."""
+        return self._folder.read_json(f"{self._LABEL}={batch_id}/{_METRICS}")
+
+    def metric_totals(self, names: Sequence[str], before: int | None = None) -> dict[str, int]:
+        """The sums of some counting metrics over the committed batches."""
+        # Spark's readers skip these files, as they should for the table's rows.
+        batches = [self.metrics(batch) for batch in self.batches(before)]
+        return {name: sum(batch[name] for batch in batches) for name in names}
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows."""
         return self._scan(self.batches(before))
@@ -82,41 +100,47 @@ class BatchTable:
         """The rows of the newest batch only, for tables where each batch replaces the one before."""
         return self._scan(self.batches(before)[-1:])
 
-    def _scan(self, batches: Sequence[int], with_batch: bool = False) -> DataFrame:
+    def _save(self, rows: DataFrame, name: str) -> None:
+        writer = rows.to(self.schema).write.format(self._file_format)
+        writer.save(f"{self.path}/{name}", partitionBy=self._partition_by or None)
+
+    def _scan(self, batches: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(self._LABEL, LongType())])
         reader = self.spark.read.format(self._file_format).schema(schema)
-        if batches:
-            rows = reader.load([f"{self.path}/{self._LABEL}={batch}" for batch in batches], basePath=self.path)
-        else:
-            rows = reader.load([]).limit(0)
-        return rows if with_batch else rows.drop(self._LABEL)
+        paths = [f"{self.path}/{self._LABEL}={batch}" for batch in batches]
+        return (reader.load(paths, basePath=self.path) if paths else reader.load([]).limit(0)).drop(self._LABEL)
+
+
+class _BucketedTable(BatchTable):
+    """Batches that Spark buckets and sorts by a hash of some columns."""
 
+    def __init__(self, *arguments, bucket_by: Sequence[str], n_buckets: int, **settings):
+        super().__init__(*arguments, **settings)
+        self.bucket_by, self.n_buckets = list(bucket_by), n_buckets
 
-def _run_length(batch_id: int) -> int:
-    """How many batches the run that ends with this one covers."""
-    length = 1
-    while (batch_id + 1) % (length * _MERGE_FAN_IN) == 0:
-        length *= _MERGE_FAN_IN
-    return length
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out as they will be stored. Wide columns that are added after this are never shuffled."""
+        return rows.withColumn(KEY_HASH, self._key_hash()).repartition(self.n_buckets, KEY_HASH)
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*[F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by])
 
-def _among(wanted: DataFrame, name: str) -> Column | None:
-    """A filter for the wanted values of a column by which Parquet skips row groups and pages, if they are few."""
-    values = [value for (value,) in wanted.select(name).dropna().distinct().take(_MOST_PUSHED_KEYS + 1)]
-    if len(values) > _MOST_PUSHED_KEYS:
-        return None
-    lists = [F.col(name).isin(values[at : at + _KEYS_PER_LIST]) for at in range(0, len(values), _KEYS_PER_LIST)]
-    return reduce(operator.or_, lists, F.lit(False))
+    def _save(self, rows: DataFrame, name: str) -> None:
+        stored, table = rows.to(StructType([*self.schema, StructField(KEY_HASH, LongType())])), f"t{uuid.uuid4().hex}"
+        writer = stored.write.bucketBy(self.n_buckets, KEY_HASH).sortBy(KEY_HASH)
+        writer.saveAsTable(table, "parquet", path=f"{self._folder.full_path()}/{name}")
+        # Spark writes buckets only to a named table. This one is external, so its files stay.
+        rows.sparkSession.sql(f"DROP TABLE {table}")
 
 
-class KeyedTable(BatchTable):
+class KeyedTable(_BucketedTable):
     """A table where writing a key replaces all rows that earlier batches hold under that key.
 
     A key may own several rows, such as the chunks of an article. A row whose ``live_column`` is null records
     that the key now has none: it hides the older rows and is itself hidden from ``read``.
 
-    Batches are merged into runs sorted by key as they are written, so that a reader opens only logarithmically many
-    folders, at most 42 after a month of ten-second batches, and a lookup skips most of each.
+    The batches are partitions of one Spark table that is bucketed by a hash of the key, or of its ``bucket_by`` part.
+    So neither reading nor looking up shuffles stored rows, and writing a batch touches no earlier one.
     """
 
     def __init__(
@@ -127,17 +151,21 @@ class KeyedTable(BatchTable):
         key: Sequence[str],
         *,
         live_column: str | None = None,
+        bucket_by: Sequence[str] | None = None,
+        metrics: Mapping[str, Column] | None = None,
     ):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        self._live_column = live_column
-        self._compacted = BatchTable(spark, f"{path}/_compacted", self.schema)
-        self._runs = BatchTable(spark, f"{path}/_runs", self.schema)
-        definition = {"schema": self.schema.jsonValue(), "key": self.key, "live_column": live_column}
+        n_buckets = int(spark.conf.get(BUCKETS, None) or spark.sparkContext.defaultParallelism)
+        super().__init__(spark, path, schema, bucket_by=bucket_by or key, n_buckets=n_buckets, metrics=metrics)
+        self.key, self._live_column = list(key), live_column
+        meaning = dict(schema=self.schema.jsonValue(), key=self.key, live_column=live_column, bucket_by=self.bucket_by)
         if not self._folder.has(_DEFINITION):
-            self._folder.write_json(_DEFINITION, definition)
-        elif self._folder.read_json(_DEFINITION) != definition:
+            self._folder.write_json(_DEFINITION, meaning | {"n_buckets": n_buckets, "identity": uuid.uuid4().hex})
+        definition = self._folder.read_json(_DEFINITION)
+        if definition | meaning != definition:
             raise ValueError(f"{path} holds a table with another schema or key.")
+        self.n_buckets, self._identity = definition["n_buckets"], definition["identity"]
+        layout = {"bucket_by": self.bucket_by, "n_buckets": self.n_buckets}
+        self._compacted = _BucketedTable(spark, f"{path}/_compacted", self.schema, **layout)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -148,100 +176,103 @@ class KeyedTable(BatchTable):
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """The table that some job created at the path."""
         saved = Folder(spark, path).read_json(_DEFINITION)
-        schema = StructType.fromJson(saved["schema"])
-        return cls(spark, path, schema, saved["key"], live_column=saved["live_column"])
+        settings = {name: saved.get(name) for name in ("live_column", "bucket_by")}
+        return cls(spark, path, StructType.fromJson(saved["schema"]), saved["key"], **settings)
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Commit the rows as the given or the next batch, and merge the run that it completes."""
-        batch_id = self.next_batch() if batch_id is None else batch_id
-        written, length = super().write(rows, batch_id), _run_length(batch_id)
-        if length > 1 and not self._runs.has(batch_id):
-            self._runs.write(self._merged(self._pieces(batch_id - length, batch_id + 1)), batch_id)
-        return written
+        """Commit the rows as the given or the next batch. Rows that came through ``by_bucket`` stay where they are."""
+        return super().write(rows if KEY_HASH in rows.columns else self.by_bucket(rows), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows of every key."""
-        return self._live(self._current(*self._layers(self._history(before))))
+        pieces = self._pieces(before)
+        if len(pieces) > 1:
+            return self._live(self._current(self._versions(pieces)).select(self.schema.names))
+        return self._live(next((table._scan([batch]) for table, batch in pieces), None) or self._scan([]))
 
     def read_where(self, condition: Column, before: int | None = None) -> DataFrame:
         """The current rows that meet a condition, found by scans that the condition narrows."""
-        ever_met = reduce(DataFrame.union, [layer.drop("batch") for layer in self._layers(self._history(before))])
-        return self._live(self.lookup(saved(ever_met.where(condition).select(self.key)), before)).where(condition)
-
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(self._live_column).isNotNull()) if self._live_column else rows
+        ever_met = self._versions(self._pieces(before)).where(condition).select(self.key)
+        return self._live(self.lookup(ever_met, before)).where(condition)
 
     def lookup(self, wanted: DataFrame, before: int | None = None, *, within: Column | None = None) -> DataFrame:
-        """The current rows, hidden ones included, whose key columns match those that ``wanted`` has.
+        """The current rows, hidden ones included, that match ``wanted`` in the key columns that it has.
 
-        ``within`` narrows the scan further. If a row meets it, so must every later row of its key.
+        Those must include ``bucket_by``. ``within`` narrows the scan; if a row meets it, so must its key's later ones.
         """
-        if not (pieces := self._history(before)):
+        if not (pieces := self._pieces(before)):
             return self._scan([])
-        keys, layers = wanted.select([name for name in self.key if name in wanted.columns]), self._layers(pieces)
-        # Batches follow time, so a time in the key rules out most files unread.
-        tests = [F.col(name).between(*time_span(keys, name)) for name, kind in keys.dtypes if kind == "timestamp"]
-        if (listed := _among(keys, self.key[0])) is None:
-            # Article numbers rise with time, so the range of a large batch still rules out the older files.
-            listed = F.col(self.key[0]).between(*keys.agg(F.min(self.key[0]), F.max(self.key[0])).first())
-            layers = [narrowed_to(layer, keys, keys.columns) for layer in layers]
-        test = reduce(operator.and_, [one for one in (*tests, listed, within) if one is not None], F.lit(True))
-        return salted_join(self._current(*[layer.where(test) for layer in layers]), keys.distinct(), keys.columns)
+        keys = wanted.select([name for name in self.key if name in wanted.columns]).dropna()
+        versions = self._versions(pieces).where(F.lit(True) if within is None else within)
+        for name in (name for name, kind in keys.dtypes if kind == "timestamp"):
+            versions = versions.where(F.col(name).between(*time_span(keys, name)))
+        by_hash = keys.groupBy(self._key_hash().alias(KEY_HASH)).agg(F.collect_set(F.struct("*")).alias("_wanted"))
+        if len(hashes := by_hash.select(KEY_HASH).take(_MOST_LISTED_KEYS + 1)) <= _MOST_LISTED_KEYS:
+            versions = versions.where(f"{KEY_HASH} IN ({', '.join(f'{one}L' for (one,) in hashes) or 'NULL'})")
+        # Spark keeps a side in its buckets only if the join is on nothing but their column.
+        found = versions.join(by_hash.hint("shuffle_hash"), KEY_HASH)
+        matches = found.where(F.array_contains("_wanted", F.struct(*keys.columns))).drop("_wanted")
+        return self._current(matches).select(self.schema.names)
 
     def improvements(
         self, rows: DataFrame, order: Sequence[str], before: int | None = None, *, lowest_wins: bool = False
     ) -> DataFrame:
-        """Of one row per key, those whose key is new or whose ``order`` columns beat the stored ones."""
-        if not self._history(before):
+        """Of one row per key, those whose key is new or whose ``order`` columns beat the stored ones.
+
+        Where the highest arrival number wins, a batch that comes in order skips every stored file by its statistics.
+        """
+        if not self._pieces(before):
             return rows
-        offered, held = F.struct(*order), F.col("_held")
-        stored = self.lookup(rows, before).select(*self.key, offered.alias("_held")).distinct()
+        offered, held, rivals = F.struct(*order), F.col("_held"), None
+        if not lowest_wins and self.schema[order[0]].dataType == LongType():
+            rivals = F.col(order[0]) >= rows.agg(F.min(order[0])).first()[0]
+        stored = self.lookup(rows, before, within=rivals).select(*self.key, offered.alias("_held")).distinct()
         wins = offered < held if lowest_wins else offered > held
         return rows.join(stored, self.key, "left").where(held.isNull() | wins).drop("_held")
 
+    def n_pieces(self) -> int:
+        """How many folders a reader must open."""
+        return len(self._pieces(None))
+
     def compact(self) -> None:
         """Save the current rows, so that readers skip all batches so far. Safe while a stream is writing."""
-        for newest in self.batches()[-1:]:
-            self._compacted.write(self._merged(self._history(newest + 1)), newest)
-
-    def in_key_order(self, rows: DataFrame) -> DataFrame:
-        """The rows laid out so that each file and page holds a narrow range of keys."""
-        return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-
-    def _merged(self, pieces: list[tuple[BatchTable, int]]) -> DataFrame:
-        return self.in_key_order(self._current(*self._layers(pieces)))
-
-    def _pieces(self, after: int, before: int) -> list[tuple[BatchTable, int]]:
-        """The fewest runs and batches that cover the batches between two numbers, oldest first."""
-        pieces, batch_id = [], before - 1
-        while batch_id > after:
-            is_run = batch_id - _run_length(batch_id) >= after and self._runs.has(batch_id)
-            if is_run or self.has(batch_id):
-                pieces.append((self._runs if is_run else self, batch_id))
-            batch_id -= _run_length(batch_id) if is_run else 1
-        return pieces[::-1]
-
-    def _history(self, before: int | None) -> list[tuple[BatchTable, int]]:
-        before = self.next_batch() if before is None else before
-        compacted = self._compacted.batches(before)[-1:]
-        return [(self._compacted, last) for last in compacted] + self._pieces(max(compacted, default=-1), before)
+        if len(pieces := self._pieces(None)) > 1:
+            self._compacted.write(self._current(self._versions(pieces)), pieces[-1][1])
 
-    def _layers(self, pieces: list[tuple[BatchTable, int]]) -> list[DataFrame]:
-        """The oldest piece, followed by the changes since, if any."""
+    def _pieces(self, before: int | None) -> list[tuple[BatchTable, int]]:
+        """The newest compacted state, if any, and the batches since."""
+        compacted = self._compacted.batches(before)[-1:]
+        later = [(self, batch) for batch in self.batches(before) if batch > max(compacted, default=-1)]
+        return [(self._compacted, batch) for batch in compacted] + later
+
+    def _versions(self, pieces: list[tuple[BatchTable, int]]) -> DataFrame:
+        """All rows of the pieces, read through the session's catalog, where Spark learns of buckets."""
+        path = self._folder.full_path()
+        name = f"tickerloom_{hashlib.sha256(f'{self._identity} {path}'.encode()).hexdigest()[:32]}"
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, {KEY_HASH} bigint)
+            USING parquet PARTITIONED BY (compacted int, batch bigint)
+            CLUSTERED BY ({KEY_HASH}) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"""
+        )
+        folders = {
+            f"compacted = {int(table is not self)}, batch = {batch}": f"{table.path[len(self.path) :]}/batch={batch}"
+            for table, batch in pieces
+        }
         if not pieces:
-            return [self._scan([])]
-        (oldest, first), later = pieces[0], {}
-        for table, batch_id in pieces[1:]:
-            later.setdefault(table, []).append(batch_id)
-        changes = [table._scan(batches, with_batch=True) for table, batches in later.items()]
-        return [oldest._scan([first]), reduce(DataFrame.union, changes)] if changes else [oldest._scan([first])]
-
-    def _current(self, base: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-        if changes is None:
-            return base
-        rewritten = changes.groupBy(*self.key).agg(F.max("batch").alias("_newest"))
-        rows = salted_join(base.unionByName(changes, allowMissingColumns=True), rewritten, self.key, "left")
-        return rows.where(F.col("batch").eqNullSafe(F.col("_newest"))).select(self.schema.names)
+            return self.spark.table(name).limit(0)
+        added = " ".join(f"PARTITION ({values}) LOCATION '{location}{folder}'" for values, folder in folders.items())
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+        (oldest, first), (_, last) = pieces[0], pieces[-1]
+        is_compacted = f"int(batch = {first} AND {oldest is not self})"
+        return self.spark.table(name).where(f"batch BETWEEN {first} AND {last} AND compacted = {is_compacted}")
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        newest = F.max("batch").over(Window.partitionBy(KEY_HASH, *self.key))
+        return versions.withColumn("_newest", newest).where("batch = _newest").drop("_newest")
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(self._live_column).isNotNull()) if self._live_column else rows
 
 
 class _Editions(BatchTable):
