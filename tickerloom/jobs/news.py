@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom import schemas
 from tickerloom.operators.news import ALL_SYMBOLS, deliveries, frame_articles, mentions_any
@@ -15,7 +14,15 @@ from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import BatchTable, KeyedTable
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming.dedupe import first_seen
-from tickerloom.streaming.runner import DRAIN, StreamOptions, run_stream, start_stream, stream_table, wait_for
+from tickerloom.streaming.runner import (
+    DRAIN,
+    RunningStream,
+    StreamOptions,
+    run_stream,
+    start_stream,
+    stream_table,
+    wait_for,
+)
 
 ROUTED_ARTICLES = (
     "frame_id bigint, item_index int, route_key string, id bigint, headline string, url string,"
@@ -42,7 +49,7 @@ def start_article_stream(
     *,
     tickers: Sequence[str],
     options: StreamOptions,
-) -> StreamingQuery:
+) -> RunningStream:
     """Start handing ``deliver`` the articles in each batch of socket frames that mention one of the tickers."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -93,7 +100,7 @@ def announce_stories(spark: SparkSession, news: str, output: str, *, options: St
     """Append the first version ever seen of each article to ``<output>/stories``."""
     stories = BatchTable(spark, f"{output}/stories", STORIES)
     versions = stream_news(spark, news, options, *stories.schema.names).dropna(subset="id")
-    run_stream(first_seen(versions, ["id"], ["seq"]), stories.write, output, options, "update")
+    run_stream(first_seen(versions, "id", ["seq"]), stories.write, output, options, "append")
     return stories.read()
 
 

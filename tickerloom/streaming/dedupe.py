@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.times import seconds_between
 from tickerloom.operators.ordered import along, previous
-from tickerloom.operators.rows import earliest, latest
+from tickerloom.operators.rows import latest
+from tickerloom.streaming.state import Step, Transition, with_state
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -20,14 +21,17 @@ def is_new_key() -> Column:
     return F.min("_batch_at") == F.max("_batch_at")
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row ever seen for each key. Run the stream in update mode.
+def _pass_if_new(seen: dict | None, row: dict) -> Transition:
+    return {"is_seen": True}, [] if seen else [row]
 
-    ``dropDuplicates`` would pass any one of a batch's rows and send all repeats of a key to one task. This
-    aggregate respects ``order`` within a batch and reduces repeats before the shuffle.
+
+def first_seen(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The first row ever seen for each key, and every row without one. Run the stream in append mode.
+
+    ``dropDuplicates`` would pass any one of a batch's rows and send all repeats of a key to one task. This respects
+    ``order`` within a batch and drops repeats before the shuffle. The state holds nothing but the keys.
     """
-    firsts = earliest(with_batch_time(stream), keys, order, _is_new=is_new_key())
-    return firsts.where("_is_new").select(*stream.columns)
+    return with_state(stream, key, order, Step(_pass_if_new, "is_seen boolean", stream.schema, keep="first"))
 
 
 def after_quiet_period(sightings: DataFrame, remembered: DataFrame, seconds: int) -> DataFrame:

@@ -1,7 +1,9 @@
 """Reading folders as streams and running a function on each of their batches."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +11,19 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tickerloom import schemas
 from tickerloom.functions.json import allow_repeated_names
-from tickerloom.session import cached, spread
+from tickerloom.session import saved, scratch, spread
 from tickerloom.sources.files import numbered, text_lines
 from tickerloom.sources.folders import Folder
+from tickerloom.sources.store import BatchTable
+from tickerloom.streaming.inspection import ProgressLog, inspected, log_progress
+from tickerloom.streaming.state import Step, with_state
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 # Arrival numbers that a job hands out itself hold the batch number above this many bits of position.
 POSITION_BITS = 40
 
-# A small batch should not write one file for every partition of the state.
-_CHANGES_PER_TASK = 20_000
+_POLL_SECONDS = 0.2
 
 
 @dataclass(frozen=True)
@@ -31,11 +35,17 @@ class StreamOptions:
     max_files: the most files in one batch, oldest first. Jobs that depend on arrival order need the files to
         appear in that order, while the rows of one batch may come in any.
     line_format: whether feeds of lines are ``"parquet"`` tables with a ``line_id`` or ``"text"`` files.
+    max_bytes: the most bytes of files in one batch, instead of ``max_files``. A larger file is a batch of its own.
+    inspect: the steps and tables, or ``"*"``, whose rows are counted and sampled in ``<output>/progress``.
+    on_progress: is handed each batch's line of that table while the stream runs.
     """
 
     interval: str | None = None
     max_files: int | None = None
     line_format: str = "parquet"
+    max_bytes: int | None = None
+    inspect: Sequence[str] = ()
+    on_progress: Callable[[dict], None] = log_progress
 
     def __post_init__(self):
         if self.line_format not in ("parquet", "text"):
@@ -49,6 +59,8 @@ BOUNDED = StreamOptions(max_files=1000)
 def _reader(spark: SparkSession, options: StreamOptions) -> DataStreamReader:
     # By default Spark would silently ignore a file that is moved in with a time more than a week old.
     reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    if options.max_bytes:
+        return reader.option("maxBytesPerTrigger", options.max_bytes)
     return reader.option("maxFilesPerTrigger", options.max_files) if options.max_files else reader
 
 
@@ -84,45 +96,87 @@ def _after_state_update(handle: BatchHandler) -> BatchHandler:
     """Wrap the handler of a stateful stream, whose state only advances if the whole batch is computed."""
 
     def handle_computed(batch: DataFrame, batch_id: int) -> None:
-        settings = batch.sparkSession.conf
-        adaptive, n_partitions = settings.get("spark.sql.adaptive.enabled"), batch.rdd.getNumPartitions()
-        # Coalescing changes no partition, but drops a stale sort order on which caching the batch would fail.
-        with cached(batch.coalesce(n_partitions)) as rows:
-            n_tasks = 1 + rows.count() // _CHANGES_PER_TASK
-            # Spark turns this off for the stateful step. What the handler runs are ordinary queries.
-            settings.set("spark.sql.adaptive.enabled", "true")
-            try:
-                handle(rows.coalesce(min(n_tasks, n_partitions)), batch_id)
-            finally:
-                settings.set("spark.sql.adaptive.enabled", adaptive)
+        # As a table, the batch is computed exactly once, outlives executors, and has a size that plans can go by.
+        rows, settings = saved(batch), batch.sparkSession.conf
+        adaptive = settings.get("spark.sql.adaptive.enabled")
+        # Spark turns this off for the stateful step. What the handler runs are ordinary queries.
+        settings.set("spark.sql.adaptive.enabled", "true")
+        try:
+            handle(rows, batch_id)
+        finally:
+            settings.set("spark.sql.adaptive.enabled", adaptive)
 
     return handle_computed
 
 
+@dataclass(frozen=True)
+class RunningStream:
+    """A started query, and the listener that reports on it, if any."""
+
+    spark: SparkSession
+    query: StreamingQuery
+    progress: ProgressLog | None
+
+    def stop(self) -> None:
+        """Stop the query if it still runs, and finish its reports."""
+        self.query.stop()
+        if self.progress:
+            self.progress.flush()
+            self.spark.streams.removeListener(self.progress)
+
+
 def start_stream(
     stream: DataFrame, handle: BatchHandler, output: str, options: StreamOptions, state_mode: str | None = None
-) -> StreamingQuery:
-    """Start calling ``handle`` for each batch, saving the position in ``<output>/checkpoint``.
+) -> RunningStream:
+    """Start calling ``handle`` for each batch, saving the position and any state in ``<output>/checkpoint``.
 
-    A stream that ends in a stateful operator names that operator's output mode in ``state_mode``.
+    A stream with a stateful operator names that operator's output mode in ``state_mode``, and always reports its
+    progress. The intermediate tables of a batch are freed when its handler returns.
     """
+    spark, name = stream.sparkSession, f"tickerloom-{uuid.uuid4().hex}"
     # The batches run in a copy of the session, which later changes of settings do not reach.
-    allow_repeated_names(stream.sparkSession)
-    writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
+    allow_repeated_names(spark)
+    writer, progress = stream.writeStream.queryName(name).option("checkpointLocation", f"{output}/checkpoint"), None
     if state_mode:
         writer, handle = writer.outputMode(state_mode), _after_state_update(handle)
+    if state_mode or options.inspect:
+        spark.streams.addListener(progress := ProgressLog(spark, name, output, options.inspect, options.on_progress))
+
+    def handle_watched(batch: DataFrame, batch_id: int) -> None:
+        with scratch(spark), progress.batch(batch_id) if progress else nullcontext():
+            handle(batch, batch_id)
+
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    return RunningStream(spark, writer.foreachBatch(handle_watched).trigger(**trigger).start(), progress)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all the streams have ended. If one fails, stop the others and raise its error."""
+def wait_for(*streams: RunningStream, until: Callable[[], bool] = lambda: False) -> None:
+    """Block until all the streams have ended or the condition holds. If one fails, stop the others and raise."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
+        while not (all([stream.query.awaitTermination(_POLL_SECONDS) for stream in streams]) or until()):
             continue
     finally:
-        for query in queries:
-            query.stop()
+        for stream in streams:
+            stream.stop()
+
+
+def run_source(stream: DataFrame, handle: BatchHandler, output: str, options: StreamOptions) -> None:
+    """Like ``run_stream`` for a source written in Python, of which Spark by itself would drain only one batch."""
+    running = start_stream(stream, handle, output, replace(options, interval=options.interval or "0 seconds"))
+    try:
+        if options.interval:
+            running.query.awaitTermination()
+        else:
+            running.query.processAllAvailable()
+    finally:
+        running.stop()
+
+
+def saved_offset(spark: SparkSession, output: str) -> str:
+    """The JSON offset that the only source of a stream has reached by its checkpoint, or an empty one."""
+    offsets = Folder(spark, f"{output}/checkpoint/offsets")
+    batches = [int(name) for path in offsets.matching("*") if (name := path.rpartition("/")[2]).isdigit()]
+    return offsets.read_bytes(str(max(batches))).decode().rpartition("\n")[2] if batches else "{}"
 
 
 def run_stream(
@@ -132,13 +186,27 @@ def run_stream(
     wait_for(start_stream(stream, handle, output, options, state_mode))
 
 
+def run_step(
+    stream: DataFrame, key: str, order: Sequence[str], step: Step, output: str, options: StreamOptions = DRAIN
+) -> DataFrame:
+    """Append what a step makes of each key's rows to ``<output>/rows``. It lies between "keyed" and "stepped"."""
+    table = BatchTable(stream.sparkSession, f"{output}/rows", step.output)
+    stepped = inspected(with_state(inspected(stream, "keyed"), key, order, step), "stepped")
+    run_stream(stepped, table.write, output, options, "append")
+    return table.read()
+
+
+def numbered_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+    """A batch of ``stream_lines`` with a ``line_id``, dealt out to all cores."""
+    return spread(batch) if "line_id" in batch.columns else with_line_ids(batch, batch_id)
+
+
 def run_lines(
     spark: SparkSession, location: str, handle: BatchHandler, output: str, options: StreamOptions
 ) -> None:
     """Call ``handle`` for each batch of numbered lines of a feed."""
 
     def handle_lines(batch: DataFrame, batch_id: int) -> None:
-        lines = spread(batch) if "line_id" in batch.columns else with_line_ids(batch, batch_id)
-        handle(lines, batch_id)
+        handle(numbered_batch(batch, batch_id), batch_id)
 
     run_stream(stream_lines(spark, location, options), handle_lines, output, options)
