@@ -98,8 +98,6 @@ def test_archives_are_plain_json_lines(spark, handmade, tmp_path):
     assert values("news/rejects", "reject_reason") == {"bad_frame", "no_article"}
     assert values("filings/rejects", "reject_reason") == {"bad_xml", "incomplete_entry"}
     assert values("filings/outcomes", "outcome") >= {"no_cik", "fetch_failed", "no_symbol"}
-    assert spark.read.parquet(f"{tmp_path}/filings/seen").columns == ["id", "batch"]
-    assert values("filings/seen", "id") == values("filings/outcomes", "id")
     assert values("filings/fetched", "url") == {f"{ARCHIVE}{n}/{n}/{n}.txt" for n in range(9)}
 
 

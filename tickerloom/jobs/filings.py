@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom import schemas
+from tickerloom.functions.json import allow_repeated_names
 from tickerloom.operators.events import accepted_events, decode_lines, field
 from tickerloom.operators.feeds import FILING_FIELDS, feed_entries
 from tickerloom.operators.rejects import accepted, also_reject, rejected, rejected_lines
@@ -15,11 +15,20 @@ from tickerloom.operators.tickers import archive_line, fund_tickers, look_up_tic
 from tickerloom.session import cached, spread
 from tickerloom.sources.files import listing_rows, named_like, parse_listings
 from tickerloom.sources.quarantine import quarantine
-from tickerloom.sources.store import BatchTable, KeyedTable, publish
+from tickerloom.sources.store import BatchTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.sources.web import SINGLE_ATTEMPT, Web, fetch_and_store
-from tickerloom.streaming.dedupe import after_quiet_period, unexpired
-from tickerloom.streaming.runner import DRAIN, StreamOptions, run_lines, start_stream, stream_table, wait_for
+from tickerloom.streaming.dedupe import after_quiet_period, first_seen, unexpired
+from tickerloom.streaming.inspection import inspected
+from tickerloom.streaming.runner import (
+    DRAIN,
+    RunningStream,
+    StreamOptions,
+    run_lines,
+    start_stream,
+    stream_table,
+    wait_for,
+)
 
 ENTRY_ORDER = ["poll_id", "entry_index"]
 REPEAT_MEMORY_SECONDS = 3600
@@ -71,21 +80,20 @@ def start_filing_stream(
     web: Web,
     archive_url: str,
     options: StreamOptions,
-) -> StreamingQuery:
+) -> RunningStream:
     """Start handing ``deliver`` each batch's filings that were never seen before and got a ticker."""
     listed = read_table(spark, directory, schemas.DIRECTORY)
-    seen = KeyedTable(spark, f"{output}/seen", "id string", ["id"])
-
-    def handle(snapshots: DataFrame, batch_id: int) -> None:
-        with cached(feed_entries(spread(snapshots))) as entries:
-            quarantine(output, batch_id, _rejected_entries(entries))
-            firsts = earliest(accepted(entries).drop("payload"), ["id"], ENTRY_ORDER)
-            with cached(firsts.join(seen.lookup(accepted(entries), before=batch_id), "id", "left_anti")) as new:
-                outcomes = _record_outcomes(new, listed, web, archive_url, output, batch_id)
-        seen.write(outcomes, batch_id)
+    snapshots = stream_table(spark, polls, schemas.POLLS, options).select("poll_id", "status", "body")
+    entries = feed_entries(snapshots.repartition(spark.sparkContext.defaultParallelism, "poll_id"))
+    # A refused entry goes on without a key, so the state neither holds it nor hides a later, complete one for it.
+    keyed = inspected(entries, "entries").withColumn("id", F.when(F.col("reject_reason").isNull(), F.col("id")))
+
+    def handle(passed: DataFrame, batch_id: int) -> None:
+        quarantine(output, batch_id, _rejected_entries(passed))
+        outcomes = _record_outcomes(accepted(passed), listed, web, archive_url, output, batch_id)
         deliver(outcomes.dropna(subset="ticker"), batch_id)
 
-    return start_stream(stream_table(spark, polls, schemas.POLLS, options), handle, output, options)
+    return start_stream(first_seen(keyed, "id", ENTRY_ORDER), handle, output, options, "append")
 
 
 def _archive(spark: SparkSession, output: str) -> BatchTable:
@@ -154,6 +162,7 @@ def drop_recent_repeats(
 
 def load_ticker_listings(files: DataFrame, output: str, *, pattern: str = "*tickers.json") -> DataFrame:
     """Turn the ticker listings among a table of files, such as ``scan_folder`` gives, into ``<output>/directory``."""
+    allow_repeated_names(files.sparkSession)
     with cached(parse_listings(named_like(files, pattern))) as listings:
         unreadable = listings.withColumn("reject_reason", F.when(F.col("listing").isNull(), "bad_listing"))
         quarantine(output, None, rejected(unreadable, "ticker_files", "file_path"))
@@ -162,4 +171,5 @@ def load_ticker_listings(files: DataFrame, output: str, *, pattern: str = "*tick
 
 def derive_fund_tickers(filing_lines: DataFrame, texts: DataFrame, output: str) -> DataFrame:
     """Write the share classes of the filers that have no ticker to the lookup table ``<output>/additions``."""
+    allow_repeated_names(texts.sparkSession)
     return publish(fund_tickers(accepted_events(filing_lines), texts), f"{output}/additions")

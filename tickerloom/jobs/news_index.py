@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from tickerloom.functions.html import plain_text
 from tickerloom.functions.meta import without
 from tickerloom.functions.text import stable_id
-from tickerloom.jobs.revisions import version_rejects
+from tickerloom.jobs.revisions import run_on_time_versions
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, Embedder, embedding
 from tickerloom.operators.documents import PASSAGES_PER_ARTICLE_CHUNK, article_chunks, plain_meta
 from tickerloom.operators.events import decode_lines, field, normalized_event
 from tickerloom.operators.rejects import accepted, also_reject, rejected_lines
-from tickerloom.operators.revisions import checked_version_lines
 from tickerloom.operators.rows import latest
 from tickerloom.operators.windows import BURST_WINDOWS, Windows, one_per_window
 from tickerloom.session import cached
 from tickerloom.sources.model_tags import tag_model
 from tickerloom.sources.quarantine import quarantine
-from tickerloom.sources.store import KeyedTable
-from tickerloom.streaming.clocks import WAIT_SECONDS, ArticleClocks
-from tickerloom.streaming.runner import BOUNDED, DRAIN, StreamOptions, run_lines
+from tickerloom.sources.store import KEY_HASH, BatchTable, KeyedTable
+from tickerloom.sources.vector_store import VectorStore
+from tickerloom.streaming.clocks import WAIT_SECONDS
+from tickerloom.streaming.runner import BOUNDED, DRAIN, BatchHandler, StreamOptions, run_lines
 
 ARTICLE_CHUNKS = (
     "article_id string, chunk_index int, line_id bigint, content string, headline string, summary string,"
@@ -29,11 +29,30 @@ WINDOW_CHUNKS = (
     "id string, window_start timestamp, chunk_index int, line_id bigint, headline string, content string,"
     " updated_at timestamp"
 )
+VERSION_CHUNKS = (
+    "line_id bigint, chunk_index int, article_id string, content string, digest string, first_line_id bigint,"
+    " reused boolean, vector array<float>"
+)
+
+_CHUNK_ORDER = ["line_id", "chunk_index"]
+
+
+def _run_articles(spark: SparkSession, lines: str, handle: BatchHandler, output: str, options: StreamOptions) -> None:
+    """Call ``handle`` with each batch's events that have an ``article_id``, and quarantine the other lines."""
+
+    def decode(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_lines(batch).withColumn("article_id", field("id"))
+        with cached(also_reject(decoded, F.col("article_id").isNull(), "no_id")) as checked:
+            quarantine(output, batch_id, rejected_lines(checked, "news"))
+            handle(accepted(checked).select("article_id", "line_id", "url", "event"), batch_id)
+
+    run_lines(spark, lines, decode, output, options)
 
 
-def _embedded_chunks(articles: DataFrame, embedder: Embedder, chunk_size: int, cleaning: str) -> DataFrame:
+def _described_chunks(articles: DataFrame, chunk_size: int, cleaning: str) -> DataFrame:
     cleaned = F.col("cleaned")
     described = articles.withColumn("cleaned", plain_meta(without(normalized_event(), "content"))).select(
+        KEY_HASH,
         "article_id",
         "line_id",
         "url",
@@ -44,8 +63,7 @@ def _embedded_chunks(articles: DataFrame, embedder: Embedder, chunk_size: int, c
     )
     pieces = F.posexplode_outer(article_chunks(F.col("body"), chunk_size, cleaning))
     chunks = described.select("*", pieces.alias("chunk_index", "content"))
-    vector = F.when(F.col("content").isNotNull(), embedding("content", embedder))
-    return chunks.withColumns({"id": stable_id("article_id", "chunk_index"), "vector": vector})
+    return chunks.drop("body").withColumn("id", stable_id("article_id", "chunk_index"))
 
 
 def index_news(
@@ -56,27 +74,58 @@ def index_news(
     chunk_size: int = PASSAGES_PER_ARTICLE_CHUNK,
     cleaning: str = "plain",
     embedder: Embedder = OFFLINE_EMBEDDER,
+    vectors: str | None = None,
     options: StreamOptions = BOUNDED,
 ) -> DataFrame:
     """Keep the embedded chunks of each article's last event in ``<output>/store``, and none of its older ones.
 
-    A chunk has ``chunk_size`` passages, each cleaned by the preset that ``cleaning`` names.
+    A chunk has ``chunk_size`` passages, each cleaned by the preset that ``cleaning`` names. Given a store of
+    ``vectors``, only the chunks that a revision really changes reach the model.
     """
     tag_model(spark, f"{output}/store", embedder)
     store = KeyedTable(spark, f"{output}/store", ARTICLE_CHUNKS, ["article_id"], live_column="chunk_index")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_lines(batch).withColumn("article_id", field("id"))
-        with cached(also_reject(decoded, F.col("article_id").isNull(), "no_id")) as checked:
-            quarantine(output, batch_id, rejected_lines(checked, "news"))
-            events = accepted(checked).select("article_id", "line_id", "url", "event")
-            changed = store.improvements(latest(events, store.key, ["line_id"]), ["line_id"], before=batch_id)
-            store.write(_embedded_chunks(changed, embedder, chunk_size, cleaning), batch_id)
+    def handle(events: DataFrame, batch_id: int) -> None:
+        changed = store.improvements(latest(events, store.key, ["line_id"]), ["line_id"], before=batch_id)
+        chunks = _described_chunks(store.by_bucket(changed), chunk_size, cleaning)
+        if vectors:
+            chunks = VectorStore(spark, vectors, embedder).embedded(chunks.drop(KEY_HASH), _CHUNK_ORDER)
+        else:
+            chunks = chunks.withColumn("vector", F.when(F.col("content").isNotNull(), embedding("content", embedder)))
+        store.write(chunks, batch_id)
 
-    run_lines(spark, lines, handle, output, options)
+    _run_articles(spark, lines, handle, output, options)
     return store.read()
 
 
+def embed_versions(
+    spark: SparkSession,
+    lines: str,
+    vectors: str,
+    output: str,
+    *,
+    chunk_size: int = PASSAGES_PER_ARTICLE_CHUNK,
+    cleaning: str = "plain",
+    embedder: Embedder = OFFLINE_EMBEDDER,
+    options: StreamOptions = DRAIN,
+) -> DataFrame:
+    """Append the embedded chunks of every version to ``<output>/chunks``, paying once for each distinct text.
+
+    A chunk is ``reused`` unless it brought its text to the store of ``vectors``, which line ``first_line_id`` did.
+    """
+    store, embedded = VectorStore(spark, vectors, embedder), BatchTable(spark, f"{output}/chunks", VERSION_CHUNKS)
+    pieces = F.posexplode(article_chunks(F.col("body"), chunk_size, cleaning)).alias("chunk_index", "content")
+    is_reused = (F.col("origin_id") != F.col("line_id")) | (F.col("origin_index") != F.col("chunk_index"))
+
+    def handle(events: DataFrame, batch_id: int) -> None:
+        chunks = events.withColumn("body", field("content")).select("line_id", "article_id", pieces)
+        found = store.embedded(chunks, _CHUNK_ORDER)
+        embedded.write(found.withColumns({"first_line_id": F.col("origin_id"), "reused": is_reused}), batch_id)
+
+    _run_articles(spark, lines, handle, output, options)
+    return embedded.read()
+
+
 def index_windowed(
     spark: SparkSession,
     lines: str,
@@ -93,19 +142,14 @@ def index_windowed(
 
     A window's chunks are written at once and replaced if a better version still arrives in time.
     """
-    clocks = ArticleClocks(spark, f"{output}/clocks", "string", wait_seconds)
     chunks = KeyedTable(spark, f"{output}/chunks", WINDOW_CHUNKS, ["id", "window_start"], live_column="chunk_index")
     pieces = F.posexplode_outer(article_chunks(F.col("body"), chunk_size, cleaning)).alias("chunk_index", "content")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_version_lines(batch)
-        versions = accepted(checked).drop("raw_line", "is_decoded")
-        with cached(checked), clocks.advance(versions, "line_id", batch_id) as timed:
-            quarantine(output, batch_id, version_rejects(checked, timed))
-            chosen = one_per_window(timed.where(~F.col("is_late")), windows, "line_id", keep)
-            changed = chunks.improvements(chosen, ["updated_at", "line_id"], batch_id, lowest_wins=keep == "first")
-            bodies = changed.withColumnRenamed("content", "body").withColumn("headline", plain_text(F.col("headline")))
-            chunks.write(bodies.select("*", pieces), batch_id)
-
-    run_lines(spark, lines, handle, output, options)
+    def handle(versions: DataFrame, batch_id: int) -> None:
+        chosen = one_per_window(versions, windows, "line_id", keep)
+        changed = chunks.improvements(chosen, ["updated_at", "line_id"], batch_id, lowest_wins=keep == "first")
+        bodies = chunks.by_bucket(changed).withColumnRenamed("content", "body")
+        chunks.write(bodies.withColumn("headline", plain_text(F.col("headline"))).select("*", pieces), batch_id)
+
+    run_on_time_versions(spark, lines, handle, output, wait_seconds, options)
     return chunks.read()

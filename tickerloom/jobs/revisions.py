@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tickerloom import schemas
 from tickerloom.functions.times import seconds_between
 from tickerloom.jobs.news import stream_news
 from tickerloom.operators.rejects import accepted, rejected, rejected_lines
-from tickerloom.operators.revisions import checked_version_lines, readable_versions, revision_history
+from tickerloom.operators.revisions import VERSION_FAULTS, checked_version_lines, readable_versions, revision_history
 from tickerloom.operators.rows import time_span
 from tickerloom.operators.windows import (
     BURST_WINDOWS,
@@ -18,24 +19,26 @@ from tickerloom.operators.windows import (
     SESSION_GAP_SECONDS,
     Windows,
     merge_sessions,
-    revised_versions,
+    numbered_versions,
     session_parts,
     summarize_windows,
 )
 from tickerloom.session import cached
-from tickerloom.sources.quarantine import quarantine
+from tickerloom.sources.quarantine import rejects_table
 from tickerloom.sources.store import BatchTable, KeyedTable, publish
 from tickerloom.sources.tables import read_table
-from tickerloom.streaming.clocks import WAIT_SECONDS, ArticleClocks
-from tickerloom.streaming.runner import DRAIN, StreamOptions, run_lines, run_stream
+from tickerloom.streaming.clocks import WAIT_SECONDS, judge_lateness, split_clocks, with_clocks
+from tickerloom.streaming.inspection import inspected
+from tickerloom.streaming.runner import DRAIN, BatchHandler, StreamOptions, numbered_batch, run_stream, stream_lines
 
 log = logging.getLogger(__name__)
 
 STAGES = ("read", "decoded", "timed", "on_time", "revised")
 
-_VERSION_TEXT = "created_at timestamp, updated_at timestamp, headline string, content string"
-_IN_WINDOW = "line_id bigint, id string, window_start timestamp"
-REVISIONS = f"{_IN_WINDOW}, version_no int, n_versions bigint, {_VERSION_TEXT}"
+REVISIONS = (
+    "line_id bigint, id string, window_start timestamp, version_no int, n_versions bigint,"
+    " created_at timestamp, updated_at timestamp, headline string, content string"
+)
 LATE_VERSIONS = "seq bigint, id bigint, updated_at timestamp, clock_at timestamp, late_seconds bigint"
 WINDOW_SUMMARIES = (
     "id bigint, window_start timestamp, n_versions bigint, first_seq bigint, last_seq bigint, last_headline string"
@@ -48,27 +51,33 @@ def log_counts(batch_id: int, counts: dict[str, int]) -> None:
     log.info("Batch %d: %s", batch_id, counts)
 
 
-def version_rejects(checked: DataFrame, timed: DataFrame) -> DataFrame:
-    """The lines that are no version and the versions that came too late, for the quarantine."""
+def _version_rejects(checked: DataFrame, timed: DataFrame) -> DataFrame:
+    """The lines that are no version and the versions that came too late, with the ``stage`` that they failed."""
     late = timed.withColumn("reject_reason", F.when(F.col("is_late"), "late"))
     version = F.to_json(F.struct(*timed.drop("line_id", "is_late").columns))
-    return rejected_lines(checked, "news").union(rejected(late, "news", version, "line_id"))
+    rejects = rejected_lines(checked, "news").union(rejected(late, "news", version, "line_id"))
+    reason = F.col("reject_reason")
+    stage = F.when(reason == "late", "on_time").when(reason.isin(*VERSION_FAULTS), "timed").otherwise("decoded")
+    return rejects.withColumn("stage", stage)
 
 
-def _stage_counts_table(spark: SparkSession, output: str) -> BatchTable:
-    return BatchTable(spark, f"{output}/stage_counts", ", ".join(f"{stage} bigint" for stage in STAGES))
+def run_on_time_versions(
+    spark: SparkSession, lines: str, handle: BatchHandler, output: str, wait_seconds: int, options: StreamOptions
+) -> None:
+    """Call ``handle`` with each batch's versions that are not behind their article's clock, and quarantine the rest."""
+    rejects = rejects_table(spark, output, **{stage: F.count_if(F.col("stage") == stage) for stage in STAGES[1:4]})
 
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        read, clocks = split_clocks(batch)
+        with cached(checked_version_lines(numbered_batch(read, batch_id))) as checked:
+            versions = accepted(checked).drop("raw_line")
+            with cached(judge_lateness(versions, clocks, "line_id", wait_seconds)) as timed:
+                rejects.write(_version_rejects(checked, timed), batch_id)
+                handle(timed.where(~F.col("is_late")).select(versions.columns), batch_id)
 
-def _count_stages(checked: DataFrame, timed: DataFrame, revised: DataFrame, replaced: DataFrame) -> DataFrame:
-    """One row with what a batch adds to each stage. Reporting a window again replaces its earlier rows."""
-    passed = checked.select(F.lit(1), F.col("is_decoded"), F.col("reject_reason").isNull()).toDF(*STAGES[:3])
-    for part in (
-        timed.select((~F.col("is_late")).alias("on_time")),
-        revised.select(F.lit(1).alias("revised")),
-        replaced.select(F.lit(-1).alias("revised")),
-    ):
-        passed = passed.unionByName(part, allowMissingColumns=True)
-    return passed.agg(*[F.zeroifnull(F.sum(F.col(stage).cast("int"))).alias(stage) for stage in STAGES])
+    stream = stream_lines(spark, lines, options)
+    clocked = with_clocks(inspected(stream, "read"), accepted(checked_version_lines(stream.select("raw_line"))))
+    run_stream(clocked, judge, output, options, "append")
 
 
 def find_revisions(
@@ -86,36 +95,45 @@ def find_revisions(
     A window is reported as soon as it has two versions and again whenever it grows, so none is held back when
     the input ends. An ``observer`` is told how many records of each batch passed each of ``STAGES``.
     """
-    clocks = ArticleClocks(spark, f"{output}/clocks", "string", wait_seconds)
-    collected = KeyedTable(spark, f"{output}/windows", f"{_IN_WINDOW}, {_VERSION_TEXT}", ["id", "window_start"])
-    revisions = KeyedTable(spark, f"{output}/revisions", REVISIONS, collected.key)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_version_lines(batch)
-        versions = accepted(checked).drop("raw_line", "is_decoded")
-        with cached(checked), clocks.advance(versions, "line_id", batch_id) as timed:
-            quarantine(output, batch_id, version_rejects(checked, timed))
-            arrived = windows.assign(timed.where(~F.col("is_late")).select(versions.columns))
-            touched = collected.write(arrived.unionByName(collected.lookup(arrived, before=batch_id)), batch_id)
-            revised = revisions.write(revised_versions(touched, "line_id"), batch_id)
-            if observer:
-                counts = _count_stages(checked, timed, revised, revisions.lookup(revised, before=batch_id))
-                observer(batch_id, _stage_counts_table(spark, output).write(counts, batch_id).first().asDict())
-
-    run_lines(spark, lines, handle, output, options)
+    # A version lies in exactly one window that began less than one slide before it.
+    counts_once = seconds_between(F.col("window_start"), F.col("updated_at")) < windows.slide_seconds
+    metrics = {
+        "on_time": F.count_if(F.col("n_earlier").isNull() & counts_once),
+        "revised": F.count_if((F.col("n_versions") > 1) & (F.zeroifnull("n_earlier") <= 1)),
+    }
+    # A version that is alone in its window so far is kept as a hidden row.
+    key = ["id", "window_start"]
+    revisions = KeyedTable(spark, f"{output}/revisions", REVISIONS, key, live_column="version_no", metrics=metrics)
+
+    def collect(versions: DataFrame, batch_id: int) -> None:
+        arrived = windows.assign(versions)
+        earlier = revisions.lookup(arrived, batch_id).drop("version_no").withColumnRenamed("n_versions", "n_earlier")
+        touched = numbered_versions(arrived.unionByName(earlier, allowMissingColumns=True), "line_id")
+        shown = F.when(F.col("n_versions") > 1, F.col("version_no"))
+        revisions.write(touched.withColumn("version_no", shown), batch_id)
+        if observer:
+            observer(batch_id, _passed(rejects_table(spark, output).metrics(batch_id), revisions.metrics(batch_id)))
+
+    run_on_time_versions(spark, lines, collect, output, wait_seconds, options)
     return revisions.read()
 
 
+def _passed(dropped: dict[str, int], written: dict[str, int]) -> dict[str, int]:
+    """How many records left each stage, from what was observed while the rejects and the revisions were written."""
+    passed = dict(written)
+    for earlier, later in reversed(list(pairwise(STAGES[:4]))):
+        passed[earlier] = passed[later] + dropped[later]
+    return {stage: passed[stage] for stage in STAGES}
+
+
 def stage_counts(spark: SparkSession, output: str) -> DataFrame:
-    """How many records have passed and been dropped at each stage of an observed ``find_revisions``, so far."""
-    totals = [F.zeroifnull(F.sum(stage)) for stage in STAGES]
-    stages = [
-        F.struct(F.lit(index + 1), F.lit(stage), totals[index], totals[max(index - 1, 0)] - totals[index]).cast(
-            "struct<stage_no:int,stage:string,n_out:bigint,n_dropped:bigint>"
-        )
-        for index, stage in enumerate(STAGES)
-    ]
-    return _stage_counts_table(spark, output).read().agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+    """How many records have passed and been dropped at each stage of ``find_revisions`` so far, also while it runs."""
+    revisions = KeyedTable.open(spark, f"{output}/revisions")
+    finished = revisions.next_batch()
+    dropped = rejects_table(spark, output).metric_totals(STAGES[1:4], finished)
+    counts = list(_passed(dropped, revisions.metric_totals(STAGES[3:], finished)).values())
+    rows = [(at + 1, stage, counts[at], counts[max(at - 1, 0)] - counts[at]) for at, stage in enumerate(STAGES)]
+    return spark.createDataFrame(rows, "stage_no int, stage string, n_out bigint, n_dropped bigint")
 
 
 def _stream_versions(spark: SparkSession, news: str, options: StreamOptions, *columns: str) -> DataFrame:
@@ -127,15 +145,15 @@ def set_aside_late_versions(
     spark: SparkSession, news: str, output: str, *, wait_seconds: int = WAIT_SECONDS, options: StreamOptions = DRAIN
 ) -> DataFrame:
     """List in ``<output>/late`` the versions that arrive behind their article's clock, so they can be replayed."""
-    clocks = ArticleClocks(spark, f"{output}/clocks", "bigint", wait_seconds)
     late = BatchTable(spark, f"{output}/late", LATE_VERSIONS)
     late_seconds = seconds_between(F.col("updated_at"), F.col("clock_at")).cast("bigint")
 
-    def handle(versions: DataFrame, batch_id: int) -> None:
-        with cached(versions), clocks.advance(versions, "seq", batch_id) as timed:
-            late.write(timed.where("is_late").withColumn("late_seconds", late_seconds), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        timed = judge_lateness(*split_clocks(batch), "seq", wait_seconds)
+        late.write(timed.where("is_late").withColumn("late_seconds", late_seconds), batch_id)
 
-    run_stream(_stream_versions(spark, news, options), handle, output, options)
+    versions = _stream_versions(spark, news, options)
+    run_stream(with_clocks(versions, versions), handle, output, options, "append")
     return late.read()
 
 
@@ -177,7 +195,8 @@ def track_sessions(
     options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Keep each article's editing sessions in ``<output>/sessions``. A late version can join two of them."""
-    sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS, ["id", "first_at"], live_column="n_versions")
+    layout = {"live_column": "n_versions", "bucket_by": ["id"]}
+    sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS, ["id", "first_at"], **layout)
 
     def merge(versions: DataFrame, batch_id: int) -> None:
         with cached(versions):

@@ -12,6 +12,7 @@ from tickerloom.operators.rows import compute_once, latest
 from tickerloom.session import checkpointed
 
 VERSION_ORDER = ["updated_at", "seq"]
+VERSION_FAULTS = ("bad_created_at", "bad_updated_at", "no_id")
 
 _TIMES = ("created_at", "updated_at")
 
@@ -38,10 +39,10 @@ def readable_versions(news: DataFrame) -> DataFrame:
 
 
 def checked_version_lines(lines: DataFrame) -> DataFrame:
-    """``checked_versions`` of lines that must each hold a bare JSON object, as ``is_decoded`` tells."""
+    """``checked_versions`` of lines that must each hold a bare JSON object. A ``line_id`` is kept."""
     fields = [field(name) for name in ("id", "headline", "content", *_TIMES)]
-    is_decoded = F.col("reject_reason").isNull().alias("is_decoded")
-    decoded = decode_lines(lines, "object").select("line_id", "raw_line", "reject_reason", is_decoded, *fields)
+    kept = [name for name in ("line_id", "raw_line") if name in lines.columns]
+    decoded = decode_lines(lines, "object").select(*kept, "reject_reason", *fields)
     checked = checked_versions(decoded)
     return checked.withColumn("raw_line", F.when(F.col("reject_reason").isNotNull(), F.col("raw_line")))
 

@@ -88,8 +88,13 @@ def one_per_window(versions: DataFrame, windows: Windows, arrival: str, keep: st
 
 def revised_versions(windowed: DataFrame, arrival: str) -> DataFrame:
     """The versions that share their article and ``window_start`` with another, numbered and counted."""
+    return numbered_versions(windowed, arrival, least=2)
+
+
+def numbered_versions(windowed: DataFrame, arrival: str, least: int = 1) -> DataFrame:
+    """The versions of the windows that hold at least so many, with their ``version_no`` of ``n_versions``."""
     keys = ["id", "window_start"]
-    sizes = windowed.groupBy(*keys).agg(F.count("*").alias("n_versions")).where(F.col("n_versions") > 1)
+    sizes = windowed.groupBy(*keys).agg(F.count("*").alias("n_versions")).where(F.col("n_versions") >= least)
     shared = salted_join(windowed, sizes, keys)
     numbered = along(shared, keys, ["updated_at", arrival], windowed, version_no=count_before())
     return numbered.withColumn("version_no", (F.col("version_no") + 1).cast("int"))

@@ -81,3 +81,9 @@ def indexed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one index that the streams of news and filing lines lead to together."""
     lines, web = locations(data_dir, "news_lines", "filing_lines"), recorded_web(spark, data_dir)
     return feed_index.index_all_feeds(spark, *lines, work_folder(spark, "feeds"), web=web)
+
+
+def versions_embedded_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embedded chunks of every article version, and whether each took its vector from an earlier one."""
+    output = work_folder(spark, "embedded")
+    return news_index.embed_versions(spark, *locations(data_dir, "news_lines"), f"{output}/vectors", output)

@@ -1,39 +1,49 @@
-"""An event-time clock for each article.
+"""An event-time clock for each article, kept in Spark's state store.
 
 Spark's watermark is one clock for the whole stream and moves between batches, so what it drops depends on
 other articles and on batch sizes. Here a version is only late compared with earlier versions of its article.
-"""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+Only each task's newest time per article goes to the store, which answers with the clock from before the batch. The
+versions themselves go past it and are judged in blocks, so a live blog's batch is never one task's work.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import seconds_between
 from tickerloom.operators.ordered import along, max_before
-from tickerloom.session import cached
-from tickerloom.sources.store import KeyedTable
+from tickerloom.streaming.state import Step, Transition, with_state
 
 WAIT_SECONDS = 1
 
+_CLOCK = "_clock"
+
+
+def _advance(clock: dict | None, newest: dict) -> Transition:
+    """Tell the clock as it stood before the batch, and move it."""
+    if clock is None:
+        return newest, []
+    return {"updated_at": max(clock["updated_at"], newest["updated_at"])}, [newest | clock]
+
+
+def with_clocks(stream: DataFrame, versions: DataFrame) -> DataFrame:
+    """A stream, plus the saved clocks of the articles among its ``versions``. Part its batches by ``split_clocks``."""
+    times = versions.select("id", "updated_at")
+    step = Step(_advance, "updated_at timestamp", times.schema, keep="last")
+    clocks = with_state(times, "id", ["updated_at"], step).select(F.struct("*").alias(_CLOCK))
+    return stream.unionByName(clocks, allowMissingColumns=True)
+
+
+def split_clocks(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stream's own rows, and each known article's greatest ``updated_at`` in earlier batches."""
+    is_clock = F.col(_CLOCK).isNotNull()
+    return batch.where(~is_clock).drop(_CLOCK), batch.where(is_clock).select(f"{_CLOCK}.*")
+
 
-class ArticleClocks:
-    """The greatest ``updated_at`` seen for each ``id``, kept in a table across batches and restarts."""
-
-    def __init__(self, spark: SparkSession, path: str, id_type: str, wait_seconds: int = WAIT_SECONDS):
-        self._table = KeyedTable(spark, path, f"id {id_type}, updated_at timestamp", ["id"])
-        self._wait_seconds = wait_seconds
-
-    @contextmanager
-    def advance(self, versions: DataFrame, arrival: str, batch_id: int) -> Iterator[DataFrame]:
-        """Yield a batch's versions with the ``clock_at`` each met and ``is_late``, then save the new clocks."""
-        # A saved clock joins its article's rows as one without an arrival number, which sorts first.
-        saved = self._table.lookup(versions, before=batch_id)
-        history = versions.unionByName(saved, allowMissingColumns=True)
-        timed = along(history, ["id"], [arrival], clock_at=max_before(F.col("updated_at")))
-        is_late = seconds_between(F.col("updated_at"), F.col("clock_at")) > self._wait_seconds
-        judged = timed.where(F.col(arrival).isNotNull()).withColumn("is_late", is_late.eqNullSafe(True))
-        with cached(judged):
-            yield judged
-        self._table.write(history.groupBy("id").agg(F.max("updated_at").alias("updated_at")), batch_id)
+def judge_lateness(versions: DataFrame, clocks: DataFrame, arrival: str, wait_seconds: int = WAIT_SECONDS) -> DataFrame:
+    """A batch's versions with the ``clock_at`` that each met, and whether it ``is_late``."""
+    # A saved clock joins its article's rows as one without an arrival number, which sorts first.
+    history = versions.unionByName(clocks, allowMissingColumns=True)
+    timed = along(history, ["id"], [arrival], clock_at=max_before(F.col("updated_at")))
+    is_late = seconds_between(F.col("updated_at"), F.col("clock_at")) > wait_seconds
+    return timed.where(F.col(arrival).isNotNull()).withColumn("is_late", is_late.eqNullSafe(True))
