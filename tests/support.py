@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom import schemas
 from tickerloom.models.embedding import OFFLINE_EMBEDDER
+from tickerloom.sources.store import BatchTable
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -134,3 +135,24 @@ def grouped(rows: Iterable[dict], *names: str) -> dict:
     for row in rows:
         groups.setdefault(row[names[0]] if len(names) == 1 else tuple(row[name] for name in names), []).append(row)
     return groups
+
+
+def crash_after_first_commit(patch: pytest.MonkeyPatch) -> None:
+    """Make every job fail right after it has committed the first table of a batch."""
+    write = BatchTable.write
+
+    def write_then_fail(table, rows, batch_id=None):
+        write(table, rows, batch_id)
+        raise RuntimeError("made-up crash")
+
+    patch.setattr(BatchTable, "write", write_then_fail)
+
+
+def good_hits(hits: list[dict], hit_column: str, true_scores: dict[str, float]) -> list[bool]:
+    """Whether each hit is as good as the true third, after checking count, order and scores."""
+    best = list(true_scores.values())[:3]
+    hits = sorted(hits, key=lambda hit: (-hit["score"], hit[hit_column]))
+    assert [hit["hit_rank"] for hit in hits] == list(range(1, len(best) + 1))
+    assert len(grouped(hits, hit_column)) == len(hits)
+    assert [hit["score"] for hit in hits] == pytest.approx([true_scores[hit[hit_column]] for hit in hits], abs=1e-5)
+    return [hit["score"] >= best[-1] for hit in hits]

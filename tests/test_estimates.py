@@ -10,7 +10,7 @@ import pytest
 
 from tests import brute_force
 from tests.odd_tables import START
-from tests.support import Tables, grouped, rows_of
+from tests.support import Tables, good_hits, grouped, rows_of
 from tickerloom.jobs.symbols import suggest_symbols
 from tickerloom.plans import retrieval, revisions, symbols
 from tickerloom.sources.store import read_output
@@ -87,22 +87,12 @@ def test_each_of_ten_themes_has_one_typical_record(spark, tables):
         assert [row for row in members if row["is_typical"]] == [best]
 
 
-def _good_hits(hits: list[dict], hit_column: str, true_scores: dict[str, float]) -> list[bool]:
-    """Whether each hit is as good as the true third, after checking count, order and scores."""
-    best = list(true_scores.values())[:3]
-    hits = sorted(hits, key=lambda hit: (-hit["score"], hit[hit_column]))
-    assert [hit["hit_rank"] for hit in hits] == list(range(1, len(best) + 1))
-    assert len(grouped(hits, hit_column)) == len(hits)
-    assert [hit["score"] for hit in hits] == pytest.approx([true_scores[hit[hit_column]] for hit in hits], abs=1e-5)
-    return [hit["score"] >= best[-1] for hit in hits]
-
-
 def test_approximate_search_finds_nine_in_ten(spark, tables):
     hits = grouped(rows_of(retrieval.knn_approx(spark, tables.folder)), "query_id")
     questions = brute_force.question_directions(tables)
     assert hits.keys() == questions.keys()
     rankings = brute_force.rankings(questions, brute_force.record_directions(tables))
-    assert np.mean([good for key, scores in rankings for good in _good_hits(hits[key], "id", scores)]) >= 0.9
+    assert np.mean([good for key, scores in rankings for good in good_hits(hits[key], "id", scores)]) >= 0.9
 
 
 def test_related_records_come_from_other_sources(spark, tables):
@@ -114,7 +104,7 @@ def test_related_records_come_from_other_sources(spark, tables):
     for key, scores in brute_force.rankings(records, records):
         same_source = {key} if urls[key] is None else {other for other in scores if urls[other] == urls[key]}
         others = {other: score for other, score in scores.items() if other not in same_source}
-        good += _good_hits(hits[key], "related_id", others)
+        good += good_hits(hits[key], "related_id", others)
     assert np.mean(good) >= 0.8
 
 

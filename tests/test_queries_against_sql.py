@@ -62,6 +62,7 @@ SQL = {
     revisions.revision_stage_counts: revisions_sql.REVISION_STAGE_COUNTS,
     revisions.revision_window_sweep: revisions_sql.WINDOW_SWEEP,
     revisions.upsert_latest_articles: revisions_sql.LATEST_ARTICLES,
+    revisions.windows_closed_by_the_clock: revisions_sql.WINDOWS_CLOSED_BY_THE_CLOCK,
     symbols.news_around_filings: symbols_sql.FILING_COVERAGE,
     symbols.symbol_activity: symbols_sql.SYMBOL_ACTIVITY,
 }

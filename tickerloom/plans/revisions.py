@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import news
+from tickerloom.jobs import attention, news, quiet_windows
 from tickerloom.jobs import revisions as jobs
 from tickerloom.operators import monitoring, revisions, windows
 from tickerloom.session import spread, work_folder
@@ -70,6 +70,17 @@ def closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.close_windows(spark, *_news_and_output(spark, data_dir, "closed"))
 
 
+def windows_closed_by_the_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's 19-second windows, and when its running clock closed them, with arrival times as system time."""
+    replay = {"arrival_time": "received_at", "input_ends": True}
+    return quiet_windows.close_quiet_windows(spark, *_news_and_output(spark, data_dir, "quiet"), **replay)
+
+
+def ticker_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each version, its main ticker's count so far and a score of attention that halves every hour."""
+    return attention.track_attention(spark, *_news_and_output(spark, data_dir, "attention"))
+
+
 def collect_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's editing sessions."""
     return jobs.track_sessions(spark, *_news_and_output(spark, data_dir, "sessions"))

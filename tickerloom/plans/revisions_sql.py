@@ -141,3 +141,31 @@ WITH {_REVISION_STAGES}, counts AS (
 )
 SELECT *, coalesce(lag(n_out) OVER (ORDER BY stage_no) - n_out, 0) AS n_dropped FROM counts
 """
+
+WINDOWS_CLOSED_BY_THE_CLOCK = f"""
+WITH {_TUMBLING}, clocked AS (
+    SELECT *, epoch_us(received_at) AS arrival,
+        max(epoch_us(updated_at) - epoch_us(received_at)) OVER (PARTITION BY id ORDER BY seq) - 1000000 AS ahead
+    FROM windowed
+), collected AS (
+    SELECT id, window_start, count(*) AS n_versions, list(seq {_IN_ORDER}) AS seqs,
+        last(headline {_IN_ORDER}) AS last_headline
+    FROM clocked WHERE epoch_us(updated_at) >= arrival + ahead GROUP BY id, window_start
+), settings AS (
+    SELECT id, ahead, min(arrival) AS since FROM clocked GROUP BY ALL
+)
+SELECT collected.*, make_timestamp(min(greatest(since, epoch_us(window_start) + 19000000 - ahead))) AS closed_at
+FROM collected JOIN settings USING (id) GROUP BY ALL
+"""
+
+TICKER_ATTENTION = """
+WITH keyed AS (
+    SELECT seq, symbols[1] AS symbol,
+        greatest(epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY symbol ORDER BY seq), 0) AS gap
+    FROM news_versions WHERE symbol <> ''
+), timed AS (
+    SELECT seq, symbol, sum(gap) OVER (PARTITION BY symbol ORDER BY seq) AS elapsed FROM keyed
+)
+SELECT own.seq, symbol, count(*) AS n_seen, sum(pow(0.5, (own.elapsed - earlier.elapsed) / 3600e6)) AS score
+FROM timed own JOIN timed earlier USING (symbol) WHERE earlier.seq <= own.seq GROUP BY ALL
+"""
