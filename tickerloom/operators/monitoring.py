@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import seconds_between, utc_date
-from tickerloom.sources.web import WITH_RETRIES, FetchPolicy
+from tickerloom.sources.web import WITH_RETRIES, FetchPolicy, host_of
 
 # The statuses with which a site blocks or throttles a crawler.
 REFUSALS = (403, 429)
@@ -28,7 +28,7 @@ def arrival_lags(versions: DataFrame, wait_seconds: int = 1) -> DataFrame:
 
 def fetch_health(responses: DataFrame, policy: FetchPolicy = WITH_RETRIES) -> DataFrame:
     """Per host and UTC day, how many attempts succeeded, were refused, went unanswered or were slow."""
-    host = F.lower(F.regexp_extract("url", "://([^/?#]*)", 1))
+    host = host_of(F.col("url"))
     return responses.groupBy(host.alias("host"), utc_date(F.col("requested_at")).alias("fetch_date")).agg(
         F.count("*").alias("n_attempts"),
         F.count_distinct("url").alias("n_urls"),

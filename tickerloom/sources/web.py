@@ -6,6 +6,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from typing import Protocol
 
@@ -24,6 +25,19 @@ OUTCOMES = (
     "url string, fetched boolean, n_attempts int, last_status int, response_id bigint,"
     " content_type string, body binary, error_text string"
 )
+# What one request came to.
+ANSWERS = (
+    "succeeded boolean, duration_ms int, status int, response_id bigint, error_text string,"
+    " content_type string, body binary"
+)
+
+# Within a task, makes the attempt ``attempt_no`` at a request and gives its ``ANSWERS``, and any ``pause_ms`` to keep.
+Call = Callable[[dict], dict]
+
+
+def host_of(url: Column) -> Column:
+    """The host of an address, with any port, in lower case. It is empty if the address has no scheme."""
+    return F.lower(F.regexp_extract(url, "://([^/?#]*)", 1))
 
 
 @dataclass(frozen=True)
@@ -54,6 +68,23 @@ class Web(Protocol):
         """One row of ``OUTCOMES`` for each distinct ``url`` given. Only a success has a body."""
 
 
+class Site(Protocol):
+    """Anything whose requests can be made one by one, so that a budget can pace them."""
+
+    def requests(self, urls: DataFrame, policy: FetchPolicy) -> DataFrame:
+        """Each ``url`` that can be requested, with its ``most_attempts`` and whatever else a call needs."""
+
+    def caller(self, policy: FetchPolicy) -> Call:
+        """The function that tasks call for each attempt."""
+
+    def with_bodies(self, attempts: DataFrame) -> DataFrame:
+        """The attempts with any ``content_type`` and ``body`` that the calls left out."""
+
+
+def _recorded_answer(request: dict) -> dict:
+    return request["answers"][request["attempt_no"] - 1]
+
+
 @dataclass(frozen=True)
 class RecordedWeb:
     """Replays a crawl: the n-th attempt at a URL gets that URL's n-th recorded response."""
@@ -84,6 +115,25 @@ class RecordedWeb:
         # Bodies compress so well that their size on disk would invite a broadcast.
         return urls.join(recorded.hint("merge"), "url", "left").fillna({"fetched": False, "n_attempts": 0})
 
+    def requests(self, urls: DataFrame, policy: FetchPolicy) -> DataFrame:
+        """The recorded ones of the URLs, each with the ``answers`` that its attempts will get, bodies aside."""
+        duration = F.least(F.greatest("elapsed_ms", F.lit(0)), F.lit(policy.timeout_ms or policy.longest_wait_ms))
+        judged = [policy.succeeded().alias("succeeded"), duration.alias("duration_ms")]
+        answer = F.struct("response_id", "status", "error_text", *judged).alias("answer")
+        recorded = narrowed_to(self.responses, urls, ["url"]).select("url", "response_id", answer)
+        firsts = top(recorded, ["url"], ["response_id"], policy.attempts, "place").groupBy("url")
+        lists = firsts.agg(F.sort_array(F.collect_list("answer")).alias("answers"), F.count("*").alias("most_attempts"))
+        return lists.join(urls, "url", "left_semi")
+
+    def caller(self, policy: FetchPolicy) -> Call:
+        """Looks up the recorded answer."""
+        return _recorded_answer
+
+    def with_bodies(self, attempts: DataFrame) -> DataFrame:
+        """The attempts with the recorded bodies of those that succeeded."""
+        bodies = self.responses.select("response_id", F.lit(True).alias("succeeded"), "content_type", "body")
+        return attempts.drop("content_type", "body").join(bodies.hint("merge"), ["response_id", "succeeded"], "left")
+
 
 def http_get(url: str, user_agent: str, timeout_seconds: float) -> tuple[int, str | None, bytes | None]:
     """The status, content type and body of one request, which must be over within the time limit."""
@@ -130,20 +180,35 @@ class LiveWeb:
         tasks = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
         return urls.select("url").repartition(tasks, "url").mapInArrow(fetch_batches, schema)
 
+    def requests(self, urls: DataFrame, policy: FetchPolicy) -> DataFrame:
+        """Every URL gets all the attempts of the policy."""
+        return urls.select("url", F.lit(policy.attempts).alias("most_attempts"))
+
+    def caller(self, policy: FetchPolicy) -> Call:
+        """Sends one request."""
+        return partial(self._attempt, (policy.timeout_ms or policy.longest_wait_ms) / 1000)
+
+    def with_bodies(self, attempts: DataFrame) -> DataFrame:
+        """The calls have brought the bodies."""
+        return attempts
+
+    def _attempt(self, timeout_seconds: float, request: dict) -> dict:
+        start, answer = time.monotonic(), {"succeeded": False, "status": None}
+        try:
+            answer["status"], content_type, body = self.get(request["url"], self.user_agent, timeout_seconds)
+            if answer["status"] == 200 and body is not None:
+                answer |= {"succeeded": True, "content_type": content_type, "body": body}
+        except (OSError, ValueError, HTTPException) as error:
+            answer["error_text"] = str(error)
+        pause_ms = round(1000 * self.pause_seconds * request["attempt_no"])
+        return answer | {"duration_ms": round(1000 * (time.monotonic() - start)), "pause_ms": pause_ms}
+
     def _fetch_one(self, url: str, policy: FetchPolicy) -> dict:
-        timeout_seconds = (policy.timeout_ms or policy.longest_wait_ms) / 1000
-        outcome = {"url": url, "fetched": False}
-        for attempt in range(policy.attempts):
-            time.sleep(attempt * self.pause_seconds)
-            outcome |= {"n_attempts": attempt + 1, "last_status": None, "error_text": None}
-            try:
-                outcome["last_status"], content_type, body = self.get(url, self.user_agent, timeout_seconds)
-            except (OSError, ValueError, HTTPException) as error:
-                outcome["error_text"] = str(error)
-                continue
-            if outcome["last_status"] == 200 and body is not None:
-                return outcome | {"fetched": True, "content_type": content_type, "body": body}
-        return outcome
+        call, answer, made = self.caller(policy), {"succeeded": False, "status": None, "pause_ms": 0}, 0
+        while made < policy.attempts and not answer["succeeded"]:
+            time.sleep(answer["pause_ms"] / 1000)
+            answer = call({"url": url, "attempt_no": (made := made + 1)})
+        return answer | dict(url=url, fetched=answer["succeeded"], n_attempts=made, last_status=answer["status"])
 
 
 def fetch_and_store(
