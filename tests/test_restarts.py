@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_tables import ARCHIVE
-from tests.support import Tables, assert_same_rows, rows_of, write_rows
+from tests.support import Tables, assert_same_rows, crash_after_first_commit, rows_of, write_rows
 from tickerloom.jobs import (
     answers,
+    attention,
     cell_index,
     feed_index,
     filing_index,
@@ -21,13 +22,13 @@ from tickerloom.jobs import (
     news_index,
     page_index,
     polling,
+    quiet_windows,
     revisions,
     search_index,
     symbols,
     topics,
 )
 from tickerloom.plans.feeds import recorded_web
-from tickerloom.sources.store import BatchTable
 from tickerloom.sources.topics import FolderBroker
 from tickerloom.streaming.runner import StreamOptions
 
@@ -49,6 +50,10 @@ class Site:
     def output(self) -> str:
         return f"{self.folder}/output"
 
+    @property
+    def is_complete(self) -> bool:
+        return self.delivered == PARTS
+
     @property
     def web(self):
         return recorded_web(self.spark, self.tables.folder)
@@ -94,9 +99,18 @@ def _grown_cells(site: Site) -> DataFrame:
     return cell_index.grow_cell_index(site.spark, uploads, site.output, since=start, options=options).records
 
 
+def _embedded_versions(spark: SparkSession, source: str, output: str, options: StreamOptions) -> DataFrame:
+    return news_index.embed_versions(spark, source, f"{output}/vectors", output, options=options)
+
+
 NEED_ARRIVAL_ORDER = {
     "service": lambda site: site.run(search_index.sync_search_service, "index_records").drop("request_id"),
     "polls": _polls,
+    "attention": lambda site: site.run(attention.track_attention, "news_versions"),
+    "quiet windows": lambda site: site.run(
+        quiet_windows.close_quiet_windows, "news_versions", arrival_time="received_at", input_ends=site.is_complete
+    ),
+    "embedded versions": lambda site: site.run(_embedded_versions, "news_lines"),
     "revisions": _revisions_and_counts,
     "topics": _messages,
     "filing archive": lambda site: site.run(
@@ -127,16 +141,6 @@ TAKE_ANY_ORDER = {
 }
 
 
-def _crash_after_first_commit(patch: pytest.MonkeyPatch) -> None:
-    write = BatchTable.write
-
-    def write_then_fail(table, rows, batch_id=None):
-        write(table, rows, batch_id)
-        raise RuntimeError("made-up crash")
-
-    patch.setattr(BatchTable, "write", write_then_fail)
-
-
 @pytest.mark.parametrize("name", NEED_ARRIVAL_ORDER | TAKE_ANY_ORDER)
 def test_batches_stops_and_crashes_change_nothing(spark, handmade, tmp_path, monkeypatch, name):
     job = (NEED_ARRIVAL_ORDER | TAKE_ANY_ORDER)[name]
@@ -150,7 +154,7 @@ def test_batches_stops_and_crashes_change_nothing(spark, handmade, tmp_path, mon
     job(in_parts)
     in_parts.deliver(*later)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        _crash_after_first_commit(patch)
+        crash_after_first_commit(patch)
         job(in_parts)
 
     assert_same_rows(rows_of(job(in_parts)), rows_of(job(at_once)))
@@ -166,7 +170,7 @@ def test_the_watermark_emits_each_window_once_and_drops_stragglers_across_a_cras
 
     assert send((1, "00:01"), (2, "00:05"), (3, "00:25")) == [("00:00", 2, 2)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        _crash_after_first_commit(patch)
+        crash_after_first_commit(patch)
         send((4, "00:10"), (5, "00:30"))
     assert send((6, "05:00")) == [("00:00", 2, 2), ("00:19", 2, 5)]
 

@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.functions.filings import text_address
+from tickerloom.functions.json import allow_repeated_names
 from tickerloom.operators.events import accepted_events, decode_in_every_mode, decode_lines, field, merge_feeds
 from tickerloom.operators.rejects import accepted, rejected_lines
-from tickerloom.session import cached, spread
+from tickerloom.session import cached, saved, scratch, spread
+from tickerloom.sources.budget import ATTEMPTS, BudgetedWeb
 from tickerloom.sources.files import numbered, text_lines
 from tickerloom.sources.quarantine import quarantine
-from tickerloom.sources.store import BatchTable, publish
+from tickerloom.sources.store import BatchTable, KeyedTable, publish
 from tickerloom.sources.tables import read_table
+from tickerloom.sources.tail import tail_lines
 from tickerloom.sources.web import WITH_RETRIES, FetchPolicy, Web, fetch_and_store
 from tickerloom.streaming.runner import (
     BOUNDED,
     DRAIN,
     StreamOptions,
     run_lines,
+    run_source,
     run_stream,
+    saved_offset,
     stream_lines,
     with_line_ids,
 )
@@ -29,12 +34,14 @@ MERGED_EVENTS = (
     "feed string, line_id bigint, written_at timestamp, envelope_key string, id string, url string,"
     " title string, form_type string, symbols array<string>"
 )
+TAILED_LINES = "feed string, file_name string, byte_offset bigint, line string, run_no int, batch_no bigint"
 
 
 def read_lines(spark: SparkSession, location: str, line_format: str = "parquet") -> DataFrame:
     """A whole feed as ``schemas.LINES``, from a Parquet table or from ``"text"`` files."""
     if line_format == "parquet":
         return read_table(spark, location, schemas.LINES)
+    allow_repeated_names(spark)
     lines = text_lines(spark.read.text(location, lineSep="\n", recursiveFileLookup=True))
     return numbered(lines).withColumnRenamed("position", "line_id")
 
@@ -60,6 +67,32 @@ def land_lines(
     return landed.read()
 
 
+def tail_archives(
+    spark: SparkSession,
+    news: str,
+    filings: str,
+    output: str,
+    *,
+    bytes_per_file: int = 1 << 30,
+    lines_per_file: int | None = None,
+    run_no: int = 1,
+    interval: str | None = None,
+) -> DataFrame:
+    """Land the complete lines of two folders of files that are still growing in ``<output>/lines``, exactly once.
+
+    Each file is followed from its own saved position. A batch takes at most so many bytes and lines from each file,
+    and one line if that alone is longer. Without an interval, the job takes what is there and stops.
+    """
+    landed, folders = BatchTable(spark, f"{output}/lines", TAILED_LINES), {"news": news, "filings": filings}
+
+    def land(lines: DataFrame, batch_id: int) -> None:
+        landed.write(lines.withColumns({"run_no": F.lit(run_no), "batch_no": F.lit(batch_id)}), batch_id)
+
+    stream = tail_lines(spark, folders, saved_offset(spark, output), bytes_per_file, lines_per_file)
+    run_source(stream, land, output, StreamOptions(interval))
+    return landed.read()
+
+
 def split_rejects(
     spark: SparkSession, news: str, filings: str, output: str, *, line_format: str = "parquet"
 ) -> DataFrame:
@@ -99,5 +132,32 @@ def fetch_linked(
     line_format: str = "parquet",
 ) -> DataFrame:
     """Fetch the page or filing text behind every event once, keeping the bodies in ``<output>/fetched``."""
+    return fetch_and_store(_linked_urls(spark, news, filings, line_format), web, policy, f"{output}/fetched")
+
+
+def _linked_urls(spark: SparkSession, news: str, filings: str, line_format: str) -> DataFrame:
     events = accepted_events(read_feeds(spark, news, filings, line_format))
-    return fetch_and_store(events.select(text_address(F.col("url")).alias("url")), web, policy, f"{output}/fetched")
+    return events.select(text_address(F.col("url")).alias("url"))
+
+
+def fetch_within_budget(
+    spark: SparkSession,
+    news: str,
+    filings: str,
+    output: str,
+    *,
+    web: BudgetedWeb,
+    policy: FetchPolicy = WITH_RETRIES,
+    line_format: str = "parquet",
+) -> DataFrame:
+    """Work off the links of both feeds within each host's budget, and return the log in ``<output>/attempts``.
+
+    The bodies are kept in ``<output>/bodies``. A later run requests only what is not there yet.
+    """
+    made = BatchTable(spark, f"{output}/attempts", ATTEMPTS)
+    bodies = KeyedTable(spark, f"{output}/bodies", "url string, content_type string, body binary", ["url"])
+    with scratch(spark):
+        linked = saved(_linked_urls(spark, news, filings, line_format).dropna().distinct())
+        due, run = saved(linked.join(bodies.lookup(linked), "url", "left_anti")), bodies.next_batch()
+        bodies.write(made.write(web.attempts(due, policy), run).where("succeeded"), run)
+    return made.read().drop("content_type", "body")

@@ -10,10 +10,11 @@ from tickerloom import schemas
 from tickerloom.functions.text import decode_utf8
 from tickerloom.operators.feeds import missed_polls, poll_succeeded
 from tickerloom.operators.ordered import along, count_before
-from tickerloom.session import cached
+from tickerloom.session import cached, saved
+from tickerloom.sources.feed_source import recorded_polls
 from tickerloom.sources.store import BatchTable
 from tickerloom.sources.web import FetchPolicy, Web, fetch_and_store
-from tickerloom.streaming.runner import POSITION_BITS, StreamOptions, run_stream, stream_table
+from tickerloom.streaming.runner import POSITION_BITS, BatchHandler, StreamOptions, run_source, run_stream, saved_offset
 
 POLL_INTERVAL = "10 seconds"
 # The next poll is the retry.
@@ -23,8 +24,8 @@ POLL_POLICY = FetchPolicy(attempts=1, timeout_ms=10_000)
 class FeedFetcher(Protocol):
     """A stream of ticks, and the way to turn a batch of them into polls."""
 
-    def ticks(self, spark: SparkSession) -> DataFrame:
-        """The stream that drives the polling."""
+    def drive(self, spark: SparkSession, handle: BatchHandler, output: str, options: StreamOptions) -> None:
+        """Call ``handle`` for each batch of ticks."""
 
     def polls(self, ticks: DataFrame, batch_id: int, output: str) -> DataFrame:
         """The feeds' answers as ``schemas.POLLS``. A replayed batch must get the same ones."""
@@ -37,13 +38,14 @@ class RecordedFeeds:
     location: str
     max_files: int | None = None
 
-    def ticks(self, spark: SparkSession) -> DataFrame:
-        """The recorded polls."""
-        return stream_table(spark, self.location, schemas.POLLS, StreamOptions(max_files=self.max_files))
+    def drive(self, spark: SparkSession, handle: BatchHandler, output: str, options: StreamOptions) -> None:
+        """The ticks are the recorded polls, each feed's from its own position."""
+        polls = recorded_polls(spark, self.location, saved_offset(spark, output), self.max_files)
+        run_source(polls, handle, output, options)
 
     def polls(self, ticks: DataFrame, batch_id: int, output: str) -> DataFrame:
-        """The recording holds the answers already."""
-        return ticks
+        """The recording holds the answers already. They are saved, so that the source reads each body once."""
+        return saved(ticks)
 
 
 @dataclass(frozen=True)
@@ -53,10 +55,10 @@ class LiveFeeds:
     feeds: DataFrame
     web: Web
 
-    def ticks(self, spark: SparkSession) -> DataFrame:
-        """One row per batch, with the batch's time."""
+    def drive(self, spark: SparkSession, handle: BatchHandler, output: str, options: StreamOptions) -> None:
+        """Each batch is one tick, with the batch's time."""
         clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-        return clock.select(F.current_timestamp().alias("polled_at"))
+        run_stream(clock.select(F.current_timestamp().alias("polled_at")), handle, output, options)
 
     def polls(self, ticks: DataFrame, batch_id: int, output: str) -> DataFrame:
         """One poll per feed."""
@@ -92,7 +94,7 @@ def poll_feeds(
         landed = polls.where(poll_succeeded()).join(missed, ["poll_id", "feed_url"], "left")
         snapshots.write(landed.fillna({"n_missed": 0}), batch_id)
 
-    run_stream(fetcher.ticks(spark), land, output, StreamOptions(interval))
+    fetcher.drive(spark, land, output, StreamOptions(interval))
     return snapshots.read()
 
 

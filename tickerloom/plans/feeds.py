@@ -13,6 +13,7 @@ from tickerloom.operators.events import accepted_events, decode_lines, event_jso
 from tickerloom.operators.news import frame_articles
 from tickerloom.operators.rejects import accepted
 from tickerloom.session import work_folder
+from tickerloom.sources.budget import Budget, BudgetedWeb, StandInClock
 from tickerloom.sources.files import jsonl_from_blobs, named_like
 from tickerloom.sources.tables import load, locations
 from tickerloom.sources.topics import FolderBroker
@@ -75,6 +76,14 @@ def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("url", "fetched", "n_attempts", "last_status", "response_id", n_bytes)
 
 
+def paced_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each attempt at a linked URL would start, at ten requests per host and second."""
+    feeds, site = locations(data_dir, "news_lines", "filing_lines"), recorded_web(spark, data_dir)
+    web = BudgetedWeb(site, Budget(requests_per_second=10), StandInClock)
+    attempts = lines.fetch_within_budget(spark, *feeds, work_folder(spark, "paced"), web=web)
+    return attempts.select("url", "attempt_no", "host", "response_id", "succeeded", "duration_ms", "start_ms")
+
+
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fetching went per host and day."""
     return monitoring.fetch_health(load(spark, data_dir, "web_responses"))

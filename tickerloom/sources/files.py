@@ -1,12 +1,10 @@
 """Folder trees, JSON Lines files and ticker listings."""
 
-import re
 from collections.abc import Iterator
-from itertools import count, takewhile
-from urllib.parse import quote
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,40 +13,67 @@ from tickerloom.functions.text import decode_utf8, is_blank
 from tickerloom.operators.ordered import along, sum_before
 from tickerloom.operators.rows import compute_once
 from tickerloom.operators.skew import join_numbers
+from tickerloom.schemas import FILES
 from tickerloom.session import checkpointed, saved
+from tickerloom.sources.arrow_files import arrow_path
 from tickerloom.sources.folders import Folder
 
-_HIDDEN = r"(?:\A|/)[._]"
+_ENTRIES = "file_path string, modified_at timestamp, n_bytes bigint, is_folder boolean"
+_BYTES_PER_TASK = 128 << 20
+_BYTES_AT_ONCE = 8 << 20
+# Opening a file costs about as much as reading so many bytes.
+_BYTES_PER_OPEN = 256 << 10
 
+_Batches = Iterator[pa.RecordBatch]
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        scheme, _, rest = path.partition(":")
-        files, name = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-        if (found := files.get_file_info(name)).is_file:
-            with files.open_input_file(name) as file:
-                yield pa.record_batch({"path": [path], "modificationTime": [found.mtime], "content": [file.read()]})
 
+def _entries(location: str, batches: _Batches) -> _Batches:
+    files, root = arrow_path(location)
+    for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
+        listed = files.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/")))
+        if found := [one for one in listed if one.type in (FileType.File, FileType.Directory)]:
+            columns = zip(*((one.path[len(root) + 1 :], one.mtime, one.size or 0, not one.is_file) for one in found))
+            yield pa.record_batch(list(map(pa.array, columns)), ["file_path", "modified_at", "n_bytes", "is_folder"])
 
-def _hidden_paths(folder: Folder, pattern: str) -> list[str]:
-    levels = takewhile(lambda above: folder.matching(f"{above}*"), ("*/" * depth for depth in count()))
-    start, paths = len(folder.full_path()), (path for above in levels for path in folder.matching(above + pattern))
-    return [path for path in paths if re.search(_HIDDEN, path[start:])]
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path`` relative to the folder, ``modified_at`` and ``n_bytes`` of the files at any depth, hidden ones too.
+
+    Tasks list the tree level by level, and each level is a table, so no list of paths is ever in one place.
+    """
+    if not (root := Folder(spark, folder)).exists():
+        raise FileNotFoundError(f"There is no input at {folder}.")
+    folders, n_folders, levels = spark.sql("SELECT '' AS file_path"), 1, []
+    while n_folders:
+        dealt = folders.repartition(min(n_folders, 4 * spark.sparkContext.defaultParallelism), "file_path")
+        levels.append(saved(dealt.mapInArrow(partial(_entries, root.full_path()), _ENTRIES)))
+        folders = levels[-1].where("is_folder").select("file_path")
+        n_folders = folders.count()
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
+
+def _with_bodies(location: str, batches: _Batches) -> _Batches:
+    files, root = arrow_path(location)
+    for batch in batches:
+        first, bodies, n_bytes = 0, [], 0
+        for stop, path in enumerate(batch["file_path"].to_pylist(), 1):
+            with files.open_input_file(f"{root}/{path}") as file:
+                bodies.append(file.read())
+            if (n_bytes := n_bytes + len(bodies[-1])) >= _BYTES_AT_ONCE or stop == len(batch):
+                yield batch[first:stop].append_column("body", pa.array(bodies, pa.binary()))
+                first, bodies, n_bytes = stop, [], 0
 
 
 def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files at any depth whose name matches a glob, with paths relative to the folder.
+    """The ``list_files`` whose name matches a pattern, as ``schemas.FILES``.
 
-    Spark's reader refuses names that begin with a dot or an underscore. Tasks read those through Arrow instead.
+    Spark's own reader would list them in one process, and refuses names that begin with a dot or an underscore.
     """
-    root = Folder(spark, folder)
-    relative = F.substr("path", F.lit(len(root.full_path()) + 2))
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=pattern)
-    files = reader.load(folder).drop("length").where(~relative.rlike(_HIDDEN))
-    if hidden := _hidden_paths(root, pattern):
-        paths = spark.createDataFrame(pa.table({"path": hidden})).repartition(spark.sparkContext.defaultParallelism)
-        files = files.union(paths.mapInArrow(_read_files, "path string, modificationTime timestamp, content binary"))
-    return files.withColumn("path", relative).toDF("file_path", "modified_at", "body")
+    listed = named_like(list_files(spark, folder), pattern)
+    n_bytes = listed.select(F.zeroifnull(F.sum(F.col("n_bytes") + _BYTES_PER_OPEN))).first()[0]
+    n_tasks = spark.sparkContext.defaultParallelism + n_bytes // _BYTES_PER_TASK
+    dealt = listed.drop("n_bytes").repartition(n_tasks, "file_path")
+    return dealt.mapInArrow(partial(_with_bodies, Folder(spark, folder).full_path()), FILES)
 
 
 def named_like(files: DataFrame, pattern: str) -> DataFrame:
