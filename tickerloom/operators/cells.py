@@ -3,6 +3,9 @@
 Searching only the cells near a question is the inverted file of Jégou et al., 2011. Unlike MLlib's k-means,
 this one gives the same cells however the rows are partitioned, leaves no cell empty, and stops on the share of
 records that would rather be in another cell.
+
+The centres first settle on a bounded sample. Then passes over all records move them until those have settled too,
+which usually takes few. A pass only reads the vectors, and emits one total per task and cell.
 """
 
 import math
@@ -14,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.operators.similarity import as_matrix, unit_rows
 from tickerloom.operators.skew import join_numbers
@@ -22,19 +24,21 @@ from tickerloom.session import checkpointed, input_bytes
 
 # The centres are collected and sent to every task. This allows 87,000 cells of 1,536 dimensions; more is an error.
 MOST_CENTRE_BYTES = 512 << 20
+# The most distinct vectors on which the first centres are tried out, unless more cells than that need a start.
+SAMPLE_ROWS = 8192
 
 # Learning stops once at most this share of the records has another centre nearer by more than this cosine.
 _TOLERATED_SHARE, _TOLERATED_GAIN = 0.08, 0.001
 # Each unsettled pass raises the mean cosine, so learning ends by itself. Should it not, that is an error.
 _MOST_PASSES = 1_000
+_SAMPLE_PASSES, _SAMPLE_PER_CELL = 10, 4
 _SAME_DIRECTION = 1 - 1e-6
 _ROWS_PER_PRODUCT = 512
 # Directions are added up as whole numbers of this unit, so that the order of addition does not matter.
 _SUM_UNITS = 2.0**26
 
-# A pass emits each vector with its cell, and then each task's totals per cell. Both are packed as bytes, which Spark
-# copies whole, whereas it converts an array value by value.
-_PASS = pa.schema({"cell": "int32", "vector": "binary", "size": "int64", "unsettled": "int64", "total": "binary"})
+# A task's totals are packed as bytes, which Spark copies whole, whereas it converts an array value by value.
+_TOTALS = "cell int, size bigint, unsettled bigint, total binary"
 CENTRES = "cell int, size bigint, vector array<float>"
 
 _CellTotal = tuple[int, int, int, np.ndarray]
@@ -96,33 +100,20 @@ def _add_up(totals: dict[int, list], parts: Iterable[_CellTotal]) -> None:
         totals[cell] = [old + new for old, new in zip(totals.get(cell, (0, 0, 0)), amounts)]
 
 
-def _pass_rows(**columns) -> pa.RecordBatch:
-    nothing = [None] * len(columns["cell"])
-    return pa.RecordBatch.from_pydict({name: columns.get(name, nothing) for name in _PASS.names}, _PASS)
-
-
-def _unpacked(vectors: pa.Array) -> np.ndarray:
-    """The rows of a matrix, from the arrays that a first pass reads or the bytes that a later one does."""
-    if vectors.type.num_fields:
-        return as_matrix(vectors).astype(np.float32)
-    return np.frombuffer(b"".join(vectors.to_pylist()), np.float32).reshape(len(vectors), -1)
-
-
-def _placed_and_totalled(anchors: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _totalled(anchors: np.ndarray, former: np.ndarray | None, batches: Iterator[pa.RecordBatch]):
     totals = {}
-    for piece in (piece for batch in batches for piece in _pieces(batch)):
-        vectors = _unpacked(piece["vector"])
-        directions = unit_rows(vectors.astype(np.float64))
+    for directions in (_directions(piece) for batch in batches for piece in _pieces(batch["vector"])):
         cosines = _cosines(directions, anchors)
-        chosen, former = cosines.argmax(axis=1), piece["cell"].to_numpy()
-        is_unsettled = cosines.max(axis=1) - cosines[np.arange(len(former)), former] > _TOLERATED_GAIN
+        chosen = cosines.argmax(axis=1)
+        left = chosen if former is None else _cosines(directions, former).argmax(axis=1)
+        is_unsettled = cosines.max(axis=1) - cosines[np.arange(len(left)), left] > _TOLERATED_GAIN
         units = np.rint(directions * _SUM_UNITS).astype(np.int64)
         members = ((cell, chosen == cell) for cell in np.unique(chosen).tolist())
         _add_up(totals, ((cell, own.sum(), is_unsettled[own].sum(), units[own].sum(axis=0)) for cell, own in members))
-        yield _pass_rows(cell=chosen, vector=[vector.tobytes() for vector in vectors])
     if totals:
         sizes, unsettled, sums = zip(*totals.values())
-        yield _pass_rows(cell=list(totals), size=sizes, unsettled=unsettled, total=[own.tobytes() for own in sums])
+        packed = [own.tobytes() for own in sums]
+        yield pa.record_batch(dict(cell=np.int32(list(totals)), size=sizes, unsettled=unsettled, total=packed))
 
 
 def _centres_of_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,26 +125,24 @@ def _centres_of_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch(dict(cell=np.int32(list(totals)), size=sizes, vector=centres, unsettled=unsettled))
 
 
-def _reassign(placed: DataFrame, anchors: np.ndarray) -> tuple[DataFrame, Cells, int]:
-    """One pass: each ``vector`` with its new ``cell``, the non-empty cells, and how many gained by leaving the old."""
-    context = placed.sparkSession.sparkContext
-    shared = context.broadcast(anchors)
+def _reassign(records: DataFrame, anchors: np.ndarray, former: np.ndarray | None) -> tuple[Cells, int]:
+    """One pass: the non-empty cells, and how many records gained by leaving their cell under the former anchors."""
+    context = records.sparkSession.sparkContext
+    shared = context.broadcast((anchors, former))
     # Few, long tasks, because each of them emits a total for every cell.
-    vectors = placed.coalesce(4 * context.defaultParallelism)
-    rows = vectors.mapInArrow(lambda batches: _placed_and_totalled(shared.value, batches), from_arrow_schema(_PASS))
-    rows, is_total = checkpointed(rows), F.col("total").isNotNull()
-    shared.unpersist()
-    partial = rows.where(is_total).drop("vector").repartition("cell")
+    vectors = records.select("vector").coalesce(4 * context.defaultParallelism)
+    partial = vectors.mapInArrow(lambda batches: _totalled(*shared.value, batches), _TOTALS).repartition("cell")
     found = partial.mapInArrow(_centres_of_totals, f"{CENTRES}, unsettled bigint").toArrow().sort_by("cell")
+    shared.destroy()
     cells = Cells(anchors[found["cell"].to_numpy()], _single_precision(found["vector"]), found["size"].to_numpy())
-    return rows.where(~is_total).select("vector", "cell"), cells, int(found["unsettled"].to_numpy().sum())
+    return cells, int(found["unsettled"].to_numpy().sum())
 
 
 def _single_precision(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _pick(records: DataFrame, priority: Column, count: int) -> list[np.ndarray]:
+def sample_directions(records: DataFrame, priority: Column, count: int) -> list[np.ndarray]:
     """The directions of the ``count`` distinct vectors with the lowest priority. Null priorities are skipped."""
     rows = records.withColumn("digest", F.xxhash64("vector"))
     ranked = rows.withColumn("rank", priority).groupBy("digest").agg(F.min("rank").alias("rank"))
@@ -165,10 +154,9 @@ def _pick(records: DataFrame, priority: Column, count: int) -> list[np.ndarray]:
 
 def _refine(records: DataFrame, anchors: np.ndarray, n_cells: int) -> Cells:
     """Move the anchors to their cells' means until few records would still change cell."""
-    unplaced = records.select("vector", F.lit(0).alias("cell"))
-    placed, candidate = unplaced, None
+    candidate = None
     for _ in range(_MOST_PASSES):
-        placed, cells, unsettled = _reassign(placed if candidate else unplaced, anchors)
+        cells, unsettled = _reassign(records, anchors, candidate and candidate.anchors)
         if candidate and unsettled <= _TOLERATED_SHARE * cells.sizes.sum():
             return candidate
         # If a cell ran empty, the others are numbered anew and the records' numbers no longer tell who has moved.
@@ -176,20 +164,31 @@ def _refine(records: DataFrame, anchors: np.ndarray, n_cells: int) -> Cells:
         if len(anchors) < n_cells:
             # The records that fit worst start the missing cells, if any points where no centre does.
             fit = _placement(records.sparkSession, anchors, anchors)["score"]
-            misfits = _pick(records, F.when(fit < _SAME_DIRECTION, fit), n_cells - len(anchors))
+            misfits = sample_directions(records, F.when(fit < _SAME_DIRECTION, fit), n_cells - len(anchors))
             if misfits:
                 candidate, anchors = None, np.array([*anchors, *misfits])
     raise RuntimeError(f"The cells have not settled after {_MOST_PASSES} passes.")
 
 
-def learn_cells(records: DataFrame, n_cells: int | None = None) -> Cells:
+def _first_anchors(sample: np.ndarray, n_cells: int) -> np.ndarray:
+    """The first directions of a sample, moved to the means of their neighbours if it has enough of those."""
+    anchors = sample[:n_cells].copy()
+    for _ in range(_SAMPLE_PASSES if len(sample) >= _SAMPLE_PER_CELL * n_cells else 0):
+        order = np.argsort(chosen := (sample @ anchors.T).argmax(axis=1), kind="stable")
+        filled, starts = np.unique(chosen[order], return_index=True)
+        anchors[filled] = unit_rows(np.array([part.sum(axis=0) for part in np.split(sample[order], starts[1:])]))
+    return anchors
+
+
+def learn_cells(records: DataFrame, n_cells: int | None = None, sample_rows: int = SAMPLE_ROWS) -> Cells:
     """Divide cached records with an ``id`` and a usable ``vector`` into cells, by default ``cell_count`` many."""
     n_records, dimensions = records.agg(F.count("*"), F.max(F.size("vector"))).first()
     if n_records == 0:
         return NO_CELLS
     n_cells = n_cells or cell_count(n_records)
     _check_size(min(n_cells, n_records) * dimensions)
-    return _refine(records, np.array(_pick(records, F.xxhash64("id"), n_cells)), n_cells)
+    sample = np.array(sample_directions(records, F.xxhash64("id"), max(n_cells, sample_rows)))
+    return _refine(records, _first_anchors(sample, n_cells), n_cells)
 
 
 def _collected(centres: DataFrame) -> pa.Table:
