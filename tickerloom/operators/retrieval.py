@@ -26,6 +26,8 @@ HITS = 3
 ALERT_SCORE = 0.6
 RELATED_PROBES = 8
 
+_NEVER = 2**63 - 1
+
 
 def answerable(questions: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """The questions whose vector can be searched with."""
@@ -87,22 +89,22 @@ def _timed(questions: DataFrame) -> DataFrame:
     return questions.select("query_id", F.unix_micros("asked_at").alias("asked"), "vector")
 
 
-def nearest_when_asked(questions: DataFrame, log: DataFrame, k: int = HITS, hours: int = 24) -> DataFrame:
+def nearest_when_asked(questions: DataFrame, log: DataFrame, k: int = HITS, hours: int | None = 24) -> DataFrame:
     """Each question's nearest records in the index as it stood at ``asked_at``, uploaded in the hours before.
 
     An upload is in force until the first moment at which one with a higher ``seq`` had been made. So one
-    search over these periods answers all questions, whenever they were asked.
+    search over these periods answers all questions, whenever they were asked. Without ``hours``, age does not matter.
     """
-    first, last = time_span(questions, "asked_at", hours * MICROS_PER_HOUR)
+    first, last = time_span(questions, "asked_at", (hours or 0) * MICROS_PER_HOUR)
     uploaded_at = F.col("uploaded_at")
     # An upload that is too old for every question may still replace another, but needs no vector for that.
-    vector = F.when(uploaded_at >= first, F.col("vector")).alias("vector")
+    vector = F.when((uploaded_at >= first) | (hours is None), F.col("vector")).alias("vector")
     since = F.unix_micros(uploaded_at).alias("since")
     uploads = valid_uploads(log).where(uploaded_at <= last).select("id", "seq", since, vector)
     newest_first = uploads.withColumn("age", F.bitwise_not("seq"))
     periods = along(newest_first, ["id"], ["age"], log, replaced=min_before(F.col("since")))
-    until = F.least("replaced", F.col("since") + hours * MICROS_PER_HOUR + 1)
-    records = searchable(periods).select(*uploads.columns, until.alias("until"))
+    until = F.col("replaced") if hours is None else F.least("replaced", F.col("since") + hours * MICROS_PER_HOUR + 1)
+    records = searchable(periods).select(*uploads.columns, F.coalesce(until, F.lit(_NEVER)).alias("until"))
     hits = find_hits(_timed(questions), records, Search(k, allowed=_in_force))
     return hits.drop("asked", "since", "until")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.jobs import answers
+from tickerloom.jobs import answers, compressed_index, live_answers
 from tickerloom.jobs.cell_index import CellIndex, build_cell_index, grow_cell_index
 from tickerloom.jobs.search_index import read_index
 from tickerloom.models.embedding import FoldedEmbedder, embedding
@@ -81,6 +81,19 @@ def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.nearest_in_cells(_answerable(spark, data_dir), records, index.centres).select(_HIT)
 
 
+def compressed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's code of 128 bytes, the vector that it restores, and how close that comes."""
+    inputs = locations(data_dir, "index_records", "questions")
+    return compressed_index.compress_index(spark, *inputs, work_folder(spark, "compressed"))
+
+
+def knn_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About each logged question's three nearest records, shortlisted from codes and scored on the full vectors."""
+    index, questions, output = *locations(data_dir, "index_records", "question_log"), work_folder(spark, "compressed")
+    compressed_index.build_compressed_index(spark, index, output)
+    return compressed_index.search_compressed(spark, output, questions, output).select(_HIT)
+
+
 def grown_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's upload and cell when the cells were learnt, and after all later uploads have streamed in."""
     uploads, location = *locations(data_dir, "index_records"), work_folder(spark, "cells")
@@ -172,6 +185,12 @@ def chat_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_chat(spark, *inputs, work_folder(spark, "answers")).drop("scores")
 
 
+def answers_as_asked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged question's answer from the index of its moment, shared with earlier ones of equal context."""
+    inputs = locations(data_dir, "question_log", "index_records")
+    return live_answers.answer_live(spark, *inputs, work_folder(spark, "live"), input_ends=True)
+
+
 def answers_after_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's hits and answer under a model of half the size, beside its hits in the old index."""
     inputs = locations(data_dir, "index_records", "questions")

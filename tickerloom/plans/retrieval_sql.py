@@ -1,6 +1,6 @@
 """The queries of ``retrieval`` in DuckDB SQL. They score every pair, which only suits small tables."""
 
-from tickerloom.plans.common_sql import CURRENT_INDEX, IS_VALID_VECTOR, utc
+from tickerloom.plans.common_sql import CURRENT_INDEX, IS_VALID_VECTOR, WHITE_SPACE, utc
 
 
 def _best(scored: str, k: int, *columns: str) -> str:
@@ -96,3 +96,18 @@ WITH {_SCORED}
 SELECT query_id, id, seq, uploaded_at, score FROM scored_uploads WHERE uploaded_at > asked_at AND score >= 0.6
 QUALIFY seq = min(seq) OVER (PARTITION BY query_id, id)
 """
+
+CONTEXTS_AS_ASKED = rf"""
+WITH {_SCORED.replace("FROM questions", "FROM question_log")}, in_force AS (
+    SELECT query_id, max(seq) AS seq FROM asked JOIN valid_uploads ON uploaded_at <= asked_at GROUP BY query_id, id
+), hits AS (
+    {_best("scored_uploads JOIN in_force USING (query_id, seq)", 3, "seq", "content")}
+), grounded AS (
+    SELECT query_id, question,
+        coalesce(list(id ORDER BY hit_rank) FILTER (hit_rank > 0), []) AS hit_ids,
+        coalesce(list(seq ORDER BY hit_rank) FILTER (hit_rank > 0), []) AS hit_seqs,
+        string_agg(coalesce(content, ''), E'\n\n' ORDER BY hit_rank) AS context
+    FROM question_log LEFT JOIN hits USING (query_id) WHERE regexp_matches(question, '[^{WHITE_SPACE}]') GROUP BY ALL
+)
+SELECT *, min(query_id) OVER (PARTITION BY question, context) AS reply_id FROM grounded
+"""
