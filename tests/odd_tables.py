@@ -255,11 +255,14 @@ def _file_responses() -> list[dict]:
     pages = [b"/MediaBox [0 0 612 792]", b"BT 72 700 Td (Caf\xe9 \\(A\\\\B\\)) Tj ET", b"BT 72 680 Td ( ) Tj ET"]
     pages += [b"/MediaBox [0 0 9 9]", b"/MediaBox [0 0 595 842]", b"BT 1 2 Td (Third) Tj ET"]
     pdf = b"\n".join([b"%PDF-1.4", *pages, b"%%EOF\n"])
-    chunks = [(b"IHDR", struct.pack(">II", 264, 96)), (b"IDAT", b"\xff"), (b"tEXt", b"Comment\0Signed"), (b"IEND", b"")]
+    chunks = [(b"IHDR", struct.pack(">II", 264, 96)), (b"IDAT", chunk(b"tEXt", b"only\0pixels"))]
+    chunks += [(b"tEXt", b"Comment\0Signed"), (b"IEND", b"")]
     png = b"\x89PNG\r\n\x1a\n" + b"".join(chunk(*one) for one in chunks)
     rows = [
-        ("f/report", None, 503, b"busy"),
-        ("f/report", "text/plain", 200, pdf),
+        ("f/busy", None, 503, b"busy"),
+        ("f/busy", None, 200, pdf),
+        ("f/report.txt", "text/plain", 200, pdf),
+        ("f/cut.txt", None, 200, pdf[:8]),
         ("f/sheet.pdf", "application/pdf", 200, png),
         ("f/cut.pdf", "application/pdf", 200, pdf[:60]),
         ("f/photo.JPG", None, 200, b"\xff\xd8\xff"),

@@ -1,6 +1,7 @@
 """The queries on filings, against plain Python."""
 
 import json
+import re
 
 from tests import brute_force
 from tests.support import assert_embedded, assert_same_rows, assert_store, grouped, pick, rows_of
@@ -76,29 +77,33 @@ def test_texts_are_cut_at_page_markers(spark, tables):
     assert_same_rows(rows_of(filings.partition_by_page(spark, tables.folder)), _pages(tables))
 
 
-def test_parsed_paragraphs_cover_their_pages_and_know_their_lines(spark, tables):
-    files = {url: [page["text"] for page in pages] for url, pages in grouped(_pages(tables), "source_url").items()}
-    parsed = grouped(rows_of(filings.partition_binary_files(spark, tables.folder), ["meta"]), "source_url")
-    texts = {url: "".join(pages) for url, pages in files.items()}
-    binary = [row for file in tables.rows("file_responses") for row in parsed.pop(file["url"], [])]
-    assert {row["meta"]["filetype"] for row in binary} == {"application/pdf", "image/png"}
-    assert parsed.keys() == {url for url, text in texts.items() if text.strip()}
-    for url, elements in parsed.items():
-        elements.sort(key=lambda element: element["element_index"])
-        assert " ".join(element["text"] for element in elements).split() == " ".join(files[url]).split()
-        for element in elements:
-            page, span = files[url][element["meta"]["page_number"] - 1], element["meta"]["lines"]
-            assert "\n".join(page.split("\n")[span["first"] - 1 : span["last"]]) == element["text"]
+def test_parsed_paragraphs_are_the_pieces_of_their_pages(spark, tables):
+    layout = ["filetype", "page_number", "width", "height", "x", "y"]
+    rows = rows_of(filings.partition_binary_files(spark, tables.folder), ["meta"])
+    assert all(row["meta"] == pick(row, *layout) for row in rows)
+    expected = []
+    for url, pages in grouped(_pages(tables), "source_url").items():
+        pieces = [(page["element_index"] + 1, text) for page in pages for text in page["text"].split("\n\n")]
+        for index, (number, text) in enumerate(piece for piece in pieces if piece[1].strip()):
+            place = dict.fromkeys(layout) | {"filetype": "text/plain", "page_number": number}
+            expected.append({"source_url": url, "element_index": index, "text": text} | place)
+    by_type = grouped(rows, "filetype")
+    assert_same_rows(by_type["text/plain"], expected, ignore=["meta"])
+    firsts = {url: own[0]["body"] for url, own in grouped(tables.rows("file_responses"), "url").items()}
+    for row in by_type["application/pdf"]:
+        escaped = re.sub(r"[()\\]", r"\\\g<0>", row["text"])
+        assert f"BT {row['x']} {row['y']} Td ({escaped}) Tj ET".encode("latin-1") in firsts[row["source_url"]]
+    assert all(row["text"].encode("latin-1") in firsts[row["source_url"]] for row in by_type["image/png"])
 
 
 def test_pdfs_and_images_are_known_by_their_bytes_and_failures_are_quarantined(spark, handmade, tmp_path, monkeypatch):
     monkeypatch.setattr(filings, "work_folder", lambda *_: str(tmp_path))
-    elements = rows_of(filings.partition_binary_files(spark, handmade.folder).where("source_url LIKE 'f/%'"), ["meta"])
-    found = [(row["source_url"], row["element_index"], row["text"], *row["meta"].values()) for row in elements]
-    assert sorted(found) == [
-        ("f/report", 0, "Café (A\\B)", "application/pdf", 1, [612, 792], [72, 700]),
-        ("f/report", 1, "Third", "application/pdf", 3, [595, 842], [1, 2]),
-        ("f/sheet.pdf", 0, "Signed", "image/png", 1, [264, 96]),
+    elements = filings.partition_binary_files(spark, handmade.folder).where("source_url LIKE 'f/%'").drop("meta")
+    assert sorted(map(tuple, elements.collect())) == [
+        ("f/cut.txt", 0, "%PDF-1.4", "text/plain", 1, None, None, None, None),
+        ("f/report.txt", 0, "Café (A\\B)", "application/pdf", 1, 612, 792, 72, 700),
+        ("f/report.txt", 1, "Third", "application/pdf", 3, 595, 842, 1, 2),
+        ("f/sheet.pdf", 0, "Signed", "image/png", 1, 264, 96, None, None),
     ]
     rejects = spark.read.parquet(f"{tmp_path}/rejects").where("payload LIKE 'f/%'")
     assert {row.payload: row.reject_reason for row in rejects.collect()} == {
@@ -107,6 +112,7 @@ def test_pdfs_and_images_are_known_by_their_bytes_and_failures_are_quarantined(s
         "f/blank.pdf": "no_text",
         "f/login.pdf": "unknown_type",
         "f/gone.png": "no_body",
+        "f/busy": "no_body",
     }
 
 

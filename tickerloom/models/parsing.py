@@ -9,94 +9,107 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.arrays import running_totals
-from tickerloom.functions.text import decode_utf8, pages
+from tickerloom.functions.text import PASSAGE_SEPARATOR, decode_utf8, is_blank, pages
 
 PDF, PNG, PLAIN_TEXT = "application/pdf", "image/png", "text/plain"
 # The first bytes of the binary formats in which filings arrive.
 SIGNATURES = {
     PDF: b"%PDF-",
-    PNG: b"\x89PNG",
+    PNG: b"\x89PNG\r\n\x1a\n",
     "image/jpeg": b"\xff\xd8\xff",
     "image/gif": b"GIF8",
     "image/tiff": b"II*\x00",
 }
+# The last bytes of a complete file.
+ENDINGS = {PDF: (b"\n%%EOF", b"\n%%EOF\n", b"\n%%EOF\r\n"), PNG: (b"IEND\xaeB`\x82",)}
+LAYOUT = "filetype string, page_number int, width int, height int, x int, y int"
 
-# Takes a file's bytes and media type and gives the text and layout metadata of each element. It may raise.
+# Takes a file's bytes and name and gives the text and metadata, such as ``LAYOUT``, of each element. It may raise.
 Parser = Callable[[bytes, str], Iterable[tuple[str, dict]]]
 
 _PARSED = "elements array<struct<text:string,meta:string>>, reject_reason string"
-# The blank lines before a paragraph, and the paragraph.
-_PARAGRAPH = r"(?U)\G((?:[\s&&[^\n]]*+\n)*+)([\s&&[^\n]]*+\S[^\n]*+(?:\n[\s&&[^\n]]*+\S[^\n]*+)*+)"
-_PDF_PAGE_OR_TEXT = re.compile(rb"(?m)^/MediaBox \[0 0 (\S+) (\S+)\]|^BT (\S+) (\S+) Td \((.*)\) Tj ET$")
+_UNSTATED = dict.fromkeys(column.split()[0] for column in LAYOUT.split(","))
+_PDF_PAGE_OR_TEXT = re.compile(rb"(?m)^/MediaBox \[0 0 (\d+) (\d+)\]$|^BT (-?\d+) (-?\d+) Td \((.*)\) Tj ET$")
 
 
-def embedded_text(body: bytes, filetype: str) -> Iterator[tuple[str, dict]]:
-    """Offline stand-in for a parsing service: it only finds the text that a PDF or PNG spells out uncompressed."""
-    if filetype not in (PDF, PNG):
-        raise ValueError(f"{filetype} needs a parser that recognises characters")
-    if not body.rstrip().endswith(b"%%EOF" if filetype == PDF else b"IEND\xaeB`\x82"):
-        raise ValueError("the file is cut off")
-    if filetype == PNG:
-        page = {"page_number": 1, "page_size": struct.unpack(">II", body[16:24])}
-        for chunk in re.finditer(rb"(?s)(.{4})tEXt", body):
-            yield body[chunk.end() :][: int.from_bytes(chunk[1])].partition(b"\0")[2].decode("latin-1"), page
-        return
-    page = {"page_number": 0}
+def _pdf_paragraphs(body: bytes) -> Iterator[tuple[bytes, dict]]:
+    page = {}
     for width, height, x, y, text in _PDF_PAGE_OR_TEXT.findall(body):
         if width:
-            page = {"page_number": page["page_number"] + 1, "page_size": [float(width), float(height)]}
+            page = {"page_number": page.get("page_number", 0) + 1, "width": int(width), "height": int(height)}
         else:
-            yield re.sub(rb"\\(.)", rb"\1", text).decode("latin-1"), page | {"coordinates": [float(x), float(y)]}
+            yield re.sub(rb"\\(.)", rb"\1", text), page | {"x": int(x), "y": int(y)}
 
 
-def file_type() -> Column:
-    """The type that the ``body`` begins like, else plain text if the ``content_type`` says so, else null."""
-    signed = [F.when(F.substring("body", 1, len(start)) == F.lit(start), name) for name, start in SIGNATURES.items()]
-    return F.coalesce(*signed, F.when(F.col("content_type").startswith(PLAIN_TEXT), PLAIN_TEXT))
+def _png_paragraphs(body: bytes) -> Iterator[tuple[bytes, dict]]:
+    at, (width, height) = len(SIGNATURES[PNG]), struct.unpack_from(">II", body, 16)
+    while at < len(body):
+        length, kind = struct.unpack_from(">I4s", body, at)
+        if kind == b"tEXt":
+            yield body[at + 8 : at + 8 + length].partition(b"\0")[2], dict(page_number=1, width=width, height=height)
+        at += length + 12
 
 
-def _page_paragraphs(page: Column, index: Column) -> Column:
-    def breaks(text: Column) -> Column:
-        return F.regexp_count(text, F.lit("\n"))
+def embedded_text(body: bytes, name: str) -> Iterator[tuple[str, dict]]:
+    """Offline stand-in for a parsing service: it only finds the text that a PDF or PNG spells out uncompressed."""
+    filetype = next(kind for kind, start in SIGNATURES.items() if body.startswith(start))
+    if filetype not in ENDINGS:
+        raise ValueError(f"{filetype} needs a parser that recognises characters")
+    if not body.endswith(ENDINGS[filetype]):
+        raise ValueError("the file is cut off")
+    for text, layout in (_pdf_paragraphs if filetype == PDF else _png_paragraphs)(body):
+        yield text.decode("latin-1"), _UNSTATED | {"filetype": filetype} | layout
+
 
-    def element(text: Column, breaks_so_far: Column) -> Column:
-        lines = F.struct((breaks_so_far + 1 - breaks(text)).alias("first"), (breaks_so_far + 1).alias("last"))
-        meta = F.struct(F.lit(PLAIN_TEXT).alias("filetype"), (index + 1).alias("page_number"), lines.alias("lines"))
-        return F.struct(text.alias("text"), F.to_json(meta).alias("meta"))
+def file_type() -> Column:
+    """The type of a ``body``, by its bytes. What is no complete PDF or PNG is text if its ``url`` ends in .txt."""
+    body, starts = F.col("body"), {name: F.startswith("body", F.lit(start)) for name, start in SIGNATURES.items()}
+    ends = {name: F.array(*[F.endswith(body, F.lit(end)) for end in own]) for name, own in ENDINGS.items()}
+    complete = [F.when(starts[name] & F.array_contains(ends[name], True), name) for name in ENDINGS]
+    named_text = F.when(F.col("url").endswith(".txt"), PLAIN_TEXT)
+    return F.coalesce(*complete, named_text, *[F.when(begins, name) for name, begins in starts.items()])
 
-    stretches, texts = (F.regexp_extract_all(page, F.lit(_PARAGRAPH), group) for group in (0, 2))
-    return F.zip_with(texts, running_totals(F.transform(stretches, breaks)), element)
 
+def _page_paragraphs(page: Column, index: Column) -> Column:
+    layout = F.struct(F.lit(PLAIN_TEXT), index + 1, *[F.lit(None)] * 4).cast(f"struct<{LAYOUT}>")
+    meta = F.to_json(layout, {"ignoreNullFields": "false"}).alias("meta")
+    return F.transform(F.split(page, PASSAGE_SEPARATOR), lambda text: F.struct(text.alias("text"), meta))
 
-def _parse_file(body: bytes | None, filetype: str | None, parser: Parser) -> dict:
+
+def _parse_file(body: bytes | None, name: str, filetype: str | None, parser: Parser) -> dict:
     if body is None:
         return {}
     try:
-        found = [(text, json.dumps({"filetype": filetype, **meta})) for text, meta in parser(body, filetype)]
+        return {"elements": [(text, json.dumps({"filetype": filetype, **meta})) for text, meta in parser(body, name)]}
     except Exception as error:
         return {"reject_reason": f"parse_failed: {error}"}
-    return {"elements": [(text, meta) for text, meta in found if text.strip()]}
 
 
 def parsed_elements(files: DataFrame, parser: Parser = embedded_text) -> DataFrame:
-    """The elements of each ``url``, ``content_type`` and ``body``. A failure is one row with a ``reject_reason``."""
+    """The elements of each ``url`` and ``body`` that are not blank. A failure is one row with a ``reject_reason``."""
 
-    def parse(bodies: pa.Array, filetypes: pa.Array) -> pa.Array:
+    def parse(bodies: pa.Array, names: pa.Array, filetypes: pa.Array) -> pa.Array:
         elements = pa.list_(pa.struct({"text": pa.string(), "meta": pa.string()}))
         parsed = pa.struct({"elements": elements, "reject_reason": pa.string()})
-        results = [_parse_file(body.as_py(), kind.as_py(), parser) for body, kind in zip(bodies, filetypes)]
+        results = [_parse_file(*(value.as_py() for value in file), parser) for file in zip(bodies, names, filetypes)]
         return pa.array(results, parsed)
 
     body, filetype = F.col("body"), F.col("filetype")
-    parsed = F.arrow_udf(parse, _PARSED)(F.when(filetype != PLAIN_TEXT, body), filetype)
+    parsed = F.arrow_udf(parse, _PARSED)(F.when(filetype != PLAIN_TEXT, body), "url", filetype)
     paragraphs = F.flatten(F.transform(pages(decode_utf8(body)), _page_paragraphs))
+    elements = F.when(filetype == PLAIN_TEXT, paragraphs).otherwise(parsed.elements)
     unusable = F.when(F.zeroifnull(F.octet_length(body)) == 0, "no_body").when(filetype.isNull(), "unknown_type")
     found = files.withColumn("filetype", file_type()).select(
         F.col("url").alias("source_url"),
         F.coalesce(unusable, parsed.reject_reason).alias("reject_reason"),
-        F.when(filetype == PLAIN_TEXT, paragraphs).otherwise(parsed.elements).alias("elements"),
+        F.filter(elements, lambda element: ~is_blank(element["text"])).alias("elements"),
     )
     rows = found.select("source_url", "reject_reason", F.posexplode_outer("elements").alias("element_index", "element"))
     reason = F.coalesce("reject_reason", F.when(F.col("element").isNull(), "no_text")).alias("reject_reason")
     return rows.select("source_url", "element_index", "element.*", reason)
+
+
+def with_layout(elements: DataFrame) -> DataFrame:
+    """The elements with the members of their ``meta`` that ``LAYOUT`` names as columns."""
+    laid_out = elements.withColumn("_layout", F.from_json("meta", LAYOUT))
+    return laid_out.select(*elements.drop("meta").columns, "_layout.*", "meta")

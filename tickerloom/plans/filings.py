@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tickerloom.functions.text import CLEANING_PRESETS, apply_preset, clean, squeeze
 from tickerloom.jobs import filing_index, filings
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, embedding
-from tickerloom.models.parsing import file_type
+from tickerloom.models.parsing import file_type, with_layout
 from tickerloom.operators import components, elements, feeds
 from tickerloom.operators.events import accepted_events
 from tickerloom.operators.rejects import accepted
 from tickerloom.plans.feeds import ARCHIVE_URL, recorded_web
 from tickerloom.session import spread, work_folder
 from tickerloom.sources.tables import load, locations
-from tickerloom.sources.web import SINGLE_ATTEMPT, WITH_RETRIES, RecordedWeb
+from tickerloom.sources.web import SINGLE_ATTEMPT, RecordedWeb
 from tickerloom.streaming.runner import BOUNDED
 
 
@@ -72,10 +72,11 @@ def partition_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_binary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paragraphs of every fetched PDF, image and plain text, with their place on the page."""
+    files, pages = load(spark, data_dir, "file_responses"), load(spark, data_dir, "web_responses")
     # The crawl of the web also holds the news pages. What the crawl of files cannot use is quarantined.
-    texts = recorded_web(spark, data_dir).outcomes(SINGLE_ATTEMPT).where(file_type().isNotNull())
-    files = RecordedWeb(load(spark, data_dir, "file_responses")).outcomes(WITH_RETRIES)
-    return filing_index.parse_files(texts.unionByName(files), work_folder(spark, "parsed"))
+    others = RecordedWeb(pages).outcomes(SINGLE_ATTEMPT).where(file_type().isNotNull())
+    fetched = RecordedWeb(files).outcomes(SINGLE_ATTEMPT).unionByName(others.join(files, "url", "left_anti"))
+    return with_layout(filing_index.parse_files(fetched, work_folder(spark, "parsed")))
 
 
 def fund_ticker_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
