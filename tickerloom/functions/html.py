@@ -61,13 +61,17 @@ def _without_elements(html: Column, names: tuple[str, ...]) -> Column:
     def by_count(text: Column) -> Column:
         disarmed = F.aggregate(F.lit(list(names)), text, _unclosed_disarmed)
         restored = F.regexp_replace(deleted(disarmed), rf"(?i)(<(?:{any_name}))\x00", "$1")
-        return F.when(F.regexp_count(text, F.lit(opener)) <= _FEW_OPENERS, deleted(text)).otherwise(restored)
+        n_openers = F.when(text.contains("</"), F.regexp_count(text, F.lit(opener))).otherwise(0)
+        return let(n_openers, lambda n: F.when(n == 0, text).when(n <= _FEW_OPENERS, deleted(text)).otherwise(restored))
 
     return let(html, by_count)
 
 
 def _without_code(html: Column) -> Column:
-    return _without_elements(_without_spans(html, "!--", ".*?-->"), _CODE_ELEMENTS)
+    def without_comments(text: Column) -> Column:
+        return F.when(text.contains("<!--"), _without_spans(text, "!--", ".*?-->")).otherwise(text)
+
+    return _without_elements(let(html, without_comments), _CODE_ELEMENTS)
 
 
 def _character(code: Column) -> Column:

@@ -8,7 +8,8 @@ from tickerloom.functions.arrays import let
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 # What Spark would alter when it writes a value again: half a surrogate pair, and numbers beyond a double.
-_FRAGILE = r"\\u[dD][89a-fA-F]|[0-9](?:[eE][-+0-9]|[0-9]{17})"
+_HALF_SURROGATE = r"\\u[dD][89a-fA-F]"
+_LONG_NUMBER = r"[0-9](?:[eE][-+0-9]|[0-9]{17})"
 # Unicode reserves this code point for a program's own use.
 _VERBATIM = "\ufdd0verbatim"
 
@@ -29,8 +30,10 @@ def allow_repeated_names(spark: SparkSession) -> None:
 
 
 def parse_json(text: Column) -> Column:
-    """The text as a variant, or null unless all of it is one valid JSON value."""
-    allow_repeated_names(SparkSession.active())
+    """The text as a variant, or null unless all of it is one valid JSON value.
+
+    A repeated member name gives null too, unless the session has ``allow_repeated_names``, as those of all jobs do.
+    """
     wrapped, mark = _with_end_mark(text)
     return let(F.try_parse_json(wrapped), lambda pair: F.when(item(pair, 1, "string") == mark, item(pair, 0)))
 
@@ -100,7 +103,8 @@ def untagged(text: Column) -> Column:
 
 def is_fragile(text: Column) -> Column:
     """Whether the JSON may hold a value that needs ``shielded`` to be parsed and written again unchanged."""
-    return text.rlike(_FRAGILE)
+    # Apart, each pattern has one way to begin, which the JVM finds several times faster than either of two.
+    return text.contains(r"\u") & text.rlike(_HALF_SURROGATE) | text.rlike(_LONG_NUMBER)
 
 
 def shielded(text: Column) -> Column:

@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json import as_integer, is_fragile, items, member, parse_json, shielded, unshielded
+from tickerloom.functions.json import (
+    allow_repeated_names,
+    as_integer,
+    is_fragile,
+    items,
+    member,
+    parse_json,
+    shielded,
+    unshielded,
+)
 from tickerloom.operators.rows import compute_once
 from tickerloom.operators.skew import join_listing
 
@@ -17,6 +26,7 @@ def frame_articles(frames: DataFrame) -> DataFrame:
 
     Items that are no article have a ``reject_reason``, and so does the one row of a frame that is no list.
     """
+    allow_repeated_names(frames.sparkSession)
     parsed = compute_once(frames, "_items", items(parse_json(F.col("raw_frame"))))
     is_broken = F.col("_items").isNull()
     frame = F.col("raw_frame")
