@@ -12,22 +12,27 @@ from pyspark.sql import SparkSession
 from tickerloom import schemas
 from tickerloom.jobs import (
     answers,
+    attention,
     cell_index,
+    compressed_index,
     feed_index,
     filing_index,
     filings,
     lines,
+    live_answers,
+    maintenance,
     news,
     news_index,
     page_index,
     polling,
+    quiet_windows,
     revisions,
     search_index,
     symbols,
     topics,
 )
 from tickerloom.session import build_session
-from tickerloom.sources.store import KeyedTable
+from tickerloom.sources.budget import Budget, BudgetedWeb, StandInClock
 from tickerloom.sources.tables import read_table
 from tickerloom.sources.topics import Broker, FolderBroker, KafkaBroker
 from tickerloom.sources.web import LiveWeb, RecordedWeb
@@ -43,17 +48,14 @@ def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None =
         result.show()
 
 
-def compact_table(spark: SparkSession, table: str) -> None:
-    """Fold the batches of a keyed table into one, so that reading it is a plain scan again."""
-    KeyedTable.open(spark, table).compact()
-
-
 COMMANDS = (
     polling.poll_live_feeds,
     lines.land_lines,
+    lines.tail_archives,
     lines.split_rejects,
     lines.merge_sources,
     lines.fetch_linked,
+    lines.fetch_within_budget,
     filings.parse_snapshots,
     filings.find_tickers,
     filings.ingest_filings,
@@ -68,6 +70,7 @@ COMMANDS = (
     revisions.set_aside_late_versions,
     revisions.track_windows,
     revisions.close_windows,
+    quiet_windows.close_quiet_windows,
     revisions.track_sessions,
     revisions.write_revision_history,
     news_index.index_news,
@@ -88,17 +91,22 @@ COMMANDS = (
     search_index.embed_anew,
     cell_index.build_cell_index,
     cell_index.grow_cell_index,
+    compressed_index.compress_index,
+    compressed_index.search_compressed,
     answers.embed_questions,
     answers.answer_chat,
     answers.answer_with_sources,
     answers.switch_model,
     answers.write_reports,
     answers.alert_standing_questions,
+    live_answers.answer_live,
+    attention.track_attention,
     symbols.track_symbol_activity,
     symbols.track_filing_coverage,
     symbols.suggest_symbols,
+    maintenance.compact_table,
+    maintenance.compact_output,
     query,
-    compact_table,
 )
 
 _PLAIN_TYPES = {str: str, str | None: str, int: int, int | None: int, float: float}
@@ -121,10 +129,16 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.name == "web":
         parser.add_argument("--recorded-web", metavar="LOCATION", help="replay these responses instead of fetching")
         parser.add_argument("--user-agent", default=LiveWeb.user_agent)
+        parser.add_argument("--requests-per-second", type=float, default=Budget.requests_per_second, help="per host")
     elif parameter.name == "options":
         parser.add_argument("--interval", help="keep running, with a batch this often, such as '10 seconds'")
         parser.add_argument("--max-files", type=int, default=default.max_files, help="the most files per batch")
         parser.add_argument("--line-format", choices=["parquet", "text"], default=default.line_format)
+        parser.add_argument("--max-bytes", type=int, default=default.max_bytes, help="the most bytes per batch")
+        parser.add_argument("--inspect", nargs="+", default=(), metavar="STEP", help="count and sample steps, or '*'")
+        parser.set_defaults(on_progress=default.on_progress)
+    elif parameter.annotation is bool:
+        parser.add_argument(flag, action="store_true")
     elif parameter.name == "broker":
         parser.add_argument(flag, type=_broker, help="kafka://host:port, or a folder", **usual)
     elif parameter.annotation == Sequence[str]:
@@ -149,12 +163,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _web(spark: SparkSession, arguments: argparse.Namespace) -> BudgetedWeb:
+    budget = Budget(arguments.requests_per_second)
+    if not arguments.recorded_web:
+        return BudgetedWeb(LiveWeb(arguments.user_agent), budget)
+    return BudgetedWeb(RecordedWeb(read_table(spark, arguments.recorded_web, schemas.RESPONSES)), budget, StandInClock)
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command."""
     values = dict(vars(arguments))
     if "recorded_web" in values:
-        recording = arguments.recorded_web and read_table(spark, arguments.recorded_web, schemas.RESPONSES)
-        values["web"] = RecordedWeb(recording) if arguments.recorded_web else LiveWeb(arguments.user_agent)
+        values["web"] = _web(spark, arguments)
     if "max_files" in values:
         values["options"] = StreamOptions(**{field.name: values[field.name] for field in fields(StreamOptions)})
     arguments.command(spark, **{parameter.name: values[parameter.name] for parameter in _parameters(arguments.command)})
