@@ -24,6 +24,7 @@ from tickerloom.operators.windows import (
     summarize_windows,
 )
 from tickerloom.session import cached
+from tickerloom.sources.folders import Folder
 from tickerloom.sources.quarantine import rejects_table
 from tickerloom.sources.store import BatchTable, KeyedTable, publish
 from tickerloom.sources.tables import read_table
@@ -93,7 +94,8 @@ def find_revisions(
     """Keep in ``<output>/revisions`` all versions of the articles that were sent twice within one window.
 
     A window is reported as soon as it has two versions and again whenever it grows, so none is held back when
-    the input ends. An ``observer`` is told how many records of each batch passed each of ``STAGES``.
+    the input ends. An ``observer`` is told how many records of each batch passed each of ``STAGES``. They are
+    counted while the tables are written, and kept in ``<output>/stage_counts``.
     """
     # A version lies in exactly one window that began less than one slide before it.
     counts_once = seconds_between(F.col("window_start"), F.col("updated_at")) < windows.slide_seconds
@@ -104,6 +106,8 @@ def find_revisions(
     # A version that is alone in its window so far is kept as a hidden row.
     key = ["id", "window_start"]
     revisions = KeyedTable(spark, f"{output}/revisions", REVISIONS, key, live_column="version_no", metrics=metrics)
+    counted = Folder(spark, f"{output}/stage_counts")
+    counted.create()
 
     def collect(versions: DataFrame, batch_id: int) -> None:
         arrived = windows.assign(versions)
@@ -111,8 +115,11 @@ def find_revisions(
         touched = numbered_versions(arrived.unionByName(earlier, allowMissingColumns=True), "line_id")
         shown = F.when(F.col("n_versions") > 1, F.col("version_no"))
         revisions.write(touched.withColumn("version_no", shown), batch_id)
+        counts = _passed(rejects_table(spark, output).metrics(batch_id), revisions.metrics(batch_id))
+        if not counted.has(f"{batch_id}.json"):
+            counted.write_json(f"{batch_id}.json", counts)
         if observer:
-            observer(batch_id, _passed(rejects_table(spark, output).metrics(batch_id), revisions.metrics(batch_id)))
+            observer(batch_id, counts)
 
     run_on_time_versions(spark, lines, collect, output, wait_seconds, options)
     return revisions.read()
@@ -128,12 +135,15 @@ def _passed(dropped: dict[str, int], written: dict[str, int]) -> dict[str, int]:
 
 def stage_counts(spark: SparkSession, output: str) -> DataFrame:
     """How many records have passed and been dropped at each stage of ``find_revisions`` so far, also while it runs."""
-    revisions = KeyedTable.open(spark, f"{output}/revisions")
-    finished = revisions.next_batch()
-    dropped = rejects_table(spark, output).metric_totals(STAGES[1:4], finished)
-    counts = list(_passed(dropped, revisions.metric_totals(STAGES[3:], finished)).values())
-    rows = [(at + 1, stage, counts[at], counts[max(at - 1, 0)] - counts[at]) for at, stage in enumerate(STAGES)]
-    return spark.createDataFrame(rows, "stage_no int, stage string, n_out bigint, n_dropped bigint")
+    totals = [F.zeroifnull(F.sum(stage)) for stage in STAGES]
+    stages = [
+        F.struct(F.lit(index + 1), F.lit(stage), totals[index], totals[max(index - 1, 0)] - totals[index]).cast(
+            "struct<stage_no:int,stage:string,n_out:bigint,n_dropped:bigint>"
+        )
+        for index, stage in enumerate(STAGES)
+    ]
+    batches = spark.read.schema(", ".join(f"{stage} bigint" for stage in STAGES)).json(f"{output}/stage_counts")
+    return batches.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
 def _stream_versions(spark: SparkSession, news: str, options: StreamOptions, *columns: str) -> DataFrame:
