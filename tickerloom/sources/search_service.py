@@ -80,11 +80,11 @@ def upload_statuses(
     return records.select("id", _action().alias("action")).mapInArrow(upload, schema)
 
 
-def _with_digests(batch: pa.RecordBatch) -> Iterator[dict]:
-    for upload, vector in zip(batch.drop_columns("vector").to_pylist(), batch["vector"]):
-        # Adding zero turns -0.0 into the 0.0 that it equals.
-        numbers = b"" if upload["status"] else (vector.values.to_numpy() + 0).tobytes()
-        yield upload | {"digest": hashlib.sha256(upload["texts"].encode() + numbers).digest()}
+def _digests(texts: pa.Array, vectors: pa.Array) -> pa.Array:
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    numbers = ((vector.values.to_numpy() + 0).tobytes() if vector.is_valid else b"" for vector in vectors)
+    digests = (hashlib.sha256(text.encode() + own).digest() for text, own in zip(texts.to_pylist(), numbers))
+    return pa.array(digests, pa.binary())
 
 
 def _synced(uploads: Iterable[dict], transport: Transport, most_records: int) -> Iterator[dict]:
@@ -123,24 +123,26 @@ def sync_statuses(
 
     The uploads carry their ``reject_reason`` and the ``held_seq`` and ``held_digest`` of their id. Whether an upload
     is sent depends on the answer to the one before, so one task streams through an id's uploads. It takes all ids'
-    first uploads, then their second ones, and so on, which keeps requests full.
+    first uploads, then their second ones, and so on, which keeps requests full. Digests and request texts are made
+    beforehand by all tasks, so that this one only compares and sends.
     """
     schema = StructType.fromDDL(SYNC_STATUSES)
     arrow_schema = to_arrow_schema(schema)
 
     def sync(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        statuses = _synced((row for batch in batches for row in _with_digests(batch)), transport, records_per_request)
+        statuses = _synced((row for batch in batches for row in batch.to_pylist()), transport, records_per_request)
         while some := list(islice(statuses, records_per_request)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     # Uploads without an id have nothing to do with each other, so they are not brought together.
     in_order = Window.partitionBy("id", F.when(F.zeroifnull(F.octet_length("id")) == 0, F.col("seq"))).orderBy("seq")
     turns = {"turn": F.row_number().over(in_order), "has_next": F.lead("seq").over(in_order).isNotNull()}
+    is_valid = F.col("reject_reason").isNull()
+    compared = F.to_json(F.array("content", "meta")), F.when(is_valid, F.col("vector"))
     described = {
         "status": F.col("reject_reason"),
-        "texts": F.sha2(F.to_json(F.array("content", "meta")), 256),
-        "action": F.when(F.col("reject_reason").isNull(), _action()),
+        "digest": F.arrow_udf(_digests, "binary")(*compared),
+        "action": F.when(is_valid, _action()),
     }
-    ordered = uploads.withColumns(turns).sortWithinPartitions("turn", "seq").withColumns(described)
-    needed = ["seq", "id", "vector", "held_seq", "held_digest", "has_next", *described]
-    return ordered.select(needed).mapInArrow(sync, schema)
+    prepared = uploads.withColumns(described).select("seq", "id", "held_seq", "held_digest", *described)
+    return prepared.withColumns(turns).sortWithinPartitions("turn", "seq").mapInArrow(sync, schema)
