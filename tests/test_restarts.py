@@ -106,7 +106,9 @@ def _embedded_versions(spark: SparkSession, source: str, output: str, options: S
 NEED_ARRIVAL_ORDER = {
     "service": lambda site: site.run(search_index.sync_search_service, "index_records").drop("request_id"),
     "polls": _polls,
-    "attention": lambda site: site.run(attention.track_attention, "news_versions"),
+    "attention": lambda site: site.run(attention.track_attention, "news_versions").selectExpr(
+        "seq", "symbol", "n_seen", "round(score, 9)"
+    ),
     "quiet windows": lambda site: site.run(
         quiet_windows.close_quiet_windows, "news_versions", arrival_time="received_at", input_ends=site.is_complete
     ),

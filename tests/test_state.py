@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import ARCHIVE, START
 from tests.support import rows_of, write_rows
-from tickerloom.jobs import filings, quiet_windows, revisions
+from tickerloom.jobs import attention, filings, quiet_windows, revisions
 from tickerloom.jobs.news import stream_news
 from tickerloom.operators.windows import Windows
 from tickerloom.plans import revisions as plans
@@ -33,6 +34,16 @@ def test_attention_equals_the_sum_of_all_earlier_rows_faded(spark, tables):
     assert len(found) == len(expected) > 0 and all(found[row["seq"]] == pytest.approx(row) for row in expected)
 
 
+@pytest.mark.parametrize("changes", [{"block": 40}, {"combine": None}], ids=["in small blocks", "key by key"])
+def test_a_hot_key_gets_the_same_scores_whether_or_not_it_is_shared_out(spark, handmade, tmp_path, changes):
+    news = stream_news(spark, handmade.path("news_versions"), DRAIN, "*")
+    keyed = news.selectExpr("seq", "received_at", "nullif(get(symbols, 0), '') AS symbol")
+    step = replace(attention.FadingScore(3600).step(), **changes)
+    found = {row["seq"]: row for row in rows_of(run_step(keyed, "symbol", ["seq"], step, str(tmp_path)))}
+    assert all(found.pop(row["seq"]) == pytest.approx(row) for row in handmade.sql(revisions_sql.TICKER_ATTENTION))
+    assert {(row["symbol"], row["n_seen"]) for row in found.values()} == {(None, 1)}
+
+
 def test_a_step_chooses_its_key_shapes_and_outputs_and_may_drop_its_state(spark, tmp_path):
     def pair_up(held: dict | None, row: dict) -> tuple:
         if held is None:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.jobs.news import stream_news
 from tickerloom.streaming.inspection import inspected
-from tickerloom.streaming.runner import StreamOptions, run_step
+from tickerloom.streaming.runner import DRAIN, StreamOptions, run_step
 from tickerloom.streaming.state import Step, Transition
 
 ATTENTION = "seq bigint, symbol string, n_seen bigint, score double"
-# One task holds a key's rows of a batch, so by default a backlog is taken a gigabyte at a time.
-BY_THE_GIGABYTE = StreamOptions(max_bytes=1 << 30)
+
+# Besides count and score, a state spans its rows: their first and last time, and how much a score fades across them.
+_STATE = "n_seen bigint, score double, first_at timestamp, last_at timestamp, fade double"
 
 
 @dataclass(frozen=True)
@@ -21,12 +22,27 @@ class FadingScore:
 
     half_life_seconds: float
 
-    def __call__(self, before: dict | None, row: dict) -> Transition:
+    def advance(self, before: dict | None, row: dict) -> Transition:
         """The state after the row, and the row with its count and score."""
-        before = before or {"n_seen": 0, "score": 0.0, "received_at": row["received_at"]}
-        half_lives = max((row["received_at"] - before["received_at"]).total_seconds(), 0) / self.half_life_seconds
-        after = row | {"n_seen": before["n_seen"] + 1, "score": 1 + before["score"] * 0.5**half_lives}
-        return after, [after]
+        alone = {"n_seen": 1, "score": 1.0, "first_at": row["received_at"], "last_at": row["received_at"], "fade": 1.0}
+        after = self.combine(before, alone) if before else alone
+        return after, [row | after]
+
+    def combine(self, earlier: dict, later: dict) -> dict:
+        """The state after two stretches of rows, which lets a busy ticker be shared out over tasks."""
+        gap = max((later["first_at"] - earlier["last_at"]).total_seconds(), 0)
+        fade = 0.5 ** (gap / self.half_life_seconds) * later["fade"]
+        return {
+            "n_seen": earlier["n_seen"] + later["n_seen"],
+            "score": later["score"] + earlier["score"] * fade,
+            "first_at": earlier["first_at"],
+            "last_at": later["last_at"],
+            "fade": earlier["fade"] * fade,
+        }
+
+    def step(self) -> Step:
+        """The score as a step over rows with ``seq``, ``symbol`` and ``received_at``."""
+        return Step(self.advance, _STATE, ATTENTION, combine=self.combine)
 
 
 def track_attention(
@@ -35,10 +51,9 @@ def track_attention(
     output: str,
     *,
     half_life_seconds: float = 3600.0,
-    options: StreamOptions = BY_THE_GIGABYTE,
+    options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Append to ``<output>/rows`` how much attention each version's main ticker has when the version arrives."""
     read = inspected(stream_news(spark, news, options, "seq", "received_at", "symbols"), "read")
     keyed = read.select("seq", "received_at", F.get("symbols", 0).alias("symbol")).where(F.col("symbol") != "")
-    step = Step(FadingScore(half_life_seconds), "n_seen bigint, score double, received_at timestamp", ATTENTION)
-    return run_step(keyed, "symbol", ["seq"], step, output, options)
+    return run_step(keyed, "symbol", ["seq"], FadingScore(half_life_seconds).step(), output, options)

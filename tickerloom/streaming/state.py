@@ -6,6 +6,10 @@ checkpoint through restarts and lost executors.
 Each task first sorts its rows and packs those of a key into one value, after dropping the ones that the step does not
 need. So a hot key reaches the store as a few values, which are merged row by row. Packing also keeps the rows away
 from pandas, which would turn a column of integers with a null into floats.
+
+A step that needs every row, but can say how two states combine, is run as a prefix scan instead. Tasks sum up each
+key's rows per block of arrival numbers, the store turns those summaries into the state at the start of each block,
+and tasks run the blocks from there. No key's rows then meet in one place, however many they are.
 """
 
 import heapq
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegralType, StructField, StructType
 
 from tickerloom.session import shuffle_partitions
 
@@ -56,6 +60,8 @@ class Step:
     advance: takes the state and the key's next row, and gives the new state and any number of output rows.
     state, output: their columns, such as ``"n bigint, last timestamp"``.
     keep: whether the function gets ``"all"`` of a key's rows, or only the ``"first"`` or ``"last"`` of each batch.
+    combine: takes a state, and the state that later rows lead to from none, and gives the state after them all.
+    block: with ``combine``, how many consecutive arrival numbers one task works through at a time.
     """
 
     advance: Callable[[dict | None, dict], Transition]
@@ -63,10 +69,18 @@ class Step:
     output: str | StructType
     keep: str = "all"
     timer: Timer | None = None
+    combine: Callable[[dict, dict], dict] | None = None
+    block: int = 1 << 17
 
     def __post_init__(self):
         if self.keep not in _KEEP:
             raise ValueError(f"Unknown choice {self.keep!r}; use one of {_KEEP}.")
+        if self.combine and (self.timer or self.keep != "all"):
+            raise ValueError("A step whose states combine takes all rows and has no timer.")
+
+
+def _values(column: pa.Array | pa.ChunkedArray) -> list:
+    return column.to_pylist(maps_as_pydicts="strict")
 
 
 def _packed_runs(order: Sequence[str], keep: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +94,7 @@ def _packed_runs(order: Sequence[str], keep: str, batches: Iterator[pa.RecordBat
             edge = {"prepend" if keep == "first" else "append": -2}
             places = places[(np.diff(keys[places], **edge) != 0) | (keys[places] < 0)]
         starts = np.flatnonzero(np.diff(keys[places], prepend=-2))
-        columns = [column.to_pylist(maps_as_pydicts="strict") for column in rows.take(places).columns]
-        pickled = list(map(pickle.dumps, zip(*columns)))
+        pickled = list(map(pickle.dumps, zip(*map(_values, rows.take(places).columns))))
         runs = [b"".join(pickled[start:stop]) for start, stop in zip(starts, [*starts[1:], None])]
         yield batch.drop_columns("row").take(places[starts]).append_column("run", pa.array(runs, pa.binary()))
 
@@ -149,17 +162,8 @@ def _unpacked(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.RecordBatch.from_pylist(some, schema)
 
 
-def with_state(stream: DataFrame, key: str, order: Sequence[str], step: Step) -> DataFrame:
-    """The output of the step for each ``key``'s rows. Run the stream in append mode.
-
-    The ``order`` columns, which must not be null, order a key's rows within a batch. A row whose key is null meets no
-    state and leaves none, which lets rejects travel with the stream. The key may be of any type that is not nested.
-
-    A function that needs every row of a key gets them in one task, where they wait packed. Bound the batches if one
-    key may flood them.
-    """
+def _key_by_key(stream: DataFrame, key: str, order: Sequence[str], step: Step, output: StructType) -> DataFrame:
     state, clock = StructType.fromDDL(step.state), step.timer and step.timer.clock
-    output = (StructType.fromDDL(step.output) if isinstance(step.output, str) else step.output).toNullable()
     lane = F.when(F.col(key).isNull(), 1 + F.spark_partition_id() % shuffle_partitions(stream.sparkSession))
     timeout = GroupStateTimeout.ProcessingTimeTimeout if step.timer else GroupStateTimeout.NoTimeout
     heads = [F.col(key).alias("key"), lane.otherwise(0).alias("lane")]
@@ -173,3 +177,56 @@ def with_state(stream: DataFrame, key: str, order: Sequence[str], step: Step) ->
     function = _KeyFunction(step, stream.columns, order, state, pa.struct(to_arrow_schema(state)))
     stepped = runs.groupBy("key", "lane").applyInPandasWithState(function, "rows binary", state, "append", timeout)
     return stepped.mapInArrow(partial(_unpacked, to_arrow_schema(output)), output)
+
+
+def _summaries(step: Step, schema: pa.Schema, block: pa.Table) -> pa.Table:
+    block, states = block.sort_by("place"), {}
+    for key, row in zip(_values(block["key"]), _values(block["row"])):
+        states[key] = step.advance(states.get(key), row)[0]
+    number = block["block"][0].as_py()
+    return pa.Table.from_pylist([{"key": key, "block": number, "state": own} for key, own in states.items()], schema)
+
+
+def _carry(step: Step, before: dict | None, summary: dict) -> Transition:
+    if before is None:
+        return summary["state"], []
+    return step.combine(before, summary["state"]) if summary["state"] else before, [summary | {"state": before}]
+
+
+def _outputs(step: Step, schema: pa.Schema, block: pa.Table) -> pa.Table:
+    starts, rows = block.filter(block["state"].is_valid()), block.filter(block["row"].is_valid()).sort_by("place")
+    states, output = dict(zip(_values(starts["key"]), _values(starts["state"]))), []
+    for key, row in zip(_values(rows["key"]), _values(rows["row"])):
+        states[key], own = step.advance(None if key is None else states.get(key), row)
+        output += own
+    return pa.Table.from_pylist(output, schema)
+
+
+def _block_by_block(stream: DataFrame, key: str, order: str, step: Step, output: StructType) -> DataFrame:
+    def per_block(rows: DataFrame, work: Callable, schema: StructType) -> DataFrame:
+        arrow_schema = to_arrow_schema(schema)
+        return rows.groupBy("block").applyInArrow(lambda block: work(step, arrow_schema, block), schema)
+
+    placed = stream.select(key, order, F.struct("*")).toDF("key", "place", "row")
+    rows = placed.withColumn("block", F.expr(f"place DIV {step.block}"))
+    carried = rows.select("key", "block").schema.toNullable().add("state", StructType.fromDDL(step.state))
+    summaries = per_block(rows.dropna(subset="key"), _summaries, carried)
+    starts = _key_by_key(summaries, "key", ["block"], Step(partial(_carry, step), step.state, carried), carried)
+    return per_block(rows.unionByName(starts, allowMissingColumns=True), _outputs, output)
+
+
+def with_state(stream: DataFrame, key: str, order: Sequence[str], step: Step) -> DataFrame:
+    """The output of the step for each ``key``'s rows. Run the stream in append mode.
+
+    The ``order`` columns, which must not be null, order a key's rows within a batch. A row whose key is null meets no
+    state and leaves none, which lets rejects travel with the stream. The key may be of any type that is not nested.
+
+    With ``combine``, the order must be one column of distinct arrival numbers. Without, a step that takes all rows
+    gets those of a key in one task, where they wait packed. Bound the batches if one key may flood them.
+    """
+    output = (StructType.fromDDL(step.output) if isinstance(step.output, str) else step.output).toNullable()
+    if not step.combine:
+        return _key_by_key(stream, key, order, step, output)
+    if len(order) != 1 or not isinstance(stream.schema[order[0]].dataType, IntegralType):
+        raise ValueError(f"A step whose states combine is ordered by one column of whole numbers, not by {order}.")
+    return _block_by_block(stream, key, order[0], step, output)
