@@ -77,7 +77,9 @@ def test_a_lookup_never_shuffles_stored_rows_and_a_small_one_reads_only_its_buck
 
     many = table.lookup(_hashed(spark, 90_000, 100_000, 0))
     assert _contents(many) == _contents(_hashed(spark, 90_000, 95_000, 0).union(_hashed(spark, 95_000, 100_000, 1)))
-    for rows in many, table.read():
+    joined = table.joined(_hashed(spark, 90_000, 100_000, 0).drop("value"), "value")
+    assert _contents(joined) == _contents(many)
+    for rows in many, joined, table.read():
         *above, scan = _stored_side(rows, capsys)
         assert "Bucketed: true" in scan and not any("Exchange" in step for step in above)
     few = table.lookup(_hashed(spark, 7, 9, 0).unionByName(spark.sql("SELECT null AS key"), True))

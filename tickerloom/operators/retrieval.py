@@ -89,24 +89,31 @@ def _timed(questions: DataFrame) -> DataFrame:
     return questions.select("query_id", F.unix_micros("asked_at").alias("asked"), "vector")
 
 
-def nearest_when_asked(questions: DataFrame, log: DataFrame, k: int = HITS, hours: int | None = 24) -> DataFrame:
-    """Each question's nearest records in the index as it stood at ``asked_at``, uploaded in the hours before.
+def periods_in_force(uploads: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Valid uploads with the microseconds ``since`` and ``until`` which each was its id's record.
 
-    An upload is in force until the first moment at which one with a higher ``seq`` had been made. So one
-    search over these periods answers all questions, whenever they were asked. Without ``hours``, age does not matter.
+    An upload is in force until the first moment at which one with a higher ``seq`` had been made.
     """
-    first, last = time_span(questions, "asked_at", (hours or 0) * MICROS_PER_HOUR)
+    timed = uploads.withColumns({"since": F.unix_micros("uploaded_at"), "age": F.bitwise_not("seq")})
+    periods = along(timed.drop("uploaded_at"), ["id"], ["age"], raw, until=min_before(F.col("since")))
+    return periods.drop("age").withColumn("until", F.coalesce("until", F.lit(_NEVER)))
+
+
+def nearest_in_force(questions: DataFrame, periods: DataFrame, k: int = HITS) -> DataFrame:
+    """Each question's nearest among the ``periods_in_force`` at its ``asked_at``, all in one search."""
+    hits = find_hits(_timed(questions), searchable(periods), Search(k, allowed=_in_force))
+    return hits.drop("asked", "since", "until")
+
+
+def nearest_when_asked(questions: DataFrame, log: DataFrame, k: int = HITS, hours: int = 24) -> DataFrame:
+    """Each question's nearest records in the index as it stood at ``asked_at``, uploaded in the hours before."""
+    first, last = time_span(questions, "asked_at", hours * MICROS_PER_HOUR)
     uploaded_at = F.col("uploaded_at")
     # An upload that is too old for every question may still replace another, but needs no vector for that.
-    vector = F.when((uploaded_at >= first) | (hours is None), F.col("vector")).alias("vector")
-    since = F.unix_micros(uploaded_at).alias("since")
-    uploads = valid_uploads(log).where(uploaded_at <= last).select("id", "seq", since, vector)
-    newest_first = uploads.withColumn("age", F.bitwise_not("seq"))
-    periods = along(newest_first, ["id"], ["age"], log, replaced=min_before(F.col("since")))
-    until = F.col("replaced") if hours is None else F.least("replaced", F.col("since") + hours * MICROS_PER_HOUR + 1)
-    records = searchable(periods).select(*uploads.columns, F.coalesce(until, F.lit(_NEVER)).alias("until"))
-    hits = find_hits(_timed(questions), records, Search(k, allowed=_in_force))
-    return hits.drop("asked", "since", "until")
+    vector = F.when(uploaded_at >= first, F.col("vector")).alias("vector")
+    uploads = valid_uploads(log).where(uploaded_at <= last).select("id", "seq", uploaded_at, vector)
+    until = F.least("until", F.col("since") + hours * MICROS_PER_HOUR + 1)
+    return nearest_in_force(questions, periods_in_force(uploads, log).withColumn("until", until), k)
 
 
 def first_matches(questions: DataFrame, valid: DataFrame, min_score: float = ALERT_SCORE) -> DataFrame:

@@ -86,12 +86,6 @@ class BatchTable:
         """The values that the metrics had for a committed batch."""
         return self._folder.read_json(f"{self._LABEL}={batch_id}/{_METRICS}")
 
-    def metric_totals(self, names: Sequence[str], before: int | None = None) -> dict[str, int]:
-        """The sums of some counting metrics over the committed batches."""
-        # Spark's readers skip these files, as they should for the table's rows.
-        batches = [self.metrics(batch) for batch in self.batches(before)]
-        return {name: sum(batch[name] for batch in batches) for name in names}
-
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows."""
         return self._scan(self.batches(before))
@@ -187,7 +181,7 @@ class KeyedTable(_BucketedTable):
         """The current rows of every key."""
         pieces = self._pieces(before)
         if len(pieces) > 1:
-            return self._live(self._current(self._versions(pieces)).select(self.schema.names))
+            return self._live(self._current(pieces).select(self.schema.names))
         return self._live(next((table._scan([batch]) for table, batch in pieces), None) or self._scan([]))
 
     def read_where(self, condition: Column, before: int | None = None) -> DataFrame:
@@ -211,8 +205,15 @@ class KeyedTable(_BucketedTable):
             versions = versions.where(f"{KEY_HASH} IN ({', '.join(f'{one}L' for (one,) in hashes) or 'NULL'})")
         # Spark keeps a side in its buckets only if the join is on nothing but their column.
         found = versions.join(by_hash.hint("shuffle_hash"), KEY_HASH)
-        matches = found.where(F.array_contains("_wanted", F.struct(*keys.columns))).drop("_wanted")
-        return self._current(matches).select(self.schema.names)
+        matches = found.where(F.array_contains("_wanted", F.struct(*keys.columns)))
+        newest = F.max("batch").over(Window.partitionBy(KEY_HASH, *self.key))
+        return matches.withColumn("_newest", newest).where("batch = _newest").select(self.schema.names)
+
+    def joined(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Many rows with distinct keys, each with some columns of its key's current rows. Only the former move."""
+        stored = self._current(self._pieces(None)).select(KEY_HASH, F.struct(*self.key).alias("_key"), *columns)
+        met = stored.join(self.by_bucket(rows).hint("shuffle_hash"), KEY_HASH)
+        return met.where(F.array_contains(F.array("_key"), F.struct(*self.key))).select(*rows.columns, *columns)
 
     def improvements(
         self, rows: DataFrame, order: Sequence[str], before: int | None = None, *, lowest_wins: bool = False
@@ -237,7 +238,7 @@ class KeyedTable(_BucketedTable):
     def compact(self) -> None:
         """Save the current rows, so that readers skip all batches so far. Safe while a stream is writing."""
         if len(pieces := self._pieces(None)) > 1:
-            self._compacted.write(self._current(self._versions(pieces)), pieces[-1][1])
+            self._compacted.write(self._current(pieces), pieces[-1][1])
 
     def _pieces(self, before: int | None) -> list[tuple[BatchTable, int]]:
         """The newest compacted state, if any, and the batches since."""
@@ -267,9 +268,15 @@ class KeyedTable(_BucketedTable):
         is_compacted = f"int(batch = {first} AND {oldest is not self})"
         return self.spark.table(name).where(f"batch BETWEEN {first} AND {last} AND compacted = {is_compacted}")
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        newest = F.max("batch").over(Window.partitionBy(KEY_HASH, *self.key))
-        return versions.withColumn("_newest", newest).where("batch = _newest").drop("_newest")
+    def _current(self, pieces: list[tuple[BatchTable, int]]) -> DataFrame:
+        """Rows stream past a hash table of the keys written since the oldest piece, so wide ones are never sorted."""
+        versions, key = self._versions(pieces), F.struct(*self.key)
+        if len(pieces) <= 1:
+            return versions
+        rewritten = versions.where(F.col("batch") > pieces[0][1]).groupBy(KEY_HASH, *self.key).max("batch")
+        newest = F.map_from_entries(F.collect_list(F.struct(key, "max(batch)"))).alias("_newest")
+        met = versions.join(rewritten.groupBy(KEY_HASH).agg(newest).hint("shuffle_hash"), KEY_HASH, "left")
+        return met.where(F.col("batch") == F.coalesce(F.try_element_at("_newest", key), "batch"))
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(self._live_column).isNotNull()) if self._live_column else rows
