@@ -74,6 +74,7 @@ COMMANDS = (
     revisions.track_sessions,
     revisions.write_revision_history,
     news_index.index_news,
+    news_index.embed_versions,
     news_index.index_windowed,
     page_index.index_pages_stream,
     page_index.index_pages_batch,
