@@ -4,12 +4,20 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tickerloom.llm.bloom import bloom_filter, passing
+from tickerloom.llm.bloom import bloom_filter, marked_cells, passing
 from tickerloom.llm.words import mix
 
 
 @pytest.mark.parametrize("bits_per_hash", [8, 8192])
 def test_no_hash_is_lost_whether_one_task_fills_the_filter_or_several(spark, bits_per_hash):
     own, others = mix(np.arange(20_000, dtype=np.uint64)).view(np.int64).reshape(2, -1)
-    marked = bloom_filter(spark.createDataFrame(pa.table({"key": own})), bits_per_hash)
-    assert len(passing(marked, own)) == len(own) and len(passing(marked, others)) < len(others) / 10
+    bloom = bloom_filter(spark.createDataFrame(pa.table({"key": own})), bits_per_hash)
+
+    def n_passing(hashes: np.ndarray) -> int:
+        table = spark.createDataFrame(pa.table({"key": hashes}))
+        return table.mapInArrow(lambda batches: map(passed, batches), table.schema).count()
+
+    def passed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.take(passing(marked_cells(bloom), batch["key"].to_numpy()))
+
+    assert n_passing(own) == len(own) and n_passing(others) < len(others) / 10

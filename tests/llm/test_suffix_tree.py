@@ -3,12 +3,15 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.llm.support import by_id, documents, fold_of
 from tickerloom.llm import queries
 from tickerloom.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
+from tickerloom.session import scratch
 
 END = b" "
 
@@ -98,3 +101,10 @@ def test_the_query_equals_the_plain_model_and_beats_word_counts_on_held_out_text
         fixed = {"doc_id": key, "held_out": fold_of(key, 7) == 2, "train_tokens": plain.totals[()]}
         assert found[key] == pytest.approx(fixed | plain.scores(text))
     assert sum(row["score"] - row["base_score"] for row in found.values() if row["held_out"]) > 0
+
+
+def test_fitting_leaves_only_the_model_in_the_shared_folder(spark):
+    with scratch(spark) as folder:
+        model = fit_suffix_tree(documents(spark, enumerate(["a b c d"] * 30)), Growth(depth=2))
+        used = {Path(file).parent.name for table in (model.states, model.weights) for file in table.inputFiles()}
+        assert {table.name for table in Path(urlparse(folder).path).iterdir()} == used

@@ -6,9 +6,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.llm.buckets import PACKED, gathered, packed, unpacked
-from tickerloom.llm.steps import stored
+from tickerloom.llm.side_files import SideTable, side_table
 
 _MOST_BITS = 1 << 28
 _CELLS_PER_TASK = 1 << 18
@@ -31,13 +32,22 @@ def _filled_slice(n_cells: int, batches: _Batches) -> _Batches:
         yield pa.record_batch({"bucket": bucket, "packed": [cells.tobytes()]})
 
 
-def bloom_filter(hashes: DataFrame, bits_per_hash: int) -> np.ndarray:
+def bloom_filter(hashes: DataFrame, bits_per_hash: int) -> SideTable:
     """Two bits for each value of a one-column table, in at most 32 MB. A fuller filter only lets more hashes pass."""
     n_cells = min(1 << (hashes.count() * bits_per_hash // 64).bit_length(), _MOST_BITS // 64)
+    dealt = hashes.mapInArrow(partial(_by_slice, n_cells), PACKED)
+    by_slice = dealt.repartitionById(max(n_cells // _CELLS_PER_TASK, 1), "bucket")
+    filled = by_slice.mapInArrow(partial(_filled_slice, n_cells), PACKED)
+    return side_table(filled.withColumn("n_cells", F.lit(n_cells)))
+
+
+def marked_cells(bloom: SideTable) -> np.ndarray:
+    """Within a task, the bits of a filter."""
+    slices = bloom.read()
+    n_cells = max(slices["n_cells"].to_pylist(), default=1)
     marked = np.zeros(n_cells, np.uint64).reshape(-1, min(n_cells, _CELLS_PER_TASK))
-    dealt = hashes.mapInArrow(partial(_by_slice, n_cells), PACKED).repartitionById(len(marked), "bucket")
-    for bucket, cells in stored(dealt.mapInArrow(partial(_filled_slice, n_cells), PACKED)).collect():
-        marked[bucket] = np.frombuffer(cells, np.uint64)
+    for bucket, cells in zip(slices["bucket"].to_pylist(), slices["packed"]):
+        marked[bucket] = np.frombuffer(cells.as_buffer(), np.uint64)
     return marked.ravel()
 
 

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.bloom import bloom_filter, passing
+from tickerloom.llm.bloom import bloom_filter, marked_cells, passing
+from tickerloom.llm.side_files import SideTable
 from tickerloom.llm.steps import id_and_text, stored, whole_text
 from tickerloom.llm.words import (
     DIGIT,
@@ -133,8 +134,9 @@ def _item_windows(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _document_windows(
-    widths: list[int], marked: np.ndarray, batches: Iterator[pa.RecordBatch]
+    widths: list[int], bloom: SideTable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    marked = marked_cells(bloom)
     for batch in small_batches(batches):
         words = Prose(batch["text"])
         for view in _literal_view(words), _template_view(words):

@@ -11,7 +11,8 @@ probability is a sum over the state and its ancestors, scoring is one join of a
 The commonest phrases are looked up within the task, which keeps hot words out of the shuffle.
 
 Tokens are runs of anything but ASCII white space, with A to Z lower-cased and compared by 64-bit hash, and one end
-token per text. A null text is empty. Repeated rows count again in training. Other columns take no part.
+token per text. A null text is empty, and a text of any length is read whole. Repeated rows count again in training.
+Scoring an empty table gives no rows. Other columns take no part.
 """
 
 import math
@@ -25,11 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.bloom import bloom_filter, passing
+from tickerloom.llm.bloom import bloom_filter, marked_cells, passing
 from tickerloom.llm.buckets import PACKED, gathered, packed, unpacked
+from tickerloom.llm.side_files import SideTable, side_table
 from tickerloom.llm.steps import id_and_text, most_frequent, stored, whole_text
 from tickerloom.llm.words import BlankSeparated, mix, small_batches, tally
-from tickerloom.session import shuffle_partitions
+from tickerloom.session import lasting_folder, scratch, shuffle_partitions
 
 LOCAL_KEYS = 1_000_000
 
@@ -39,6 +41,8 @@ _TOKENS_PER_BUCKET = 1 << 20
 _KEYS_PER_BUCKET = 1 << 18
 _FILTER_BITS_PER_KEY = 8
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+# What the packed rows of a bucket hold while texts are scored, in the order in which a task needs them.
+_WEIGHTS, _ASKED_KEYS, _PARTIAL_SUMS = range(3)
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -105,8 +109,9 @@ def _word_counts(batches: _Batches) -> _Batches:
         yield pa.record_batch({"key": tokens[examples], "count": counts})
 
 
-def _follower_counts(depth: int, frequent: np.ndarray, repeated: np.ndarray, n_buckets: int, batches: _Batches) -> _Batches:
+def _follower_counts(depth: int, filters: list[SideTable], n_buckets: int, batches: _Batches) -> _Batches:
     """How often each phrase occurs, unless the filters show that its context is rare or its suffix unique."""
+    frequent, repeated = map(marked_cells, filters)
     for tokens in _token_runs(batches):
         keys, grows = list(_walk(tokens, depth - 1))[-1]
         places = np.flatnonzero(grows)
@@ -127,7 +132,7 @@ def _repeated_phrases(bucket: pa.Table) -> pa.Table:
     return pa.table({"context": contexts[listed], "suffix": suffixes[listed], "count": counts[counts > 1]})
 
 
-def _deeper(texts: DataFrame, n_buckets: int, shorter: DataFrame, depth: int, growth: Growth) -> _Level:
+def _deeper(texts: DataFrame, n_buckets: int, shorter: DataFrame, depth: int, growth: Growth, folder: str) -> _Level:
     """The level below the given phrases, with each follower's ``chance`` and the same word's ``parent_chance``."""
 
     @F.arrow_udf("long")
@@ -137,22 +142,23 @@ def _deeper(texts: DataFrame, n_buckets: int, shorter: DataFrame, depth: int, gr
     repeated = shorter.where("count > 1")
     frequent = repeated.where(F.col("count") >= growth.least_count)
     filters = [bloom_filter(phrases.select("key"), _FILTER_BITS_PER_KEY) for phrases in (frequent, repeated)]
-    dealt = texts.mapInArrow(partial(_follower_counts, depth, *filters, n_buckets), PACKED)
+    dealt = texts.mapInArrow(partial(_follower_counts, depth, filters, n_buckets), PACKED)
     counts = stored(dealt.groupBy("bucket").applyInArrow(_repeated_phrases, "context long, suffix long, count long"))
 
     kept = counts.groupBy("context").agg(F.sum(F.col("count") - 1).alias("kept"))
     states = frequent.selectExpr("key AS context", "suffix AS parent", "count AS total").join(kept, "context")
-    states = stored(states.selectExpr("context", "parent", f"{depth} AS depth", "1 - kept / total AS backoff", "total"))
+    states = states.selectExpr("context", "parent", f"{depth} AS depth", "1 - kept / total AS backoff", "total")
+    states = stored(states, folder)
 
     parents = repeated.selectExpr("key AS suffix", "chance AS parent_chance")
     joined = counts.join(parents, "suffix").join(states, "context").withColumn("key", key_of("context", "suffix"))
     chance = ((F.col("count") - 1) / F.col("total") + F.col("backoff") * F.col("parent_chance")).alias("chance")
     # Only a phrase that becomes a context is asked for its suffix again.
     suffix = F.when(F.col("count") >= growth.least_count, F.col("suffix")).alias("suffix")
-    return _Level(states, stored(joined.select("key", "context", suffix, "count", chance, "parent_chance")))
+    return _Level(states, stored(joined.select("key", "context", suffix, "count", chance, "parent_chance"), folder))
 
 
-def _retained(level: _Level, children: DataFrame, growth: Growth) -> DataFrame:
+def _retained(level: _Level, children: DataFrame, growth: Growth, folder: str) -> DataFrame:
     """The states of a level that pass the divergence test or have one of the given children."""
     sums = level.phrases.groupBy("context").agg(
         F.sum(F.col("chance") * F.log(F.col("chance") / F.col("parent_chance"))).alias("gain"),
@@ -163,35 +169,45 @@ def _retained(level: _Level, children: DataFrame, growth: Growth) -> DataFrame:
     divergence = F.col("gain") + F.col("backoff") * (1 - F.col("listed")) * F.log("backoff")
     diverges = (divergence >= growth.least_divergence) & (divergence * F.col("total") >= F.col("n_listed"))
     tested = level.states.join(sums, "context").join(parents, "context", "left")
-    return stored(tested.where(diverges | F.col("has_child")).select(children.columns))
+    return stored(tested.where(diverges | F.col("has_child")).select(children.columns), folder)
 
 
-def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
-    """Learn from the ``text`` of every row. A model of no rows gives every text the probability 1."""
-    texts = docs.select(whole_text().alias("text"))
-    words = texts.mapInArrow(_word_counts, "key long, count long")
-    words = stored(words.groupBy("key").agg(F.sum("count").alias("count")))
-    n_tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    levels, n_buckets = [], max(shuffle_partitions(docs.sparkSession), n_tokens // _TOKENS_PER_BUCKET)
-    phrases = words.withColumns({"suffix": F.lit(_ROOT), "chance": (F.col("count") + 1) / (n_tokens + n_words + 1)})
-    for depth in range(1, growth.depth + 1):
-        levels.append(_deeper(texts, n_buckets, phrases, depth, growth))
-        phrases = levels[-1].phrases
-
-    root = docs.sparkSession.sql(f"SELECT {_ROOT}L AS context, {_ROOT}L AS parent, 0 AS depth, 1D AS backoff")
+def _pruned(words: DataFrame, levels: list[_Level], growth: Growth, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The retained states and the weights of their phrases, stored in the folder."""
+    root = words.sparkSession.sql(f"SELECT {_ROOT}L AS context, {_ROOT}L AS parent, 0 AS depth, 1D AS backoff")
     states, retained = root, root.limit(0)
     terms = [words.selectExpr("key", "count", "log10(count + 1) AS weight", "log10(count + 1) AS base")]
     for level in reversed(levels):
-        retained = _retained(level, retained, growth)
+        retained = _retained(level, retained, growth, folder)
         states, followers = states.union(retained), level.phrases.join(retained, "context")
         terms.append(followers.selectExpr("key", "count", "log10(chance / (backoff * parent_chance))", "null"))
         # A context precedes a token wherever it stands, so its backoff can be charged to its own phrase.
         contexts = level.states.join(retained, "context", "left_semi")
         terms.append(contexts.selectExpr("context", "total", "log10(backoff)", "null"))
     totals = F.max("count").alias("count"), F.sum("weight").alias("weight"), F.max("base").alias("base")
-    weights = stored(reduce(DataFrame.union, terms).groupBy("key").agg(*totals))
-    return SuffixTree(states, weights, growth.depth, n_tokens, n_words)
+    return states, stored(reduce(DataFrame.union, terms).groupBy("key").agg(*totals), folder)
+
+
+def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
+    """Learn from the ``text`` of every row. A model of no rows gives every text the probability 1.
+
+    Only the model's own tables are left in the shared folder. A depth's raw counts go as soon as its level is built.
+    """
+    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
+    model_folder = lasting_folder(spark)
+    with scratch(spark) as level_folder:
+        words = texts.mapInArrow(_word_counts, "key long, count long")
+        words = stored(words.groupBy("key").agg(F.sum("count").alias("count")))
+        n_tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+
+        levels, n_buckets = [], max(shuffle_partitions(spark), n_tokens // _TOKENS_PER_BUCKET)
+        chance = (F.col("count") + 1) / (n_tokens + n_words + 1)
+        phrases = words.withColumns({"suffix": F.lit(_ROOT), "chance": chance})
+        for depth in range(1, growth.depth + 1):
+            with scratch(spark):
+                levels.append(_deeper(texts, n_buckets, phrases, depth, growth, level_folder))
+            phrases = levels[-1].phrases
+        return SuffixTree(*_pruned(words, levels, growth, model_folder), growth.depth, n_tokens, n_words)
 
 
 def _weight_entries(weights: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -199,78 +215,93 @@ def _weight_entries(weights: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.stack([np.asarray(weights[name].fill_null(0)).view(np.int64) for name in ("key", "base", "weight")])
 
 
+def _indexed(entries: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    return pd.Index(entries[0]), entries[1:].view(np.float64)
+
+
+def _dealt(kind: int, entries: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Entries by the bucket of their first field, a phrase's key or a document's id."""
+    rows = packed(entries, mix(entries[0].view(np.uint64)).view(np.int64) % n_buckets)
+    return rows.append_column("kind", pa.array(np.full(len(rows), kind, np.int32)))
+
+
 def _dealt_weights(n_buckets: int, batches: _Batches) -> _Batches:
-    return (packed(entries, entries[0] % n_buckets) for entries in gathered(map(_weight_entries, batches)))
+    return (_dealt(_WEIGHTS, entries, n_buckets) for entries in gathered(map(_weight_entries, batches)))
 
 
-def _sums(ids: pa.Array, lengths: np.ndarray, owners: np.ndarray, terms: np.ndarray) -> pa.RecordBatch:
-    """For each id, the sums of the bases and weights that it owns."""
-    bases, weights = terms.view(np.float64)
-    known = np.bincount(owners[bases > 0], minlength=len(ids))
-    scores = [np.bincount(owners, values, len(ids)).astype(float) for values in (bases, weights)]
-    return pa.record_batch([ids, lengths, known, *scores], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+def _sums(holders: np.ndarray, lengths: np.ndarray, owners: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """For each holder, an id and whether that is null: its tokens, the known ones, and the bits of its two sums."""
+    known = np.bincount(owners[terms[0] > 0], minlength=len(lengths))
+    scores = [np.bincount(owners, values, len(lengths)).astype(float).view(np.int64) for values in terms]
+    return np.vstack([holders, lengths, known, *scores])
 
 
-def _score_parts(depth: int, common: np.ndarray, listed: np.ndarray, n_buckets: int, batches: _Batches) -> _Batches:
-    """Per text one row of what the task can sum itself, and packed by bucket the keys that only the table may know."""
-    local_keys, sums = pd.Index(common[0]), []
+def _score_parts(depth: int, common: SideTable, listed: SideTable, n_buckets: int, batches: _Batches) -> _Batches:
+    """Per text what the task can sum itself, and the keys that only the table may know."""
+    (local_keys, local_terms), marked, sums = _indexed(_weight_entries(common.read())), marked_cells(listed), []
 
     def rare_keys(batch: pa.RecordBatch) -> np.ndarray:
         ids, (tokens, lengths) = batch["doc_id"], _tokens(batch["text"])
         keys, grows = map(np.concatenate, zip(*_walk(tokens, depth)))
-        places = passing(listed, keys)
+        places = passing(marked, keys)
         places = places[np.append(np.ones(len(tokens), bool), grows)[places]]
         keys, owners = keys[places], np.tile(np.repeat(np.arange(len(ids)), lengths), depth + 1)[places]
-        rows = local_keys.get_indexer(keys)
+        rows, holders = local_keys.get_indexer(keys), np.stack([ids.fill_null(0), ids.is_null()])
         local, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
-        sums.append(_sums(ids, lengths, owners[local], common[1:].take(rows[local], axis=1)).to_struct_array())
-        holders = np.stack([ids.fill_null(0), ids.is_null()])
+        sums.append(_sums(holders, lengths, owners[local], local_terms.take(rows[local], axis=1)))
         return np.vstack([keys[rare], holders.take(owners[rare], axis=1)])
 
     for entries in gathered(map(rare_keys, small_batches(batches))):
-        asked, local = packed(entries, entries[0] % n_buckets), pa.concat_arrays(sums)
+        yield _dealt(_ASKED_KEYS, entries, n_buckets)
+        yield _dealt(_PARTIAL_SUMS, np.hstack(sums), n_buckets)
         sums.clear()
-        yield asked.append_column("local", pa.nulls(len(asked), local.type))
-        # These rows need no partner, so their bucket only has to spread them.
-        buckets = np.arange(len(local), dtype=np.int32) % n_buckets
-        yield pa.record_batch({"bucket": buckets, "packed": pa.nulls(len(local), pa.binary()), "local": local})
 
 
-def _looked_up(batches: _Batches) -> _Batches:
+def _looked_up(batches: _Batches) -> Iterator[np.ndarray]:
     """What one bucket adds to each document. Its weights come first, so the keys of any number of texts stream by."""
     pieces, keys = [np.empty((3, 0), np.int64)], None
     for batch in batches:
-        pieces += unpacked(batch["packed"][: batch["is_asked"].false_count], 3)
-        asked = batch[batch["is_asked"].false_count :]
+        weights, asked, summed = (batch["packed"].filter(batch["kind"].to_numpy() == kind) for kind in range(3))
+        pieces += unpacked(weights, 3)
         if keys is None and len(asked):
-            weights = np.hstack(pieces)
-            keys = pd.Index(weights[0])
-        yield pa.RecordBatch.from_struct_array(asked["local"].drop_null())
-        for entries in gathered(unpacked(asked["packed"].drop_null(), 3)):
+            keys, terms = _indexed(np.hstack(pieces))
+        for entries in gathered(unpacked(asked, 3)):
             rows = keys.get_indexer(entries[0])
-            holders, terms = entries[1:].compress(rows >= 0, axis=1), weights[1:].take(rows[rows >= 0], axis=1)
+            holders, found = entries[1:].compress(rows >= 0, axis=1), terms.take(rows[rows >= 0], axis=1)
             opens = np.diff(holders, prepend=-1).any(axis=0)
-            ids, is_null = holders.compress(opens, axis=1)
-            yield _sums(pa.array(ids, mask=is_null > 0), np.zeros_like(ids), opens.cumsum() - 1, terms)
+            yield _sums(holders.compress(opens, axis=1), np.zeros(opens.sum(), np.int64), opens.cumsum() - 1, found)
+        yield from unpacked(summed, 6)
+
+
+def _sums_by_document(n_buckets: int, batches: _Batches) -> _Batches:
+    return (_dealt(_PARTIAL_SUMS, entries, n_buckets) for entries in gathered(_looked_up(batches)))
+
+
+def _totals(batches: _Batches) -> _Batches:
+    """The sums of the documents of one bucket."""
+    totals = pd.DataFrame()
+    for entries in gathered(piece for batch in batches for piece in unpacked(batch["packed"], 6)):
+        parts = pd.DataFrame(dict(enumerate([*entries[:4], *entries[4:].view(np.float64)])))
+        totals = pd.concat([totals, parts]).groupby([0, 1], as_index=False, sort=False).sum()
+    if len(totals):
+        ids, is_null, *sums = (totals[field].to_numpy() for field in totals)
+        yield pa.record_batch([pa.array(ids, mask=is_null > 0), *sums], [own.split()[0] for own in _SUMS.split(",")])
 
 
 def score_texts(docs: DataFrame, model: SuffixTree, local_keys: int = LOCAL_KEYS) -> DataFrame:
     """For each ``doc_id``: ``n_tokens``, ``n_known`` to the model, and two log10 probabilities.
 
     ``base_score`` is by the root alone and ``score`` by the whole tree. Rows that share an id, null included, add
-    up as parts of one document. ``local_keys`` bounds what is sent to every task and changes no result.
+    up as parts of one document. ``local_keys`` bounds what every task reads and changes no result.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(2 * cores, model.weights.count() // _KEYS_PER_BUCKET)
-    common = _weight_entries(most_frequent(model.weights, local_keys).toArrow())
+    texts, dealt = id_and_text(docs), f"{PACKED}, kind int"
+    n_buckets = max(texts.rdd.getNumPartitions(), model.weights.count() // _KEYS_PER_BUCKET + 1)
+    common = side_table(most_frequent(model.weights, local_keys).repartition(1))
     listed = bloom_filter(model.weights.select("key"), _FILTER_BITS_PER_KEY)
-    parts = id_and_text(docs).mapInArrow(
-        partial(_score_parts, model.depth, common, listed, n_buckets), f"{PACKED}, local struct<{_SUMS}>"
-    )
-    weights = model.weights.mapInArrow(partial(_dealt_weights, n_buckets), PACKED)
-    met = parts.selectExpr("*", "true AS is_asked").union(weights.selectExpr("*", "null", "false"))
-    found = met.repartitionById(n_buckets, "bucket").sortWithinPartitions("is_asked").mapInArrow(_looked_up, _SUMS)
-    # A task that takes several buckets adds up a document's parts before they are shuffled again.
-    sums = found.coalesce(2 * cores).groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in found.columns[1:]))
+    parts = texts.mapInArrow(partial(_score_parts, model.depth, common, listed, n_buckets), dealt)
+    met = parts.union(model.weights.mapInArrow(partial(_dealt_weights, n_buckets), dealt))
+    in_order = met.repartitionById(n_buckets, "bucket").sortWithinPartitions("kind")
+    found = in_order.mapInArrow(partial(_sums_by_document, n_buckets), dealt)
+    sums = found.repartitionById(n_buckets, "bucket").mapInArrow(_totals, _SUMS)
     divisor = F.col("n_tokens") * math.log10(model.n_tokens + model.n_words + 1)
     return sums.withColumns({name: F.col(name) - divisor for name in ("base_score", "score")})
