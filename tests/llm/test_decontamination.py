@@ -1,10 +1,19 @@
 """Benchmark items are found verbatim and re-parameterised. The questions are made up for the test."""
 
+import random
 import re
 
+from pyspark.sql import functions as F
+
 from tests.llm.support import by_id, documents, prose, words
 from tickerloom.llm import queries
-from tickerloom.llm.decontamination import benchmark_matches, contamination, drop_contaminated
+from tickerloom.llm.decontamination import (
+    benchmark_matches,
+    contamination,
+    drop_contaminated,
+    item_windows,
+    shared_windows,
+)
 
 TEMPLATE = (
     "{a} buys {n} {unit} of flour and gives {m} {unit} to {b}. Then {b} returns {k} {unit} to {c}. "
@@ -62,10 +71,82 @@ def test_a_question_full_of_slots_is_found_but_slots_alone_match_nothing(spark):
     assert set(by_id(drop_contaminated(docs, benchmark(spark, items)))) == {2, 3}
 
 
+def test_plurals_chance_equalities_and_pronouns_may_change_and_short_items_must_fill_a_sentence(spark):
+    tank, pens = "A tank holds {} and a pump adds {} each minute. When is it full?", "{} buys {} pens for {} each. Sum?"
+    gift, short = "{} has 9 apples. {} gives {} to {}. How many are left?", "Define photosynthetic quantum yield"
+    items = [tank.format("40 litres", "5 litres"), pens.format("Tom", 3, "3 dollars")]
+    items += [gift.format("Tom", "He", 5, "his sister"), short]
+    leaks = [around(tank.format("70 gallons", "1 gallon")), around(pens.format("Lee", 4, "6 dollars"))]
+    leaks += [around(gift.format("Mary", "She", 7, "her brother")), short, around(f"{short}!"), f"a\n{short}\nb"]
+    clean = [around(tank.format("70 gallons", "1 mile")), around(short), f"we {short.lower()}."]
+    found = by_id(benchmark_matches(documents(spark, enumerate(leaks + clean)), benchmark(spark, enumerate(items))))
+    assert {key: row["item_id"] for key, row in found.items()} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 3}
+
+
+def test_tables_of_figures_meet_only_the_items_whose_words_they_share(spark):
+    def figures(count: int) -> str:
+        return " ".join(f"{number} kg" for number in range(count, 2 * count))
+
+    items = benchmark(spark, [(key, f"{prose(key, 6)} {figures(20)}") for key in range(50)])
+    tables = [(key, f"weights {figures(250)}") for key in range(20)]
+    docs = documents(spark, [*tables, (99, f"{prose(7, 6)} {figures(250)}")])
+    met = shared_windows(docs, item_windows(items)).select("id", "item_id").collect()
+    assert set(met) == {(99, 7)} and len(met) < 2 * 46
+    assert [(row.doc_id, row.matched_words) for row in benchmark_matches(docs, items).collect()] == [(99, 46)]
+
+
+def _aligned_words(item: list[tuple], text: list[tuple]) -> set[int]:
+    """The item's places that consistent alignments cover, trying every shift. A token is its type and its value."""
+    covered = set()
+    for shift in range(-len(item), len(text)):
+        places = set()
+        for at in range(max(0, -shift), min(len(item), len(text) - shift) - 7):
+            if all(item[place][0] == text[place + shift][0] for place in range(at, at + 8)):
+                places.update(range(at, at + 8))
+        bound = {(item[place], text[place + shift]) for place in places if item[place][0] in ("NAME", "UNIT")}
+        names = [new for old, new in bound if old[0] == "NAME"]
+        is_worded = sum(item[place][0].islower() for place in places) >= 4
+        if is_worded and len(dict(bound)) == len(bound) and len(set(names)) == len(names):
+            covered |= places
+    return covered
+
+
+def test_random_changes_of_slots_and_words_are_judged_as_a_plain_aligner_judges_them(spark):
+    chance = random.Random(3)
+    values = {"NAME": ["Tom", "Anna", "Lee", "Kim"], "UNIT": ["kg", "miles", "euros"], "NUMBER": ["3", "40", "seven"]}
+
+    def question(seed: int) -> list[tuple]:
+        kinds = [chance.choice([*values, None, None]) for _ in range(chance.randint(9, 16))]
+        slots = [[(kind, chance.choice(values[kind]))] if kind else [] for kind in kinds]
+        return [token for word, slot in zip(words(seed, 20), slots) for token in [(f"q{word}",) * 2, *slot]]
+
+    def changed(item: list[tuple]) -> list[tuple]:
+        renamed = {old: new for own in values.values() for old, new in zip(own, chance.sample(own, len(own)))}
+        tokens = [(kind, renamed.get(value, value)) for kind, value in item]
+        for place in chance.sample(range(len(item)), chance.randint(0, 2)):
+            kind = item[place][0]
+            tokens[place] = (kind, chance.choice(values[kind])) if kind in values else ("other",) * 2
+        return [("lead",) * 2] * chance.randint(1, 3) + tokens[chance.choice([0, 0, 5]) :]
+
+    def verbatim(tokens: list[tuple]) -> list[tuple]:
+        return [(f"word {value.lower()}", value) for _, value in tokens]
+
+    items, expected = [question(seed) for seed in range(30)], {}
+    texts = [changed(items[key % 30]) for key in range(300)]
+    for key, text in enumerate(texts):
+        item = items[key % 30]
+        covered = _aligned_words(item, text) | _aligned_words(verbatim(item), verbatim(text))
+        expected |= {key: len(covered)} if len(covered) >= min(13, 0.6 * len(item)) else {}
+    docs, listed = (enumerate(" ".join(value for _, value in own) for own in side) for side in (texts, items))
+    found = by_id(benchmark_matches(documents(spark, docs), benchmark(spark, listed)))
+    assert 100 < len(expected) < 250 and {key: row["matched_words"] for key, row in found.items()} == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (None, QUESTION), (4, "clean"), (4, "clean")]
     docs = documents(spark, rows, ["item_id", "contaminated", "window"])
-    judged = contamination(docs, benchmark(spark, [*ITEMS, (None, QUESTION)])).collect()
+    clashing = dict.fromkeys(["doc_id", "id", "window"], F.lit("extra"))
+    judged = contamination(docs, benchmark(spark, [*ITEMS, (None, QUESTION)]).withColumns(clashing)).collect()
     expected = [(0, True, 2), (1, True, 2), (1, True, 2), (2, False, 0), (3, False, 0), (4, False, 0), (4, False, 0)]
     assert sorted((row.doc_id or 0, row.contaminated, row.n_items) for row in judged) == expected
     kept = drop_contaminated(docs, benchmark(spark))

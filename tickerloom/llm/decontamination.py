@@ -1,14 +1,15 @@
 """Finding benchmark items in a corpus, even where their numbers, names and units were changed.
 
-Texts are read in two views: as lower-cased words, and as a template in which numbers, names and units are typed
-slots. Windows of both views are hashed and joined with the benchmark's. The windows that meet an item at one shift
-form an alignment, which counts only if its slots are consistent: a value that the item repeats is replaced by one
-value throughout, and different names stay different. Slots alone would fit any table of figures, so an alignment as a
-whole must also hold half a window of literal words. Punctuation and spacing never matter.
-
-Null and empty texts match nothing, nor do items of fewer than ``shortest_item`` words, which any text may hold by
-chance. Rows that share a ``doc_id``, null included, are judged together, as are items that share an ``item_id``.
-Repeated rows change nothing, and other columns take no part.
+Texts are read in two views: as lower-cased words, and as a template in which numbers, names, units and persons are
+typed slots. Windows of both views are hashed and joined with the benchmark's. Slots alone would fit any table of
+figures, so such a window is hashed together with all that lies between it and the nearest literal word. The windows
+that meet an item at one shift form an alignment, which must hold half a window of literal words and have consistent
+slots: a name or unit that the item repeats is replaced by one value throughout, and different names stay different.
+Numbers may be equal by chance, and pronouns follow the names, so both are free. Punctuation and spacing never matter.
+
+Null and empty texts and items match nothing, and a text of any length is read whole. Rows that share a ``doc_id``, null
+included, are judged together, as are items that share an ``item_id``. Repeated rows change nothing. Without items every
+document is clean, and without documents there are no rows. Other columns, on either side, take no part.
 """
 
 from collections.abc import Iterator
@@ -27,33 +28,41 @@ from tickerloom.llm.steps import id_and_text, stored, whole_text
 from tickerloom.llm.words import (
     DIGIT,
     LOWER,
+    NEWLINE,
+    STOP,
     UPPER,
     Prose,
     matrix_rows,
     mix,
+    offsets_of,
     prose_hashes,
     small_batches,
+    span_hashes,
     window_hashes,
 )
 
-_LITERAL, _NUMBER, _UNIT, _NAME = range(4)
-_SLOT_TYPE_MASK = 0b11
+_LITERAL, _NUMBER, _UNIT, _NAME, _PERSON = range(5)
+_SLOT_TYPE_BITS = 3
 
-# Numbers in words, units of measure, and words that are capitalised only because they open a sentence.
+# Numbers in words, units of measure with their spellings, pronouns and relatives, and words that are capitalised only
+# because they open a sentence.
 _LISTED = {
     _NUMBER: """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
         seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
         billion dozen""",
-    _UNIT: """mm cm km meter meters metre metres kilometer kilometers kilometre kilometres inch inches foot feet yard
-        yards mile miles mg kg gram grams kilogram kilograms ounce ounces pound pounds ton tons ml liter liters litre
-        litres gallon gallons cup cups second seconds minute minutes hour hours day days week weeks month months year
-        years cent cents dollar dollars euro euros yen percent degree degrees mph kph""",
-    _LITERAL: """a after all an and are as at before but by can did do does each find for from he her his how if in is
-        it its of on she so that the their then there these they this to was we what when where which while who why
-        with you""",
+    _UNIT: """mm cm meter/meters/metre/metres km/kilometer/kilometers/kilometre/kilometres inch/inches foot/feet
+        yard/yards mile/miles mg gram/grams kg/kilogram/kilograms ounce/ounces pound/pounds ton/tons ml
+        liter/liters/litre/litres gallon/gallons cup/cups second/seconds minute/minutes hour/hours day/days week/weeks
+        month/months year/years cent/cents dollar/dollars euro/euros yen percent degree/degrees mph kph""",
+    _PERSON: """he him his himself she her hers herself they them their theirs themselves boy girl man woman brother
+        sister father mother son daughter husband wife uncle aunt nephew niece grandfather grandmother""",
+    _LITERAL: """a after all an and are as at before but by can did do does each find for from how if in is it its of on
+        so that the then there these this to was we what when where which while who why with you""",
 }
-_LISTED_HASHES = np.concatenate([prose_hashes(words) for words in _LISTED.values()])
-_LISTED_TYPES = np.repeat(list(_LISTED), [len(words.split()) for words in _LISTED.values()])
+_ENTRIES = [(kind, prose_hashes(entry)) for kind, entries in _LISTED.items() for entry in entries.split()]
+_LISTED_HASHES = pd.Index(np.concatenate([spellings for _, spellings in _ENTRIES]))
+_LISTED_TYPES = np.array([kind for kind, spellings in _ENTRIES for _ in spellings])
+_LISTED_VALUES = np.array([spellings[0] for _, spellings in _ENTRIES for _ in spellings])
 
 _FILTER_BITS_PER_WINDOW = 1024
 _WINDOWS = "window long, place long, first_word long, last_word long, start long, end long, slots array<long>"
@@ -65,6 +74,7 @@ class Matching(NamedTuple):
     window: int = 8
     """The words or slots in a window. A shorter item is one window."""
     shortest_item: int = 5
+    """Any text may hold fewer words by chance, so such an item must fill a sentence, line or text, verbatim."""
     least_words: int = 13
     """Consistent windows must cover this many of the item's words, or else ``least_share`` of them."""
     least_share: float = 0.6
@@ -86,7 +96,7 @@ def _literal_view(words: Prose) -> _View:
 
 def _template_view(words: Prose) -> _View:
     """Names are capitalised words. "Mary Jane", "twenty-one" and "1,250.50" fill one slot each."""
-    initials, listed = words.kinds[words.starts], pd.Index(_LISTED_HASHES).get_indexer(words.hashes)
+    initials, listed = words.kinds[words.starts], _LISTED_HASHES.get_indexer(words.hashes)
     is_name = (initials == UPPER) & (words.kinds[words.starts + 1] == LOWER)
     types = np.where(listed >= 0, _LISTED_TYPES[listed], (initials == DIGIT) * _NUMBER + is_name * _NAME)
 
@@ -97,11 +107,34 @@ def _template_view(words: Prose) -> _View:
     opens[later[joins & (words.starts[later] == words.ends[later - 1] + 1)]] = False
 
     firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-    types, hashes = types[firsts].astype(np.uint64), np.add.reduceat(words.hashes, firsts)
-    values = (hashes << 2 | types) * (types != _LITERAL)
+    meanings = np.where(listed >= 0, _LISTED_VALUES[listed], words.hashes)
+    types, hashes = types[firsts].astype(np.uint64), np.add.reduceat(meanings, firsts)
+    values = (hashes << _SLOT_TYPE_BITS | types) * (types != _LITERAL)
     return _View(np.where(types != _LITERAL, mix(types), ~hashes), values, firsts, lasts)
 
 
+def _anchored_windows(words: Prose, view: _View, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first token and the hash of each window. One of slots alone comes once per side that has a literal word."""
+    hashes, n_before = window_hashes(view.tokens, width), offsets_of(view.values == 0)
+    is_bare = n_before[width:] == n_before[: len(hashes)]
+    if not is_bare.any():
+        return np.arange(len(hashes)), hashes
+    bare, literals = np.flatnonzero(is_bare), np.flatnonzero(view.values == 0)
+    at, nearest = np.tile(bare, 2), np.append(n_before[bare] - 1, n_before[bare])
+    exists = (nearest >= 0) & (nearest < len(literals))
+    at, anchors = at[exists], literals[nearest[exists]]
+    extended = span_hashes(view.tokens, np.minimum(at, anchors), np.maximum(at + width, anchors + 1))
+    in_text = words.owners[view.firsts[at]] == words.owners[view.firsts[anchors]]
+    return np.append(np.flatnonzero(~is_bare), at[in_text]), np.append(hashes[~is_bare], extended[in_text])
+
+
+def _fills_sentences(words: Prose, firsts: np.ndarray, width: int) -> np.ndarray:
+    """Whether the ``width`` words from each given one on begin and end with a sentence or line."""
+    is_break = (words.kinds == NEWLINE) | (words.kinds == STOP) & (np.roll(words.kinds, -1) != DIGIT)
+    openers = np.append(0, np.searchsorted(words.starts, np.flatnonzero(is_break)))
+    return np.isin(firsts, openers) & np.isin(firsts + width, openers)
+
+
 def _window_rows(ids: pa.Array, words: Prose, view: _View, at: np.ndarray, hashes: np.ndarray, width: int):
     """The windows from the given tokens on that lie within one text."""
     slots = view.values[at[:, None] + np.arange(width)]
@@ -126,24 +159,28 @@ def _item_windows(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iter
         for is_template, view in (False, _literal_view(words)), (True, _template_view(words)):
             owners = words.owners[view.firsts]
             widths = np.minimum(np.bincount(owners), matching.window)[owners]
-            for width in np.unique(widths[widths >= min(matching.shortest_item, matching.window)]).tolist():
-                hashes = window_hashes(view.tokens, width)
-                at = np.flatnonzero(widths[: len(hashes)] == width)
-                rows = _window_rows(batch["item_id"], words, view, at, hashes[at], width)
+            narrowest = min(matching.shortest_item, matching.window) if is_template else 1
+            for width in np.unique(widths[widths >= narrowest]).tolist():
+                at, hashes = _anchored_windows(words, view, width)
+                fits = widths[at] == width
+                rows = _window_rows(batch["item_id"], words, view, at[fits], hashes[fits], width)
                 yield rows.append_column("is_template", pa.repeat(is_template, len(rows)))
 
 
 def _document_windows(
-    widths: list[int], bloom: SideTable, batches: Iterator[pa.RecordBatch]
+    matching: Matching, widths: list[int], bloom: SideTable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     marked = marked_cells(bloom)
     for batch in small_batches(batches):
         words = Prose(batch["text"])
-        for view in _literal_view(words), _template_view(words):
-            for width in widths:
-                hashes = window_hashes(view.tokens, width)
-                at = passing(marked, hashes)
-                yield _window_rows(batch["doc_id"], words, view, at, hashes[at], width)
+        views = _literal_view(words), _template_view(words)
+        for width in widths:
+            is_short = width < min(matching.shortest_item, matching.window)
+            for view in views[:1] if is_short else views:
+                at, hashes = _anchored_windows(words, view, width)
+                kept = passing(marked, hashes)
+                kept = kept[_fills_sentences(words, at[kept], width)] if is_short and len(kept) else kept
+                yield _window_rows(batch["doc_id"], words, view, at[kept], hashes[kept], width)
 
 
 def _union(arrays: Column) -> Column:
@@ -151,25 +188,37 @@ def _union(arrays: Column) -> Column:
 
 
 def _is_consistent(bindings: Column) -> Column:
-    names = F.filter(bindings, lambda binding: binding.item_slots.bitwiseAND(_SLOT_TYPE_MASK) == _NAME)
-    one_value_each = F.size(F.array_distinct(bindings.item_slots)) == F.size(bindings)
+    def of_types(*types: int) -> Column:
+        return F.filter(bindings, lambda binding: F.pmod(binding.item_slots, 1 << _SLOT_TYPE_BITS).isin(*types))
+
+    bound, names = of_types(_NAME, _UNIT), of_types(_NAME)
+    one_value_each = F.size(F.array_distinct(bound.item_slots)) == F.size(bound)
     return one_value_each & (F.size(F.array_distinct(names.slots)) == F.size(names))
 
 
+def item_windows(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The hashed windows of every item in both views, stored."""
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text")).distinct()
+    return stored(items.mapInArrow(partial(_item_windows, matching), f"id long, {_WINDOWS}, is_template boolean"))
+
+
+def shared_windows(docs: DataFrame, known: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """One row for each window of a document and each of the ``item_windows`` that it equals."""
+    widths = known.agg(F.collect_set(F.size("slots"))).first()[0]
+    bloom = bloom_filter(known.select("window"), _FILTER_BITS_PER_WINDOW)
+    seen = id_and_text(docs).mapInArrow(partial(_document_windows, matching, widths, bloom), f"id long, {_WINDOWS}")
+    of_items = known.withColumnsRenamed({"id": "item_id", "place": "item_place", "slots": "item_slots"})
+    return seen.drop("first_word", "last_word").join(of_items.drop("start", "end"), "window")
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each ``doc_id`` and the ``item_id`` of an item that it holds.
 
     ``matched_words`` of the ``item_words`` were found, between the code points ``start`` and ``end`` of the text.
     ``reparameterised`` says whether any slot has another value than in the item.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text")).distinct()
-    known = stored(items.mapInArrow(partial(_item_windows, matching), f"id long, {_WINDOWS}, is_template boolean"))
-    widths = known.agg(F.collect_set(F.size("slots"))).first()[0]
-    marked = bloom_filter(known.select("window"), _FILTER_BITS_PER_WINDOW)
-    seen = id_and_text(docs).mapInArrow(partial(_document_windows, widths, marked), f"id long, {_WINDOWS}")
-
-    of_items = known.withColumnsRenamed({"id": "item_id", "place": "item_place", "slots": "item_slots"})
-    met = seen.drop("first_word", "last_word").join(of_items.drop("start", "end"), "window")
+    known = item_windows(benchmark, matching)
+    met = shared_windows(docs, known, matching)
     bindings = F.filter(F.arrays_zip("item_slots", "slots"), lambda binding: binding.item_slots != 0)
     literals = F.array_compact(F.transform("item_slots", lambda slot, at: F.when(slot == 0, F.col("item_place") + at)))
     shift = (F.col("place") - F.col("item_place")).alias("shift")

@@ -75,6 +75,13 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(rolled)
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of the values of each span, which does not depend on where the span stands."""
+    powers = np.full(len(hashes), _BASE, np.uint64).cumprod()
+    sums, to_origin = np.append(np.uint64(0), np.cumsum(hashes * powers)), pow(_BASE, -len(hashes), 1 << 64)
+    return mix((sums[stops] - sums[starts]) * powers[::-1][starts] * np.uint64(to_origin))
+
+
 def runs_of(sizes: np.ndarray, size: int) -> Iterator[slice]:
     """Runs of whole rows of about that total size, which keep working arrays small whatever the Arrow batch size."""
     cuts = [*np.flatnonzero(np.diff(np.cumsum(sizes + 1, dtype=np.int64) // size, prepend=-1)).tolist(), len(sizes)]
