@@ -2,6 +2,7 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but
 the last return the columns they were given, extra ones included. An empty table passes through as an empty table.
+Every stage reads texts of any length whole, and its intermediate tables are freed once its result is written.
 """
 
 import argparse
@@ -15,7 +16,7 @@ from tickerloom.llm.jaccard import drop_near_duplicates
 from tickerloom.llm.quality import drop_low_quality, fit_quality
 from tickerloom.llm.queries import table, tokenizer_file
 from tickerloom.llm.secret_scan import mask_secrets
-from tickerloom.session import build_session, spread, work_folder
+from tickerloom.session import build_session, scratch, spread, work_folder
 from tickerloom.sources.folders import Folder, staging_name
 
 _ORIGIN = "_origin.json"
@@ -75,7 +76,8 @@ def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     for name, stage in STAGES:
         if not folder.has(name):
             staged = staging_name()
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{staged}")
+            with scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{staged}")
             folder.rename(staged, name)
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
