@@ -24,20 +24,16 @@ BATCH_REPORTS = "batch_id bigint, n_read bigint, n_late bigint, n_open bigint, l
 _TICKS = "seq bigint, arrived_at timestamp"
 
 
-def _events(spark: SparkSession, news: str, ticks: BatchTable, options: StreamOptions, **settings) -> DataFrame:
-    """The ``window_events``, and beside them one row without ``event`` for each row read."""
-    arrived_at = F.col(settings["arrival_time"]) if settings["arrival_time"] else F.current_timestamp()
-    read = stream_news(spark, news, options, "*").withColumn("written", F.struct("id", "created_at", "updated_at"))
-    checked = checked_versions(read.withColumn("arrived_at", arrived_at))
+def _events(news: DataFrame, ticks: DataFrame | None, windows: Windows, wait_seconds: int) -> DataFrame:
+    """The ``window_events``, and beside them one row without ``event`` for each row read. Only a replay has ticks."""
+    checked = checked_versions(news.withColumn("written", F.struct("id", "created_at", "updated_at")))
     is_usable = F.col("reject_reason").isNull()
     versions = checked.select(F.when(is_usable, F.col("id")).alias("id"), "seq", "updated_at", "headline", "arrived_at")
-    if settings["arrival_time"]:
-        Folder(spark, ticks.path).create()
-        versions = versions.unionByName(stream_table(spark, ticks.path, _TICKS), allowMissingColumns=True)
-        settings["arrival_time"] = "arrived_at"
+    if ticks is not None:
+        versions = versions.unionByName(ticks, allowMissingColumns=True)
+    events = window_events(versions, windows, wait_seconds, is_replay=ticks is not None)
     payload = F.when(~is_usable, F.to_json("written")).alias("payload")
-    rows = checked.select("seq", "arrived_at", "reject_reason", payload)
-    return window_events(versions, **settings).unionByName(rows, allowMissingColumns=True)
+    return events.unionByName(checked.select("seq", "arrived_at", "reject_reason", payload), allowMissingColumns=True)
 
 
 def close_quiet_windows(
@@ -63,7 +59,10 @@ def close_quiet_windows(
     late = BatchTable(spark, f"{output}/late", BEHIND_THE_CLOCK)
     reports = BatchTable(spark, f"{output}/reports", BATCH_REPORTS, metrics={"n_open": F.max("n_open")})
     ticks, event = BatchTable(spark, f"{output}/ticks", _TICKS), F.col("event")
-    events = _events(spark, news, ticks, options, windows=windows, wait_seconds=wait_seconds, arrival_time=arrival_time)
+    Folder(spark, ticks.path).create()
+    arrived_at = F.col(arrival_time) if arrival_time else F.current_timestamp()
+    read = stream_news(spark, news, options, "*").withColumn("arrived_at", arrived_at)
+    events = _events(read, stream_table(spark, ticks.path, _TICKS) if arrival_time else None, windows, wait_seconds)
 
     def n_open(batch_id: int) -> int:
         return reports.metrics(batch_id)["n_open"] if batch_id >= 0 else 0

@@ -107,8 +107,8 @@ def numbered(lines: DataFrame) -> DataFrame:
     """
     split = F.xxhash64(F.spark_partition_id(), "file_name", "split_start")
     rows = saved(lines.withColumns({"_split": split, "_row": F.monotonically_increasing_id()}))
-    order, earlier = ["written_at", "file_name", "split_start", "_split"], sum_before(F.col("lines"))
-    splits = rows.groupBy(order).agg(F.min("_row").alias("first"), F.count("*").alias("lines"))
+    order, earlier = ["written_at", "file_name", "split_start", "first"], sum_before(F.col("lines"))
+    splits = rows.groupBy(*order[:-1], "_split").agg(F.min("_row").alias("first"), F.count("*").alias("lines"))
     in_file = Window.partitionBy("file_name").orderBy(order)
     splits = checkpointed(splits.withColumns({"everything": F.lit(0), "through": F.sum("lines").over(in_file)}))
     shifts = along(splits, ["everything"], order, earlier=earlier).selectExpr(

@@ -79,17 +79,16 @@ class _RunningClock:
         return state | {"now": now, "windows": still_open}, events
 
 
-def window_events(versions: DataFrame, windows: Windows, wait_seconds: int, arrival_time: str | None) -> DataFrame:
+def window_events(versions: DataFrame, windows: Windows, wait_seconds: int, *, is_replay: bool = False) -> DataFrame:
     """A stream of each window that is ``OPENED`` or ``CLOSED``, and each version that is ``LATE``, by ``event``.
 
-    A version arrives at the time of its batch, unless the column ``arrival_time`` stands in for the system time.
-    A row without ``id`` then only lets that time pass.
+    Each version ``arrived_at`` some system time. In a replay, timers go by that column and not by the real time, and a
+    row without ``id`` only lets time pass.
     """
     lengths = (windows.seconds, windows.slide_seconds, int(windows.align_to.timestamp()), wait_seconds)
     clock = _RunningClock(*(seconds * MICROS_PER_SECOND for seconds in lengths))
-    arrived_at = F.col(arrival_time) if arrival_time else F.current_timestamp()
-    times = [F.unix_micros("updated_at").alias("updated_at"), F.unix_micros(arrived_at).alias("arrival")]
-    timed = versions.select("id", "seq", "headline", *times, arrived_at.alias("arrived_at"))
-    timer = Timer(clock.due, clock.fire, "arrived_at" if arrival_time else None)
+    times = [F.unix_micros("updated_at").alias("updated_at"), F.unix_micros("arrived_at").alias("arrival")]
+    timed = versions.select("id", "seq", "headline", *times, "arrived_at")
+    timer = Timer(clock.due, clock.fire, "arrived_at" if is_replay else None)
     events = with_state(timed, "id", ["seq"], Step(clock.advance, _STATE, _EVENTS, timer=timer))
     return events.withColumns({name: F.timestamp_micros(name) for name in _TIMES})
