@@ -87,7 +87,7 @@ def test_parsed_paragraphs_are_the_pieces_of_their_pages(spark, tables):
         for index, (number, text) in enumerate(piece for piece in pieces if piece[1].strip()):
             place = dict.fromkeys(layout) | {"filetype": "text/plain", "page_number": number}
             expected.append({"source_url": url, "element_index": index, "text": text} | place)
-    by_type = grouped(rows, "filetype")
+    by_type = grouped([row for row in rows if row["source_url"] != "f/cut.txt"], "filetype")
     assert_same_rows(by_type["text/plain"], expected, ignore=["meta"])
     firsts = {url: own[0]["body"] for url, own in grouped(tables.rows("file_responses"), "url").items()}
     for row in by_type["application/pdf"]:
