@@ -1,14 +1,15 @@
-"""Plain text and passages from HTML fragments and whole pages."""
+"""Plain text and passages from HTML fragments and whole pages.
+
+The steps are composed as SQL text and parsed at once. Column calls would take a thousand round trips to the JVM,
+again in every batch of a stream.
+"""
 
-import json
 from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.arrays import let
-
 _PARAGRAPH_END = r"</[pP]>"
 _BLOCK_OPENER = r"(?i:/?(?:p|div|br|li|tr|h[1-6])(?=[\s/>]))"
 # If the first title has no end, no later one has, so only the first is tried.
@@ -25,111 +26,117 @@ _NAMED_ENTITIES |= {name[:-1]: text for name, text in html5.items() if name.ends
 _WINDOWS_CHARACTERS = "".join(unescape(f"&#{code};") for code in range(128, 160))
 
 
-def _without_spans(html: Column, opener: str, rest: str, instead: str = "") -> Column:
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _applied(body: str, html: Column) -> Column:
+    """The SQL with the column as its ``html``."""
+    return F.call_function("transform", F.array(html), F.expr(f"html -> {body}"))[0]
+
+
+def _without_spans(html: str, opener: str, rest: str, instead: str = "") -> str:
     """Replace every ``<`` that is followed by the opener and the rest, together with them.
 
     Once an opener finds no end, no later one will. The second alternative then keeps the remaining text in one
     step, so the search stays linear.
     """
-    return F.regexp_replace(html, rf"(?s)<(?:{opener}{rest}|(?={opener})(?<=(<))(.*))", f"$1$2{instead}")
+    return f"regexp_replace({html}, r'(?s)<(?:{opener}{rest}|(?={opener})(?<=(<))(.*))', '$1$2{instead}')"
 
 
-def _unclosed_disarmed(html: Column, name: Column) -> Column:
+def _unclosed_disarmed(html: str, name: str) -> str:
     """Put a NUL after the name in each opening tag that no closing tag follows, and double those already there."""
+    head = rf"coalesce(regexp_substr({html}, concat(r'(?is)\A.*>(?=[^>]*</', {name}, r'\s*>)')), '')"
+    tail = f"substr({html}, length({head}) + 1)"
+    return rf"""concat(
+        regexp_replace({head}, concat('(?i)<', {name}, r'(?=\x00)'), '$0\0'),
+        regexp_replace({tail}, concat('(?i)<', {name}, r'(?=[\s/>\x00])'), '$0\0')
+    )"""
 
-    def pattern(template: str) -> Column:
-        return F.replace(F.lit(template), F.lit("NAME"), name)
-
-    def marked(head: Column) -> Column:
-        tail = F.substr(html, F.length(head) + 1)
-        return F.concat(
-            F.regexp_replace(head, pattern(r"(?i)<NAME(?=\x00)"), F.lit("$0\0")),
-            F.regexp_replace(tail, pattern(r"(?i)<NAME(?=[\s/>\x00])"), F.lit("$0\0")),
-        )
-
-    return let(F.coalesce(F.regexp_substr(html, pattern(r"(?is)\A.*>(?=[^>]*</NAME\s*>)")), F.lit("")), marked)
 
-
-def _without_elements(html: Column, names: tuple[str, ...]) -> Column:
+def _without_elements(html: str, names: tuple[str, ...]) -> str:
     """Delete the named elements with their contents. Unclosed ones stay, and cannot make the search quadratic."""
-    any_name = "|".join(names)
+    any_name, listed = "|".join(names), ", ".join(map(_quoted, names))
     opener = rf"(?is)<({any_name})(?=[\s/>])"
 
-    def deleted(text: Column) -> Column:
-        return F.regexp_replace(text, rf"{opener}[^>]*+>.*?</\1\s*>", "")
-
-    def by_count(text: Column) -> Column:
-        disarmed = F.aggregate(F.lit(list(names)), text, _unclosed_disarmed)
-        restored = F.regexp_replace(deleted(disarmed), rf"(?i)(<(?:{any_name}))\x00", "$1")
-        n_openers = F.when(text.contains("</"), F.regexp_count(text, F.lit(opener))).otherwise(0)
-        return let(n_openers, lambda n: F.when(n == 0, text).when(n <= _FEW_OPENERS, deleted(text)).otherwise(restored))
-
-    return let(html, by_count)
+    def deleted(text: str) -> str:
+        return rf"regexp_replace({text}, r'{opener}[^>]*+>.*?</\1\s*>', '')"
 
+    disarmed = f"aggregate(array({listed}), page, (so_far, tag) -> {_unclosed_disarmed('so_far', 'tag')})"
+    initials = sorted({initial for name in names for initial in (name[0], name[0].upper())})
+    may_close = " OR ".join(f"contains(page, '</{initial}')" for initial in initials)
+    cases = rf"""CASE
+        WHEN NOT ({may_close}) THEN page
+        WHEN regexp_count(page, r'{opener}') <= {_FEW_OPENERS} THEN {deleted("page")}
+        ELSE regexp_replace({deleted(disarmed)}, r'(?i)(<(?:{any_name}))\x00', '$1')
+    END"""
+    return _let("page", html, cases)
 
-def _without_code(html: Column) -> Column:
-    def without_comments(text: Column) -> Column:
-        return F.when(text.contains("<!--"), _without_spans(text, "!--", ".*?-->")).otherwise(text)
 
-    return _without_elements(let(html, without_comments), _CODE_ELEMENTS)
+def _character(code: str) -> str:
+    return f"""CASE
+        WHEN {code} >= 128 AND {code} <= 159 THEN substr({_quoted(_WINDOWS_CHARACTERS)}, {code} - 127, 1)
+        WHEN {code} > 0 AND {code} < {0xD800} OR {code} > {0xDFFF} AND {code} <= {0x10FFFF}
+            THEN decode(unhex('0000FEFF' || lpad(hex({code}), 8, '0')), 'UTF-32')
+        ELSE '\ufffd'
+    END"""
 
 
-def _character(code: Column) -> Column:
-    is_scalar_value = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
-    return (
-        F.when(code.between(128, 159), F.substring(F.lit(_WINDOWS_CHARACTERS), code - 127, 1))
-        .when(is_scalar_value, F.decode(utf32, "UTF-32"))
-        .otherwise("\ufffd")
-    )
+def _entity_text(name: str) -> str:
+    hexadecimal = rf"conv(regexp_extract({name}, r'^#[xX]0*(\p{{XDigit}}{{1,6}})\z', 1), 16, 10)"
+    code = f"coalesce(try_cast(substr({name}, 2) AS int), try_cast({hexadecimal} AS int))"
+    # No entity stands for a space or a vertical tab.
+    listed = _quoted(" ".join(f"{entity}\v{text}" for entity, text in _NAMED_ENTITIES.items()))
+    named = f"try_element_at(str_to_map({listed}, ' ', '\v'), {name})"
+    return rf"if({name} RLIKE r'^#(?:[0-9]+|[xX]\p{{XDigit}}+)\z', {_let('code', code, _character('code'))}, {named})"
 
 
-def _entity_text(name: Column) -> Column:
-    hexadecimal = F.conv(F.regexp_extract(name, r"^#[xX]0*(\p{XDigit}{1,6})\z", 1), 16, 10)
-    code = F.coalesce(F.substr(name, F.lit(2)).try_cast("int"), hexadecimal.try_cast("int"))
-    named = F.from_json(F.lit(json.dumps(_NAMED_ENTITIES)), "map<string,string>")
-    is_numeric = name.rlike(r"^#(?:[0-9]+|[xX]\p{XDigit}+)\z")
-    return F.when(is_numeric, let(code, _character)).otherwise(F.try_element_at(named, name))
+def _decoded(text: str) -> str:
+    entity = _entity_text("substring_index(piece, ';', 1)")
+    decoded = f"if(contains(piece, ';'), {entity} || substr(piece, instr(piece, ';') + 1), NULL)"
+    piecewise = f"(piece, place) -> if(place = 0, piece, coalesce({decoded}, '&' || piece))"
+    return f"array_join(transform(split({text}, '&'), {piecewise}), '')"
 
 
-def decode_entities(text: Column) -> Column:
-    """Decode every named or numeric HTML entity that ends in a semicolon, once."""
+def _visible_text(html: str) -> str:
+    decoded = _decoded(_without_spans(html, "[A-Za-z/!]", "[^>]*+>"))
+    # Matches every run of white space but a single space, which needs no replacing.
+    return rf"trim(regexp_replace({decoded}, r'(?U)\s(?:\s+|(?<! ))', ' '))"
 
-    def decode(piece: Column, index: Column) -> Column:
-        end = F.instr(piece, ";")
-        decoded = F.concat(_entity_text(F.substring_index(piece, ";", 1)), F.substr(piece, end + 1))
-        after_ampersand = F.coalesce(F.when(end > 0, decoded), F.concat(F.lit("&"), piece))
-        return F.when(index == 0, piece).otherwise(after_ampersand)
 
-    return F.array_join(F.transform(F.split(text, "&"), decode), "")
+def _passages(html: str) -> str:
+    return f"array_remove(transform(split({html}, r'{_PARAGRAPH_END}'), passage -> {_visible_text('passage')}), '')"
 
 
-def _visible_text(html: Column) -> Column:
-    decoded = decode_entities(_without_spans(html, "[A-Za-z/!]", "[^>]*+>"))
-    # Matches every run of white space but a single space, which needs no replacing.
-    return F.trim(F.regexp_replace(decoded, r"(?U)\s(?:\s+|(?<! ))", " "))
+_WITHOUT_COMMENTS = f"if(contains(html, '<!--'), {_without_spans('html', '!--', '.*?-->')}, html)"
+_WITHOUT_CODE = _without_elements(_WITHOUT_COMMENTS, _CODE_ELEMENTS)
 
 
-def _passages(html: Column) -> Column:
-    return F.array_remove(F.transform(F.split(html, _PARAGRAPH_END), _visible_text), "")
+def decode_entities(text: Column) -> Column:
+    """Decode every named or numeric HTML entity that ends in a semicolon, once."""
+    return _applied(_decoded("html"), text)
 
 
 def plain_text(html: Column) -> Column:
     """The text of a fragment: no comments, scripts, styles or tags, entities decoded, spaces collapsed."""
-    return _visible_text(_without_code(html))
+    return _applied(_visible_text(_WITHOUT_CODE), html)
 
 
 def article_passages(html: Column) -> Column:
     """The plain text of each non-empty paragraph of an article body."""
-    return _passages(_without_code(html))
+    return _applied(_passages(_WITHOUT_CODE), html)
 
 
 def page_passages(html: Column) -> Column:
     """The plain text of each non-empty block of a web page, without its head, menus and footers."""
-    body = _without_elements(_without_code(html), _FURNITURE_ELEMENTS)
-    return _passages(_without_spans(body, _BLOCK_OPENER, "[^>]*+>", instead="</p>"))
+    body = _without_elements(_WITHOUT_CODE, _FURNITURE_ELEMENTS)
+    return _applied(_passages(_without_spans(body, _BLOCK_OPENER, "[^>]*+>", instead="</p>")), html)
 
 
 def page_title(html: Column) -> Column:
     """The plain text of a page's first title element, or null without one."""
-    return _visible_text(F.get(F.regexp_extract_all(_without_code(html), F.lit(_TITLE), 1), 0))
+    return _applied(_visible_text(f"get(regexp_extract_all({_WITHOUT_CODE}, r'{_TITLE}', 1), 0)"), html)
