@@ -33,6 +33,7 @@ def test_running_values_cross_block_boundaries(spark, hot_keys, skewed):
         most=ordered.max_before(value),
         least=ordered.min_before(value),
         rows=ordered.count_before(),
+        later=ordered.count_after(),
         even=ordered.count_before(value % 2 == 0),
     )
     expected = []
@@ -41,7 +42,7 @@ def test_running_values_cross_block_boundaries(spark, hot_keys, skewed):
         for at, row in enumerate(rows):
             earlier = [one for one in values[:at] if one is not None]
             extremes = {"most": max(earlier, default=None), "least": min(earlier, default=None)}
-            counts = {"rows": at, "even": sum(one % 2 == 0 for one in earlier)}
+            counts = {"rows": at, "later": len(rows) - 1 - at, "even": sum(one % 2 == 0 for one in earlier)}
             expected.append(row | {"previous": values[at - 1], "following": values[at + 1]} | extremes | counts)
     assert_same_rows(rows_of(result), expected)
 

@@ -11,7 +11,13 @@ from tickerloom import schemas
 from tickerloom.functions.times import seconds_between
 from tickerloom.jobs.news import stream_news
 from tickerloom.operators.rejects import accepted, rejected, rejected_lines
-from tickerloom.operators.revisions import VERSION_FAULTS, checked_version_lines, readable_versions, revision_history
+from tickerloom.operators.revisions import (
+    VERSION_FAULTS,
+    VERSION_FIELDS,
+    checked_version_lines,
+    readable_versions,
+    revision_history,
+)
 from tickerloom.operators.rows import time_span
 from tickerloom.operators.windows import (
     BURST_WINDOWS,
@@ -30,7 +36,7 @@ from tickerloom.sources.store import BatchTable, KeyedTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming.clocks import WAIT_SECONDS, judge_lateness, split_clocks, with_clocks
 from tickerloom.streaming.inspection import inspected
-from tickerloom.streaming.runner import DRAIN, BatchHandler, StreamOptions, numbered_batch, run_stream, stream_lines
+from tickerloom.streaming.runner import DRAIN, BatchHandler, StreamOptions, run_stream, stream_lines, with_line_ids
 
 log = logging.getLogger(__name__)
 
@@ -69,16 +75,15 @@ def run_on_time_versions(
     rejects = rejects_table(spark, output, **{stage: F.count_if(F.col("stage") == stage) for stage in STAGES[1:4]})
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        read, clocks = split_clocks(batch)
-        with cached(checked_version_lines(numbered_batch(read, batch_id))) as checked:
-            versions = accepted(checked).drop("raw_line")
-            with cached(judge_lateness(versions, clocks, "line_id", wait_seconds)) as timed:
-                rejects.write(_version_rejects(checked, timed), batch_id)
-                handle(timed.where(~F.col("is_late")).select(versions.columns), batch_id)
-
-    stream = stream_lines(spark, lines, options)
-    clocked = with_clocks(inspected(stream, "read"), accepted(checked_version_lines(stream.select("raw_line"))))
-    run_stream(clocked, judge, output, options, "append")
+        decoded, clocks = split_clocks(batch)
+        checked = with_line_ids(decoded, batch_id)
+        versions = accepted(checked).select("line_id", *VERSION_FIELDS)
+        with cached(judge_lateness(versions, clocks, "line_id", wait_seconds)) as timed:
+            rejects.write(_version_rejects(checked, timed), batch_id)
+            handle(timed.where(~F.col("is_late")).select(versions.columns), batch_id)
+
+    stream = checked_version_lines(stream_lines(spark, lines, options))
+    run_stream(with_clocks(inspected(stream, "read"), accepted(stream)), judge, output, options, "append")
 
 
 def find_revisions(

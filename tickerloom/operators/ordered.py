@@ -4,8 +4,9 @@ Ordinary keys use a plain window. The rows of hot keys are cut into consecutive
 on its own and then corrected by what the other blocks carry over, which takes one summary row per block.
 """
 
+import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -73,6 +74,18 @@ def count_before(condition: Column | None = None) -> Running:
     return sum_before(F.lit(1) if condition is None else condition.cast("int"))
 
 
+def count_after() -> Running:
+    """How many later rows there are."""
+    earlier = sum_before(F.lit(1))
+
+    def later(value: Column, window: WindowSpec) -> Column:
+        # A frame from each row to the end would be summed anew for every row.
+        ends = (window.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, 0))
+        return operator.sub(*(F.sum(value).over(frame) for frame in ends))
+
+    return replace(earlier, over=later)
+
+
 def along(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], raw: DataFrame | None = None, /, **columns: Running
 ) -> DataFrame:

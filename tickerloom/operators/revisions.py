@@ -12,6 +12,7 @@ from tickerloom.operators.rows import compute_once, latest
 from tickerloom.session import checkpointed
 
 VERSION_ORDER = ["updated_at", "seq"]
+VERSION_FIELDS = ("id", "headline", "content", "created_at", "updated_at")
 VERSION_FAULTS = ("bad_created_at", "bad_updated_at", "no_id")
 
 _TIMES = ("created_at", "updated_at")
@@ -39,10 +40,8 @@ def readable_versions(news: DataFrame) -> DataFrame:
 
 
 def checked_version_lines(lines: DataFrame) -> DataFrame:
-    """``checked_versions`` of lines that must each hold a bare JSON object. A ``line_id`` is kept."""
-    fields = [field(name) for name in ("id", "headline", "content", *_TIMES)]
-    kept = [name for name in ("line_id", "raw_line") if name in lines.columns]
-    decoded = decode_lines(lines, "object").select(*kept, "reject_reason", *fields)
+    """``checked_versions`` of lines that must each hold a bare JSON object. Only a refused one keeps its text."""
+    decoded = decode_lines(lines, "object").select(*lines.columns, "reject_reason", *map(field, VERSION_FIELDS))
     checked = checked_versions(decoded)
     return checked.withColumn("raw_line", F.when(F.col("reject_reason").isNotNull(), F.col("raw_line")))
 

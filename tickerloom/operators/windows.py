@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import period_start
-from tickerloom.operators.ordered import along, count_before
+from tickerloom.operators.ordered import along, count_after, count_before
 from tickerloom.operators.rows import earliest, latest
-from tickerloom.operators.skew import salted_join
 
 
 @dataclass(frozen=True)
@@ -88,16 +87,14 @@ def one_per_window(versions: DataFrame, windows: Windows, arrival: str, keep: st
 
 def revised_versions(windowed: DataFrame, arrival: str) -> DataFrame:
     """The versions that share their article and ``window_start`` with another, numbered and counted."""
-    return numbered_versions(windowed, arrival, least=2)
+    return numbered_versions(windowed, arrival).where(F.col("n_versions") > 1)
 
 
-def numbered_versions(windowed: DataFrame, arrival: str, least: int = 1) -> DataFrame:
-    """The versions of the windows that hold at least so many, with their ``version_no`` of ``n_versions``."""
-    keys = ["id", "window_start"]
-    sizes = windowed.groupBy(*keys).agg(F.count("*").alias("n_versions")).where(F.col("n_versions") >= least)
-    shared = salted_join(windowed, sizes, keys)
-    numbered = along(shared, keys, ["updated_at", arrival], windowed, version_no=count_before())
-    return numbered.withColumn("version_no", (F.col("version_no") + 1).cast("int"))
+def numbered_versions(windowed: DataFrame, arrival: str) -> DataFrame:
+    """The versions with their ``version_no`` among the ``n_versions`` of their article and ``window_start``."""
+    counts, number = {"version_no": count_before(), "n_versions": count_after()}, F.col("version_no") + 1
+    counted = along(windowed, ["id", "window_start"], ["updated_at", arrival], **counts)
+    return counted.withColumns({"version_no": number.cast("int"), "n_versions": number + F.col("n_versions")})
 
 
 def session_parts(versions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
