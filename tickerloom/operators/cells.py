@@ -31,7 +31,7 @@ SAMPLE_ROWS = 8192
 _TOLERATED_SHARE, _TOLERATED_GAIN = 0.08, 0.001
 # Each unsettled pass raises the mean cosine, so learning ends by itself. Should it not, that is an error.
 _MOST_PASSES = 1_000
-_SAMPLE_PASSES, _SAMPLE_PER_CELL = 10, 4
+_SAMPLE_PASSES, _SAMPLE_PER_CELL = 5, 24
 _SAME_DIRECTION = 1 - 1e-6
 _ROWS_PER_PRODUCT = 512
 # Directions are added up as whole numbers of this unit, so that the order of addition does not matter.
@@ -173,7 +173,7 @@ def _refine(records: DataFrame, anchors: np.ndarray, n_cells: int) -> Cells:
 def _first_anchors(sample: np.ndarray, n_cells: int) -> np.ndarray:
     """The first directions of a sample, moved to the means of their neighbours if it has enough of those."""
     anchors = sample[:n_cells].copy()
-    for _ in range(_SAMPLE_PASSES if len(sample) >= _SAMPLE_PER_CELL * n_cells else 0):
+    for _ in range(_SAMPLE_PASSES if len(sample) >= 2 * n_cells else 0):
         order = np.argsort(chosen := (sample @ anchors.T).argmax(axis=1), kind="stable")
         filled, starts = np.unique(chosen[order], return_index=True)
         anchors[filled] = unit_rows(np.array([part.sum(axis=0) for part in np.split(sample[order], starts[1:])]))
@@ -187,7 +187,8 @@ def learn_cells(records: DataFrame, n_cells: int | None = None, sample_rows: int
         return NO_CELLS
     n_cells = n_cells or cell_count(n_records)
     _check_size(min(n_cells, n_records) * dimensions)
-    sample = np.array(sample_directions(records, F.xxhash64("id"), max(n_cells, sample_rows)))
+    n_sampled = max(n_cells, min(_SAMPLE_PER_CELL * n_cells, sample_rows))
+    sample = np.array(sample_directions(records, F.xxhash64("id"), n_sampled))
     return _refine(records, _first_anchors(sample, n_cells), n_cells)
 
 

@@ -12,7 +12,7 @@ from tickerloom.operators import monitoring
 from tickerloom.operators.events import accepted_events, decode_lines, event_json
 from tickerloom.operators.news import frame_articles
 from tickerloom.operators.rejects import accepted
-from tickerloom.session import work_folder
+from tickerloom.session import spread, work_folder
 from tickerloom.sources.budget import Budget, BudgetedWeb, StandInClock
 from tickerloom.sources.files import jsonl_from_blobs, named_like
 from tickerloom.sources.tables import load, locations
@@ -34,7 +34,7 @@ def _both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of both feeds as an event with one URL member, or with the reason why it is none."""
-    decoded = decode_lines(_both_feeds(spark, data_dir)).withColumn("event", event_json())
+    decoded = decode_lines(spread(_both_feeds(spark, data_dir))).withColumn("event", event_json())
     return decoded.select("feed", "line_id", "envelope_key", "url", "reject_reason", "event")
 
 

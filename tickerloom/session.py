@@ -40,6 +40,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Shuffling so little costs less than finding out whether that is needed.
+_TRIFLING_BYTES = 4 << 20
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -113,7 +116,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan whose splits would leave most cores idle. A large scan is not shuffled."""
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(scan) < _TRIFLING_BYTES and 2 * len(scan.inputFiles()) <= cores:
+        return scan.repartition(cores)
+    splits = scan.rdd.getNumPartitions()
     if cores < 2 * splits <= 4 * cores:
         # A file with few Parquet row groups leaves most of its splits empty.
         splits = scan.select(F.spark_partition_id()).distinct().count()
