@@ -119,7 +119,8 @@ def test_the_query_cuts_every_repeated_passage_and_line_and_no_fresh_document(sp
         row, passages, end = found[doc["doc_id"]], runs(doc["text"], 50), 0
         assert row["text"] == without(doc["text"], row["removed"])
         assert row["removed_chars"] == len(doc["text"]) - len(row["text"])
-        assert seen.isdisjoint(passages) or row["removed"]
+        assert seen.isdisjoint(passages) or row["removed"] and row["n_passages"]
+        assert not row["n_passages"] or len(set(passages) - seen) < len(passages)
         is_fresh = len(set(passages) - seen) == len(passages) and all(verdict != "cut" for _, verdict in lines)
         assert not (is_fresh and row["removed"])
         assert without(doc["text"], row["short_repeats"]) == "".join(line for line, one in lines if one != "chance")
@@ -132,7 +133,7 @@ def test_the_query_cuts_every_repeated_passage_and_line_and_no_fresh_document(sp
 def test_a_short_line_goes_on_evidence_and_is_listed_without(spark):
     line = prose(1, 20)
     texts = {1: f"Read more\n{line}\nOk.", 2: f"READ MORE!\n{line}\nown\nok", 3: "ok", 4: None, 5: "Ok\n\nRead more"}
-    found = by_id(remove_repeats(documents(spark, texts.items(), ["short"]), Units(report_short=True)))
+    found = by_id(remove_repeats(documents(spark, texts.items(), ["short"]), Units(report=True)))
     assert [found[key]["text"] for key in texts] == [texts[1], "own\nok", "", None, "\n"]
     listed = [[texts[key][span["start"] : span["end"]] for span in found[key]["short_repeats"]] for key in texts]
     assert listed == [[], ["ok"], [], [], []]

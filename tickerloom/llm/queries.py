@@ -115,8 +115,9 @@ def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     A lone short line that few documents share may repeat by chance. It stays, and is listed in ``short_repeats``.
     """
     removed_chars = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
-    cleaned = remove_repeats(_documents(spark, sf_dir), Units(report_short=True))
-    return cleaned.select("doc_id", removed_chars.alias("removed_chars"), "removed", "text", "short_repeats")
+    cleaned = remove_repeats(_documents(spark, sf_dir), Units(report=True))
+    amounts = ["n_passages", removed_chars.alias("removed_chars")]
+    return cleaned.select("doc_id", *amounts, "removed", "text", "short_repeats")
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

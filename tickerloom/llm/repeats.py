@@ -50,8 +50,8 @@ class Units(NamedTuple):
     """The length from which a repeated passage is cut, whole, wherever it stands. None: whole units only."""
     many_documents: int = 10
     """A shorter unit that so many documents hold is boilerplate, such as a menu or a footer."""
-    report_short: bool = False
-    """Whether to list the repeats of short units that stay for want of evidence."""
+    report: bool = False
+    """Whether to count the passages that go, and list the repeats of short units that stay for want of evidence."""
 
 
 def _whole_units(words: Prose, units: Units) -> tuple[np.ndarray, ...]:
@@ -157,34 +157,41 @@ def _compared(found: DataFrame, units: Units) -> DataFrame:
     return met.select(*_DOCUMENT, "start", "end", "anchor", "unit", is_short, is_repeat)
 
 
+def _later_units(compared: DataFrame) -> DataFrame:
+    """The repeated units. One that adjoins another no longer counts as short."""
+    in_order, unit = Window.partitionBy(_DOCUMENT).orderBy("unit"), F.col("unit")
+    adjoins = (F.lag(unit).over(in_order) == unit - 1) | (F.lead(unit).over(in_order) == unit + 1)
+    later = compared.where("is_repeat AND unit IS NOT NULL").repartition(*_DOCUMENT).distinct()
+    return later.withColumn("is_short", F.col("is_short") & ~adjoins.eqNullSafe(True))
+
+
 def _repeats(texts: DataFrame, units: Units) -> DataFrame:
     """Every later occurrence: first the equal units and runs, then the equal windows of unequal runs."""
     found = texts.withColumn("offset", F.lit(0)).mapInArrow(partial(_unit_occurrences, units), _OCCURRENCES)
     if not units.passage_words:
-        return _compared(found, units).where("is_repeat")
+        return _later_units(_compared(found, units))
     compared = stored(_compared(found, units))
     unsettled = _sharing_an_anchor(compared.where("NOT is_repeat").distinct()).groupBy(_DOCUMENT)
     unsettled = stored(unsettled.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     opened = narrowed_to(texts, unsettled, ["doc_id"]).join(unsettled, _DOCUMENT)
     windows = opened.mapInArrow(partial(_window_occurrences, units.passage_words), _OCCURRENCES)
-    return compared.union(_compared(stored(windows), units)).where("is_repeat")
+    passages = compared.union(_compared(stored(windows), units)).where("is_repeat AND unit IS NULL")
+    return _later_units(compared).union(passages)
 
 
 def _spans_to_remove(docs: DataFrame, units: Units, rank: Column) -> DataFrame:
     """For each document with repeats, their ordered and merged ``spans``, and apart from them the ``short`` ones."""
     texts = _keyed(docs, rank.alias("rank"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
-    by_unit, unit = Window.partitionBy(_DOCUMENT).orderBy("unit"), F.col("unit")
-    adjoins = (F.lag(unit).over(by_unit) == unit - 1) | (F.lead(unit).over(by_unit) == unit + 1)
-    later = _repeats(texts, units).drop("anchor", "is_repeat").repartition(*_DOCUMENT).distinct()
-    later = later.withColumn("is_short", F.col("is_short") & ~adjoins.eqNullSafe(True))
+    later = _repeats(texts, units)
     in_order = Window.partitionBy(*_DOCUMENT, "is_short").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = later.withColumn("run", F.count_if(F.col("start") > reached).over(in_order))
     span = F.struct(F.min("start"), F.max("end")).cast("struct<start int, end int>")
-    spans = runs.groupBy(*_DOCUMENT, "is_short", "run").agg(span.alias("span"))
+    spans = runs.groupBy(*_DOCUMENT, "is_short", "run").agg(span.alias("span"), F.expr("max(unit IS NULL) AS passage"))
     return spans.groupBy(_DOCUMENT).agg(
         F.sort_array(F.collect_list(F.when(~F.col("is_short"), F.col("span")))).alias("spans"),
         F.sort_array(F.collect_list(F.when(F.col("is_short"), F.col("span")))).alias("short"),
+        F.count_if("passage").alias("n_passages"),
     )
 
 
@@ -192,8 +199,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     """The rows with repeats cut from ``text``, and the ``removed`` spans of the original, in code points.
 
     ``rank`` is a number or time; the lowest keeps a unit and null comes last. Ties go to the lowest ``doc_id``.
-    With ``report_short``, ``short_repeats`` has the spans of the original where short units may repeat by chance.
-    Those stay in ``text``, except where they are part of a removed passage.
+    With ``report``, ``n_passages`` counts the removed spans that hold a whole passage, which tells copied content from
+    boilerplate. ``short_repeats`` has the spans of the original where short units may repeat by chance. Those stay in
+    ``text``, except where they are part of a removed passage.
     """
 
     @F.arrow_udf("string")
@@ -211,6 +219,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     shortened = without(F.when(F.size("spans") > 0, whole_text("row.text")), "spans")
     row = F.col("row").withField("text", F.coalesce(shortened, "row.text"))
     row = row.withField("removed", F.coalesce("spans", F.array()))
-    if units.report_short:
+    if units.report:
+        row = row.withField("n_passages", F.zeroifnull("n_passages"))
         row = row.withField("short_repeats", F.coalesce("short", F.array()))
     return rows.select(row.alias("row")).select("row.*")
