@@ -23,8 +23,8 @@ KEY_HASH = "key_hash"
 
 _DEFINITION = "_table.json"
 _METRICS = "_metrics.json"
-# Up to so many wanted keys become a filter, by which Spark skips the other buckets.
-_MOST_LISTED_KEYS = 1_000
+# Wanted keys become a filter by which Spark skips buckets. Beyond so many per bucket, hardly any would be left out.
+_LISTED_KEYS_PER_BUCKET = 3
 
 
 class BatchTable:
@@ -198,10 +198,14 @@ class KeyedTable(_BucketedTable):
             return self._scan([])
         keys = wanted.select([name for name in self.key if name in wanted.columns]).dropna()
         versions = self._versions(pieces).where(F.lit(True) if within is None else within)
-        for name in (name for name, kind in keys.dtypes if kind == "timestamp"):
-            versions = versions.where(F.col(name).between(*time_span(keys, name)))
+        # Times and article numbers rise from batch to batch, so their range rules out older files unread.
+        for name, kind in keys.dtypes:
+            if kind in ("timestamp", "bigint"):
+                span = time_span(keys, name) if kind == "timestamp" else keys.agg(F.min(name), F.max(name)).first()
+                versions = versions.where(F.col(name).between(*span))
         by_hash = keys.groupBy(self._key_hash().alias(KEY_HASH)).agg(F.collect_set(F.struct("*")).alias("_wanted"))
-        if len(hashes := by_hash.select(KEY_HASH).take(_MOST_LISTED_KEYS + 1)) <= _MOST_LISTED_KEYS:
+        most_listed = _LISTED_KEYS_PER_BUCKET * self.n_buckets
+        if len(hashes := by_hash.select(KEY_HASH).take(most_listed + 1)) <= most_listed:
             versions = versions.where(f"{KEY_HASH} IN ({', '.join(f'{one}L' for (one,) in hashes) or 'NULL'})")
         # Spark keeps a side in its buckets only if the join is on nothing but their column.
         found = versions.join(by_hash.hint("shuffle_hash"), KEY_HASH)
