@@ -44,6 +44,13 @@ def test_a_hot_key_gets_the_same_scores_whether_or_not_it_is_shared_out(spark, h
     assert {(row["symbol"], row["n_seen"]) for row in found.values()} == {(None, 1)}
 
 
+def test_blocks_are_as_wide_as_the_gaps_between_arrival_numbers_allow(spark):
+    numbers = spark.range(100_000).selectExpr("if(id < 50000, id * 1000, id * 7000000) AS seq")
+    width = state.block_width(numbers, "seq", rows_per_block=2000)
+    assert 1500 < numbers.groupBy(F.expr(f"seq DIV {width}")).count().agg(F.max("count")).first()[0] <= 2000
+    assert state.block_width(numbers.limit(0), "seq") == state.ROWS_PER_BLOCK
+
+
 def test_a_step_chooses_its_key_shapes_and_outputs_and_may_drop_its_state(spark, tmp_path):
     def pair_up(held: dict | None, row: dict) -> tuple:
         if held is None:

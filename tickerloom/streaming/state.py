@@ -18,7 +18,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -35,6 +35,8 @@ from tickerloom.session import shuffle_partitions
 # Rows and states are dictionaries by column name. A key that has no state yet, or no longer needs one, has None.
 Transition = tuple[dict | None, Iterable[dict]]
 
+ROWS_PER_BLOCK = 20_000
+
 _ROWS_PER_VALUE = 4096
 _KEEP = ("all", "first", "last")
 
@@ -61,7 +63,7 @@ class Step:
     state, output: their columns, such as ``"n bigint, last timestamp"``.
     keep: whether the function gets ``"all"`` of a key's rows, or only the ``"first"`` or ``"last"`` of each batch.
     combine: takes a state, and the state that later rows lead to from none, and gives the state after them all.
-    block: with ``combine``, how many consecutive arrival numbers one task works through at a time.
+    block: with ``combine``, how wide a range of arrival numbers is worked through at a time; see ``block_width``.
     """
 
     advance: Callable[[dict | None, dict], Transition]
@@ -70,7 +72,7 @@ class Step:
     keep: str = "all"
     timer: Timer | None = None
     combine: Callable[[dict, dict], dict] | None = None
-    block: int = 1 << 17
+    block: int = ROWS_PER_BLOCK
 
     def __post_init__(self):
         if self.keep not in _KEEP:
@@ -215,6 +217,16 @@ def _block_by_block(stream: DataFrame, key: str, order: str, step: Step, output:
     return per_block(rows.unionByName(starts, allowMissingColumns=True), _outputs, output)
 
 
+def block_width(known: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """A ``Step.block`` for arrival numbers with gaps: the range that holds so many rows where a table's lie closest.
+
+    It only steers how work is divided, and may differ from run to run.
+    """
+    n_rows, marks = known.agg(F.count(order), F.percentile_approx(order, [part / 64 for part in range(65)])).first()
+    closest = min((later - earlier for earlier, later in pairwise(marks or [])), default=0)
+    return min(max(64 * closest // max(n_rows, 1), 1) * rows_per_block, 2**62)
+
+
 def with_state(stream: DataFrame, key: str, order: Sequence[str], step: Step) -> DataFrame:
     """The output of the step for each ``key``'s rows. Run the stream in append mode.
 
