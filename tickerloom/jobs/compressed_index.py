@@ -17,8 +17,7 @@ from tickerloom.jobs.search_index import read_index
 from tickerloom.operators import codes
 from tickerloom.operators.index import searchable
 from tickerloom.operators.retrieval import HITS, nearest
-from tickerloom.operators.similarity import Search, find_hits
-from tickerloom.operators.skew import salted_join
+from tickerloom.operators.similarity import Search, find_hits, rescored
 from tickerloom.session import cached, saved, scratch
 from tickerloom.sources.model_tags import model_of, tag_model
 from tickerloom.sources.store import BatchTable, KeyedTable, publish
@@ -52,10 +51,8 @@ class CompressedIndex:
 
     def nearest(self, questions: DataFrame, k: int = HITS, shortlist: int = SHORTLIST) -> DataFrame:
         """About each question's ``k`` nearest records, with their true cosines."""
-        listed = saved(self.shortlist(questions, max(shortlist, k)).selectExpr("query_id AS group", "id"))
-        whole = salted_join(listed, self.vectors.lookup(listed).hint("merge"), ["id"])
-        asking = questions.select("query_id", "vector", F.array("query_id").alias("groups"))
-        return find_hits(asking, whole, Search(k, grouped=True))
+        listed = saved(self.shortlist(questions, max(shortlist, k)))
+        return rescored(listed, questions, self.vectors.lookup(listed), k)
 
 
 def _builds(spark: SparkSession, location: str) -> BatchTable:

@@ -29,11 +29,14 @@ _MOST_CENTRES = 1024
 _PIECES_PER_SLICE = 256
 _UNITS = 1 << 14
 _PASSES = 6
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 256
+_ROWS_IN_CACHE = 64
 
 
 def _nearest(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    return (2 * points @ entries.T - np.einsum("ij,ij->i", entries, entries)).argmax(axis=1)
+    halves = np.einsum("ij,ij->i", entries, entries) / 2
+    pieces = (points[at : at + _ROWS_IN_CACHE] for at in range(0, len(points), _ROWS_IN_CACHE))
+    return np.concatenate([(piece @ entries.T - halves).argmax(axis=1) for piece in pieces])
 
 
 def _means(points: np.ndarray, count: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickerloom.operators.rows import top
-from tickerloom.operators.skew import join_numbers
+from tickerloom.operators.skew import join_numbers, salted_join
 from tickerloom.session import checkpointed
 
 # The most array items, each a number or two, that are broadcast: about 10,000 questions, or 64 MB of vectors.
@@ -235,3 +235,26 @@ def find_hits(questions: DataFrame, records: DataFrame, search: Search, *, alway
     if search.one_per:
         hits = top(hits, [search.key, search.one_per], best_first(search.ties), 1, "hit_rank").drop("hit_rank")
     return top(hits, [search.key], best_first(search.ties), search.k, "hit_rank") if search.k else hits
+
+
+def _packed_vectors(vectors: pa.Array) -> pa.Array:
+    return pa.array([vector.values.to_numpy().astype(np.float32).tobytes() for vector in vectors], pa.binary())
+
+
+def _pair_cosines(left: pa.Array, right: pa.Array) -> pa.Array:
+    def cosine(*pair: pa.Scalar) -> float:
+        one, other = (np.frombuffer(packed.as_buffer(), np.float32).astype(np.float64) for packed in pair)
+        return one @ other / np.sqrt((one @ one) * (other @ other))
+
+    return pa.array(np.rint(np.fromiter(map(cosine, left, right), np.float64) * _SCORE_UNITS) / _SCORE_UNITS)
+
+
+def rescored(shortlist: DataFrame, questions: DataFrame, records: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each ``query_id``'s few shortlisted ``id`` values by true cosine, with the records' columns."""
+    # Vectors are joined as bytes, which Spark copies whole. Their size on disk would invite a broadcast.
+    pack = F.arrow_udf(_packed_vectors, "binary")
+    asked = questions.select("query_id", pack("vector").alias("asked")).hint("merge")
+    held = records.withColumn("vector", pack("vector")).hint("merge")
+    pairs = salted_join(shortlist.select("query_id", "id"), held, ["id"]).join(asked, "query_id")
+    scored = pairs.withColumn("score", F.arrow_udf(_pair_cosines, "double")("asked", "vector")).drop("asked", "vector")
+    return top(scored, ["query_id"], best_first(), k, "hit_rank")
