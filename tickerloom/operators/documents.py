@@ -18,10 +18,10 @@ WORDS_PER_CHUNK = 5
 
 def news_documents(news: DataFrame, text_fields: Sequence[str] = ("headline", "summary", "url")) -> DataFrame:
     """Articles with ``content`` and the other text fields as plain text. Those without content are dropped."""
-    stripped = compute_once(news, "content", plain_text(F.col("content"))).where(F.col("content") != "")
-    others = F.transform(F.array(*text_fields), plain_text)
-    fields = {name: F.col("_others")[index] for index, name in enumerate(text_fields)}
-    return stripped.withColumn("_others", others).withColumns(fields).drop("_others")
+    names = ["content", *text_fields]
+    stripped = compute_once(news, "_texts", F.transform(F.array(*names), plain_text))
+    fields = {name: F.col("_texts")[index] for index, name in enumerate(names)}
+    return stripped.withColumns(fields).drop("_texts").where(F.col("content") != "")
 
 
 def plain_meta(meta: Column) -> Column:
