@@ -37,6 +37,7 @@ Transition = tuple[dict | None, Iterable[dict]]
 
 ROWS_PER_BLOCK = 20_000
 
+_BYTES_AT_ONCE = 8 << 20
 _ROWS_PER_VALUE = 4096
 _KEEP = ("all", "first", "last")
 
@@ -85,9 +86,21 @@ def _values(column: pa.Array | pa.ChunkedArray) -> list:
     return column.to_pylist(maps_as_pydicts="strict")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in larger batches, within which more of a key's rows meet."""
+    held, n_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (n_bytes := n_bytes + batch.nbytes) >= _BYTES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _packed_runs(order: Sequence[str], keep: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each key of each batch, its rows in order as one value."""
-    for batch in filter(len, batches):
+    for batch in _gathered(batches):
         keys = batch["key"].dictionary_encode().indices.fill_null(-1).to_numpy()
         rows = pa.RecordBatch.from_struct_array(batch["row"])
         ranked = pa.table([keys, *map(rows.column, order), np.arange(len(keys))], ["_key", *order, "_place"])
