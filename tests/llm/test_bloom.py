@@ -4,12 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tickerloom.llm import side_files
 from tickerloom.llm.bloom import bloom_filter, marked_cells, passing
 from tickerloom.llm.words import mix
 
 
-@pytest.mark.parametrize("bits_per_hash", [8, 8192])
-def test_no_hash_is_lost_whether_one_task_fills_the_filter_or_several(spark, bits_per_hash):
+@pytest.mark.parametrize("bits_per_hash, mounted", [(8, "file:"), (8192, "file:"), (8192, "nothing:")])
+def test_no_hash_is_lost_however_tasks_fill_and_reach_the_filter(spark, monkeypatch, bits_per_hash, mounted):
+    monkeypatch.setattr(side_files, "_MOUNTED", mounted)
     own, others = mix(np.arange(20_000, dtype=np.uint64)).view(np.int64).reshape(2, -1)
     bloom = bloom_filter(spark.createDataFrame(pa.table({"key": own})), bits_per_hash)
 

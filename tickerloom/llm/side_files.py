@@ -1,6 +1,7 @@
-"""Bounded tables that every task needs whole. Tasks write them and executors fetch them, so none is collected."""
+"""Bounded tables that every task needs whole. Tasks write them to the shared folder, so none is ever collected."""
 
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,26 +9,32 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from tickerloom.llm.steps import stored
-from tickerloom.session import work_folder
+from tickerloom.session import shared_folder, work_folder
+from tickerloom.sources.folders import Folder
+
+# A shared folder with this scheme is mounted on every executor.
+_MOUNTED = "file:"
 
 
 class SideTable(NamedTuple):
-    """The names under which executors keep the files of a table."""
+    """The files of a table: their paths if ``is_mounted``, and else the names under which executors keep a copy."""
 
-    names: tuple[str, ...]
+    files: list[str]
+    is_mounted: bool
 
     def read(self) -> pa.Table:
-        """Within a task, the rows from its executor's copy."""
-        files = [pq.ParquetFile(SparkFiles.get(name), memory_map=True) for name in self.names]
-        return pa.concat_tables(file.read(use_threads=False) for file in files)
+        """Within a task, the rows."""
+        paths = self.files if self.is_mounted else map(SparkFiles.get, self.files)
+        return pa.concat_tables(pq.ParquetFile(path, memory_map=True).read(use_threads=False) for path in paths)
 
 
 def side_table(rows: DataFrame) -> SideTable:
-    """Store rows whose size the caller has bounded.
-
-    An executor that starts later fetches every file that the session has added, so no scratch folder may hold them.
-    """
-    files = stored(rows, work_folder(rows.sparkSession, "side")).inputFiles()
+    """Store rows whose size the caller has bounded. From a remote store, each executor fetches them once."""
+    spark = rows.sparkSession
+    if Folder(spark, shared_folder(spark)).full_path().startswith(_MOUNTED):
+        return SideTable([unquote(urlparse(file).path) for file in stored(rows).inputFiles()], True)
+    # An executor that starts later fetches every file that the session has added, so no scratch folder may hold them.
+    files = stored(rows, work_folder(spark, "side")).inputFiles()
     for file in files:
-        rows.sparkSession.sparkContext.addFile(file)
-    return SideTable(tuple(file.rpartition("/")[2] for file in files))
+        spark.sparkContext.addFile(file)
+    return SideTable([file.rpartition("/")[2] for file in files], False)
