@@ -1,7 +1,9 @@
 """A caller's function keeps its state in Spark's state store, and timers act on it while a key is quiet."""
 
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from copy import deepcopy
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import ARCHIVE, START
-from tests.support import rows_of, write_rows
+from tests.support import assert_same_rows, rows_of, write_rows
 from tickerloom.jobs import attention, filings, quiet_windows, revisions
 from tickerloom.jobs.news import stream_news
 from tickerloom.operators.windows import Windows
@@ -19,6 +21,7 @@ from tickerloom.plans import revisions_sql
 from tickerloom.plans.feeds import recorded_web
 from tickerloom.sources.store import read_output
 from tickerloom.streaming import state
+from tickerloom.streaming.quiet_windows import RunningClock
 from tickerloom.streaming.runner import DRAIN, StreamOptions, run_step
 from tickerloom.streaming.state import Step
 
@@ -100,6 +103,32 @@ def _version(seq: int, article: int | None, updated: int, received: float) -> di
     return dict(seq=seq, id=article, created_at=at, updated_at=at, received_at=origin + timedelta(seconds=received))
 
 
+@pytest.mark.parametrize("slide", [10, 4])
+def test_combining_two_stretches_of_versions_equals_running_through_both(slide):
+    chance, clock = random.Random(slide), RunningClock(length=10, slide=slide, origin=3, wait=2)
+
+    def after(state: dict | None, versions: list[dict]) -> dict:
+        for version in versions:
+            state = clock.advance(deepcopy(state), version)[0]
+        return state
+
+    def essence(state: dict) -> dict:
+        windows = {window["start"]: [one["seq"] for one in window["versions"]] for window in state["windows"]}
+        return state | {"windows": windows}
+
+    for _ in range(2000):
+        times = [{"updated_at": n + chance.randint(-4, 4), "arrival": n + chance.randint(-2, 2)} for n in range(9)]
+        versions, cut = [own | dict(id=1, seq=seq, headline="") for seq, own in enumerate(times)], chance.randint(1, 8)
+        combined = clock.combine(after(None, versions[:cut]), after(None, versions[cut:]))
+        assert essence(combined) == essence(after(None, versions))
+
+
+def test_small_blocks_close_the_same_windows(spark, handmade, monkeypatch):
+    monkeypatch.setattr(quiet_windows, "block_width", lambda *_: 30)
+    closed = rows_of(plans.windows_closed_by_the_clock(spark, handmade.folder))
+    assert_same_rows(closed, handmade.sql(revisions_sql.WINDOWS_CLOSED_BY_THE_CLOCK))
+
+
 def test_a_quiet_window_closes_once_and_is_forgotten_across_restarts(spark, tmp_path):
     def send(*versions: dict, input_ends: bool = False) -> list[tuple]:
         write_rows(tmp_path / "news" / str(versions[0]["seq"]), "news_versions", versions)

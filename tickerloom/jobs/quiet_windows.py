@@ -7,12 +7,15 @@ from tickerloom.jobs.news import stream_news
 from tickerloom.operators.rejects import rejected
 from tickerloom.operators.revisions import checked_versions
 from tickerloom.operators.windows import REVISION_WINDOWS, Windows
+from tickerloom.schemas import NEWS_VERSIONS
 from tickerloom.sources.folders import Folder
 from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import BatchTable
+from tickerloom.sources.tables import read_table
 from tickerloom.streaming.clocks import WAIT_SECONDS
 from tickerloom.streaming.quiet_windows import CLOSED, LATE, OPENED, window_events
 from tickerloom.streaming.runner import DRAIN, StreamOptions, start_stream, stream_table, wait_for
+from tickerloom.streaming.state import block_width
 
 CLOSED_WINDOWS = (
     "id bigint, window_start timestamp, n_versions bigint, seqs array<bigint>, last_headline string,"
@@ -24,14 +27,14 @@ BATCH_REPORTS = "batch_id bigint, n_read bigint, n_late bigint, n_open bigint, l
 _TICKS = "seq bigint, arrived_at timestamp"
 
 
-def _events(news: DataFrame, ticks: DataFrame | None, windows: Windows, wait_seconds: int) -> DataFrame:
+def _events(news: DataFrame, ticks: DataFrame | None, windows: Windows, wait_seconds: int, block: int) -> DataFrame:
     """The ``window_events``, and beside them one row without ``event`` for each row read. Only a replay has ticks."""
     checked = checked_versions(news.withColumn("written", F.struct("id", "created_at", "updated_at")))
     is_usable = F.col("reject_reason").isNull()
     versions = checked.select(F.when(is_usable, F.col("id")).alias("id"), "seq", "updated_at", "headline", "arrived_at")
     if ticks is not None:
         versions = versions.unionByName(ticks, allowMissingColumns=True)
-    events = window_events(versions, windows, wait_seconds, is_replay=ticks is not None)
+    events = window_events(versions, windows, wait_seconds, is_replay=ticks is not None, block=block)
     payload = F.when(~is_usable, F.to_json("written")).alias("payload")
     return events.unionByName(checked.select("seq", "arrived_at", "reject_reason", payload), allowMissingColumns=True)
 
@@ -62,7 +65,8 @@ def close_quiet_windows(
     Folder(spark, ticks.path).create()
     arrived_at = F.col(arrival_time) if arrival_time else F.current_timestamp()
     read = stream_news(spark, news, options, "*").withColumn("arrived_at", arrived_at)
-    events = _events(read, stream_table(spark, ticks.path, _TICKS) if arrival_time else None, windows, wait_seconds)
+    ticking = stream_table(spark, ticks.path, _TICKS) if arrival_time else None
+    events = _events(read, ticking, windows, wait_seconds, block_width(read_table(spark, news, NEWS_VERSIONS), "seq"))
 
     def n_open(batch_id: int) -> int:
         return reports.metrics(batch_id)["n_open"] if batch_id >= 0 else 0

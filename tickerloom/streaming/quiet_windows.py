@@ -2,7 +2,10 @@
 
 Each article's clock shows its newest event time plus the system time that has passed since that version arrived, less
 a wait. A version behind the clock is late. A window closes when the clock reaches its end, be that through a newer
-version or through a timer. Its versions are then forgotten, and only the clock's lead over the system time is kept.
+version or through a timer. Its versions are then forgotten, and only the clock is kept.
+
+A clock that starts further on only makes more versions late and closes windows sooner. So the state that a stretch of
+versions leads to can be corrected for any earlier one, and a live blog is shared out over tasks like any other input.
 """
 
 from dataclasses import dataclass
@@ -12,83 +15,99 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.times import MICROS_PER_SECOND
 from tickerloom.operators.windows import Windows
-from tickerloom.streaming.state import Step, Timer, Transition, with_state
+from tickerloom.streaming.state import ROWS_PER_BLOCK, Step, Timer, Transition, with_state
 
 OPENED, CLOSED, LATE = "opened", "closed", "late"
 
-# Within the step, all times are microseconds.
+# Within the step, all times are microseconds. A state has the clock's lead over the system time, the most that it has
+# shown, the last arrival, and the open windows.
 _STATE = (
-    "id bigint, now bigint, lead bigint, windows array<struct<start: bigint, times: array<bigint>,"
-    " seqs: array<bigint>, last_at: bigint, last_headline: string>>"
+    "id bigint, lead bigint, shown bigint, arrival bigint, windows array<struct<start: bigint,"
+    " versions: array<struct<updated_at: bigint, seq: bigint, headline: string, arrival: bigint>>>>"
 )
 _EVENTS = (
     "event string, id bigint, window_start bigint, seqs array<bigint>, last_headline string, closed_at bigint,"
     " seq bigint, updated_at bigint, clock_at bigint"
 )
 _TIMES = ("window_start", "closed_at", "updated_at", "clock_at")
+_RISING = ("lead", "arrival")
 
 
 @dataclass(frozen=True)
-class _RunningClock:
+class RunningClock:
+    """The parts of the step, for windows of a ``length`` that start every ``slide`` from ``origin``."""
+
     length: int
     slide: int
     origin: int
     wait: int
 
     def due(self, state: dict) -> int | None:
+        """The system time at which the first open window will close if no version comes."""
         return min((window["start"] + self.length - state["lead"] for window in state["windows"]), default=None)
 
-    def fire(self, state: dict, now: int) -> Transition:
-        return self._close(state, now, jumped_at=None)
+    def fire(self, state: dict, now: int, has_jumped: bool = False) -> Transition:
+        """Close what the clock has passed, at the moment that it ran or jumped past. It never runs backwards."""
+        shown, still_open, events = max(state["shown"], now + state["lead"]), [], []
+        for window in state["windows"]:
+            if (end := window["start"] + self.length) > shown:
+                still_open.append(window)
+                continue
+            versions = sorted(window["versions"], key=lambda version: (version["updated_at"], version["seq"]))
+            contents = {"seqs": [version["seq"] for version in versions], "last_headline": versions[-1]["headline"]}
+            closed = {"event": CLOSED, "closed_at": now if has_jumped else end - state["lead"]}
+            events.append({"id": state["id"], "window_start": window["start"]} | closed | contents)
+        return state | {"shown": shown, "windows": still_open}, events
 
     def advance(self, state: dict | None, version: dict) -> Transition:
+        """Run the clock up to the version's arrival, let the version move it, and collect the version if on time."""
         if version["id"] is None:
             return None, []
-        # If the system time were let run backwards, a closed window could open again.
-        now, time = max(version["arrival"], state["now"]) if state else version["arrival"], version["updated_at"]
-        lead = time - now - self.wait
-        state, events = self.fire(state or {"id": version["id"], "lead": lead, "windows": []}, now)
-        if time < now + state["lead"]:
-            return state, [*events, version | {"event": LATE, "clock_at": now + state["lead"]}]
-        state, overtaken = self._close(state | {"lead": max(state["lead"], lead)}, now, jumped_at=now)
+        now, own_time = version["arrival"], version["updated_at"] - self.wait
+        first = {"id": version["id"], "lead": own_time - now, "shown": own_time, "arrival": now, "windows": []}
+        state, events = self.fire(state or first, now)
+        state, overtaken = self.fire(state | {name: max(state[name], first[name]) for name in _RISING}, now, True)
+        if version["updated_at"] < state["shown"]:
+            return state, [*events, *overtaken, version | {"event": LATE, "clock_at": state["shown"]}]
         return state, [*events, *overtaken, *self._collect(state, version)]
 
+    def combine(self, earlier: dict, later: dict) -> dict:
+        """The later state as it would be had its versions met the earlier one's clock and windows."""
+
+        def shown_at(arrival: int) -> int:
+            return max(earlier["shown"], arrival + earlier["lead"])
+
+        held = {window["start"]: window["versions"] for window in earlier["windows"]}
+        for window in later["windows"]:
+            on_time = [one for one in window["versions"] if one["updated_at"] >= shown_at(one["arrival"])]
+            held[window["start"]] = held.get(window["start"], []) + on_time
+        shown = max(later["shown"], shown_at(later["arrival"]))
+        windows = [{"start": at, "versions": own} for at, own in held.items() if own and at + self.length > shown]
+        return later | {name: max(earlier[name], later[name]) for name in _RISING} | dict(shown=shown, windows=windows)
+
     def _collect(self, state: dict, version: dict) -> list[dict]:
         time, known, events = version["updated_at"], {window["start"]: window for window in state["windows"]}, []
+        kept = {name: version[name] for name in ("updated_at", "seq", "headline")} | {"arrival": state["arrival"]}
         for start in range(time - (time - self.origin) % self.slide, time - self.length, -self.slide):
             if (window := known.get(start)) is None:
-                state["windows"].append(window := {"start": start, "times": [], "seqs": [], "last_at": time})
+                state["windows"].append(window := {"start": start, "versions": []})
                 events.append({"event": OPENED, "id": state["id"], "window_start": start})
-            window["times"].append(time)
-            window["seqs"].append(version["seq"])
-            if time >= window["last_at"]:
-                window |= {"last_at": time, "last_headline": version["headline"]}
+            window["versions"].append(kept)
         return events
 
-    def _close(self, state: dict, now: int, jumped_at: int | None) -> Transition:
-        """Close what the clock has passed, at the moment that it ran or jumped past."""
-        still_open, events = [], []
-        for window in state["windows"]:
-            if (due := window["start"] + self.length - state["lead"]) > now:
-                still_open.append(window)
-                continue
-            named = {"event": CLOSED, "id": state["id"], "window_start": window["start"]}
-            seqs = [seq for _, seq in sorted(zip(window["times"], window["seqs"]))]
-            closed_at = due if jumped_at is None else jumped_at
-            events.append(named | {"seqs": seqs, "last_headline": window["last_headline"], "closed_at": closed_at})
-        return state | {"now": now, "windows": still_open}, events
-
 
-def window_events(versions: DataFrame, windows: Windows, wait_seconds: int, *, is_replay: bool = False) -> DataFrame:
+def window_events(
+    versions: DataFrame, windows: Windows, wait_seconds: int, *, is_replay: bool = False, block: int = ROWS_PER_BLOCK
+) -> DataFrame:
     """A stream of each window that is ``OPENED`` or ``CLOSED``, and each version that is ``LATE``, by ``event``.
 
     Each version ``arrived_at`` some system time. In a replay, timers go by that column and not by the real time, and a
-    row without ``id`` only lets time pass.
+    row without ``id`` only lets time pass. ``block`` is that of the ``Step``.
     """
     lengths = (windows.seconds, windows.slide_seconds, int(windows.align_to.timestamp()), wait_seconds)
-    clock = _RunningClock(*(seconds * MICROS_PER_SECOND for seconds in lengths))
+    clock = RunningClock(*(seconds * MICROS_PER_SECOND for seconds in lengths))
     times = [F.unix_micros("updated_at").alias("updated_at"), F.unix_micros("arrived_at").alias("arrival")]
     timed = versions.select("id", "seq", "headline", *times, "arrived_at")
     timer = Timer(clock.due, clock.fire, "arrived_at" if is_replay else None)
-    events = with_state(timed, "id", ["seq"], Step(clock.advance, _STATE, _EVENTS, timer=timer))
-    return events.withColumns({name: F.timestamp_micros(name) for name in _TIMES})
+    step = Step(clock.advance, _STATE, _EVENTS, timer=timer, combine=clock.combine, block=block)
+    return with_state(timed, "id", ["seq"], step).withColumns({name: F.timestamp_micros(name) for name in _TIMES})

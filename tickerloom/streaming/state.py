@@ -24,6 +24,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -78,8 +79,8 @@ class Step:
     def __post_init__(self):
         if self.keep not in _KEEP:
             raise ValueError(f"Unknown choice {self.keep!r}; use one of {_KEEP}.")
-        if self.combine and (self.timer or self.keep != "all"):
-            raise ValueError("A step whose states combine takes all rows and has no timer.")
+        if self.combine and self.keep != "all":
+            raise ValueError("A step whose states combine takes all rows.")
 
 
 def _values(column: pa.Array | pa.ChunkedArray) -> list:
@@ -195,22 +196,33 @@ def _key_by_key(stream: DataFrame, key: str, order: Sequence[str], step: Step, o
 
 
 def _summaries(step: Step, schema: pa.Schema, block: pa.Table) -> pa.Table:
+    """The state that each key's rows of the block lead to from none, and the block's last time."""
     block, states = block.sort_by("place"), {}
     for key, row in zip(_values(block["key"]), _values(block["row"])):
-        states[key] = step.advance(states.get(key), row)[0]
-    number = block["block"][0].as_py()
-    return pa.Table.from_pylist([{"key": key, "block": number, "state": own} for key, own in states.items()], schema)
+        states[key] = None if key is None else step.advance(states.get(key), row)[0]
+    shared = {"block": block["block"][0].as_py(), "time": pc.max(block["time"]).as_py()}
+    return pa.Table.from_pylist([shared | {"key": key, "state": own} for key, own in states.items()], schema)
 
 
-def _carry(step: Step, before: dict | None, summary: dict) -> Transition:
-    if before is None:
-        return summary["state"], []
-    return step.combine(before, summary["state"]) if summary["state"] else before, [summary | {"state": before}]
+def _carrying(step: Step, schema: StructType) -> Step:
+    """The step over summaries, which tells each block the state before it and passes on what a timer has ``fired``."""
+
+    def advance(before: dict | None, summary: dict) -> Transition:
+        if before is None:
+            return summary["state"], []
+        return step.combine(before, summary["state"]) if summary["state"] else before, [summary | {"state": before}]
+
+    def fire(state: dict, now: int) -> Transition:
+        state, output = step.timer.fire(state, now)
+        return state, [{"fired": row} for row in output]
+
+    timer = step.timer and Timer(step.timer.due, fire, step.timer.clock and "time")
+    return Step(advance, step.state, schema, timer=timer)
 
 
 def _outputs(step: Step, schema: pa.Schema, block: pa.Table) -> pa.Table:
     starts, rows = block.filter(block["state"].is_valid()), block.filter(block["row"].is_valid()).sort_by("place")
-    states, output = dict(zip(_values(starts["key"]), _values(starts["state"]))), []
+    states, output = dict(zip(_values(starts["key"]), _values(starts["state"]))), _values(block["fired"].drop_null())
     for key, row in zip(_values(rows["key"]), _values(rows["row"])):
         states[key], own = step.advance(None if key is None else states.get(key), row)
         output += own
@@ -222,12 +234,14 @@ def _block_by_block(stream: DataFrame, key: str, order: str, step: Step, output:
         arrow_schema = to_arrow_schema(schema)
         return rows.groupBy("block").applyInArrow(lambda block: work(step, arrow_schema, block), schema)
 
-    placed = stream.select(key, order, F.struct("*")).toDF("key", "place", "row")
+    time = F.col(step.timer.clock) if step.timer and step.timer.clock else F.lit(None).cast("timestamp")
+    placed = stream.select(key, order, time, F.struct("*")).toDF("key", "place", "time", "row")
     rows = placed.withColumn("block", F.expr(f"place DIV {step.block}"))
-    carried = rows.select("key", "block").schema.toNullable().add("state", StructType.fromDDL(step.state))
-    summaries = per_block(rows.dropna(subset="key"), _summaries, carried)
-    starts = _key_by_key(summaries, "key", ["block"], Step(partial(_carry, step), step.state, carried), carried)
-    return per_block(rows.unionByName(starts, allowMissingColumns=True), _outputs, output)
+    summary = rows.select("key", "block", "time").schema.toNullable().add("state", StructType.fromDDL(step.state))
+    told = StructType([*summary, StructField("fired", output)])
+    carried = _key_by_key(per_block(rows, _summaries, summary), "key", ["block"], _carrying(step, told), told)
+    dealt = carried.withColumn("block", F.coalesce("block", F.spark_partition_id()))
+    return per_block(rows.unionByName(dealt, allowMissingColumns=True), _outputs, output)
 
 
 def block_width(known: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
