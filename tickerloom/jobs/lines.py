@@ -11,7 +11,7 @@ from tickerloom.functions.json import allow_repeated_names
 from tickerloom.operators.events import accepted_events, decode_in_every_mode, decode_lines, field, merge_feeds
 from tickerloom.operators.rejects import accepted, rejected_lines
 from tickerloom.session import cached, saved, scratch, spread
-from tickerloom.sources.budget import ATTEMPTS, BudgetedWeb
+from tickerloom.sources.budget import BudgetedWeb
 from tickerloom.sources.files import numbered, text_lines
 from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.store import BatchTable, KeyedTable, publish
@@ -34,6 +34,10 @@ MERGED_EVENTS = (
     "feed string, line_id bigint, written_at timestamp, envelope_key string, id string, url string,"
     " title string, form_type string, symbols array<string>"
 )
+ATTEMPT_LOG = (
+    "url string, attempt_no int, host string, start_ms bigint, succeeded boolean, duration_ms int, status int,"
+    " response_id bigint, error_text string"
+)
 TAILED_LINES = "feed string, file_name string, byte_offset bigint, line string, run_no int, batch_no bigint"
 
 
@@ -154,10 +158,11 @@ def fetch_within_budget(
 
     The bodies are kept in ``<output>/bodies``. A later run requests only what is not there yet.
     """
-    made = BatchTable(spark, f"{output}/attempts", ATTEMPTS)
+    log = BatchTable(spark, f"{output}/attempts", ATTEMPT_LOG)
     bodies = KeyedTable(spark, f"{output}/bodies", "url string, content_type string, body binary", ["url"])
     with scratch(spark):
         linked = saved(_linked_urls(spark, news, filings, line_format).dropna().distinct())
-        due, run = saved(linked.join(bodies.lookup(linked), "url", "left_anti")), bodies.next_batch()
-        bodies.write(made.write(web.attempts(due, policy), run).where("succeeded"), run)
-    return made.read().drop("content_type", "body")
+        attempts = saved(web.attempts(saved(linked.join(bodies.lookup(linked), "url", "left_anti")), policy))
+        log.write(attempts)
+        bodies.write(attempts.where("succeeded"))
+    return log.read()
