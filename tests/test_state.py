@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import ARCHIVE, START
-from tests.support import assert_same_rows, rows_of, write_rows
+from tests.support import Tables, assert_same_rows, rows_of, write_rows
 from tickerloom.jobs import attention, filings, quiet_windows, revisions
 from tickerloom.jobs.news import stream_news
 from tickerloom.operators.windows import Windows
@@ -169,3 +169,9 @@ def test_in_real_time_a_window_closes_without_any_further_news(spark, tmp_path,
     (window,) = running.result().collect()
     arrival = read_output(spark, str(reports)).agg(F.max("last_arrival")).first()[0]
     assert (window.seqs, window.closed_at - arrival) == ([1, 2], timedelta(seconds=3))
+
+
+def test_streams_with_state_take_empty_tables(spark, tmp_path):
+    empty = Tables.write(tmp_path, {}).folder
+    for query in plans.ticker_attention, plans.windows_closed_by_the_clock, plans.news_revisions:
+        assert query(spark, empty).isEmpty()

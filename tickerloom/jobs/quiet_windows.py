@@ -63,10 +63,12 @@ def close_quiet_windows(
     reports = BatchTable(spark, f"{output}/reports", BATCH_REPORTS, metrics={"n_open": F.max("n_open")})
     ticks, event = BatchTable(spark, f"{output}/ticks", _TICKS), F.col("event")
     Folder(spark, ticks.path).create()
+
     arrived_at = F.col(arrival_time) if arrival_time else F.current_timestamp()
     read = stream_news(spark, news, options, "*").withColumn("arrived_at", arrived_at)
+    known = read_table(spark, news, NEWS_VERSIONS)
     ticking = stream_table(spark, ticks.path, _TICKS) if arrival_time else None
-    events = _events(read, ticking, windows, wait_seconds, block_width(read_table(spark, news, NEWS_VERSIONS), "seq"))
+    events = _events(read, ticking, windows, wait_seconds, block_width(known, "seq"))
 
     def n_open(batch_id: int) -> int:
         return reports.metrics(batch_id)["n_open"] if batch_id >= 0 else 0
@@ -89,9 +91,11 @@ def close_quiet_windows(
         # With timers in real time, Spark never ends a stream by itself.
         wait_for(running, until=lambda: not (arrival_time or options.interval) and is_idle())
 
+    if arrival_time and input_ends:
+        # The last tick must not overtake any input, so it waits unless all of that comes in one batch with it.
+        if options.max_files or options.max_bytes:
+            run()
+        end = F.max(arrival_time) + F.make_dt_interval(secs=F.lit(windows.seconds + wait_seconds + 1))
+        ticks.write(known.agg(F.lit(0).alias("seq"), end.alias("arrived_at")))
     run()
-    if arrival_time and input_ends and n_open(reports.next_batch() - 1):
-        end = F.max("last_arrival") + F.make_dt_interval(secs=F.lit(windows.seconds + wait_seconds + 1))
-        ticks.write(reports.read().agg(F.lit(0).alias("seq"), end.alias("arrived_at")))
-        run()
     return closed.read()
