@@ -83,7 +83,7 @@ def test_passages_are_cut_as_comparing_every_window_cuts_them(spark, width):
     gaps = [" ", " 😀 ", ",\n"]
     texts = [chance.choice(gaps).join(word for _ in range(key % 5) for word in piece()) for key in range(60)]
     texts[30] = prose(2, 60_000) + " " + " ".join(source[:width])
-    units = Units(least_words=1 << 30, passage_words=width)
+    units = Units(least_words=None, passage_words=width)
     found, earliest = by_id(remove_repeats(documents(spark, enumerate(texts)).coalesce(1), units)), {}
     for key, text in enumerate(texts):
         places, spans = [word.span() for word in re.finditer(r"[^\W_]+", text)], []

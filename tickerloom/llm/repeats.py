@@ -44,8 +44,8 @@ class Units(NamedTuple):
 
     paragraphs: bool = False
     """Whether a unit ends only at a blank line, instead of at every line break."""
-    least_words: int = 20
-    """A line or paragraph of this length does not repeat by chance."""
+    least_words: int | None = 20
+    """A line or paragraph of this length does not repeat by chance. None: passages only."""
     passage_words: int | None = 50
     """The length from which a repeated passage is cut, whole, wherever it stands. None: whole units only."""
     many_documents: int = 10
@@ -111,8 +111,9 @@ def _placed(words: Prose, firsts: np.ndarray, stops: np.ndarray, least_words: in
 def _unit_occurrences(units: Units, batches: _Batches) -> _Batches:
     for batch in small_batches(batches):
         words = Prose(batch["text"])
-        extents = _whole_units(words, units)
-        yield pa.record_batch(_digested(batch, words, extents) | _placed(words, *extents[:2], units.least_words))
+        if units.least_words is not None:
+            extents = _whole_units(words, units)
+            yield pa.record_batch(_digested(batch, words, extents) | _placed(words, *extents[:2], units.least_words))
         if units.passage_words:
             anchors, extents = _winnowed_runs(words, units.passage_words)
             yield pa.record_batch(_digested(batch, words, extents) | {"anchor": anchors})
