@@ -147,7 +147,7 @@ class _KeyFunction:
         for row in chain.from_iterable(runs):
             yield from self.step.advance(None, dict(zip(self.names, row)))[1]
 
-    def _keyed(self, runs: list[Iterator[tuple]], saved: GroupState) -> Iterator[dict]:
+    def _keyed(self, runs: Iterator[Iterator[tuple]], saved: GroupState) -> Iterator[dict]:
         state, timer = None, self.step.timer
         if saved.exists:
             # Read through Arrow, the state's times have a zone and its structs are dictionaries, as in the rows.
