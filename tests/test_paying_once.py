@@ -112,4 +112,7 @@ def test_questions_wait_for_earlier_uploads_and_no_reply_is_paid_twice_across_a_
     ask(6)
     assert run(input_ends=True) == [(2, 2, "OLD"), (4, 4, "NEW"), (6, 2, "OLD")]
     assert asked() == ["new", "old"]
-    assert [row.reject_reason for row in spark.read.parquet(f"{tmp_path}/out/rejects").collect()] == ["no_id"]
+    ask(3)
+    assert len(run()) == 3
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejects").collect()
+    assert sorted((row.position, row.reject_reason) for row in rejects) == [(3, "out_of_order"), (4, "no_id")]
