@@ -103,7 +103,7 @@ def untagged(text: Column) -> Column:
 
 def is_fragile(text: Column) -> Column:
     """Whether the JSON may hold a value that needs ``shielded`` to be parsed and written again unchanged."""
-    # Apart, each pattern has one way to begin, which the JVM finds several times faster than either of two.
+    # Apart, each pattern has one way to begin, which the JVM finds faster than either of two.
     return text.contains(r"\u") & text.rlike(_HALF_SURROGATE) | text.rlike(_LONG_NUMBER)
 
 

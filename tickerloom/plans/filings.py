@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.text import CLEANING_PRESETS, apply_preset, clean, squeeze
 from tickerloom.jobs import filing_index, filings
 from tickerloom.models.embedding import OFFLINE_EMBEDDER, embedding
-from tickerloom.models.parsing import file_type, with_layout
+from tickerloom.models.parsing import with_layout
 from tickerloom.operators import components, elements, feeds
 from tickerloom.operators.events import accepted_events
 from tickerloom.operators.rejects import accepted
@@ -73,9 +73,8 @@ def partition_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_binary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paragraphs of every fetched PDF, image and plain text, with their place on the page."""
     files, pages = load(spark, data_dir, "file_responses"), load(spark, data_dir, "web_responses")
-    # The crawl of the web also holds the news pages. What the crawl of files cannot use is quarantined.
-    others = RecordedWeb(pages).outcomes(SINGLE_ATTEMPT).where(file_type().isNotNull())
-    fetched = RecordedWeb(files).outcomes(SINGLE_ATTEMPT).unionByName(others.join(files, "url", "left_anti"))
+    others = RecordedWeb(pages).outcomes(SINGLE_ATTEMPT).join(files, "url", "left_anti")
+    fetched = RecordedWeb(files).outcomes(SINGLE_ATTEMPT).unionByName(others)
     return with_layout(filing_index.parse_files(fetched, work_folder(spark, "parsed")))
 
 
