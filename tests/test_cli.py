@@ -4,7 +4,9 @@ import pytest
 
 from tests.odd_tables import ARCHIVE
 from tickerloom import cli
+from tickerloom.plans.revisions_sql import WINDOWS_CLOSED_BY_THE_CLOCK
 from tickerloom.sources.topics import KafkaBroker
+from tickerloom.streaming.inspection import read_progress
 
 
 def _run(spark, *words: str) -> None:
@@ -38,3 +40,11 @@ def test_a_named_query_is_written_out(spark, handmade, tmp_path):
 def test_a_kafka_address_selects_kafka():
     arguments = cli.build_parser().parse_args(["consume-topics", "out", "--broker", "kafka://queue.example:9092"])
     assert arguments.broker == KafkaBroker("queue.example:9092")
+
+
+def test_switches_and_inspected_steps_reach_the_job(spark, handmade, tmp_path):
+    replay = ["--arrival-time", "received_at", "--input-ends", "--inspect", "windows", "late"]
+    _run(spark, "close-quiet-windows", handmade.path("news_versions"), str(tmp_path), *replay)
+    steps = [row.steps for row in read_progress(spark, str(tmp_path)).collect()]
+    assert all(own.keys() == {"windows", "late"} for own in steps)
+    assert sum(own["windows"].n_rows for own in steps) == len(handmade.sql(WINDOWS_CLOSED_BY_THE_CLOCK))

@@ -1,6 +1,7 @@
 """Result tables commit each batch once, resolve keys and never touch what is there."""
 
 import re
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -111,6 +112,18 @@ def test_a_periodic_job_compacts_the_tables_that_have_grown(spark, tmp_path):
     assert _contents(busy.lookup(spark.range(1, 3).toDF("key"), before=2)) == [(1, 1), (2, 1)]
 
 
+def test_a_table_goes_on_without_the_batches_that_a_compaction_has_covered(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/whole", CHUNKS, ["article"])
+    for row in ("a", 0), ("b", 0):
+        table.write(spark.createDataFrame([row], CHUNKS))
+    table.compact()
+    shutil.copytree(tmp_path / "whole" / "_compacted", tmp_path / "kept" / "_compacted")
+    shutil.copy(tmp_path / "whole" / "_table.json", tmp_path / "kept")
+    kept = KeyedTable.open(spark, f"{tmp_path}/kept")
+    kept.write(spark.createDataFrame([("a", 1)], CHUNKS))
+    assert _contents(kept.read()) == [("a", 1), ("b", 0)]
+
+
 def test_a_table_is_not_reused_with_another_definition(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), CHUNKS, ["article"])
     with pytest.raises(ValueError, match="another schema or key"):

@@ -173,6 +173,10 @@ class KeyedTable(_BucketedTable):
         settings = {name: saved.get(name) for name in ("live_column", "bucket_by")}
         return cls(spark, path, StructType.fromJson(saved["schema"]), saved["key"], **settings)
 
+    def next_batch(self) -> int:
+        """The number after the last committed batch, even if that has expired since it was compacted."""
+        return max(super().next_batch(), self._compacted.next_batch())
+
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Commit the rows as the given or the next batch. Rows that came through ``by_bucket`` stay where they are."""
         return super().write(rows if KEY_HASH in rows.columns else self.by_bucket(rows), batch_id)
