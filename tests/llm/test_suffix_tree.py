@@ -6,11 +6,14 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import by_id, documents, fold_of
-from tickerloom.llm import queries
+from tickerloom.llm import queries, suffix_tree
 from tickerloom.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
+from tickerloom.llm.words import blank_separated_hashes
 from tickerloom.session import scratch
 
 END = b" "
@@ -108,3 +111,20 @@ def test_fitting_leaves_only_the_model_in_the_shared_folder(spark):
         model = fit_suffix_tree(documents(spark, enumerate(["a b c d"] * 30)), Growth(depth=2))
         used = {Path(file).parent.name for table in (model.states, model.weights) for file in table.inputFiles()}
         assert {table.name for table in Path(urlparse(folder).path).iterdir()} == used
+
+
+def test_words_of_any_length_share_a_hash_only_if_they_are_equal():
+    words = ["a" * at + odd + "a" * rest for at in range(70) for rest in (0, 1, 9) for odd in ("", "A", "b", "\0", "é")]
+    texts = [" ".join(words), "", "\t\r".join(reversed(words))]
+    hashes, bounds = blank_separated_hashes(pa.array(texts))
+    plain = [word for text in texts for word in text.encode().lower().split()]
+    assert len(set(zip(plain, hashes, strict=True))) == len(set(plain)) == len(set(hashes))
+    assert np.diff(bounds).tolist() == [len(text.split()) for text in texts]
+
+
+def test_phrases_are_looked_up_only_beside_a_state():
+    def n_asked(cell: int) -> list[int]:
+        return [len(keys) for keys, _ in suffix_tree._possible_phrases(tokens, 3, np.array([cell], np.uint64))]
+
+    tokens, _ = suffix_tree._tokens(pa.array(["a b c d e"]))
+    assert (n_asked(0), n_asked(2**64 - 1)) == ([6, 0, 0, 0], [6, 6, 5, 4])

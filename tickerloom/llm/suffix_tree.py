@@ -23,14 +23,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerloom.llm.bloom import bloom_filter, marked_cells, passing
 from tickerloom.llm.buckets import PACKED, gathered, packed, unpacked
 from tickerloom.llm.side_files import SideTable, side_table
 from tickerloom.llm.steps import id_and_text, most_frequent, stored, whole_text
-from tickerloom.llm.words import BlankSeparated, mix, small_batches, tally
+from tickerloom.llm.words import blank_separated_hashes, mix, small_batches, tally
 from tickerloom.session import lasting_folder, scratch, shuffle_partitions
 
 LOCAL_KEYS = 1_000_000
@@ -63,7 +63,10 @@ class SuffixTree(NamedTuple):
     states: DataFrame
     """For each ``context`` hash, the root's too: ``parent``, ``depth`` and ``backoff``, the parent's share."""
     weights: DataFrame
-    """For each phrase's ``key``: ``count``, the log10 ``weight`` it adds, and for a word the root's part, ``base``."""
+    """For each phrase's ``key``: ``count``, the log10 ``weight`` it adds, and for a word the root's part, ``base``.
+
+    A phrase that is also a state has a second row, for its backoff. The weights of a key add up.
+    """
     depth: int
     n_tokens: int
     n_words: int
@@ -77,8 +80,8 @@ class _Level(NamedTuple):
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = BlankSeparated(texts)
-    return np.insert(words.hashes.view(np.int64), words.bounds[1:], _END), words.counts + 1
+    hashes, bounds = blank_separated_hashes(texts)
+    return np.insert(hashes.view(np.int64), bounds[1:], _END), np.diff(bounds) + 1
 
 
 def _token_runs(batches: _Batches) -> Iterator[np.ndarray]:
@@ -103,10 +106,16 @@ def _walk(tokens: np.ndarray, deepest: int) -> Iterator[tuple[np.ndarray, np.nda
         yield keys, grows
 
 
-def _word_counts(batches: _Batches) -> _Batches:
+def _word_counts(n_buckets: int, batches: _Batches) -> _Batches:
     for tokens in _token_runs(batches):
-        _, counts, examples = tally(tokens)
-        yield pa.record_batch({"key": tokens[examples], "count": counts})
+        keys, counts = np.unique(tokens, return_counts=True)
+        yield packed(np.stack([keys, counts]), keys % n_buckets)
+
+
+def _summed_words(bucket: pa.Table) -> pa.Table:
+    keys, counts = np.hstack(list(unpacked(bucket["packed"], 2)))
+    groups, _, examples = tally(keys)
+    return pa.table({"key": keys[examples], "count": np.bincount(groups, counts).astype(np.int64)})
 
 
 def _follower_counts(depth: int, filters: list[SideTable], n_buckets: int, batches: _Batches) -> _Batches:
@@ -132,6 +141,11 @@ def _repeated_phrases(bucket: pa.Table) -> pa.Table:
     return pa.table({"context": contexts[listed], "suffix": suffixes[listed], "count": counts[counts > 1]})
 
 
+def _by_bucket(dealt: DataFrame, n_buckets: int) -> GroupedData:
+    """One bucket for each task. Hashing their numbers would give some tasks several and others none."""
+    return dealt.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
+
 def _deeper(texts: DataFrame, n_buckets: int, shorter: DataFrame, depth: int, growth: Growth, folder: str) -> _Level:
     """The level below the given phrases, with each follower's ``chance`` and the same word's ``parent_chance``."""
 
@@ -142,8 +156,8 @@ def _deeper(texts: DataFrame, n_buckets: int, shorter: DataFrame, depth: int, gr
     repeated = shorter.where("count > 1")
     frequent = repeated.where(F.col("count") >= growth.least_count)
     filters = [bloom_filter(phrases.select("key"), _FILTER_BITS_PER_KEY) for phrases in (frequent, repeated)]
-    dealt = texts.mapInArrow(partial(_follower_counts, depth, filters, n_buckets), PACKED)
-    counts = stored(dealt.groupBy("bucket").applyInArrow(_repeated_phrases, "context long, suffix long, count long"))
+    dealt = _by_bucket(texts.mapInArrow(partial(_follower_counts, depth, filters, n_buckets), PACKED), n_buckets)
+    counts = stored(dealt.applyInArrow(_repeated_phrases, "context long, suffix long, count long"))
 
     kept = counts.groupBy("context").agg(F.sum(F.col("count") - 1).alias("kept"))
     states = frequent.selectExpr("key AS context", "suffix AS parent", "count AS total").join(kept, "context")
@@ -151,7 +165,8 @@ def _deeper(texts: DataFrame, n_buckets: int, shorter: DataFrame, depth: int, gr
     states = stored(states, folder)
 
     parents = repeated.selectExpr("key AS suffix", "chance AS parent_chance")
-    joined = counts.join(parents, "suffix").join(states, "context").withColumn("key", key_of("context", "suffix"))
+    joined = counts.join(parents, "suffix").join(states.hint("shuffle_hash"), "context")
+    joined = joined.withColumn("key", key_of("context", "suffix"))
     chance = ((F.col("count") - 1) / F.col("total") + F.col("backoff") * F.col("parent_chance")).alias("chance")
     # Only a phrase that becomes a context is asked for its suffix again.
     suffix = F.when(F.col("count") >= growth.least_count, F.col("suffix")).alias("suffix")
@@ -179,13 +194,12 @@ def _pruned(words: DataFrame, levels: list[_Level], growth: Growth, folder: str)
     terms = [words.selectExpr("key", "count", "log10(count + 1) AS weight", "log10(count + 1) AS base")]
     for level in reversed(levels):
         retained = _retained(level, retained, growth, folder)
-        states, followers = states.union(retained), level.phrases.join(retained, "context")
+        states, followers = states.union(retained), level.phrases.join(retained.hint("shuffle_hash"), "context")
         terms.append(followers.selectExpr("key", "count", "log10(chance / (backoff * parent_chance))", "null"))
         # A context precedes a token wherever it stands, so its backoff can be charged to its own phrase.
         contexts = level.states.join(retained, "context", "left_semi")
         terms.append(contexts.selectExpr("context", "total", "log10(backoff)", "null"))
-    totals = F.max("count").alias("count"), F.sum("weight").alias("weight"), F.max("base").alias("base")
-    return states, stored(reduce(DataFrame.union, terms).groupBy("key").agg(*totals), folder)
+    return states, stored(reduce(DataFrame.union, terms), folder)
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
@@ -196,8 +210,9 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     model_folder = lasting_folder(spark)
     with scratch(spark) as level_folder:
-        words = texts.mapInArrow(_word_counts, "key long, count long")
-        words = stored(words.groupBy("key").agg(F.sum("count").alias("count")))
+        n_buckets = max(shuffle_partitions(spark), texts.rdd.getNumPartitions())
+        dealt = texts.mapInArrow(partial(_word_counts, n_buckets), PACKED)
+        words = stored(_by_bucket(dealt, n_buckets).applyInArrow(_summed_words, "key long, count long"))
         n_tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
         levels, n_buckets = [], max(shuffle_partitions(spark), n_tokens // _TOKENS_PER_BUCKET)
@@ -216,7 +231,8 @@ def _weight_entries(weights: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _indexed(entries: np.ndarray) -> tuple[pd.Index, np.ndarray]:
-    return pd.Index(entries[0]), entries[1:].view(np.float64)
+    rows, keys = pd.factorize(entries[0])
+    return pd.Index(keys), np.array([np.bincount(rows, terms) for terms in entries[1:].view(np.float64)], np.float64)
 
 
 def _dealt(kind: int, entries: np.ndarray, n_buckets: int) -> pa.RecordBatch:
@@ -236,22 +252,37 @@ def _sums(holders: np.ndarray, lengths: np.ndarray, owners: np.ndarray, terms: n
     return np.vstack([holders, lengths, known, *scores])
 
 
-def _score_parts(depth: int, common: SideTable, listed: SideTable, n_buckets: int, batches: _Batches) -> _Batches:
+def _possible_phrases(tokens: np.ndarray, deepest: int, states: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Depth by depth, the keys and places of the words, and of the phrases that may be a state or follow one.
+
+    States are far fewer than phrases, so their filter still tells them apart when that of the phrases is full.
+    """
+    exists = follows = is_state = np.ones(len(tokens), bool)
+    for depth, (keys, grows) in enumerate(_walk(tokens, deepest)):
+        parents, is_state = np.flatnonzero(is_state), np.zeros(len(tokens), bool)
+        if depth < deepest:
+            is_state[parents[passing(states, keys[parents])]] = True
+        places = np.flatnonzero(exists & (follows | is_state))
+        yield keys[places], places
+        exists, follows = grows, np.roll(is_state, 1)
+
+
+def _score_parts(depth: int, common: SideTable, filters: list[SideTable], n_buckets: int, texts: _Batches) -> _Batches:
     """Per text what the task can sum itself, and the keys that only the table may know."""
-    (local_keys, local_terms), marked, sums = _indexed(_weight_entries(common.read())), marked_cells(listed), []
+    (local_keys, local_terms), sums = _indexed(_weight_entries(common.read())), []
+    states, listed = map(marked_cells, filters)
 
     def rare_keys(batch: pa.RecordBatch) -> np.ndarray:
         ids, (tokens, lengths) = batch["doc_id"], _tokens(batch["text"])
-        keys, grows = map(np.concatenate, zip(*_walk(tokens, depth)))
-        places = passing(marked, keys)
-        places = places[np.append(np.ones(len(tokens), bool), grows)[places]]
-        keys, owners = keys[places], np.tile(np.repeat(np.arange(len(ids)), lengths), depth + 1)[places]
+        keys, places = map(np.concatenate, zip(*_possible_phrases(tokens, depth, states)))
+        passed = passing(listed, keys)
+        keys, owners = keys[passed], np.repeat(np.arange(len(ids)), lengths)[places[passed]]
         rows, holders = local_keys.get_indexer(keys), np.stack([ids.fill_null(0), ids.is_null()])
         local, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
         sums.append(_sums(holders, lengths, owners[local], local_terms.take(rows[local], axis=1)))
         return np.vstack([keys[rare], holders.take(owners[rare], axis=1)])
 
-    for entries in gathered(map(rare_keys, small_batches(batches))):
+    for entries in gathered(map(rare_keys, small_batches(texts))):
         yield _dealt(_ASKED_KEYS, entries, n_buckets)
         yield _dealt(_PARTIAL_SUMS, np.hstack(sums), n_buckets)
         sums.clear()
@@ -297,8 +328,9 @@ def score_texts(docs: DataFrame, model: SuffixTree, local_keys: int = LOCAL_KEYS
     texts, dealt = id_and_text(docs), f"{PACKED}, kind int"
     n_buckets = max(texts.rdd.getNumPartitions(), model.weights.count() // _KEYS_PER_BUCKET + 1)
     common = side_table(most_frequent(model.weights, local_keys).repartition(1))
-    listed = bloom_filter(model.weights.select("key"), _FILTER_BITS_PER_KEY)
-    parts = texts.mapInArrow(partial(_score_parts, model.depth, common, listed, n_buckets), dealt)
+    known = model.states.select("context"), model.weights.select("key")
+    filters = [bloom_filter(keys, _FILTER_BITS_PER_KEY) for keys in known]
+    parts = texts.mapInArrow(partial(_score_parts, model.depth, common, filters, n_buckets), dealt)
     met = parts.union(model.weights.mapInArrow(partial(_dealt_weights, n_buckets), dealt))
     in_order = met.repartitionById(n_buckets, "bucket").sortWithinPartitions("kind")
     found = in_order.mapInArrow(partial(_sums_by_document, n_buckets), dealt)

@@ -15,6 +15,7 @@ SPACE, NEWLINE, STOP, PUNCTUATION, SYMBOL, DIGIT, LOWER, UPPER, IDEOGRAPH = KIND
 _SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _LONGEST_ROLLED_WORD = 64
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def _kind(char: str) -> int:
@@ -137,6 +138,27 @@ class BlankSeparated(Words):
         super().__init__(letters, edges[::2], edges[1::2], [len(text) for text in encoded])
 
 
+def blank_separated_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of ``BlankSeparated``, and their ``bounds``, for callers that need no positions.
+
+    Words are read eight bytes at a time, which is faster and gives other hashes.
+    """
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    letters = np.frombuffer(b"\n".join([*encoded, b" " * 8]).lower(), np.uint8)
+    edges = np.flatnonzero(np.diff((letters != 32) & ((letters < 9) | (letters > 13)), prepend=False))
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    eights = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))
+    hashes = mix(eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONGEST_ROLLED_WORD, 8):
+        left = lengths[longer] - done
+        hashes[longer] = mix(hashes[longer]) + (eights[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip"))
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(letters[starts[word] : starts[word] + lengths[word]])
+    return mix(hashes), np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded]))
+
+
 class Prose(Words):
     """Words as runs of letters and digits of any script, lower-cased. Positions count code points."""
 
