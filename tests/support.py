@@ -156,3 +156,9 @@ def good_hits(hits: list[dict], hit_column: str, true_scores: dict[str, float])
     assert len(grouped(hits, hit_column)) == len(hits)
     assert [hit["score"] for hit in hits] == pytest.approx([true_scores[hit[hit_column]] for hit in hits], abs=1e-5)
     return [hit["score"] >= best[-1] for hit in hits]
+
+
+def shuffled_bytes(spark) -> int:
+    """How much the local session has written to shuffles so far."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("shuffleBytesWritten").getCount()
