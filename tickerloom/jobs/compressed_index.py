@@ -41,18 +41,19 @@ class CompressedIndex:
     vectors: KeyedTable
 
     def shortlist(self, questions: DataFrame, length: int = SHORTLIST) -> DataFrame:
-        """Each question's most promising records by their codes, with an estimated ``score``."""
+        """Each question's most promising records by their codes, with their ``cell`` and an estimated ``score``."""
         cells = codes.cells_to_read(self.codebook, self.cell_sizes, partial(search_effort, shortlist=length))
         asking = saved(questions.select("query_id", "vector", cells.alias("groups")))
         asked = asking.select(F.explode("groups").alias("cell")).agg(F.collect_set(codes.region_of(F.col("cell"))))
         near = self.codes.where(F.col("region").isin(asked.first()[0]))
-        search = Search(length, grouped=True, score=codes.estimated_cosines(questions.sparkSession, self.codebook))
-        return find_hits(asking, near.selectExpr("id", "cell AS group", "code AS vector"), search, always_tile=True)
+        score = codes.estimated_cosines(questions.sparkSession, self.codebook)
+        coded = near.selectExpr("id", "cell", "cell AS group", "code AS vector")
+        return find_hits(asking, coded, Search(length, grouped=True, narrow=True, score=score), always_tile=True)
 
     def nearest(self, questions: DataFrame, k: int = HITS, shortlist: int = SHORTLIST) -> DataFrame:
         """About each question's ``k`` nearest records, with their true cosines."""
         listed = saved(self.shortlist(questions, max(shortlist, k)))
-        return rescored(listed, questions, self.vectors.lookup(listed), k)
+        return rescored(listed, questions, self.vectors.lookup(listed), k, near="cell")
 
 
 def _builds(spark: SparkSession, location: str) -> BatchTable:

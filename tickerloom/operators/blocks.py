@@ -2,14 +2,41 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.session import checkpointed
 
 _CODEC = "zstd"
 
 
+def compressed(value: bytes) -> bytes:
+    """The value in fewer bytes, without loss."""
+    return len(value).to_bytes(4) + pa.compress(value, _CODEC, asbytes=True)
+
+
+def decompressed(value: bytes) -> bytes:
+    """The inverse of ``compressed``."""
+    return pa.decompress(value[4:], int.from_bytes(value[:4]), _CODEC, asbytes=True)
+
+
+def packed_vector(name: str) -> Column:
+    """A column of valid vectors, each as the compressed bytes of its single-precision components."""
+
+    def pack(vectors: pa.Array) -> pa.Array:
+        numbers = (vector.values.to_numpy().astype(np.float32).tobytes() for vector in vectors)
+        return pa.array(map(compressed, numbers), pa.binary())
+
+    return F.arrow_udf(pack, "binary")(name)
+
+
+def unpacked_vector(packed: pa.Scalar) -> np.ndarray:
+    """Within a task, the components of a ``packed_vector``."""
+    return np.frombuffer(decompressed(packed.as_py()), np.float32)
+
+
 def to_block(rows: pa.Table) -> bytes:
     """The rows as one value."""
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=_CODEC, use_threads=False)
