@@ -9,7 +9,7 @@ from tickerloom.jobs.news import stream_news
 from tickerloom.schemas import NEWS_VERSIONS
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming.inspection import inspected
-from tickerloom.streaming.runner import DRAIN, StreamOptions, run_step
+from tickerloom.streaming.runner import DRAIN, StreamOptions, run_step, state_shards
 from tickerloom.streaming.state import ROWS_PER_BLOCK, Step, Transition, block_width
 
 ATTENTION = "seq bigint, symbol string, n_seen bigint, score double"
@@ -42,9 +42,9 @@ class FadingScore:
             "fade": earlier["fade"] * fade,
         }
 
-    def step(self, block: int = ROWS_PER_BLOCK) -> Step:
+    def step(self, block: int = ROWS_PER_BLOCK, shards: int = 0) -> Step:
         """The score as a step over rows with ``seq``, ``symbol`` and ``received_at``."""
-        return Step(self.advance, _STATE, ATTENTION, combine=self.combine, block=block)
+        return Step(self.advance, _STATE, ATTENTION, combine=self.combine, block=block, shards=shards)
 
 
 def track_attention(
@@ -58,5 +58,6 @@ def track_attention(
     """Append to ``<output>/rows`` how much attention each version's main ticker has when the version arrives."""
     read = inspected(stream_news(spark, news, options, "seq", "received_at", "symbols"), "read")
     keyed = read.select("seq", "received_at", F.get("symbols", 0).alias("symbol")).where(F.col("symbol") != "")
-    step = FadingScore(half_life_seconds).step(block_width(read_table(spark, news, NEWS_VERSIONS), "seq"))
+    block = block_width(read_table(spark, news, NEWS_VERSIONS), "seq")
+    step = FadingScore(half_life_seconds).step(block, state_shards(spark, news, output))
     return run_step(keyed, "symbol", ["seq"], step, output, options)

@@ -14,7 +14,7 @@ from tickerloom.sources.store import BatchTable
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming.clocks import WAIT_SECONDS
 from tickerloom.streaming.quiet_windows import CLOSED, LATE, OPENED, window_events
-from tickerloom.streaming.runner import DRAIN, StreamOptions, start_stream, stream_table, wait_for
+from tickerloom.streaming.runner import DRAIN, StreamOptions, start_stream, state_shards, stream_table, wait_for
 from tickerloom.streaming.state import block_width
 
 CLOSED_WINDOWS = (
@@ -27,14 +27,14 @@ BATCH_REPORTS = "batch_id bigint, n_read bigint, n_late bigint, n_open bigint, l
 _TICKS = "seq bigint, arrived_at timestamp"
 
 
-def _events(news: DataFrame, ticks: DataFrame | None, windows: Windows, wait_seconds: int, block: int) -> DataFrame:
+def _events(news: DataFrame, ticks: DataFrame | None, windows: Windows, wait_seconds: int, **sizes: int) -> DataFrame:
     """The ``window_events``, and beside them one row without ``event`` for each row read. Only a replay has ticks."""
     checked = checked_versions(news.withColumn("written", F.struct("id", "created_at", "updated_at")))
     is_usable = F.col("reject_reason").isNull()
     versions = checked.select(F.when(is_usable, F.col("id")).alias("id"), "seq", "updated_at", "headline", "arrived_at")
     if ticks is not None:
         versions = versions.unionByName(ticks, allowMissingColumns=True)
-    events = window_events(versions, windows, wait_seconds, is_replay=ticks is not None, block=block)
+    events = window_events(versions, windows, wait_seconds, is_replay=ticks is not None, **sizes)
     payload = F.when(~is_usable, F.to_json("written")).alias("payload")
     return events.unionByName(checked.select("seq", "arrived_at", "reject_reason", payload), allowMissingColumns=True)
 
@@ -68,7 +68,8 @@ def close_quiet_windows(
     read = stream_news(spark, news, options, "*").withColumn("arrived_at", arrived_at)
     known = read_table(spark, news, NEWS_VERSIONS)
     ticking = stream_table(spark, ticks.path, _TICKS) if arrival_time else None
-    events = _events(read, ticking, windows, wait_seconds, block_width(known, "seq"))
+    sizes = {"block": block_width(known, "seq"), "shards": state_shards(spark, news, output)}
+    events = _events(read, ticking, windows, wait_seconds, **sizes)
 
     def n_open(batch_id: int) -> int:
         return reports.metrics(batch_id)["n_open"] if batch_id >= 0 else 0

@@ -97,17 +97,23 @@ class RunningClock:
 
 
 def window_events(
-    versions: DataFrame, windows: Windows, wait_seconds: int, *, is_replay: bool = False, block: int = ROWS_PER_BLOCK
+    versions: DataFrame,
+    windows: Windows,
+    wait_seconds: int,
+    *,
+    is_replay: bool = False,
+    block: int = ROWS_PER_BLOCK,
+    shards: int = 0,
 ) -> DataFrame:
     """A stream of each window that is ``OPENED`` or ``CLOSED``, and each version that is ``LATE``, by ``event``.
 
     Each version ``arrived_at`` some system time. In a replay, timers go by that column and not by the real time, and a
-    row without ``id`` only lets time pass. ``block`` is that of the ``Step``.
+    row without ``id`` only lets time pass. ``block`` and ``shards`` are those of the ``Step``.
     """
     lengths = (windows.seconds, windows.slide_seconds, int(windows.align_to.timestamp()), wait_seconds)
     clock = RunningClock(*(seconds * MICROS_PER_SECOND for seconds in lengths))
     times = [F.unix_micros("updated_at").alias("updated_at"), F.unix_micros("arrived_at").alias("arrival")]
     timed = versions.select("id", "seq", "headline", *times, "arrived_at")
     timer = Timer(clock.due, clock.fire, "arrived_at" if is_replay else None)
-    step = Step(clock.advance, _STATE, _EVENTS, timer=timer, combine=clock.combine, block=block)
+    step = Step(clock.advance, _STATE, _EVENTS, timer=timer, combine=clock.combine, block=block, shards=shards)
     return with_state(timed, "id", ["seq"], step).withColumns({name: F.timestamp_micros(name) for name in _TIMES})

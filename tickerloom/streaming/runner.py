@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tickerloom import schemas
 from tickerloom.functions.json import allow_repeated_names
-from tickerloom.session import saved, scratch, spread
+from tickerloom.session import input_bytes, saved, scratch, spread
 from tickerloom.sources.files import numbered, text_lines
 from tickerloom.sources.folders import Folder
 from tickerloom.sources.store import BatchTable
@@ -23,7 +23,12 @@ BatchHandler = Callable[[DataFrame, int], None]
 # Arrival numbers that a job hands out itself hold the batch number above this many bits of position.
 POSITION_BITS = 40
 
+# The ``Step.shards`` of a new stream. Set it if a stream starts on little input and will get large batches later.
+STATE_SHARDS = "spark.tickerloom.stateShards"
+
 _POLL_SECONDS = 0.2
+_LAYOUT = "_layout.json"
+_BACKLOG_BYTES, _BYTES_PER_SHARD, _FEWEST_SHARDS = 256 << 10, 64 << 10, 1024
 
 
 @dataclass(frozen=True)
@@ -92,6 +97,24 @@ def with_line_ids(lines: DataFrame, batch_id: int) -> DataFrame:
     return numbered(lines).withColumn("line_id", line_id).drop("position")
 
 
+def state_shards(spark: SparkSession, location: str, output: str) -> int:
+    """The ``Step.shards`` for a stream from that location, chosen at its first start and kept with its checkpoint.
+
+    A stream that starts on a backlog gets shards in proportion to it. One that starts on next to nothing keeps an entry
+    per key, which is cheaper while batches are small, and so does a checkpoint that was begun without a choice.
+    """
+    checkpoint = Folder(spark, f"{output}/checkpoint")
+    if checkpoint.has(_LAYOUT):
+        return checkpoint.read_json(_LAYOUT)["shards"]
+    if checkpoint.has("offsets"):
+        return 0
+    n_bytes = input_bytes(spark.read.text(location, recursiveFileLookup=True))
+    by_size = max(n_bytes // _BYTES_PER_SHARD, _FEWEST_SHARDS) if n_bytes >= _BACKLOG_BYTES else 0
+    shards = int(spark.conf.get(STATE_SHARDS, str(by_size)))
+    checkpoint.write_json(_LAYOUT, {"shards": shards})
+    return shards
+
+
 def _after_state_update(handle: BatchHandler) -> BatchHandler:
     """Wrap the handler of a stateful stream, whose state only advances if the whole batch is computed."""
 

@@ -10,12 +10,15 @@ from pandas, which would turn a column of integers with a null into floats.
 A step that needs every row, but can say how two states combine, is run as a prefix scan instead. Tasks sum up each
 key's rows per block of arrival numbers, the store turns those summaries into the state at the start of each block,
 and tasks run the blocks from there. No key's rows then meet in one place, however many they are.
+
+Spark takes about a millisecond to call Python for one entry of the store. A stream with many keys therefore keeps them
+in shards: an entry then holds the states of all keys with the same hash remainder, and one call serves them all.
 """
 
 import heapq
 import io
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, islice, pairwise
@@ -31,6 +34,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BinaryType, IntegralType, StructField, StructType
 
+from tickerloom.operators.blocks import from_block, to_block
 from tickerloom.session import shuffle_partitions
 
 # Rows and states are dictionaries by column name. A key that has no state yet, or no longer needs one, has None.
@@ -40,6 +44,7 @@ ROWS_PER_BLOCK = 20_000
 
 _BYTES_AT_ONCE = 8 << 20
 _ROWS_PER_VALUE = 4096
+_BYTES_PER_FILLER = 1024
 _KEEP = ("all", "first", "last")
 
 
@@ -66,6 +71,8 @@ class Step:
     keep: whether the function gets ``"all"`` of a key's rows, or only the ``"first"`` or ``"last"`` of each batch.
     combine: takes a state, and the state that later rows lead to from none, and gives the state after them all.
     block: with ``combine``, how wide a range of arrival numbers is worked through at a time; see ``block_width``.
+    shards: how many entries of the store the keys share, or 0 for one each; see ``state_shards``. It must stay the same
+        for the life of a checkpoint, and needs keys that are strings or whole numbers.
     """
 
     advance: Callable[[dict | None, dict], Transition]
@@ -75,6 +82,7 @@ class Step:
     timer: Timer | None = None
     combine: Callable[[dict, dict], dict] | None = None
     block: int = ROWS_PER_BLOCK
+    shards: int = 0
 
     def __post_init__(self):
         if self.keep not in _KEEP:
@@ -147,33 +155,84 @@ class _KeyFunction:
         for row in chain.from_iterable(runs):
             yield from self.step.advance(None, dict(zip(self.names, row)))[1]
 
-    def _keyed(self, runs: Iterator[Iterator[tuple]], saved: GroupState) -> Iterator[dict]:
-        state, timer = None, self.step.timer
-        if saved.exists:
-            # Read through Arrow, the state's times have a zone and its structs are dictionaries, as in the rows.
-            state = pa.scalar(self.state.toInternal(saved.get), self.state_type).as_py(maps_as_pydicts="strict")
+    def _now_ms(self, saved: GroupState) -> int:
+        if not self.step.timer:
+            return 0
+        return saved.getCurrentWatermarkMs() if self.step.timer.clock else saved.getCurrentProcessingTimeMs()
+
+    def _due(self, state: dict | None) -> int | None:
+        return self.step.timer.due(state) if self.step.timer and state else None
+
+    def _advanced(self, state: dict | None, runs: Iterable, now_ms: int) -> Generator[dict, None, dict | None]:
+        """Yields the output of a key's rows and of its timer, and returns its new state."""
         for row in self._in_order(runs):
             state, output = self.step.advance(state, dict(zip(self.names, row)))
             yield from output
-        if timer and state:
-            now_ms = saved.getCurrentWatermarkMs() if timer.clock else saved.getCurrentProcessingTimeMs()
-            if (due := timer.due(state)) is not None and due <= 1000 * now_ms:
-                state, output = timer.fire(state, 1000 * now_ms)
-                yield from output
-            if state and (due := timer.due(state)) is not None:
-                wait_ms = max(-(-due // 1000) - now_ms, 1)
-                if timer.clock:
-                    saved.setTimeoutTimestamp(now_ms + wait_ms)
-                else:
-                    saved.setTimeoutDuration(wait_ms)
-        if state:
-            saved.update(tuple(state.get(name) for name in self.state.names))
+        if (due := self._due(state)) is not None and due <= 1000 * now_ms:
+            state, output = self.step.timer.fire(state, 1000 * now_ms)
+            yield from output
+        return state
+
+    def _save(self, saved: GroupState, value: tuple | None, due: int | None) -> None:
+        if due is not None:
+            wait_ms = max(-(-due // 1000) - (now_ms := self._now_ms(saved)), 1)
+            if self.step.timer.clock:
+                saved.setTimeoutTimestamp(now_ms + wait_ms)
+            else:
+                saved.setTimeoutDuration(wait_ms)
+        if value:
+            saved.update(value)
         elif saved.exists:
             saved.remove()
 
+    def _keyed(self, runs: Iterator[Iterator[tuple]], saved: GroupState) -> Iterator[dict]:
+        state = None
+        if saved.exists:
+            # Read through Arrow, the state's times have a zone and its structs are dictionaries, as in the rows.
+            state = pa.scalar(self.state.toInternal(saved.get), self.state_type).as_py(maps_as_pydicts="strict")
+        state = yield from self._advanced(state, runs, self._now_ms(saved))
+        self._save(saved, tuple(map(state.get, self.state.names)) if state else None, self._due(state))
+
+
+@dataclass(frozen=True)
+class _ShardFunction(_KeyFunction):
+    """The same for a shard, which is saved as a block of each ``key``, its ``state`` and when that is ``due``."""
+
+    key: pa.Field
+
+    def __call__(self, key: tuple, parts: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
+        n_bytes = 0
+        for output in _KeyFunction.__call__(self, key, parts, saved):
+            n_bytes += len(output.iat[0, 0])
+            yield output
+        n_bytes += len(saved.get[0]) if saved.exists else 0
+        # A worker holds all outputs and states until it has a batch of rows. Null rows make their size count.
+        if n_fillers := n_bytes // _BYTES_PER_FILLER:
+            yield pd.DataFrame({"rows": [None] * n_fillers})
+
+    def _keyed(self, runs: Iterator[Iterator[tuple]], saved: GroupState) -> Iterator[dict]:
+        arrived, place, now_ms = {}, self.names.index(self.key.name), self._now_ms(saved)
+        for run in runs:
+            first = next(run)
+            arrived.setdefault(first[place], []).append(chain([first], run))
+        states, untouched, changed = {}, [], []
+        if saved.exists:
+            held = from_block(saved.get[0])
+            is_due = pc.less_equal(held["due"], 1000 * now_ms).fill_null(False)
+            is_touched = pc.or_(is_due, pc.is_in(held["key"], pa.array(list(arrived), self.key.type)))
+            states = dict(zip(*(_values(held[name].filter(is_touched)) for name in ("key", "state"))))
+            untouched.append(held.filter(pc.invert(is_touched)))
+        for key in arrived | states:
+            if state := (yield from self._advanced(states.get(key), arrived.get(key, ()), now_ms)):
+                changed.append({"key": key, "state": state, "due": self._due(state)})
+        schema = pa.schema({"key": self.key.type, "state": self.state_type, "due": pa.int64()})
+        held = pa.concat_tables([*untouched, pa.Table.from_pylist(changed, schema)])
+        self._save(saved, (to_block(held),) if len(held) else None, pc.min(held["due"]).as_py())
+
 
 def _unpacked(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for value in batch["rows"] for row in pickle.loads(value.as_buffer()))
+    values = (value for batch in batches for value in batch["rows"].drop_null())
+    rows = (row for value in values for row in pickle.loads(value.as_buffer()))
     while some := list(islice(rows, _ROWS_PER_VALUE)):
         yield pa.RecordBatch.from_pylist(some, schema)
 
@@ -190,7 +249,12 @@ def _key_by_key(stream: DataFrame, key: str, order: Sequence[str], step: Step, o
     headed = stream.select(*heads, F.struct("*").alias("row"))
     packed = StructType([*headed.schema[:-1], StructField("run", BinaryType())])
     runs = headed.mapInArrow(partial(_packed_runs, order, step.keep), packed)
-    function = _KeyFunction(step, stream.columns, order, state, pa.struct(to_arrow_schema(state)))
+    described = step, stream.columns, order, state, pa.struct(to_arrow_schema(state))
+    if step.shards:
+        runs, state = runs.withColumn("key", F.pmod(F.xxhash64("key"), F.lit(step.shards))), "shard binary"
+        function = _ShardFunction(*described, to_arrow_schema(stream.schema).field(key))
+    else:
+        function = _KeyFunction(*described)
     stepped = runs.groupBy("key", "lane").applyInPandasWithState(function, "rows binary", state, "append", timeout)
     return stepped.mapInArrow(partial(_unpacked, to_arrow_schema(output)), output)
 
@@ -217,16 +281,17 @@ def _carrying(step: Step, schema: StructType) -> Step:
         return state, [{"fired": row} for row in output]
 
     timer = step.timer and Timer(step.timer.due, fire, step.timer.clock and "time")
-    return Step(advance, step.state, schema, timer=timer)
+    return Step(advance, step.state, schema, timer=timer, shards=step.shards)
 
 
 def _outputs(step: Step, schema: pa.Schema, block: pa.Table) -> pa.Table:
     starts, rows = block.filter(block["state"].is_valid()), block.filter(block["row"].is_valid()).sort_by("place")
-    states, output = dict(zip(_values(starts["key"]), _values(starts["state"]))), _values(block["fired"].drop_null())
+    states, output = dict(zip(_values(starts["key"]), _values(starts["state"]))), []
     for key, row in zip(_values(rows["key"]), _values(rows["row"])):
         states[key], own = step.advance(None if key is None else states.get(key), row)
         output += own
-    return pa.Table.from_pylist(output, schema)
+    fired = pa.table(block["fired"].drop_null().flatten(), schema=schema)
+    return pa.concat_tables([fired, pa.Table.from_pylist(output, schema)]).combine_chunks()
 
 
 def _block_by_block(stream: DataFrame, key: str, order: str, step: Step, output: StructType) -> DataFrame:
