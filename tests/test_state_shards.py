@@ -4,9 +4,11 @@ from collections.abc import Callable
 
 import pytest
 
+from tests.odd_tables import ARCHIVE
 from tests.support import assert_same_rows, rows_of, write_rows
-from tickerloom.jobs import quiet_windows
+from tickerloom.jobs import filings, quiet_windows
 from tickerloom.plans import revisions_sql
+from tickerloom.plans.feeds import recorded_web
 from tickerloom.streaming.inspection import read_progress
 from tickerloom.streaming.runner import STATE_SHARDS, state_shards
 
@@ -41,3 +43,12 @@ def test_shards_close_the_same_windows(spark, handmade, in_two_runs):
         return quiet_windows.close_quiet_windows(spark, source, output, arrival_time="received_at", input_ends=is_last)
 
     assert_same_rows(in_two_runs("news_versions", job), handmade.sql(revisions_sql.WINDOWS_CLOSED_BY_THE_CLOCK))
+
+
+def test_shards_pass_the_same_filings(spark, handmade, in_two_runs, tmp_path):
+    def job(source: str, output: str, _: bool):
+        directory, web = handmade.path("company_tickers"), recorded_web(spark, handmade.folder)
+        return filings.ingest_filings(spark, source, directory, output, web=web, archive_url=ARCHIVE)
+
+    key_by_key = rows_of(job(handmade.path("filing_polls"), f"{tmp_path}/plain", True))
+    assert_same_rows(in_two_runs("filing_polls", job), key_by_key)

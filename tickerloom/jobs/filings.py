@@ -26,6 +26,7 @@ from tickerloom.streaming.runner import (
     StreamOptions,
     run_lines,
     start_stream,
+    state_shards,
     stream_table,
     wait_for,
 )
@@ -93,7 +94,8 @@ def start_filing_stream(
         outcomes = _record_outcomes(accepted(passed), listed, web, archive_url, output, batch_id)
         deliver(outcomes.dropna(subset="ticker"), batch_id)
 
-    return start_stream(first_seen(keyed, "id", ENTRY_ORDER), handle, output, options, "append")
+    unseen = first_seen(keyed, "id", ENTRY_ORDER, state_shards(spark, polls, output))
+    return start_stream(unseen, handle, output, options, "append")
 
 
 def _archive(spark: SparkSession, output: str) -> BatchTable:

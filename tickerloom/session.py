@@ -42,6 +42,7 @@ SETTINGS = {
 
 # Shuffling so little costs less than finding out whether that is needed.
 _TRIFLING_BYTES = 4 << 20
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -52,6 +53,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python about 8 MB of rows at a time, unless the session has a limit of its own.
+
+    By default a batch of pages or vectors is many times that, and every worker holds several copies of it.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(_BATCH_BYTES))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 

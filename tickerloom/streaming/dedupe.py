@@ -25,13 +25,15 @@ def _pass_if_new(seen: dict | None, row: dict) -> Transition:
     return {"is_seen": True}, [] if seen else [row]
 
 
-def first_seen(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def first_seen(stream: DataFrame, key: str, order: Sequence[str], shards: int = 0) -> DataFrame:
     """The first row ever seen for each key, and every row without one. Run the stream in append mode.
 
     ``dropDuplicates`` would pass any one of a batch's rows and send all repeats of a key to one task. This respects
-    ``order`` within a batch and drops repeats before the shuffle. The state holds nothing but the keys.
+    ``order`` within a batch and drops repeats before the shuffle. The state holds nothing but the keys, in
+    so many ``shards`` as ``Step`` describes.
     """
-    return with_state(stream, key, order, Step(_pass_if_new, "is_seen boolean", stream.schema, keep="first"))
+    step = Step(_pass_if_new, "is_seen boolean", stream.schema, keep="first", shards=shards)
+    return with_state(stream, key, order, step)
 
 
 def after_quiet_period(sightings: DataFrame, remembered: DataFrame, seconds: int) -> DataFrame:

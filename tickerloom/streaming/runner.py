@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tickerloom import schemas
 from tickerloom.functions.json import allow_repeated_names
-from tickerloom.session import input_bytes, saved, scratch, spread
+from tickerloom.session import bound_arrow_batches, input_bytes, saved, scratch, spread
 from tickerloom.sources.files import numbered, text_lines
 from tickerloom.sources.folders import Folder
 from tickerloom.sources.store import BatchTable
@@ -159,6 +159,7 @@ def start_stream(
     spark, name = stream.sparkSession, f"tickerloom-{uuid.uuid4().hex}"
     # The batches run in a copy of the session, which later changes of settings do not reach.
     allow_repeated_names(spark)
+    bound_arrow_batches(spark)
     writer, progress = stream.writeStream.queryName(name).option("checkpointLocation", f"{output}/checkpoint"), None
     if state_mode:
         writer, handle = writer.outputMode(state_mode), _after_state_update(handle)
