@@ -6,7 +6,7 @@ import pytest
 
 from tests.odd_tables import ARCHIVE
 from tests.support import assert_same_rows, rows_of, write_rows
-from tickerloom.jobs import filings, quiet_windows
+from tickerloom.jobs import filings, news, quiet_windows
 from tickerloom.plans import revisions_sql
 from tickerloom.plans.feeds import recorded_web
 from tickerloom.streaming.inspection import read_progress
@@ -52,3 +52,8 @@ def test_shards_pass_the_same_filings(spark, handmade, in_two_runs, tmp_path):
 
     key_by_key = rows_of(job(handmade.path("filing_polls"), f"{tmp_path}/plain", True))
     assert_same_rows(in_two_runs("filing_polls", job), key_by_key)
+
+
+def test_shards_announce_the_same_stories(spark, handmade, in_two_runs):
+    stories = in_two_runs("news_versions", lambda source, output, _: news.announce_stories(spark, source, output))
+    assert_same_rows(stories, handmade.sql(revisions_sql.FIRST_SEEN))

@@ -20,6 +20,7 @@ from tickerloom.streaming.runner import (
     StreamOptions,
     run_stream,
     start_stream,
+    state_shards,
     stream_table,
     wait_for,
 )
@@ -100,7 +101,8 @@ def announce_stories(spark: SparkSession, news: str, output: str, *, options: St
     """Append the first version ever seen of each article to ``<output>/stories``."""
     stories = BatchTable(spark, f"{output}/stories", STORIES)
     versions = stream_news(spark, news, options, *stories.schema.names).dropna(subset="id")
-    run_stream(first_seen(versions, "id", ["seq"]), stories.write, output, options, "append")
+    unseen = first_seen(versions, "id", ["seq"], state_shards(spark, news, output))
+    run_stream(unseen, stories.write, output, options, "append")
     return stories.read()
 
 
