@@ -298,11 +298,19 @@ def _by_tile(rows: DataFrame, grids: DataFrame, identity: Sequence[str], own: st
 
 
 def _tiled_hits(questions: DataFrame, records: DataFrame, search: Search, schema: StructType) -> DataFrame:
+    # A vector is packed once, before it is repeated for each of its tiles, and stays so while they are sorted.
+    is_packed = all(dict(side.dtypes)[search.on] == "array<float>" for side in (questions, records))
+    if is_packed:
+        questions, records = (side.withColumn(search.on, packed_vector(search.on)) for side in (questions, records))
     questions = questions.withColumn("group", F.explode("groups")).drop("groups")
     arrow_schema = to_arrow_schema(schema)
 
+    def opened(side: pa.Table) -> pa.Table:
+        compared = pa.array(list(map(unpacked_vector, side[search.on]))) if is_packed else side[search.on]
+        return side.drop_columns([*_TILE, search.on]).append_column(search.on, compared)
+
     def search_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
-        hits = _hits(search, asking.drop_columns(_TILE), block.drop_columns(_TILE), arrow_schema)
+        hits = _hits(search, opened(asking), opened(block), arrow_schema)
         return pa.Table.from_batches(_running_best(search, hits), arrow_schema)
 
     grids = checkpointed(_grids(questions, records))
