@@ -1,11 +1,13 @@
 """However wide the rows are, tasks hold few bytes of them at a time."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import write_rows
 from tickerloom import schemas
+from tickerloom.jobs import search_index
 from tickerloom.streaming.runner import DRAIN, run_stream, stream_table
 
 MOST_BYTES = 9 << 20
@@ -32,3 +34,9 @@ def test_a_stream_hands_long_snapshots_to_python_in_small_batches(plain, tmp_pat
     sizes, polls = [], stream_table(plain, _long_polls(tmp_path / "polls"), schemas.POLLS)
     run_stream(polls, lambda batch, _: sizes.append(_largest_batch(batch)), f"{tmp_path}/out", DRAIN)
     assert max(sizes) < MOST_BYTES
+
+
+def test_an_index_hands_its_vectors_to_python_in_small_batches(plain, tmp_path):
+    uploads = [{"seq": n, "id": str(n), "vector": np.ones(schemas.DIMENSIONS, np.float32)} for n in range(2000)]
+    records = search_index.read_index(plain, write_rows(tmp_path / "uploads", "index_records", uploads), ["vector"])
+    assert _largest_batch(records.coalesce(1)) < MOST_BYTES

@@ -5,12 +5,14 @@ from pyspark.sql.types import StructType
 
 from tickerloom import schemas
 from tickerloom.functions.json import allow_repeated_names
+from tickerloom.session import bound_arrow_batches
 from tickerloom.sources.store import KeyedTable, newest_edition
 
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """A Parquet table with a declared schema. Of a table that a job wrote, only the current rows."""
     allow_repeated_names(spark)
+    bound_arrow_batches(spark)
     if KeyedTable.exists(spark, location):
         return KeyedTable.open(spark, location).read().to(StructType.fromDDL(schema))
     return spark.read.schema(schema).parquet(newest_edition(spark, location), recursiveFileLookup=True)
