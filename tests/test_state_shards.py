@@ -6,7 +6,7 @@ import pytest
 
 from tests.odd_tables import ARCHIVE
 from tests.support import assert_same_rows, rows_of, write_rows
-from tickerloom.jobs import filings, news, quiet_windows
+from tickerloom.jobs import filings, news, quiet_windows, revisions
 from tickerloom.plans import revisions_sql
 from tickerloom.plans.feeds import recorded_web
 from tickerloom.streaming.inspection import read_progress
@@ -57,3 +57,8 @@ def test_shards_pass_the_same_filings(spark, handmade, in_two_runs, tmp_path):
 def test_shards_announce_the_same_stories(spark, handmade, in_two_runs):
     stories = in_two_runs("news_versions", lambda source, output, _: news.announce_stories(spark, source, output))
     assert_same_rows(stories, handmade.sql(revisions_sql.FIRST_SEEN))
+
+
+def test_shards_set_aside_the_same_late_versions(spark, handmade, in_two_runs):
+    late = in_two_runs("news_versions", lambda source, out, _: revisions.set_aside_late_versions(spark, source, out))
+    assert_same_rows(late, handmade.sql(revisions_sql.LATE_VERSIONS))

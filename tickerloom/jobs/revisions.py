@@ -36,7 +36,15 @@ from tickerloom.sources.store import BatchTable, KeyedTable, publish
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming.clocks import WAIT_SECONDS, judge_lateness, split_clocks, with_clocks
 from tickerloom.streaming.inspection import inspected
-from tickerloom.streaming.runner import DRAIN, BatchHandler, StreamOptions, run_stream, stream_lines, with_line_ids
+from tickerloom.streaming.runner import (
+    DRAIN,
+    BatchHandler,
+    StreamOptions,
+    run_stream,
+    state_shards,
+    stream_lines,
+    with_line_ids,
+)
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +91,8 @@ def run_on_time_versions(
             handle(timed.where(~F.col("is_late")).select(versions.columns), batch_id)
 
     stream = checked_version_lines(stream_lines(spark, lines, options))
-    run_stream(with_clocks(inspected(stream, "read"), accepted(stream)), judge, output, options, "append")
+    clocked = with_clocks(inspected(stream, "read"), accepted(stream), state_shards(spark, lines, output))
+    run_stream(clocked, judge, output, options, "append")
 
 
 def find_revisions(
@@ -168,7 +177,7 @@ def set_aside_late_versions(
         late.write(timed.where("is_late").withColumn("late_seconds", late_seconds), batch_id)
 
     versions = _stream_versions(spark, news, options)
-    run_stream(with_clocks(versions, versions), handle, output, options, "append")
+    run_stream(with_clocks(versions, versions, state_shards(spark, news, output)), handle, output, options, "append")
     return late.read()
 
 

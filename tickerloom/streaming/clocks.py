@@ -26,10 +26,10 @@ def _advance(clock: dict | None, newest: dict) -> Transition:
     return {"updated_at": max(clock["updated_at"], newest["updated_at"])}, [newest | clock]
 
 
-def with_clocks(stream: DataFrame, versions: DataFrame) -> DataFrame:
+def with_clocks(stream: DataFrame, versions: DataFrame, shards: int = 0) -> DataFrame:
     """A stream, plus the saved clocks of the articles among its ``versions``. Part its batches by ``split_clocks``."""
     times = versions.select("id", "updated_at")
-    step = Step(_advance, "updated_at timestamp", times.schema, keep="last")
+    step = Step(_advance, "updated_at timestamp", times.schema, keep="last", shards=shards)
     clocks = with_state(times, "id", ["updated_at"], step).select(F.struct("*").alias(_CLOCK))
     return stream.unionByName(clocks, allowMissingColumns=True)
 
