@@ -1,5 +1,7 @@
 """However wide the rows are, tasks hold few bytes of them at a time."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame
 from tests.support import write_rows
 from tickerloom import schemas
 from tickerloom.jobs import search_index
+from tickerloom.operators import feeds
 from tickerloom.streaming.runner import DRAIN, run_stream, stream_table
 
 MOST_BYTES = 9 << 20
@@ -40,3 +43,12 @@ def test_an_index_hands_its_vectors_to_python_in_small_batches(plain, tmp_path):
     uploads = [{"seq": n, "id": str(n), "vector": np.ones(schemas.DIMENSIONS, np.float32)} for n in range(2000)]
     records = search_index.read_index(plain, write_rows(tmp_path / "uploads", "index_records", uploads), ["vector"])
     assert _largest_batch(records.coalesce(1)) < MOST_BYTES
+
+
+def test_the_entries_of_a_batch_are_never_all_python_objects():
+    # The snapshots are made up for the test.
+    bodies = pa.array([f"<feed>{'<entry><id>first</id><title>news</title></entry>' * 40}</feed>"] * 500)
+    tracemalloc.start()
+    entries, peak = feeds._parse_snapshots(bodies), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert entries.value_lengths().to_pylist() == [40] * 500 and peak < bodies.nbytes

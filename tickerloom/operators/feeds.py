@@ -13,6 +13,7 @@ from tickerloom.session import checkpointed
 
 FILING_FIELDS = ("id", "title", "link", "cik", "form_type")
 
+_SNAPSHOTS_AT_ONCE = 16
 _ENTRY_FIELDS = ("id", "title", "link", "form_type")
 _ENTRIES = f"array<struct<{','.join(f'{name}:string' for name in _ENTRY_FIELDS)}>>"
 
@@ -44,7 +45,9 @@ def _snapshot_entries(body: str | None) -> list[dict] | None:
 
 def _parse_snapshots(bodies: pa.Array) -> pa.Array:
     entries = pa.list_(pa.struct([(name, pa.string()) for name in _ENTRY_FIELDS]))
-    return pa.array([_snapshot_entries(body.as_py()) for body in bodies], entries)
+    # As Python objects, entries take several times the room that they do in Arrow.
+    pieces = (bodies[at : at + _SNAPSHOTS_AT_ONCE] for at in range(0, len(bodies) or 1, _SNAPSHOTS_AT_ONCE))
+    return pa.concat_arrays([pa.array([_snapshot_entries(body.as_py()) for body in some], entries) for some in pieces])
 
 
 def _with_entries(polls: DataFrame) -> DataFrame:
