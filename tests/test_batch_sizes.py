@@ -11,6 +11,7 @@ from tests.support import write_rows
 from tickerloom import schemas
 from tickerloom.jobs import search_index
 from tickerloom.operators import feeds
+from tickerloom.plans import filings
 from tickerloom.streaming.runner import DRAIN, run_stream, stream_table
 
 MOST_BYTES = 9 << 20
@@ -52,3 +53,14 @@ def test_the_entries_of_a_batch_are_never_all_python_objects():
     entries, peak = feeds._parse_snapshots(bodies), tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert entries.value_lengths().to_pylist() == [40] * 500 and peak < bodies.nbytes
+
+
+def test_gaps_are_found_from_small_batches_of_snapshots(plain, tmp_path, monkeypatch):
+    def one_entry_if_small(bodies: pa.Array) -> pa.Array:
+        entry = dict.fromkeys(["id", "title", "link", "form_type"], "accession-number=1")
+        assert bodies.nbytes < MOST_BYTES
+        return pa.array([[entry]] * len(bodies))
+
+    monkeypatch.setattr(feeds, "_parse_snapshots", one_entry_if_small)
+    _long_polls(tmp_path / "filing_polls.parquet")
+    assert filings.feed_gaps(plain, str(tmp_path)).count() == 120
