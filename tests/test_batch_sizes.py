@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import write_rows
+from tests.support import rows_of, shuffled_bytes, write_rows
 from tickerloom import schemas
 from tickerloom.jobs import search_index
 from tickerloom.operators import feeds
@@ -64,3 +64,12 @@ def test_gaps_are_found_from_small_batches_of_snapshots(plain, tmp_path, monkeyp
     monkeypatch.setattr(feeds, "_parse_snapshots", one_entry_if_small)
     _long_polls(tmp_path / "filing_polls.parquet")
     assert filings.feed_gaps(plain, str(tmp_path)).count() == 120
+
+
+def test_the_uploads_of_a_busy_id_wait_for_their_turn_compressed(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(60, schemas.DIMENSIONS)).astype(np.float32)
+    rows = [{"seq": n, "id": "busy", "content": "text", "vector": vector} for n, vector in enumerate(vectors)]
+    uploads, before = write_rows(tmp_path / "uploads", "index_records", rows), shuffled_bytes(spark)
+    statuses = rows_of(search_index.sync_search_service(spark, uploads, f"{tmp_path}/out"))
+    assert sorted((row["held_seq"], row["status"]) for row in statuses) == [(n, "success") for n in range(60)]
+    assert shuffled_bytes(spark) - before < 1.6 * vectors.nbytes

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickerloom.operators.blocks import compressed, decompressed
+
 STATUSES = "id string, status string, n_chars int, n_dims int, request_id string"
 SYNC_STATUSES = "seq bigint, id string, status string, held_seq bigint, request_id string, digest binary"
 RECORDS_PER_REQUEST = 100
@@ -87,6 +89,10 @@ def _digests(texts: pa.Array, vectors: pa.Array) -> pa.Array:
     return pa.array(digests, pa.binary())
 
 
+def _compressed_actions(actions: pa.Array) -> pa.Array:
+    return pa.array([compressed(action.as_py()) if action.is_valid else None for action in actions], pa.binary())
+
+
 def _synced(uploads: Iterable[dict], transport: Transport, most_records: int) -> Iterator[dict]:
     """Send the uploads that differ from what is held. An id's next upload waits for the answer to its last."""
     held, request, size = {}, {}, 0
@@ -124,13 +130,15 @@ def sync_statuses(
     The uploads carry their ``reject_reason`` and the ``held_seq`` and ``held_digest`` of their id. Whether an upload
     is sent depends on the answer to the one before, so one task streams through an id's uploads. It takes all ids'
     first uploads, then their second ones, and so on, which keeps requests full. Digests and request texts are made
-    beforehand by all tasks, so that this one only compares and sends.
+    beforehand by all tasks, so that this one only compares and sends. The texts stay compressed while it sorts them.
     """
     schema = StructType.fromDDL(SYNC_STATUSES)
     arrow_schema = to_arrow_schema(schema)
 
     def sync(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        statuses = _synced((row for batch in batches for row in batch.to_pylist()), transport, records_per_request)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        opened = (row | {"action": row["action"] and decompressed(row["action"])} for row in rows)
+        statuses = _synced(opened, transport, records_per_request)
         while some := list(islice(statuses, records_per_request)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
@@ -142,7 +150,7 @@ def sync_statuses(
     described = {
         "status": F.col("reject_reason"),
         "digest": F.arrow_udf(_digests, "binary")(*compared),
-        "action": F.when(is_valid, _action()),
+        "action": F.arrow_udf(_compressed_actions, "binary")(F.when(is_valid, _action())),
     }
     prepared = uploads.withColumns(described).select("seq", "id", "held_seq", "held_digest", *described)
     return prepared.withColumns(turns).sortWithinPartitions("turn", "seq").mapInArrow(sync, schema)
