@@ -10,8 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import by_id, documents, fold_of
+from tests.llm.support import by_id, documents, fold_of, prose
+from tests.support import shuffled_bytes
 from tickerloom.llm import queries, suffix_tree
+from tickerloom.llm.steps import stored
 from tickerloom.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
 from tickerloom.llm.words import blank_separated_hashes
 from tickerloom.session import scratch
@@ -113,6 +115,32 @@ def test_fitting_leaves_only_the_model_in_the_shared_folder(spark):
         assert {table.name for table in Path(urlparse(folder).path).iterdir()} == used
 
 
+def _shuffle_files(spark) -> set[Path]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_many_rare_keys_are_shuffled_a_part_at_a_time_with_the_same_scores(spark, monkeypatch):
+    def measured(rows, folder=None):
+        before, table = shuffled_bytes(spark), stored(rows, folder)
+        sizes.append(shuffled_bytes(spark) - before)
+        return table
+
+    chance, vocabulary, sizes = random.Random(1), prose(1, 40).split(), []
+    texts = [" ".join(chance.choices(vocabulary, k=1000)) for _ in range(100)] * 2
+    plain, model = PlainTree(texts, Growth()), fit_suffix_tree(documents(spark, enumerate(texts)))
+    monkeypatch.setattr(suffix_tree, "_KEYS_PER_BUCKET", model.weights.count() // 3)
+    monkeypatch.setattr(suffix_tree, "stored", measured)
+
+    asked = dict(enumerate([*texts, "unseen words", "", None])) | {None: texts[0], -(2**63): texts[1]}
+    start, earlier_files = shuffled_bytes(spark), _shuffle_files(spark)
+    scored = score_texts(documents(spark, asked.items()), model, local_keys=30)
+    found, total = by_id(scored), shuffled_bytes(spark) - start
+    assert sum(file.stat().st_size for file in _shuffle_files(spark) - earlier_files) < total / 20
+    assert max(sizes) < total / 2 < sum(sizes)
+    assert found == {key: pytest.approx({"doc_id": key} | plain.scores(text)) for key, text in asked.items()}
+
+
 def test_words_of_any_length_share_a_hash_only_if_they_are_equal():
     words = ["a" * at + odd + "a" * rest for at in range(70) for rest in (0, 1, 9) for odd in ("", "A", "b", "\0", "é")]
     texts = [" ".join(words), "", "\t\r".join(reversed(words))]

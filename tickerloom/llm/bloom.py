@@ -54,5 +54,5 @@ def marked_cells(bloom: SideTable) -> np.ndarray:
 def passing(marked: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The places of all the hashes that the filter was built from, and of a few others."""
     hashes = hashes.view(np.uint64)
-    cells = marked[(hashes >> 12).view(np.int64) & len(marked) - 1]
-    return np.flatnonzero(cells >> (hashes & 63) & cells >> (hashes >> 6 & 63) & 1)
+    cells = marked.take((hashes >> 12).view(np.int64) & len(marked) - 1)
+    return np.flatnonzero((cells >> (hashes & 63) & cells >> (hashes >> 6 & 63) & 1) != 0)

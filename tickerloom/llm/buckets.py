@@ -28,15 +28,36 @@ def gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held, axis=-1)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in the fewest of 1, 2, 4 or 8 bytes that hold them all."""
+    n_bits = int(max(values.max(initial=0), ~values.min(initial=0))).bit_length()
+    return values.astype(f"i{1 << (n_bits // 8).bit_length()}", copy=False)
+
+
+def _widened(part: bytes, n_fields: int) -> np.ndarray:
+    widths, at = part[:n_fields], n_fields
+    n_entries = (len(part) - n_fields) // sum(widths)
+    entries = np.empty((n_fields, n_entries), np.int64)
+    for field, width in enumerate(widths):
+        entries[field] = np.frombuffer(part, f"i{width}", n_entries, at)
+        at += width * n_entries
+    return entries
+
+
 def packed(entries: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket that has entries. Each field's values stay together, which lets them compress."""
+    """One row for each bucket that has entries: the width of every field, then their values.
+
+    Each field's values stay together, which lets them compress.
+    """
     sizes = np.bincount(buckets)
     order = np.argsort(buckets.astype(np.min_scalar_type(len(sizes))), kind="stable")
     filled, offsets = np.flatnonzero(sizes), offsets_of(sizes)
-    parts = [entries.take(order[offsets[at] : offsets[at + 1]], axis=1).tobytes() for at in filled]
+    fields = [_narrowed(values).take(order) for values in entries]
+    widths, spans = bytes(values.itemsize for values in fields), map(slice, offsets[filled], offsets[filled + 1])
+    parts = [b"".join([widths, *(values[span].tobytes() for values in fields)]) for span in spans]
     return pa.record_batch({"bucket": pa.array(filled, pa.int32()), "packed": pa.array(parts, pa.binary())})
 
 
 def unpacked(parts: pa.Array, n_fields: int) -> Iterator[np.ndarray]:
     """The entries of each packed value."""
-    return (np.frombuffer(part.as_py(), np.int64).reshape(n_fields, -1) for part in parts)
+    return (_widened(part.as_py(), n_fields) for part in parts)

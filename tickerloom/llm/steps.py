@@ -38,13 +38,14 @@ def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
 
     The cut is read off a histogram of a few hundred bins, so nothing is sorted and equal counts stay together.
     """
-    level = F.floor(8 * F.log2("count"))
+    sizes = counted.groupBy("count").agg(F.count("*").alias("rows"))
+    bins = sizes.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.sum("rows"))
     room, lowest = limit, float("inf")
-    for value, rows in sorted(counted.groupBy(level.alias("level")).count().collect(), reverse=True):
+    for _, least, rows in sorted(bins.collect(), reverse=True):
         if rows > room:
             break
-        room, lowest = room - rows, value
-    return counted.where(level >= lowest).drop("count")
+        room, lowest = room - rows, least
+    return counted.where(F.col("count") >= lowest).drop("count")
 
 
 def known_labels(labels: DataFrame, name: str) -> DataFrame:

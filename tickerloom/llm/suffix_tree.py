@@ -10,6 +10,10 @@ and its follower form a phrase, and the frequent phrases of one depth are the co
 probability is a sum over the state and its ancestors, scoring is one join of a text's phrases with a table of weights.
 The commonest phrases are looked up within the task, which keeps hot words out of the shuffle.
 
+Counting shuffles at most one entry per token at a time. In scoring, a larger model knows more phrases of each token and
+has fewer of them among the commonest. The join therefore takes the range of keys in as many passes as keep its shuffle
+in proportion to the texts. Each pass has its own commonest phrases and filter, and frees its files before the next.
+
 Tokens are runs of anything but ASCII white space, with A to Z lower-cased and compared by 64-bit hash, and one end
 token per text. A null text is empty, and a text of any length is read whole. Repeated rows count again in training.
 Scoring an empty table gives no rows. Other columns take no part.
@@ -18,12 +22,13 @@ Scoring an empty table gives no rows. Other columns take no part.
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerloom.llm.bloom import bloom_filter, marked_cells, passing
@@ -39,7 +44,13 @@ _END = 1
 _ROOT = 0
 _TOKENS_PER_BUCKET = 1 << 20
 _KEYS_PER_BUCKET = 1 << 18
+_KEYS_PER_READER = 1 << 20
+_BYTES_SCORED_AT_ONCE = 1 << 20
 _FILTER_BITS_PER_KEY = 8
+_FILTER_ERROR = 0.05
+# How many keys one pass may ask the table for. A key and its answer take about 20 bytes.
+_ASKED_PER_TOKEN = 0.5
+_CONTEXT_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 # What the packed rows of a bucket hold while texts are scored, in the order in which a task needs them.
 _WEIGHTS, _ASKED_KEYS, _PARTIAL_SUMS = range(3)
@@ -79,6 +90,20 @@ class _Level(NamedTuple):
     phrases: DataFrame
 
 
+class _KeyRange(NamedTuple):
+    """The keys of one pass, both ends included."""
+
+    first: int
+    last: int
+
+    def holds(self, keys: np.ndarray | Column) -> np.ndarray | Column:
+        return (keys >= self.first) & (keys <= self.last)
+
+
+def _occurrences(phrases: DataFrame, name: str = "count") -> int:
+    return phrases.agg(F.sum(name)).first()[0] or 0
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, bounds = blank_separated_hashes(texts)
     return np.insert(hashes.view(np.int64), bounds[1:], _END), np.diff(bounds) + 1
@@ -91,7 +116,9 @@ def _token_runs(batches: _Batches) -> Iterator[np.ndarray]:
 
 def _phrase_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     """The keys of phrases, from those that they have without their newest and without their oldest token."""
-    return mix(mix(contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)
+    # Both are well mixed already, so one round is enough.
+    keys = contexts.view(np.uint64) * _CONTEXT_FACTOR + suffixes.view(np.uint64)
+    return (keys ^ keys >> 32).view(np.int64)
 
 
 def _walk(tokens: np.ndarray, deepest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -146,7 +173,7 @@ def _by_bucket(dealt: DataFrame, n_buckets: int) -> GroupedData:
     return dealt.repartitionById(n_buckets, "bucket").groupBy("bucket")
 
 
-def _deeper(texts: DataFrame, n_buckets: int, shorter: DataFrame, depth: int, growth: Growth, folder: str) -> _Level:
+def _deeper(texts: DataFrame, n_tokens: int, shorter: DataFrame, depth: int, growth: Growth, folder: str) -> _Level:
     """The level below the given phrases, with each follower's ``chance`` and the same word's ``parent_chance``."""
 
     @F.arrow_udf("long")
@@ -156,6 +183,8 @@ def _deeper(texts: DataFrame, n_buckets: int, shorter: DataFrame, depth: int, gr
     repeated = shorter.where("count > 1")
     frequent = repeated.where(F.col("count") >= growth.least_count)
     filters = [bloom_filter(phrases.select("key"), _FILTER_BITS_PER_KEY) for phrases in (frequent, repeated)]
+    n_counted = min(_occurrences(frequent) + int(_FILTER_ERROR * n_tokens), n_tokens)
+    n_buckets = max(shuffle_partitions(texts.sparkSession), n_counted // _TOKENS_PER_BUCKET)
     dealt = _by_bucket(texts.mapInArrow(partial(_follower_counts, depth, filters, n_buckets), PACKED), n_buckets)
     counts = stored(dealt.applyInArrow(_repeated_phrases, "context long, suffix long, count long"))
 
@@ -190,16 +219,17 @@ def _retained(level: _Level, children: DataFrame, growth: Growth, folder: str) -
 def _pruned(words: DataFrame, levels: list[_Level], growth: Growth, folder: str) -> tuple[DataFrame, DataFrame]:
     """The retained states and the weights of their phrases, stored in the folder."""
     root = words.sparkSession.sql(f"SELECT {_ROOT}L AS context, {_ROOT}L AS parent, 0 AS depth, 1D AS backoff")
-    states, retained = root, root.limit(0)
-    terms = [words.selectExpr("key", "count", "log10(count + 1) AS weight", "log10(count + 1) AS base")]
+    states, retained, terms = root, root.limit(0), []
+    by_root = words.selectExpr("key", "count", "log10(count + 1) AS weight", "log10(count + 1) AS base")
     for level in reversed(levels):
         retained = _retained(level, retained, growth, folder)
         states, followers = states.union(retained), level.phrases.join(retained.hint("shuffle_hash"), "context")
-        terms.append(followers.selectExpr("key", "count", "log10(chance / (backoff * parent_chance))", "null"))
+        weights = followers.selectExpr("key", "count", "log10(chance / (backoff * parent_chance)) AS weight")
         # A context precedes a token wherever it stands, so its backoff can be charged to its own phrase.
         contexts = level.states.join(retained, "context", "left_semi")
-        terms.append(contexts.selectExpr("context", "total", "log10(backoff)", "null"))
-    return states, stored(reduce(DataFrame.union, terms), folder)
+        weights = weights.union(contexts.selectExpr("context", "total", "log10(backoff)"))
+        terms.append(stored(weights.withColumn("base", F.lit(None).cast("double")), folder))
+    return states, reduce(DataFrame.union, [*terms, stored(by_root, folder)])
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
@@ -215,12 +245,11 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
         words = stored(_by_bucket(dealt, n_buckets).applyInArrow(_summed_words, "key long, count long"))
         n_tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
-        levels, n_buckets = [], max(shuffle_partitions(spark), n_tokens // _TOKENS_PER_BUCKET)
-        chance = (F.col("count") + 1) / (n_tokens + n_words + 1)
+        levels, chance = [], (F.col("count") + 1) / (n_tokens + n_words + 1)
         phrases = words.withColumns({"suffix": F.lit(_ROOT), "chance": chance})
         for depth in range(1, growth.depth + 1):
             with scratch(spark):
-                levels.append(_deeper(texts, n_buckets, phrases, depth, growth, level_folder))
+                levels.append(_deeper(texts, n_tokens, phrases, depth, growth, level_folder))
             phrases = levels[-1].phrases
         return SuffixTree(*_pruned(words, levels, growth, model_folder), growth.depth, n_tokens, n_words)
 
@@ -247,7 +276,7 @@ def _dealt_weights(n_buckets: int, batches: _Batches) -> _Batches:
 
 def _sums(holders: np.ndarray, lengths: np.ndarray, owners: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """For each holder, an id and whether that is null: its tokens, the known ones, and the bits of its two sums."""
-    known = np.bincount(owners[terms[0] > 0], minlength=len(lengths))
+    known = np.bincount(owners.compress(terms[0] > 0), minlength=len(lengths))
     scores = [np.bincount(owners, values, len(lengths)).astype(float).view(np.int64) for values in terms]
     return np.vstack([holders, lengths, known, *scores])
 
@@ -267,22 +296,25 @@ def _possible_phrases(tokens: np.ndarray, deepest: int, states: np.ndarray) -> I
         exists, follows = grows, np.roll(is_state, 1)
 
 
-def _score_parts(depth: int, common: SideTable, filters: list[SideTable], n_buckets: int, texts: _Batches) -> _Batches:
-    """Per text what the task can sum itself, and the keys that only the table may know."""
+def _score_parts(
+    depth: int, own: _KeyRange, common: SideTable, filters: list[SideTable], n_buckets: int, texts: _Batches
+) -> _Batches:
+    """Per text what the task can sum itself in this pass, and the keys that only the table may know."""
     (local_keys, local_terms), sums = _indexed(_weight_entries(common.read())), []
     states, listed = map(marked_cells, filters)
 
     def rare_keys(batch: pa.RecordBatch) -> np.ndarray:
         ids, (tokens, lengths) = batch["doc_id"], _tokens(batch["text"])
         keys, places = map(np.concatenate, zip(*_possible_phrases(tokens, depth, states)))
-        passed = passing(listed, keys)
+        passed = np.flatnonzero(own.holds(keys))
+        passed = passed[passing(listed, keys[passed])]
         keys, owners = keys[passed], np.repeat(np.arange(len(ids)), lengths)[places[passed]]
         rows, holders = local_keys.get_indexer(keys), np.stack([ids.fill_null(0), ids.is_null()])
         local, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
         sums.append(_sums(holders, lengths, owners[local], local_terms.take(rows[local], axis=1)))
         return np.vstack([keys[rare], holders.take(owners[rare], axis=1)])
 
-    for entries in gathered(map(rare_keys, small_batches(texts))):
+    for entries in gathered(map(rare_keys, small_batches(texts, _BYTES_SCORED_AT_ONCE))):
         yield _dealt(_ASKED_KEYS, entries, n_buckets)
         yield _dealt(_PARTIAL_SUMS, np.hstack(sums), n_buckets)
         sums.clear()
@@ -319,21 +351,45 @@ def _totals(batches: _Batches) -> _Batches:
         yield pa.record_batch([pa.array(ids, mask=is_null > 0), *sums], [own.split()[0] for own in _SUMS.split(",")])
 
 
+def _passes(model: SuffixTree, local_keys: int) -> list[_KeyRange]:
+    """Equal ranges of all keys, as many as texts like the model's own need. Less than a bucket is not worth a pass."""
+    common = most_frequent(model.weights.selectExpr("count", "count AS uses"), local_keys)
+    per_token = (_occurrences(model.weights) - _occurrences(common, "uses")) / max(model.n_tokens, 1)
+    count = max(min(math.ceil(per_token / _ASKED_PER_TOKEN), model.weights.count() // _KEYS_PER_BUCKET), 1)
+    edges = [(at << 64) // count - (1 << 63) for at in range(count + 1)]
+    return [_KeyRange(first, stop - 1) for first, stop in pairwise(edges)]
+
+
+def _scored(texts: DataFrame, model: SuffixTree, states: SideTable, own: _KeyRange, local_keys: int) -> DataFrame:
+    """For each document all its tokens, and the other sums over the keys of one pass."""
+    weights, dealt = model.weights.where(own.holds(F.col("key"))), f"{PACKED}, kind int"
+    n_keys = weights.count()
+    n_buckets = max(texts.rdd.getNumPartitions(), n_keys // _KEYS_PER_BUCKET + 1)
+    weights = weights.coalesce(n_keys // _KEYS_PER_READER + 1)
+    common = side_table(most_frequent(weights, local_keys).repartition(1))
+    filters = [states, bloom_filter(weights.select("key"), _FILTER_BITS_PER_KEY)]
+    parts = texts.mapInArrow(partial(_score_parts, model.depth, own, common, filters, n_buckets), dealt)
+    met = parts.union(weights.drop("count").mapInArrow(partial(_dealt_weights, n_buckets), dealt))
+    in_order = met.repartitionById(n_buckets, "bucket").sortWithinPartitions("kind")
+    found = in_order.mapInArrow(partial(_sums_by_document, n_buckets), dealt)
+    return found.repartitionById(n_buckets, "bucket").mapInArrow(_totals, _SUMS)
+
+
 def score_texts(docs: DataFrame, model: SuffixTree, local_keys: int = LOCAL_KEYS) -> DataFrame:
     """For each ``doc_id``: ``n_tokens``, ``n_known`` to the model, and two log10 probabilities.
 
     ``base_score`` is by the root alone and ``score`` by the whole tree. Rows that share an id, null included, add
-    up as parts of one document. ``local_keys`` bounds what every task reads and changes no result.
+    up as parts of one document. ``local_keys`` bounds what every task reads and changes no result. The texts are read
+    once per pass, and only their sums are left in the shared folder.
     """
-    texts, dealt = id_and_text(docs), f"{PACKED}, kind int"
-    n_buckets = max(texts.rdd.getNumPartitions(), model.weights.count() // _KEYS_PER_BUCKET + 1)
-    common = side_table(most_frequent(model.weights, local_keys).repartition(1))
-    known = model.states.select("context"), model.weights.select("key")
-    filters = [bloom_filter(keys, _FILTER_BITS_PER_KEY) for keys in known]
-    parts = texts.mapInArrow(partial(_score_parts, model.depth, common, filters, n_buckets), dealt)
-    met = parts.union(model.weights.mapInArrow(partial(_dealt_weights, n_buckets), dealt))
-    in_order = met.repartitionById(n_buckets, "bucket").sortWithinPartitions("kind")
-    found = in_order.mapInArrow(partial(_sums_by_document, n_buckets), dealt)
-    sums = found.repartitionById(n_buckets, "bucket").mapInArrow(_totals, _SUMS)
+    spark, texts = docs.sparkSession, id_and_text(docs)
+    parts, folder = [], lasting_folder(spark)
+    with scratch(spark):
+        states = bloom_filter(model.states.select("context"), _FILTER_BITS_PER_KEY)
+        for own in _passes(model, local_keys):
+            with scratch(spark):
+                parts.append(stored(_scored(texts, model, states, own, local_keys), folder))
+    added = (F.sum(name).alias(name) for name in ("n_known", "base_score", "score"))
+    sums = reduce(DataFrame.union, parts).groupBy("doc_id").agg(F.max("n_tokens").alias("n_tokens"), *added)
     divisor = F.col("n_tokens") * math.log10(model.n_tokens + model.n_words + 1)
     return sums.withColumns({name: F.col(name) - divisor for name in ("base_score", "score")})

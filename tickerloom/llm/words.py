@@ -148,12 +148,12 @@ def blank_separated_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff((letters != 32) & ((letters < 9) | (letters > 13)), prepend=False))
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
     eights = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))
-    hashes = mix(eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
+    hashes = (eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")) * np.uint64(_BASE) + lengths.view(np.uint64)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONGEST_ROLLED_WORD, 8):
         left = lengths[longer] - done
         hashes[longer] = mix(hashes[longer]) + (eights[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip"))
-        longer = longer[left > 8]
+        longer = longer.compress(left > 8)
     for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(letters[starts[word] : starts[word] + lengths[word]])
     return mix(hashes), np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded]))
